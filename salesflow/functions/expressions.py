@@ -1,0 +1,53 @@
+"""Small helpers for writing DataFrame steps with SQL expressions."""
+
+from __future__ import annotations
+
+from datetime import date, datetime, timezone
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from salesflow.schemas import MONEY_TOTAL
+
+
+def named(**expressions: str) -> list[Column]:
+    """Aliased columns, for ``select``, ``groupBy`` and ``agg``."""
+    return [F.expr(f"{sql} AS `{name}`") for name, sql in expressions.items()]
+
+
+def computed(**expressions: str) -> dict[str, Column]:
+    """Columns by name, for ``withColumns``."""
+    return {name: F.expr(sql) for name, sql in expressions.items()}
+
+
+def literal(value: str | date | datetime | None) -> str:
+    """A Python value as a SQL literal. A time with a zone is moved to UTC."""
+    if value is None:
+        return "NULL"
+    if isinstance(value, datetime):
+        utc = value.astimezone(timezone.utc).replace(tzinfo=None) if value.tzinfo else value
+        return f"TIMESTAMP_NTZ'{utc.isoformat()}'"
+    if isinstance(value, date):
+        return f"DATE'{value.isoformat()}'"
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def classify(*cases: tuple[str, str], otherwise: str | None = None) -> str:
+    """The label of the first ``(label, condition)`` whose condition is true."""
+    branches = " ".join(f"WHEN {condition} THEN {literal(label)}" for label, condition in cases)
+    return f"CASE {branches} ELSE {literal(otherwise)} END"
+
+
+def holds(condition: str) -> str:
+    """The condition with null read as false, so that it can be negated."""
+    return f"coalesce({condition}, false)"
+
+
+def money_total(amount: str) -> str:
+    """Aggregate: the sum of amounts, skipping nulls. A sum of nothing is 0."""
+    return f"CAST(coalesce(try_sum({amount}), 0) AS {MONEY_TOTAL})"
+
+
+def strict_money_total(amount: str) -> str:
+    """Aggregate: the sum of amounts, unknown as soon as one of them is."""
+    return f"CAST(IF(count({amount}) = count(*), try_sum({amount}), NULL) AS {MONEY_TOTAL})"
