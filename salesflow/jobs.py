@@ -28,7 +28,7 @@ def all_jobs() -> dict[str, Job]:
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__
         and not name.startswith(("_", "read_"))
-        and _required(function) == ["spark", "data_dir"]
+        and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
     }
 
 
@@ -36,8 +36,3 @@ def plain_sql(job: Job) -> str | None:
     """The job's result stated in plain SQL for DuckDB, if a ``.sql`` file beside its code does so."""
     statement = resources.files(job.__module__.rpartition(".")[0]) / f"{job.__name__}.sql"
     return statement.read_text(encoding="utf-8") if statement.is_file() else None
-
-
-def _required(function: Callable) -> list[str]:
-    parameters = inspect.signature(function).parameters.values()
-    return [parameter.name for parameter in parameters if parameter.default is parameter.empty]

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from salesflow.functions.expressions import classify, computed, holds, named
 from salesflow.functions.secrets import code_challenge, digest, is_good_state, is_good_verifier
-from salesflow.functions.text import is_filled, prefix, strip
+from salesflow.functions.text import prefix, strip
 from salesflow.operators.groups import union_all, with_group_values
 from salesflow.operators.timelines import time_slice
 from salesflow.sources.folders import scratch
@@ -27,8 +27,10 @@ _SPREAD = time_slice("event_at")
 def digest_events(events: DataFrame) -> DataFrame:
     """Starts and callbacks without their state, code or tokens. Works on streams too.
 
-    ``state_hash`` is null for a malformed state. A start has the columns of the state it asks for.
+    ``state_hash`` is null if the state is malformed or a callback has no code. A start has the
+    columns of the state that it asks for.
     """
+    is_well_formed = f"{is_good_state('state_text')} AND (kind = 'start' OR auth_code != '')"
     requester = strip("concat(coalesce(client_host, ''), ' ', coalesce(user_agent, ''))")
     asked_for = {
         "code_verifier": "code_verifier",
@@ -39,10 +41,9 @@ def digest_events(events: DataFrame) -> DataFrame:
         "event_id",
         "kind",
         "event_at",
-        f"IF({is_good_state('state_text')}, {digest('state_text')}, NULL) AS state_hash",
+        f"IF({is_well_formed}, {digest('state_text')}, NULL) AS state_hash",
         *(f"IF(kind = 'start', {sql}, NULL) AS {name}" for name, sql in asked_for.items()),
         "CAST(NULL AS TIMESTAMP_NTZ) AS used_at",
-        f"{is_filled('auth_code')} AS has_code",
     )
 
 
@@ -77,12 +78,11 @@ def judge_starts(history: DataFrame) -> DataFrame:
 
 def judge_events(history: DataFrame) -> DataFrame:
     """Judge callbacks too, and add the place of the one that the state ``accepted``, if any."""
-    is_well_formed = "has_code AND state_hash IS NOT NULL"
     is_known = holds("place > origin.place")
     is_usable = "origin.used_at IS NULL AND event_at < origin.expires_at"
-    could_win = f"kind = 'callback' AND {is_well_formed} AND {is_known} AND {is_usable}"
+    could_win = f"kind = 'callback' AND {is_known} AND {is_usable}"
     outcome = classify(
-        ("malformed", f"NOT ({is_well_formed})"),
+        ("malformed", "state_hash IS NULL"),
         ("unknown", f"NOT {is_known}"),
         ("already_used", "origin.used_at IS NOT NULL OR place > accepted"),
         ("accepted", "place = accepted"),

@@ -17,7 +17,7 @@ from salesflow.functions.text import to_decimal, to_integer
 from salesflow.functions.times import to_time
 from salesflow.operators.nested import explode_list, with_computed_once
 from salesflow.operators.upsert import last_per_key
-from salesflow.plans.sales.basics import current_lines
+from salesflow.plans.sales.basics import read_current_lines
 from salesflow.schemas import MONEY_TOTAL
 from salesflow.sources.folders import scratch
 from salesflow.sources.store import Store
@@ -113,7 +113,7 @@ def billing_fee_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     fees = strict_money_total("try_multiply(sale_fee, quantity)")
     expected = (
-        current_lines(spark, data_dir, "currency_id", "sale_fee", "quantity")
+        read_current_lines(spark, data_dir, "currency_id", "sale_fee", "quantity")
         .groupBy(*line)
         .agg(*named(line_count="count(*)", expected=fees))
     )

@@ -9,7 +9,7 @@ from salesflow.functions.expressions import classify, computed, literal, named,
 from salesflow.operators.groups import union_all
 from salesflow.operators.upsert import last_per_key
 from salesflow.plans.orders.lines import LINE_KEY
-from salesflow.plans.sales.basics import LINE_ORDER, current_lines
+from salesflow.plans.sales.basics import LINE_ORDER, read_current_lines
 from salesflow.schemas import MONEY_TOTAL
 from salesflow.sources.store import Store
 from salesflow.sources.tables import read_table
@@ -78,7 +78,7 @@ def stored_items_dedupe(spark: SparkSession, data_dir: str, out_dir: str | None
     store = Store(spark, out_dir).publish(
         {
             "repaired_items": last_per_key(items, LINE_KEY, LINE_ORDER, removed="count(*) - 1"),
-            "removed_items": items.join(current_lines(spark, data_dir), "line_id", "anti"),
+            "removed_items": items.join(read_current_lines(spark, data_dir), "line_id", "anti"),
         }
     )
     return store.read("repaired_items").drop("raw_json")
@@ -87,7 +87,7 @@ def stored_items_dedupe(spark: SparkSession, data_dir: str, out_dir: str | None
 def order_total_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each order's total against its lines; find orders and lines that lack the other."""
     lines = (
-        current_lines(spark, data_dir, "currency_id", "unit_price", "quantity")
+        read_current_lines(spark, data_dir, "currency_id", "unit_price", "quantity")
         .groupBy("order_id")
         .agg(
             *named(
@@ -128,7 +128,7 @@ def sku_spelling_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group each seller's skus without regard to case and accents, under the commonest spelling."""
     sellers = read_table(spark, data_dir, "stored_orders").select("order_id", "seller_id")
     return (
-        current_lines(spark, data_dir, "sku", "quantity")
+        read_current_lines(spark, data_dir, "sku", "quantity")
         .where("sku != ''")
         .join(sellers, "order_id")
         .groupBy("seller_id", "sku")

@@ -27,7 +27,7 @@ def read_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_orders(spark, data_dir).where(IS_SALE)
 
 
-def current_lines(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+def read_current_lines(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """The stored line synced last for each key. Only the named further columns are read."""
     items = read_table(spark, data_dir, "stored_items").selectExpr(*LINE_KEY, *LINE_ORDER, *columns)
     return last_per_key(items, LINE_KEY, LINE_ORDER)

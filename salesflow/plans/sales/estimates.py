@@ -88,8 +88,11 @@ def approx_frequent_listings(spark: SparkSession, data_dir: str, share: float =
     frequent = f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {candidates})"
     return (
         own_lines(read_log(spark, data_dir, "order_pages"))
-        .groupBy(*named(merge_group=f"pmod(hash(item_id), {MERGE_GROUPS})"))
+        .selectExpr("item_id", f"pmod(spark_partition_id(), {MERGE_GROUPS}) AS merge_group")
+        .groupBy("merge_group")
         .agg(*named(lines="count(*)", sketch=sketch))
+        # Spark cannot merge no sketches at all; with a grouping key it never has to.
+        .groupBy(*named(has_lines="lines > 0"))
         .agg(*named(total_lines="sum(lines)", frequent=frequent))
         .selectExpr("inline_outer(frequent) AS (item_id, estimated_lines)", "total_lines")
         .where(f"estimated_lines >= {0.75 * share}D * total_lines")

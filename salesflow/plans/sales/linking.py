@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from salesflow.functions.expressions import computed, named
 from salesflow.operators.components import group_by_links
 from salesflow.operators.groups import with_group_values
-from salesflow.plans.sales.basics import current_lines
+from salesflow.plans.sales.basics import read_current_lines
 from salesflow.sources.folders import materialize
 from salesflow.sources.tables import read_table
 
@@ -27,7 +27,7 @@ def product_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recognise one product across a seller's relistings, through the skus that they share."""
     sellers = read_table(spark, data_dir, "stored_orders").select("order_id", "seller_id")
     skus = materialize(
-        current_lines(spark, data_dir, "sku", "quantity")
+        read_current_lines(spark, data_dir, "sku", "quantity")
         .join(sellers, "order_id")
         .groupBy("seller_id", "item_id", "sku")
         .agg(*named(units="try_sum(quantity)"))

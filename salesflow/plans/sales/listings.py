@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from salesflow.functions.expressions import computed, money_total, named
 from salesflow.operators.cooccurrence import repeated_pairs
 from salesflow.operators.timelines import Timeline, time_slice
-from salesflow.plans.sales.basics import LINE_ORDER, current_lines, read_sales
+from salesflow.plans.sales.basics import LINE_ORDER, read_current_lines, read_sales
 from salesflow.schemas import MONEY_TOTAL
 from salesflow.sources.folders import materialize
 from salesflow.sources.tables import read_table
@@ -19,7 +19,7 @@ def top_listings(spark: SparkSession, data_dir: str, places: int = 10) -> DataFr
     newest_title = f"max_by(title, struct({', '.join(LINE_ORDER)})) FILTER (WHERE title IS NOT NULL)"
     place = "row_number() OVER (PARTITION BY seller_id ORDER BY units DESC, item_id)"
     return (
-        current_lines(spark, data_dir, "title", "quantity")
+        read_current_lines(spark, data_dir, "title", "quantity")
         .join(sales, "order_id")
         .groupBy("seller_id", "item_id")
         .agg(*named(title=newest_title, units="try_sum(quantity)", sale_count="count(DISTINCT order_id)"))
@@ -33,7 +33,7 @@ def listing_fees_discounts(spark: SparkSession, data_dir: str) -> DataFrame:
     price_cut = "greatest(full_unit_price - unit_price, 0)"
     columns = ("currency_id", "quantity", "unit_price", "full_unit_price", "sale_fee")
     return (
-        current_lines(spark, data_dir, *columns)
+        read_current_lines(spark, data_dir, *columns)
         .where("unit_price IS NOT NULL")
         .join(read_sales(spark, data_dir), "order_id", "semi")
         .groupBy("item_id", "currency_id")
@@ -58,7 +58,7 @@ def listing_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconstruct from the orders the spells in which each listing sold at one price."""
     orders = read_table(spark, data_dir, "stored_orders").select("order_id", "date_created")
     prices = (
-        current_lines(spark, data_dir, "currency_id", "unit_price")
+        read_current_lines(spark, data_dir, "currency_id", "unit_price")
         .where("unit_price IS NOT NULL")
         .join(orders, "order_id")
     )
