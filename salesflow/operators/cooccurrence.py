@@ -30,9 +30,9 @@ def repeated_pairs(holdings: DataFrame, tile_items: int = TILE_ITEMS) -> DataFra
     below_top = materialize(ranked.where("basket != top.basket"))
 
     # What is left of a large basket is cut into tiles, so that no task pairs all of it.
-    tiled = below_top.selectExpr(
-        "basket", "struct(item, frequency, top) AS entry", f"ceil(size / {tile_items}) AS tiles"
-    )
+    entries = below_top.selectExpr("basket", "struct(item, frequency, top) AS entry")
+    tiles = f"ceil(count(*) / {tile_items})"
+    tiled = materialize(with_group_values(entries, ["basket"], "entry.item", tiles=tiles))
     left = tiled.selectExpr("basket", "entry AS a", "explode(sequence(0, tiles - 1)) AS tile")
     right = tiled.selectExpr("basket", "entry AS b", "pmod(xxhash64(entry.item), tiles) AS tile")
     found = (
@@ -42,7 +42,7 @@ def repeated_pairs(holdings: DataFrame, tile_items: int = TILE_ITEMS) -> DataFra
         .agg(*named(baskets="count(*)"))
     )
 
-    # Only the smaller of two tops can hold both items, the other one being too large for one.
+    # Of two different tops only the smaller can hold both items: no item is above its own top.
     in_smaller_top = "IF(a.top < b.top, struct(a.top.basket, b.item), struct(b.top.basket, a.item))"
     held = below_top.selectExpr("struct(basket, item) AS holding", "true AS is_held")
     return (

@@ -17,6 +17,15 @@ def union_all(*tables: DataFrame) -> DataFrame:
     return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), tables)
 
 
+def rows_matching(table: DataFrame, batch: DataFrame, column: str) -> DataFrame:
+    """The rows of a large table that agree in a column with some row of a written batch.
+
+    Ids grow with time and batches hold recent ones, so their range lets the scan skip old data.
+    """
+    low, high = batch.selectExpr(f"min({column})", f"max({column})").first()
+    return table.where(table[column].between(low, high)).join(batch, column, "semi")
+
+
 def with_group_values(
     rows: DataFrame, key: Sequence[str], spread_by: str, **aggregates: str
 ) -> DataFrame:

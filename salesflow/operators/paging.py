@@ -15,7 +15,9 @@ from salesflow.sources.folders import materialize
 
 MAX_PAGE_SIZE = 5000
 # Up to this depth a page is a top-k query; beyond it the rows before it are too many for one task.
-TOP_K_DEPTH = 50_000
+TOP_K_DEPTH = 5000
+# Each task of a top-k query sends its best rows to the last one, so their number has a limit too.
+TOP_K_TASKS = 2000
 
 # ``monotonically_increasing_id`` keeps a row's partition in the bits above these.
 _ROW_BITS = 33
@@ -114,7 +116,8 @@ def with_row_numbers(rows: DataFrame, keys: Sequence[SortKey]) -> DataFrame:
 def _first_rows(rows: DataFrame, keys: Sequence[SortKey], count: int) -> DataFrame:
     order = [key.order for key in keys]
     row_no = F.row_number().over(Window.orderBy(*order)).cast("bigint")
-    return rows.orderBy(*order).limit(count).select(row_no.alias("row_no"), "*")
+    best = rows.coalesce(TOP_K_TASKS).orderBy(*order).limit(count)
+    return best.select(row_no.alias("row_no"), "*")
 
 
 def _check_size(size: int) -> None:

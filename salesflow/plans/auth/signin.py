@@ -18,7 +18,6 @@ from salesflow.plans.auth.states import (
     known_states,
     read_history,
     state_history,
-    state_summaries,
 )
 from salesflow.plans.orders.sellers import upsert_sellers
 from salesflow.sources.folders import scratch
@@ -102,7 +101,8 @@ def tokens_connect_upsert(
     """Upsert the tokens of sellers who completed sign-in, keeping when each first connected."""
     store = Store(spark, out_dir)
     events = read_table(spark, data_dir, "auth_events")
-    callbacks = finish_callbacks(judge_events(read_history(store, data_dir)), events)
+    judged = judge_events(read_history(store, data_dir).drop("requester"))
+    callbacks = finish_callbacks(judged, events)
     store.publish({"tokens": connect_tokens(store.current("tokens", data_dir), callbacks)})
     return masked(store.read("tokens"))
 
@@ -111,27 +111,22 @@ def auth_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow each day's sign-ins from start to connection, to see where sellers are lost."""
     events = read_table(spark, data_dir, "auth_events")
     history = state_history(read_table(spark, data_dir, "stored_states"), digest_events(events))
-    exchanges = read_exchanges(events).selectExpr("event_id AS accepted_event_id", "exchange")
-    stages = (
-        state_summaries(judge_events(history))
-        .where("started_at IS NOT NULL")
-        .join(exchanges, "accepted_event_id", "left")
-        .groupBy(*named(day=day_of("started_at")))
+    began_at = "IF(kind = 'start', event_at, origin.place.event_at)"
+    waited = f"double({seconds_between('began_at', 'event_at')})"
+    return (
+        judge_events(history.drop("requester"))
+        .withColumns(computed(began_at=began_at))
+        .where("began_at IS NOT NULL")
+        .join(read_exchanges(events).select("event_id", "exchange"), "event_id", "left")
+        .groupBy(*named(day=day_of("began_at")))
         .agg(
             *named(
-                registered="count(*)",
-                redeemed="count(accepted_event_id)",
-                connected="count_if(exchange = 'connected')",
-                replayed="count_if(replays > 0)",
-                mean_seconds=f"avg(double({seconds_between('started_at', 'used_at')}))",
+                starts="count_if(kind = 'start')",
+                registered="count_if(outcome = 'registered')",
+                redeemed="count_if(outcome = 'accepted')",
+                connected="count_if(outcome = 'accepted' AND exchange = 'connected')",
+                replayed="count(DISTINCT IF(outcome = 'already_used', state_hash, NULL))",
+                mean_seconds=f"avg(IF(outcome = 'accepted', {waited}, NULL))",
             )
         )
     )
-    starts = (
-        events.where("kind = 'start'")
-        .groupBy(*named(day=day_of("event_at")))
-        .agg(*named(starts="count(DISTINCT event_id)"))
-    )
-    return starts.join(stages, "day", "left").fillna(
-        0, ["registered", "redeemed", "connected", "replayed"]
-    )

@@ -149,14 +149,12 @@ def state_redemption(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 def state_summaries(judged: DataFrame) -> DataFrame:
     """Each known state with its accepted callback and the number of those that it turned away."""
-    is_origin = "FILTER (WHERE outcome IN ('stored', 'registered'))"
     return (
         judged.where("origin IS NOT NULL")
         .groupBy("state_hash")
         .agg(
             *named(
-                started_at=f"max(event_at) {is_origin}",
-                expires_at=f"max(expires_at) {is_origin}",
+                expires_at="max(origin.expires_at)",
                 used_at="max(used_at)",
                 accepted_event_id="max(accepted.event_id)",
                 replays="count_if(outcome = 'already_used')",

@@ -13,7 +13,7 @@ from salesflow.operators.groups import with_group_values
 from salesflow.plans.billing.answers import step_answers, with_download, with_first_member
 from salesflow.plans.billing.periods import with_latest_period
 from salesflow.plans.billing.polls import decide_reports, read_polls
-from salesflow.sources.files import scan_files, write_files
+from salesflow.sources.files import scan_files, shard_of, write_files
 from salesflow.sources.folders import Folder, scratch
 from salesflow.sources.store import Store
 from salesflow.sources.tables import read_table
@@ -72,7 +72,7 @@ def report_outcomes(runs: DataFrame, responses: DataFrame) -> DataFrame:
 
 
 def land_reports(outcomes: DataFrame, responses: DataFrame, folder: Folder) -> DataFrame:
-    """Save each report as ``<report_id>/<file_name>`` and give the manifest.
+    """Save each report as ``<shard>/<report_id>/<file_name>`` and give the manifest.
 
     Runs may agree in everything that makes up a name, hence the subfolder. A name that file systems
     would refuse as too long is stored under its digest; the manifest's ``path`` leads to it.
@@ -104,7 +104,7 @@ def land_reports(outcomes: DataFrame, responses: DataFrame, folder: Folder) -> D
             "file_name",
             "extension",
             "content_type",
-            f"concat_ws('/', report_id, {stored_name}) AS path",
+            f"concat_ws('/', {shard_of('report_id')}, report_id, {stored_name}) AS path",
             "coalesce(file_bytes, X'') AS content",
         )
     )
@@ -144,11 +144,12 @@ def billing_report_landing(
 
 
 def export_downloads(responses: DataFrame, folder: Folder) -> int:
-    """Write every file in the log to ``<response_id>.bin``, and return their number."""
+    """Write every file in the log to ``<shard>/<response_id>.bin``, and return their number."""
+    path = f"concat({shard_of('response_id')}, '/', response_id, '.bin')"
     files = (
         responses.where("file_bytes IS NOT NULL")
         .dropDuplicates(["response_id"])
-        .selectExpr("response_id || '.bin' AS path", "file_bytes AS content")
+        .select(*named(path=path, content="file_bytes"))
     )
     return write_files(files, folder).count()
 

@@ -49,26 +49,35 @@ _VARIATION = first_filled("line.item.variation_id", "line.variation_id")
 def explode_lines(orders: DataFrame, *, text: str | None = None) -> DataFrame:
     """One row per element of the parsed ``record``'s items, or one with a null ``line_pos``.
 
-    ``reason`` is null for a sound line and says what else the row is. ``text`` names a column with
-    the order's JSON, from which each element then gets its ``raw_json``.
+    ``reason`` is null for a sound line and says what else the row is; ``element_json`` then has
+    what was there. ``text`` names a column with the order's JSON, from which each element gets its
+    ``raw_json``.
     """
-    order_level = orders.withColumns(
-        computed(
-            order_currency=payload.member("record", "currency_id", payload.TEXT),
-            lacks_items=LACKS_ITEMS,
-        )
+    order_level = with_computed_once(
+        orders,
+        order_currency=payload.member("record", "currency_id", payload.TEXT),
+        instead_of_list=f"IF({_HAS_ELEMENTS}, NULL, {_ITEMS})",
     )
     lists = {"element": _ELEMENTS}
     if text:
         lists["raw_json"] = compact_elements(text, "order_items")
     sku = first_filled("line.item.seller_sku", "line.item.sku", "line.seller_sku", "line.sku")
     currency = f"IF({is_empty('line.currency_id')}, order_currency, {as_text('line.currency_id')})"
+    reason = classify(
+        ("no_items", f"line_pos IS NULL AND {is_empty('instead_of_list')}"),
+        ("not_list", "line_pos IS NULL"),
+        ("not_object", "line IS NULL"),
+        ("no_item_id", "item_id IS NULL"),
+        ("bad_variation", payload.is_lost("variation", "variation_id")),
+    )
     return (
         explode_list(order_level, "line_pos", keep_empty=True, **lists)
-        .drop("record")
         .transform(with_computed_once, line=payload.read("element", _LINE_SHAPE))
         .withColumns(computed(variation=_VARIATION))
-        .transform(with_computed_once, item_id=as_text(_LISTING), variation_id=as_integer("variation"))
+        .transform(
+            with_computed_once, item_id=as_text(_LISTING), variation_id=as_integer("variation")
+        )
+        .withColumns(computed(reason=reason))
         .withColumns(
             computed(
                 title=as_text(first_filled("line.item.title", "line.title")),
@@ -76,13 +85,7 @@ def explode_lines(orders: DataFrame, *, text: str | None = None) -> DataFrame:
                 quantity=f"coalesce({as_integer('line.quantity')}, 0)",
                 currency_id=currency,
                 **{name: to_decimal(f"line.{name}") for name in PRICE_FIELDS},
-                reason=classify(
-                    ("no_items", "line_pos IS NULL AND lacks_items"),
-                    ("not_list", "line_pos IS NULL"),
-                    ("not_object", "line IS NULL"),
-                    ("no_item_id", "item_id IS NULL"),
-                    ("bad_variation", payload.is_lost("variation", "variation_id")),
-                ),
+                element_json="nvl2(reason, to_json(coalesce(element, instead_of_list)), NULL)",
             )
         )
     )
@@ -108,27 +111,14 @@ def sound(lines: DataFrame) -> DataFrame:
 
 def rejected_lines(lines: DataFrame, *more_columns: str) -> DataFrame:
     """Quarantine rows for skipped elements, each once; ``line_pos`` is -1 where there is no list."""
+    place = ("page_id", "pos", "coalesce(line_pos, -1) AS line_pos", *more_columns)
     return (
         lines.where("reason != 'no_items'")
-        .select(
-            "page_id",
-            "pos",
-            *more_columns,
-            *named(line_pos="coalesce(line_pos, -1)"),
-            "order_id",
-            "item_id",
-            "reason",
-            *named(element_json="coalesce(to_json(element), items_json)"),
-        )
+        .selectExpr(*place, "order_id", "item_id", "reason", "element_json")
         .distinct()
     )
 
 
-def with_items_json(records: DataFrame) -> DataFrame:
-    """Add ``items_json``, which keeps an ``order_items`` without elements for the quarantine."""
-    return records.withColumns(computed(items_json=f"IF({_HAS_ELEMENTS}, NULL, to_json({_ITEMS}))"))
-
-
 def detail_calls(details: DataFrame) -> DataFrame:
     """Per run and order: the ``last_status``, and id and body of the last answer with status 200."""
     log_order = "struct(fetched_at, detail_id)"
@@ -150,21 +140,6 @@ def with_details(needy_records: DataFrame, details: DataFrame) -> DataFrame:
     return needy.join(detail_calls(details), CALL_KEY)
 
 
-def loaded_lines(records: DataFrame, details: DataFrame | None) -> DataFrame:
-    """The elements behind valid records that have ``raw_json``, ``lacks_items`` and ``items_json``.
-
-    Given details, a record that lacks items gives its detail's, marked by ``detail_id``.
-    """
-    origin = [*RECORD_ORDER, "order_id"]
-    bodies = records.where("NOT lacks_items").selectExpr(
-        *origin, "CAST(NULL AS BIGINT) AS detail_id", "raw_json AS body", "items_json"
-    )
-    if details is not None:
-        filled = with_details(records.where("lacks_items"), details)
-        bodies = bodies.union(filled.selectExpr(*origin, "detail_id", "body", "body AS items_json"))
-    return lines_in_text(bodies, "body", raw=True)
-
-
 def own_lines(pages: DataFrame) -> DataFrame:
     """The sound lines that the valid records of the pages brought themselves."""
     return sound(explode_lines(valid(parse_records(pages))))
@@ -179,7 +154,7 @@ def order_items_explode(spark: SparkSession, data_dir: str) -> DataFrame:
 def item_rejects(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep the item elements that the load skips or cannot convert, each with its reason."""
     records = valid(parse_records(read_for_parsing(spark, data_dir, "order_pages")))
-    rejects = rejected_lines(explode_lines(with_items_json(records)))
+    rejects = rejected_lines(explode_lines(records))
     store = Store(spark, out_dir).publish({"rejected_elements": rejects})
     return store.read("rejected_elements").drop("element_json")
 
@@ -206,6 +181,7 @@ def detail_backfill(spark: SparkSession, data_dir: str, out_dir: str | None = No
     store = Store(spark, out_dir)
     with scratch(spark) as keep:
         needy = keep(records.where(LACKS_ITEMS).selectExpr("page_id", "pos", *CALL_KEY).distinct())
+        elements = keep(elements)
         answers = elements.groupBy(*CALL_KEY, "detail_id", "last_status").agg(
             *named(
                 line_count="count_if(reason IS NULL)",

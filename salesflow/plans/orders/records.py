@@ -82,9 +82,9 @@ def with_order_fields(records: DataFrame) -> DataFrame:
 def parse_records(pages: DataFrame, *, raw: bool = False, keep_empty: bool = False) -> DataFrame:
     """One row per record, valid or not, with its page's columns and its place there as ``pos``.
 
-    A record without a readable ``date_created`` gets the time at which its page was fetched.
-    ``raw`` adds the record as ``raw_json``. ``keep_empty`` gives a page without records one row
-    whose ``pos`` is null.
+    A record without a readable ``date_created`` gets the time at which its page was fetched, and a
+    rejected one keeps its ``record_json``. ``raw`` adds the archive copy ``raw_json``.
+    ``keep_empty`` gives a page without records one row whose ``pos`` is null.
     """
     answered = with_answer(pages).withColumns(computed(page_is_good="answer IS NOT NULL"))
     lists = {"record": "answer.results"}
@@ -92,7 +92,10 @@ def parse_records(pages: DataFrame, *, raw: bool = False, keep_empty: bool = Fal
         lists["raw_json"] = compact_elements("body", "results")
     records = explode_list(answered, "pos", keep_empty, **lists).drop("answer", "body")
     return with_order_fields(records).withColumns(
-        computed(date_created="coalesce(date_created, fetched_at)")
+        computed(
+            date_created="coalesce(date_created, fetched_at)",
+            record_json="nvl2(reason, to_json(record), NULL)",
+        )
     )
 
 
@@ -101,13 +104,8 @@ def valid(records: DataFrame) -> DataFrame:
     return records.where("reason IS NULL")
 
 
-def with_rejected_json(records: DataFrame) -> DataFrame:
-    """Add ``record_json``: the text of a rejected record, null for a valid one."""
-    return records.withColumns(computed(record_json="IF(reason IS NULL, NULL, to_json(record))"))
-
-
 def rejected(records: DataFrame) -> DataFrame:
-    """Quarantine rows for the skipped records, which must have ``record_json``; each once."""
+    """Quarantine rows for the skipped records, each once."""
     return (
         records.where("reason IS NOT NULL")
         .selectExpr("page_id", "pos", "run_id", "seller_id", "order_id", "reason", "record_json")
@@ -125,6 +123,6 @@ def orders_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_rejects(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep the records that the load skips, each with its reason, so that none is lost silently."""
-    records = with_rejected_json(parse_records(read_for_parsing(spark, data_dir, "order_pages")))
+    records = parse_records(read_for_parsing(spark, data_dir, "order_pages"))
     store = Store(spark, out_dir).publish({"rejected_records": rejected(records)})
     return store.read("rejected_records").drop("record_json")

@@ -5,30 +5,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from salesflow.functions import payload
-from salesflow.functions.expressions import classify, computed, named
-from salesflow.plans.orders.lines import lines_in_text, loaded_lines
-from salesflow.plans.orders.load import records_to_load, upsert_items, upsert_orders
+from salesflow.functions.expressions import classify, named
+from salesflow.plans.orders.load import upsert_items, upsert_orders
+from salesflow.plans.orders.staging import ParsedPages
 from salesflow.sources.folders import scratch
 from salesflow.sources.store import Store
 from salesflow.sources.tables import read_log
 
+_ITEM_IS_JUNK = f"line.item IS NULL AND NOT {payload.is_empty(payload.member('element', 'item'))}"
+_FAULT = classify(
+    ("bad_order", "NOT is_valid"),
+    ("bad_items", "reason = 'not_list'"),
+    ("bad_element", f"reason = 'not_object' OR {_ITEM_IS_JUNK}"),
+    ("bad_variation", "reason = 'bad_variation'"),
+)
 
-def run_transactions(records: DataFrame) -> DataFrame:
-    """Per run: its first fault in record order, or how many orders and lines it applies."""
-    item_is_junk = (
-        f"line.item IS NULL AND NOT {payload.is_empty(payload.member('element', 'item'))}"
-    )
-    fault = classify(
-        ("bad_order", "record_reason IS NOT NULL"),
-        ("bad_items", "reason = 'not_list'"),
-        ("bad_element", f"reason = 'not_object' OR {item_is_junk}"),
-        ("bad_variation", "reason = 'bad_variation'"),
-    )
+
+def run_transactions(elements: DataFrame) -> DataFrame:
+    """Per run: its first ``fault`` in record order, or how many orders and lines it applies."""
     place = "struct(fetched_at, page_id, pos, line_pos, fault)"
     return (
-        lines_in_text(records.withColumnRenamed("reason", "record_reason"), "raw_json")
-        .withColumns(computed(fault=fault))
-        .groupBy("run_id")
+        elements.groupBy("run_id")
         .agg(
             *named(
                 first=f"min({place}) FILTER (WHERE fault IS NOT NULL)",
@@ -52,14 +49,13 @@ def orders_strict_load(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Load only the runs that are free of faults, without back-fill; return each run's outcome."""
     store = Store(spark, out_dir)
     with scratch(spark) as keep:
-        records = keep(records_to_load(read_log(spark, data_dir, "order_pages")))
-        outcomes = keep(run_transactions(records))
-        applied = records.join(outcomes.where("outcome = 'committed'"), "run_id", "semi")
-        lines = loaded_lines(applied, details=None)
+        rows = ParsedPages.of(read_log(spark, data_dir, "order_pages"), keep, fault=_FAULT).rows
+        outcomes = keep(run_transactions(rows))
+        applied = ParsedPages(rows.join(outcomes.where("outcome = 'committed'"), "run_id", "semi"))
         store.publish(
             {
-                "orders": upsert_orders(store.current("orders", data_dir), applied),
-                "items": upsert_items(store.current("items", data_dir), lines),
+                "orders": upsert_orders(store.current("orders", data_dir), applied.records()),
+                "items": upsert_items(store.current("items", data_dir), applied.own_lines()),
                 "run_transactions": outcomes,
             }
         )

@@ -34,10 +34,17 @@ def write_csv(rows: DataFrame, folder: Folder) -> None:
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read what was written here. A damaged row stops the job instead of turning into nulls."""
-    # Spark reads an empty field as this marker, and the marker as null; "" then stays text.
-    null_marker = uuid.uuid4().hex
-    options = {**_FORMAT, "multiLine": True, "nullValue": null_marker, "mode": "FAILFAST"}
-    return spark.read.schema(schema).options(**options).csv(path)
+    return spark.read.csv(
+        path,
+        schema,
+        **_FORMAT,
+        multiLine=True,
+        mode="FAILFAST",
+        # Spark reads an empty field as this marker, and the marker as null; "" then stays text.
+        nullValue=uuid.uuid4().hex,
+        # The default is NUL, which would be swallowed in front of a quote.
+        charToEscapeQuoteEscaping='"',
+    )
 
 
 def write_page_csv(page: DataFrame, folder: Folder, name: str) -> None:

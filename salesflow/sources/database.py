@@ -26,6 +26,7 @@ from pyspark.sql.types import StructType
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _FETCH_ROWS = 10_000
+_LOCK_WAIT_SECONDS = 3600
 
 
 @dataclass(frozen=True)
@@ -66,12 +67,16 @@ class Database:
         """``sqlite:///path/on/a/shared/disk.db`` or ``mysql://user:password@host:port/name``."""
         place = urlparse(url)
         if place.scheme == "sqlite":
-            connect = partial(sqlite3.connect, unquote(place.path), timeout=3600)
-            return cls(connect, SQLITE, connections)
+            return cls.sqlite(unquote(place.path), connections)
         if place.scheme == "mysql":
             return cls(partial(_connect_mysql, url), MYSQL, connections)
         raise ValueError(f"unknown kind of database: {place.scheme}")
 
+    @classmethod
+    def sqlite(cls, path: str, connections: int = 8, durable: bool = True) -> Database:
+        """A SQLite file. Unless ``durable``, commits outlive a lost process but not a power cut."""
+        return cls(partial(_connect_sqlite, path, durable), SQLITE, connections)
+
     def execute(self, statement: str) -> list[tuple]:
         """Run and commit one statement whose answer is small."""
         with closing(self.connect()) as connection:
@@ -120,6 +125,7 @@ class KeyedTable:
     def upsert(self, rows: DataFrame, updated: Sequence[str], commit_every: int) -> int:
         """Upsert rows with distinct keys and return their number.
 
+        Each connection gets its own range of keys, so that they don't wait for each other's locks.
         A batch that fails is rolled back and fails the job; the batches before it stay.
         """
         if commit_every < 1:
@@ -132,7 +138,7 @@ class KeyedTable:
         write = partial(_write, self.database.connect, self.upsert_statement(updated), commit_every)
         written = (
             rows.selectExpr(*values)
-            .repartition(self.database.connections, self.key)
+            .repartitionByRange(self.database.connections, self.key)
             .sortWithinPartitions(self.key)
             .mapInArrow(write, "written BIGINT")
         )
@@ -182,6 +188,12 @@ def _fetch(
                 yield pa.record_batch(columns, schema=schema)
 
 
+def _connect_sqlite(path: str, durable: bool) -> sqlite3.Connection:
+    connection = sqlite3.connect(path, timeout=_LOCK_WAIT_SECONDS)
+    connection.execute(f"PRAGMA synchronous = {'FULL' if durable else 'OFF'}")
+    return connection
+
+
 def _connect_mysql(url: str) -> Any:
     try:
         import pymysql

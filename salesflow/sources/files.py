@@ -14,6 +14,7 @@ from collections.abc import Iterator
 from functools import partial
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
@@ -24,6 +25,7 @@ from salesflow.sources.folders import Folder
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _CHUNK_BYTES = 1 << 20
+_ENTRIES = "path STRING, is_folder BOOLEAN"
 
 
 def write_files(files: DataFrame, folder: Folder) -> DataFrame:
@@ -38,16 +40,26 @@ def write_files(files: DataFrame, folder: Folder) -> DataFrame:
     return files.mapInArrow(partial(_write, folder.create().uri()), result.schema)
 
 
+def shard_of(key: str) -> str:
+    """SQL for one of 256 subfolder names, so that no folder has to hold all files."""
+    return f"left(md5(string({key})), 2)"
+
+
 def scan_files(folder: Folder) -> DataFrame:
     """The relative ``path``, ``size_bytes`` and ``digest`` of every file below the folder.
 
-    A listing cannot be split, so one task gets the names; all others then read in chunks.
+    One task lists the top level. Subfolders are then listed, and files read, by all of them.
     """
     spark, uri = folder.spark, folder.uri()
+    tasks = spark.sparkContext.defaultParallelism
     return (
-        spark.range(1, numPartitions=1)
-        .mapInArrow(partial(_list, uri), "path STRING")
-        .repartition(spark.sparkContext.defaultParallelism, "path")
+        spark.sql("SELECT '.' AS path, true AS is_folder")
+        .mapInArrow(partial(_list, uri, False), _ENTRIES)
+        .repartition(tasks, "path")
+        .mapInArrow(partial(_list, uri, True), _ENTRIES)
+        .where("NOT is_folder")
+        .select("path")
+        .repartition(tasks, "path")
         .mapInArrow(partial(_scan, uri), "path STRING, size_bytes BIGINT, digest STRING")
     )
 
@@ -62,11 +74,18 @@ def _write(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         yield _with_measures(batch.drop_columns("content"), measures)
 
 
-def _list(uri: str, _: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _list(uri: str, recursive: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pass files on, and put the entries of each folder in its place."""
     files, root = FileSystem.from_uri(uri)
-    entries = files.get_file_info(FileSelector(root, recursive=True))
-    paths = [posixpath.relpath(entry.path, root) for entry in entries if entry.is_file]
-    yield pa.record_batch({"path": pa.array(paths, pa.string())})
+    for batch in batches:
+        yield batch.filter(pc.invert(batch["is_folder"]))
+        for folder in batch["path"].filter(batch["is_folder"]).to_pylist():
+            selector = FileSelector(posixpath.normpath(f"{root}/{folder}"), recursive=recursive)
+            entries = [
+                {"path": posixpath.relpath(entry.path, root), "is_folder": not entry.is_file}
+                for entry in files.get_file_info(selector)
+            ]
+            yield pa.RecordBatch.from_pylist(entries, batch.schema)
 
 
 def _scan(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -11,6 +11,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from salesflow.operators.groups import rows_matching
 from salesflow.operators.upsert import STAMPS, as_stored, fold, stamped
 from salesflow.sources.store import Append, Changes, Store
 
@@ -39,14 +40,9 @@ class Ledger:
         """The change that makes plain rows the newest versions of their keys."""
         return self.add(store, stamped(rows, serial=str(store.version)))
 
-    def lookup(self, store: Store, rows: DataFrame, column: str) -> DataFrame:
-        """All versions that agree with one of the rows in a column.
-
-        Ids grow with time and batches hold recent ones, so their range lets the scan skip old data.
-        """
-        versions = store.read(self.table)
-        low, high = rows.selectExpr(f"min({column})", f"max({column})").first()
-        return versions.where(versions[column].between(low, high)).join(rows, column, "semi")
+    def lookup(self, store: Store, batch: DataFrame, column: str) -> DataFrame:
+        """All versions that agree in a column with some row of a batch."""
+        return rows_matching(store.read(self.table), batch, column)
 
     def read(self, store: Store, *columns: str) -> DataFrame:
         """The table as it stands, one row per key. Naming columns spares reading the others."""

@@ -61,7 +61,7 @@ def follow_states(store: Store, states: DataFrame, digested_events: DataFrame) -
         digested_events.where("state_hash IS NOT NULL"),
         SIGN_IN_HISTORY,
         STATES,
-        lambda known: state_summaries(judge_events(known)).drop("started_at"),
+        lambda known: state_summaries(judge_events(known.drop("requester"))),
     )
 
 

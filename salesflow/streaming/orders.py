@@ -9,23 +9,25 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from salesflow.functions.expressions import computed, money_total, named
 from salesflow.functions.times import day_of
-from salesflow.operators.groups import union_all
+from salesflow.operators.groups import rows_matching, union_all
 from salesflow.operators.upsert import STAMPS, fold
 from salesflow.plans.orders.batches import ITEMS, ORDERS
-from salesflow.plans.orders.lines import LINE_COLUMNS, loaded_lines, rejected_lines
+from salesflow.plans.orders.lines import LINE_COLUMNS, rejected_lines
 from salesflow.plans.orders.load import (
+    ORDER_COLUMNS,
     item_versions,
     order_versions,
-    records_to_load,
     stored_item_versions,
 )
 from salesflow.plans.orders.records import (
     PARTY_COLUMNS,
+    RECORD_ORDER,
     STATE_COLUMNS,
     parse_records,
     rejected,
     valid,
 )
+from salesflow.plans.orders.staging import ParsedPages
 from salesflow.plans.sales.basics import IS_SALE
 from salesflow.sources.folders import Keep
 from salesflow.sources.ledger import Ledger
@@ -58,7 +60,8 @@ def follow_orders(store: Store, orders: DataFrame, pages: DataFrame) -> DataStre
     """Upsert a stream of pages into ``ORDERS``, which starts from ``orders``; quarantine rejects."""
 
     def changes_of(batch: DataFrame, keep: Keep) -> Changes:
-        records = keep(records_to_load(batch).drop("lacks_items", "items_json"))
+        columns = ("run_id", *RECORD_ORDER, *ORDER_COLUMNS, "raw_json", "reason", "record_json")
+        records = keep(parse_records(batch, raw=True).selectExpr(*columns))
         return {
             **ORDERS.add(store, order_versions(records)),
             **REJECTED_RECORDS.set(store, rejected(records)),
@@ -74,8 +77,8 @@ def follow_items(
     """Upsert the lines in a stream of pages into ``ITEMS``, back-filling from details at rest."""
 
     def changes_of(batch: DataFrame, keep: Keep) -> Changes:
-        records = keep(valid(records_to_load(batch)).drop(*PARTY_COLUMNS, *STATE_COLUMNS))
-        lines = loaded_lines(records, details)
+        parsed = ParsedPages.of(batch, keep, orders=False)
+        lines = parsed.lines(rows_matching(details, parsed.rows, "run_id"), keep)
         return {
             **ITEMS.add(store, item_versions(lines)),
             **REJECTED_LINES.set(store, rejected_lines(lines, "detail_id")),

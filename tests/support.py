@@ -2,6 +2,7 @@
 
 import json
 from collections import Counter
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -49,6 +50,18 @@ def page(page_id, *orders, seconds=None, total=None, **columns):
     }
 
 
+@contextmanager
+def configured(spark, settings):
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def run_sql(statement, data_dir):
     with duckdb.connect() as connection:
         for name in SCHEMAS:
@@ -60,7 +73,8 @@ def run_sql(statement, data_dir):
 
 def values(result, *columns):
     """The named columns of a DataFrame as a sorted list of tuples, or of values for one column."""
-    rows = result.selectExpr(*columns).orderBy(*range(1, len(columns) + 1)).collect()
+    names = [f"c{place}" for place in range(len(columns))]
+    rows = result.selectExpr(*columns).toDF(*names).orderBy(*names).collect()
     return [row[0] if len(columns) == 1 else tuple(row) for row in rows]
 
 
