@@ -12,12 +12,9 @@ def csv_rows(text: str) -> str:
 
 
 def csv_fields(row: str) -> str:
-    """The fields of one row as they are written, quotes included."""
-    return rf"regexp_extract_all(concat({row}, ','), r'\G({_FIELD}),', 1)"
-
-
-def csv_value(field: str) -> str:
-    """What a written field stands for; null if that has no length."""
-    is_quoted = f"""startswith({field}, '"') AND endswith({field}, '"')"""
-    inside = f"""replace(substring({field}, 2, length({field}) - 2), '""', '"')"""
-    return f"""IF({field} IN ('', '""'), NULL, IF({is_quoted}, {inside}, {field}))"""
+    """The values in one row, unquoted; null where they have no length."""
+    written = rf"regexp_extract_all(concat({row}, ','), r'\G({_FIELD}),', 1)"
+    is_quoted = """startswith(field, '"') AND endswith(field, '"')"""
+    inside = """replace(substring(field, 2, length(field) - 2), '""', '"')"""
+    value = f"""IF(field IN ('', '""'), NULL, IF({is_quoted}, {inside}, field))"""
+    return f"transform({written}, field -> {value})"

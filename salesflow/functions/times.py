@@ -21,14 +21,13 @@ def to_time(text: str) -> str:
     """ISO 8601 text as a time in UTC; no zone means UTC, and anything else is null.
 
     Spark's cast alone would take ``2025``, ``12:30`` and zone names, yet refuse ``20251201T09Z``.
-    So other forms are first spelled out, with ``00`` for the parts that they leave out.
+    So other forms are first spelled out, with ``00`` for the parts that they leave out. Text of no
+    known form is left without a date that way.
     """
-    parts = f"regexp_replace({text}, r'{_ISO_TIME}', '$1-$2-$3T$4:$5:$6.$7UTC$8')"
-    spelled_out = f"regexp_replace({parts}, '(?<=[T:.])(?=[:.U])', '00')"
-    full_form = (
-        f"CASE WHEN {text} RLIKE r'{_USUAL_TIME}' THEN {text} "
-        f"WHEN {text} RLIKE r'{_ISO_TIME}' THEN {spelled_out} END"
-    )
+    spelled_out = f"regexp_replace({text}, r'{_ISO_TIME}|(?s).+', '$1-$2-$3T$4:$5:$6.$7UTC$8')"
+    for before, after in ("T:", "::", ":.", ".U"):
+        spelled_out = f"replace({spelled_out}, '{before}{after}', '{before}00{after}')"
+    full_form = f"IF({text} RLIKE r'{_USUAL_TIME}', {text}, {spelled_out})"
     return from_instant(f"try_cast({full_form} AS TIMESTAMP)")
 
 

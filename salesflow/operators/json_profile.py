@@ -1,14 +1,14 @@
 """Counting the member paths and JSON types in documents of any depth.
 
-Built-in functions cannot recurse, so a small Python walk does it. Each batch of documents is
-reduced to one row per path and type before anything is shuffled.
+Most documents are built like many others, so Spark first counts them by their skeleton. Built-in
+functions cannot recurse; a small Python walk therefore lists the paths, once for each skeleton.
 """
 
 from __future__ import annotations
 
 import json
 import sys
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -24,6 +24,7 @@ _JSON_TYPES = {
     dict: "object",
     list: "array",
     str: "string",
+    int: "number",
     float: "number",
     bool: "boolean",
     type(None): "null",
@@ -34,9 +35,10 @@ _SCHEMA = """
 
 
 def profile_json(rows: DataFrame, document: str, seen_at: str) -> DataFrame:
-    """Per path, like ``$.order_items[].item.id``, and type: how often and when it was seen."""
+    """Per path in compact JSON, like ``$.items[].id``, and type: how often and when it was seen."""
     return (
-        rows.select(*named(document=document, seen_at=seen_at))
+        rows.groupBy(*named(skeleton=_skeleton(document)))
+        .agg(*named(records="count(*)", first_seen=f"min({seen_at})", last_seen=f"max({seen_at})"))
         .mapInArrow(_profile, _SCHEMA)
         .groupBy("path", "json_type")
         .agg(
@@ -50,29 +52,31 @@ def profile_json(rows: DataFrame, document: str, seen_at: str) -> DataFrame:
     )
 
 
-def _shape(document: str) -> tuple[tuple[str, type], ...]:
-    """The path and type of every value in a document."""
-    nodes = [("$", json.loads(document, parse_int=float))]
+def _skeleton(document: str) -> str:
+    """Compact JSON with its members' strings emptied and their numbers set to 0.
+
+    A quote after a letter can only close a string, so the patterns never start inside one.
+    """
+    colon = r'":(?<=\w":)'
+    emptied = rf"""regexp_replace({document}, r'{colon}"(?:[^"\\]++|\\.)*+"', '":""')"""
+    return rf"""regexp_replace({emptied}, r'{colon}[\d-][\d.eE+-]*+', '":0')"""
+
+
+def _paths(document: str) -> Counter[tuple[str, str]]:
+    nodes = [("$", json.loads(document))]
     for path, value in nodes:
-        if type(value) is dict:
-            nodes.extend([(f"{path}.{name}", member) for name, member in value.items()])
-        elif type(value) is list:
-            nodes.extend([(f"{path}[]", element) for element in value])
-    return tuple([(path, type(value)) for path, value in nodes])
+        if isinstance(value, dict):
+            nodes += [(f"{path}.{name}", member) for name, member in value.items()]
+        elif isinstance(value, list):
+            nodes += [(f"{path}[]", element) for element in value]
+    return Counter((path, _JSON_TYPES[type(value)]) for path, value in nodes)
 
 
 def _profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        # Most documents share their shape with many others, so shapes are tallied first.
-        sightings = defaultdict(list)
-        for document, seen_at in zip(batch["document"].to_pylist(), batch["seen_at"].to_pylist()):
-            sightings[_shape(document)].append(seen_at)
-        rows = []
-        for shape, times in sightings.items():
-            seen = {"records": len(times), "first_seen": min(times), "last_seen": max(times)}
-            rows.extend(
-                {"path": path, "json_type": _JSON_TYPES[kind], "occurrences": n * len(times), **seen}
-                for (path, kind), n in Counter(shape).items()
-            )
-        if rows:
+        for alike in batch.to_pylist():
+            rows = [
+                {"path": path, "json_type": kind, "occurrences": count * alike["records"], **alike}
+                for (path, kind), count in _paths(alike.pop("skeleton")).items()
+            ]
             yield pa.RecordBatch.from_pylist(rows)

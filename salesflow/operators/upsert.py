@@ -11,11 +11,16 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from salesflow.functions.expressions import computed, named
 
 STAMPS = ("first_stamp", "last_stamp")
 
+# Neighbouring ids form a block. Block numbers wrap around, which bounds any set of them.
+IDS_PER_BLOCK = 1 << 16
+MAX_BLOCKS = 1 << 20
+
 
 def stamped(
     rows: DataFrame,
@@ -84,6 +89,18 @@ def upsert(
     return fold(versions, key, [*insert_only, *untouched], newest_by).drop(*STAMPS)
 
 
+def split_near(table: DataFrame, changes: DataFrame, id_column: str) -> tuple[DataFrame, DataFrame]:
+    """The rows whose id lies in a block with a changed one, and the rows that are surely untouched.
+
+    Ids grow with time and changes concern recent ones, so most of a long history is untouched and
+    needs no shuffle. At most ``MAX_BLOCKS`` numbers are broadcast, however many the changes are.
+    """
+    block = f"pmod({id_column} DIV {IDS_PER_BLOCK}, {MAX_BLOCKS})"
+    touched = F.broadcast(changes.select(*named(_block=block)).distinct())
+    in_block = F.expr(f"{block} = _block")
+    return table.join(touched, in_block, "semi"), table.join(touched, in_block, "anti")
+
+
 def last_per_key(
     rows: DataFrame, key: Sequence[str], order: Sequence[str], **aggregates: str
 ) -> DataFrame:

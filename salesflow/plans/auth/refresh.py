@@ -3,7 +3,7 @@
 Each answer depends on the refreshes before it, yet requests are not replayed one by one. Whether a
 token is due changes only from one second to the next, and a grant that is due at once changes
 nothing for later requests. So each second of a seller is reduced to its first *lasting* grant, the
-seconds are scanned, and every request is then judged against what its second began with.
+seconds are scanned, and every request is then settled against what its second began with.
 """
 
 from __future__ import annotations

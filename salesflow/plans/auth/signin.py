@@ -14,7 +14,7 @@ from salesflow.operators.upsert import stamped
 from salesflow.plans.auth.grants import masked, upsert_tokens, with_grant
 from salesflow.plans.auth.states import (
     digest_events,
-    judge_events,
+    settle_events,
     known_states,
     read_history,
     state_history,
@@ -47,9 +47,9 @@ def read_exchanges(events: DataFrame) -> DataFrame:
     )
 
 
-def finish_callbacks(judged: DataFrame, events: DataFrame) -> DataFrame:
+def finish_callbacks(settled: DataFrame, events: DataFrame) -> DataFrame:
     """Each callback with its final ``outcome``. A state stays spent even if a later check fails."""
-    verdicts = judged.where("kind = 'callback'").selectExpr(
+    verdicts = settled.where("kind = 'callback'").selectExpr(
         "event_id", "outcome", "origin.verifier_is_good"
     )
     outcome = "IF(outcome != 'accepted', outcome, IF(verifier_is_good, exchange, 'bad_verifier'))"
@@ -80,13 +80,13 @@ def auth_callback_connect(
     """
     store = Store(spark, out_dir)
     with scratch(spark) as keep:
-        judged = keep(judge_events(read_history(store, data_dir)))
-        callbacks = keep(finish_callbacks(judged, read_table(spark, data_dir, "auth_events")))
+        settled = keep(settle_events(read_history(store, data_dir)))
+        callbacks = keep(finish_callbacks(settled, read_table(spark, data_dir, "auth_events")))
         identified = stamped(callbacks.where("seller_id IS NOT NULL"), "event_at", "event_id")
         profiles = identified.withColumns(computed(raw_json=compact("profile_body")))
         store.publish(
             {
-                "states": known_states(judged),
+                "states": known_states(settled),
                 "sellers": upsert_sellers(store.current("sellers", data_dir), profiles),
                 "tokens": connect_tokens(store.current("tokens", data_dir), callbacks),
                 "sign_ins": callbacks.select("event_id", "outcome", "seller_id", "expires_at"),
@@ -101,8 +101,8 @@ def tokens_connect_upsert(
     """Upsert the tokens of sellers who completed sign-in, keeping when each first connected."""
     store = Store(spark, out_dir)
     events = read_table(spark, data_dir, "auth_events")
-    judged = judge_events(read_history(store, data_dir).drop("requester"))
-    callbacks = finish_callbacks(judged, events)
+    settled = settle_events(read_history(store, data_dir).drop("requester"))
+    callbacks = finish_callbacks(settled, events)
     store.publish({"tokens": connect_tokens(store.current("tokens", data_dir), callbacks)})
     return masked(store.read("tokens"))
 
@@ -114,7 +114,7 @@ def auth_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     began_at = "IF(kind = 'start', event_at, origin.place.event_at)"
     waited = f"double({seconds_between('began_at', 'event_at')})"
     return (
-        judge_events(history.drop("requester"))
+        settle_events(history.drop("requester"))
         .withColumns(computed(began_at=began_at))
         .where("began_at IS NOT NULL")
         .join(read_exchanges(events).select("event_id", "exchange"), "event_id", "left")

@@ -52,7 +52,7 @@ def state_history(states: DataFrame, digested_events: DataFrame) -> DataFrame:
     return union_all(digested_events, states.selectExpr("*", "'stored' AS kind"))
 
 
-def judge_starts(history: DataFrame) -> DataFrame:
+def settle_starts(history: DataFrame) -> DataFrame:
     """Add ``origin``, the row that made the state known, and the ``outcome`` of each start."""
     can_register = "kind = 'start' AND state_hash IS NOT NULL AND verifier_is_good"
     origin = (
@@ -76,8 +76,8 @@ def judge_starts(history: DataFrame) -> DataFrame:
     )
 
 
-def judge_events(history: DataFrame) -> DataFrame:
-    """Judge callbacks too, and add the place of the one that the state ``accepted``, if any."""
+def settle_events(history: DataFrame) -> DataFrame:
+    """Settle callbacks too, and add the place of the one that the state ``accepted``, if any."""
     is_known = holds("place > origin.place")
     is_usable = "origin.used_at IS NULL AND event_at < origin.expires_at"
     could_win = f"kind = 'callback' AND {is_known} AND {is_usable}"
@@ -90,7 +90,7 @@ def judge_events(history: DataFrame) -> DataFrame:
     )
     first_winner = f"min(place) FILTER (WHERE {could_win})"
     return (
-        judge_starts(history)
+        settle_starts(history)
         .transform(with_group_values, ["state_hash"], _SPREAD, accepted=first_winner)
         .withColumns(
             computed(
@@ -101,9 +101,9 @@ def judge_events(history: DataFrame) -> DataFrame:
     )
 
 
-def known_states(judged: DataFrame) -> DataFrame:
-    """The states table after the judged events."""
-    return judged.where("outcome IN ('stored', 'registered')").selectExpr(*STATE_COLUMNS)
+def known_states(settled: DataFrame) -> DataFrame:
+    """The states table after the settled events."""
+    return settled.where("outcome IN ('stored', 'registered')").selectExpr(*STATE_COLUMNS)
 
 
 def read_history(store: Store, data_dir: str) -> DataFrame:
@@ -122,13 +122,13 @@ def auth_start_register(spark: SparkSession, data_dir: str, out_dir: str | None
         "requester": "requester",
     }
     with scratch(spark) as keep:
-        judged = keep(judge_starts(read_history(store, data_dir).where("kind != 'callback'")))
-        starts = judged.where("kind = 'start'").selectExpr(
+        settled = keep(settle_starts(read_history(store, data_dir).where("kind != 'callback'")))
+        starts = settled.where("kind = 'start'").selectExpr(
             "event_id",
             "outcome",
             *(f"IF(outcome = 'registered', {sql}, NULL) {name}" for name, sql in if_registered.items()),
         )
-        store.publish({"states": known_states(judged), "start_outcomes": starts})
+        store.publish({"states": known_states(settled), "start_outcomes": starts})
     return store.read("start_outcomes")
 
 
@@ -136,21 +136,21 @@ def state_redemption(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """Redeem states: at most one callback wins each, and the others are told why not."""
     store = Store(spark, out_dir)
     with scratch(spark) as keep:
-        judged = keep(judge_events(read_history(store, data_dir)))
-        callbacks = judged.where("kind = 'callback'")
+        settled = keep(settle_events(read_history(store, data_dir)))
+        callbacks = settled.where("kind = 'callback'")
         store.publish(
             {
-                "states": known_states(judged),
+                "states": known_states(settled),
                 "redemptions": callbacks.select("event_id", "event_at", "state_hash", "outcome"),
             }
         )
     return store.read("redemptions")
 
 
-def state_summaries(judged: DataFrame) -> DataFrame:
+def state_summaries(settled: DataFrame) -> DataFrame:
     """Each known state with its accepted callback and the number of those that it turned away."""
     return (
-        judged.where("origin IS NOT NULL")
+        settled.where("origin IS NOT NULL")
         .groupBy("state_hash")
         .agg(
             *named(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesflow.functions.csv_text import csv_fields, csv_rows, csv_value
+from salesflow.functions.csv_text import csv_fields, csv_rows
 from salesflow.functions.expressions import (
     classify,
     computed,
@@ -48,7 +48,7 @@ def charge_rows(responses: DataFrame) -> DataFrame:
         .dropDuplicates(["response_id"])
         .withColumns(computed(text="try_validate_utf8(CAST(file_bytes AS STRING))"))
     )
-    values = {name: csv_value(f"get(fields, {place})") for place, name in enumerate(CHARGE_FIELDS)}
+    values = {name: f"get(fields, {place})" for place, name in enumerate(CHARGE_FIELDS)}
     reason = classify(
         ("field_count", f"size(fields) != {len(CHARGE_FIELDS)}"),
         ("bad_charge_id", "charge_id IS NULL"),
@@ -57,8 +57,9 @@ def charge_rows(responses: DataFrame) -> DataFrame:
     return (
         explode_list(files, "row_no", row=csv_rows(f"IF(text RLIKE r'{_HEADER}', text, NULL)"))
         .where("row_no > 0")
-        .transform(with_computed_once, fields=csv_fields("row"))
-        .transform(with_computed_once, **values)
+        .withColumns(computed(split=csv_fields("row")))
+        .transform(with_computed_once, fields="split")
+        .withColumns(computed(**values))
         .withColumns(
             computed(
                 charge_id=to_integer("charge_id"),

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from salesflow.functions import payload
+from salesflow.functions.compact import compact_elements
 from salesflow.functions.expressions import classify, computed, named
 from salesflow.operators.nested import explode_list, with_computed_once
 from salesflow.operators.upsert import last_per_key
@@ -23,7 +24,10 @@ from salesflow.sources.tables import read_for_parsing
 def raw_records(pages: DataFrame) -> DataFrame:
     """One row per record, valid or not, with its JSON and its place in the whole search result."""
     answered = with_answer(pages).withColumns(computed(total=f"coalesce({PAGE_TOTAL}, 0)"))
-    return explode_list(answered, "pos", record="answer.results").select(
+    records = explode_list(
+        answered, "pos", record="answer.results", raw_json=compact_elements("body", "results")
+    )
+    return records.withColumns(computed(fields=payload.read("record", payload.shape("id")))).select(
         "page_id",
         "pos",
         "run_id",
@@ -32,8 +36,8 @@ def raw_records(pages: DataFrame) -> DataFrame:
         *named(
             seq="try_add(page_offset, pos)",
             total="total",
-            order_id=payload.as_integer(payload.member("record", "id")),
-            record_json="to_json(record)",
+            order_id=payload.as_integer("fields.id"),
+            record_json="IF(fields IS NULL, to_json(record), raw_json)",
         ),
     )
 

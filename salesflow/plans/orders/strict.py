@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from salesflow.functions import payload
 from salesflow.functions.expressions import classify, named
-from salesflow.plans.orders.load import upsert_items, upsert_orders
+from salesflow.plans.orders.load import upsert_items, upsert_parsed_orders
 from salesflow.plans.orders.staging import ParsedPages
 from salesflow.sources.folders import scratch
 from salesflow.sources.store import Store
@@ -54,7 +54,7 @@ def orders_strict_load(spark: SparkSession, data_dir: str, out_dir: str | None =
         applied = ParsedPages(rows.join(outcomes.where("outcome = 'committed'"), "run_id", "semi"))
         store.publish(
             {
-                "orders": upsert_orders(store.current("orders", data_dir), applied.records()),
+                "orders": upsert_parsed_orders(store.current("orders", data_dir), applied),
                 "items": upsert_items(store.current("items", data_dir), applied.own_lines()),
                 "run_transactions": outcomes,
             }

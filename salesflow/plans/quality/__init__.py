@@ -1 +1 @@
-"""Judging the data: what loads lose or overwrite, and where the stored tables disagree."""
+"""Checking the data: what loads lose or overwrite, and where the stored tables disagree."""

@@ -9,6 +9,7 @@ from salesflow.functions.expressions import computed, named
 from salesflow.functions.times import day_of
 from salesflow.operators.json_profile import profile_json
 from salesflow.operators.nested import explode_list
+from salesflow.plans.orders.archive import raw_records
 from salesflow.plans.orders.lines import PRICE_FIELDS, explode_lines
 from salesflow.plans.orders.records import (
     AMOUNT_FIELDS,
@@ -22,14 +23,10 @@ from salesflow.plans.orders.records import (
 from salesflow.sources.tables import read_for_parsing, read_log
 
 
-def _records(spark: SparkSession, data_dir: str) -> DataFrame:
-    pages = with_answer(read_log(spark, data_dir, "order_pages"))
-    return explode_list(pages, "pos", record="answer.results").select("fetched_at", "record")
-
-
 def payload_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile the member paths and JSON types in raw orders, to detect changes at the source."""
-    return profile_json(_records(spark, data_dir), "to_json(record)", "fetched_at")
+    records = raw_records(read_log(spark, data_dir, "order_pages"))
+    return profile_json(records, "record_json", "fetched_at")
 
 
 def cast_failure_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,8 +45,10 @@ def cast_failure_report(spark: SparkSession, data_dir: str) -> DataFrame:
         f"count_if({counts} AND {converted} IS NOT NULL) AS converted)"
         for name, (counts, is_missing, converted) in fields.items()
     )
+    pages = with_answer(read_log(spark, data_dir, "order_pages"))
+    records = with_order_fields(explode_list(pages, "pos", record="answer.results"))
     return (
-        explode_lines(valid(with_order_fields(_records(spark, data_dir))))
+        explode_lines(valid(records))
         .groupBy(*named(day=day_of("fetched_at")))
         .agg(*named(tallies=f"array({tallies})"))
         .selectExpr("day", "inline_outer(tallies)")

@@ -60,7 +60,7 @@ def profile_columns(table: DataFrame) -> DataFrame:
 
 
 def stored_table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile every column of the orders, items and sellers tables, to judge a load at a glance."""
+    """Profile every column of the orders, items and sellers tables, to check a load at a glance."""
     return union_all(
         *(
             profile_columns(read_table(spark, data_dir, name)).selectExpr(f"'{name}' table_name", "*")

@@ -34,9 +34,7 @@ def write_csv(rows: DataFrame, folder: Folder) -> None:
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read what was written here. A damaged row stops the job instead of turning into nulls."""
-    return spark.read.csv(
-        path,
-        schema,
+    reader = spark.read.schema(schema).options(
         **_FORMAT,
         multiLine=True,
         mode="FAILFAST",
@@ -45,6 +43,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFr
         # The default is NUL, which would be swallowed in front of a quote.
         charToEscapeQuoteEscaping='"',
     )
+    return reader.csv(path)
 
 
 def write_page_csv(page: DataFrame, folder: Folder, name: str) -> None:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from salesflow.operators.upsert import STAMPS
-from salesflow.plans.auth.states import digest_events, judge_events, state_history, state_summaries
+from salesflow.plans.auth.states import digest_events, settle_events, state_history, state_summaries
 from salesflow.plans.billing.polls import decide_reports, read_polls
 from salesflow.sources.folders import Keep
 from salesflow.sources.ledger import Ledger
@@ -61,7 +61,7 @@ def follow_states(store: Store, states: DataFrame, digested_events: DataFrame) -
         digested_events.where("state_hash IS NOT NULL"),
         SIGN_IN_HISTORY,
         STATES,
-        lambda known: state_summaries(judge_events(known.drop("requester"))),
+        lambda known: state_summaries(settle_events(known.drop("requester"))),
     )
 
 

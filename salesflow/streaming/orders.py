@@ -25,7 +25,6 @@ from salesflow.plans.orders.records import (
     STATE_COLUMNS,
     parse_records,
     rejected,
-    valid,
 )
 from salesflow.plans.orders.staging import ParsedPages
 from salesflow.plans.sales.basics import IS_SALE

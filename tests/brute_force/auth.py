@@ -76,9 +76,9 @@ def callback(event, states):
 def replay(tables):
     """The states at the end, and the judged events by kind."""
     states = keyed(tables.stored_states, "state_hash")
-    judges = {"start": start, "callback": callback}
-    events = [event for event in tables.auth_events if event["kind"] in judges]
-    return states, grouped([judges[event["kind"]](event, states) for event in events], "kind")
+    handlers = {"start": start, "callback": callback}
+    events = [event for event in tables.auth_events if event["kind"] in handlers]
+    return states, grouped([handlers[event["kind"]](event, states) for event in events], "kind")
 
 
 @expects

@@ -5,6 +5,7 @@ import io
 import re
 from collections import Counter, defaultdict
 
+from tests.brute_force.runs import policy_blocked_runs
 from tests.brute_force.tables import expects, first_true, grouped, keyed
 from tests.brute_force.values import SECOND, amount, digest, get, integer, load, text, time
 
@@ -206,6 +207,21 @@ def billing_charges_load(tables):
         yield rows[-1] | {"seller_id": sellers.get(rows[-1]["report_id"]), "sightings": len(rows)}
 
 
+@expects
+def billing_fallback_orders(tables):
+    blocked = {run["seller_id"] for run in policy_blocked_runs(tables) if run["needs_fallback"]} - {None}
+    stored = keyed(tables.stored_orders, "order_id")
+    fees = [charge for charge in billing_charges_load(tables) if charge["charge_type"] == "sale_fee"]
+    for (order_id, seller_id, _), charges in grouped(fees, "order_id", "seller_id", "currency_id").items():
+        if seller_id in blocked and order_id is not None:
+            yield charges[0] | {
+                "first_charged_at": min(keyed(charges, "charged_at").keys() - {None}, default=None),
+                "listings": len(keyed(charges, "item_id").keys() - {None}),
+                "fees": sum(charge["amount"] for charge in charges),
+                "is_stored": order_id in stored,
+            }
+
+
 @expects
 def billing_fee_reconciliation(tables):
     key = ("order_id", "item_id", "currency_id")

@@ -109,8 +109,7 @@ CASES = {
         | dict.fromkeys(['{"blocked_by":"PolicyAgent","code":"pa_x"}', "<p>PolicyAgent", None], False),
     ),
     "csv rows": (csv_text.csv_rows, {'a,"b\r\n""c"\r\n\n1" x,2\n': ['a,"b\r\n""c"', "", '1" x,2']}),
-    "csv fields": (csv_text.csv_fields, {',"a,""b""",': ["", '"a,""b"""', ""]}),
-    "csv value": (csv_text.csv_value, {'"a""b"': 'a"b', '""""': '"', '""': None, " a ": " a "}),
+    "csv fields": (csv_text.csv_fields, {',"a,""b","""","", a ': [None, 'a,"b', '"', None, " a "]}),
     "compact": (
         compact,
         {

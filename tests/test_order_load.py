@@ -42,10 +42,10 @@ def test_the_load_publishes_all_tables_at_once_and_can_be_repeated(spark, odd_di
 
 
 def test_a_later_load_carries_on_from_the_store(spark, given, out_dir):
-    first = page(1, order(1, "A", status="paid", buyer={"id": 5}), order(2, "B"))
+    first = page(1, order(1, "A", status="paid", buyer={"id": 5}), order(10**9, "B"))
     orders_sync(spark, given(order_pages=[first]), out_dir)
     orders = orders_sync(spark, given(order_pages=[page(2, order(1, "C", buyer={"id": 6}))]), out_dir)
-    assert values(orders, "order_id", "buyer_id", "status") == [(1, 5, None), (2, None, None)]
+    assert values(orders, "order_id", "buyer_id", "status") == [(1, 5, None), (10**9, None, None)]
     assert values(Store(spark, out_dir).read("items"), "item_id") == ["A", "B", "C"]
 
 
@@ -125,7 +125,8 @@ def test_pages_without_records_are_quarantined(spark, given, out_dir):
     pages = [page(1), page(2, http_status=429), page(3, body='{"results":['), page(4, body="{}")]
     order_page_scan(spark, given(order_pages=pages * 2), out_dir)
     rejects = Store(spark, out_dir).read("rejected_pages")
-    assert values(rejects, "page_id", "reason") == [(2, "error_status"), (3, "unparsable"), (4, "no_results_list")]
+    expected = [(2, "error_status"), (3, "unparsable"), (4, "no_results_list")]
+    assert values(rejects, "page_id", "reason") == expected
 
 
 def test_the_old_snapshot_outlives_the_new_one(spark, given, out_dir):
