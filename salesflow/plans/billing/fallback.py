@@ -7,20 +7,22 @@ from pyspark.sql import DataFrame, SparkSession
 from salesflow.functions.expressions import money_total, named
 from salesflow.plans.billing.charges import charge_rows, latest_charges
 from salesflow.plans.runs.health import policy_blocked_runs
+from salesflow.sources.folders import materialize
 from salesflow.sources.tables import read_table
 
 
 def billing_fallback_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recover the orders of sellers with a blocked search from the sale fees that they were billed.
+    """Recover each seller's orders from the sale fees that it was billed.
 
-    There is one row per seller, order and currency. ``is_stored`` is false where the orders table
-    has never seen the order.
+    There is one row per order, seller and currency. ``is_stored`` is false where the orders table
+    lacks the order, and ``search_blocked`` is true where the search could not supply it either.
     """
-    blocked = policy_blocked_runs(spark, data_dir).where("needs_fallback").select("seller_id").distinct()
-    reports = read_table(spark, data_dir, "report_runs").join(blocked, "seller_id", "semi")
+    blocked_runs = policy_blocked_runs(spark, data_dir).where("needs_fallback")
+    blocked = materialize(blocked_runs.selectExpr("seller_id", "true AS search_blocked").distinct())
+    reports = read_table(spark, data_dir, "report_runs").select("report_id", "seller_id")
+    stored = read_table(spark, data_dir, "stored_orders").selectExpr("order_id", "true AS is_stored")
     rows = charge_rows(read_table(spark, data_dir, "report_responses"))
     fields = ("report_id", "charged_at", "order_id", "item_id", "charge_type", "amount", "currency_id")
-    stored = read_table(spark, data_dir, "stored_orders").selectExpr("order_id", "true AS is_stored")
     return (
         latest_charges(rows, *fields)
         .where("charge_type = 'sale_fee' AND order_id IS NOT NULL")
@@ -34,5 +36,6 @@ def billing_fallback_orders(spark: SparkSession, data_dir: str) -> DataFrame:
             )
         )
         .join(stored, "order_id", "left")
-        .fillna(False, ["is_stored"])
+        .join(blocked, "seller_id", "left")
+        .fillna(False, ["is_stored", "search_blocked"])
     )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import threading
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,25 +12,36 @@ from pyspark.sql.types import StructType
 
 from salesflow.functions.expressions import computed
 from salesflow.schemas import LOG_IDS, SCHEMAS
-from salesflow.session import prepare
+from salesflow.session import configured, prepare
 from salesflow.sources.folders import Folder
 from salesflow.sources.tables import read_for_parsing, table_path
 
 DELIVERIES = 3
 FILES_PER_BATCH = 1000
+# Every partition of a stream's state costs several files per batch, however little it holds.
+LOG_BYTES_PER_PARTITION = 1 << 20
+
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_starting = threading.Lock()
 
 
 def file_stream(
     spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """The Parquet files below a folder, as they appear."""
+    """The Parquet files below a folder, as they appear.
+
+    Their rows may be of any age, but Spark passes over a file dated a week before the newest one.
+    """
     options = {"maxFilesPerTrigger": files_per_batch, "recursiveFileLookup": True}
     return prepare(spark).readStream.schema(schema).options(**options).parquet(folder)
 
 
-def catch_up(writer: DataStreamWriter) -> None:
+def catch_up(spark: SparkSession, writer: DataStreamWriter, max_partitions: float = math.inf) -> None:
     """Start from the saved progress, work through all that has arrived, and stop."""
-    query = writer.trigger(availableNow=True).start()
+    with _starting:
+        partitions = min(int(spark.conf.get(_PARTITIONS)), max_partitions)
+        with configured(spark, {_PARTITIONS: str(partitions)}):
+            query = writer.trigger(availableNow=True).start()
     try:
         query.awaitTermination()
     finally:
@@ -76,11 +88,13 @@ def stream_logs(
     spark = folder.spark
     if in_place:
         streams = (file_stream(spark, table_path(data_dir, name), SCHEMAS[name]) for name in logs)
-        catch_up(follow(*map(reduce, streams)))
+        catch_up(spark, follow(*map(reduce, streams)))
         return
     inboxes = [
         Inbox(folder / name, reduce(read_for_parsing(spark, data_dir, name)), LOG_IDS[name])
         for name in logs
     ]
+    size = sum(Folder(spark, table_path(data_dir, name)).size() for name in logs)
     for numbers in (range(1), range(1, DELIVERIES)):
-        catch_up(follow(*(inbox.deliver(numbers) for inbox in inboxes)))
+        writer = follow(*(inbox.deliver(numbers) for inbox in inboxes))
+        catch_up(spark, writer, max_partitions=2 + size // LOG_BYTES_PER_PARTITION)

@@ -209,16 +209,17 @@ def billing_charges_load(tables):
 
 @expects
 def billing_fallback_orders(tables):
-    blocked = {run["seller_id"] for run in policy_blocked_runs(tables) if run["needs_fallback"]} - {None}
+    blocked = {run["seller_id"] for run in policy_blocked_runs(tables) if run["needs_fallback"]}
     stored = keyed(tables.stored_orders, "order_id")
     fees = [charge for charge in billing_charges_load(tables) if charge["charge_type"] == "sale_fee"]
     for (order_id, seller_id, _), charges in grouped(fees, "order_id", "seller_id", "currency_id").items():
-        if seller_id in blocked and order_id is not None:
+        if None not in (order_id, seller_id):
             yield charges[0] | {
                 "first_charged_at": min(keyed(charges, "charged_at").keys() - {None}, default=None),
                 "listings": len(keyed(charges, "item_id").keys() - {None}),
                 "fees": sum(charge["amount"] for charge in charges),
                 "is_stored": order_id in stored,
+                "search_blocked": seller_id in blocked,
             }
 
 

@@ -2,7 +2,6 @@
 
 import json
 from collections import Counter
-from contextlib import contextmanager
 from datetime import datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -50,18 +49,6 @@ def page(page_id, *orders, seconds=None, total=None, **columns):
     }
 
 
-@contextmanager
-def configured(spark, settings):
-    before = {name: spark.conf.get(name) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
-
-
 def run_sql(statement, data_dir):
     with duckdb.connect() as connection:
         for name in SCHEMAS:

@@ -16,7 +16,7 @@ from salesflow.plans.quality.tables import stored_items_dedupe
 from salesflow.sources.database import MYSQL, Database, KeyedTable
 from salesflow.sources.store import Store
 from tests.brute_force import EXPECTED, Tables
-from tests.support import assert_same_rows, at, page, values
+from tests.support import assert_same_rows, at, page, values, write_table
 
 
 def order(order_id, *listings, **members):
@@ -107,6 +107,15 @@ def test_a_batch_load_resumes_after_a_stop_before_a_commit(spark, given, out_dir
     assert values(ITEMS.read(store), "order_id") == [1, 2, 3, 4, 5, 6]
 
 
+def test_a_batch_load_takes_up_pages_that_landed_after_it_finished(spark, given, out_dir):
+    pages = [page(n, order(n, "A")) for n in (2, 1)]
+    data_dir = given(order_pages=pages[:1])
+    BatchLoad(Store(spark, out_dir), data_dir, batch_count=1).run()
+    write_table(f"{data_dir}/order_pages.parquet", "order_pages", pages)
+    BatchLoad(Store(spark, out_dir), data_dir, batch_count=1).run()
+    assert values(ORDERS.read(Store(spark, out_dir)), "order_id") == [1, 2]
+
+
 def test_back_filling_writes_the_lines_and_the_calls_to_repeat(spark, given, out_dir):
     found = detail(1, 1, '{"currency_id":"MXN","order_items":[{"item_id":"A"},3]}')
     unwanted = detail(4, 5, '{"order_items":[{"item_id":"Z"}]}')

@@ -7,8 +7,9 @@ import pytest
 from salesflow.jobs import all_jobs
 from salesflow.operators.upsert import split_near
 from salesflow.plans.orders.staging import ParsedPages
+from salesflow.session import configured
 from salesflow.sources.tables import read_table
-from tests.support import configured, values
+from tests.support import values
 
 JOBS = all_jobs()
 # The JVM interprets methods above this many bytes instead of compiling them.
