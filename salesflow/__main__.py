@@ -9,9 +9,8 @@ import typing
 from collections.abc import Sequence
 from datetime import date, datetime
 
-from pyspark.sql import SparkSession
-
 from salesflow.jobs import Job, all_jobs
+from salesflow.session import session_builder
 
 _CONVERTERS = {datetime: datetime.fromisoformat, date: date.fromisoformat}
 
@@ -50,7 +49,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     job, result_dir, shown = (options.pop(name) for name in ("job", "result_dir", "show"))
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("salesflow").setLevel(logging.INFO)
-    spark = SparkSession.builder.appName(f"salesflow {job.__name__}").getOrCreate()
+    spark = session_builder(f"salesflow {job.__name__}").getOrCreate()
     result = job(spark, **options)
     if result_dir:
         result.write.parquet(result_dir)

@@ -1,6 +1 @@
-"""Scalar functions. Each takes Spark SQL expressions as text and returns one.
-
-They fit ``selectExpr``, ``where``, ``F.expr`` and ``spark.sql`` alike and use built-in functions
-only. A whole expression reaches the JVM in one call, which keeps the planning of wide payloads
-fast, also when a stream plans them again for every batch.
-"""
+"""Column functions. They use Spark's built-in functions only, so they work on streams too."""

@@ -1,47 +1,52 @@
 """Compact JSON for archiving: members in their written order, Unicode as itself, numbers exact.
 
-VARIANT sorts members by name, so the archive copy comes from ``from_json``, which prints a nested
-value compactly and in order. Two of its habits are undone here, each on a path that only the
-affected payloads take: it passes fractions through a double, and it escapes emoji.
+VARIANT sorts members by name, so the copy comes from ``from_json``, which prints a nested value
+compactly and in order. That *draft* has two flaws: fractions pass through a double, and emoji are
+escaped. Each is put right on a path that only the affected payloads take.
 """
 
 from __future__ import annotations
 
-# Text that may hold a number with more digits, or a greater exponent, than a double keeps.
-_LONG_NUMBER = r"[.eE](?<=\d.)(?:\d{7}|(?<=\d{10}.)|(?<!\.)[+-]?\d)"
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from salesflow.functions.columns import ColumnOrName, as_column
+
+# Follows a number's point or "e" if the number has an exponent or more digits than a double keeps.
+LONG_NUMBER_TAIL = r"(?=[\d+-])(?<=\d[.eE])(?:(?<!\.)|(?<=\d{8}.)|\d{8})[\d.eE+-]*+[\s,\]}]"
+
 _NEXT_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++)*+)([\d.eE+-]++)'
-_NUMBER_TAG = "number-6f1c0b52e9d84a37:"
+_NUMBER_TAG = "~number-6f1c0b52e9d84a37:"
 # An escaped backslash, or a backslash that isn't part of a surrogate pair's escapes.
 _OTHER_ESCAPE = r"\\\\|\\(?!uD[89AB]..\\uD[C-F]|(?<=\\uD[89AB]..\\)uD[C-F])"
 
 
-def compact(text: str) -> str:
+def compact(text: ColumnOrName) -> Column:
     """The text of a JSON object or list, compacted."""
-    return compact_member(f"""concat('{{"v":', {text}, '}}')""", "v")
+    return compact_member(F.concat(F.lit('{"v":'), text, F.lit("}")), "v")
 
 
-def compact_member(text: str, name: str) -> str:
+def compact_member(text: ColumnOrName, name: str) -> Column:
     """The object or list in one member of a JSON object, compacted."""
-    draft = f"from_json({_tag_numbers(text)}, '{name} STRING').{name}"
-    return f"transform(array({draft}), draft -> {_finish('draft')})[0]"
-
-
-def compact_elements(text: str, name: str) -> str:
-    """An array with an entry for each element of a list member; objects come compacted."""
-    drafts = f"from_json({_tag_numbers(text)}, '{name} ARRAY<STRING>').{name}"
-    return f"transform({drafts}, draft -> {_finish('draft')})"
-
-
-def _tag_numbers(text: str) -> str:
-    """Wrap numbers in tagged strings, which the parser leaves as they are."""
-    tagged = f"""regexp_replace({text}, r'{_NEXT_NUMBER}', '$1"{_NUMBER_TAG}$2"')"""
-    return f"IF({text} RLIKE r'{_LONG_NUMBER}', {tagged}, {text})"
-
-
-def _finish(draft: str) -> str:
-    """Unwrap tagged numbers, then decode surrogate pairs by reading the text as a JSON string."""
-    untagged = f"""regexp_replace({draft}, '"{_NUMBER_TAG}([^"]*)"', '$1')"""
-    text = f"IF(contains({draft}, '{_NUMBER_TAG}'), {untagged}, {draft})"
-    escaped = rf"""replace(regexp_replace({text}, r'{_OTHER_ESCAPE}', '$0$0'), '"', r'\"')"""
-    decoded = f"""CAST(parse_json(concat('"', {escaped}, '"')) AS STRING)"""
-    return rf"IF(contains({draft}, r'\uD'), {decoded}, {text})"
+    text = as_column(text)
+    has_long_number = text.rlike(f"[.eE]{LONG_NUMBER_TAIL}")
+    protected = F.when(has_long_number, protect_numbers(text)).otherwise(text)
+    draft = F.from_json(protected, f"{name} STRING")[name]
+    return F.get(F.transform(F.array(draft), finish_draft), 0)
+
+
+def protect_numbers(text: ColumnOrName) -> Column:
+    """JSON text with its numbers wrapped in tagged strings, which a draft leaves as they are."""
+    return F.regexp_replace(text, _NEXT_NUMBER, f'$1"{_NUMBER_TAG}$2"')
+
+
+def finish_draft(draft: Column) -> Column:
+    """Unwrap protected numbers, and decode surrogate pairs by reading the text as a JSON string."""
+    unwrapped = F.regexp_replace(draft, f'"{_NUMBER_TAG}([^"]*)"', "$1")
+    escaped = F.regexp_replace(F.regexp_replace(unwrapped, _OTHER_ESCAPE, "$0$0"), '"', r'\\"')
+    decoded = F.parse_json(F.concat(F.lit('"'), escaped, F.lit('"'))).cast("string")
+    return (
+        F.when(draft.contains(r"\uD"), decoded)
+        .when(draft.contains(_NUMBER_TAG), unwrapped)
+        .otherwise(draft)
+    )

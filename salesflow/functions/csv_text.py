@@ -2,19 +2,31 @@
 
 from __future__ import annotations
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from salesflow.functions.columns import ColumnOrName
+
 _FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
 _ROW = rf"\G(?!\z)({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
 
 
-def csv_rows(text: str) -> str:
+def csv_rows(text: ColumnOrName) -> Column:
     """The rows of a whole file, without their LF or CRLF."""
-    return f"regexp_extract_all({text}, r'{_ROW}', 1)"
+    return F.regexp_extract_all(text, F.lit(_ROW), 1)
 
 
-def csv_fields(row: str) -> str:
+def csv_fields(row: ColumnOrName) -> Column:
     """The values in one row, unquoted; null where they have no length."""
-    written = rf"regexp_extract_all(concat({row}, ','), r'\G({_FIELD}),', 1)"
-    is_quoted = """startswith(field, '"') AND endswith(field, '"')"""
-    inside = """replace(substring(field, 2, length(field) - 2), '""', '"')"""
-    value = f"""IF(field IN ('', '""'), NULL, IF({is_quoted}, {inside}, field))"""
-    return f"transform({written}, field -> {value})"
+    written = F.regexp_extract_all(F.concat(row, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
+    return F.transform(written, _unquoted)
+
+
+def _unquoted(field: Column) -> Column:
+    inside = F.substring(field, 2, F.length(field) - 2)
+    is_quoted = field.startswith('"') & field.endswith('"')
+    return (
+        F.when(field.isin("", '""'), None)
+        .when(is_quoted, F.replace(inside, F.lit('""'), F.lit('"')))
+        .otherwise(field)
+    )

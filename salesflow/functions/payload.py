@@ -1,89 +1,120 @@
-"""Reading JSON payloads in which any member may have any type.
+"""Parsing JSON in which any member may have any type, and converting the values in it.
 
-A payload is parsed once, into a declared *shape* of structs and arrays. A part that doesn't fit
-the shape is null and leaves its neighbours alone. A leaf is a ``VALUE``, which keeps its JSON type
-for the functions below, or ``TEXT`` where the type doesn't matter.
+A *value* is a VARIANT, so it still knows its JSON type. A value is *empty* if it is absent, null,
+false, 0, "", [] or {}.
 """
 
 from __future__ import annotations
 
-from salesflow.functions.text import to_integer
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-VALUE = "VARIANT"
-TEXT = "STRING"
-LIST = "ARRAY<VARIANT>"
-OBJECT = "MAP<STRING, VARIANT>"
+from salesflow.functions.columns import ColumnOrName, as_column
+from salesflow.functions.text import to_decimal, to_integer
 
-# The JSON values that count as empty, as Spark prints them.
-_EMPTY_VALUES = """('null', 'false', '0', '0.0', '-0.0', '""', '[]', '{}')"""
+# The empty values, as Spark prints them.
+EMPTY_JSON = ("null", "false", "0", "0.0", "-0.0", '""', "[]", "{}")
 
+# Spark's parsers stop after the first value. Inside this envelope they notice trailing junk.
+_ENVELOPE = ('{"w":[[{"v":', "}]]}")
+_STRICT_SYNTAX = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "corrupt",
+}
 
-def shape(*leaves: str, **nested: str) -> str:
-    """The shape of an object with the given members, as in ``shape("id", buyer=shape("id"))``."""
-    members = {name: VALUE for name in leaves} | nested
-    return "STRUCT<" + ", ".join(f"`{name}`: {kind}" for name, kind in members.items()) + ">"
 
+def parse_value(text: ColumnOrName) -> Column:
+    """JSON text as a value; null if it is unparsable."""
+    return F.try_variant_get(F.try_parse_json(_enveloped(text)), "$.w[0][0].v", "variant")
 
-def texts(*names: str) -> dict[str, str]:
-    """Members for ``shape`` that are read as text."""
-    return dict.fromkeys(names, TEXT)
 
+def parse_exactly(text: ColumnOrName, schema: str) -> Column:
+    """JSON text in the given schema; null if it is unparsable or any part of it doesn't fit."""
+    outer = f"w ARRAY<ARRAY<STRUCT<v: {schema}>>>, corrupt STRING"
+    attempt = F.from_json(_enveloped(text), outer, _STRICT_SYNTAX)
+    intact = F.filter(F.array(attempt), lambda parsed: F.isnull(parsed["corrupt"]))
+    return F.get(F.get(F.get(intact, 0)["w"], 0), 0)["v"]
 
-def parse(text: str, into: str = VALUE) -> str:
-    """JSON text in the given shape; null if it is unparsable or of another kind.
 
-    Spark's parser stops after the first value. Nesting the text makes it notice trailing junk.
+def parse(text: ColumnOrName, schema: str) -> Column:
+    """The same, but a part that doesn't fit is null and leaves its neighbours alone.
+
+    Only such text takes the way through VARIANT, which is several times slower.
     """
-    nested = f"""concat('[[{{"v":', {text}, '}}]]')"""
-    return f"try_variant_get(try_parse_json({nested}), '$[0][0].v', '{into}')"
+    return F.coalesce(parse_exactly(text, schema), cast_value(parse_value(text), schema))
 
 
-def read(value: str, into: str) -> str:
-    """A parsed value in the given shape; null if it is of another kind."""
-    return f"try_variant_get({value}, '$', '{into}')"
+def cast_value(value: ColumnOrName, schema: str) -> Column:
+    """A value in the given schema; null if it is of another kind."""
+    return as_column(value).try_cast(schema)
 
 
-def member(value: str, name: str, into: str = VALUE) -> str:
-    """One member of a parsed value; null if it is absent or the value is no object."""
-    return f"try_variant_get({value}, '$.{name}', '{into}')"
+def member(value: ColumnOrName, path: str, schema: str = "variant") -> Column:
+    """A member such as ``buyer.id``; null if it is absent or its parent is no object."""
+    return F.try_variant_get(value, f"$.{path}", schema)
 
 
-def is_null(value: str) -> str:
+def is_null(value: ColumnOrName) -> Column:
     """Whether the value is absent or JSON null."""
-    return f"({value} IS NULL OR is_variant_null({value}))"
+    return F.isnull(value) | F.is_variant_null(value)
+
+
+def is_empty(value: ColumnOrName) -> Column:
+    """Whether the value is empty."""
+    return is_empty_json(F.to_json(value))
 
 
-def is_empty(value: str) -> str:
-    """Whether the value is absent, null, false, 0, "", [] or {}."""
-    return f"(coalesce(to_json({value}), 'null') IN {_EMPTY_VALUES})"
+def is_empty_json(text: ColumnOrName) -> Column:
+    """Whether compact JSON text stands for an empty value."""
+    return F.coalesce(text, F.lit("null")).isin(*EMPTY_JSON)
 
 
-def is_string(value: str) -> str:
+def is_string(value: ColumnOrName) -> Column:
     """Whether the value is a JSON string."""
-    return f"(schema_of_variant({value}) <=> 'STRING')"
+    return F.equal_null(F.schema_of_variant(value), F.lit("STRING"))
+
+
+def is_object(value: ColumnOrName) -> Column:
+    """Whether the value is a JSON object."""
+    return F.isnotnull(cast_value(value, "struct<>"))
+
 
+def has_members(value: ColumnOrName) -> Column:
+    """Whether the value is a JSON object with at least one member."""
+    return F.coalesce(F.size(cast_value(value, "map<string, variant>")), F.lit(0)) > 0
 
-def first_filled(*values: str) -> str:
+
+def first_filled(*values: Column) -> Column:
     """The first value that is not empty, else the last one as it is."""
-    branches = " ".join(f"WHEN NOT {is_empty(value)} THEN {value}" for value in values[:-1])
-    return f"CASE {branches} ELSE {values[-1]} END"
+    return F.coalesce(*(F.when(~is_empty(value), value) for value in values[:-1]), values[-1])
 
 
-def as_text(value: str) -> str:
+def as_text(value: ColumnOrName) -> Column:
     """A string as it is, null as null, anything else as compact JSON."""
-    return f"CAST({value} AS STRING)"
+    return cast_value(value, "string")
 
 
-def as_string(value: str) -> str:
+def as_string(value: ColumnOrName) -> Column:
     """A string as it is; null for every other JSON type."""
-    return f"IF({is_string(value)}, {as_text(value)}, NULL)"
+    return F.when(is_string(value), as_text(value))
 
 
-def as_integer(value: str) -> str:
+def as_integer(value: ColumnOrName) -> Column:
     """A number cut toward zero, a boolean as 1 or 0, or a string of digits; else null."""
-    return f"IF({is_string(value)}, {to_integer(as_text(value))}, try_cast({value} AS BIGINT))"
+    from_digits = to_integer(as_text(value))
+    return F.when(is_string(value), from_digits).otherwise(cast_value(value, "bigint"))
+
+
+def as_amount(value: ColumnOrName) -> Column:
+    """A number or numeric string as money, rounded from the decimal written; else null."""
+    return to_decimal(as_text(value))
 
 
-def is_lost(value: str, converted: str) -> str:
+def is_lost(value: ColumnOrName, converted: ColumnOrName) -> Column:
     """Whether a value was there but its conversion gave null."""
-    return f"({converted} IS NULL AND NOT {is_null(value)})"
+    return F.isnull(converted) & ~is_null(value)
+
+
+def _enveloped(text: ColumnOrName) -> Column:
+    return F.concat(F.lit(_ENVELOPE[0]), text, F.lit(_ENVELOPE[1]))

@@ -2,28 +2,29 @@
 
 from __future__ import annotations
 
-from salesflow.functions.expressions import holds
-from salesflow.functions.payload import as_text, parse, shape
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from salesflow.functions.columns import ColumnOrName, as_column, holds
+from salesflow.functions.payload import member, parse_value
 
 # How the marketplace marks a refusal by its policy, as opposed to one for a bad token.
 POLICY_BLOCKER = "PolicyAgent"
 POLICY_CODE_PREFIX = "PA_"
 
 
-def fails(status: str) -> str:
+def fails(status: ColumnOrName) -> Column:
     """Whether there was no answer or an error."""
-    return f"coalesce({status} >= 400, true)"
+    return ~holds(as_column(status) < 400)
 
 
-def succeeds(status: str) -> str:
+def succeeds(status: ColumnOrName) -> Column:
     """Whether the status is one of 200 to 299."""
-    return holds(f"{status} BETWEEN 200 AND 299")
+    return holds(as_column(status).between(200, 299))
 
 
-def is_blocked(status: str, body: str) -> str:
+def is_blocked(status: ColumnOrName, body: ColumnOrName) -> Column:
     """Whether the marketplace's policy refused the call. Only bodies of a 403 are parsed."""
-    refusal = parse(f"IF({status} = 403, {body}, NULL)", shape("blocked_by", "code"))
-    return holds(
-        f"{as_text(f'{refusal}.blocked_by')} = '{POLICY_BLOCKER}' "
-        f"AND startswith({as_text(f'{refusal}.code')}, '{POLICY_CODE_PREFIX}')"
-    )
+    refusal = parse_value(F.when(as_column(status) == 403, as_column(body)))
+    blocker, code = (member(refusal, name, "string") for name in ("blocked_by", "code"))
+    return holds((blocker == POLICY_BLOCKER) & code.startswith(POLICY_CODE_PREFIX))

@@ -2,75 +2,88 @@
 
 from __future__ import annotations
 
-from salesflow.functions.expressions import holds, literal
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from salesflow.functions.columns import ColumnOrName, as_column, holds
 from salesflow.schemas import MONEY
 
 _INTEGER = r"\A *+[+-]?[0-9]++ *+\z"
 _NUMBER = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
 # Zero with an exponent, or a number so small that scaling its digits would take minutes.
-_VANISHING = r"\A *+[+-]?(?:[0.]++[eE]|[0-9.]++[eE]-0*+[0-9]{4})"
+_VANISHING = r"\A *+[+-]?(?:[0.]++[eE]|[0-9.]++[eE]-0*+[0-9]{4}).*"
 _WHITE_SPACE = r"[\p{IsWhite_Space}\x1c-\x1f]"
 
 
-def is_filled(text: str) -> str:
+def is_filled(text: ColumnOrName) -> Column:
     """Whether the text is neither null nor of zero length."""
-    return holds(f"{text} != ''")
+    return holds(F.octet_length(text) > 0)
+
+
+def or_default(text: ColumnOrName, default: str) -> Column:
+    """The text, or the default if it is null or of zero length."""
+    return F.when(is_filled(text), as_column(text)).otherwise(default)
 
 
-def strip(text: str) -> str:
+def strip(text: ColumnOrName) -> Column:
     """The text without Unicode white space at either end."""
     ends = rf"\A{_WHITE_SPACE}++|(?<!{_WHITE_SPACE}){_WHITE_SPACE}++\z"
-    return f"regexp_replace({text}, r'{ends}', '')"
+    return F.regexp_replace(text, ends, "")
 
 
-def is_blank(text: str) -> str:
+def is_blank(text: ColumnOrName) -> Column:
     """Whether the text is null, of zero length or all white space."""
-    return rf"coalesce({text} RLIKE r'\A{_WHITE_SPACE}*+\z', true)"
+    return F.coalesce(text, F.lit("")).rlike(rf"\A{_WHITE_SPACE}*+\z")
 
 
-def setting_code(text: str, default: str) -> str:
+def setting_code(text: ColumnOrName, default: str) -> Column:
     """A setting, stripped and in upper case. Only null or zero length brings in the default."""
-    return f"upper({strip(f'IF({is_filled(text)}, {text}, {literal(default)})')})"
+    return F.upper(strip(or_default(text, default)))
 
 
-def to_integer(text: str) -> str:
+def to_integer(text: ColumnOrName) -> Column:
     """ASCII digits with optional sign and surrounding spaces as BIGINT, else null."""
-    return f"IF({text} RLIKE r'{_INTEGER}', try_cast({text} AS BIGINT), NULL)"
+    return F.regexp_extract(text, _INTEGER, 0).try_cast("bigint")
 
 
-def to_decimal(text: str, decimal_type: str = MONEY) -> str:
+def to_decimal(text: ColumnOrName, decimal_type: str = MONEY) -> Column:
     """Numeric text as the decimal written, halves going away from zero; else null."""
-    return (
-        f"IF({text} RLIKE r'{_NUMBER}', "
-        f"try_cast(IF({text} RLIKE r'{_VANISHING}', '0', {text}) AS {decimal_type}), NULL)"
-    )
+    number = F.regexp_extract(text, _NUMBER, 0)
+    return F.regexp_replace(number, _VANISHING, "0").try_cast(decimal_type)
 
 
-def to_whole_number(text: str, default: int = 0) -> str:
+def to_whole_number(text: ColumnOrName, default: int = 0) -> Column:
     """Numeric text cut toward zero, or the default where that is no BIGINT."""
-    return f"coalesce(try_cast({to_decimal(text, 'DECIMAL(38,19)')} AS BIGINT), {default})"
+    return F.coalesce(to_decimal(text, "decimal(38,19)").try_cast("bigint"), F.lit(default))
 
 
-def digits(text: str) -> str:
+def digits(text: ColumnOrName) -> Column:
     """The ASCII digits of the text."""
-    return f"regexp_replace({text}, '[^0-9]+', '')"
+    return F.regexp_replace(text, "[^0-9]+", "")
 
 
-def seller_number(text: str) -> str:
+def seller_number(text: ColumnOrName) -> Column:
     """The digits of a decorated id such as ``ID-3000.074`` as a number above 0, else null."""
-    return f"nullif(try_cast({digits(text)} AS BIGINT), 0)"
+    return F.nullifzero(digits(text).try_cast("bigint"))
 
 
-def prefix(text: str, length: int) -> str:
+def prefix(text: ColumnOrName, length: int) -> Column:
     """The first code points of the text, for columns of limited width and masked values."""
-    return f"substring({text}, 1, {length})"
+    return F.substring(text, 1, length)
 
 
-def safe_file_name(text: str) -> str:
+def safe_file_name(text: ColumnOrName) -> Column:
     """The text with ``_`` for everything but Unicode letters, numbers and ``- _ . @``."""
-    return rf"regexp_replace({text}, r'[^\p{{L}}\p{{N}}\-_.@]', '_')"
+    return F.regexp_replace(text, r"[^\p{L}\p{N}\-_.@]", "_")
 
 
-def is_http_url(text: str) -> str:
+def is_http_url(text: ColumnOrName) -> Column:
     """Whether the text starts with ``http://`` or ``https://``."""
-    return rf"({text} RLIKE r'\Ahttps?://')"
+    return as_column(text).rlike(r"\Ahttps?://")
+
+
+def url_path(template: str, *parts: ColumnOrName) -> Column:
+    """The template with each ``%s`` replaced by a part, escaped so that it stays in its place."""
+    texts = (as_column(part).cast("string") for part in parts)
+    escaped = (F.replace(F.url_encode(text), F.lit("+"), F.lit("%20")) for text in texts)
+    return F.format_string(template, *escaped)

@@ -1,13 +1,21 @@
-"""Times in UTC as TIMESTAMP_NTZ. Nothing here depends on the session's time zone."""
+"""Times in UTC as TIMESTAMP_NTZ. Nothing here depends on the session's or the machine's zone."""
 
 from __future__ import annotations
 
-EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
-EARLIEST = "TIMESTAMP_NTZ'0001-01-01 00:00:00'"
-LATEST = "TIMESTAMP_NTZ'9999-12-31 23:59:59'"
-_CALENDAR_SECONDS = 10_000 * 366 * 86_400
+from datetime import UTC, datetime, timedelta
 
-# ISO 8601 in basic or extended form. Groups: year, month, day, hour, minute, second, fraction, offset.
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from salesflow.functions.columns import ColumnOrName, as_column
+
+EPOCH = datetime(1970, 1, 1)
+EARLIEST = datetime.min
+LATEST = datetime.max.replace(microsecond=0)
+
+_CALENDAR_SECONDS = int((LATEST - EARLIEST).total_seconds())
+
+# ISO 8601 in basic or extended form, with a group for each part from the year to the offset.
 _ISO_TIME = (
     r"\A(?!0000)(\d{4})-?(\d\d)-?(\d\d)"
     r"(?:[T ](\d\d)(?::?(\d\d)(?::?(\d\d)(?:[.,](\d{1,6})\d*+)?)?)?"
@@ -17,71 +25,93 @@ _ISO_TIME = (
 _USUAL_TIME = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d{1,6})?(?:Z|[+-]\d\d:\d\d)\z"
 
 
-def to_time(text: str) -> str:
+def time_literal(value: datetime) -> Column:
+    """A constant time. One without a zone is UTC, whereas ``F.lit`` takes the machine's zone."""
+    utc = value.astimezone(UTC).replace(tzinfo=None) if value.tzinfo else value
+    return F.expr(f"TIMESTAMP_NTZ '{utc.isoformat()}'")
+
+
+def interval(length: timedelta) -> Column:
+    """A constant length of time."""
+    return F.expr(f"INTERVAL '{length.total_seconds():f}' SECOND")
+
+
+def to_time(text: ColumnOrName) -> Column:
     """ISO 8601 text as a time in UTC; no zone means UTC, and anything else is null.
 
     Spark's cast alone would take ``2025``, ``12:30`` and zone names, yet refuse ``20251201T09Z``.
-    So other forms are first spelled out, with ``00`` for the parts that they leave out. Text of no
-    known form is left without a date that way.
+    So unusual forms are first spelled out, with ``00`` for the parts that they leave out. Text of
+    no known form is left without a date that way.
     """
-    spelled_out = f"regexp_replace({text}, r'{_ISO_TIME}|(?s).+', '$1-$2-$3T$4:$5:$6.$7UTC$8')"
-    for before, after in ("T:", "::", ":.", ".U"):
-        spelled_out = f"replace({spelled_out}, '{before}{after}', '{before}00{after}')"
-    full_form = f"IF({text} RLIKE r'{_USUAL_TIME}', {text}, {spelled_out})"
-    return from_instant(f"try_cast({full_form} AS TIMESTAMP)")
+    text = as_column(text)
+    spelled_out = F.regexp_replace(text, f"{_ISO_TIME}|(?s).+", "$1-$2-$3T$4:$5:$6.$7UTC$8")
+    padded = F.regexp_replace(spelled_out, r"(?<=[T:.])(?=[:.U])", "00")
+    full_form = F.when(text.rlike(_USUAL_TIME), text).otherwise(padded)
+    return from_instant(full_form.try_cast("timestamp"))
 
 
-def from_instant(instant: str) -> str:
+def from_instant(instant: ColumnOrName) -> Column:
     """A TIMESTAMP as the time that a UTC clock shows."""
-    return f"timestampadd(MICROSECOND, unix_micros({instant}), {EPOCH})"
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), time_literal(EPOCH))
 
 
-def to_instant(time: str) -> str:
+def to_instant(time: ColumnOrName) -> Column:
     """A UTC time as TIMESTAMP, the type that watermarks need."""
-    return f"timestamp_seconds({seconds_between(EPOCH, time)})"
+    return F.timestamp_seconds(seconds_between(time_literal(EPOCH), time))
 
 
-def seconds_between(start: str, end: str) -> str:
+def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     """The exact seconds from one time to another, as a decimal."""
-    return f"CAST({end} - {start} AS DECIMAL(20,6))"
+    return (as_column(end) - as_column(start)).cast("decimal(18,6)")
 
 
-def epoch_seconds(time: str) -> str:
+def epoch_seconds(time: ColumnOrName) -> Column:
     """Whole seconds since 1970, the fraction dropped."""
-    return f"CAST(floor({seconds_between(EPOCH, time)}) AS BIGINT)"
+    return F.floor(seconds_between(time_literal(EPOCH), time)).cast("bigint")
 
 
-def whole_seconds(time: str) -> str:
+def whole_seconds(time: ColumnOrName) -> Column:
     """The time without its fraction of a second."""
-    return f"timestampadd(SECOND, {epoch_seconds(time)}, {EPOCH})"
+    return F.timestamp_add("SECOND", epoch_seconds(time), time_literal(EPOCH))
+
 
+def time_slice(time: ColumnOrName, length: timedelta = timedelta(minutes=10)) -> Column:
+    """The number of the slice of that length in which a time falls, counted from 1970."""
+    return F.call_function("div", as_column(time) - time_literal(EPOCH), interval(length))
 
-def plus_seconds(time: str, seconds: str) -> str:
+
+def plus_seconds(time: ColumnOrName, seconds: ColumnOrName) -> Column:
     """The time moved by an untrusted number of seconds, stopping at the calendar's ends."""
-    bounded = f"least(greatest({seconds}, -{_CALENDAR_SECONDS}), {_CALENDAR_SECONDS})"
-    moved = f"least(greatest(timestampadd(SECOND, {bounded}, {time}), {EARLIEST}), {LATEST})"
-    return f"IF({seconds} IS NULL OR {time} IS NULL, NULL, {moved})"
+    bounded = _clamped(seconds, F.lit(-_CALENDAR_SECONDS), F.lit(_CALENDAR_SECONDS))
+    moved = F.timestamp_add("SECOND", bounded, time)
+    is_known = F.isnotnull(seconds) & F.isnotnull(time)
+    return F.when(is_known, _clamped(moved, time_literal(EARLIEST), time_literal(LATEST)))
 
 
-def day_of(time: str) -> str:
+def day_of(time: ColumnOrName) -> Column:
     """The time's UTC day."""
-    return f"CAST({time} AS DATE)"
+    return as_column(time).cast("date")
 
 
-def month_of(time: str) -> str:
+def month_of(time: ColumnOrName) -> Column:
     """The first day of the time's UTC month."""
-    return f"trunc({day_of(time)}, 'MONTH')"
+    return F.trunc(day_of(time), "month")
 
 
-def search_time(time: str) -> str:
+def search_time(time: ColumnOrName) -> Column:
     """The time as the order search wants it, like ``2025-12-01T09:30:00.000-00:00``."""
-    return f"concat(replace({_clock_text(time)}, ' ', 'T'), '.000-00:00')"
+    return F.concat(F.translate(_clock_text(time), " ", "T"), F.lit(".000-00:00"))
 
 
-def file_stamp(time: str) -> str:
+def file_stamp(time: ColumnOrName) -> Column:
     """The time as it stands in file names, like ``20251201T093000Z``."""
-    return f"concat(translate({_clock_text(time)}, ' -:', 'T'), 'Z')"
+    return F.concat(F.translate(_clock_text(time), " -:", "T"), F.lit("Z"))
+
+
+def _clamped(value: ColumnOrName, low: Column, high: Column) -> Column:
+    return F.least(F.greatest(value, low), high)
 
 
-def _clock_text(time: str) -> str:
-    return f"substring_index(CAST({time} AS STRING), '.', 1)"
+def _clock_text(time: ColumnOrName) -> Column:
+    """``date_format`` would pass through the session's zone, which may skip an hour."""
+    return F.substring_index(as_column(time).cast("string"), ".", 1)

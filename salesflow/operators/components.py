@@ -8,33 +8,28 @@ are few enough for one task, union-find saves the remaining passes.
 
 from __future__ import annotations
 
-import sys
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from salesflow.functions.expressions import named
 from salesflow.operators.groups import with_group_values
+from salesflow.session import ship_with_tasks
 from salesflow.sources.folders import materialize, scratch
 
-# Tasks carry this module's code with them, so executors don't need the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)
 
 EDGES_PER_TASK = 100_000
 
 
-def group_by_links(
-    rows: DataFrame, node: str, link: str, edges_per_task: int = EDGES_PER_TASK
-) -> DataFrame:
-    """``connected_components`` of the nodes that share a link with another one.
+def group_by_links(rows: DataFrame, node: str, *link: str) -> DataFrame:
+    """``connected_components`` of the nodes that agree with another one in the ``link`` columns.
 
     Each node is tied to the least one of its link, so a link costs as many edges as it has nodes.
     """
-    members = rows.select(*named(node=node, link=link))
-    ties = with_group_values(members, ["link"], "node", least="min(node)")
-    return connected_components(ties.selectExpr("least AS a", "node AS b"), edges_per_task)
+    ties = with_group_values(rows.select(node, *link), link, node, least=F.min(node))
+    return connected_components(ties.select("least", node).toDF("a", "b"))
 
 
 def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
@@ -53,26 +48,31 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
                 edges = renamed.drop(end).withColumnRenamed("leader", end)
             edges = keep(_simplified(edges))
 
-        schema = edges.toDF("node", "component").schema
-        labels = edges.coalesce(1).mapInArrow(_union_find, schema)
+        labels = edges.coalesce(1).mapInArrow(_union_find, edges.toDF("node", "component").schema)
         for leaders in reversed(passes):
-            labels = leaders.join(labels.toDF("leader", "component"), "leader", "left").selectExpr(
-                "node", "coalesce(component, leader) AS component"
+            labels = leaders.join(labels.toDF("leader", "component"), "leader", "left").select(
+                "node", F.coalesce("component", "leader").alias("component")
             )
         return materialize(labels)
 
 
 def _simplified(edges: DataFrame) -> DataFrame:
-    return edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+    """The edges without loops and repeats."""
+    ends = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
+    return edges.where("a != b").select(*ends).distinct()
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     """For each node the one with the least hash among itself and its neighbours."""
-    ends = ", ".join(f"struct(xxhash64({seed}, {end}) AS rank, {end} AS node)" for end in "ab")
+    ranked_ends = (
+        F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("node"))
+        for end in ("a", "b")
+    )
     return (
-        edges.selectExpr("explode(array(a, b)) AS node", f"least({ends}) AS best")
+        edges.withColumn("best", F.least(*ranked_ends))
+        .withColumn("node", F.explode(F.array("a", "b")))
         .groupBy("node")
-        .agg(*named(leader="min(best).node"))
+        .agg(F.min("best")["node"].alias("leader"))
     )
 
 
@@ -90,5 +90,6 @@ def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             low, high = sorted((root(a), root(b)))
             parents[high] = low
     if parents:
-        columns = {"node": list(parents), "component": [root(node) for node in parents]}
-        yield pa.record_batch({name: pa.array(nodes, node_type) for name, nodes in columns.items()})
+        nodes, roots = list(parents), [root(node) for node in parents]
+        columns = [pa.array(nodes, node_type), pa.array(roots, node_type)]
+        yield pa.record_batch(columns, names=["node", "component"])

@@ -10,8 +10,9 @@ stay exact and no basket is capped.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from salesflow.functions.expressions import computed, named
+from salesflow.functions.columns import holds
 from salesflow.operators.groups import with_group_values
 from salesflow.sources.folders import materialize
 
@@ -23,39 +24,45 @@ def repeated_pairs(holdings: DataFrame, tile_items: int = TILE_ITEMS) -> DataFra
 
     ``baskets`` counts those with both items, ``baskets_a`` and ``baskets_b`` those with each.
     """
-    sized = with_group_values(holdings, ["basket"], "item", size="count(*)")
-    ranked = with_group_values(
-        sized, ["item"], "basket", frequency="count(*)", top="max(struct(size, basket))"
+    top = F.max(F.struct("size", "basket"))
+    below_top = materialize(
+        with_group_values(holdings, ["basket"], "item", size=F.count("*"))
+        .transform(with_group_values, ["item"], "basket", frequency=F.count("*"), top=top)
+        .where("size > 1 AND basket != top.basket")
+        .select("basket", F.struct("item", "frequency", "top").alias("entry"))
     )
-    below_top = materialize(ranked.where("basket != top.basket"))
-
-    # What is left of a large basket is cut into tiles, so that no task pairs all of it.
-    entries = below_top.selectExpr("basket", "struct(item, frequency, top) AS entry")
-    tiles = f"ceil(count(*) / {tile_items})"
-    tiled = materialize(with_group_values(entries, ["basket"], "entry.item", tiles=tiles))
-    left = tiled.selectExpr("basket", "entry AS a", "explode(sequence(0, tiles - 1)) AS tile")
-    right = tiled.selectExpr("basket", "entry AS b", "pmod(xxhash64(entry.item), tiles) AS tile")
-    found = (
-        left.join(right.hint("merge"), ["basket", "tile"])
-        .where("a.item < b.item")
-        .groupBy("a", "b")
-        .agg(*named(baskets="count(*)"))
-    )
-
     # Of two different tops only the smaller can hold both items: no item is above its own top.
-    in_smaller_top = "IF(a.top < b.top, struct(a.top.basket, b.item), struct(b.top.basket, a.item))"
-    held = below_top.selectExpr("struct(basket, item) AS holding", "true AS is_held")
+    in_smaller_top = F.when(F.col("a.top") < F.col("b.top"), F.struct("a.top.basket", "b.item"))
+    held = below_top.select(
+        F.struct("basket", "entry.item").alias("holding"), F.lit(True).alias("is_held")
+    )
+    in_a_top = holds((F.col("a.top") == F.col("b.top")) | F.col("is_held"))
     return (
-        found.withColumns(computed(holding=in_smaller_top))
+        _count_pairs(below_top, tile_items)
+        .withColumn("holding", in_smaller_top.otherwise(F.struct("b.top.basket", "a.item")))
         .join(held, "holding", "left")
         .select(
-            *named(
-                item_a="a.item",
-                item_b="b.item",
-                baskets="baskets + IF(a.top = b.top OR is_held, 1, 0)",
-                baskets_a="a.frequency",
-                baskets_b="b.frequency",
-            )
+            F.col("a.item").alias("item_a"),
+            F.col("b.item").alias("item_b"),
+            (F.col("count") + in_a_top.cast("int")).alias("baskets"),
+            F.col("a.frequency").alias("baskets_a"),
+            F.col("b.frequency").alias("baskets_b"),
         )
         .where("baskets >= 2")
     )
+
+
+def _count_pairs(entries: DataFrame, tile_items: int) -> DataFrame:
+    """What is left of a large basket is cut into tiles, so that no task pairs all of it."""
+    tiles = F.ceil(F.count("*") / tile_items)
+    tiled = with_group_values(entries, ["basket"], "entry.item", tiles=tiles)
+    every_tile = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
+    own_tile = F.pmod(F.xxhash64("entry.item"), "tiles")
+    left = tiled.select("basket", F.col("entry").alias("a"), every_tile.alias("tile"))
+    right = tiled.select("basket", F.col("entry").alias("b"), own_tile.alias("tile"))
+    return (
+        left.join(right.hint("merge"), ["basket", "tile"])
+        .where("a.item < b.item")
+        .groupBy("a", "b")
+        .count()
+    )

@@ -5,15 +5,16 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from salesflow.functions.expressions import computed, named
+from salesflow.functions.columns import ColumnOrName
 
 SALTS = 1024
 
 
 def union_all(*tables: DataFrame) -> DataFrame:
-    """Stack tables by column name, so that one grouping can replace a chain of outer joins."""
+    """Stack tables by column name, with nulls for the columns that one of them lacks."""
     return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), tables)
 
 
@@ -22,24 +23,34 @@ def rows_matching(table: DataFrame, batch: DataFrame, column: str) -> DataFrame:
 
     Ids grow with time and batches hold recent ones, so their range lets the scan skip old data.
     """
-    low, high = batch.selectExpr(f"min({column})", f"max({column})").first()
-    return table.where(table[column].between(low, high)).join(batch, column, "semi")
+    low, high = batch.select(F.min(column), F.max(column)).first()
+    return table.where(F.col(column).between(low, high)).join(batch, column, "semi")
+
+
+def last_per_key(
+    rows: DataFrame, key: Sequence[str], order: Sequence[str], *aggregates: Column
+) -> DataFrame:
+    """The last row of each key in the given order, beside further aggregates over all its rows."""
+    rest = [name for name in rows.columns if name not in (*key, *order)]
+    grouped = rows.groupBy(*key).agg(F.max(F.struct(*order, *rest)).alias("_last"), *aggregates)
+    columns = (name if name in key else f"_last.{name}" for name in rows.columns)
+    return grouped.select(*columns, *grouped.columns[len(key) + 1 :])
 
 
 def with_group_values(
-    rows: DataFrame, key: Sequence[str], spread_by: str, **aggregates: str
+    rows: DataFrame, key: Sequence[str], spread_by: ColumnOrName, **aggregates: Column
 ) -> DataFrame:
     """Add aggregates over each row's group, as a window over ``key`` would. Null keys are a group.
 
     Groups are pre-aggregated, and their rows salted by ``spread_by``. A group's summary goes only
     to the salts that its rows have, so a hot group spreads widely and a small one costs little.
     """
-    salted = rows.withColumns(
-        computed(_group=f"struct({', '.join(key)})", _salt=f"pmod(hash({spread_by}), {SALTS})")
-    )
+    salted = rows.withColumns({"_group": F.struct(*key), "_salt": F.pmod(F.hash(spread_by), SALTS)})
+    values = (aggregate.alias(name) for name, aggregate in aggregates.items())
     summaries = (
         salted.groupBy("_group")
-        .agg(*named(_salts="collect_set(_salt)", **aggregates))
-        .selectExpr("_group", "explode(_salts) AS _salt", *aggregates)
+        .agg(F.collect_set("_salt").alias("_salt"), *values)
+        .withColumn("_salt", F.explode("_salt"))
     )
-    return salted.join(summaries, ["_group", "_salt"]).drop("_group", "_salt")
+    # Both sides grow with the data, so neither may be broadcast on a low estimate of its size.
+    return salted.join(summaries.hint("merge"), ["_group", "_salt"]).drop("_group", "_salt")

@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from salesflow.functions.expressions import computed, named
 from salesflow.functions.times import day_of
 
 SALTS = 256
@@ -19,20 +19,18 @@ def join_within(
     salted, and an interval goes to just the salts that occur on a day: a hot key spreads over many
     tasks while the intervals of a quiet one are hardly copied.
     """
-    salted = points.withColumns(
-        computed(_day=day_of(at), _salt=f"pmod(hash({', '.join(points.columns)}), {SALTS})")
-    )
-    salts = salted.groupBy(key, "_day").agg(*named(_salts="collect_set(_salt)"))
+    salt = F.pmod(F.hash(*points.columns), SALTS)
+    salted = points.withColumns({"_day": day_of(at), "_salt": salt})
+    salts = salted.groupBy(key, "_day").agg(F.collect_set("_salt").alias("_salt"))
     cells = (
-        intervals.where(f"{start} <= {end}")
-        .selectExpr("*", f"explode(sequence({day_of(start)}, {day_of(end)})) AS _day")
-        .join(salts, [key, "_day"])
-        .selectExpr("*", "explode(_salts) AS _salt")
-        .drop("_salts")
+        intervals.where(F.col(start) <= F.col(end))
+        .withColumn("_day", F.explode(F.sequence(day_of(start), day_of(end))))
+        .join(salts.hint("merge"), [key, "_day"])
+        .withColumn("_salt", F.explode("_salt"))
     )
-    # Spark's size estimate doesn't know of the copies, so it must not choose to broadcast them.
+    # Spark's size estimates don't know of the copies, so it must not choose to broadcast them.
     return (
         salted.join(cells.hint("merge"), [key, "_day", "_salt"])
-        .where(f"{at} BETWEEN {start} AND {end}")
+        .where(F.col(at).between(F.col(start), F.col(end)))
         .drop("_day", "_salt")
     )

@@ -7,18 +7,16 @@ functions cannot recurse; a small Python walk therefore lists the paths, once fo
 from __future__ import annotations
 
 import json
-import sys
 from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from salesflow.functions.expressions import named
+from salesflow.session import ship_with_tasks
 
-# Tasks carry this module's code with them, so executors don't need the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)
 
 _JSON_TYPES = {
     dict: "object",
@@ -37,29 +35,30 @@ _SCHEMA = """
 def profile_json(rows: DataFrame, document: str, seen_at: str) -> DataFrame:
     """Per path in compact JSON, like ``$.items[].id``, and type: how often and when it was seen."""
     return (
-        rows.groupBy(*named(skeleton=_skeleton(document)))
-        .agg(*named(records="count(*)", first_seen=f"min({seen_at})", last_seen=f"max({seen_at})"))
+        rows.groupBy(_skeleton(document).alias("skeleton"))
+        .agg(
+            F.count("*").alias("records"),
+            F.min(seen_at).alias("first_seen"),
+            F.max(seen_at).alias("last_seen"),
+        )
         .mapInArrow(_profile, _SCHEMA)
         .groupBy("path", "json_type")
         .agg(
-            *named(
-                occurrences="sum(occurrences)",
-                records="sum(records)",
-                first_seen="min(first_seen)",
-                last_seen="max(last_seen)",
-            )
+            F.sum("occurrences").alias("occurrences"),
+            F.sum("records").alias("records"),
+            F.min("first_seen").alias("first_seen"),
+            F.max("last_seen").alias("last_seen"),
         )
     )
 
 
-def _skeleton(document: str) -> str:
-    """Compact JSON with its members' strings emptied and their numbers set to 0.
+def _skeleton(document: str) -> Column:
+    """Compact JSON with 0 for its members' numbers and "0" for their strings.
 
-    A quote after a letter can only close a string, so the patterns never start inside one.
+    A quote after a letter can only close a string, so the pattern never starts inside one.
     """
-    colon = r'":(?<=\w":)'
-    emptied = rf"""regexp_replace({document}, r'{colon}"(?:[^"\\]++|\\.)*+"', '":""')"""
-    return rf"""regexp_replace({emptied}, r'{colon}[\d-][\d.eE+-]*+', '":0')"""
+    scalar_member = r'":(?<=\w":)(?:(")(?:[^"\\]++|\\.)*+"|[\d-][\d.eE+-]*+)'
+    return F.regexp_replace(document, scalar_member, r'":$1\0$1')
 
 
 def _paths(document: str) -> Counter[tuple[str, str]]:

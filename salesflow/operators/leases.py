@@ -7,16 +7,15 @@ one row per key and tick first, so a key's share is bounded by time and not by i
 
 from __future__ import annotations
 
-import sys
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructField, StructType
 
-# Tasks carry this module's code with them, so executors don't need the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from salesflow.session import ship_with_tasks
+
+ship_with_tasks(__name__)
 
 
 def with_held_lease(ticks: DataFrame) -> DataFrame:

@@ -1,56 +1,47 @@
-"""Turning parsed values into columns and rows without parsing them twice."""
+"""Turning nested values into columns and rows without computing them twice."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from salesflow.functions.expressions import computed
+_RANGE_BLOCK = 10_000
 
-_BLOCK = 10_000
 
-
-def with_computed_once(rows: DataFrame, **expressions: str) -> DataFrame:
+def with_computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add new columns that are costly to compute.
 
     Spark copies a projected expression into every filter on it. It doesn't do that with the output
     of a generator, so these columns come from one that yields a single row.
     """
-    fields = ", ".join(f"{sql} AS {name}" for name, sql in expressions.items())
-    return rows.selectExpr("*", f"inline(array(struct({fields})))")
+    row = F.struct(*(column.alias(name) for name, column in columns.items()))
+    return rows.select("*", F.inline(F.array(row)))
 
 
-def explode_list(rows: DataFrame, pos: str, keep_empty: bool = False, **lists: str) -> DataFrame:
-    """One row per place in arrays of equal length, with a column for each array's element.
+def explode_list(
+    rows: DataFrame, array: Column, pos: str, element: str, keep_empty: bool = False
+) -> DataFrame:
+    """One row per element of an array, with its place from 0.
 
     ``keep_empty`` gives a null or empty array one row with a null place. The explosion itself is
-    always an outer one: for an inner one Spark adds a filter that builds the array again, and
-    these arrays come from parsing.
+    always an outer one: for an inner one Spark adds a filter that builds the array again.
     """
-    if len(lists) == 1:
-        ((name, array),) = lists.items()
-        exploded = rows.selectExpr("*", f"posexplode_outer({array}) AS ({pos}, {name})")
-    else:
-        exploded = (
-            rows.withColumns(computed(**lists))
-            .selectExpr("*", f"posexplode_outer(arrays_zip({', '.join(lists)})) AS ({pos}, _zipped)")
-            .withColumns(computed(**{name: f"_zipped.{name}" for name in lists}))
-            .drop("_zipped")
-        )
-    return exploded if keep_empty else exploded.where(f"{pos} IS NOT NULL")
-
-
-def explode_range(rows: DataFrame, name: str, count: str) -> DataFrame:
+    exploded = rows.select("*", F.posexplode_outer(array).alias(pos, element))
+    return exploded if keep_empty else exploded.where(F.isnotnull(pos))
+
+
+def explode_range(rows: DataFrame, name: str, count: Column) -> DataFrame:
     """Repeat each row ``count`` times, numbering the copies from 0 in column ``name``.
 
     Long ranges are cut into blocks and shuffled first, so none has to fit in one array or task.
     """
-    last_block = f"(_count - 1) DIV {_BLOCK}"
-    numbers = f"sequence(_block * {_BLOCK}, least((_block + 1) * {_BLOCK}, _count) - 1)"
+    block_starts = F.sequence(F.lit(0), "_last", F.lit(_RANGE_BLOCK))
+    block_end = F.least(F.try_add("_start", F.lit(_RANGE_BLOCK - 1)), "_last")
     return (
-        rows.withColumns(computed(_count=f"CAST({count} AS BIGINT)"))
-        .where("_count > 0")
-        .selectExpr("*", f"explode(sequence(0, {last_block})) AS _block")
+        rows.where(count > 0)
+        .withColumn("_last", count.cast("bigint") - 1)
+        .withColumn("_start", F.explode(block_starts))
         .repartition(rows.sparkSession.sparkContext.defaultParallelism)
-        .selectExpr("*", f"explode({numbers}) AS {name}")
-        .drop("_count", "_block")
+        .withColumn(name, F.explode(F.sequence("_start", block_end)))
+        .drop("_start", "_last")
     )

@@ -10,7 +10,8 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesflow.functions.expressions import computed, literal, named
+from salesflow.functions.columns import quoted
+from salesflow.functions.times import time_literal
 from salesflow.sources.folders import materialize
 
 MAX_PAGE_SIZE = 5000
@@ -37,22 +38,21 @@ class SortKey:
         names = [name.strip() for name in text.split(",")]
         return [cls(name.removeprefix("-"), name.startswith("-")) for name in names]
 
-    @property
-    def name(self) -> str:
-        """The column's name, quoted."""
-        return "`" + self.column.replace("`", "``") + "`"
-
     @property
     def order(self) -> Column:
         """The key for ``orderBy``."""
-        column = F.col(self.name)
+        column = F.col(quoted(self.column))
         if self.descending:
             return column.desc_nulls_first() if self.nulls_first else column.desc_nulls_last()
         return column.asc_nulls_first() if self.nulls_first else column.asc_nulls_last()
 
+    def equals(self, value: Any) -> Column:
+        """Whether a row has the value, which may be null."""
+        return F.equal_null(quoted(self.column), _constant(value))
+
     def follows(self, value: Any) -> Column:
         """Whether a row sorts strictly after the value."""
-        column = F.col(self.name)
+        column = F.col(quoted(self.column))
         if value is None:
             return column.isNotNull() if self.nulls_first else F.lit(False)
         beyond = column < _constant(value) if self.descending else column > _constant(value)
@@ -68,13 +68,19 @@ def page_offset(page: int, page_size: int) -> int:
 
 
 def numbered_page(
-    rows: DataFrame, keys: Sequence[SortKey], page: int, page_size: int, top_k_depth: int = TOP_K_DEPTH
+    rows: DataFrame,
+    keys: Sequence[SortKey],
+    page: int,
+    page_size: int,
+    top_k_depth: int = TOP_K_DEPTH,
 ) -> DataFrame:
     """One page, with each row's place in the whole table as ``row_no``."""
     offset = page_offset(page, page_size)
     if offset + page_size > top_k_depth:
-        return with_row_numbers(rows, keys).where(f"row_no - {offset} BETWEEN 1 AND {page_size}")
-    return _first_rows(rows, keys, offset + page_size).where(f"row_no > {offset}")
+        numbered = with_row_numbers(rows, keys)
+    else:
+        numbered = _first_rows(rows, keys, offset + page_size)
+    return numbered.where(F.col("row_no").between(offset + 1, offset + page_size))
 
 
 def seek_page(
@@ -85,7 +91,7 @@ def seek_page(
     if cursor is not None:
         after = F.lit(False)
         for key, value in reversed(list(zip(keys, cursor, strict=True))):
-            after = key.follows(value) | (F.col(key.name).eqNullSafe(_constant(value)) & after)
+            after = key.follows(value) | (key.equals(value) & after)
         rows = rows.where(after)
     return _first_rows(rows, keys, limit)
 
@@ -100,17 +106,16 @@ def with_row_numbers(rows: DataFrame, keys: Sequence[SortKey]) -> DataFrame:
     ranged = materialize(
         rows.repartitionByRange(*order)
         .sortWithinPartitions(*order)
-        .withColumns(computed(_serial="monotonically_increasing_id()"))
-    ).withColumns(computed(_range=f"shiftright(_serial, {_ROW_BITS})"))
-    before = "sum(_rows) OVER (ORDER BY _range) - _rows"
+        .withColumn("_serial", F.monotonically_increasing_id())
+    ).withColumn("_range", F.shiftright("_serial", _ROW_BITS))
+    rows_before = F.sum("_rows").over(Window.orderBy("_range")) - F.col("_rows")
     shifts = (
         ranged.groupBy("_range")
-        .agg(*named(_rows="count(*)", _first="min(_serial)"))
-        .select("_range", *named(_shift=f"{before} - _first + 1"))
-    )
-    return ranged.join(F.broadcast(shifts), "_range").select(
-        *named(row_no="_serial + _shift"), *(SortKey(name).name for name in rows.columns)
+        .agg(F.count("*").alias("_rows"), F.min("_serial").alias("_first"))
+        .select("_range", (rows_before - F.col("_first") + 1).alias("_shift"))
     )
+    row_no = (F.col("_serial") + F.col("_shift")).alias("row_no")
+    return ranged.join(F.broadcast(shifts), "_range").select(row_no, *map(quoted, rows.columns))
 
 
 def _first_rows(rows: DataFrame, keys: Sequence[SortKey], count: int) -> DataFrame:
@@ -126,5 +131,4 @@ def _check_size(size: int) -> None:
 
 
 def _constant(value: Any) -> Column:
-    """A literal; ``F.lit`` would read a time without a zone as one of the machine's zone."""
-    return F.expr(literal(value)) if isinstance(value, datetime) else F.lit(value)
+    return time_literal(value) if isinstance(value, datetime) else F.lit(value)

@@ -8,46 +8,41 @@ meet, so a task holds one slice of a key or two rows for each of its slices.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from salesflow.functions.expressions import computed, named
-from salesflow.functions.times import EPOCH
+from salesflow.functions.columns import ColumnOrName, as_column
 
-SLICE_MINUTES = 10
-_SO_FAR = "ROWS UNBOUNDED PRECEDING"
+_SO_FAR = (Window.unboundedPreceding, Window.currentRow)
 _WORKING_COLUMNS = ("_slice", "_opens", "_closes", "_lane")
 
 
-def time_slice(time: str) -> str:
-    """The number of the slice in which a time falls."""
-    return f"(({time} - {EPOCH}) DIV INTERVAL {SLICE_MINUTES} MINUTES)"
-
-
-@dataclass(frozen=True)
 class Timeline:
     """The rows of each ``key`` in a total ``order``, along which ``slice_by`` never decreases."""
 
-    key: Sequence[str]
-    order: Sequence[str]
-    slice_by: str
+    def __init__(self, key: Sequence[str], order: Sequence[str], slice_by: ColumnOrName):
+        self._key = key
+        self._order = order
+        self._slice_by = as_column(slice_by)
+        self._in_slice = Window.partitionBy(*key, "_slice").orderBy(*order)
+        # The edges of a key's slices share its null lane, while the other rows stay apart.
+        self._along_edges = Window.partitionBy(*key, "_lane").orderBy("_slice", *order)
 
-    def with_neighbours(self, rows: DataFrame, value: str) -> DataFrame:
+    def with_neighbours(self, rows: DataFrame, value: ColumnOrName) -> DataFrame:
         """Add ``previous`` and ``following``: the value of the rows before and after."""
         return self._neighbours(self._sliced(rows), value).drop(*_WORKING_COLUMNS)
 
-    def with_running_total(self, rows: DataFrame, amount: str) -> DataFrame:
+    def with_running_total(self, rows: DataFrame, amount: ColumnOrName) -> DataFrame:
         """Add ``running_total``: the sum of a never-null amount up to and including each row."""
-        in_slice = f"sum({amount}) OVER ({self._within} {_SO_FAR})"
-        closed = "IF(_closes, running_total, 0)"
-        earlier_slices = f"sum({closed}) OVER ({self._across} {_SO_FAR}) - {closed}"
-        overall = f"running_total + first(_earlier) OVER ({self._within} {_SO_FAR})"
+        so_far = self._in_slice.rowsBetween(*_SO_FAR)
+        slice_total = F.when(F.col("_closes"), F.col("running_total")).otherwise(0)
+        earlier = F.sum(slice_total).over(self._along_edges.rowsBetween(*_SO_FAR)) - slice_total
         return (
             self._sliced(rows)
-            .withColumns(computed(running_total=in_slice))
-            .withColumns(computed(_earlier=earlier_slices))
-            .withColumns(computed(running_total=overall))
+            .withColumn("running_total", F.sum(amount).over(so_far))
+            .withColumn("_earlier", earlier)
+            .withColumn("running_total", F.col("running_total") + F.first("_earlier").over(so_far))
             .drop("_earlier", *_WORKING_COLUMNS)
         )
 
@@ -57,78 +52,68 @@ class Timeline:
         Beside key and value it has ``spell_no`` from 1, ``row_count``, the ``time`` of its first
         and last row as ``first_at`` and ``last_at``, ``previous_value`` and ``following_at``.
         """
-        timeline = replace(self, order=["_piece"], slice_by="_slice")
-        pieces = timeline._sliced(self._pieces(rows, value, time))
-        pieces = timeline._neighbours(pieces, f"struct({value} AS value, first_at)")
-        # Only the first piece of a slice can continue a spell; each later one begins its own.
-        begins = f"previous IS NULL OR NOT previous.value <=> {value}"
-        step = f"IF(_opens, IF({begins}, 1, 0), _piece - 1)"
-        at_edges = f"sum({step}) OVER ({timeline._across} {_SO_FAR})"
-        spell_no = f"first(_edge_no) OVER ({timeline._within} {_SO_FAR}) + _piece - 1"
-        place = "struct(_slice, _piece)"
+        pieces = self._pieces(rows, value, time)
+        place = F.struct("_slice", "_piece")
         return (
-            pieces.withColumns(computed(_edge_no=at_edges))
-            .withColumns(computed(spell_no=spell_no))
-            .groupBy(*self.key, "spell_no", value)
+            Timeline(self._key, ["_piece"], "_slice")
+            ._with_spell_numbers(pieces, value)
+            .groupBy(*self._key, "spell_no", value)
             .agg(
-                *named(
-                    row_count="sum(row_count)",
-                    first_at=f"min_by(first_at, {place})",
-                    last_at=f"max_by(last_at, {place})",
-                    previous_value=f"min_by(previous.value, {place})",
-                    following_at=f"max_by(following.first_at, {place})",
-                )
+                F.sum("row_count").alias("row_count"),
+                F.min_by("first_at", place).alias("first_at"),
+                F.max_by("last_at", place).alias("last_at"),
+                F.min_by("previous.value", place).alias("previous_value"),
+                F.max_by("following.first_at", place).alias("following_at"),
             )
         )
 
     def _pieces(self, rows: DataFrame, value: str, time: str) -> DataFrame:
         """The spells inside each slice, numbered from 1 as ``_piece``."""
-        changes = f"NOT struct({value}) <=> lag(struct({value})) OVER ({self._within})"
-        place = f"struct({', '.join(self.order)})"
+        changes = ~F.struct(value).eqNullSafe(F.lag(F.struct(value)).over(self._in_slice))
         return (
-            rows.withColumns(computed(_slice=self.slice_by))
-            .withColumns(computed(_changes=changes))
-            .withColumns(computed(_piece=f"count_if(_changes) OVER ({self._within} {_SO_FAR})"))
-            .groupBy(*self.key, "_slice", "_piece", value)
+            rows.withColumn("_slice", self._slice_by)
+            .withColumns({"_changes": changes, "_row": F.row_number().over(self._in_slice)})
+            .withColumn("_piece", F.count_if("_changes").over(self._in_slice.rowsBetween(*_SO_FAR)))
+            .groupBy(*self._key, "_slice", "_piece", value)
             .agg(
-                *named(
-                    row_count="count(*)",
-                    first_at=f"min_by({time}, {place})",
-                    last_at=f"max_by({time}, {place})",
-                )
+                F.count("*").alias("row_count"),
+                F.min_by(time, "_row").alias("first_at"),
+                F.max_by(time, "_row").alias("last_at"),
             )
         )
 
-    def _sliced(self, rows: DataFrame) -> DataFrame:
-        """Mark the edges of slices. Edges share their key's null ``_lane``; the rest stay apart."""
+    def _with_spell_numbers(self, pieces: DataFrame, value: str) -> DataFrame:
+        """Only the first piece of a slice can continue a spell; each later one begins its own."""
+        begins = F.isnull("previous") | ~F.equal_null("previous.value", value)
+        later_pieces = F.col("_piece") - 1
+        new_spells = F.when(F.col("_opens"), begins.cast("int")).otherwise(later_pieces)
+        at_edge = F.sum(new_spells).over(self._along_edges.rowsBetween(*_SO_FAR))
+        at_opening = F.first("_at_edge").over(self._in_slice.rowsBetween(*_SO_FAR))
+        described = F.struct(F.col(value).alias("value"), "first_at")
         return (
-            rows.withColumns(computed(_slice=self.slice_by))
-            .withColumns(
-                computed(
-                    _opens=f"lag(false, 1, true) OVER ({self._within})",
-                    _closes=f"lead(false, 1, true) OVER ({self._within})",
-                )
-            )
-            .withColumns(computed(_lane="IF(_opens OR _closes, NULL, struct(_slice))"))
+            self._neighbours(self._sliced(pieces), described)
+            .withColumn("_at_edge", at_edge)
+            .withColumn("spell_no", at_opening + later_pieces)
         )
 
-    def _neighbours(self, sliced: DataFrame, value: str) -> DataFrame:
-        return sliced.withColumns(
-            computed(
-                previous=f"lag({value}) OVER ({self._within})",
-                following=f"lead({value}) OVER ({self._within})",
-            )
-        ).withColumns(
-            computed(
-                previous=f"IF(_opens, lag({value}) OVER ({self._across}), previous)",
-                following=f"IF(_closes, lead({value}) OVER ({self._across}), following)",
-            )
+    def _sliced(self, rows: DataFrame) -> DataFrame:
+        edges = {
+            "_opens": F.lag(F.lit(False), default=True).over(self._in_slice),
+            "_closes": F.lead(F.lit(False), default=True).over(self._in_slice),
+        }
+        lane = F.when(~(F.col("_opens") | F.col("_closes")), F.struct("_slice"))
+        return rows.withColumn("_slice", self._slice_by).withColumns(edges).withColumn("_lane", lane)
+
+    def _neighbours(self, sliced: DataFrame, value: ColumnOrName) -> DataFrame:
+        in_slice = {
+            "previous": F.lag(value).over(self._in_slice),
+            "following": F.lead(value).over(self._in_slice),
+        }
+        slice_before = F.lag(value).over(self._along_edges)
+        slice_after = F.lead(value).over(self._along_edges)
+        return sliced.withColumns(in_slice).withColumns(
+            {
+                "previous": F.when(F.col("_opens"), slice_before).otherwise(F.col("previous")),
+                "following": F.when(F.col("_closes"), slice_after).otherwise(F.col("following")),
+            }
         )
-
-    @property
-    def _within(self) -> str:
-        return f"PARTITION BY {', '.join(self.key)}, _slice ORDER BY {', '.join(self.order)}"
-
-    @property
-    def _across(self) -> str:
-        return f"PARTITION BY {', '.join(self.key)}, _lane ORDER BY _slice, {', '.join(self.order)}"

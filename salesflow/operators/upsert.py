@@ -1,21 +1,24 @@
-"""Keyed upserts as one aggregation.
+"""Keyed writes, each as one aggregation.
 
-Every version of a row carries *stamps* that say where it stands in time. Per key, insert-only
-columns come from the first version and all others from the last, nulls included. Tasks fold their
-own rows before the shuffle, so a hot key costs one row per task. The fold gives the same result
-however versions are ordered, batched or repeated, which is what makes restarts and late rows safe.
+Every version of a row carries *stamps* that say where it stands in time; a row without stamps is
+older than any with them. Per key, insert-only columns come from the first version and all others
+from the last, nulls included. Tasks fold their own rows before the shuffle, so a hot key costs one
+row per task. The fold gives the same result however versions are ordered, batched or repeated,
+which is what makes restarts and late rows safe.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesflow.functions.expressions import computed, named
+from salesflow.functions.columns import ColumnOrName, as_column
+from salesflow.operators.groups import union_all
 
 STAMPS = ("first_stamp", "last_stamp")
+_STAMP_TYPE = "struct<is_change boolean, at timestamp_ntz, serial bigint, pos int, line_pos int>"
 
 # Neighbouring ids form a block. Block numbers wrap around, which bounds any set of them.
 IDS_PER_BLOCK = 1 << 16
@@ -24,24 +27,17 @@ MAX_BLOCKS = 1 << 20
 
 def stamped(
     rows: DataFrame,
-    at: str = "NULL",
-    serial: str = "0",
-    pos: str = "0",
-    line_pos: str = "0",
+    at: ColumnOrName | None = None,
+    serial: ColumnOrName | None = None,
+    pos: ColumnOrName | None = None,
+    line_pos: ColumnOrName | None = None,
     *,
     stored: bool = False,
 ) -> DataFrame:
-    """Order rows by the given expressions. Stored rows come before all others."""
-    stamp = (
-        f"struct({not stored} AS is_change, CAST({at} AS TIMESTAMP_NTZ) AS at, "
-        f"CAST({serial} AS BIGINT) AS serial, {pos} AS pos, {line_pos} AS line_pos)"
-    )
-    return rows.withColumns(computed(first_stamp=stamp, last_stamp=stamp))
-
-
-def as_stored(rows: DataFrame) -> DataFrame:
-    """Stamp the rows of a table as coming before all changes, unless they have stamps."""
-    return rows if STAMPS[0] in rows.columns else stamped(rows, stored=True)
+    """Order rows by the given columns. ``stored`` rows come before all other stamped ones."""
+    parts = (F.lit(None) if part is None else as_column(part) for part in (at, serial, pos, line_pos))
+    stamp = F.struct(F.lit(not stored), *parts).cast(_STAMP_TYPE)
+    return rows.withColumns(dict.fromkeys(STAMPS, stamp))
 
 
 def fold(
@@ -55,21 +51,15 @@ def fold(
     With ``newest_by``, the version with the greatest value of that column is the last, and stamps
     only break ties.
     """
-    updated = [name for name in versions.columns if name not in {*key, *insert_only, *STAMPS}]
-    rank = f"struct({newest_by}, last_stamp)" if newest_by else "last_stamp"
-    sources = (
-        {name: f"_last.{name}" for name in updated}
-        | {name: f"_first.{name}" for name in insert_only}
-    )
-    folded = versions.groupBy(*key).agg(
-        *named(
-            _first=f"min_by(struct({', '.join(insert_only)}), first_stamp)",
-            _last=f"max_by(struct({', '.join(updated)}), {rank})",
-            first_stamp="min(first_stamp)",
-            last_stamp=f"max({rank})" + (".last_stamp" if newest_by else ""),
-        )
+    first = ["first_stamp", *insert_only]
+    last = [newest_by, "last_stamp"] if newest_by else ["last_stamp"]
+    last += [name for name in versions.columns if name not in (*key, *first, *last)]
+    sources = {name: f"_first.{name}" for name in first} | {name: f"_last.{name}" for name in last}
+    return (
+        versions.groupBy(*key)
+        .agg(F.min(F.struct(*first)).alias("_first"), F.max(F.struct(*last)).alias("_last"))
+        .select(*(sources.get(name, name) for name in versions.columns))
     )
-    return folded.selectExpr(*(sources.get(name, name) for name in versions.columns))
 
 
 def upsert(
@@ -83,10 +73,14 @@ def upsert(
 
     Columns that the changes lack keep their stored values and are null in new rows.
     """
-    table = as_stored(table)
     untouched = [name for name in table.columns if name not in changes.columns]
-    versions = table.unionByName(changes, allowMissingColumns=True)
-    return fold(versions, key, [*insert_only, *untouched], newest_by).drop(*STAMPS)
+    return fold(union_all(table, changes), key, [*insert_only, *untouched], newest_by).drop(*STAMPS)
+
+
+def update_existing(table: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The same, except that a change to a key that the table lacks inserts nothing."""
+    marked = table.withColumn("_exists", F.lit(True))
+    return upsert(marked, changes, key).where("_exists").drop("_exists")
 
 
 def split_near(table: DataFrame, changes: DataFrame, id_column: str) -> tuple[DataFrame, DataFrame]:
@@ -95,19 +89,10 @@ def split_near(table: DataFrame, changes: DataFrame, id_column: str) -> tuple[Da
     Ids grow with time and changes concern recent ones, so most of a long history is untouched and
     needs no shuffle. At most ``MAX_BLOCKS`` numbers are broadcast, however many the changes are.
     """
-    block = f"pmod({id_column} DIV {IDS_PER_BLOCK}, {MAX_BLOCKS})"
-    touched = F.broadcast(changes.select(*named(_block=block)).distinct())
-    in_block = F.expr(f"{block} = _block")
+    touched = F.broadcast(changes.select(_block_of(id_column).alias("_block")).distinct())
+    in_block = _block_of(id_column) == F.col("_block")
     return table.join(touched, in_block, "semi"), table.join(touched, in_block, "anti")
 
 
-def last_per_key(
-    rows: DataFrame, key: Sequence[str], order: Sequence[str], **aggregates: str
-) -> DataFrame:
-    """The last row of each key in the given order, beside further aggregates over all its rows."""
-    rest = [name for name in rows.columns if name not in key]
-    last = f"max_by(struct({', '.join(rest)}), struct({', '.join(order)}))"
-    grouped = rows.groupBy(*key).agg(*named(_last=last, **aggregates))
-    return grouped.selectExpr(
-        *(name if name in key else f"_last.{name}" for name in rows.columns), *aggregates
-    )
+def _block_of(id_column: str) -> Column:
+    return F.pmod(F.floor(F.col(id_column) / IDS_PER_BLOCK), MAX_BLOCKS)

@@ -2,64 +2,59 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from salesflow.functions.expressions import computed
-from salesflow.functions.payload import as_integer, as_text, first_filled, parse, shape, texts
 from salesflow.functions.secrets import digest
 from salesflow.functions.times import plus_seconds
-from salesflow.operators.nested import with_computed_once
+from salesflow.operators.json_text import JsonObject
 from salesflow.operators.upsert import STAMPS, stamped, upsert
+from salesflow.sources.ledger import TOKENS
 
 DEFAULT_LIFETIME_SECONDS = 3600
+TOKEN_FIELDS = ("access_token", "refresh_token", "token_type", "scope")
+# What the token endpoint says, as its error or its message, when only a new sign-in helps.
+SPENT_GRANT_ERROR = "invalid_grant"
 
-_GRANT_SHAPE = shape("access_token", "refresh_token", "expires_in", **texts("token_type", "scope"))
 
-
-def token_fields(grant: str) -> dict[str, str]:
-    """The token columns of a parsed grant or bundle. An empty token is null."""
+def token_columns(grant: JsonObject) -> dict[str, Column]:
+    """The ``TOKEN_FIELDS`` of a parsed grant or bundle. An empty token is null."""
     return {
-        "access_token": as_text(first_filled(f"{grant}.access_token", "NULL")),
-        "refresh_token": as_text(first_filled(f"{grant}.refresh_token", "NULL")),
-        "token_type": f"{grant}.token_type",
-        "scope": f"{grant}.scope",
+        "access_token": grant.filled("access_token"),
+        "refresh_token": grant.filled("refresh_token"),
+        "token_type": grant.text("token_type"),
+        "scope": grant.text("scope"),
     }
 
 
 def with_grant(rows: DataFrame, body: str, granted_at: str) -> DataFrame:
-    """Add the token columns of the grant in ``body``, and ``expires_at``."""
-    lifetime = f"IF(expires_in > 0, expires_in, {DEFAULT_LIFETIME_SECONDS})"
+    """Replace column ``body`` by its grant's token columns, ``expires_at`` and ``is_spent``."""
+    grant = JsonObject(body, "granted", (*TOKEN_FIELDS, "error", "message"), ["expires_in"])
+    stated = grant.integer("expires_in")
+    lifetime = F.when(stated > 0, stated).otherwise(DEFAULT_LIFETIME_SECONDS)
+    is_spent = F.lit(SPENT_GRANT_ERROR).isin(grant.text("error"), grant.text("message"))
     return (
-        with_computed_once(rows, granted=parse(body, _GRANT_SHAPE))
-        .withColumns(computed(**token_fields("granted"), expires_in=as_integer("granted.expires_in")))
-        .withColumns(computed(expires_at=plus_seconds(granted_at, lifetime)))
-        .drop("granted", "expires_in")
+        grant.parse(rows)
+        .withColumns({**token_columns(grant), "lifetime": lifetime, "is_spent": is_spent})
+        .withColumn("expires_at", plus_seconds(granted_at, "lifetime"))
+        .drop(body, grant.name, "lifetime")
     )
 
 
-def upsert_tokens(
-    tokens: DataFrame, grants: DataFrame, at: str, serial: str, lift_revocations: bool = False
-) -> DataFrame:
-    """The tokens table after the grants, ordered by ``at`` and ``serial``.
-
-    A seller's last grant counts, while ``obtained_at`` keeps saying when it first connected.
-    """
-    changes = stamped(grants, at, serial).selectExpr(
-        "seller_id",
-        *token_fields("granted"),
-        f"{at} AS obtained_at",
-        "expires_at",
-        f"{at} AS last_refresh_at",
-        *(["CAST(NULL AS TIMESTAMP_NTZ) AS revoked_at"] if lift_revocations else []),
-        *STAMPS,
+def token_versions(grants: DataFrame, at: str, serial: str) -> DataFrame:
+    """Grants as changes to the tokens table, ordered by the columns ``at`` and ``serial``."""
+    return stamped(grants, at, serial).select(
+        "seller_id", *TOKEN_FIELDS, "expires_at", F.col(at).alias("last_refresh_at"), *STAMPS
     )
-    return upsert(tokens, changes, ["seller_id"], insert_only=["obtained_at"])
+
+
+def upsert_tokens(tokens: DataFrame, versions: DataFrame) -> DataFrame:
+    """A seller's last grant counts, while ``obtained_at`` keeps saying when it first connected."""
+    changes = versions.withColumn("obtained_at", F.col("last_refresh_at"))
+    return upsert(tokens, changes, TOKENS.key, TOKENS.insert_only)
 
 
 def masked(tokens: DataFrame) -> DataFrame:
     """The tokens table with digests in place of the tokens, fit to be shown."""
-    hidden = {
-        "access_token": f"{digest('access_token')} AS access_digest",
-        "refresh_token": f"{digest('refresh_token')} AS refresh_digest",
-    }
-    return tokens.selectExpr(*(hidden.get(name, name) for name in tokens.columns))
+    names = {"access_token": "access_digest", "refresh_token": "refresh_digest"}
+    return tokens.withColumns({name: digest(name) for name in names}).withColumnsRenamed(names)

@@ -8,117 +8,116 @@ seconds are scanned, and every request is then settled against what its second b
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from salesflow.functions.expressions import classify, computed, named
-from salesflow.functions.payload import parse, shape, texts
+from salesflow.functions.columns import holds
 from salesflow.functions.responses import succeeds
 from salesflow.functions.secrets import digest
 from salesflow.functions.text import digits, is_filled, seller_number
-from salesflow.functions.times import EARLIEST, epoch_seconds
+from salesflow.functions.times import EARLIEST, epoch_seconds, time_literal
 from salesflow.operators.groups import union_all
 from salesflow.operators.leases import with_held_lease
-from salesflow.plans.auth.grants import masked, upsert_tokens, with_grant
+from salesflow.operators.upsert import update_existing
+from salesflow.plans.auth.grants import masked, token_versions, with_grant
 from salesflow.plans.runs.starts import EXPIRY_MARGIN_SECONDS
 from salesflow.sources.folders import scratch
+from salesflow.sources.ledger import TOKENS
 from salesflow.sources.store import Store
-from salesflow.sources.tables import read_log
+from salesflow.sources.tables import read_current, read_log
 
-# What the token endpoint says when only a new sign-in helps.
-SPENT_GRANT_ERROR = "invalid_grant"
+REQUEST_ORDER = ("requested_at", "request_id")
 
-_PLACE = "struct(requested_at, request_id)"
 
-
-def _lease(expires_at: str, can_refresh: str) -> str:
-    """A token as the requests after it see it; ``due`` is the first second that it won't serve."""
-    return (
-        f"struct({digest('access_token')} AS access_digest, expires_at, "
-        f"{epoch_seconds(expires_at)} - {EXPIRY_MARGIN_SECONDS} AS due, {can_refresh} AS can_refresh)"
+def parse_requests(requests: DataFrame) -> DataFrame:
+    """Each request with its seller, its second as ``tick``, and what a ``refresh`` would bring."""
+    refresh = (
+        F.when((F.col("refresh_status") == 400) & F.col("is_spent"), "reauth_required")
+        .when(~succeeds("refresh_status"), "refresh_failed")
+        .when(F.isnull("access_token") | F.isnull("refresh_token"), "payload_invalid")
+        .otherwise("refreshed")
     )
+    columns = {
+        "names_seller": is_filled(digits("seller_ref")),
+        "seller_id": seller_number("seller_ref"),
+        "tick": epoch_seconds("requested_at"),
+        "refresh": refresh,
+    }
+    granted = with_grant(requests, "refresh_body", "requested_at")
+    return granted.withColumns(columns).drop("seller_ref", "refresh_status", "is_spent")
 
 
-def read_requests(requests: DataFrame) -> DataFrame:
-    """Each request with its seller, its second as ``tick``, and what a ``refresh`` would bring."""
-    refusal = parse("IF(refresh_status = 400, refresh_body, NULL)", shape(**texts("error", "message")))
-    refresh = classify(
-        ("reauth_required", f"'{SPENT_GRANT_ERROR}' IN (refusal.error, refusal.message)"),
-        ("refresh_failed", f"NOT {succeeds('refresh_status')}"),
-        ("payload_invalid", "access_token IS NULL OR refresh_token IS NULL"),
-        otherwise="refreshed",
+def answer_requests(requests: DataFrame, tokens: DataFrame) -> DataFrame:
+    """Add each parsed request's ``outcome`` and the token ``handed_out``, if any."""
+    offers = requests.withColumn("offer", _lease(F.col("expires_at"), can_refresh=F.lit(True)))
+    was_due = F.col("held.can_refresh") & (F.col("tick") >= F.col("held.due"))
+    was_renewed = was_due & (F.col("offered_by") < F.struct(*REQUEST_ORDER))
+    outcome = (
+        F.when(~F.col("names_seller"), "missing_seller")
+        .when(F.col("tick") < F.col("token.due"), "served")
+        .when(~holds(F.col("token.can_refresh")), "not_connected")
+        .otherwise(F.col("refresh"))
     )
+    renewal = F.when(F.col("outcome") == "refreshed", F.col("offer"))
+    handed_out = F.when(F.col("outcome") == "served", F.col("token")).otherwise(renewal)
     return (
-        with_grant(requests, "refresh_body", "requested_at")
-        .withColumns(computed(refusal=refusal))
-        .withColumns(
-            computed(
-                names_seller=is_filled(digits("seller_ref")),
-                seller_id=seller_number("seller_ref"),
-                tick=epoch_seconds("requested_at"),
-                refresh=refresh,
-            )
-        )
-        .drop("seller_ref", "refresh_status", "refresh_body", "refusal")
+        offers.join(_tokens_by_second(offers, tokens), ["seller_id", "tick"], "left")
+        .withColumn("token", F.when(was_renewed, F.col("lease")).otherwise(F.col("held")))
+        .withColumn("outcome", outcome)
+        .select(*requests.columns, "outcome", handed_out.alias("handed_out"))
     )
 
 
-def answer_requests(requests: DataFrame, tokens: DataFrame) -> DataFrame:
-    """Add each read request's ``outcome`` and the token ``handed_out``, if any."""
-    offers = requests.withColumns(computed(offer=_lease("expires_at", "true")))
-    lasting = "FILTER (WHERE refresh = 'refreshed' AND offer.due > tick)"
+def _lease(usable_until: Column, can_refresh: Column) -> Column:
+    """A token as the requests after it see it; ``due`` is the first second that it won't serve."""
+    return F.struct(
+        digest("access_token").alias("access_digest"),
+        "expires_at",
+        (epoch_seconds(usable_until) - EXPIRY_MARGIN_SECONDS).alias("due"),
+        can_refresh.alias("can_refresh"),
+    )
+
+
+def _tokens_by_second(offers: DataFrame, tokens: DataFrame) -> DataFrame:
+    """Per seller and second with a request: the token ``held`` as it began, and its first offer."""
+    is_lasting = (F.col("refresh") == "refreshed") & (F.col("offer.due") > F.col("tick"))
+    offer = F.struct(F.struct(*REQUEST_ORDER).alias("offered_by"), F.col("offer").alias("lease"))
     seconds = (
         offers.where("seller_id IS NOT NULL")
-        .groupBy(*named(key="seller_id"), "tick")
-        .agg(*named(first=f"min(struct({_PLACE} AS offered_by, offer AS lease)) {lasting}"))
-        .select("key", "tick", "first.*")
-    )
-    usable_until = f"coalesce(IF({is_filled('access_token')}, expires_at, NULL), {EARLIEST})"
-    stored = tokens.select(
-        *named(key="seller_id", lease=_lease(usable_until, is_filled("refresh_token")))
+        .groupBy("seller_id", "tick")
+        .agg(F.min(F.when(is_lasting, offer)).alias("first"))
+        .select("seller_id", "tick", "first.*")
     )
-    held = (
-        union_all(seconds, stored)
-        .withColumns(computed(renew_from="IF(lease.can_refresh, lease.due, NULL)"))
+    expiry = F.when(is_filled("access_token"), F.col("expires_at"))
+    lease = _lease(F.coalesce(expiry, time_literal(EARLIEST)), is_filled("refresh_token"))
+    return (
+        union_all(seconds, tokens.select("seller_id", lease.alias("lease")))
+        .withColumn("renew_from", F.when(F.col("lease.can_refresh"), F.col("lease.due")))
+        .withColumnRenamed("seller_id", "key")
         .transform(with_held_lease)
         .withColumnRenamed("key", "seller_id")
     )
-    was_renewed = f"held.can_refresh AND tick >= held.due AND offered_by < {_PLACE}"
-    unless_refreshed = classify(
-        ("missing_seller", "NOT names_seller"),
-        ("served", "tick < token.due"),
-        ("not_connected", "token.can_refresh IS NOT TRUE"),
-    )
-    handed_out = "CASE outcome WHEN 'served' THEN token WHEN 'refreshed' THEN offer END"
-    return (
-        offers.join(held, ["seller_id", "tick"], "left")
-        .withColumns(computed(token=f"IF({was_renewed}, lease, held)"))
-        .withColumns(computed(outcome=f"coalesce({unless_refreshed}, refresh)"))
-        .select(*requests.columns, "outcome", *named(handed_out=handed_out))
-    )
 
 
 def _serve(spark: SparkSession, data_dir: str, out_dir: str | None) -> Store:
     store = Store(spark, out_dir)
-    tokens = store.current("tokens", data_dir)
+    tokens = read_current(store, data_dir, TOKENS)
+    shown = ("outcome", "handed_out.access_digest", "handed_out.expires_at")
     with scratch(spark) as keep:
-        requests = keep(read_requests(read_log(spark, data_dir, "token_requests")))
+        requests = keep(parse_requests(read_log(spark, data_dir, "token_requests")))
         answers = keep(answer_requests(requests, tokens))
-        refreshes = answers.where("outcome = 'refreshed'")
+        refreshes = token_versions(answers.where("outcome = 'refreshed'"), *REQUEST_ORDER)
         return store.publish(
             {
-                "tokens": upsert_tokens(tokens, refreshes, "requested_at", "request_id"),
-                "token_answers": answers.selectExpr(
-                    "request_id",
-                    "seller_id",
-                    "outcome",
-                    "handed_out.access_digest",
-                    "handed_out.expires_at",
-                ),
+                "tokens": update_existing(tokens, refreshes, TOKENS.key),
+                "token_answers": answers.select("request_id", "seller_id", *shown),
             }
         )
 
 
-def token_serve_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def token_serve_refresh(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Answer every token request in turn, refreshing a seller's token only when it is due."""
     return _serve(spark, data_dir, out_dir).read("token_answers")
 
@@ -126,12 +125,13 @@ def token_serve_refresh(spark: SparkSession, data_dir: str, out_dir: str | None
 def tokens_refresh_update(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Update stored tokens with the refreshes that took place. Only known sellers can have any."""
+    """Update stored tokens with the refreshes that took place, never inserting a seller."""
     store = _serve(spark, data_dir, out_dir)
     refreshes = (
         store.read("token_answers")
         .where("outcome = 'refreshed'")
         .groupBy("seller_id")
-        .agg(*named(refreshes="count(*)"))
+        .agg(F.count("*").alias("refreshes"))
     )
-    return masked(store.read("tokens")).join(refreshes, "seller_id", "left").fillna(0, ["refreshes"])
+    tokens = masked(store.read("tokens"))
+    return tokens.join(refreshes, "seller_id", "left").fillna(0, ["refreshes"])

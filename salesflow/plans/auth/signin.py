@@ -3,72 +3,86 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from salesflow.functions.compact import compact
-from salesflow.functions.expressions import classify, computed, named
-from salesflow.functions.payload import as_integer, parse, shape
 from salesflow.functions.responses import succeeds
 from salesflow.functions.times import day_of, seconds_between
-from salesflow.operators.nested import with_computed_once
+from salesflow.operators.json_text import JsonObject
 from salesflow.operators.upsert import stamped
-from salesflow.plans.auth.grants import masked, upsert_tokens, with_grant
+from salesflow.plans.auth.grants import masked, token_versions, upsert_tokens, with_grant
 from salesflow.plans.auth.states import (
+    EVENT_ORDER,
     digest_events,
-    settle_events,
     known_states,
     read_history,
+    settle_events,
     state_history,
 )
 from salesflow.plans.orders.sellers import upsert_sellers
 from salesflow.sources.folders import scratch
+from salesflow.sources.ledger import SELLERS, TOKENS
 from salesflow.sources.store import Store
-from salesflow.sources.tables import read_table
+from salesflow.sources.tables import read_current, read_table
+
+_PROFILE = JsonObject(source="profile_body", name="profile", numbers=("id",))
 
 
-def read_exchanges(events: DataFrame) -> DataFrame:
+def parse_exchanges(events: DataFrame) -> DataFrame:
     """Per callback, the ``exchange`` outcome that it has if accepted, with seller and grant."""
-    has_profile = f"access_token IS NOT NULL AND {succeeds('profile_status')} AND seller_id IS NOT NULL"
-    exchange = classify(
-        ("exchange_failed", f"NOT {succeeds('token_status')}"),
-        ("profile_failed", f"NOT ({has_profile})"),
-        ("token_invalid", "refresh_token IS NULL"),
-        otherwise="connected",
+    has_profile = F.isnotnull("access_token") & succeeds("profile_status") & F.isnotnull("seller_id")
+    exchange = (
+        F.when(~succeeds("token_status"), "exchange_failed")
+        .when(~has_profile, "profile_failed")
+        .when(F.isnull("refresh_token"), "token_invalid")
+        .otherwise("connected")
     )
-    answers = ("token_status", "token_body", "profile_status", "profile_body")
     return (
         events.where("kind = 'callback'")
-        .selectExpr("event_id", "event_at", *answers)
+        .select(*EVENT_ORDER, "token_status", "token_body", "profile_status", "profile_body")
         .dropDuplicates(["event_id"])
         .transform(with_grant, "token_body", "event_at")
-        .transform(with_computed_once, profile=parse("profile_body", shape("id")))
-        .withColumns(computed(seller_id=as_integer("profile.id")))
-        .withColumns(computed(exchange=exchange))
-        .drop("token_status", "token_body", "profile_status", "profile")
+        .transform(_PROFILE.parse)
+        .withColumn("seller_id", _PROFILE.integer("id"))
+        .withColumn("exchange", exchange)
+        .drop("token_status", "profile_status", _PROFILE.name)
     )
 
 
 def finish_callbacks(settled: DataFrame, events: DataFrame) -> DataFrame:
     """Each callback with its final ``outcome``. A state stays spent even if a later check fails."""
-    verdicts = settled.where("kind = 'callback'").selectExpr(
+    verdicts = settled.where("kind = 'callback'").select(
         "event_id", "outcome", "origin.verifier_is_good"
     )
-    outcome = "IF(outcome != 'accepted', outcome, IF(verifier_is_good, exchange, 'bad_verifier'))"
+    outcome = F.col("outcome")
+    final_outcome = (
+        F.when(outcome != "accepted", outcome)
+        .when(F.col("verifier_is_good"), F.col("exchange"))
+        .otherwise("bad_verifier")
+    )
     return (
-        read_exchanges(events)
+        parse_exchanges(events)
         .join(verdicts, "event_id")
-        .withColumns(computed(outcome=outcome))
+        .withColumn("outcome", final_outcome)
         .withColumns(
-            computed(
-                seller_id="IF(outcome IN ('token_invalid', 'connected'), seller_id, NULL)",
-                expires_at="IF(outcome = 'connected', expires_at, NULL)",
-            )
+            {
+                "seller_id": F.when(outcome.isin("token_invalid", "connected"), F.col("seller_id")),
+                "expires_at": F.when(outcome == "connected", F.col("expires_at")),
+            }
         )
     )
 
 
 def connect_tokens(tokens: DataFrame, callbacks: DataFrame) -> DataFrame:
     """The tokens table after the finished callbacks."""
-    return upsert_tokens(tokens, callbacks.where("outcome = 'connected'"), "event_at", "event_id")
+    connected = callbacks.where("outcome = 'connected'")
+    return upsert_tokens(tokens, token_versions(connected, *EVENT_ORDER))
+
+
+def connect_sellers(sellers: DataFrame, callbacks: DataFrame) -> DataFrame:
+    """The sellers table after the finished callbacks that got as far as a profile."""
+    identified = stamped(callbacks.where("seller_id IS NOT NULL"), *EVENT_ORDER)
+    return upsert_sellers(sellers, identified.withColumn("raw_json", compact("profile_body")))
 
 
 def auth_callback_connect(
@@ -82,13 +96,11 @@ def auth_callback_connect(
     with scratch(spark) as keep:
         settled = keep(settle_events(read_history(store, data_dir)))
         callbacks = keep(finish_callbacks(settled, read_table(spark, data_dir, "auth_events")))
-        identified = stamped(callbacks.where("seller_id IS NOT NULL"), "event_at", "event_id")
-        profiles = identified.withColumns(computed(raw_json=compact("profile_body")))
         store.publish(
             {
                 "states": known_states(settled),
-                "sellers": upsert_sellers(store.current("sellers", data_dir), profiles),
-                "tokens": connect_tokens(store.current("tokens", data_dir), callbacks),
+                "sellers": connect_sellers(read_current(store, data_dir, SELLERS), callbacks),
+                "tokens": connect_tokens(read_current(store, data_dir, TOKENS), callbacks),
                 "sign_ins": callbacks.select("event_id", "outcome", "seller_id", "expires_at"),
             }
         )
@@ -100,10 +112,9 @@ def tokens_connect_upsert(
 ) -> DataFrame:
     """Upsert the tokens of sellers who completed sign-in, keeping when each first connected."""
     store = Store(spark, out_dir)
-    events = read_table(spark, data_dir, "auth_events")
     settled = settle_events(read_history(store, data_dir).drop("requester"))
-    callbacks = finish_callbacks(settled, events)
-    store.publish({"tokens": connect_tokens(store.current("tokens", data_dir), callbacks)})
+    callbacks = finish_callbacks(settled, read_table(spark, data_dir, "auth_events"))
+    store.publish({"tokens": connect_tokens(read_current(store, data_dir, TOKENS), callbacks)})
     return masked(store.read("tokens"))
 
 
@@ -111,22 +122,22 @@ def auth_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow each day's sign-ins from start to connection, to see where sellers are lost."""
     events = read_table(spark, data_dir, "auth_events")
     history = state_history(read_table(spark, data_dir, "stored_states"), digest_events(events))
-    began_at = "IF(kind = 'start', event_at, origin.place.event_at)"
-    waited = f"double({seconds_between('began_at', 'event_at')})"
+    is_start, is_accepted = F.col("kind") == "start", F.col("outcome") == "accepted"
+    began_at = F.when(is_start, F.col("event_at")).otherwise(F.col("origin.place.event_at"))
+    replayed_state = F.when(F.col("outcome") == "already_used", F.col("state_hash"))
+    waited = seconds_between("began_at", "event_at").cast("double")
     return (
         settle_events(history.drop("requester"))
-        .withColumns(computed(began_at=began_at))
+        .withColumn("began_at", began_at)
         .where("began_at IS NOT NULL")
-        .join(read_exchanges(events).select("event_id", "exchange"), "event_id", "left")
-        .groupBy(*named(day=day_of("began_at")))
+        .join(parse_exchanges(events).select("event_id", "exchange"), "event_id", "left")
+        .groupBy(day_of("began_at").alias("day"))
         .agg(
-            *named(
-                starts="count_if(kind = 'start')",
-                registered="count_if(outcome = 'registered')",
-                redeemed="count_if(outcome = 'accepted')",
-                connected="count_if(outcome = 'accepted' AND exchange = 'connected')",
-                replayed="count(DISTINCT IF(outcome = 'already_used', state_hash, NULL))",
-                mean_seconds=f"avg(IF(outcome = 'accepted', {waited}, NULL))",
-            )
+            F.count_if(is_start).alias("starts"),
+            F.count_if(F.col("outcome") == "registered").alias("registered"),
+            F.count_if(is_accepted).alias("redeemed"),
+            F.count_if(is_accepted & (F.col("exchange") == "connected")).alias("connected"),
+            F.count_distinct(replayed_state).alias("replayed"),
+            F.avg(F.when(is_accepted, waited)).alias("mean_seconds"),
         )
     )

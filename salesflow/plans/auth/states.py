@@ -1,27 +1,30 @@
 """Single-use sign-in states: a start registers one, and at most one callback redeems it.
 
-A database would settle races with a row lock. Here they are settled by log order: the first good
-start of a state registers it, and the first callback that finds it usable wins.
+A database would settle races with a unique key and a row lock. Here they are settled by log order:
+the first good start of a state registers it, and the first callback that finds it usable wins.
 """
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from salesflow.functions.expressions import classify, computed, holds, named
+from salesflow.functions.columns import holds
 from salesflow.functions.secrets import code_challenge, digest, is_good_state, is_good_verifier
-from salesflow.functions.text import prefix, strip
+from salesflow.functions.text import is_filled, prefix, strip
+from salesflow.functions.times import interval
 from salesflow.operators.groups import union_all, with_group_values
-from salesflow.operators.timelines import time_slice
 from salesflow.sources.folders import scratch
+from salesflow.sources.ledger import STATES
 from salesflow.sources.store import Store
-from salesflow.sources.tables import read_table
+from salesflow.sources.tables import read_current, read_table
 
-STATE_LIFETIME_MINUTES = 10
+STATE_LIFETIME = timedelta(minutes=10)
 REQUESTER_LENGTH = 255
 STATE_COLUMNS = ("state_hash", "code_verifier", "expires_at", "requester", "used_at")
-
-_SPREAD = time_slice("event_at")
+EVENT_ORDER = ("event_at", "event_id")
 
 
 def digest_events(events: DataFrame) -> DataFrame:
@@ -30,103 +33,110 @@ def digest_events(events: DataFrame) -> DataFrame:
     ``state_hash`` is null if the state is malformed or a callback has no code. A start has the
     columns of the state that it asks for.
     """
-    is_well_formed = f"{is_good_state('state_text')} AND (kind = 'start' OR auth_code != '')"
-    requester = strip("concat(coalesce(client_host, ''), ' ', coalesce(user_agent, ''))")
-    asked_for = {
-        "code_verifier": "code_verifier",
-        "expires_at": f"event_at + INTERVAL {STATE_LIFETIME_MINUTES} MINUTES",
-        "requester": prefix(requester, REQUESTER_LENGTH),
-    }
-    return events.where("kind IN ('start', 'callback')").selectExpr(
+    is_start = F.col("kind") == "start"
+    is_well_formed = is_good_state("state_text") & (is_start | is_filled("auth_code"))
+    requester = strip(F.concat_ws(" ", "client_host", "user_agent"))
+    return events.where("kind IN ('start', 'callback')").select(
         "event_id",
         "kind",
         "event_at",
-        f"IF({is_well_formed}, {digest('state_text')}, NULL) AS state_hash",
-        *(f"IF(kind = 'start', {sql}, NULL) AS {name}" for name, sql in asked_for.items()),
-        "CAST(NULL AS TIMESTAMP_NTZ) AS used_at",
+        F.when(is_well_formed, digest("state_text")).alias("state_hash"),
+        F.when(is_start, F.col("code_verifier")).alias("code_verifier"),
+        F.when(is_start, F.col("event_at") + interval(STATE_LIFETIME)).alias("expires_at"),
+        F.when(is_start, prefix(requester, REQUESTER_LENGTH)).alias("requester"),
+        F.lit(None).cast("timestamp_ntz").alias("used_at"),
     )
 
 
 def state_history(states: DataFrame, digested_events: DataFrame) -> DataFrame:
     """The events below rows of kind ``stored``, which have no time and so come before them all."""
-    return union_all(digested_events, states.selectExpr("*", "'stored' AS kind"))
+    return union_all(digested_events, states.withColumn("kind", F.lit("stored")))
 
 
 def settle_starts(history: DataFrame) -> DataFrame:
     """Add ``origin``, the row that made the state known, and the ``outcome`` of each start."""
-    can_register = "kind = 'start' AND state_hash IS NOT NULL AND verifier_is_good"
-    origin = (
-        "min(struct(place, expires_at, used_at, verifier_is_good)) "
-        f"FILTER (WHERE kind = 'stored' OR {can_register})"
-    )
-    outcome = classify(
-        ("stored", "kind = 'stored'"),
-        (None, "kind = 'callback'"),
-        ("bad_state", "state_hash IS NULL"),
-        ("bad_verifier", "NOT verifier_is_good"),
-        ("duplicate", "place > origin.place"),
-        otherwise="registered",
+    kind = F.col("kind")
+    can_register = (kind == "start") & F.isnotnull("state_hash") & F.col("verifier_is_good")
+    state = F.struct("place", "expires_at", "used_at", "verifier_is_good")
+    origin = F.min(F.when((kind == "stored") | can_register, state))
+    outcome = (
+        F.when(kind == "stored", "stored")
+        .when(kind == "callback", None)
+        .when(F.isnull("state_hash"), "bad_state")
+        .when(~F.col("verifier_is_good"), "bad_verifier")
+        .when(F.col("place") > F.col("origin.place"), "duplicate")
+        .otherwise("registered")
     )
     return (
-        history.withColumns(computed(verifier_is_good=is_good_verifier("code_verifier")))
+        history.withColumn("verifier_is_good", is_good_verifier("code_verifier"))
         .distinct()
-        .withColumns(computed(place="struct(event_at, event_id)"))
-        .transform(with_group_values, ["state_hash"], _SPREAD, origin=origin)
-        .withColumns(computed(outcome=outcome))
+        .withColumn("place", F.struct(*EVENT_ORDER))
+        .transform(with_group_values, ["state_hash"], "event_id", origin=origin)
+        .withColumn("outcome", outcome)
     )
 
 
 def settle_events(history: DataFrame) -> DataFrame:
     """Settle callbacks too, and add the place of the one that the state ``accepted``, if any."""
-    is_known = holds("place > origin.place")
-    is_usable = "origin.used_at IS NULL AND event_at < origin.expires_at"
-    could_win = f"kind = 'callback' AND {is_known} AND {is_usable}"
-    outcome = classify(
-        ("malformed", "state_hash IS NULL"),
-        ("unknown", f"NOT {is_known}"),
-        ("already_used", "origin.used_at IS NOT NULL OR place > accepted"),
-        ("accepted", "place = accepted"),
-        otherwise="expired",
+    place, accepted = F.col("place"), F.col("accepted")
+    is_known = holds(place > F.col("origin.place"))
+    is_usable = F.isnull("origin.used_at") & (F.col("event_at") < F.col("origin.expires_at"))
+    winner = F.min(F.when((F.col("kind") == "callback") & is_known & is_usable, place))
+    outcome = (
+        F.when(F.isnotnull("outcome"), F.col("outcome"))
+        .when(F.isnull("state_hash"), "malformed")
+        .when(~is_known, "unknown")
+        .when(F.isnotnull("origin.used_at") | (place > accepted), "already_used")
+        .when(place == accepted, "accepted")
+        .otherwise("expired")
     )
-    first_winner = f"min(place) FILTER (WHERE {could_win})"
+    used_at = F.coalesce("accepted.event_at", "origin.used_at")
     return (
         settle_starts(history)
-        .transform(with_group_values, ["state_hash"], _SPREAD, accepted=first_winner)
-        .withColumns(
-            computed(
-                outcome=f"coalesce(outcome, {outcome})",
-                used_at="coalesce(accepted.event_at, origin.used_at)",
-            )
-        )
+        .transform(with_group_values, ["state_hash"], "event_id", accepted=winner)
+        .withColumns({"outcome": outcome, "used_at": used_at})
     )
 
 
 def known_states(settled: DataFrame) -> DataFrame:
     """The states table after the settled events."""
-    return settled.where("outcome IN ('stored', 'registered')").selectExpr(*STATE_COLUMNS)
+    return settled.where("outcome IN ('stored', 'registered')").select(*STATE_COLUMNS)
+
+
+def state_summaries(settled: DataFrame) -> DataFrame:
+    """Each known state with its accepted callback and the number of those that it turned away."""
+    return (
+        settled.where("origin IS NOT NULL")
+        .groupBy("state_hash")
+        .agg(
+            F.max("origin.expires_at").alias("expires_at"),
+            F.max("used_at").alias("used_at"),
+            F.max("accepted.event_id").alias("accepted_event_id"),
+            F.count_if(F.col("outcome") == "already_used").alias("replays"),
+            F.count_if(F.col("outcome") == "expired").alias("too_late"),
+        )
+    )
 
 
 def read_history(store: Store, data_dir: str) -> DataFrame:
     """The current states with the sign-in log below them."""
     events = read_table(store.spark, data_dir, "auth_events")
-    return state_history(store.current("states", data_dir), digest_events(events))
+    return state_history(read_current(store, data_dir, STATES), digest_events(events))
 
 
-def auth_start_register(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def auth_start_register(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Register new states: validate them, refuse repeats, store digests and derive challenges."""
     store = Store(spark, out_dir)
-    if_registered = {
-        "state_hash": "state_hash",
-        "expires_at": "expires_at",
-        "code_challenge": code_challenge("code_verifier"),
-        "requester": "requester",
-    }
+    challenge = code_challenge("code_verifier").alias("code_challenge")
+    state = F.struct("state_hash", "expires_at", challenge, "requester")
     with scratch(spark) as keep:
         settled = keep(settle_starts(read_history(store, data_dir).where("kind != 'callback'")))
-        starts = settled.where("kind = 'start'").selectExpr(
-            "event_id",
-            "outcome",
-            *(f"IF(outcome = 'registered', {sql}, NULL) {name}" for name, sql in if_registered.items()),
+        starts = (
+            settled.where("kind = 'start'")
+            .withColumn("registered", F.when(F.col("outcome") == "registered", state))
+            .select("event_id", "outcome", "registered.*")
         )
         store.publish({"states": known_states(settled), "start_outcomes": starts})
     return store.read("start_outcomes")
@@ -136,7 +146,8 @@ def state_redemption(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """Redeem states: at most one callback wins each, and the others are told why not."""
     store = Store(spark, out_dir)
     with scratch(spark) as keep:
-        settled = keep(settle_events(read_history(store, data_dir)))
+        settled = settle_events(read_history(store, data_dir))
+        settled = keep(settled.select(*STATE_COLUMNS, *EVENT_ORDER, "kind", "outcome"))
         callbacks = settled.where("kind = 'callback'")
         store.publish(
             {
@@ -145,20 +156,3 @@ def state_redemption(spark: SparkSession, data_dir: str, out_dir: str | None = N
             }
         )
     return store.read("redemptions")
-
-
-def state_summaries(settled: DataFrame) -> DataFrame:
-    """Each known state with its accepted callback and the number of those that it turned away."""
-    return (
-        settled.where("origin IS NOT NULL")
-        .groupBy("state_hash")
-        .agg(
-            *named(
-                expires_at="max(origin.expires_at)",
-                used_at="max(used_at)",
-                accepted_event_id="max(accepted.event_id)",
-                replays="count_if(outcome = 'already_used')",
-                too_late="count_if(outcome = 'expired')",
-            )
-        )
-    )

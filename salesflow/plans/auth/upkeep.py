@@ -6,74 +6,72 @@ import logging
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from salesflow.functions import secrets
-from salesflow.functions.expressions import classify, computed, holds, literal, named
-from salesflow.functions.payload import as_integer, as_text, is_empty
+from salesflow.functions.columns import holds
+from salesflow.functions.payload import is_empty
 from salesflow.functions.text import is_blank, is_filled, seller_number
-from salesflow.functions.times import EPOCH, epoch_seconds, plus_seconds
-from salesflow.operators.nested import with_computed_once
+from salesflow.functions.times import EPOCH, epoch_seconds, plus_seconds, time_literal
 from salesflow.plans.auth.grants import (
     DEFAULT_LIFETIME_SECONDS,
     masked,
-    token_fields,
+    token_columns,
+    token_versions,
     upsert_tokens,
 )
 from salesflow.plans.auth.states import REQUESTER_LENGTH
-from salesflow.plans.runs.starts import EXPIRY_MARGIN_SECONDS, check_runs
+from salesflow.plans.runs.starts import BUNDLE, EXPIRY_MARGIN_SECONDS
+from salesflow.sources.ledger import STATES, TOKENS
 from salesflow.sources.store import Store
-from salesflow.sources.tables import read_table
+from salesflow.sources.tables import read_current, read_table
 
 logger = logging.getLogger(__name__)
 
 RETENTION_DAYS = 30
 
 
-def read_bundles(runs: DataFrame) -> DataFrame:
+def parse_bundles(runs: DataFrame) -> DataFrame:
     """Each run's bundle as a grant for the seller that it names, or the ``reason`` that it is none.
 
     A bundle's own ``expires_at`` counts; without a readable one, its ``expires_in`` does.
     """
-    lifetime = (
-        f"IF({is_empty('bundle.expires_in')}, {DEFAULT_LIFETIME_SECONDS}, "
-        f"{as_integer('bundle.expires_in')})"
-    )
-    expiry = (
-        f"coalesce({as_integer('bundle.expires_at')}, "
-        f"try_add({epoch_seconds('started_at')}, {lifetime}))"
-    )
-    reason = classify(
-        ("bad_seller", "seller_id IS NULL"),
-        ("no_access_token", "access_token IS NULL"),
-        ("no_refresh_token", "refresh_token IS NULL"),
-        ("no_expiry", "expiry IS NULL"),
+    is_unstated = is_empty(BUNDLE.value("expires_in"))
+    lifetime = F.when(is_unstated, DEFAULT_LIFETIME_SECONDS).otherwise(BUNDLE.integer("expires_in"))
+    derived_expiry = F.try_add(epoch_seconds("started_at"), lifetime)
+    columns = {
+        **token_columns(BUNDLE),
+        "seller_id": seller_number(BUNDLE.text("seller_id")),
+        "expiry": F.coalesce(BUNDLE.integer("expires_at"), derived_expiry),
+    }
+    reason = (
+        F.when(F.isnull("seller_id"), "bad_seller")
+        .when(F.isnull("access_token"), "no_access_token")
+        .when(F.isnull("refresh_token"), "no_refresh_token")
+        .when(F.isnull("expiry"), "no_expiry")
     )
     return (
-        with_computed_once(check_runs(runs), expiry=expiry)
-        .withColumns(
-            computed(
-                **token_fields("bundle"),
-                seller_id=seller_number(as_text("bundle.seller_id")),
-                expires_at=plus_seconds(EPOCH, "expiry"),
-            )
-        )
-        .withColumns(computed(reason=reason))
+        BUNDLE.parse(runs)
+        .withColumns(columns)
+        .withColumns({"expires_at": plus_seconds(time_literal(EPOCH), "expiry"), "reason": reason})
     )
 
 
-def token_bundle_import(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def token_bundle_import(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Import the token broker's bundles: validate them, upsert them and lift revocations."""
     store = Store(spark, out_dir)
-    bundles = read_bundles(read_table(spark, data_dir, "sync_runs"))
-    tokens = upsert_tokens(
-        store.current("tokens", data_dir),
-        bundles.where("reason IS NULL"),
-        "started_at",
-        "run_id",
-        lift_revocations=True,
+    bundles = parse_bundles(read_table(spark, data_dir, "sync_runs"))
+    versions = token_versions(bundles.where("reason IS NULL"), "started_at", "run_id")
+    unrevoked = versions.withColumn("revoked_at", F.lit(None))
+    store.publish(
+        {
+            "tokens": upsert_tokens(read_current(store, data_dir, TOKENS), unrevoked),
+            "rejected_bundles": bundles.where("reason IS NOT NULL").select("run_id", "reason"),
+        }
     )
-    rejects = bundles.where("reason IS NOT NULL").select("run_id", "reason")
-    return masked(store.publish({"tokens": tokens, "rejected_bundles": rejects}).read("tokens"))
+    return masked(store.read("tokens"))
 
 
 def token_expiry_classes(
@@ -84,15 +82,17 @@ def token_expiry_classes(
 ) -> DataFrame:
     """Tell for every seller whether its token is valid, can be refreshed or needs a new sign-in."""
     sellers = read_table(spark, data_dir, "stored_sellers").select("seller_id")
-    seconds_left = f"{epoch_seconds('expires_at')} - {epoch_seconds(literal(now))}"
-    token_class = classify(
-        ("valid", f"{is_filled('access_token')} AND {seconds_left} > {margin_seconds:d}"),
-        ("refreshable", is_filled("refresh_token")),
-        otherwise="not_connected",
+    seconds_left = epoch_seconds("expires_at") - epoch_seconds(time_literal(now))
+    token_class = (
+        F.when(is_filled("access_token") & (seconds_left > margin_seconds), "valid")
+        .when(is_filled("refresh_token"), "refreshable")
+        .otherwise("not_connected")
     )
     return sellers.join(read_table(spark, data_dir, "stored_tokens"), "seller_id", "full").select(
         "seller_id",
-        *named(token_class=token_class, seconds_left=seconds_left, revoked="revoked_at IS NOT NULL"),
+        token_class.alias("token_class"),
+        seconds_left.alias("seconds_left"),
+        F.isnotnull("revoked_at").alias("revoked"),
     )
 
 
@@ -108,33 +108,32 @@ def state_retention_purge(
     The retention is at least one day. The commit's note ``states_deleted`` has the number of rows.
     """
     store = Store(spark, out_dir)
-    if "states" not in store.tables:
-        store.publish({"states": store.current("states", data_dir)})
-    cutoff = literal(now - timedelta(days=max(retention_days, 1)))
-    is_old = holds(f"coalesce(used_at, expires_at) < {cutoff}")
-    states = store.read("states")
+    states = store.publish(STATES.seed(store, read_current(store, data_dir, STATES))).read("states")
+    cutoff = time_literal(now - timedelta(days=max(retention_days, 1)))
+    is_old = holds(F.coalesce("used_at", "expires_at") < cutoff)
     deleted = states.where(is_old).count()
-    store.publish({"states": states.where(f"NOT {is_old}")} if deleted else {}, states_deleted=deleted)
+    store.publish({"states": states.where(~is_old)} if deleted else {}, states_deleted=deleted)
     logger.info("deleted %d sign-in states", deleted)
     return store.read("states").drop("code_verifier")
 
 
 def stored_state_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find stored sign-in states that break the table's own rules, with one row per fault."""
-    lengths = f"{secrets.VERIFIER_MIN_LENGTH} AND {secrets.VERIFIER_MAX_LENGTH}"
-    checks = (
-        classify(("hash_length", f"length(state_hash) != {secrets.DIGEST_LENGTH}")),
-        classify(("no_expiry", "expires_at IS NULL")),
-        classify(("used_after_expiry", "used_at >= expires_at")),
-        classify(("requester_length", f"length(requester) > {REQUESTER_LENGTH}")),
-        classify(
-            ("verifier_empty", is_blank("code_verifier")),
-            ("verifier_length", f"length(code_verifier) NOT BETWEEN {lengths}"),
-            ("verifier_charset", f"NOT {secrets.is_good_verifier('code_verifier')}"),
-        ),
+    lengths = (secrets.VERIFIER_MIN_LENGTH, secrets.VERIFIER_MAX_LENGTH)
+    verifier_fault = (
+        F.when(is_blank("code_verifier"), "verifier_empty")
+        .when(~F.length("code_verifier").between(*lengths), "verifier_length")
+        .when(~secrets.is_good_verifier("code_verifier"), "verifier_charset")
+    )
+    faults = F.array(
+        F.when(F.length("state_hash") != secrets.DIGEST_LENGTH, "hash_length"),
+        F.when(F.isnull("expires_at"), "no_expiry"),
+        F.when(F.col("used_at") >= F.col("expires_at"), "used_after_expiry"),
+        F.when(F.length("requester") > REQUESTER_LENGTH, "requester_length"),
+        verifier_fault,
     )
     return (
         read_table(spark, data_dir, "stored_states")
-        .selectExpr("state_hash", f"explode(array({', '.join(checks)})) AS fault")
+        .select("state_hash", F.explode(faults).alias("fault"))
         .where("fault IS NOT NULL")
     )

@@ -2,62 +2,67 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
 
-from salesflow.functions.expressions import classify, computed, holds, named
-from salesflow.functions.payload import as_text, first_filled, parse, shape
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from salesflow.functions.columns import holds
 from salesflow.functions.responses import fails
 from salesflow.functions.text import is_filled, is_http_url
+from salesflow.operators.json_text import JsonObject
 from salesflow.sources.tables import read_table
 
-# The names under which a download answer may give its link, in order of preference.
+RESPONSE_ORDER = ("received_at", "response_id")
+# The names under which an answer may give an ordered file's id or a link, in order of preference.
+FILE_ID_MEMBERS = ("fileId", "file_id", "id", "file")
 LINK_MEMBERS = ("url", "download_url", "link")
 
 
 def step_answers(responses: DataFrame, *steps: str) -> DataFrame:
-    """One row per report, with each step's answer in a struct of that name, null if it has none."""
-    response = "struct(received_at, response_id, http_status, content_type, body)"
-    answers = {step: f"max({response}) FILTER (WHERE step = '{step}')" for step in steps}
-    wanted = " OR ".join(f"step = '{step}'" for step in steps)
-    return responses.where(wanted).groupBy("report_id").agg(*named(**answers))
+    """One row per report, with each step's answer in a struct of that name; null if it has none."""
+    response = F.struct(*RESPONSE_ORDER, "http_status", "content_type", "body")
+    answers = (F.max(F.when(F.col("step") == step, response)).alias(step) for step in steps)
+    return responses.where(F.col("step").isin(*steps)).groupBy("report_id").agg(*answers)
 
 
-def with_first_member(rows: DataFrame, name: str, body: str, members: tuple[str, ...]) -> DataFrame:
+def with_first_member(rows: DataFrame, name: str, body: str, members: Sequence[str]) -> DataFrame:
     """Add a column with the text of the first of a body's members that is not empty."""
-    return rows.withColumns(computed(**{name: parse(body, shape(*members))})).withColumns(
-        computed(**{name: as_text(first_filled(*(f"{name}.{member}" for member in members)))})
-    )
+    answer = JsonObject(source=body, name=name, texts=members)
+    return answer.parse(rows).withColumn(name, answer.text(*members))
+
+
+def is_json(content_type: str) -> Column:
+    """Whether a download's content type says that it is a message and not the file."""
+    return holds(F.lower(content_type).contains("application/json"))
 
 
 def with_download(answers: DataFrame) -> DataFrame:
     """Add ``download_outcome``, the ``url`` of a link and the response that holds the ``file``."""
-    is_json = holds("contains(lower(download.content_type), 'application/json')")
-    outcome = classify(
-        ("download_failed", fails("download.http_status")),
-        ("direct", f"NOT {is_json}"),
-        ("no_link", f"NOT {is_filled('url')}"),
-        ("link_failed", fails("link.http_status")),
-        otherwise="linked",
+    outcome = (
+        F.when(fails("download.http_status"), "download_failed")
+        .when(~is_json("download.content_type"), "direct")
+        .when(~is_filled("url"), "no_link")
+        .when(fails("link.http_status"), "link_failed")
+        .otherwise("linked")
     )
+    found = F.col("download_outcome")
+    file = F.when(found == "direct", F.col("download")).when(found == "linked", F.col("link"))
+    url = F.when(found.isin("link_failed", "linked"), F.col("url"))
     return (
         with_first_member(answers, "url", "download.body", LINK_MEMBERS)
-        .withColumns(computed(download_outcome=outcome))
-        .withColumns(
-            computed(
-                url="IF(download_outcome IN ('link_failed', 'linked'), url, NULL)",
-                file="CASE download_outcome WHEN 'direct' THEN download WHEN 'linked' THEN link END",
-            )
-        )
+        .withColumn("download_outcome", outcome)
+        .withColumns({"url": url, "file": file})
     )
 
 
 def report_download_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the response that holds each report's file, following a link where one is given."""
     answers = step_answers(read_table(spark, data_dir, "report_responses"), "download", "link")
-    return with_download(answers.where("download IS NOT NULL")).selectExpr(
+    return with_download(answers.where("download IS NOT NULL")).select(
         "report_id",
-        "download_outcome AS outcome",
+        F.col("download_outcome").alias("outcome"),
         "url",
-        f"{is_http_url('url')} AS is_http",
-        "file.response_id AS file_response_id",
+        is_http_url("url").alias("is_http"),
+        F.col("file.response_id").alias("file_response_id"),
     )

@@ -3,22 +3,22 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from salesflow.functions.csv_text import csv_fields, csv_rows
-from salesflow.functions.expressions import (
-    classify,
-    computed,
+from salesflow.functions.money import (
+    for_all_units,
+    money_difference,
     money_total,
-    named,
     strict_money_total,
 )
 from salesflow.functions.responses import fails
 from salesflow.functions.text import to_decimal, to_integer
 from salesflow.functions.times import to_time
+from salesflow.operators.groups import last_per_key
 from salesflow.operators.nested import explode_list, with_computed_once
-from salesflow.operators.upsert import last_per_key
+from salesflow.plans.billing.answers import RESPONSE_ORDER
 from salesflow.plans.sales.basics import read_current_lines
-from salesflow.schemas import MONEY_TOTAL
 from salesflow.sources.folders import scratch
 from salesflow.sources.store import Store
 from salesflow.sources.tables import read_table
@@ -34,54 +34,60 @@ CHARGE_FIELDS = (
     "amount",
     "currency_id",
 )
-_HEADER = rf"\A﻿?{','.join(CHARGE_FIELDS)}(?:\r?\n|\z)"
-_ROW_ORDER = ("received_at", "response_id", "row_no")
+_HEADER = r"\A\x{FEFF}?" + ",".join(CHARGE_FIELDS) + r"(?:\r?\n|\z)"
+_ROW_ORDER = (*RESPONSE_ORDER, "row_no")
 
 
 def charge_rows(responses: DataFrame) -> DataFrame:
     """The typed rows of all files in valid UTF-8 that begin with the header of a charge file.
 
-    A row that is no charge has a ``reason`` and keeps its text as ``bad_row``.
+    A row that is no charge has a ``reason`` and keeps its text as ``bad_row``. Repeated files are
+    dropped row by row, which also spreads the rows of a very large file over all tasks.
     """
-    files = (
-        responses.where(f"file_bytes IS NOT NULL AND NOT {fails('http_status')}")
-        .dropDuplicates(["response_id"])
-        .withColumns(computed(text="try_validate_utf8(CAST(file_bytes AS STRING))"))
-    )
-    values = {name: f"get(fields, {place})" for place, name in enumerate(CHARGE_FIELDS)}
-    reason = classify(
-        ("field_count", f"size(fields) != {len(CHARGE_FIELDS)}"),
-        ("bad_charge_id", "charge_id IS NULL"),
-        ("bad_amount", "amount IS NULL"),
+    text = F.try_validate_utf8(F.col("file_bytes").cast("string"))
+    files = responses.where(F.isnotnull("file_bytes") & ~fails("http_status"))
+    fields = {name: F.get("fields", place) for place, name in enumerate(CHARGE_FIELDS)}
+    fields |= {
+        "charge_id": to_integer(fields["charge_id"]),
+        "charged_at": to_time(fields["charged_at"]),
+        "order_id": to_integer(fields["order_id"]),
+        "amount": to_decimal(fields["amount"]),
+    }
+    reason = (
+        F.when(F.size("fields") != len(CHARGE_FIELDS), "field_count")
+        .when(F.isnull("charge_id"), "bad_charge_id")
+        .when(F.isnull("amount"), "bad_amount")
     )
     return (
-        explode_list(files, "row_no", row=csv_rows(f"IF(text RLIKE r'{_HEADER}', text, NULL)"))
+        explode_list(files, csv_rows(F.when(text.rlike(_HEADER), text)), "row_no", "row")
         .where("row_no > 0")
-        .withColumns(computed(split=csv_fields("row")))
-        .transform(with_computed_once, fields="split")
-        .withColumns(computed(**values))
-        .withColumns(
-            computed(
-                charge_id=to_integer("charge_id"),
-                charged_at=to_time("charged_at"),
-                order_id=to_integer("order_id"),
-                amount=to_decimal("amount"),
-            )
-        )
-        .withColumns(computed(reason=reason))
-        .selectExpr(
-            "report_id", *_ROW_ORDER, *CHARGE_FIELDS, "reason", "nvl2(reason, row, NULL) AS bad_row"
-        )
+        .select("report_id", *_ROW_ORDER, "row")
+        .distinct()
+        .transform(with_computed_once, fields=csv_fields("row"))
+        .withColumns(fields)
+        .withColumn("reason", reason)
+        .withColumn("bad_row", F.when(F.isnotnull("reason"), F.col("row")))
+        .drop("row", "fields")
     )
 
 
 def latest_charges(rows: DataFrame, *fields: str) -> DataFrame:
     """Each charge once, with fields from its last good row, since later files may correct it."""
-    good = rows.where("reason IS NULL").selectExpr("charge_id", *fields, *_ROW_ORDER)
-    return last_per_key(good, ["charge_id"], _ROW_ORDER, sightings="count(*)").drop(*_ROW_ORDER)
+    good = rows.where("reason IS NULL").select("charge_id", *fields, *_ROW_ORDER)
+    sightings = F.count("*").alias("sightings")
+    return last_per_key(good, ["charge_id"], _ROW_ORDER, sightings).drop(*_ROW_ORDER)
+
+
+def read_sale_fees(spark: SparkSession, data_dir: str, *fields: str) -> DataFrame:
+    """The charges that are the sale fee of an order, with their amount and the named fields."""
+    rows = charge_rows(read_table(spark, data_dir, "report_responses"))
+    charges = latest_charges(rows, "charge_type", "order_id", "amount", *fields)
+    return charges.where("charge_type = 'sale_fee' AND order_id IS NOT NULL")
 
 
-def billing_charges_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def billing_charges_load(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Load the rows of downloaded CSV reports into one table of charges; quarantine bad rows."""
     store = Store(spark, out_dir)
     sellers = read_table(spark, data_dir, "report_runs").select("report_id", "seller_id")
@@ -91,8 +97,8 @@ def billing_charges_load(spark: SparkSession, data_dir: str, out_dir: str | None
         charges = latest_charges(rows, *details).join(sellers, "report_id", "left")
         store.publish(
             {
-                "charges": charges.selectExpr("charge_id", "seller_id", *details, "sightings"),
-                "rejected_charge_rows": rows.where("reason IS NOT NULL").selectExpr(
+                "charges": charges.select("charge_id", "seller_id", *details, "sightings"),
+                "rejected_charge_rows": rows.where("reason IS NOT NULL").select(
                     "report_id", "response_id", "row_no", "reason", "bad_row"
                 ),
             }
@@ -102,34 +108,34 @@ def billing_charges_load(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def billing_fee_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the sale fees that were billed with the fees on the stored order lines."""
-    key = ("order_id", "item_id", "currency_id")
     # As part of a struct, a null currency equals another one in the join.
-    line = named(line=f"struct({', '.join(key)})")
-    rows = charge_rows(read_table(spark, data_dir, "report_responses"))
+    line = F.struct("order_id", "item_id", "currency_id").alias("line")
     billed = (
-        latest_charges(rows, *key, "charge_type", "amount")
-        .where("charge_type = 'sale_fee' AND order_id IS NOT NULL AND item_id IS NOT NULL")
-        .groupBy(*line)
-        .agg(*named(charges="count(*)", billed=money_total("amount")))
+        read_sale_fees(spark, data_dir, "item_id", "currency_id")
+        .where("item_id IS NOT NULL")
+        .groupBy(line)
+        .agg(F.count("*").alias("charges"), money_total("amount").alias("billed"))
     )
-    fees = strict_money_total("try_multiply(sale_fee, quantity)")
     expected = (
         read_current_lines(spark, data_dir, "currency_id", "sale_fee", "quantity")
-        .groupBy(*line)
-        .agg(*named(line_count="count(*)", expected=fees))
+        .groupBy(line)
+        .agg(
+            F.count("*").alias("line_count"),
+            strict_money_total(for_all_units("sale_fee")).alias("expected"),
+        )
     )
-    verdict = classify(
-        ("no_line", "line_count IS NULL"),
-        ("fee_unknown", "expected IS NULL"),
-        ("overbilled", "billed > expected"),
-        ("underbilled", "billed < expected"),
-        otherwise="match",
+    verdict = (
+        F.when(F.isnull("line_count"), "no_line")
+        .when(F.isnull("expected"), "fee_unknown")
+        .when(F.col("billed") > F.col("expected"), "overbilled")
+        .when(F.col("billed") < F.col("expected"), "underbilled")
+        .otherwise("match")
     )
-    return billed.join(expected, "line", "left").selectExpr(
+    return billed.join(expected, "line", "left").select(
         "line.*",
         "charges",
         "billed",
         "expected",
-        f"CAST(try_subtract(billed, expected) AS {MONEY_TOTAL}) AS difference",
-        f"{verdict} AS verdict",
+        money_difference("billed", "expected").alias("difference"),
+        verdict.alias("verdict"),
     )

@@ -1,13 +1,13 @@
-"""Billing reports as a stand-in for the order search, where the marketplace's policy blocks that."""
+"""Billing reports as a stand-in for the order search, where the marketplace's policy blocks it."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from salesflow.functions.expressions import money_total, named
-from salesflow.plans.billing.charges import charge_rows, latest_charges
+from salesflow.functions.money import money_total
+from salesflow.plans.billing.charges import read_sale_fees
 from salesflow.plans.runs.health import policy_blocked_runs
-from salesflow.sources.folders import materialize
 from salesflow.sources.tables import read_table
 
 
@@ -17,25 +17,22 @@ def billing_fallback_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     There is one row per order, seller and currency. ``is_stored`` is false where the orders table
     lacks the order, and ``search_blocked`` is true where the search could not supply it either.
     """
-    blocked_runs = policy_blocked_runs(spark, data_dir).where("needs_fallback")
-    blocked = materialize(blocked_runs.selectExpr("seller_id", "true AS search_blocked").distinct())
-    reports = read_table(spark, data_dir, "report_runs").select("report_id", "seller_id")
-    stored = read_table(spark, data_dir, "stored_orders").selectExpr("order_id", "true AS is_stored")
-    rows = charge_rows(read_table(spark, data_dir, "report_responses"))
-    fields = ("report_id", "charged_at", "order_id", "item_id", "charge_type", "amount", "currency_id")
+    blocked = policy_blocked_runs(spark, data_dir).groupBy("seller_id")
+    reports = (
+        read_table(spark, data_dir, "report_runs")
+        .join(blocked.agg(F.bool_or("needs_fallback").alias("search_blocked")), "seller_id", "left")
+        .select("report_id", "seller_id", "search_blocked")
+    )
+    stored = read_table(spark, data_dir, "stored_orders")
     return (
-        latest_charges(rows, *fields)
-        .where("charge_type = 'sale_fee' AND order_id IS NOT NULL")
+        read_sale_fees(spark, data_dir, "report_id", "charged_at", "item_id", "currency_id")
         .join(reports, "report_id")
-        .groupBy("order_id", "seller_id", "currency_id")
+        .groupBy("order_id", "seller_id", "currency_id", "search_blocked")
         .agg(
-            *named(
-                first_charged_at="min(charged_at)",
-                listings="count(DISTINCT item_id)",
-                fees=money_total("amount"),
-            )
+            F.min("charged_at").alias("first_charged_at"),
+            F.count_distinct("item_id").alias("listings"),
+            money_total("amount").alias("fees"),
         )
-        .join(stored, "order_id", "left")
-        .join(blocked, "seller_id", "left")
+        .join(stored.select("order_id", F.lit(True).alias("is_stored")), "order_id", "left")
         .fillna(False, ["is_stored", "search_blocked"])
     )

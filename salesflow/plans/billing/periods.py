@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from salesflow.functions import payload
-from salesflow.functions.expressions import classify, computed, named
-from salesflow.functions.payload import as_string, as_text, first_filled
+from salesflow.functions.payload import as_string, as_text, first_filled, member, parse_value
 from salesflow.functions.responses import fails
 from salesflow.functions.text import is_blank
-from salesflow.operators.nested import explode_list
+from salesflow.operators.nested import explode_list, with_computed_once
 from salesflow.plans.billing.answers import step_answers
 from salesflow.sources.tables import read_table
 
@@ -19,104 +18,104 @@ END_MEMBERS = ("to", "end_date", "date_to", "until", "period_to")
 START_MEMBERS = ("from", "start_date", "date_from", "since", "period_from")
 KEY_MEMBERS = ("key", "period_key", "id")
 
-_LIST_SHAPE = f"ARRAY<{payload.shape(*END_MEMBERS, *START_MEMBERS, *KEY_MEMBERS)}>"
-_KEY = first_filled(*(f"period.`{name}`" for name in KEY_MEMBERS))
+_MEMBERS = ", ".join(f"`{name}`: variant" for name in (*END_MEMBERS, *START_MEMBERS, *KEY_MEMBERS))
+_LIST_SCHEMA = f"array<struct<{_MEMBERS}>>"
 
 
-def _first_string(members: tuple[str, ...]) -> str:
-    candidates = (f"nullif({as_string(f'period.`{name}`')}, '')" for name in members)
-    return f"coalesce({', '.join(candidates)})"
+def with_period_list(answers: DataFrame, body: str) -> DataFrame:
+    """Add ``offered``, the periods in the JSON of column ``body``, each with its key and its ends.
 
-
-def with_period_list(answers: DataFrame) -> DataFrame:
-    """Add ``offered``, the list in the ``periods`` answer.
-
-    That is the body itself, or a list under one of the usual names, or, if the body has nothing
-    but lists, the one written first.
+    Their list is the body itself, or a list under one of the usual names, or, if the body has
+    nothing but lists, the one written first.
     """
-    members = payload.read("offer", "MAP<STRING, ARRAY<BOOLEAN>>")
-    written_first = f"try_element_at({payload.read('offer', payload.OBJECT)}, first_name)"
-    candidates = (
-        payload.read("offer", _LIST_SHAPE),
-        *(payload.member("offer", name, _LIST_SHAPE) for name in LIST_MEMBERS),
-        f"IF(forall(map_values({members}), list -> list IS NOT NULL), "
-        f"{payload.read(written_first, _LIST_SHAPE)}, NULL)",
+    offer = F.col("offer")
+    lists = offer.try_cast(f"map<string, {_LIST_SCHEMA}>")
+    written_first = F.try_element_at(lists, F.get(F.json_object_keys(body), 0))
+    listed = F.coalesce(
+        offer.try_cast(_LIST_SCHEMA),
+        *(member(offer, name, _LIST_SCHEMA) for name in LIST_MEMBERS),
+        F.when(F.forall(F.map_values(lists), F.isnotnull), written_first),
     )
     return (
-        answers.withColumns(
-            computed(
-                offer=payload.parse("periods.body"),
-                first_name="get(json_object_keys(periods.body), 0)",
-            )
-        )
-        .withColumns(computed(offered=f"coalesce({', '.join(candidates)})"))
-        .drop("offer", "first_name")
+        answers.withColumn("offer", parse_value(body))
+        .transform(with_computed_once, offered=F.transform(listed, _described))
+        .drop("offer")
     )
 
 
-def with_latest_period(answers: DataFrame) -> DataFrame:
-    """Add ``period_outcome``, ``period_count``, and the winner's ``period_pos`` and ``period_key``.
+def _described(period: Column) -> Column:
+    def first_string(members: tuple[str, ...]) -> Column:
+        return F.coalesce(*(F.nullif(as_string(period[name]), F.lit("")) for name in members))
 
-    Periods with an end rank above those with only a start, and those above the rest, which go by
-    their key. All of these compare as text, and of equals the last one wins. A null sorts lowest,
-    so one struct expresses the whole ranking.
-    """
-    described = (
-        f"transform(offered, (period, pos) -> struct({_first_string(END_MEMBERS)} AS ends, "
-        f"{_first_string(START_MEMBERS)} AS starts, {_KEY} AS key, "
-        "period IS NOT NULL AS is_object, pos AS pos))"
+    key = first_filled(*(period[name] for name in KEY_MEMBERS))
+    return F.struct(
+        as_text(key).alias("period_key"),
+        first_string(START_MEMBERS).alias("period_from"),
+        first_string(END_MEMBERS).alias("period_to"),
+        F.coalesce(as_string(key), F.lit("")).alias("sort_key"),
+        period.isNotNull().alias("is_object"),
     )
-    rank = (
-        "struct(p.ends AS by_end, IF(p.ends IS NULL, p.starts, NULL) AS by_start, "
-        f"IF(coalesce(p.ends, p.starts) IS NULL, coalesce({as_string('p.key')}, ''), NULL) AS by_key, "
-        f"p.pos AS pos, p.is_object AS is_object, {as_text('p.key')} AS key)"
-    )
-    outcome = classify(
-        ("no_periods", "winner IS NULL"),
-        ("not_object", "NOT winner.is_object"),
-        ("no_key", is_blank("winner.key")),
-        otherwise="chosen",
+
+
+def with_latest_period(answers: DataFrame, body: str) -> DataFrame:
+    """Add ``period_outcome``, ``period_count``, and the winner's ``period_pos`` and key."""
+    has_key = ~is_blank("winner.period.period_key")
+    outcome = (
+        F.when(F.isnull("winner"), "no_periods")
+        .when(~F.col("winner.period.is_object"), "not_object")
+        .when(has_key, "chosen")
+        .otherwise("no_key")
     )
     return (
-        with_period_list(answers)
-        .withColumns(computed(winner=f"array_max(transform({described}, p -> {rank}))"))
+        with_period_list(answers, body)
+        .withColumn("winner", F.array_max(F.transform("offered", _ranked)))
         .withColumns(
-            computed(
-                period_outcome=outcome,
-                period_count="coalesce(array_size(offered), 0)",
-                period_pos="winner.pos",
-                period_key=f"IF({is_blank('winner.key')}, NULL, winner.key)",
-            )
+            {
+                "period_outcome": outcome,
+                "period_count": F.coalesce(F.array_size("offered"), F.lit(0)),
+                "period_pos": F.col("winner.pos"),
+                "period_key": F.when(has_key, F.col("winner.period.period_key")),
+            }
         )
         .drop("offered", "winner")
     )
 
 
+def _ranked(period: Column, pos: Column) -> Column:
+    """Periods with an end rank above those with only a start, and those above the rest.
+
+    The rest go by their key. All compare as text, and of equals the last one wins. A null sorts
+    lowest, so one struct expresses the whole ranking.
+    """
+    by_date = F.coalesce(period["period_to"], period["period_from"])
+    return F.struct(
+        period["period_to"].alias("by_end"),
+        by_date.alias("by_date"),
+        F.coalesce(by_date, period["sort_key"]).alias("by_key"),
+        pos.alias("pos"),
+        period.alias("period"),
+    )
+
+
 def _period_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     answers = step_answers(read_table(spark, data_dir, "report_responses"), "periods")
-    return answers.where(f"NOT {fails('periods.http_status')}")
+    return answers.where(~fails("periods.http_status")).select("report_id", "periods.body")
 
 
 def billing_periods_explode(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the billing periods on offer, whatever shape and member names the answer uses."""
-    periods = explode_list(with_period_list(_period_answers(spark, data_dir)), "pos", period="offered")
-    return periods.select(
-        "report_id",
-        "pos",
-        *named(
-            period_key=as_text(_KEY),
-            period_from=_first_string(START_MEMBERS),
-            period_to=_first_string(END_MEMBERS),
-        ),
+    lists = with_period_list(_period_answers(spark, data_dir), "body")
+    return explode_list(lists, F.col("offered"), "pos", "period").select(
+        "report_id", "pos", "period.period_key", "period.period_from", "period.period_to"
     )
 
 
 def billing_latest_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose the most recent billing period for each report run, or say why there is none."""
-    return with_latest_period(_period_answers(spark, data_dir)).selectExpr(
+    return with_latest_period(_period_answers(spark, data_dir), "body").select(
         "report_id",
-        "period_outcome AS outcome",
-        "period_count AS periods",
-        "period_pos AS pos",
+        F.col("period_outcome").alias("outcome"),
+        F.col("period_count").alias("periods"),
+        F.col("period_pos").alias("pos"),
         "period_key",
     )

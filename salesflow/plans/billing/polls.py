@@ -2,32 +2,45 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from salesflow.functions.expressions import classify, computed, named
 from salesflow.functions.responses import fails
+from salesflow.functions.times import interval
 from salesflow.operators.groups import with_group_values
-from salesflow.operators.timelines import time_slice
-from salesflow.plans.billing.answers import with_first_member
+from salesflow.plans.billing.answers import RESPONSE_ORDER, with_first_member
 from salesflow.sources.tables import read_table
 
 # Where a poll's answer gives the report's status, and the words that end the wait.
 STATUS_MEMBERS = ("status", "state", "report_status")
 READY_WORD = "READY"
 FAILURE_WORDS = ("ERROR", "FAILED", "CANCELLED")
-POLL_TIMEOUT_SECONDS = 600
+POLL_TIMEOUT = timedelta(seconds=600)
 
 
-def read_polls(responses: DataFrame) -> DataFrame:
-    """The polls among the responses, each reduced to what it ``says``. Works on streams too."""
-    says = classify(
-        ("status_failed", fails("http_status")),
-        ("ready", f"upper(word) = '{READY_WORD}'"),
-        ("report_failed", f"upper(word) IN {FAILURE_WORDS}"),
-        otherwise="pending",
+def with_status(polls: DataFrame) -> DataFrame:
+    """Add what each poll ``says``: status_failed, ready, report_failed or pending."""
+    says = (
+        F.when(fails("http_status"), "status_failed")
+        .when(F.upper("word") == READY_WORD, "ready")
+        .when(F.upper("word").isin(*FAILURE_WORDS), "report_failed")
+        .otherwise("pending")
     )
-    polls = with_first_member(responses.where("step = 'status'"), "word", "body", STATUS_MEMBERS)
-    return polls.selectExpr("report_id", "received_at", "response_id", f"{says} AS says")
+    worded = with_first_member(polls, "word", "body", STATUS_MEMBERS)
+    return worded.withColumn("says", says).drop("word")
+
+
+def is_overdue() -> Column:
+    """Whether a poll came too long after its report's ``first_poll_at``."""
+    return F.col("received_at") >= F.col("first_poll_at") + interval(POLL_TIMEOUT)
+
+
+def parse_polls(responses: DataFrame) -> DataFrame:
+    """The polls among the responses, each reduced to what it says. Works on streams too."""
+    polls = with_status(responses.where("step = 'status'"))
+    return polls.select("report_id", *RESPONSE_ORDER, "says")
 
 
 def decide_reports(polls: DataFrame) -> DataFrame:
@@ -35,29 +48,26 @@ def decide_reports(polls: DataFrame) -> DataFrame:
 
     A pending answer is decisive too once the wait has lasted too long, but a late READY still wins.
     """
-    spread = time_slice("received_at")
-    place = "struct(received_at, response_id, says)"
-    is_overdue = f"received_at >= first_poll_at + INTERVAL {POLL_TIMEOUT_SECONDS} SECONDS"
-    decision = f"min({place}) FILTER (WHERE says IN ('ready', 'report_failed', 'timeout'))"
+    says, poll = F.col("says"), F.struct(*RESPONSE_ORDER, "says")
+    decision = F.min(F.when(says.isin("ready", "report_failed", "timeout"), poll))
+    timed = with_group_values(
+        polls.distinct(), ["report_id"], "response_id", first_poll_at=F.min("received_at")
+    )
     return (
-        polls.distinct()
-        .transform(with_group_values, ["report_id"], spread, first_poll_at="min(received_at)")
-        .withColumns(computed(says=f"IF(says = 'pending' AND {is_overdue}, 'timeout', says)"))
-        .transform(with_group_values, ["report_id"], spread, decision=decision)
-        .where(f"decision IS NULL OR {place} <= decision")
+        timed.withColumn("says", F.when((says == "pending") & is_overdue(), "timeout").otherwise(says))
+        .transform(with_group_values, ["report_id"], "response_id", decision=decision)
+        .where(F.isnull("decision") | (poll <= F.col("decision")))
         .groupBy("report_id")
         .agg(
-            *named(
-                outcome=f"max({place}).says",
-                first_poll_at="min(received_at)",
-                decided_at="max(decision.received_at)",
-                polls="count(*)",
-            )
+            F.max(poll)["says"].alias("outcome"),
+            F.min("received_at").alias("first_poll_at"),
+            F.max("decision.received_at").alias("decided_at"),
+            F.count("*").alias("polls"),
         )
     )
 
 
 def report_poll_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decide whether each polled report became ready, failed, timed out or is still pending."""
-    polls = read_polls(read_table(spark, data_dir, "report_responses"))
+    polls = parse_polls(read_table(spark, data_dir, "report_responses"))
     return decide_reports(polls).drop("first_poll_at")

@@ -3,24 +3,28 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from salesflow.functions.expressions import classify, computed, named
 from salesflow.functions.responses import fails
 from salesflow.functions.secrets import digest
-from salesflow.functions.text import is_filled, safe_file_name, setting_code
+from salesflow.functions.text import is_filled, or_default, safe_file_name, setting_code
 from salesflow.functions.times import file_stamp
 from salesflow.operators.groups import with_group_values
-from salesflow.plans.billing.answers import step_answers, with_download, with_first_member
+from salesflow.plans.billing.answers import (
+    FILE_ID_MEMBERS,
+    step_answers,
+    with_download,
+    with_first_member,
+)
 from salesflow.plans.billing.periods import with_latest_period
-from salesflow.plans.billing.polls import decide_reports, read_polls
+from salesflow.plans.billing.polls import decide_reports, parse_polls
 from salesflow.sources.files import scan_files, shard_of, write_files
 from salesflow.sources.folders import Folder, scratch
 from salesflow.sources.store import Store
 from salesflow.sources.tables import read_table
 
-# A run's settings with their defaults, and the names under which an ordered file's id may come.
+# A run's settings with their defaults.
 DEFAULT_SETTINGS = {"billing_group": "ML", "document_type": "BILL", "report_format": "CSV"}
-FILE_ID_MEMBERS = ("fileId", "file_id", "id", "file")
 
 _LONGEST_NAME_BYTES = 255
 
@@ -28,49 +32,61 @@ _LONGEST_NAME_BYTES = 255
 def with_clean_settings(runs: DataFrame) -> DataFrame:
     """Apply the defaults to the settings, and add whether they are all ``set_up`` then."""
     settings = {name: setting_code(name, default) for name, default in DEFAULT_SETTINGS.items()}
-    set_up = " AND ".join(is_filled(name) for name in settings)
-    return runs.withColumns(computed(**settings)).withColumns(computed(set_up=set_up))
+    set_up = ~F.array_contains(F.array(*settings), "")
+    return runs.withColumns(settings).withColumn("set_up", set_up)
 
 
 def report_outcomes(runs: DataFrame, responses: DataFrame) -> DataFrame:
     """Per run, the first step that went wrong or else ``saved``, and what it had got until then."""
     answers = (
         step_answers(responses, "periods", "create", "download", "link")
-        .transform(with_latest_period)
-        .transform(with_first_member, "file_id", "`create`.body", FILE_ID_MEMBERS)
+        .transform(with_latest_period, "periods.body")
+        .transform(with_first_member, "file_id", "create.body", FILE_ID_MEMBERS)
         .transform(with_download)
     )
-    waits = decide_reports(read_polls(responses)).selectExpr("report_id", "outcome AS wait_outcome")
-    no_period = classify(
-        ("bad_settings", "NOT set_up"),
-        ("periods_failed", fails("periods.http_status")),
-        ("no_period", "period_key IS NULL"),
+    waits = decide_reports(parse_polls(responses)).select("report_id", F.col("outcome").alias("wait"))
+    no_period = (
+        F.when(~F.col("set_up"), "bad_settings")
+        .when(fails("periods.http_status"), "periods_failed")
+        .when(F.isnull("period_key"), "no_period")
     )
-    not_ordered = classify(
-        ("create_failed", fails("`create`.http_status")),
-        ("no_file_id", f"NOT {is_filled('file_id')}"),
-    )
-    not_ready = "nullif(coalesce(wait_outcome, 'pending'), 'ready')"
-    no_file = "IF(file IS NULL, download_outcome, NULL)"
+    no_file_id = F.when(~is_filled("file_id"), "no_file_id")
+    not_ordered = F.when(fails("create.http_status"), "create_failed").otherwise(no_file_id)
+    not_ready = F.nullif(F.coalesce("wait", F.lit("pending")), F.lit("ready"))
+    no_file = F.when(F.isnull("file"), F.col("download_outcome"))
     return (
         with_clean_settings(runs)
         .join(answers, "report_id", "left")
         .join(waits, "report_id", "left")
-        .withColumns(computed(no_period=no_period, not_ordered=not_ordered))
         .select(
             "report_id",
             "seller_id",
             *DEFAULT_SETTINGS,
-            *named(
-                outcome=f"coalesce(no_period, not_ordered, {not_ready}, {no_file}, 'saved')",
-                period_key="IF(no_period IS NULL, period_key, NULL)",
-                file_id="IF(coalesce(no_period, not_ordered) IS NULL, file_id, NULL)",
-                response_id="file.response_id",
-            ),
+            F.coalesce(no_period, not_ordered, not_ready, no_file, F.lit("saved")).alias("outcome"),
+            F.when(no_period.isNull(), F.col("period_key")).alias("period_key"),
+            F.when(no_period.isNull() & not_ordered.isNull(), F.col("file_id")).alias("file_id"),
+            "file.response_id",
         )
     )
 
 
+def with_file_name(downloads: DataFrame) -> DataFrame:
+    """Clean each report's ``content_type``, and add its ``extension`` and ``file_name``."""
+    content_type, asked_for = F.col("content_type"), F.col("report_format")
+    extension = (
+        F.when(content_type.rlike("spreadsheet|xlsx") | (asked_for == "XLSX"), "xlsx")
+        .when(content_type.rlike("csv|text/plain") | (asked_for == "CSV"), "csv")
+        .otherwise("bin")
+    )
+    parts = ("billing_group", "document_type", "period_key", "file_id", file_stamp("received_at"))
+    name = F.format_string("sales_report_%s_%s_%s_%s_%s.%s", *parts, "extension")
+    return (
+        downloads.withColumn("content_type", F.lower(or_default(content_type, "unknown")))
+        .withColumn("extension", extension)
+        .withColumn("file_name", safe_file_name(name))
+    )
+
+
 def land_reports(outcomes: DataFrame, responses: DataFrame, folder: Folder) -> DataFrame:
     """Save each report as ``<shard>/<report_id>/<file_name>`` and give the manifest.
 
@@ -78,34 +94,26 @@ def land_reports(outcomes: DataFrame, responses: DataFrame, folder: Folder) -> D
     would refuse as too long is stored under its digest; the manifest's ``path`` leads to it.
     """
     downloads = (
-        responses.where(f"step IN ('download', 'link') AND NOT {fails('http_status')}")
-        .selectExpr("response_id", "received_at", "content_type", "file_bytes")
+        responses.where(F.col("step").isin("download", "link") & ~fails("http_status"))
+        .select("response_id", "received_at", "content_type", "file_bytes")
         .dropDuplicates(["response_id"])
     )
-    extension = classify(
-        ("xlsx", "content_type RLIKE 'spreadsheet|xlsx' OR report_format = 'XLSX'"),
-        ("csv", "content_type RLIKE 'csv|text/plain' OR report_format = 'CSV'"),
-        otherwise="bin",
-    )
-    name_parts = f"billing_group, document_type, period_key, file_id, {file_stamp('received_at')}"
-    name = safe_file_name(f"concat_ws('_', 'sales_report', {name_parts}) || '.' || extension")
-    fits = f"octet_length(file_name) <= {_LONGEST_NAME_BYTES}"
-    stored_name = f"IF({fits}, file_name, {digest('file_name')} || '.' || extension)"
+    fits = F.octet_length("file_name") <= _LONGEST_NAME_BYTES
+    short_name = F.concat_ws(".", digest("file_name"), "extension")
+    stored_name = F.when(fits, F.col("file_name")).otherwise(short_name)
     files = (
         outcomes.where("outcome = 'saved'")
         .join(downloads, "response_id")
-        .withColumns(computed(content_type="coalesce(nullif(lower(content_type), ''), 'unknown')"))
-        .withColumns(computed(extension=extension))
-        .withColumns(computed(file_name=name))
-        .selectExpr(
+        .transform(with_file_name)
+        .select(
             "report_id",
             "seller_id",
             "period_key",
             "file_name",
             "extension",
             "content_type",
-            f"concat_ws('/', {shard_of('report_id')}, report_id, {stored_name}) AS path",
-            "coalesce(file_bytes, X'') AS content",
+            F.concat_ws("/", shard_of("report_id"), "report_id", stored_name).alias("path"),
+            F.coalesce("file_bytes", F.lit(b"")).alias("content"),
         )
     )
     return write_files(files, folder)
@@ -116,12 +124,9 @@ def publish_reports(store: Store, runs: DataFrame, responses: DataFrame) -> Stor
     with scratch(store.spark) as keep:
         outcomes = keep(report_outcomes(runs, responses))
         manifest = keep(land_reports(outcomes, responses, store.root / "report_files"))
-        sizes = manifest.select("report_id", "size_bytes")
+        sized = outcomes.join(manifest.select("report_id", "size_bytes"), "report_id", "left")
         return store.publish(
-            {
-                "report_manifest": manifest,
-                "report_outcomes": outcomes.join(sizes, "report_id", "left").drop("response_id"),
-            }
+            {"report_manifest": manifest, "report_outcomes": sized.drop("response_id")}
         )
 
 
@@ -131,8 +136,10 @@ def _run_reports(spark: SparkSession, data_dir: str, out_dir: str | None) -> Sto
     return publish_reports(Store(spark, out_dir), runs, responses)
 
 
-def billing_report_fetch(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Take every report run through settings, period, order, wait and download; give its outcome."""
+def billing_report_fetch(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Take every report run through settings, period, order, wait and download to its outcome."""
     return _run_reports(spark, data_dir, out_dir).read("report_outcomes")
 
 
@@ -145,11 +152,11 @@ def billing_report_landing(
 
 def export_downloads(responses: DataFrame, folder: Folder) -> int:
     """Write every file in the log to ``<shard>/<response_id>.bin``, and return their number."""
-    path = f"concat({shard_of('response_id')}, '/', response_id, '.bin')"
+    path = F.format_string("%s/%d.bin", shard_of("response_id"), "response_id")
     files = (
         responses.where("file_bytes IS NOT NULL")
         .dropDuplicates(["response_id"])
-        .select(*named(path=path, content="file_bytes"))
+        .select(path.alias("path"), F.col("file_bytes").alias("content"))
     )
     return write_files(files, folder).count()
 
@@ -166,8 +173,7 @@ def report_folder_scan(
     if not report_dir:
         export_downloads(read_table(spark, data_dir, "report_responses"), folder)
     with scratch(spark) as keep:
-        files = with_group_values(keep(scan_files(folder)), ["digest"], "path", copies="count(*)")
+        files = with_group_values(keep(scan_files(folder)), ["digest"], "path", copies=F.count("*"))
         store.publish({"report_stock": files})
-    return store.read("report_stock").selectExpr(
-        "substring_index(path, '/', -1) AS file_name", "size_bytes", "digest", "copies"
-    )
+    file_name = F.substring_index("path", "/", -1).alias("file_name")
+    return store.read("report_stock").select(file_name, "size_bytes", "digest", "copies")

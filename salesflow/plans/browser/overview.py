@@ -5,8 +5,8 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from salesflow.functions.expressions import literal, named
 from salesflow.functions.times import from_instant
 from salesflow.operators.groups import union_all
 from salesflow.plans.sales.basics import IS_SALE
@@ -20,12 +20,10 @@ def describe_schema(spark: SparkSession, schema: str) -> DataFrame:
 
     def describe(rows: DataFrame, sort_no: int, kind: str, name: str) -> DataFrame:
         return rows.select(
-            *named(
-                table_name=literal(name),
-                table_type=literal(kind),
-                sort_no=str(sort_no),
-                row_count="count(*)",
-            )
+            F.lit(name).alias("table_name"),
+            F.lit(kind).alias("table_type"),
+            F.lit(sort_no).alias("sort_no"),
+            F.count("*").alias("row_count"),
         )
 
     objects = [
@@ -36,20 +34,23 @@ def describe_schema(spark: SparkSession, schema: str) -> DataFrame:
 
 
 def schema_visibility(spark: SparkSession) -> DataFrame:
-    """For each allowed schema whether it is visible and whether it has to be, with session facts."""
-    allowed = spark.sql(f"SELECT explode(array{catalog.ALLOWED_SCHEMAS}) AS schema_name")
-    visible = catalog.visible_schemas(spark).selectExpr("schema_name", "true AS seen")
-    required = f"schema_name IN {catalog.REQUIRED_SCHEMAS}"
-    return allowed.join(visible, "schema_name", "left").select(
-        "schema_name",
-        *named(
-            visible="seen IS NOT NULL",
-            required=required,
-            missing=f"{required} AND seen IS NULL",
-            engine_version="version()",
-            checked_at=from_instant("current_timestamp()"),
-            user_name="current_user()",
-        ),
+    """For each allowed schema whether it is visible and has to be, with facts of the session."""
+    names = F.explode(F.lit(list(catalog.ALLOWED_SCHEMAS))).alias("schema_name")
+    visible = catalog.visible_schemas(spark).withColumn("seen", F.lit(True))
+    required = F.col("schema_name").isin(*catalog.REQUIRED_SCHEMAS)
+    return (
+        spark.range(1)
+        .select(names)
+        .join(visible, "schema_name", "left")
+        .select(
+            "schema_name",
+            F.isnotnull("seen").alias("visible"),
+            required.alias("required"),
+            (required & F.isnull("seen")).alias("missing"),
+            F.version().alias("engine_version"),
+            from_instant(F.current_timestamp()).alias("checked_at"),
+            F.current_user().alias("user_name"),
+        )
     )
 
 

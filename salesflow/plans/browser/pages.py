@@ -6,8 +6,8 @@ import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from salesflow.functions.expressions import named
 from salesflow.operators.paging import (
     SortKey,
     numbered_page,
@@ -77,7 +77,7 @@ def table_seek_page(
     limit: int = 5000,
 ) -> DataFrame:
     """Fetch the orders that follow a cursor in order of their last update, at any depth."""
-    orders = read_table(spark, data_dir, "stored_orders").selectExpr(
+    orders = read_table(spark, data_dir, "stored_orders").select(
         "order_id", "seller_id", "status", "total_amount", "last_updated"
     )
     keys = [SortKey("last_updated"), SortKey("order_id")]
@@ -88,17 +88,15 @@ def table_page_index(spark: SparkSession, data_dir: str, page_size: int = 250) -
     """Index all pages of the items table by their first row, so that a browser can jump to any."""
     page_offset(1, page_size)
     columns = ("item_id", "variation_id", "line_id")
-    items = read_table(spark, data_dir, "stored_items").selectExpr(*columns)
+    items = read_table(spark, data_dir, "stored_items").select(*columns)
     return (
         with_row_numbers(items, [SortKey(name, nulls_first=True) for name in columns])
-        .groupBy(*named(page_no=f"(row_no - 1) DIV {page_size} + 1"))
+        .groupBy(F.ceil(F.col("row_no") / page_size).alias("page_no"))
         .agg(
-            *named(
-                row_offset="min(row_no) - 1",
-                row_count="count(*)",
-                **{f"first_{name}": f"min_by({name}, row_no)" for name in columns},
-                last_line_id="max_by(line_id, row_no)",
-            )
+            (F.min("row_no") - 1).alias("row_offset"),
+            F.count("*").alias("row_count"),
+            *(F.min_by(name, "row_no").alias(f"first_{name}") for name in columns),
+            F.max_by("line_id", "row_no").alias("last_line_id"),
         )
     )
 

@@ -12,9 +12,11 @@ from datetime import datetime
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from salesflow.functions.expressions import computed, holds, literal, named
+from salesflow.functions.columns import holds
+from salesflow.functions.times import time_literal
 from salesflow.plans.sales.basics import IS_CANCELLED
 from salesflow.sources.folders import scratch
 from salesflow.sources.store import Store
@@ -22,82 +24,78 @@ from salesflow.sources.tables import read_table
 
 logger = logging.getLogger(__name__)
 
-# The ways in which orders can be alike. The currency stands in for the time zone.
-FACTORS = {
-    "seller": "seller_id",
-    "buyer": "buyer_id",
-    "kind": "order_type",
-    "time_of_day": "currency_id, hour(date_created) DIV 3",
-}
+# The ways in which orders can be alike.
+FACTORS = ("seller", "buyer", "kind", "time_of_day")
 # Every level's record is padded with this many average orders, so that a short one says little.
 PRIOR_ORDERS = 40
 # A training order learns from the other folds only; its own label would give the answer away.
 FOLDS = 5
 
-_LOG_AMOUNT = "IF(total_amount > 0, ln(total_amount), NULL)"
 _RISK_STEPS = 10_000
 
 
+def describe_orders(orders: DataFrame, fold: Column) -> DataFrame:
+    """Orders reduced to their label and to what the model may know of them."""
+    return orders.select(
+        "order_id",
+        holds(F.expr(IS_CANCELLED)).alias("cancelled"),
+        fold.alias("fold"),
+        F.xxhash64("currency_id").alias("market"),
+        F.when(F.col("total_amount") > 0, F.ln("total_amount")).alias("log_amount"),
+        F.isnotnull("pack_id").cast("double").alias("in_cart"),
+        F.xxhash64("seller_id").alias("seller"),
+        F.xxhash64("buyer_id").alias("buyer"),
+        F.xxhash64("order_type").alias("kind"),
+        # The currency stands in for the time zone.
+        F.xxhash64("currency_id", F.floor(F.hour("date_created") / 3)).alias("time_of_day"),
+    )
+
+
 def cancellation_lifts(training: DataFrame, base_rate: float) -> DataFrame:
     """Per factor, level and left-out fold: the log of its cancellation rate over the base rate.
 
     Fold ``FOLDS`` leaves nothing out and serves new orders.
     """
-    levels = ", ".join(f"'{factor}', {factor}" for factor in FACTORS)
-    lifts = ", ".join(
-        f"ln((count_if(cancelled AND fold != {fold}) / {base_rate!r}D + {PRIOR_ORDERS})"
-        f" / (count_if(fold != {fold}) + {PRIOR_ORDERS}))"
-        for fold in range(FOLDS + 1)
-    )
-    return (
-        training.selectExpr("cancelled", "fold", f"stack({len(FACTORS)}, {levels}) AS (factor, level)")
-        .groupBy("factor", "level")
-        .agg(*named(lifts=f"array({lifts})"))
-    )
 
+    def lift(left_out: int) -> Column:
+        counts = F.col("fold") != left_out
+        as_average_orders = F.count_if(counts & F.col("cancelled")) / base_rate
+        return F.ln((as_average_orders + PRIOR_ORDERS) / (F.count_if(counts) + PRIOR_ORDERS))
 
-def describe_orders(orders: DataFrame, fold: str = str(FOLDS)) -> DataFrame:
-    """Orders reduced to their label and to what the model may know of them."""
-    return orders.select(
-        "order_id",
-        *named(
-            cancelled=holds(IS_CANCELLED),
-            fold=fold,
-            market="xxhash64(currency_id)",
-            log_amount=_LOG_AMOUNT,
-            in_cart="double(pack_id IS NOT NULL)",
-            **{factor: f"xxhash64({columns})" for factor, columns in FACTORS.items()},
-        ),
+    return (
+        training.unpivot(["cancelled", "fold"], FACTORS, "factor", "level")
+        .groupBy("factor", "level")
+        .agg(F.array(*map(lift, range(FOLDS + 1))).alias("lifts"))
     )
 
 
 def with_features(orders: DataFrame, lifts: DataFrame, amounts: DataFrame) -> DataFrame:
     """Add the ``features`` vector to described orders. Whatever is unknown counts as average."""
     for factor in FACTORS:
-        known = lifts.where(f"factor = '{factor}'").selectExpr(f"level AS {factor}", "lifts")
+        known = lifts.where(F.col("factor") == factor).select(F.col("level").alias(factor), "lifts")
         orders = (
             orders.join(known, factor, "left")
-            .withColumns(computed(**{factor: "coalesce(lifts[fold], 0)"}))
+            .withColumn(factor, F.zeroifnull(F.get("lifts", "fold")))
             .drop("lifts")
         )
-    orders = orders.join(amounts, "market", "left").withColumns(
-        computed(size="coalesce(log_amount - usual_log_amount, 0)")
-    )
-    return VectorAssembler(inputCols=[*FACTORS, "size", "in_cart"], outputCol="features").transform(orders)
+    size = F.zeroifnull(F.col("log_amount") - F.col("usual_log_amount"))
+    assembler = VectorAssembler(inputCols=[*FACTORS, "size", "in_cart"], outputCol="features")
+    return assembler.transform(orders.join(amounts, "market", "left").withColumn("size", size))
 
 
 def train(store: Store, orders: DataFrame) -> None:
     """Fit the model on the orders and save it, with its lookup tables, in the store."""
-    training = describe_orders(orders, fold=f"pmod(hash(order_id), {FOLDS})")
-    cancelled, total = training.selectExpr("count_if(cancelled)", "count(*)").first()
+    training = describe_orders(orders, fold=F.pmod(F.hash("order_id"), FOLDS))
+    cancelled, total = training.select(F.count_if("cancelled"), F.count("*")).first()
     base_rate = (cancelled + 1) / (total + 2)
+    usual_amount = F.avg("log_amount").alias("usual_log_amount")
     with scratch(store.spark) as keep:
         lifts = keep(cancellation_lifts(training, base_rate))
-        amounts = keep(training.groupBy("market").agg(*named(usual_log_amount="avg(log_amount)")))
+        amounts = keep(training.groupBy("market").agg(usual_amount))
         model_name = None
         if 0 < cancelled < total:
-            examples = with_features(training, lifts, amounts)
-            examples = keep(examples.selectExpr("features", "double(cancelled) AS label"))
+            label = F.col("cancelled").cast("double").alias("label")
+            examples = keep(with_features(training, lifts, amounts).select("features", label))
             folder = store.root.fresh("cancellation_model")
             LogisticRegression(regParam=1e-3, tol=1e-4).fit(examples).save(folder.path)
             model_name = folder.name
@@ -110,27 +108,25 @@ def train(store: Store, orders: DataFrame) -> None:
 
 def score(store: Store, orders: DataFrame) -> DataFrame:
     """Each order's ``risk`` by the saved model; the base rate if training saw only one outcome."""
-    described = describe_orders(orders)
-    if store.notes["cancellation_model"] is None:
-        risk = f"{store.notes['cancellation_base_rate']!r}D AS risk"
-        return described.selectExpr("order_id", "cancelled", risk)
-    model = LogisticRegressionModel.load((store.root / store.notes["cancellation_model"]).path)
-    features = with_features(described, store.read("cancellation_lifts"), store.read("usual_amounts"))
-    return (
-        model.transform(features)
-        .withColumn("chances", vector_to_array("probability"))
-        .selectExpr("order_id", "cancelled", "round(chances[1], 9) AS risk")
-    )
+    rows = describe_orders(orders, fold=F.lit(FOLDS))
+    risk = F.lit(store.notes["cancellation_base_rate"])
+    if model_name := store.notes["cancellation_model"]:
+        model = LogisticRegressionModel.load((store.root / model_name).path)
+        lifts, amounts = store.read("cancellation_lifts"), store.read("usual_amounts")
+        rows = model.transform(with_features(rows, lifts, amounts))
+        risk = F.round(vector_to_array("probability")[1], 9)
+    return rows.select("order_id", "cancelled", risk.alias("risk"))
 
 
 def area_under_curve(scores: DataFrame) -> float | None:
     """The chance that a cancelled order has a greater risk than another, from a fine histogram."""
-    kept_below = "sum(kept) OVER (ORDER BY step) - kept / 2"
+    kept_below = F.sum("kept").over(Window.orderBy("step")) - F.col("kept") / 2
+    pairs = F.sum("lost").cast("double") * F.sum("kept")
     return (
-        scores.groupBy(*named(step=f"floor(risk * {_RISK_STEPS})"))
-        .agg(*named(lost="count_if(cancelled)", kept="count_if(NOT cancelled)"))
-        .withColumns(computed(kept_below=kept_below))
-        .selectExpr("try_divide(sum(lost * kept_below), double(sum(lost)) * sum(kept))")
+        scores.groupBy(F.floor(F.col("risk") * _RISK_STEPS).alias("step"))
+        .agg(F.count_if("cancelled").alias("lost"), F.count_if(~F.col("cancelled")).alias("kept"))
+        .withColumn("ranked_right", F.col("lost") * kept_below)
+        .select(F.try_divide(F.sum("ranked_right"), pairs))
         .first()[0]
     )
 
@@ -147,8 +143,9 @@ def cancellation_risk(
     """
     store = Store(spark, out_dir)
     orders = read_table(spark, data_dir, "stored_orders")
-    train(store, orders.where(f"date_created < {literal(cutoff)}"))
-    store.publish({"cancellation_risks": score(store, orders.where(f"date_created >= {literal(cutoff)}"))})
+    is_early = F.col("date_created") < time_literal(cutoff)
+    train(store, orders.where(is_early))
+    store.publish({"cancellation_risks": score(store, orders.where(~is_early))})
     risks = store.read("cancellation_risks")
     area = area_under_curve(risks)
     store.publish({}, cancellation_auc=area)

@@ -11,14 +11,13 @@ from datetime import date
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from salesflow.functions.expressions import computed, literal, named
-from salesflow.plans.sales.basics import read_sales
+from salesflow.plans.sales.basics import WEEK_DAYS, read_sales
 from salesflow.sources.store import Store
 
 logger = logging.getLogger(__name__)
 
-WEEK_DAYS = 7
 TREND_WEEKS = 12
 SHARE_HALF_LIFE_DAYS = 60
 
@@ -43,48 +42,44 @@ def forecast_sales(sales: DataFrame, cutoff: date, horizon_days: int) -> DataFra
     """
     if horizon_days < 1:
         raise ValueError("the horizon must be at least one day")
-    history_days = TREND_WEEKS * WEEK_DAYS
-    dated = sales.withColumns(computed(ahead=f"datediff(day, {literal(cutoff)})")).withColumns(
-        computed(weight=f"IF(ahead < 0, power(2, ahead / {SHARE_HALF_LIFE_DAYS}), NULL)")
-    )
-    # All older days share one row, so this is a fixed number of rows.
-    market = (
-        dated.where("ahead < 0")
-        .groupBy(*named(ahead=f"greatest(ahead, {-history_days - 1})"))
-        .agg(*named(sales="count(*)", weight="sum(weight)"))
-        .collect()
+    ahead, counts = F.col("ahead"), F.col("counts")
+    dated = sales.withColumn("ahead", F.datediff("day", F.lit(cutoff))).withColumn(
+        "weight", F.when(ahead < 0, F.pow(2, ahead / SHARE_HALF_LIFE_DAYS))
     )
-    history = np.zeros(history_days + 1)
-    history[[day.ahead for day in market]] = [day.sales for day in market]
-    per_weight = market_forecast(history[1:], horizon_days) / (sum(day.weight for day in market) or 1)
-
-    rates = ", ".join(f"{float(rate)!r}D" for rate in per_weight)
-    nearby = f"FILTER (WHERE ahead >= {-WEEK_DAYS})"
+    rates = F.lit(_sales_per_weight(dated, horizon_days))
+    by_day = F.map_from_entries(F.collect_list(F.struct("ahead", "sales")))
     return (
-        dated.where(f"ahead < {horizon_days}")
-        .groupBy("seller_id", *named(ahead=f"greatest(ahead, {-WEEK_DAYS - 1})"))
-        .agg(*named(sales="count(*)", weight="sum(weight)"))
+        _daily_totals(dated.where(ahead < horizon_days), WEEK_DAYS, "seller_id")
         .groupBy("seller_id")
-        .agg(
-            *named(
-                weight="sum(weight)",
-                counts=f"map_from_entries(collect_list(struct(ahead, sales)) {nearby})",
-            )
-        )
+        .agg(F.sum("weight").alias("weight"), by_day.alias("counts"))
         .where("weight IS NOT NULL")
-        .selectExpr("*", f"posexplode(array({rates})) AS (ahead, rate)")
+        .select("*", F.posexplode(rates).alias("ahead", "rate"))
         .select(
             "seller_id",
-            *named(
-                day=f"date_add({literal(cutoff)}, ahead)",
-                actual="coalesce(counts[ahead], 0)",
-                forecast="round(weight * rate, 6)",
-                last_week=f"coalesce(counts[pmod(ahead, {WEEK_DAYS}) - {WEEK_DAYS}], 0)",
-            ),
+            F.date_add(F.lit(cutoff), ahead).alias("day"),
+            F.zeroifnull(counts[ahead]).alias("actual"),
+            F.round(F.col("weight") * F.col("rate"), 6).alias("forecast"),
+            F.zeroifnull(counts[ahead % WEEK_DAYS - WEEK_DAYS]).alias("last_week"),
         )
     )
 
 
+def _sales_per_weight(dated: DataFrame, horizon_days: int) -> list[float]:
+    """For each day ahead, the market's forecast divided by the weight of all earlier sales."""
+    history_days = TREND_WEEKS * WEEK_DAYS
+    market = _daily_totals(dated.where("ahead < 0"), history_days).collect()
+    history = np.zeros(history_days + 1)
+    history[[day.ahead for day in market]] = [day.sales for day in market]
+    total_weight = sum(day.weight for day in market) or 1
+    return (market_forecast(history[1:], horizon_days) / total_weight).tolist()
+
+
+def _daily_totals(dated: DataFrame, days_back: int, *key: str) -> DataFrame:
+    """Sales and weight by day. All older days share one row, which bounds the rows of a key."""
+    day = F.greatest("ahead", F.lit(-days_back - 1)).alias("ahead")
+    return dated.groupBy(*key, day).agg(F.count("*").alias("sales"), F.sum("weight").alias("weight"))
+
+
 def seller_demand_forecast(
     spark: SparkSession,
     data_dir: str,
@@ -98,10 +93,10 @@ def seller_demand_forecast(
     saying 0, and of repeating the last week.
     """
     store = Store(spark, out_dir)
-    store.publish({"demand_forecast": forecast_sales(read_sales(spark, data_dir), cutoff, horizon_days)})
-    forecast = store.read("demand_forecast")
-    guesses = {"forecast": "forecast", "always_zero": "0", "last_week": "last_week"}
-    errors = {name: f"avg(power(actual - {guess}, 2))" for name, guess in guesses.items()}
-    store.publish({}, forecast_errors=forecast.select(*named(**errors)).first().asDict())
+    forecast = forecast_sales(read_sales(spark, data_dir), cutoff, horizon_days)
+    forecast = store.publish({"demand_forecast": forecast}).read("demand_forecast")
+    guesses = {"forecast": F.col("forecast"), "always_zero": 0, "last_week": F.col("last_week")}
+    errors = (F.avg((F.col("actual") - guess) ** 2).alias(name) for name, guess in guesses.items())
+    store.publish({}, forecast_errors=forecast.select(*errors).first().asDict())
     logger.info("mean squared errors: %s", store.notes["forecast_errors"])
     return forecast.drop("last_week")

@@ -7,9 +7,9 @@ from datetime import date
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from salesflow.functions.expressions import computed, literal, named
 from salesflow.plans.sales.basics import read_sales
 from salesflow.sources.folders import materialize, scratch
 
@@ -25,54 +25,58 @@ MAX_STARTS = 6
 
 def buyer_measures(sales: DataFrame, today: date) -> DataFrame:
     """One row per buyer. ``spend`` counts in mean orders of each currency, so that it adds up."""
-    purchases = sales.where("buyer_id IS NOT NULL").selectExpr(
-        "buyer_id", "day", "struct(currency_id) AS market", "IF(total_amount > 0, total_amount, NULL) paid"
+    paid = F.when(F.col("total_amount") > 0, F.col("total_amount").cast("double"))
+    purchases = sales.where("buyer_id IS NOT NULL").select(
+        "buyer_id", "day", F.struct("currency_id").alias("market"), paid.alias("paid")
     )
-    means = materialize(purchases.groupBy("market").agg(*named(mean="avg(double(paid))")))
+    means = materialize(purchases.groupBy("market").agg(F.avg("paid").alias("mean")))
     return (
         purchases.join(means, "market")
         .groupBy("buyer_id")
         .agg(
-            *named(
-                recency_days=f"greatest(datediff({literal(today)}, max(day)), 0)",
-                sale_count="count(*)",
-                spend="coalesce(sum(paid / mean), 0)",
-            )
+            F.greatest(F.datediff(F.lit(today), F.max("day")), F.lit(0)).alias("recency_days"),
+            F.count("*").alias("sale_count"),
+            F.zeroifnull(F.sum(F.col("paid") / F.col("mean"))).alias("spend"),
         )
     )
 
 
 def with_segments(buyers: DataFrame, segments: int) -> DataFrame:
     """Add the ``segment`` that k-means finds in the standardised logarithms of the measures."""
-    described = (f"struct(avg({x}), stddev_pop({x}), max({x}) - min({x}))" for x in map(_log, MEASURES))
-    scales = buyers.selectExpr(*described).first()
-    varying = [(_log(name), *scale) for name, scale in zip(MEASURES, scales) if scale[2]]
-    if not varying:
-        return buyers.withColumns(computed(segment="0"))
-    axes = [f"(({x} - {mean!r}D) / {deviation!r}D)" for x, mean, deviation, _ in varying]
-    cell = ", ".join(f"floor({x} * {GRID_STEPS} / {width!r}D)" for x, _, _, width in varying)
-    cells = buyers.groupBy(*named(cell=f"struct({cell})")).agg(
-        *named(weight="count(*)", features=f"array({', '.join(f'avg({axis})' for axis in axes)})")
-    )
-    distances = ", ".join(
-        " + ".join(f"power({axis} - {value!r}D, 2)" for axis, value in zip(axes, centre))
-        for centre in _centres(cells, segments, total_spread=len(axes) * buyers.count())
+    axes, steps = _axes(buyers)
+    if not axes:
+        return buyers.withColumn("segment", F.lit(0))
+    cells = buyers.groupBy(F.struct(*steps).alias("cell")).agg(
+        F.count("*").alias("weight"), array_to_vector(F.array(*map(F.avg, axes))).alias("features")
     )
+    centres = _centres(cells, segments, total_spread=len(axes) * buyers.count())
+    distances = (sum((axis - at) ** 2 for axis, at in zip(axes, centre)) for centre in centres)
+    nearest = F.array_position("distances", F.array_min("distances")) - 1
     return (
-        buyers.withColumns(computed(distances=f"array({distances})"))
-        .withColumns(computed(segment="int(array_position(distances, array_min(distances))) - 1"))
+        buyers.withColumn("distances", F.array(*distances))
+        .withColumn("segment", nearest.cast("int"))
         .drop("distances")
     )
 
 
-def _log(measure: str) -> str:
-    return f"log1p({measure})"
+def _axes(buyers: DataFrame) -> tuple[list[Column], list[Column]]:
+    """For each measure that varies, a buyer's standardised value and its step on the grid."""
+    logs = [F.log1p(name) for name in MEASURES]
+    scales = buyers.select(
+        *(F.struct(F.avg(log), F.stddev_pop(log), F.max(log) - F.min(log)) for log in logs)
+    ).first()
+    axes, steps = [], []
+    for log, (mean, deviation, width) in zip(logs, scales):
+        if width:
+            axes.append((log - mean) / deviation)
+            steps.append(F.floor(log * GRID_STEPS / width))
+    return axes, steps
 
 
 def _centres(cells: DataFrame, segments: int, total_spread: float) -> list[list[float]]:
     attempts = []
     with scratch(cells.sparkSession) as keep:
-        cells = cells.withColumn("features", array_to_vector("features"))
+        # The grid bounds the cells. In one sorted partition, a seed means the same on any cluster.
         cells = keep(cells.repartition(1).sortWithinPartitions("cell"))
         for seed in range(MAX_STARTS):
             model = KMeans(k=segments, weightCol="weight", seed=seed, tol=0.01).fit(cells)

@@ -3,59 +3,46 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from salesflow.functions import payload
-from salesflow.functions.compact import compact_elements
-from salesflow.functions.expressions import classify, computed, named
-from salesflow.operators.nested import explode_list, with_computed_once
-from salesflow.operators.upsert import last_per_key
-from salesflow.plans.orders.records import (
-    PAGE_TOTAL,
-    RECORD_ORDER,
-    parse_records,
-    valid,
-    with_answer,
-)
+from salesflow.functions.payload import parse_value
+from salesflow.operators.groups import last_per_key
+from salesflow.operators.json_text import JsonObject
+from salesflow.plans.orders.pages import page_total, with_answer
+from salesflow.plans.orders.records import RECORD_ORDER, explode_records, read_records, valid
 from salesflow.sources.landing import land_json, read_landed_json
 from salesflow.sources.store import Store
 from salesflow.sources.tables import read_for_parsing
 
+_RECORD_ID = JsonObject(source="raw_json", name="record", numbers=("id",))
+
 
 def raw_records(pages: DataFrame) -> DataFrame:
     """One row per record, valid or not, with its JSON and its place in the whole search result."""
-    answered = with_answer(pages).withColumns(computed(total=f"coalesce({PAGE_TOTAL}, 0)"))
-    records = explode_list(
-        answered, "pos", record="answer.results", raw_json=compact_elements("body", "results")
-    )
-    return records.withColumns(computed(fields=payload.read("record", payload.shape("id")))).select(
+    totalled = with_answer(pages).withColumn("total", F.coalesce(page_total(), F.lit(0)))
+    return _RECORD_ID.parse(explode_records(totalled), checked=True).select(
         "page_id",
         "pos",
         "run_id",
         "seller_id",
         "fetched_at",
-        *named(
-            seq="try_add(page_offset, pos)",
-            total="total",
-            order_id=payload.as_integer("fields.id"),
-            record_json="IF(fields IS NULL, to_json(record), raw_json)",
-        ),
+        F.try_add("page_offset", "pos").alias("seq"),
+        "total",
+        _RECORD_ID.integer("id").alias("order_id"),
+        F.col("raw_json").alias("record_json"),
     )
 
 
 def rejected_pages(pages: DataFrame) -> DataFrame:
     """The pages that cannot hold records, each once and with the reason."""
-    reason = classify(
-        ("no_answer", "http_status IS NULL"),
-        ("error_status", "http_status != 200"),
-        ("unparsable", "document IS NULL"),
-        ("no_results_list", f"{payload.member('document', 'results', 'ARRAY<BOOLEAN>')} IS NULL"),
-    )
-    return (
-        with_computed_once(pages, document=payload.parse("body"))
-        .select(*pages.columns, *named(reason=reason))
-        .where("reason IS NOT NULL")
-        .distinct()
+    reason = (
+        F.when(F.isnull("http_status"), "no_answer")
+        .when(F.col("http_status") != 200, "error_status")
+        .when(F.isnull(parse_value("body")), "unparsable")
+        .otherwise("no_results_list")
     )
+    useless = with_answer(pages).where("answer.results IS NULL").select(*pages.columns)
+    return useless.distinct().withColumn("reason", reason)
 
 
 def order_page_scan(
@@ -81,6 +68,5 @@ def order_page_scan(
 
 def raw_json_compact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each order's latest payload as compact JSON, with member order and Unicode kept."""
-    records = valid(parse_records(read_for_parsing(spark, data_dir, "order_pages"), raw=True))
-    payloads = records.selectExpr("order_id", *RECORD_ORDER, "raw_json")
+    payloads = valid(read_records(spark, data_dir)).select("order_id", *RECORD_ORDER, "raw_json")
     return last_per_key(payloads, ["order_id"], RECORD_ORDER).drop("fetched_at")

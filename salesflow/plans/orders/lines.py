@@ -1,107 +1,100 @@
-"""From orders to typed lines, and back-filling the lines of records that came without any.
+"""From orders to typed lines.
 
 A *line* is an element of an order's ``order_items`` list that names a listing. It is *sound*
-unless its variation id is unreadable. A record whose ``order_items`` is empty takes its lines from
-its *detail*: the last answer with status 200 that its own run got when asking for that order.
+unless its variation id is unreadable.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import cache
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from salesflow.functions import payload
-from salesflow.functions.compact import compact_elements
-from salesflow.functions.expressions import classify, computed, holds, named
-from salesflow.functions.payload import as_integer, as_text, first_filled, is_empty, shape, texts
-from salesflow.functions.text import to_decimal
-from salesflow.operators.nested import explode_list, with_computed_once
-from salesflow.operators.upsert import last_per_key
-from salesflow.plans.orders.records import RECORD_ORDER, parse_records, valid
-from salesflow.sources.folders import scratch
+from salesflow.operators.json_text import JsonObject, explode_json_list
+from salesflow.operators.nested import with_computed_once
+from salesflow.plans.orders.records import read_records, valid
+from salesflow.schemas import LINE_KEY
 from salesflow.sources.store import Store
-from salesflow.sources.tables import read_for_parsing, read_log, read_table
 
-LINE_KEY = ("order_id", "item_id", "variation_id")
+# The members from which a line's fields are read, each in order of preference.
+LISTING_MEMBERS = ("item.id", "item_id")
+VARIATION_MEMBERS = ("item.variation_id", "variation_id")
+TITLE_MEMBERS = ("item.title", "title")
+SKU_MEMBERS = ("item.seller_sku", "item.sku", "seller_sku", "sku")
 PRICE_FIELDS = ("unit_price", "full_unit_price", "sale_fee")
+
 LINE_COLUMNS = (*LINE_KEY, "title", "sku", "quantity", "currency_id", *PRICE_FIELDS)
-CALL_KEY = ["run_id", "order_id"]
-
-_ITEMS = payload.member("record", "order_items")
-_ELEMENTS = payload.member("record", "order_items", payload.LIST)
-# Casting to booleans is the cheapest way to count the elements.
-_HAS_ELEMENTS = holds(f"array_size({payload.member('record', 'order_items', 'ARRAY<BOOLEAN>')}) > 0")
-LACKS_ITEMS = f"(NOT {_HAS_ELEMENTS} AND {is_empty(_ITEMS)})"
-
-# These members may stand in an element's ``item`` or, failing that, in the element itself.
-_LISTING_MEMBERS = ("variation_id", "title", "seller_sku", "sku")
-_LINE_SHAPE = shape(
-    "item_id",
-    "quantity",
-    "currency_id",
-    *_LISTING_MEMBERS,
-    **texts(*PRICE_FIELDS),
-    item=shape("id", *_LISTING_MEMBERS),
+LINE_PLACE = ("page_id", "pos", "line_pos")
+
+LINE = JsonObject(
+    source="raw_json",
+    name="line",
+    texts=(*LISTING_MEMBERS, *TITLE_MEMBERS, *SKU_MEMBERS, "currency_id"),
+    numbers=(*VARIATION_MEMBERS, "quantity", *PRICE_FIELDS),
 )
-_LISTING = first_filled("line.item.id", "line.item_id", "NULL")
-_VARIATION = first_filled("line.item.variation_id", "line.variation_id")
 
+_LINE_KEYS_SCHEMA = """struct<order_items: array<struct<
+    item: struct<id: variant, variation_id: variant>, item_id: variant, variation_id: variant>>>"""
 
-def explode_lines(orders: DataFrame, *, text: str | None = None) -> DataFrame:
-    """One row per element of the parsed ``record``'s items, or one with a null ``line_pos``.
 
-    ``reason`` is null for a sound line and says what else the row is; ``element_json`` then has
-    what was there. ``text`` names a column with the order's JSON, from which each element gets its
-    ``raw_json``.
+def explode_lines(orders: DataFrame) -> DataFrame:
+    """One row per item element in each order's ``raw_json``, or one with a null ``line_pos``.
+
+    ``raw_json`` becomes the element's, and ``currency_id`` too unless the element has none.
+    ``reason`` is null for a sound line and otherwise says what the row is instead.
     """
-    order_level = with_computed_once(
-        orders,
-        order_currency=payload.member("record", "currency_id", payload.TEXT),
-        instead_of_list=f"IF({_HAS_ELEMENTS}, NULL, {_ITEMS})",
-    )
-    lists = {"element": _ELEMENTS}
-    if text:
-        lists["raw_json"] = compact_elements(text, "order_items")
-    sku = first_filled("line.item.seller_sku", "line.item.sku", "line.seller_sku", "line.sku")
-    currency = f"IF({is_empty('line.currency_id')}, order_currency, {as_text('line.currency_id')})"
-    reason = classify(
-        ("no_items", f"line_pos IS NULL AND {is_empty('instead_of_list')}"),
-        ("not_list", "line_pos IS NULL"),
-        ("not_object", "line IS NULL"),
-        ("no_item_id", "item_id IS NULL"),
-        ("bad_variation", payload.is_lost("variation", "variation_id")),
+    drafts = "item_drafts" if "item_drafts" in orders.columns else None
+    elements = explode_json_list(
+        orders, "raw_json", "order_items", "line_pos", keep_empty=True, drafts=drafts
     )
     return (
-        explode_list(order_level, "line_pos", keep_empty=True, **lists)
-        .transform(with_computed_once, line=payload.read("element", _LINE_SHAPE))
-        .withColumns(computed(variation=_VARIATION))
-        .transform(
-            with_computed_once, item_id=as_text(_LISTING), variation_id=as_integer("variation")
-        )
-        .withColumns(computed(reason=reason))
-        .withColumns(
-            computed(
-                title=as_text(first_filled("line.item.title", "line.title")),
-                sku=as_text(sku),
-                quantity=f"coalesce({as_integer('line.quantity')}, 0)",
-                currency_id=currency,
-                **{name: to_decimal(f"line.{name}") for name in PRICE_FIELDS},
-                element_json="nvl2(reason, to_json(coalesce(element, instead_of_list)), NULL)",
-            )
-        )
+        LINE.parse(elements, checked=True)
+        .transform(with_computed_once, **_key_columns())
+        .withColumns(_other_columns())
+    )
+
+
+# Columns are built by many calls into the JVM, which a stream would repeat for each batch.
+@cache
+def _key_columns() -> dict[str, Column]:
+    return {
+        "item_id": F.when(F.isnotnull("line_pos"), LINE.filled(*LISTING_MEMBERS)),
+        "variation_id": LINE.integer(*VARIATION_MEMBERS),
+    }
+
+
+@cache
+def _other_columns() -> dict[str, Column]:
+    no_element = F.when(payload.is_empty_json("raw_json"), "no_items").otherwise("not_list")
+    reason = (
+        F.when(F.isnull("line_pos"), no_element)
+        .when(F.isnull(LINE.name), "not_object")
+        .when(F.isnull("item_id"), "no_item_id")
+        .when(payload.is_lost(LINE.value(*VARIATION_MEMBERS), "variation_id"), "bad_variation")
     )
+    return {
+        "title": LINE.text(*TITLE_MEMBERS),
+        "sku": LINE.text(*SKU_MEMBERS),
+        "quantity": F.coalesce(LINE.integer("quantity"), F.lit(0)),
+        "currency_id": F.coalesce(LINE.filled("currency_id"), "currency_id"),
+        **{name: LINE.amount(name) for name in PRICE_FIELDS},
+        "reason": reason,
+    }
 
 
-def lines_in_text(orders: DataFrame, text: str, *, raw: bool = False) -> DataFrame:
-    """``explode_lines`` for orders that are at hand as JSON in column ``text``."""
-    parsed = orders.withColumns(computed(record=payload.parse(text)))
-    return explode_lines(parsed, text=text if raw else None)
+def sound_line_count(order_json: str) -> Column:
+    """The number of sound lines in an order, for where exploded rows cannot be grouped again."""
 
+    def is_sound(line: Column) -> Column:
+        listing = payload.first_filled(line["item"]["id"], line["item_id"])
+        variation = payload.first_filled(line["item"]["variation_id"], line["variation_id"])
+        is_unreadable = payload.is_lost(variation, payload.as_integer(variation))
+        return ~payload.is_empty(listing) & ~is_unreadable
 
-def sound_line_count(text: str) -> str:
-    """The number of sound lines in an order's JSON, for where rows cannot be grouped again."""
-    lines = payload.parse(text, shape(order_items=f"ARRAY<{_LINE_SHAPE}>")) + ".order_items"
-    is_sound = f"{_LISTING} IS NOT NULL AND NOT {payload.is_lost(_VARIATION, as_integer(_VARIATION))}"
-    return f"bigint(coalesce(array_size(filter({lines}, line -> {is_sound})), 0))"
+    lines = payload.parse(order_json, _LINE_KEYS_SCHEMA)["order_items"]
+    return F.coalesce(F.array_size(F.filter(lines, is_sound)), F.lit(0)).cast("bigint")
 
 
 def sound(lines: DataFrame) -> DataFrame:
@@ -110,99 +103,29 @@ def sound(lines: DataFrame) -> DataFrame:
 
 
 def rejected_lines(lines: DataFrame, *more_columns: str) -> DataFrame:
-    """Quarantine rows for skipped elements, each once; ``line_pos`` is -1 where there is no list."""
-    place = ("page_id", "pos", "coalesce(line_pos, -1) AS line_pos", *more_columns)
+    """Quarantine rows for skipped elements, each once; ``line_pos`` is -1 for what is no list."""
     return (
         lines.where("reason != 'no_items'")
-        .selectExpr(*place, "order_id", "item_id", "reason", "element_json")
+        .withColumnRenamed("raw_json", "element_json")
+        .select(*LINE_PLACE, *more_columns, "order_id", "item_id", "reason", "element_json")
+        .fillna({"line_pos": -1})
         .distinct()
     )
 
 
-def detail_calls(details: DataFrame) -> DataFrame:
-    """Per run and order: the ``last_status``, and id and body of the last answer with status 200."""
-    log_order = "struct(fetched_at, detail_id)"
-    answered = f"max_by(struct(detail_id, body), {log_order}) FILTER (WHERE http_status = 200)"
-    return (
-        details.groupBy(*CALL_KEY)
-        .agg(*named(last_status=f"max_by(http_status, {log_order})", answered=answered))
-        .selectExpr(*CALL_KEY, "last_status", "answered.detail_id", "answered.body")
-    )
-
-
-def with_details(needy_records: DataFrame, details: DataFrame) -> DataFrame:
-    """Give records that lack items the ``detail_id`` and ``body`` that their run got for them.
-
-    Of the records that share a detail only the last is kept, since its lines would overwrite the
-    others' anyway. That makes the join one to one, however often an order was repeated.
-    """
-    needy = last_per_key(needy_records.selectExpr(*CALL_KEY, *RECORD_ORDER), CALL_KEY, RECORD_ORDER)
-    return needy.join(detail_calls(details), CALL_KEY)
-
-
-def own_lines(pages: DataFrame) -> DataFrame:
-    """The sound lines that the valid records of the pages brought themselves."""
-    return sound(explode_lines(valid(parse_records(pages))))
+def read_own_lines(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """Place and columns of the sound lines that valid records brought themselves, each once."""
+    lines = sound(explode_lines(valid(read_records(spark, data_dir))))
+    return lines.select(*LINE_PLACE, *columns).distinct()
 
 
 def order_items_explode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn each valid record's own item list into typed lines, skipping junk between them."""
-    lines = own_lines(read_log(spark, data_dir, "order_pages"))
-    return lines.selectExpr("page_id", "pos", "line_pos", *LINE_COLUMNS)
+    return read_own_lines(spark, data_dir, *LINE_COLUMNS)
 
 
 def item_rejects(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep the item elements that the load skips or cannot convert, each with its reason."""
-    records = valid(parse_records(read_for_parsing(spark, data_dir, "order_pages")))
-    rejects = rejected_lines(explode_lines(records))
-    store = Store(spark, out_dir).publish({"rejected_elements": rejects})
+    elements = explode_lines(valid(read_records(spark, data_dir)))
+    store = Store(spark, out_dir).publish({"rejected_elements": rejected_lines(elements)})
     return store.read("rejected_elements").drop("element_json")
-
-
-def detail_backfill(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Match the records that came without items to their details, and say how each one fared.
-
-    The store also gets the lines found, once per detail, and the orders worth asking for again.
-    """
-    records = valid(parse_records(read_for_parsing(spark, data_dir, "order_pages")))
-    calls = detail_calls(read_table(spark, data_dir, "order_details"))
-    is_detail = holds(f"size({payload.parse('body', payload.OBJECT)}) > 0")
-    calls = calls.withColumns(computed(detail_id=f"IF({is_detail}, detail_id, NULL)"))
-    elements = lines_in_text(calls, "body").selectExpr(
-        "run_id", "detail_id", "line_pos", *LINE_COLUMNS, "last_status", "reason"
-    )
-    outcome = classify(
-        ("filled", "line_count > 0"),
-        ("no_lines", "detail_id IS NOT NULL"),
-        ("not_asked", "line_count IS NULL"),
-        ("not_found", "last_status = 404"),
-        otherwise="failed",
-    )
-    store = Store(spark, out_dir)
-    with scratch(spark) as keep:
-        needy = keep(records.where(LACKS_ITEMS).selectExpr("page_id", "pos", *CALL_KEY).distinct())
-        elements = keep(elements)
-        answers = elements.groupBy(*CALL_KEY, "detail_id", "last_status").agg(
-            *named(
-                line_count="count_if(reason IS NULL)",
-                units="try_sum(quantity) FILTER (WHERE reason IS NULL)",
-            )
-        )
-        outcomes = keep(
-            needy.join(answers, CALL_KEY, "left").select(
-                *needy.columns,
-                *named(outcome=outcome),
-                "detail_id",
-                *named(line_count="coalesce(line_count, 0)", units="coalesce(units, 0)"),
-            )
-        )
-        found = sound(elements).join(needy.select(CALL_KEY).distinct(), CALL_KEY, "semi")
-        open_calls = outcomes.where("outcome IN ('not_asked', 'failed')")
-        store.publish(
-            {
-                "backfill_outcomes": outcomes,
-                "backfilled_lines": found.drop("last_status", "reason"),
-                "details_to_ask": open_calls.select(*CALL_KEY, "outcome").distinct(),
-            }
-        )
-    return store.read("backfill_outcomes")

@@ -3,99 +3,101 @@
 A *record* is any element of the ``results`` list of a page that was answered with status 200. It
 is *valid* if it has an id and none of its four ids is unreadable. Nothing else rejects a record:
 an unreadable amount or time is null.
+
+Pages that landed twice are parsed twice, where they lie. Their records are dropped afterwards,
+which shuffles a few typed columns instead of every page's text.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import cache
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from salesflow.functions import payload
-from salesflow.functions.compact import compact_elements
-from salesflow.functions.expressions import classify, computed
-from salesflow.functions.payload import as_integer, as_string, is_lost, shape, texts
-from salesflow.functions.text import to_decimal
-from salesflow.functions.times import to_time
-from salesflow.operators.nested import explode_list, with_computed_once
+from salesflow.functions.payload import is_empty, is_lost
+from salesflow.operators.json_text import JsonObject, explode_json_list
+from salesflow.operators.nested import with_computed_once
+from salesflow.plans.orders.pages import PAGE_ORDER, answered_body
+from salesflow.schemas import ORDER_KEY, PARTY_COLUMNS
 from salesflow.sources.store import Store
-from salesflow.sources.tables import read_for_parsing, read_log
-
-# Each id column with the value that it is read from.
-ID_SOURCES = {
-    "order_id": "fields.id",
-    "pack_id": "pack",
-    "buyer_id": "fields.buyer.id",
-    "shipping_id": "fields.shipping.id",
+from salesflow.sources.tables import read_for_parsing
+
+# Each id column with the members that it is read from, in order of preference.
+ID_MEMBERS = {
+    "order_id": ("id",),
+    "pack_id": ("pack_id", "packId"),
+    "buyer_id": ("buyer.id",),
+    "shipping_id": ("shipping.id",),
 }
 TEXT_FIELDS = ("status", "status_detail", "order_type", "currency_id")
 AMOUNT_FIELDS = ("total_amount", "paid_amount")
 TIME_FIELDS = ("date_created", "date_closed", "last_updated")
 
-# An order's parties are set when it is first stored; its state follows every later record.
-PARTY_COLUMNS = ("seller_id", "pack_id", "buyer_id", "shipping_id")
+# The columns that every later record of an order overwrites.
 STATE_COLUMNS = (*TEXT_FIELDS, *AMOUNT_FIELDS, *TIME_FIELDS)
-RECORD_ORDER = ("fetched_at", "page_id", "pos")
-
-PAGE_TOTAL = as_integer("answer.paging.total")
-
-_PAGE_SHAPE = shape(results=payload.LIST, paging=shape("total"))
-_ORDER_SHAPE = shape(
-    "id",
-    "pack_id",
-    "packId",
-    *TIME_FIELDS,
-    **texts(*TEXT_FIELDS, *AMOUNT_FIELDS),
-    buyer=shape("id"),
-    shipping=shape("id"),
+ORDER_COLUMNS = (*ORDER_KEY, *PARTY_COLUMNS, *STATE_COLUMNS)
+RECORD_ORDER = (*PAGE_ORDER, "pos")
+
+ORDER = JsonObject(
+    source="raw_json",
+    name="record",
+    texts=(*TEXT_FIELDS, *TIME_FIELDS),
+    numbers=(*(path for paths in ID_MEMBERS.values() for path in paths), *AMOUNT_FIELDS),
+    lists=("order_items",),
 )
 
 
-def with_answer(pages: DataFrame) -> DataFrame:
-    """Add ``answer``, the parsed body. It is null unless the status is 200 and the body an object."""
-    return pages.withColumns(
-        computed(answer=payload.parse("IF(http_status = 200, body, NULL)", _PAGE_SHAPE))
-    )
+def explode_records(pages: DataFrame, keep_empty: bool = False) -> DataFrame:
+    """One row per record, with its page's columns, its place ``pos`` and its ``raw_json``.
+
+    ``keep_empty`` gives a page without records one row whose ``pos`` is null.
+    """
+    answered = pages.withColumn("body", answered_body())
+    return explode_json_list(answered, "body", "results", "pos", keep_empty)
 
 
 def with_order_fields(records: DataFrame) -> DataFrame:
-    """Add the typed fields of the parsed ``record``, and the ``reason`` if it is not valid."""
-    ids = {name: as_integer(source) for name, source in ID_SOURCES.items()}
-    reason = classify(
-        ("not_object", "fields IS NULL"),
-        ("missing_id", payload.is_null("fields.id")),
-        ("bad_id", "order_id IS NULL"),
-        *((f"bad_{name}", is_lost(ID_SOURCES[name], name)) for name in PARTY_COLUMNS[1:]),
-    )
-    state = (
-        {name: f"fields.{name}" for name in TEXT_FIELDS}
-        | {name: to_decimal(f"fields.{name}") for name in AMOUNT_FIELDS}
-        | {name: to_time(name) for name in TIME_FIELDS}
-    )
-    return (
-        records.transform(with_computed_once, fields=payload.read("record", _ORDER_SHAPE))
-        .withColumns(computed(pack=payload.first_filled("fields.pack_id", "fields.packId")))
-        .transform(with_computed_once, **ids)
-        .withColumns(computed(**{name: as_string(f"fields.{name}") for name in TIME_FIELDS}))
-        .withColumns(computed(**state, reason=reason))
-    )
+    """Add the typed fields of a parsed ``ORDER``, ``lacks_items`` and any ``reason`` to skip it."""
+    return with_computed_once(records, **_id_columns()).withColumns(_other_columns())
 
 
-def parse_records(pages: DataFrame, *, raw: bool = False, keep_empty: bool = False) -> DataFrame:
-    """One row per record, valid or not, with its page's columns and its place there as ``pos``.
+# Columns are built by many calls into the JVM, which a stream would repeat for each batch.
+@cache
+def _id_columns() -> dict[str, Column]:
+    return {name: ORDER.integer(*paths) for name, paths in ID_MEMBERS.items()}
 
-    A record without a readable ``date_created`` gets the time at which its page was fetched, and a
-    rejected one keeps its ``record_json``. ``raw`` adds the archive copy ``raw_json``.
-    ``keep_empty`` gives a page without records one row whose ``pos`` is null.
+
+@cache
+def _other_columns() -> dict[str, Column]:
+    reason = (
+        F.when(F.isnull(ORDER.name), "not_object")
+        .when(ORDER.is_null("id"), "missing_id")
+        .when(F.isnull("order_id"), "bad_id")
+    )
+    for name in ("pack_id", "buyer_id", "shipping_id"):
+        reason = reason.when(is_lost(ORDER.value(*ID_MEMBERS[name]), name), f"bad_{name}")
+    has_elements = F.array_size("record.order_items") > 0
+    return {
+        **{name: ORDER.text(name) for name in TEXT_FIELDS},
+        **{name: ORDER.amount(name) for name in AMOUNT_FIELDS},
+        **{name: ORDER.time(name) for name in TIME_FIELDS},
+        "lacks_items": F.when(has_elements, False).otherwise(is_empty(ORDER.look_up("order_items"))),
+        "reason": reason,
+    }
+
+
+def parse_records(pages: DataFrame, keep_empty: bool = False) -> DataFrame:
+    """One typed row per record, valid or not.
+
+    A record without a readable ``date_created`` gets the time at which its page was fetched.
     """
-    answered = with_answer(pages).withColumns(computed(page_is_good="answer IS NOT NULL"))
-    lists = {"record": "answer.results"}
-    if raw:
-        lists["raw_json"] = compact_elements("body", "results")
-    records = explode_list(answered, "pos", keep_empty, **lists).drop("answer", "body")
+    records = ORDER.parse(explode_records(pages, keep_empty), checked=True)
     return with_order_fields(records).withColumns(
-        computed(
-            date_created="coalesce(date_created, fetched_at)",
-            record_json="nvl2(reason, to_json(record), NULL)",
-        )
+        {
+            "date_created": F.coalesce("date_created", "fetched_at"),
+            "item_drafts": F.when(F.col("is_plain"), F.col("record.order_items")),
+        }
     )
 
 
@@ -108,21 +110,25 @@ def rejected(records: DataFrame) -> DataFrame:
     """Quarantine rows for the skipped records, each once."""
     return (
         records.where("reason IS NOT NULL")
-        .selectExpr("page_id", "pos", "run_id", "seller_id", "order_id", "reason", "record_json")
+        .withColumnRenamed("raw_json", "record_json")
+        .select("page_id", "pos", "run_id", "seller_id", "order_id", "reason", "record_json")
         .distinct()
     )
 
 
+def read_records(spark: SparkSession, data_dir: str, keep_empty: bool = False) -> DataFrame:
+    """The typed records of the page log, those of repeated pages included."""
+    return parse_records(read_for_parsing(spark, data_dir, "order_pages"), keep_empty)
+
+
 def orders_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn every valid order record into a typed row, with tolerant amounts and times in UTC."""
-    records = parse_records(read_log(spark, data_dir, "order_pages"))
-    return valid(records).selectExpr(
-        "page_id", "pos", "run_id", "order_id", *PARTY_COLUMNS, *STATE_COLUMNS
-    )
+    records = valid(read_records(spark, data_dir))
+    return records.select("page_id", "pos", "run_id", *ORDER_COLUMNS).distinct()
 
 
 def order_rejects(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep the records that the load skips, each with its reason, so that none is lost silently."""
-    records = parse_records(read_for_parsing(spark, data_dir, "order_pages"))
-    store = Store(spark, out_dir).publish({"rejected_records": rejected(records)})
+    store = Store(spark, out_dir)
+    store.publish({"rejected_records": rejected(read_records(spark, data_dir))})
     return store.read("rejected_records").drop("record_json")

@@ -2,45 +2,60 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from salesflow.functions import payload
-from salesflow.functions.expressions import classify, named
-from salesflow.plans.orders.load import upsert_items, upsert_parsed_orders
-from salesflow.plans.orders.staging import ParsedPages
+from salesflow.functions.columns import holds
+from salesflow.functions.payload import is_empty
+from salesflow.operators.groups import union_all
+from salesflow.plans.orders.lines import LINE, LINE_COLUMNS, explode_lines
+from salesflow.plans.orders.load import upsert_items, upsert_staged_orders
+from salesflow.plans.orders.records import RECORD_ORDER, valid
+from salesflow.plans.orders.staging import stage_records
 from salesflow.sources.folders import scratch
+from salesflow.sources.ledger import ITEMS, ORDERS
 from salesflow.sources.store import Store
-from salesflow.sources.tables import read_log
+from salesflow.sources.tables import read_current, read_log
 
-_ITEM_IS_JUNK = f"line.item IS NULL AND NOT {payload.is_empty(payload.member('element', 'item'))}"
-_FAULT = classify(
-    ("bad_order", "NOT is_valid"),
-    ("bad_items", "reason = 'not_list'"),
-    ("bad_element", f"reason = 'not_object' OR {_ITEM_IS_JUNK}"),
-    ("bad_variation", "reason = 'bad_variation'"),
-)
+_ORIGIN = ("run_id", *RECORD_ORDER)
 
 
-def run_transactions(elements: DataFrame) -> DataFrame:
+def strict_lines(records: DataFrame) -> DataFrame:
+    """The valid records' own item elements, each with the ``fault`` that it is, if any."""
+    return explode_lines(valid(records)).select(
+        *_ORIGIN, "line_pos", *LINE_COLUMNS, "raw_json", "reason", _line_fault().alias("fault")
+    )
+
+
+def _line_fault() -> Column:
+    reason = F.col("reason")
+    has_no_item = F.isnotnull("line") & F.isnull("line.item")
+    item_is_junk = holds(F.when(has_no_item, ~is_empty(LINE.look_up("item"))))
+    return (
+        F.when(reason == "not_list", "bad_items")
+        .when((reason == "not_object") | item_is_junk, "bad_element")
+        .when(reason == "bad_variation", "bad_variation")
+    )
+
+
+def run_transactions(records: DataFrame, lines: DataFrame) -> DataFrame:
     """Per run: its first ``fault`` in record order, or how many orders and lines it applies."""
-    place = "struct(fetched_at, page_id, pos, line_pos, fault)"
+    of_records = records.select(
+        *_ORIGIN,
+        F.when(F.isnotnull("reason"), "bad_order").alias("fault"),
+        F.lit(True).alias("is_order"),
+    )
+    of_lines = lines.select(*_ORIGIN, "line_pos", "fault", F.isnull("reason").alias("is_line"))
+    first = F.min(F.when(F.isnotnull("fault"), F.struct(*RECORD_ORDER, "line_pos", "fault")))
+    is_committed = F.isnull(first)
     return (
-        elements.groupBy("run_id")
+        union_all(of_records, of_lines)
+        .groupBy("run_id")
         .agg(
-            *named(
-                first=f"min({place}) FILTER (WHERE fault IS NOT NULL)",
-                orders="count_if(coalesce(line_pos, 0) = 0)",
-                lines="count_if(reason IS NULL)",
-            )
-        )
-        .selectExpr(
-            "run_id",
-            "IF(first IS NULL, 'committed', 'rolled_back') AS outcome",
-            "first.fault",
-            "first.page_id",
-            "first.pos",
-            "IF(first IS NULL, orders, 0) AS orders_applied",
-            "IF(first IS NULL, lines, 0) AS lines_applied",
+            F.when(is_committed, "committed").otherwise("rolled_back").alias("outcome"),
+            *(first[name].alias(name) for name in ("fault", "page_id", "pos")),
+            F.when(is_committed, F.count_if("is_order")).otherwise(0).alias("orders_applied"),
+            F.when(is_committed, F.count_if("is_line")).otherwise(0).alias("lines_applied"),
         )
     )
 
@@ -49,13 +64,15 @@ def orders_strict_load(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Load only the runs that are free of faults, without back-fill; return each run's outcome."""
     store = Store(spark, out_dir)
     with scratch(spark) as keep:
-        rows = ParsedPages.of(read_log(spark, data_dir, "order_pages"), keep, fault=_FAULT).rows
-        outcomes = keep(run_transactions(rows))
-        applied = ParsedPages(rows.join(outcomes.where("outcome = 'committed'"), "run_id", "semi"))
+        records = stage_records(read_log(spark, data_dir, "order_pages"), keep)
+        lines = keep(strict_lines(records))
+        outcomes = keep(run_transactions(records, lines))
+        committed = outcomes.where("outcome = 'committed'")
+        records, lines = (rows.join(committed, "run_id", "semi") for rows in (records, lines))
         store.publish(
             {
-                "orders": upsert_parsed_orders(store.current("orders", data_dir), applied),
-                "items": upsert_items(store.current("items", data_dir), applied.own_lines()),
+                "orders": upsert_staged_orders(read_current(store, data_dir, ORDERS), records),
+                "items": upsert_items(read_current(store, data_dir, ITEMS), lines),
                 "run_transactions": outcomes,
             }
         )

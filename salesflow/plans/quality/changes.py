@@ -1,95 +1,95 @@
-"""What the upsert does to orders over time, including what it overwrites or leaves behind."""
+"""What the upsert does to orders over time, including what it overwrites or leaves behind.
+
+Stacked below records, a stored order has no fetch time. That null sorts it first.
+"""
 
 from __future__ import annotations
 
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-
-from salesflow.functions.expressions import classify, computed, literal, named
-from salesflow.operators.groups import union_all, with_group_values
-from salesflow.operators.timelines import Timeline, time_slice
-from salesflow.operators.upsert import STAMPS, fold, stamped
-from salesflow.plans.orders.lines import (
-    LACKS_ITEMS,
-    LINE_KEY,
-    explode_lines,
-    lines_in_text,
-    sound,
-    with_details,
-)
-from salesflow.plans.orders.load import stored_item_versions, upsert_orders
+from pyspark.sql import functions as F
+
+from salesflow.functions.times import time_literal, time_slice
+from salesflow.operators.groups import last_per_key, union_all, with_group_values
+from salesflow.operators.timelines import Timeline
+from salesflow.plans.orders.details import with_backfill
+from salesflow.plans.orders.lines import explode_lines
+from salesflow.plans.orders.load import item_versions, stored_item_versions, upsert_orders
 from salesflow.plans.orders.records import (
-    PARTY_COLUMNS,
     RECORD_ORDER,
     STATE_COLUMNS,
     parse_records,
+    read_records,
     valid,
 )
-from salesflow.sources.folders import materialize
+from salesflow.plans.orders.staging import stage_records
+from salesflow.schemas import LINE_KEY, PARTY_COLUMNS
+from salesflow.sources.folders import materialize, scratch
 from salesflow.sources.store import Store
-from salesflow.sources.tables import read_for_parsing, read_log, read_table
+from salesflow.sources.tables import read_for_parsing, read_table
 
-# Below records, a stored order has no fetch time. That null puts it first, in a slice of its own.
-_SLICE = time_slice("fetched_at")
-_PLACE = f"struct({', '.join(RECORD_ORDER)})"
-_STATE = f"struct({', '.join(STATE_COLUMNS)})"
+
+def record_effects(orders: DataFrame, records: DataFrame) -> DataFrame:
+    """Each record once, with the ``effect`` that it has on its order and whether it is stale."""
+    state = F.struct(*STATE_COLUMNS).alias("state")
+    # Rejects and empty pages come along to be counted, but stay out of every order's timeline.
+    aside = F.when(F.isnotnull("reason") | F.isnull("pos"), F.col("page_id")).alias("aside")
+    versions = union_all(
+        records.select("run_id", *RECORD_ORDER, "order_id", state, aside).distinct(),
+        orders.select("order_id", state),
+    )
+    effect = (
+        F.when(F.isnull("pos"), None)
+        .when(F.isnotnull("aside"), "rejected")
+        .when(F.isnull("previous"), "inserted")
+        .when(F.equal_null("state", "previous"), "unchanged")
+        .otherwise("changed")
+    )
+    went_back = F.col("state.last_updated") < F.col("previous.last_updated")
+    return (
+        Timeline(["order_id", "aside"], RECORD_ORDER, time_slice("fetched_at"))
+        .with_neighbours(versions, "state")
+        .where("run_id IS NOT NULL")
+        .withColumn("effect", effect)
+        .withColumn("is_stale", (F.col("effect") == "changed") & went_back)
+    )
 
 
 def run_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every record of every run: rejected, inserted, changed, unchanged or stale."""
-    stored = read_table(spark, data_dir, "stored_orders").selectExpr("order_id", f"{_STATE} state")
-    records = parse_records(read_log(spark, data_dir, "order_pages"), keep_empty=True).selectExpr(
-        "run_id",
-        *RECORD_ORDER,
-        "order_id",
-        f"{_STATE} AS state",
-        # Rejects and empty pages come along to be counted, but stay out of every order's timeline.
-        "nvl2(reason, page_id, NULL) AS aside",
-    )
-    effect = classify(
-        (None, "pos IS NULL"),
-        ("rejected", "aside IS NOT NULL"),
-        ("inserted", "previous IS NULL"),
-        ("unchanged", "state <=> previous"),
-        otherwise="changed",
-    )
+    records = read_records(spark, data_dir, keep_empty=True)
     effects = ("rejected", "inserted", "changed", "unchanged")
     return (
-        Timeline(["order_id", "aside"], RECORD_ORDER, _SLICE)
-        .with_neighbours(union_all(records, stored), "state")
-        .where("run_id IS NOT NULL")
-        .withColumns(computed(effect=effect))
+        record_effects(read_table(spark, data_dir, "stored_orders"), records)
         .groupBy("run_id")
         .agg(
-            *named(
-                responses="count_if(coalesce(pos, 0) = 0)",
-                records="count(pos)",
-                **{name: f"count_if(effect = '{name}')" for name in effects},
-                stale="count_if(effect = 'changed' AND state.last_updated < previous.last_updated)",
-            )
+            F.count_if(F.zeroifnull("pos") == 0).alias("responses"),
+            F.count("pos").alias("records"),
+            *(F.count_if(F.col("effect") == name).alias(name) for name in effects),
+            F.count_if("is_stale").alias("stale"),
         )
     )
 
 
-def order_status_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def order_status_history(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Keep the history of each order's status, with one row for each stretch in which it held."""
-    stored = read_table(spark, data_dir, "stored_orders")
-    records = valid(parse_records(read_log(spark, data_dir, "order_pages")))
-    sightings = union_all(
-        records.selectExpr("order_id", "status", "fetched_at AS seen_at", *RECORD_ORDER),
-        stored.selectExpr("order_id", "status", "synced_at AS seen_at"),
-    )
+    stored = read_table(spark, data_dir, "stored_orders").select("order_id", "status", "synced_at")
+    records = valid(read_records(spark, data_dir)).select("order_id", "status", *RECORD_ORDER)
+    seen_at = F.coalesce("fetched_at", "synced_at")
+    sightings = union_all(records.distinct(), stored).withColumn("seen_at", seen_at)
     history = (
-        Timeline(["order_id"], RECORD_ORDER, _SLICE)
+        Timeline(["order_id"], RECORD_ORDER, time_slice("fetched_at"))
         .spells(sightings, "status", "seen_at")
-        .selectExpr(
+        .select(
             "order_id",
-            "int(spell_no) AS version",
+            F.col("spell_no").cast("int").alias("version"),
             "status",
-            "first_at AS valid_from",
-            "following_at AS valid_to",
-            "row_count AS sightings",
+            F.col("first_at").alias("valid_from"),
+            F.col("following_at").alias("valid_to"),
+            F.col("row_count").alias("sightings"),
         )
     )
     return Store(spark, out_dir).publish({"status_history": history}).read("status_history")
@@ -97,21 +97,20 @@ def order_status_history(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def diff_orders(old: DataFrame, new: DataFrame) -> DataFrame:
     """The orders that are new or whose state differs. A new sync time or payload is no change."""
-    differing = ", ".join(f"IF(old.{name} <=> new.{name}, NULL, '{name}')" for name in STATE_COLUMNS)
+    state = F.struct(*STATE_COLUMNS)
+    differing = (F.when(~F.equal_null(f"old.{name}", f"new.{name}"), name) for name in STATE_COLUMNS)
     return (
-        new.selectExpr("order_id", f"{_STATE} AS new")
-        .join(old.selectExpr("order_id", f"{_STATE} AS old"), "order_id", "left")
-        .where("NOT old <=> new")
+        new.select("order_id", state.alias("new"))
+        .join(old.select("order_id", state.alias("old")), "order_id", "left")
+        .where(~F.equal_null("old", "new"))
         .select(
             "order_id",
-            *named(
-                change="IF(old IS NULL, 'insert', 'update')",
-                changed_columns=f"IF(old IS NULL, NULL, concat_ws(',', {differing}))",
-                old_status="old.status",
-                new_status="new.status",
-                old_paid_amount="old.paid_amount",
-                new_paid_amount="new.paid_amount",
-            ),
+            F.when(F.isnull("old"), "insert").otherwise("update").alias("change"),
+            F.when(F.isnotnull("old"), F.concat_ws(",", *differing)).alias("changed_columns"),
+            F.col("old.status").alias("old_status"),
+            F.col("new.status").alias("new_status"),
+            F.col("old.paid_amount").alias("old_paid_amount"),
+            F.col("new.paid_amount").alias("new_paid_amount"),
         )
     )
 
@@ -125,39 +124,43 @@ def orders_snapshot_diff(
     """Publish the orders table as of a cutoff and then as of now, and give the changes between."""
     store = Store(spark, out_dir)
     pages = read_for_parsing(spark, data_dir, "order_pages")
+    is_early = F.col("fetched_at") < time_literal(cutoff)
 
-    def publish(orders: DataFrame, comparison: str) -> DataFrame:
-        records = parse_records(pages.where(f"fetched_at {comparison} {literal(cutoff)}"), raw=True)
-        store.publish({"order_snapshots": upsert_orders(orders, records)})
+    def publish(orders: DataFrame, new_pages: DataFrame) -> DataFrame:
+        store.publish({"order_snapshots": upsert_orders(orders, parse_records(new_pages))})
         return store.read("order_snapshots")
 
-    old = publish(read_table(spark, data_dir, "stored_orders"), "<")
-    return diff_orders(old, publish(old, ">="))
+    old = publish(read_table(spark, data_dir, "stored_orders"), pages.where(is_early))
+    return diff_orders(old, publish(old, pages.where(~is_early)))
 
 
 def insert_only_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find orders whose seller, cart, buyer or shipment, set on insert, the newest payload denies."""
-    parties = f"struct({', '.join(PARTY_COLUMNS)}) AS parties"
-    records = valid(parse_records(read_for_parsing(spark, data_dir, "order_pages")))
+    """Find orders whose seller, cart, buyer or shipment the newest payload no longer confirms."""
+    parties = F.struct(*PARTY_COLUMNS).alias("parties")
     versions = union_all(
-        records.selectExpr("order_id", parties, *RECORD_ORDER),
-        read_table(spark, data_dir, "stored_orders").selectExpr("order_id", parties),
+        valid(read_records(spark, data_dir)).select("order_id", parties, *RECORD_ORDER),
+        read_table(spark, data_dir, "stored_orders").select("order_id", parties),
+    )
+    version = F.struct(*RECORD_ORDER, "parties")
+    comparisons = (
+        F.struct(
+            F.lit(name).alias("column_name"),
+            F.col(f"first.parties.{name}").alias("kept_value"),
+            F.col(f"last.parties.{name}").alias("latest_value"),
+        )
+        for name in PARTY_COLUMNS
     )
-    pairs = ", ".join(f"'{name}', kept.{name}, latest.{name}" for name in PARTY_COLUMNS)
-    conflict = classify(
-        ("never_filled", "kept_value IS NULL"),
-        ("withdrawn", "latest_value IS NULL"),
-        otherwise="different",
+    conflict = (
+        F.when(F.isnull("kept_value"), "never_filled")
+        .when(F.isnull("latest_value"), "withdrawn")
+        .otherwise("different")
     )
     return (
         versions.groupBy("order_id")
-        .agg(*named(kept=f"min_by(parties, {_PLACE})", latest=f"max_by(parties, {_PLACE})"))
-        .selectExpr(
-            "order_id",
-            f"stack({len(PARTY_COLUMNS)}, {pairs}) AS (column_name, kept_value, latest_value)",
-        )
-        .where("NOT kept_value <=> latest_value")
-        .withColumns(computed(conflict=conflict))
+        .agg(F.min(version).alias("first"), F.max(version).alias("last"))
+        .select("order_id", F.inline(F.array(*comparisons)))
+        .where(~F.equal_null("kept_value", "latest_value"))
+        .withColumn("conflict", conflict)
     )
 
 
@@ -166,26 +169,16 @@ def dropped_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A line is such a leftover exactly if another line of its order was last set by a later record.
     """
-    records = valid(parse_records(read_for_parsing(spark, data_dir, "order_pages")))
-    filled = with_details(records.where(LACKS_ITEMS), read_table(spark, data_dir, "order_details"))
-    columns = (*LINE_KEY, "quantity", "unit_price", *STAMPS)
-    versions = union_all(
-        stored_item_versions(read_table(spark, data_dir, "stored_items")).selectExpr(*columns),
-        *(
-            stamped(sound(lines), *RECORD_ORDER, "line_pos").selectExpr(*columns)
-            for lines in (explode_lines(records), lines_in_text(filled, "body"))
-        ),
-    )
-    set_by = "struct(last_stamp.is_change, last_stamp.at, last_stamp.serial, last_stamp.pos)"
-    items = materialize(fold(versions, LINE_KEY).withColumns(computed(set_by=set_by)).drop(*STAMPS))
+    columns = (*LINE_KEY, "quantity", "unit_price", "synced_at")
+    stored = stored_item_versions(read_table(spark, data_dir, "stored_items"))
+    with scratch(spark) as keep:
+        records = stage_records(read_for_parsing(spark, data_dir, "order_pages"), keep, orders=False)
+        lines = explode_lines(with_backfill(records, read_table(spark, data_dir, "order_details")))
+        versions = union_all(stored, item_versions(lines)).select(*columns, "last_stamp")
+        set_by = F.col("last_stamp").dropFields("line_pos").alias("set_by")
+        items = materialize(last_per_key(versions, LINE_KEY, ["last_stamp"]).select(*columns, set_by))
     return (
-        with_group_values(items, ["order_id"], "item_id, variation_id", newest="max(set_by)")
+        with_group_values(items, ["order_id"], F.struct(*LINE_KEY), newest=F.max("set_by"))
         .where("newest.is_change AND set_by < newest")
-        .selectExpr(
-            *LINE_KEY,
-            "quantity",
-            "unit_price",
-            "set_by.at AS synced_at",
-            "newest.serial AS newest_page_id",
-        )
+        .select(*columns, F.col("newest.serial").alias("newest_page_id"))
     )

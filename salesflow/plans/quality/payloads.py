@@ -2,81 +2,98 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from salesflow.functions import payload
-from salesflow.functions.expressions import computed, named
 from salesflow.functions.times import day_of
 from salesflow.operators.json_profile import profile_json
-from salesflow.operators.nested import explode_list
-from salesflow.plans.orders.archive import raw_records
-from salesflow.plans.orders.lines import PRICE_FIELDS, explode_lines
+from salesflow.operators.json_text import JsonObject
+from salesflow.plans.orders.lines import LINE, LINE_PLACE, PRICE_FIELDS, explode_lines
 from salesflow.plans.orders.records import (
     AMOUNT_FIELDS,
-    ID_SOURCES,
+    ID_MEMBERS,
+    ORDER,
     STATE_COLUMNS,
     TIME_FIELDS,
+    explode_records,
+    read_records,
     valid,
-    with_answer,
     with_order_fields,
 )
 from salesflow.sources.tables import read_for_parsing, read_log
 
+CAST_OUTCOMES = ("missing", "converted", "failed")
+
 
 def payload_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile the member paths and JSON types in raw orders, to detect changes at the source."""
-    records = raw_records(read_log(spark, data_dir, "order_pages"))
-    return profile_json(records, "record_json", "fetched_at")
+    records = explode_records(read_log(spark, data_dir, "order_pages"))
+    return profile_json(records, "raw_json", "fetched_at")
 
 
 def cast_failure_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count by day and field the values that were missing, converted, or silently lost."""
+    of_order = _cast_outcomes(
+        ORDER,
+        {name: F.col(name) for name in AMOUNT_FIELDS}
+        | {name: ORDER.time(name) for name in TIME_FIELDS},
+    )
+    of_line = _cast_outcomes(
+        LINE, {"quantity": LINE.integer("quantity")} | {name: F.col(name) for name in PRICE_FIELDS}
+    )
     # An order's fields count on its first element's row, a line's on every sound line.
-    once_per_order, per_line = "coalesce(line_pos, 0) = 0", "reason IS NULL"
-    fields = {
-        **{name: (once_per_order, f"fields.{name} IS NULL", name) for name in AMOUNT_FIELDS},
-        **{name: (once_per_order, payload.is_null(f"fields.{name}"), name) for name in TIME_FIELDS},
-        "quantity": (per_line, payload.is_null("line.quantity"), payload.as_integer("line.quantity")),
-        **{name: (per_line, f"line.{name} IS NULL", name) for name in PRICE_FIELDS},
-    }
-    tallies = ", ".join(
-        f"struct('{name}' AS field, count_if({counts}) AS seen, "
-        f"count_if({counts} AND {is_missing}) AS missing, "
-        f"count_if({counts} AND {converted} IS NOT NULL) AS converted)"
-        for name, (counts, is_missing, converted) in fields.items()
+    patterns = (
+        explode_lines(valid(read_records(spark, data_dir)).withColumn("of_order", of_order))
+        .select(
+            *LINE_PLACE,
+            day_of("fetched_at").alias("day"),
+            F.when(F.zeroifnull("line_pos") == 0, F.col("of_order")).alias("of_order"),
+            F.when(F.isnull("reason"), of_line).alias("of_line"),
+        )
+        .distinct()
+        .groupBy("day", "of_order", "of_line")
+        .count()
+    )
+    counts = (
+        F.sum(F.when(F.col("outcome") == name, F.col("count")).otherwise(0)).alias(name)
+        for name in CAST_OUTCOMES
     )
-    pages = with_answer(read_log(spark, data_dir, "order_pages"))
-    records = with_order_fields(explode_list(pages, "pos", record="answer.results"))
     return (
-        explode_lines(valid(records))
-        .groupBy(*named(day=day_of("fetched_at")))
-        .agg(*named(tallies=f"array({tallies})"))
-        .selectExpr("day", "inline_outer(tallies)")
-        .where("seen > 0")
-        .selectExpr("day", "field", "missing", "converted", "seen - missing - converted AS failed")
+        patterns.select("day", "count", "of_order.*", "of_line.*")
+        .unpivot(["day", "count"], None, "field", "outcome")
+        .where("outcome IS NOT NULL")
+        .groupBy("day", "field")
+        .agg(*counts)
     )
 
 
+def _cast_outcomes(source: JsonObject, converted: dict[str, Column]) -> Column:
+    """A struct that has one of the ``CAST_OUTCOMES`` for each converted member."""
+    outcomes = (
+        F.when(source.is_null(name), "missing")
+        .when(value.isNotNull(), "converted")
+        .otherwise("failed")
+        .alias(name)
+        for name, value in converted.items()
+    )
+    return F.struct(*outcomes)
+
+
 def stored_orders_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive the stored orders again from their raw JSON, and list the columns that disagree.
 
     A payload that the load would reject is listed as ``raw_json``. One without ``date_created``
     agrees with any, because the load fills that in.
     """
-    columns = (*ID_SOURCES, *STATE_COLUMNS)
-    differing = ", ".join(f"IF({name} <=> stored.{name}, NULL, '{name}')" for name in columns)
+    columns = (*ID_MEMBERS, *STATE_COLUMNS)
+    differing = F.array(*(F.when(~F.equal_null(name, f"stored.{name}"), name) for name in columns))
+    faults = F.when(F.isnull("reason"), differing).otherwise(F.lit(["raw_json"]))
     return (
         read_for_parsing(spark, data_dir, "stored_orders")
-        .select(
-            "seller_id",
-            *named(stored=f"struct({', '.join(columns)})", record=payload.parse("raw_json")),
-        )
+        .select("seller_id", "raw_json", F.struct(*columns).alias("stored"))
+        .transform(ORDER.parse)
         .transform(with_order_fields)
-        .withColumns(computed(date_created="coalesce(date_created, stored.date_created)"))
-        .selectExpr(
-            "stored.order_id",
-            f"explode(IF(reason IS NULL, array({differing}), array('raw_json'))) AS column_name",
-            "seller_id",
-        )
+        .withColumn("date_created", F.coalesce("date_created", "stored.date_created"))
+        .select("stored.order_id", F.explode(faults).alias("column_name"), "seller_id")
         .where("column_name IS NOT NULL")
     )

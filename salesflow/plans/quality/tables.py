@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType
+from pyspark.sql import functions as F
 
-from salesflow.functions.expressions import classify, computed, literal, named, strict_money_total
-from salesflow.operators.groups import union_all
-from salesflow.operators.upsert import last_per_key
-from salesflow.plans.orders.lines import LINE_KEY
+from salesflow.functions.columns import quoted
+from salesflow.functions.money import for_all_units, money_difference, strict_money_total
+from salesflow.operators.groups import last_per_key, union_all
 from salesflow.plans.sales.basics import LINE_ORDER, read_current_lines
-from salesflow.schemas import MONEY_TOTAL
+from salesflow.schemas import LINE_KEY
 from salesflow.sources.store import Store
 from salesflow.sources.tables import read_table
 
@@ -24,60 +23,47 @@ def profile_columns(table: DataFrame) -> DataFrame:
 
     All columns are read in one pass, and counted by value first so that no column needs one task.
     """
-    cells = ", ".join(f"CAST(`{name}` AS STRING)" for name in table.columns)
-    described = ", ".join(
-        f"struct({place} AS place, {literal(field.name)} AS column_name, "
-        f"{isinstance(field.dataType, StringType)} AS is_text)"
-        for place, field in enumerate(table.schema)
-    )
-    tallies = (
-        table.selectExpr(f"posexplode(array({cells})) AS (place, value)")
-        .groupBy("place", "value")
-        .count()
-        .groupBy("place")
-        .agg(
-            *named(
-                row_count="sum(count)",
-                null_count="sum(IF(value IS NULL, count, 0))",
-                distinct_count="count(value)",
-                empty_count="sum(IF(value = '', count, 0))",
-                max_length="max(length(value))",
-            )
-        )
-    )
-    counts = ["row_count", "null_count", "distinct_count"]
+    cells = F.array(*(F.col(quoted(name)).cast("string") for name in table.columns))
+    tallies = table.select(F.posexplode(cells).alias("id", "value")).groupBy("id", "value").count()
+    # These rows count nothing, but give every column of an empty table its place.
+    every_column = table.sparkSession.range(len(table.columns)).withColumn("count", F.lit(0))
+    rows = F.col("count")
+    is_text = F.get(F.lit([kind == "string" for _, kind in table.dtypes]), "id")
     return (
-        table.sparkSession.sql(f"SELECT inline(array({described}))")
-        .join(tallies, "place", "left")
-        .fillna(0, [*counts, "empty_count"])
-        .selectExpr(
-            "column_name",
-            *counts,
-            "IF(is_text, empty_count, NULL) AS empty_count",
-            "IF(is_text, max_length, NULL) AS max_length",
+        union_all(tallies, every_column)
+        .groupBy("id")
+        .agg(
+            F.get(F.lit(table.columns), "id").alias("column_name"),
+            F.sum(rows).alias("row_count"),
+            F.sum(F.when(F.isnull("value"), rows)).alias("null_count"),
+            F.count("value").alias("distinct_count"),
+            F.sum(F.when(F.col("value") == "", rows).when(is_text, 0)).alias("empty_count"),
+            F.when(is_text, F.max(F.length("value"))).alias("max_length"),
         )
+        .drop("id")
     )
 
 
 def stored_table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every column of the orders, items and sellers tables, to check a load at a glance."""
+    profiles = {name: profile_columns(read_table(spark, data_dir, name)) for name in PROFILED_TABLES}
     return union_all(
-        *(
-            profile_columns(read_table(spark, data_dir, name)).selectExpr(f"'{name}' table_name", "*")
-            for name in PROFILED_TABLES
-        )
+        *(rows.select(F.lit(name).alias("table_name"), "*") for name, rows in profiles.items())
     )
 
 
-def stored_items_dedupe(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stored_items_dedupe(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Repair the items table: keep each key's current line and put the repeated ones aside.
 
     A database's unique key lets rows with a null variation in again with every load.
     """
     items = read_table(spark, data_dir, "stored_items")
+    removed = (F.count("*") - 1).alias("removed")
     store = Store(spark, out_dir).publish(
         {
-            "repaired_items": last_per_key(items, LINE_KEY, LINE_ORDER, removed="count(*) - 1"),
+            "repaired_items": last_per_key(items, LINE_KEY, LINE_ORDER, removed),
             "removed_items": items.join(read_current_lines(spark, data_dir), "line_id", "anti"),
         }
     )
@@ -90,37 +76,31 @@ def order_total_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
         read_current_lines(spark, data_dir, "currency_id", "unit_price", "quantity")
         .groupBy("order_id")
         .agg(
-            *named(
-                line_count="count(*)",
-                lines_amount=strict_money_total("try_multiply(unit_price, quantity)"),
-                least_currency="min(currency_id)",
-                greatest_currency="max(currency_id)",
-            )
+            F.count("*").alias("line_count"),
+            strict_money_total(for_all_units("unit_price")).alias("lines_amount"),
+            F.min("currency_id").alias("least_currency"),
+            F.max("currency_id").alias("greatest_currency"),
         )
     )
-    orders = read_table(spark, data_dir, "stored_orders").selectExpr(
-        "order_id", "currency_id", "total_amount", "true AS is_stored"
-    )
-    verdict = classify(
-        ("no_order", "is_stored IS NULL"),
-        ("no_lines", "line_count IS NULL"),
-        ("mixed_currency", "currency_id != least_currency OR currency_id != greatest_currency"),
-        ("unknown", "total_amount IS NULL OR lines_amount IS NULL"),
-        ("match", "total_amount = lines_amount"),
-        otherwise="mismatch",
+    orders = read_table(spark, data_dir, "stored_orders").withColumn("is_stored", F.lit(True))
+    currency = F.col("currency_id")
+    is_mixed = (currency != F.col("least_currency")) | (currency != F.col("greatest_currency"))
+    verdict = (
+        F.when(F.isnull("is_stored"), "no_order")
+        .when(F.isnull("line_count"), "no_lines")
+        .when(is_mixed, "mixed_currency")
+        .when(F.isnull("total_amount") | F.isnull("lines_amount"), "unknown")
+        .when(F.col("total_amount") == F.col("lines_amount"), "match")
+        .otherwise("mismatch")
     )
-    difference = f"CAST(try_subtract(total_amount, lines_amount) AS {MONEY_TOTAL})"
-    return (
-        orders.join(lines, "order_id", "full")
-        .withColumns(computed(verdict=verdict))
-        .selectExpr(
-            "order_id",
-            "coalesce(line_count, 0) AS line_count",
-            "total_amount",
-            "lines_amount",
-            f"IF(verdict IN ('match', 'mismatch'), {difference}, NULL) AS difference",
-            "verdict",
-        )
+    difference = money_difference("total_amount", "lines_amount")
+    return orders.join(lines, "order_id", "full").select(
+        "order_id",
+        F.zeroifnull("line_count").alias("line_count"),
+        "total_amount",
+        "lines_amount",
+        F.when(verdict.isin("match", "mismatch"), difference).alias("difference"),
+        verdict.alias("verdict"),
     )
 
 
@@ -132,15 +112,13 @@ def sku_spelling_groups(spark: SparkSession, data_dir: str) -> DataFrame:
         .where("sku != ''")
         .join(sellers, "order_id")
         .groupBy("seller_id", "sku")
-        .agg(*named(lines="count(*)", units="try_sum(quantity)"))
-        .groupBy("seller_id", *named(alike=f"collate(sku, '{SKU_COLLATION}')"))
+        .agg(F.count("*").alias("lines"), F.try_sum("quantity").alias("units"))
+        .groupBy("seller_id", F.collate("sku", SKU_COLLATION).alias("alike"))
         .agg(
-            *named(
-                sku="min(struct(-lines, sku)).sku",
-                spellings="count(*)",
-                line_count="sum(lines)",
-                units="try_sum(units)",
-            )
+            F.min_by("sku", F.struct(-F.col("lines"), "sku")).alias("sku"),
+            F.count("*").alias("spellings"),
+            F.sum("lines").alias("line_count"),
+            F.try_sum("units").alias("units"),
         )
         .drop("alike")
     )

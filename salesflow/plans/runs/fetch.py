@@ -2,49 +2,48 @@
 
 from __future__ import annotations
 
-import os
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
-
-from salesflow.functions.expressions import computed, named
-from salesflow.functions.payload import as_text
+from salesflow.functions.text import url_path
 from salesflow.operators.groups import union_all
-from salesflow.plans.orders.lines import LACKS_ITEMS
+from salesflow.plans.orders.details import CALL_KEY
+from salesflow.plans.orders.pages import PAGE_SIZE, page_facts
 from salesflow.plans.orders.records import parse_records, valid
-from salesflow.plans.runs.paging import PAGE_SIZE, page_facts, plan_offsets, walk_pages
+from salesflow.plans.runs.paging import plan_offsets, walk_pages
 from salesflow.plans.runs.starts import check_runs, prepare_searches
-from salesflow.schemas import LOG_IDS, SCHEMAS
 from salesflow.sources.folders import Folder, Keep, materialize, output_folder, scratch
+from salesflow.sources.landing import append_to_log
 from salesflow.sources.marketplace import Marketplace
-from salesflow.sources.tables import read_table, table_path
+from salesflow.sources.tables import read_table
 
-# The marketplace's order calls, and how the token sources want their key.
+# The marketplace's order calls.
 SEARCH_PATH = (
-    "/orders/search?seller=%d&order.date_created.from=%s&order.date_created.to=%s&limit=%d&offset=%d"
+    "/orders/search?seller=%s&order.date_created.from=%s&order.date_created.to=%s"
+    "&limit=%s&offset=%s"
 )
-DETAIL_PATH = "/orders/%d"
-TOKEN_KEY_HEADER = "X-Internal-Key"
-TOKEN_KEY_VARIABLE = "SALESFLOW_TOKEN_KEY"
+DETAIL_PATH = "/orders/%s"
 
 # Each wave of calls reaches this many times further into a run's pages than the one before.
 WAVE_GROWTH = 32
 
-SEARCH_CALL = (
-    f"format_string('{SEARCH_PATH}', seller_id, url_encode(date_from), url_encode(date_to), "
-    f"{PAGE_SIZE}, page_offset)"
-)
-DETAIL_CALL = f"format_string('{DETAIL_PATH}', order_id)"
+
+def search_path() -> Column:
+    """The call for the page at ``page_offset`` of a prepared search."""
+    window = ("date_from", "date_to")
+    return url_path(SEARCH_PATH, "seller_id", *window, F.lit(PAGE_SIZE), "page_offset")
+
+
+def detail_path() -> Column:
+    """The call for a single order."""
+    return url_path(DETAIL_PATH, "order_id")
 
 
 def searches_of(runs: DataFrame) -> DataFrame:
     """The search of each usable run. Its ``token`` is null where a new one is needed first."""
+    token = F.when(~F.col("renew_first"), F.col("access_token"))
     return prepare_searches(check_runs(runs).where("outcome = 'ok'")).select(
-        "run_id",
-        "seller_id",
-        "date_from",
-        "date_to",
-        *named(token=f"IF(renew_first, NULL, {as_text('bundle.access_token')})"),
+        "run_id", "seller_id", "date_from", "date_to", token.alias("token")
     )
 
 
@@ -57,38 +56,28 @@ def fetch_pages(
     growing waves keeps an overstated total from causing calls far beyond the first empty page.
     """
     responses, facts, reached = [], [], PAGE_SIZE
-    wanted = searches.withColumns(computed(page_offset="0L"))
+    wanted = searches.withColumn("page_offset", F.lit(0).cast("bigint"))
+    call = ("run_id", "seller_id", "page_offset", "token", search_path().alias("path"))
     while True:
-        calls = wanted.selectExpr("run_id", "seller_id", "page_offset", "token", f"{SEARCH_CALL} path")
-        numbered = marketplace.fetch(calls).withColumns(computed(page_id="monotonically_increasing_id()"))
-        responses.append(keep(numbered))
+        fetched = marketplace.fetch(wanted.select(*call))
+        responses.append(keep(fetched.withColumn("page_id", F.monotonically_increasing_id())))
         facts.append(keep(page_facts(responses[-1])))
         walks = keep(walk_pages(union_all(*facts)))
         unfinished = walks.where("ending = 'missing'")
         if unfinished.isEmpty():
             return union_all(*responses), walks
-        totals = facts[-1].groupBy("run_id").agg(*named(total=f"least(max(total), {reached * WAVE_GROWTH})"))
+        in_reach = F.least(F.max("total"), F.lit(reached * WAVE_GROWTH))
+        totals = facts[-1].groupBy("run_id").agg(in_reach.alias("total"))
         open_searches = searches.join(unfinished, "run_id", "semi").join(totals, "run_id")
-        wanted = plan_offsets(open_searches).where(f"page_offset >= {reached}")
+        wanted = plan_offsets(open_searches).where(F.col("page_offset") >= reached)
         reached *= WAVE_GROWTH
 
 
 def fetch_details(pages: DataFrame, searches: DataFrame, marketplace: Marketplace) -> DataFrame:
     """The responses to one call per run for each order that came without its items."""
-    needy = valid(parse_records(pages)).where(LACKS_ITEMS).select("run_id", "order_id").distinct()
-    calls = needy.join(searches, "run_id")
-    return marketplace.fetch(calls.selectExpr(*needy.columns, "seller_id", "token", f"{DETAIL_CALL} path"))
-
-
-def append_to_log(responses: DataFrame, folder: Folder, name: str) -> None:
-    """Add responses to a log in the folder, under ids above all that it has."""
-    first_id = 1
-    if folder.has(f"{name}.parquet"):
-        log = read_table(folder.spark, folder.path, name)
-        first_id += log.selectExpr(f"coalesce(max({LOG_IDS[name]}), 0)").first()[0]
-    ids = computed(**{LOG_IDS[name]: f"{first_id} + monotonically_increasing_id()"})
-    rows = responses.withColumns(ids).selectExpr(*StructType.fromDDL(SCHEMAS[name]).names)
-    rows.write.mode("append").parquet(table_path(folder.path, name))
+    needy = valid(parse_records(pages)).where("lacks_items").select(*CALL_KEY).distinct()
+    calls = needy.join(searches, "run_id").withColumn("path", detail_path())
+    return marketplace.fetch(calls.select(*CALL_KEY, "seller_id", "token", "path"))
 
 
 def fetch_and_land(runs: DataFrame, marketplace: Marketplace, folder: Folder) -> DataFrame:
@@ -100,18 +89,16 @@ def fetch_and_land(runs: DataFrame, marketplace: Marketplace, folder: Folder) ->
         # Details land first, so that a load which sees a page also finds its details.
         append_to_log(details, folder, "order_details")
         append_to_log(pages, folder, "order_pages")
-        asked = (
-            details.groupBy("run_id", "order_id")
-            .agg(*named(found="bool_or(http_status = 200)"))
-            .groupBy("run_id")
-            .agg(*named(details_asked="count(*)", details_found="count_if(found)"))
+        asked = details.groupBy("run_id").agg(
+            F.count_if("is_last_attempt").alias("details_asked"),
+            F.count_if(F.col("http_status") == 200).alias("details_found"),
         )
         counts = ["pages_read", "records_read", "details_asked", "details_found"]
         return materialize(
             check_runs(runs)
             .join(walks, "run_id", "left")
             .join(asked, "run_id", "left")
-            .selectExpr("run_id", "seller_id", "coalesce(ending, outcome) AS ending", *counts)
+            .select("run_id", "seller_id", F.coalesce("ending", "outcome").alias("ending"), *counts)
             .fillna(0, counts)
         )
 
@@ -129,8 +116,6 @@ def orders_live_fetch(
     ``token_urls`` are the token sources between commas, the preferred one first. Their key is taken
     from the environment variable ``SALESFLOW_TOKEN_KEY``.
     """
-    sources = [url for url in token_urls.split(",") if url]
-    headers = {TOKEN_KEY_HEADER: os.environ[TOKEN_KEY_VARIABLE]} if sources else {}
-    marketplace = Marketplace(api_url.rstrip("/"), sources, headers, connections)
+    marketplace = Marketplace.at(api_url, token_urls, connections)
     runs = read_table(spark, data_dir, "sync_runs")
     return fetch_and_land(runs, marketplace, output_folder(spark, out_dir, "landing"))

@@ -4,64 +4,85 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from salesflow.functions.expressions import computed, holds, literal, named
-from salesflow.functions.payload import as_text, first_filled
+from salesflow.functions.columns import holds
 from salesflow.functions.responses import is_blocked
 from salesflow.functions.text import prefix
-from salesflow.functions.times import day_of, seconds_between
+from salesflow.functions.times import day_of, seconds_between, time_literal, time_slice
 from salesflow.operators.groups import union_all, with_group_values
-from salesflow.operators.timelines import time_slice
-from salesflow.plans.runs.paging import LOG_ORDER, page_facts, walk_pages
-from salesflow.plans.runs.starts import check_runs
-from salesflow.sources.tables import read_for_parsing, read_table
+from salesflow.plans.orders.pages import PAGE_ORDER, read_page_facts
+from salesflow.plans.runs.paging import walk_pages
+from salesflow.plans.runs.starts import read_runs
+from salesflow.sources.tables import read_table
 
 # How much of a refusal, and of the token that met it, goes into a support request.
 BODY_EXCERPT_LENGTH = 500
 TOKEN_MASK_LENGTH = 12
 
 
-def policy_blocked_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find runs that the marketplace's policy blocked.
-
-    A run whose last page is blocked cannot get its orders from the search at all, so the billing
-    report has to stand in for them: it ``needs_fallback``.
-    """
+def policy_blocks(pages: DataFrame, details: DataFrame) -> DataFrame:
+    """One row per run with a blocked response. It ``needs_fallback`` if its last page is one."""
     blocked = is_blocked("http_status", "body")
-    refusal = f"IF({blocked}, {prefix('body', BODY_EXCERPT_LENGTH)}, NULL) AS refusal"
-    pages = read_table(spark, data_dir, "order_pages")
-    details = read_table(spark, data_dir, "order_details").where(f"http_status = 403 AND {blocked}")
+    refusal = F.when(blocked, prefix("body", BODY_EXCERPT_LENGTH)).alias("refusal")
+    refused_details = details.where((F.col("http_status") == 403) & blocked)
     responses = union_all(
-        pages.selectExpr("run_id", "fetched_at", "page_id", refusal),
-        details.selectExpr("run_id", "fetched_at", "detail_id", "'' AS refusal"),
+        pages.select("run_id", "fetched_at", "page_id", refusal),
+        refused_details.select("run_id", "fetched_at", "detail_id", F.lit("").alias("refusal")),
     )
-    blocks = (
+    is_refused = F.isnotnull("refusal")
+    last_refusal = F.max_by("refusal", F.when(F.isnotnull("page_id"), F.struct(*PAGE_ORDER)))
+    return (
         responses.distinct()
         .groupBy("run_id")
         .agg(
-            *named(
-                blocked_pages="count(page_id, refusal)",
-                blocked_details="count(detail_id)",
-                first_blocked_at="min(fetched_at) FILTER (WHERE refusal IS NOT NULL)",
-                body_prefix=f"max_by(refusal, {LOG_ORDER}) FILTER (WHERE page_id IS NOT NULL)",
-            )
+            F.count_if(is_refused & F.isnotnull("page_id")).alias("blocked_pages"),
+            F.count("detail_id").alias("blocked_details"),
+            F.min(F.when(is_refused, F.col("fetched_at"))).alias("first_blocked_at"),
+            last_refusal.isNotNull().alias("needs_fallback"),
+            last_refusal.alias("body_prefix"),
         )
         .where("first_blocked_at IS NOT NULL")
     )
-    token = as_text(first_filled("bundle.access_token", "NULL"))
-    runs = check_runs(read_table(spark, data_dir, "sync_runs")).selectExpr(
-        "run_id", "seller_id", f"{prefix(token, TOKEN_MASK_LENGTH)} AS masked_token"
+
+
+def policy_blocked_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find runs that the marketplace's policy blocked.
+
+    A run whose last page is blocked cannot get its orders from the search at all, so the billing
+    report has to stand in for them: it ``needs_fallback``.
+    """
+    blocks = policy_blocks(
+        read_table(spark, data_dir, "order_pages"), read_table(spark, data_dir, "order_details")
+    )
+    token_prefix = F.coalesce(prefix("access_token", TOKEN_MASK_LENGTH), F.lit(""))
+    return blocks.join(read_runs(spark, data_dir), "run_id", "left").select(
+        "run_id", "seller_id", *blocks.columns[1:], token_prefix.alias("token_prefix")
     )
-    return blocks.join(runs, "run_id", "left").selectExpr(
-        "run_id",
-        "seller_id",
-        "blocked_pages",
-        "blocked_details",
-        "first_blocked_at",
-        "body_prefix IS NOT NULL AS needs_fallback",
-        "body_prefix",
-        "coalesce(masked_token, '') AS token_prefix",
+
+
+def uncovered_stretches(
+    sellers: DataFrame, windows: DataFrame, span_from: datetime, span_to: datetime
+) -> DataFrame:
+    """Per seller, the gaps that its windows leave in a span. Windows last a day or longer."""
+    start, end = time_literal(span_from), time_literal(span_to)
+    # Windows that begin on the same day overlap, which leaves a seller one row per day.
+    merged = (
+        windows.where((F.col("window_to") > start) & (F.col("window_from") < end))
+        .groupBy("seller_id", day_of("window_from").alias("day"))
+        .agg(F.min("window_from").alias("window_from"), F.max("window_to").alias("window_to"))
+    )
+    # A window that begins at the span's end closes every seller's last gap.
+    closing = sellers.distinct().withColumn("window_from", end)
+    in_turn = Window.partitionBy("seller_id").orderBy("window_from")
+    reached = F.max("window_to").over(in_turn.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        union_all(merged, closing)
+        .select("seller_id", F.greatest(reached, start), "window_from")
+        .toDF("seller_id", "gap_from", "gap_to")
+        .where("gap_from < gap_to")
+        .withColumn("gap_seconds", seconds_between("gap_from", "gap_to").cast("bigint"))
     )
 
 
@@ -72,54 +93,38 @@ def sync_coverage_gaps(
     span_to: datetime = datetime(2025, 12, 15),
 ) -> DataFrame:
     """Find the stretches of a span that no finished run covered, so that orders may be missing."""
-    start, end = literal(span_from), literal(span_to)
-    walks = walk_pages(page_facts(read_for_parsing(spark, data_dir, "order_pages")))
-    covers = f"ending IN ('complete', 'empty') AND window_to > {start} AND window_from < {end}"
-    windows = (
-        check_runs(read_table(spark, data_dir, "sync_runs"))
-        .where("seller_id IS NOT NULL")
-        .join(walks, "run_id", "left")
-        .selectExpr("seller_id", f"IF({covers}, struct(window_from, window_to), NULL) AS covered")
-    )
-    sellers = read_table(spark, data_dir, "stored_sellers").select("seller_id")
-    # A window of no length at the span's end closes every seller's last gap.
-    closing = f"struct({end} AS window_from, {end} AS window_to)"
-    in_turn = "PARTITION BY seller_id ORDER BY window_from"
-    reached = f"max(window_to) OVER ({in_turn} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    return (
-        union_all(windows, sellers)
-        .selectExpr("seller_id", f"inline(array_compact(array(covered, {closing})))")
-        # Windows that begin on the same day overlap, which leaves a seller one row per day.
-        .groupBy("seller_id", *named(day=day_of("window_from"), is_closing=f"window_from = {end}"))
-        .agg(*named(window_from="min(window_from)", window_to="max(window_to)"))
-        .select("seller_id", *named(gap_from=f"greatest({reached}, {start})", gap_to="window_from"))
-        .where("gap_from < gap_to")
-        .withColumns(computed(gap_seconds=f"bigint({seconds_between('gap_from', 'gap_to')})"))
-    )
+    runs = read_runs(spark, data_dir).where("seller_id IS NOT NULL")
+    finished = walk_pages(read_page_facts(spark, data_dir)).where("ending IN ('complete', 'empty')")
+    stored = read_table(spark, data_dir, "stored_sellers")
+    sellers = runs.select("seller_id").union(stored.select("seller_id"))
+    return uncovered_stretches(sellers, runs.join(finished, "run_id", "semi"), span_from, span_to)
 
 
 def seller_sync_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show for every seller what is stored, how fresh it is and how many pages failed lately."""
-    facts = page_facts(read_for_parsing(spark, data_dir, "order_pages"))
-    last_good = f"max({LOG_ORDER}) FILTER (WHERE is_good)"
-    pages = with_group_values(facts, ["seller_id"], time_slice("fetched_at"), last_good=last_good)
+    place, present = F.struct(*PAGE_ORDER), F.lit(True)
+    pages = with_group_values(
+        read_page_facts(spark, data_dir),
+        ["seller_id"],
+        time_slice("fetched_at"),
+        last_good=F.max(F.when(F.col("is_good"), place)),
+    )
+    # One grouping of the stacked tables replaces a chain of outer joins.
     signs = union_all(
-        read_table(spark, data_dir, "stored_sellers").selectExpr("seller_id", "true AS is_profile"),
-        read_table(spark, data_dir, "stored_tokens").selectExpr("seller_id", "true AS is_token"),
-        read_table(spark, data_dir, "stored_orders").selectExpr("seller_id", "synced_at"),
-        pages.selectExpr(
+        read_table(spark, data_dir, "stored_sellers").select("seller_id", present.alias("profile")),
+        read_table(spark, data_dir, "stored_tokens").select("seller_id", present.alias("token")),
+        read_table(spark, data_dir, "stored_orders").select("seller_id", "synced_at"),
+        pages.select(
             "seller_id",
-            "last_good.fetched_at AS good_at",
-            f"NOT {holds(f'{LOG_ORDER} <= last_good')} AS failed_since",
+            F.col("last_good.fetched_at").alias("good_at"),
+            (~holds(place <= F.col("last_good"))).alias("failed_since"),
         ),
     )
     return signs.groupBy("seller_id").agg(
-        *named(
-            has_profile="count(is_profile) > 0",
-            has_token="count(is_token) > 0",
-            stored_order_count="count(synced_at)",
-            last_synced_at="max(synced_at)",
-            last_good_at="max(good_at)",
-            failures_since="count_if(failed_since)",
-        )
+        (F.count("profile") > 0).alias("has_profile"),
+        (F.count("token") > 0).alias("has_token"),
+        F.count("synced_at").alias("stored_order_count"),
+        F.max("synced_at").alias("last_synced_at"),
+        F.max("good_at").alias("last_good_at"),
+        F.count_if("failed_since").alias("failures_since"),
     )

@@ -1,116 +1,103 @@
-"""Following the pages of each run: where it ended, what is missing and what it committed.
-
-A page is *good* if it was answered with status 200 and its body is a JSON object.
-"""
+"""Following the pages of each run: where it ended, what is missing and what it committed."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from salesflow.functions.expressions import classify, computed, named
-from salesflow.functions.responses import is_blocked
+from salesflow.functions.times import time_slice
 from salesflow.operators.groups import with_group_values
 from salesflow.operators.nested import explode_range
-from salesflow.operators.timelines import Timeline, time_slice
+from salesflow.operators.timelines import Timeline
 from salesflow.plans.orders.database import ORDERS_PER_COMMIT
-from salesflow.plans.orders.records import PAGE_TOTAL, parse_records, with_answer
+from salesflow.plans.orders.pages import PAGE_ORDER, PAGE_SIZE, read_page_facts, with_answer
+from salesflow.plans.orders.records import parse_records
 from salesflow.sources.folders import materialize
-from salesflow.sources.tables import read_for_parsing, read_log
+from salesflow.sources.tables import read_for_parsing
 
-PAGE_SIZE = 50
-LOG_ORDER = "struct(fetched_at, page_id)"
+# A run's offsets are spread over tasks in stretches of this length.
+_OFFSETS_PER_SALT = 100 * PAGE_SIZE
 
 
-def page_facts(pages: DataFrame) -> DataFrame:
-    """Each page once, with what its body says in place of the body itself."""
+def walk_pages(facts: DataFrame) -> DataFrame:
+    """Per run, the offset at which the paging rule stops, why, and what was read until then.
+
+    Nothing is walked step by step: the least offset with an ending is where the run stopped.
+    """
+    offset, ending = F.col("page_offset"), F.col("ending")
+    stop = F.min(F.when(ending.isNotNull(), F.struct("page_offset", "ending")))
+    was_read = (offset <= F.col("stop.page_offset")) & (ending.isNull() | (ending == "complete"))
     return (
-        with_answer(pages)
-        .withColumns(
-            computed(
-                is_good="answer IS NOT NULL",
-                is_blocked=is_blocked("http_status", "body"),
-                records="coalesce(array_size(answer.results), 0)",
-                total=PAGE_TOTAL,
-            )
+        _offset_endings(facts)
+        .transform(with_group_values, ["run_id"], F.floor(offset / _OFFSETS_PER_SALT), stop=stop)
+        .groupBy("run_id", "stop.ending", F.col("stop.page_offset").alias("stop_offset"))
+        .agg(
+            F.count_if(was_read).alias("pages_read"),
+            F.sum(F.when(was_read, F.col("page.records")).otherwise(0)).alias("records_read"),
         )
-        .drop("answer", "body")
-        .distinct()
     )
 
 
-def walk_pages(facts: DataFrame) -> DataFrame:
-    """Per run, the offset at which the paging rule stops, why, and what was read until then.
+def _offset_endings(facts: DataFrame) -> DataFrame:
+    """Each offset that a run may have reached, with its last ``page`` and any ``ending`` there.
 
-    Nothing is walked step by step. Each page also calls for offset 0 and for the offset after its
-    own; one that is called for but has no response is missing. The least offset with an ending is
-    where the run stopped.
+    Those are the offsets with a page, the ones after them, and 0.
     """
-    response = "struct(fetched_at, page_id, is_good, is_blocked, records, total)"
-    ending = classify(
-        ("missing", "page IS NULL"),
-        ("blocked", "page.is_blocked"),
-        ("failed", "NOT page.is_good"),
-        ("empty", "page.records = 0"),
-        ("complete", f"try_add(page_offset, {PAGE_SIZE}) >= coalesce(page.total, 0)"),
-    )
-    called_for = f"page_offset, {response}, 0L, NULL, try_add(page_offset, {PAGE_SIZE}), NULL"
-    offsets = (
-        facts.selectExpr("run_id", f"stack(3, {called_for}) AS (page_offset, page)")
-        .where(f"page_offset >= 0 AND page_offset = page_offset DIV {PAGE_SIZE} * {PAGE_SIZE}")
-        .groupBy("run_id", "page_offset")
-        .agg(*named(page="max(page)"))
-        .withColumns(computed(ending=ending))
+    offset, next_offset = F.col("page_offset"), F.try_add("page_offset", F.lit(PAGE_SIZE))
+    page = F.struct(*PAGE_ORDER, "is_good", "is_blocked", "records", "total")
+    ending = (
+        F.when(F.isnull("page"), "missing")
+        .when(F.col("page.is_blocked"), "blocked")
+        .when(~F.col("page.is_good"), "failed")
+        .when(F.col("page.records") == 0, "empty")
+        .when(next_offset >= F.coalesce("page.total", F.lit(0)), "complete")
     )
-    stop = "min(struct(page_offset, ending)) FILTER (WHERE ending IS NOT NULL)"
-    was_read = "page_offset <= stop.page_offset AND coalesce(ending, 'complete') = 'complete'"
+    reached = F.col("reached")
     return (
-        with_group_values(offsets, ["run_id"], f"page_offset DIV {100 * PAGE_SIZE}", stop=stop)
-        .groupBy("run_id", *named(stop_reason="stop.ending", stop_offset="stop.page_offset"))
-        .agg(
-            *named(
-                pages_read=f"count_if({was_read})",
-                records_read=f"sum(IF({was_read}, page.records, 0))",
-            )
-        )
-        .withColumnRenamed("stop_reason", "ending")
+        facts.withColumn("reached", F.explode(F.array(offset, next_offset, F.lit(0))))
+        .where((reached >= 0) & (F.pmod(reached, PAGE_SIZE) == 0))
+        .groupBy("run_id", "reached")
+        .agg(F.max(F.when(reached == offset, page)).alias("page"))
+        .withColumnRenamed("reached", "page_offset")
+        .withColumn("ending", ending)
     )
 
 
 def plan_offsets(totals: DataFrame) -> DataFrame:
     """Repeat each row for ``page_offset`` 0 and every further page below its ``total``."""
-    pages = f"(greatest(total, 1) - 1) DIV {PAGE_SIZE} + 1"
+    last_order = F.greatest("total", F.lit(1)) - 1
+    pages = F.call_function("div", last_order, F.lit(PAGE_SIZE)) + 1
     return (
         explode_range(totals, "page_no", pages)
-        .withColumns(computed(page_offset=f"page_no * {PAGE_SIZE}"))
+        .withColumn("page_offset", F.col("page_no") * PAGE_SIZE)
         .drop("page_no")
     )
 
 
 def run_page_walk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow each run's pages by the paging rule, to see how it ended and where to resume it."""
-    return walk_pages(page_facts(read_for_parsing(spark, data_dir, "order_pages")))
+    return walk_pages(read_page_facts(spark, data_dir))
 
 
 def missing_page_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Plan each run's offsets from the greatest total it was told, and list those still to fetch."""
+    """Plan each run's offsets from the greatest total it was told; list those still to fetch."""
     offsets = materialize(
-        page_facts(read_for_parsing(spark, data_dir, "order_pages"))
+        read_page_facts(spark, data_dir)
         .groupBy("run_id", "page_offset")
         .agg(
-            *named(
-                told="max(total)",
-                is_done="bool_or(is_good)",
-                attempts="count(*)",
-                last_status=f"max_by(http_status, {LOG_ORDER})",
-            )
+            F.max("total").alias("told"),
+            F.bool_or("is_good").alias("is_done"),
+            F.count("*").alias("attempts"),
+            F.max_by("http_status", F.struct(*PAGE_ORDER)).alias("last_status"),
         )
     )
-    totals = offsets.groupBy("run_id").agg(*named(total="coalesce(max(told), 0)"))
+    totals = offsets.groupBy("run_id").agg(F.coalesce(F.max("told"), F.lit(0)).alias("total"))
     return (
         plan_offsets(totals)
         .join(offsets, ["run_id", "page_offset"], "left")
         .where("is_done IS NOT TRUE")
-        .selectExpr("run_id", "page_offset", "total", "coalesce(attempts, 0) attempts", "last_status")
+        .select("run_id", "page_offset", "total", "attempts", "last_status")
+        .fillna(0, ["attempts"])
     )
 
 
@@ -123,28 +110,40 @@ def commit_batches(
     """
     if batch_size < 1:
         raise ValueError("a batch needs at least one record")
-    pages = (
-        parse_records(read_log(spark, data_dir, "order_pages"), keep_empty=True)
-        .groupBy("page_id", "run_id", "fetched_at", "page_is_good")
-        .agg(*named(orders="collect_list(struct(pos, order_id)) FILTER (WHERE reason IS NULL)"))
-    )
-    runs = Timeline(["run_id"], ["fetched_at", "page_id"], time_slice("fetched_at"))
-    # A null behind each page's orders carries the page into the batch that is open after it.
-    entries = "array_append(sort_array(orders).order_id, CAST(NULL AS BIGINT))"
-    is_order = "FILTER (WHERE order_id IS NOT NULL)"
+    records = F.count("order_id")
+    number = F.when(F.isnotnull("order_id"), F.col("number"))
+    ends_well = F.max_by("is_good", F.struct(*PAGE_ORDER))
     return (
-        runs.with_running_total(pages, "size(orders)")
-        .withColumns(computed(earlier="running_total - size(orders)"))
-        .selectExpr("*", f"posexplode({entries}) AS (place, order_id)")
-        .withColumns(computed(number="earlier + place"))
-        .groupBy("run_id", *named(batch_no=f"number DIV {batch_size}"))
+        _numbered_orders(read_for_parsing(spark, data_dir, "order_pages"))
+        .groupBy("run_id", F.floor(F.col("number") / batch_size).alias("batch_no"))
         .agg(
-            *named(
-                records="count(order_id)",
-                first_order_id=f"min_by(order_id, number) {is_order}",
-                last_order_id=f"max_by(order_id, number) {is_order}",
-                committed=f"count(order_id) = {batch_size} OR max_by(page_is_good, {LOG_ORDER})",
-            )
+            records.alias("records"),
+            F.min_by("order_id", number).alias("first_order_id"),
+            F.max_by("order_id", number).alias("last_order_id"),
+            ((records == batch_size) | ends_well).alias("committed"),
         )
         .where("records > 0")
     )
+
+
+def _numbered_orders(pages: DataFrame) -> DataFrame:
+    """Each valid record with its ``number`` in its run, from 0.
+
+    Behind every page's records comes a row without an order and with the next free number, which
+    carries the page into the batch that is open after it.
+    """
+    judged = with_answer(pages).withColumn("is_good", F.isnotnull("answer"))
+    valid_order = F.when(F.isnotnull("pos") & F.isnull("reason"), F.struct("pos", "order_id"))
+    per_page = (
+        parse_records(judged, keep_empty=True)
+        .groupBy("run_id", *PAGE_ORDER, "is_good")
+        .agg(F.sort_array(F.collect_set(valid_order))["order_id"].alias("orders"))
+    )
+    entries = F.array_append("orders", F.lit(None).cast("bigint"))
+    return (
+        Timeline(["run_id"], PAGE_ORDER, time_slice("fetched_at"))
+        .with_running_total(per_page, F.size("orders"))
+        .withColumn("earlier", F.col("running_total") - F.size("orders"))
+        .select("*", F.posexplode(entries).alias("place", "order_id"))
+        .withColumn("number", F.col("earlier") + F.col("place"))
+    )

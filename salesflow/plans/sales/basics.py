@@ -4,22 +4,23 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesflow.functions.expressions import computed
 from salesflow.functions.times import day_of, month_of
-from salesflow.operators.upsert import last_per_key
-from salesflow.plans.orders.lines import LINE_KEY
+from salesflow.operators.groups import last_per_key
+from salesflow.schemas import LINE_KEY
 from salesflow.sources.tables import read_table
 
+# These are SQL, so that views in the catalog can share them.
 IS_SALE = "lower(status) = 'paid'"
 IS_CANCELLED = "lower(status) = 'cancelled'"
+
 LINE_ORDER = ("synced_at", "line_id")
+WEEK_DAYS = 7
 
 
 def read_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored orders with the UTC ``day`` and ``month`` of their creation."""
-    return read_table(spark, data_dir, "stored_orders").withColumns(
-        computed(day=day_of("date_created"), month=month_of("date_created"))
-    )
+    orders = read_table(spark, data_dir, "stored_orders")
+    return orders.withColumns({"day": day_of("date_created"), "month": month_of("date_created")})
 
 
 def read_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,5 +30,5 @@ def read_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_current_lines(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """The stored line synced last for each key. Only the named further columns are read."""
-    items = read_table(spark, data_dir, "stored_items").selectExpr(*LINE_KEY, *LINE_ORDER, *columns)
+    items = read_table(spark, data_dir, "stored_items").select(*LINE_KEY, *LINE_ORDER, *columns)
     return last_per_key(items, LINE_KEY, LINE_ORDER)

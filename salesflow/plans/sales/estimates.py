@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from salesflow.functions.expressions import computed, named
-from salesflow.plans.orders.lines import own_lines
+from salesflow.plans.orders.lines import read_own_lines
 from salesflow.plans.sales.basics import read_sales
 from salesflow.sources.folders import materialize
-from salesflow.sources.tables import read_log
 
 # 2^14 registers give a standard error of 0.8%.
 HLL_BITS = 14
@@ -24,24 +23,20 @@ def approx_distinct_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Only the finest level reads the orders; the wider ones merge its HyperLogLog sketches.
     """
-    level = (
-        "CASE grouping_id() WHEN 0 THEN 'seller_month' WHEN 1 THEN 'seller' "
-        "WHEN 2 THEN 'month' ELSE 'all' END"
-    )
+    level = F.get(F.lit(["seller_month", "seller", "month", "all"]), F.grouping_id())
+    estimate = F.hll_sketch_estimate(F.hll_union_agg("sketch"))
     return (
         read_sales(spark, data_dir)
         .where("buyer_id IS NOT NULL")
         .groupBy("seller_id", "month")
-        .agg(*named(sales="count(*)", sketch=f"hll_sketch_agg(buyer_id, {HLL_BITS})"))
+        .agg(F.count("*").alias("sales"), F.hll_sketch_agg("buyer_id", HLL_BITS).alias("sketch"))
         .cube("seller_id", "month")
         .agg(
-            *named(
-                level=level,
-                sale_count="sum(sales)",
-                buyers="least(hll_sketch_estimate(hll_union_agg(sketch)), sum(sales))",
-            )
+            level.alias("level"),
+            F.sum("sales").alias("sale_count"),
+            F.least(estimate, F.sum("sales")).alias("buyers"),
         )
-        .selectExpr("level", "seller_id", "month", "sale_count", "buyers")
+        .select("level", "seller_id", "month", "sale_count", "buyers")
     )
 
 
@@ -54,24 +49,23 @@ def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFram
     amounts = (
         read_sales(spark, data_dir)
         .where("total_amount IS NOT NULL")
-        .selectExpr("struct(currency_id, month) AS market", "total_amount")
+        .select(F.struct("currency_id", "month").alias("market"), "total_amount")
+        .withColumn("estimate", F.col("total_amount").cast("double"))
     )
-    shares = ", ".join(f"{share}D" for share in QUANTILES.values())
-    estimates = f"percentile_approx(double(total_amount), array({shares}), {QUANTILE_ACCURACY})"
+    estimates = F.percentile_approx("estimate", list(QUANTILES.values()), QUANTILE_ACCURACY)
     wanted = materialize(
         amounts.groupBy("market")
-        .agg(*named(sale_count="count(*)", estimates=estimates))
-        .selectExpr("market", "sale_count", "posexplode_outer(estimates) AS (place, estimate)")
+        .agg(F.count("*").alias("sale_count"), estimates.alias("estimates"))
+        .select("market", "sale_count", F.posexplode("estimates").alias("place", "estimate"))
     )
-    found = {
-        name: f"min(total_amount) FILTER (WHERE place = {place})"
+    quantiles = (
+        F.min(F.when(F.col("place") == place, F.col("total_amount"))).alias(name)
         for place, name in enumerate(QUANTILES)
-    }
+    )
     return (
-        amounts.withColumns(computed(estimate="double(total_amount)"))
-        .join(wanted, ["market", "estimate"])
+        amounts.join(wanted, ["market", "estimate"])
         .groupBy("market.currency_id", "market.month", "sale_count")
-        .agg(*named(**found))
+        .agg(*quantiles)
     )
 
 
@@ -83,17 +77,18 @@ def approx_frequent_listings(spark: SparkSession, data_dir: str, share: float =
     """
     if not 0.0001 <= share <= 1:
         raise ValueError("the share must lie between 0.0001 and 1")
-    tracked, candidates = int(20 / share), int(2 / share)
-    sketch = f"approx_top_k_accumulate(item_id, {tracked})"
-    frequent = f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {candidates})"
+    tracked, candidates = F.lit(int(20 / share)), F.lit(int(2 / share))
+    sketch = F.call_function("approx_top_k_accumulate", "item_id", tracked)
+    merged = F.call_function("approx_top_k_combine", "sketch", tracked)
+    frequent = F.call_function("approx_top_k_estimate", merged, candidates)
     return (
-        own_lines(read_log(spark, data_dir, "order_pages"))
-        .selectExpr("item_id", f"pmod(spark_partition_id(), {MERGE_GROUPS}) AS merge_group")
+        read_own_lines(spark, data_dir, "item_id")
+        .withColumn("merge_group", F.spark_partition_id() % MERGE_GROUPS)
         .groupBy("merge_group")
-        .agg(*named(lines="count(*)", sketch=sketch))
+        .agg(F.count("*").alias("lines"), sketch.alias("sketch"))
         # Spark cannot merge no sketches at all; with a grouping key it never has to.
-        .groupBy(*named(has_lines="lines > 0"))
-        .agg(*named(total_lines="sum(lines)", frequent=frequent))
-        .selectExpr("inline_outer(frequent) AS (item_id, estimated_lines)", "total_lines")
-        .where(f"estimated_lines >= {0.75 * share}D * total_lines")
+        .groupBy(F.col("lines") > 0)
+        .agg(F.sum("lines").alias("total_lines"), frequent.alias("frequent"))
+        .select(F.inline_outer("frequent").alias("item_id", "estimated_lines"), "total_lines")
+        .where(F.col("estimated_lines") >= 0.75 * share * F.col("total_lines"))
     )

@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from salesflow.functions.expressions import computed, named
 from salesflow.operators.components import group_by_links
 from salesflow.operators.groups import with_group_values
 from salesflow.plans.sales.basics import read_current_lines
@@ -15,11 +15,16 @@ from salesflow.sources.tables import read_table
 def purchase_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join orders into whole purchases through the carts and shipments that they share."""
     orders = read_table(spark, data_dir, "stored_orders")
-    links = orders.selectExpr("order_id", "posexplode(array(pack_id, shipping_id)) AS (kind, id)")
-    linked = group_by_links(links.where("id IS NOT NULL"), "order_id", "struct(kind, id)")
-    purchases = with_group_values(linked, ["component"], "node", least="min(node)", size="count(*)")
-    return orders.join(purchases.withColumnRenamed("node", "order_id"), "order_id", "left").select(
-        "order_id", *named(purchase_id="coalesce(least, order_id)", purchase_size="coalesce(size, 1)")
+    links = orders.unpivot("order_id", ["pack_id", "shipping_id"], "kind", "id").dropna()
+    purchases = (
+        group_by_links(links, "order_id", "kind", "id")
+        .transform(with_group_values, ["component"], "node", least=F.min("node"), size=F.count("*"))
+        .withColumnRenamed("node", "order_id")
+    )
+    return orders.join(purchases, "order_id", "left").select(
+        "order_id",
+        F.coalesce("least", "order_id").alias("purchase_id"),
+        F.coalesce("size", F.lit(1)).alias("purchase_size"),
     )
 
 
@@ -30,20 +35,20 @@ def product_families(spark: SparkSession, data_dir: str) -> DataFrame:
         read_current_lines(spark, data_dir, "sku", "quantity")
         .join(sellers, "order_id")
         .groupBy("seller_id", "item_id", "sku")
-        .agg(*named(units="try_sum(quantity)"))
-    ).withColumns(computed(node="concat_ws(':', seller_id, item_id)"))
-    linked = group_by_links(skus.where("sku != ''"), "node", "struct(seller_id, sku)")
+        .agg(F.try_sum("quantity").alias("units"))
+    ).withColumn("node", F.concat_ws(":", "seller_id", "item_id"))
+    linked = group_by_links(skus.where("sku != ''"), "node", "seller_id", "sku")
     listings = (
         skus.groupBy("node", "seller_id", "item_id")
-        .agg(*named(units="try_sum(units)"))
+        .agg(F.try_sum("units").alias("units"))
         .join(linked, "node", "left")
-        .selectExpr("seller_id", "item_id", "units", "coalesce(component, node) AS family")
+        .select("seller_id", "item_id", "units", F.coalesce("component", "node").alias("family"))
     )
     return with_group_values(
         listings,
         ["family"],
         "item_id",
-        family_item_id="min(item_id)",
-        family_size="count(*)",
-        family_units="try_sum(units)",
+        family_item_id=F.min("item_id"),
+        family_size=F.count("*"),
+        family_units=F.try_sum("units"),
     ).drop("units", "family")

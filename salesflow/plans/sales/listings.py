@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from salesflow.functions.expressions import computed, money_total, named
+from salesflow.functions.money import for_all_units, money_difference, money_total
+from salesflow.functions.times import time_slice
 from salesflow.operators.cooccurrence import repeated_pairs
-from salesflow.operators.timelines import Timeline, time_slice
+from salesflow.operators.timelines import Timeline
 from salesflow.plans.sales.basics import LINE_ORDER, read_current_lines, read_sales
-from salesflow.schemas import MONEY_TOTAL
 from salesflow.sources.folders import materialize
 from salesflow.sources.tables import read_table
 
@@ -16,41 +17,39 @@ from salesflow.sources.tables import read_table
 def top_listings(spark: SparkSession, data_dir: str, places: int = 10) -> DataFrame:
     """Rank each seller's best-selling listings by units. Tasks pass on only their own best."""
     sales = read_sales(spark, data_dir).select("order_id", "seller_id")
-    newest_title = f"max_by(title, struct({', '.join(LINE_ORDER)})) FILTER (WHERE title IS NOT NULL)"
-    place = "row_number() OVER (PARTITION BY seller_id ORDER BY units DESC, item_id)"
+    by_units = Window.partitionBy("seller_id").orderBy(F.desc("units"), "item_id")
     return (
         read_current_lines(spark, data_dir, "title", "quantity")
         .join(sales, "order_id")
         .groupBy("seller_id", "item_id")
-        .agg(*named(title=newest_title, units="try_sum(quantity)", sale_count="count(DISTINCT order_id)"))
-        .selectExpr("seller_id", f"{place} AS place", "item_id", "title", "units", "sale_count")
-        .where(f"place <= {places:d}")
+        .agg(
+            F.max_by("title", F.when(F.isnotnull("title"), F.struct(*LINE_ORDER))).alias("title"),
+            F.try_sum("quantity").alias("units"),
+            F.count_distinct("order_id").alias("sale_count"),
+        )
+        .withColumn("place", F.row_number().over(by_units))
+        .where(F.col("place") <= places)
+        .select("seller_id", "place", "item_id", "title", "units", "sale_count")
     )
 
 
 def listing_fees_discounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Work out what each listing earns from its sales after discounts and marketplace fees."""
-    price_cut = "greatest(full_unit_price - unit_price, 0)"
     columns = ("currency_id", "quantity", "unit_price", "full_unit_price", "sale_fee")
+    price_cut = F.greatest(F.col("full_unit_price") - F.col("unit_price"), F.lit(0))
+    fee_share = F.try_divide(F.col("fees").cast("double"), F.col("gross").cast("double"))
     return (
         read_current_lines(spark, data_dir, *columns)
         .where("unit_price IS NOT NULL")
         .join(read_sales(spark, data_dir), "order_id", "semi")
         .groupBy("item_id", "currency_id")
         .agg(
-            *named(
-                units="try_sum(quantity)",
-                gross=money_total("try_multiply(unit_price, quantity)"),
-                discount=money_total(f"try_multiply({price_cut}, quantity)"),
-                fees=money_total("try_multiply(sale_fee, quantity)"),
-            )
-        )
-        .withColumns(
-            computed(
-                net=f"CAST(try_subtract(gross, fees) AS {MONEY_TOTAL})",
-                fee_share="try_divide(double(fees), double(gross))",
-            )
+            F.try_sum("quantity").alias("units"),
+            money_total(for_all_units("unit_price")).alias("gross"),
+            money_total(for_all_units(price_cut)).alias("discount"),
+            money_total(for_all_units("sale_fee")).alias("fees"),
         )
+        .withColumns({"net": money_difference("gross", "fees"), "fee_share": fee_share})
     )
 
 
@@ -62,18 +61,18 @@ def listing_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
         .where("unit_price IS NOT NULL")
         .join(orders, "order_id")
     )
+    listing = ["item_id", "currency_id"]
     return (
-        Timeline(["item_id", "currency_id"], ["date_created", "line_id"], time_slice("date_created"))
+        Timeline(listing, ["date_created", "line_id"], time_slice("date_created"))
         .spells(prices, "unit_price", "date_created")
-        .selectExpr(
-            "item_id",
-            "currency_id",
+        .select(
+            *listing,
             "spell_no",
             "unit_price",
-            "previous_value AS previous_price",
+            F.col("previous_value").alias("previous_price"),
             "first_at",
             "last_at",
-            "row_count AS line_count",
+            F.col("row_count").alias("line_count"),
         )
     )
 
@@ -83,10 +82,15 @@ def bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A basket is all sales of one cart, or a single sale that has no cart.
     """
-    basket = "struct(pack_id IS NOT NULL AS is_cart, coalesce(pack_id, order_id) AS id) AS basket"
-    sales = read_sales(spark, data_dir).selectExpr("order_id", basket)
-    lines = read_table(spark, data_dir, "stored_items").selectExpr("order_id", "item_id AS item")
-    holdings = materialize(lines.join(sales, "order_id").select("basket", "item").distinct())
+    lone_order = F.when(F.isnull("pack_id"), F.col("order_id")).alias("order_id")
+    sales = read_sales(spark, data_dir).withColumn("basket", F.struct("pack_id", lone_order))
+    holdings = materialize(
+        read_table(spark, data_dir, "stored_items")
+        .join(sales.select("order_id", "basket"), "order_id")
+        .select("basket", F.col("item_id").alias("item"))
+        .distinct()
+    )
     basket_count = holdings.select("basket").distinct().count()
-    lift = f"double(baskets) * {basket_count} / (double(baskets_a) * baskets_b)"
-    return repeated_pairs(holdings).withColumns(computed(lift=lift))
+    by_chance = F.col("baskets_a").cast("double") * F.col("baskets_b")
+    lift = F.col("baskets") * float(basket_count) / by_chance
+    return repeated_pairs(holdings).withColumn("lift", lift)

@@ -1,16 +1,19 @@
-"""Sales and revenue by day, week and month."""
+"""Sales and revenue by day, week and month.
+
+The windows here run over days or months that are aggregated already, so the calendar bounds them.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from salesflow.functions.expressions import computed, money_total, named
-from salesflow.plans.sales.basics import IS_CANCELLED, IS_SALE, read_orders, read_sales
-from salesflow.schemas import MONEY_TOTAL
+from salesflow.functions.money import money_total, or_zero
+from salesflow.plans.sales.basics import IS_CANCELLED, IS_SALE, WEEK_DAYS, read_orders, read_sales
 from salesflow.sources.store import Store
 from salesflow.sources.tables import read_table
 
-WEEK_DAYS = 7
+_ACCOUNT = ("seller_id", "currency_id")
 
 
 def daily_seller_sales(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -18,93 +21,103 @@ def daily_seller_sales(spark: SparkSession, data_dir: str, out_dir: str | None =
 
     In a store that has the report already, the input's days are replaced and all others stay.
     """
-    report = (
-        read_orders(spark, data_dir)
-        .withColumns(computed(is_sale=IS_SALE))
-        .groupBy("seller_id", "currency_id", "day")
-        .agg(
-            *named(
-                order_count="count(*)",
-                sale_count="count_if(is_sale)",
-                cancelled_count=f"count_if({IS_CANCELLED})",
-                revenue=money_total("IF(is_sale, total_amount, NULL)"),
-                collected=money_total("IF(is_sale, paid_amount, NULL)"),
-                buyers="count(DISTINCT IF(is_sale, buyer_id, NULL))",
-            )
-        )
+    orders, is_sale = read_orders(spark, data_dir), F.expr(IS_SALE)
+    report = orders.groupBy(*_ACCOUNT, "day").agg(
+        F.count("*").alias("order_count"),
+        F.count_if(is_sale).alias("sale_count"),
+        F.count_if(F.expr(IS_CANCELLED)).alias("cancelled_count"),
+        money_total(F.when(is_sale, F.col("total_amount"))).alias("revenue"),
+        money_total(F.when(is_sale, F.col("paid_amount"))).alias("collected"),
+        F.count_distinct(F.when(is_sale, F.col("buyer_id"))).alias("buyers"),
     )
     store = Store(spark, out_dir)
     if "daily_sales" in store.tables:
-        days = read_orders(spark, data_dir).select("day").distinct()
+        days = orders.select("day").distinct()
         report = report.unionByName(store.read("daily_sales").join(days, "day", "anti"))
     return store.publish({"daily_sales": report}).read("daily_sales")
 
 
 def rolling_week_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each seller's sales in the seven days up to each day, beside those of the week before.
+    """Give each seller's sales in the seven days up to each day, beside the week before."""
+    by_day = Window.partitionBy(*_ACCOUNT).orderBy("day_no")
+    week = by_day.rangeBetween(1 - WEEK_DAYS, 0)
+    week_before = by_day.rangeBetween(1 - 2 * WEEK_DAYS, -WEEK_DAYS)
+    totals = {
+        "sale_count": F.sum("sales").over(week),
+        "revenue": or_zero(F.sum("amount").over(week)),
+        "buyers": F.sum("buyer_change").over(by_day),
+        "previous_revenue": or_zero(F.sum("amount").over(week_before)),
+    }
+    return (
+        _days_with_buyer_changes(read_sales(spark, data_dir))
+        .withColumn("day_no", F.unix_date("day"))
+        .withColumns(totals)
+        .where("sales > 0")
+        .select(*_ACCOUNT, "day", *totals)
+    )
+
 
-    Different buyers are counted without holding any set of them. A purchase puts its buyer into
-    the count on its day, and takes them out a week later or at their next purchase.
+def _days_with_buyer_changes(sales: DataFrame) -> DataFrame:
+    """Each day's sales, and by how many the different buyers of the trailing week change on it.
+
+    No set of buyers is ever held. A purchase puts its buyer into the count on its day, and takes
+    them out a week later or at their next purchase.
     """
-    seller = ("seller_id", "currency_id")
-    next_purchase = f"lead(day) OVER (PARTITION BY {', '.join(seller)}, buyer_id ORDER BY day)"
-    counted = "nvl2(buyer_id, 1, 0)"
-    moves = f"day, sales, amount, {counted}, leaves_on, 0L, NULL, -{counted}"
-    days = (
-        read_sales(spark, data_dir)
-        .groupBy(*seller, "buyer_id", "day")
-        .agg(*named(sales="count(*)", amount="sum(total_amount)"))
-        .withColumns(computed(leaves_on=f"least(date_add(day, {WEEK_DAYS}), {next_purchase})"))
-        .selectExpr(*seller, f"stack(2, {moves}) AS (day, sales, amount, buyer_change)")
-        .groupBy(*seller, "day")
-        .agg(*named(sales="sum(sales)", amount="sum(amount)", buyer_change="sum(buyer_change)"))
+    next_purchase = F.lead("day").over(Window.partitionBy(*_ACCOUNT, "buyer_id").orderBy("day"))
+    leaves_on = F.least(F.date_add("day", WEEK_DAYS), next_purchase)
+    enters, has_buyer = F.col("move") == 0, F.isnotnull("buyer_id")
+    return (
+        sales.groupBy(*_ACCOUNT, "buyer_id", "day")
+        .agg(F.count("*").alias("sales"), F.sum("total_amount").alias("amount"))
+        .withColumn("moves", F.array("day", leaves_on))
+        .drop("day")
+        .select("*", F.posexplode("moves").alias("move", "day"))
+        .groupBy(*_ACCOUNT, "day")
+        .agg(
+            F.sum(F.when(enters, F.col("sales"))).alias("sales"),
+            F.sum(F.when(enters, F.col("amount"))).alias("amount"),
+            F.sum(F.when(~has_buyer, 0).when(enters, 1).otherwise(-1)).alias("buyer_change"),
+        )
     )
-    by_day = f"PARTITION BY {', '.join(seller)} ORDER BY day"
-    week = f"{by_day} RANGE {WEEK_DAYS - 1} PRECEDING"
-    week_before = f"{by_day} RANGE BETWEEN {2 * WEEK_DAYS - 1} PRECEDING AND {WEEK_DAYS} PRECEDING"
-    totals = {
-        "sale_count": f"sum(sales) OVER ({week})",
-        "revenue": f"CAST(coalesce(sum(amount) OVER ({week}), 0) AS {MONEY_TOTAL})",
-        "buyers": f"sum(buyer_change) OVER ({by_day})",
-        "previous_revenue": f"CAST(coalesce(sum(amount) OVER ({week_before}), 0) AS {MONEY_TOTAL})",
-    }
-    return days.withColumns(computed(**totals)).where("sales > 0").selectExpr(*seller, "day", *totals)
 
 
 def sales_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum up sales by currency, site and month, with subtotals for each site and currency."""
     sites = read_table(spark, data_dir, "stored_sellers").select("seller_id", "site_id")
     columns = ["currency_id", "site_id", "month"]
-    level = "CASE grouping_id() WHEN 0 THEN 'month' WHEN 1 THEN 'site' ELSE 'currency' END"
+    level = (
+        F.when(F.grouping("site_id") == 1, "currency")
+        .when(F.grouping("month") == 1, "site")
+        .otherwise("month")
+    )
     return (
         read_sales(spark, data_dir)
-        .groupBy("seller_id", "currency_id", "month")
-        .agg(*named(sales="count(*)", amount="sum(total_amount)"))
+        .groupBy(*_ACCOUNT, "month")
+        .agg(F.count("*").alias("sales"), F.sum("total_amount").alias("amount"))
         .join(sites, "seller_id", "left")
         .groupingSets([columns, columns[:2], columns[:1]], *columns)
         .agg(
-            *named(
-                level=level,
-                sale_count="sum(sales)",
-                sellers="count(DISTINCT seller_id)",
-                revenue=money_total("amount"),
-            )
+            level.alias("level"),
+            F.sum("sales").alias("sale_count"),
+            F.count_distinct("seller_id").alias("sellers"),
+            money_total("amount").alias("revenue"),
         )
-        .selectExpr("level", *columns, "sale_count", "sellers", "revenue")
+        .select("level", *columns, "sale_count", "sellers", "revenue")
     )
 
 
 def buyer_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how many of each seller's new buyers of a month come back in later months."""
-    cohort_size = "first(buyers) OVER (PARTITION BY seller_id, cohort ORDER BY months_later)"
+    months_later = F.months_between("month", "cohort").cast("int").alias("months_later")
+    from_the_start = Window.partitionBy("seller_id", "cohort").orderBy("months_later")
     return (
         read_sales(spark, data_dir)
         .where("buyer_id IS NOT NULL")
-        .selectExpr("seller_id", "buyer_id", "month")
+        .select("seller_id", "buyer_id", "month")
         .distinct()
-        .withColumns(computed(cohort="min(month) OVER (PARTITION BY seller_id, buyer_id)"))
-        .groupBy("seller_id", "cohort", *named(months_later="int(months_between(month, cohort))"))
-        .agg(*named(buyers="count(*)"))
-        .withColumns(computed(cohort_size=cohort_size))
-        .withColumns(computed(retention="buyers / cohort_size"))
+        .withColumn("cohort", F.min("month").over(Window.partitionBy("seller_id", "buyer_id")))
+        .groupBy("seller_id", "cohort", months_later)
+        .agg(F.count("*").alias("buyers"))
+        .withColumn("cohort_size", F.first("buyers").over(from_the_start))
+        .withColumn("retention", F.col("buyers") / F.col("cohort_size"))
     )

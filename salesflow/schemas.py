@@ -1,4 +1,4 @@
-"""Declared schemas of the input tables. Times hold UTC without a zone."""
+"""Declared schemas and keys of the tables. Times hold UTC without a zone."""
 
 MONEY = "DECIMAL(20,4)"
 MONEY_TOTAL = "DECIMAL(38,4)"
@@ -57,3 +57,9 @@ LOG_IDS = {
     "token_requests": "request_id",
     "report_responses": "response_id",
 }
+
+ORDER_KEY = ("order_id",)
+# Null variations are equal to each other in this key.
+LINE_KEY = ("order_id", "item_id", "variation_id")
+# These columns of an order are set when it is first stored, and never updated.
+PARTY_COLUMNS = ("seller_id", "pack_id", "buyer_id", "shipping_id")

@@ -2,18 +2,36 @@
 
 from __future__ import annotations
 
+import sys
 import tempfile
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
+from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
 REQUIRED_SETTINGS = {
     # Of a member name that a JSON object repeats, the last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
+    # A member of the wrong type is null, and the rest of its object is still read.
+    "spark.sql.json.enablePartialResults": "true",
     # A hot join key is split over tasks even where that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
+# These change no result, and can only be chosen before a session starts.
+START_UP_SETTINGS = {
+    # Noting the Python line behind every column triples the time that building a plan takes.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A load has more generated classes than the default holds, and each batch needs them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # The jobs handle tokens, so they serve no web page. The event log has the same figures.
+    "spark.ui.enabled": "false",
+}
+
+
+def session_builder(app_name: str) -> SparkSession.Builder:
+    """A builder for a session of the library's own."""
+    return SparkSession.builder.appName(app_name).config(map=START_UP_SETTINGS)
 
 
 def prepare(spark: SparkSession) -> SparkSession:
@@ -36,6 +54,11 @@ def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
             spark.conf.set(name, value)
 
 
+def ship_with_tasks(module_name: str) -> None:
+    """Let tasks carry a module's code with them, so that executors don't need the package."""
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 

@@ -5,8 +5,8 @@ from __future__ import annotations
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from salesflow.functions.expressions import literal
 from salesflow.schemas import SCHEMAS
 from salesflow.session import shared_folder
 from salesflow.sources.folders import Folder
@@ -40,7 +40,7 @@ def ensure_schema(spark: SparkSession, schema: str) -> None:
     """Create an allowed schema, in the shared folder, unless it exists."""
     name = checked_schema(schema)
     location = (Folder(spark, shared_folder(spark)) / f"schemas/{schema}").absolute()
-    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {name} LOCATION {literal(location)}")
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {name} LOCATION {_string_literal(location)}")
 
 
 def publish_table(spark: SparkSession, data_dir: str, schema: str, table: str) -> None:
@@ -55,7 +55,7 @@ def publish_table(spark: SparkSession, data_dir: str, schema: str, table: str) -
             raise ValueError(f"{name} exists and is not an external table")
         spark.sql(f"DROP TABLE {name}")
     location = Folder(spark, table_path(data_dir, table)).absolute()
-    spark.sql(f"CREATE TABLE {name} ({SCHEMAS[table]}) USING parquet LOCATION {literal(location)}")
+    spark.catalog.createTable(name, location, "parquet", StructType.fromDDL(SCHEMAS[table]))
 
 
 def list_objects(spark: SparkSession, schema: str) -> list[tuple[str, str]]:
@@ -72,3 +72,7 @@ def list_objects(spark: SparkSession, schema: str) -> list[tuple[str, str]]:
 def visible_schemas(spark: SparkSession) -> DataFrame:
     """The ``schema_name`` of every schema that the session can see."""
     return spark.sql("SHOW SCHEMAS").toDF("schema_name")
+
+
+def _string_literal(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

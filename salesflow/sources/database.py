@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import re
 import sqlite3
-import sys
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import closing
 from dataclasses import dataclass
@@ -17,13 +16,14 @@ from typing import Any
 from urllib.parse import unquote, urlparse
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
-# Tasks carry this module's code with them, so executors don't need the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from salesflow.session import ship_with_tasks
+
+ship_with_tasks(__name__)
 
 _FETCH_ROWS = 10_000
 _LOCK_WAIT_SECONDS = 3600
@@ -89,72 +89,84 @@ class Database:
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A database table with a BIGINT primary key."""
+    """A database table whose primary key is a BIGINT, or one together with a short text."""
 
     database: Database
     name: str
     schema: StructType
     key: str
+    sub_key: str | None = None
 
     def __post_init__(self) -> None:
-        for name in (self.name, self.key, *self.schema.names):
+        for name in (self.name, *self._primary_key, *self.schema.names):
             if not re.fullmatch("[A-Za-z_][A-Za-z0-9_]*", name):
                 raise ValueError(f"unsafe identifier: {name!r}")
 
     def create(self) -> None:
         """Create the table unless it exists."""
-        types = self.database.dialect.types
-        columns = ", ".join(
-            f"{field.name} {types.get(field.dataType.typeName(), field.dataType.simpleString())}"
-            for field in self.schema
-        )
-        self.database.execute(
-            f"CREATE TABLE IF NOT EXISTS {self.name} ({columns}, PRIMARY KEY ({self.key}))"
-        )
+        parts = [f"{field.name} {self._column_type(field)}" for field in self.schema]
+        parts.append(f"PRIMARY KEY ({', '.join(self._primary_key)})")
+        self.database.execute(f"CREATE TABLE IF NOT EXISTS {self.name} ({', '.join(parts)})")
 
     def upsert_statement(self, updated: Sequence[str]) -> str:
         """The statement that inserts a row or, if its key exists, sets the ``updated`` columns."""
         dialect, columns = self.database.dialect, self.schema.names
         assignments = (dialect.assignment.format(column=name) for name in updated or [self.key])
+        on_conflict = dialect.on_conflict.format(key=", ".join(self._primary_key))
         return (
             f"INSERT INTO {self.name} ({', '.join(columns)}) "
             f"VALUES ({', '.join([dialect.parameter] * len(columns))}) "
-            f"{dialect.on_conflict.format(key=self.key)} {', '.join(assignments)}"
+            f"{on_conflict} {', '.join(assignments)}"
         )
 
     def upsert(self, rows: DataFrame, updated: Sequence[str], commit_every: int) -> int:
-        """Upsert rows with distinct keys and return their number.
+        """Upsert rows with distinct keys and return their number. Missing columns count as null.
 
         Each connection gets its own range of keys, so that they don't wait for each other's locks.
         A batch that fails is rolled back and fails the job; the batches before it stay.
         """
         if commit_every < 1:
             raise ValueError("a commit needs at least one row")
-        # As text, amounts and times reach every database without passing through a float or a zone.
+        # As text, amounts and times reach any database without passing through a float or a zone.
         values = [
-            field.name if field.dataType.typeName() == "long" else f"string({field.name})"
-            for field in self.schema
+            F.col(name) if kind == "bigint" else F.col(name).cast("string")
+            for name, kind in rows.to(self.schema).dtypes
         ]
         write = partial(_write, self.database.connect, self.upsert_statement(updated), commit_every)
         written = (
-            rows.selectExpr(*values)
-            .repartitionByRange(self.database.connections, self.key)
-            .sortWithinPartitions(self.key)
+            rows.to(self.schema)
+            .select(*values)
+            .repartitionByRange(self.database.connections, *self._primary_key)
+            .sortWithinPartitions(*self._primary_key)
             .mapInArrow(write, "written BIGINT")
         )
-        return written.selectExpr("coalesce(sum(written), 0)").first()[0]
+        return written.select(F.sum("written")).first()[0] or 0
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """The table, read in parallel over key ranges that hold equally many rows."""
+    def read(self, spark: SparkSession, left_out: Sequence[str] = ()) -> DataFrame:
+        """The table, read in parallel over key ranges that hold equally many keys.
+
+        Columns to be ``left_out`` are not fetched.
+        """
+        schema = StructType([field for field in self.schema if field.name not in left_out])
         parts = self.database.connections
         ranges = self.database.execute(
-            f"SELECT MIN(id), MAX(id) FROM (SELECT {self.key} AS id, "
-            f"NTILE({parts}) OVER (ORDER BY {self.key}) AS part FROM {self.name}) AS ids GROUP BY part"
+            f"SELECT MIN(id), MAX(id) FROM (SELECT id, NTILE({parts}) OVER (ORDER BY id) AS part "
+            f"FROM (SELECT DISTINCT {self.key} AS id FROM {self.name}) AS ids) AS cut GROUP BY part"
         )
-        select = f"SELECT {', '.join(self.schema.names)} FROM {self.name} WHERE {self.key}"
+        select = f"SELECT {', '.join(schema.names)} FROM {self.name} WHERE {self.key}"
         queries = [f"{select} BETWEEN {low:d} AND {high:d}" for low, high in ranges]
-        fetch = partial(_fetch, self.database.connect, queries, to_arrow_schema(self.schema))
-        return spark.range(len(queries), numPartitions=parts).mapInArrow(fetch, self.schema)
+        fetch = partial(_fetch, self.database.connect, queries, to_arrow_schema(schema))
+        return spark.range(len(queries), numPartitions=parts).mapInArrow(fetch, schema)
+
+    @property
+    def _primary_key(self) -> list[str]:
+        return [self.key, self.sub_key] if self.sub_key else [self.key]
+
+    def _column_type(self, field: StructField) -> str:
+        if field.name == self.sub_key:
+            return "VARCHAR(64)"
+        kind = field.dataType
+        return self.database.dialect.types.get(kind.typeName(), kind.simpleString())
 
 
 def _write(

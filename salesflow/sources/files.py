@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import hashlib
 import posixpath
-import sys
 import uuid
 from collections.abc import Iterator
 from functools import partial
@@ -16,13 +15,13 @@ from functools import partial
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow.fs import FileSelector, FileSystem, FileType
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from salesflow.session import ship_with_tasks
 from salesflow.sources.folders import Folder
 
-# Tasks carry this module's code with them, so executors don't need the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)
 
 _CHUNK_BYTES = 1 << 20
 _ENTRIES = "path STRING, is_folder BOOLEAN"
@@ -34,15 +33,14 @@ def write_files(files: DataFrame, folder: Folder) -> DataFrame:
     The result has the other columns, and the ``size_bytes`` and ``digest`` read back from each
     file. A file appears whole or not at all, and one that has the right bytes is left untouched.
     """
-    result = files.drop("content").selectExpr(
-        "*", "CAST(NULL AS BIGINT) AS size_bytes", "CAST(NULL AS STRING) AS digest"
-    )
+    measures = {"size_bytes": F.lit(None).cast("bigint"), "digest": F.lit(None).cast("string")}
+    result = files.drop("content").withColumns(measures)
     return files.mapInArrow(partial(_write, folder.create().uri()), result.schema)
 
 
-def shard_of(key: str) -> str:
-    """SQL for one of 256 subfolder names, so that no folder has to hold all files."""
-    return f"left(md5(string({key})), 2)"
+def shard_of(key: str) -> Column:
+    """One of 256 subfolder names, so that no folder has to hold all files."""
+    return F.substring(F.md5(F.col(key).cast("string")), 1, 2)
 
 
 def scan_files(folder: Folder) -> DataFrame:

@@ -1,11 +1,15 @@
-"""Logs as files of JSON lines, the form in which a fetcher lands its answers."""
+"""Landing a fetcher's answers: as files of JSON lines, or at the end of a Parquet log."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from salesflow.schemas import SCHEMAS
+from salesflow.schemas import LOG_IDS, SCHEMAS
 from salesflow.session import prepare
+from salesflow.sources.folders import Folder
+from salesflow.sources.tables import read_table, table_path
 
 # Spark's own format would cut times to milliseconds.
 EXACT_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
@@ -19,3 +23,14 @@ def land_json(log: DataFrame, folder: str) -> None:
 def read_landed_json(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read landed rows of the named log. A damaged line stops the job instead of vanishing."""
     return prepare(spark).read.schema(SCHEMAS[name]).option("mode", "FAILFAST").json(folder)
+
+
+def append_to_log(responses: DataFrame, folder: Folder, name: str) -> DataFrame:
+    """Add responses to a log in the folder, under ids above all that it has, and read them back."""
+    row_id, last_id = LOG_IDS[name], 0
+    if folder.has(f"{name}.parquet"):
+        last_id = read_table(folder.spark, folder.path, name).select(F.max(row_id)).first()[0] or 0
+    numbered = responses.withColumn(row_id, last_id + 1 + F.monotonically_increasing_id())
+    rows = numbered.select(*StructType.fromDDL(SCHEMAS[name]).names)
+    rows.write.mode("append").parquet(table_path(folder.path, name))
+    return read_table(folder.spark, folder.path, name).where(F.col(row_id) > last_id)

@@ -1,7 +1,8 @@
 """Keyed tables that take many small batches.
 
 Rewriting a large table for every batch would cost as much as the table. A ledger appends each
-batch's folded changes instead, and folds the parts when it is read.
+batch's changes as stamped versions instead, and folds them when it is read. Any table of a store
+can be carried on this way, since its rows have no stamps and so count as the oldest versions.
 """
 
 from __future__ import annotations
@@ -10,15 +11,17 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from salesflow.operators.groups import rows_matching
-from salesflow.operators.upsert import STAMPS, as_stored, fold, stamped
+from salesflow.operators.groups import rows_matching, union_all
+from salesflow.operators.upsert import STAMPS, fold, stamped
+from salesflow.schemas import LINE_KEY, ORDER_KEY, PARTY_COLUMNS
 from salesflow.sources.store import Append, Changes, Store
 
 
 @dataclass(frozen=True)
 class Ledger:
-    """A table of stamped row versions in a store."""
+    """A table in a store that may hold several versions of each key."""
 
     table: str
     key: Sequence[str]
@@ -26,19 +29,19 @@ class Ledger:
     max_parts: int = 32
 
     def seed(self, store: Store, rows: DataFrame) -> Changes:
-        """The change that starts the ledger from a table; none if it has started already."""
-        return {} if self.table in store.tables else {self.table: as_stored(rows)}
+        """The change that starts the table from given rows; none if the store has it already."""
+        return {} if self.table in store.tables else {self.table: rows}
 
     def add(self, store: Store, versions: DataFrame) -> Changes:
         """The change that adds versions. When parts pile up, all but the first become one."""
         if len(store.parts(self.table)) < self.max_parts:
             return {self.table: Append(self.fold(versions))}
-        recent = store.read(self.table, skip_parts=1).unionByName(versions)
+        recent = union_all(store.read(self.table, skip_parts=1), versions)
         return {self.table: Append(self.fold(recent), keep_parts=1)}
 
     def set(self, store: Store, rows: DataFrame) -> Changes:
         """The change that makes plain rows the newest versions of their keys."""
-        return self.add(store, stamped(rows, serial=str(store.version)))
+        return self.add(store, stamped(rows, serial=F.lit(store.version)))
 
     def lookup(self, store: Store, batch: DataFrame, column: str) -> DataFrame:
         """All versions that agree in a column with some row of a batch."""
@@ -47,15 +50,25 @@ class Ledger:
     def read(self, store: Store, *columns: str) -> DataFrame:
         """The table as it stands, one row per key. Naming columns spares reading the others."""
         versions = store.read(self.table)
-        if columns:
-            versions = versions.selectExpr(*self.key, *columns, *STAMPS)
-        return self.fold(versions).drop(*STAMPS)
+        columns = columns or [name for name in versions.columns if name not in STAMPS]
+        if len(store.parts(self.table)) == 1 and STAMPS[0] not in versions.columns:
+            return versions.select(*columns)
+        needed = [name for name in versions.columns if name in (*self.key, *columns, *STAMPS)]
+        return self.fold(versions.select(*needed)).select(*columns)
 
     def compact(self, store: Store) -> None:
-        """Rewrite the ledger as one part with one row per key."""
-        store.publish({self.table: self.fold(store.read(self.table))})
+        """Rewrite the table as one part with one row per key."""
+        if len(store.parts(self.table)) > 1:
+            store.publish({self.table: self.fold(store.read(self.table))})
 
     def fold(self, versions: DataFrame) -> DataFrame:
         """One stamped row per key."""
         present = [name for name in self.insert_only if name in versions.columns]
         return fold(versions, self.key, present)
+
+
+ORDERS = Ledger("orders", ORDER_KEY, PARTY_COLUMNS)
+ITEMS = Ledger("items", LINE_KEY)
+SELLERS = Ledger("sellers", ("seller_id",))
+TOKENS = Ledger("tokens", ("seller_id",), ("obtained_at",))
+STATES = Ledger("states", ("state_hash",))

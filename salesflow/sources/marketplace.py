@@ -4,57 +4,75 @@ from __future__ import annotations
 
 import http.client
 import json
-import sys
+import os
 import time
 import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
-from datetime import datetime, timezone
+from datetime import UTC, datetime
 from functools import partial
-from itertools import islice
+from itertools import batched
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-# Tasks carry this module's code with them, so executors don't need the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from salesflow.session import ship_with_tasks
+
+ship_with_tasks(__name__)
 
 # Statuses after which a call is tried again (None is no answer), or tried with a new token.
 PASSING_STATUSES = (None, 429, 500, 502, 503, 504)
 TOKEN_STATUSES = (401, 403)
-TIMEOUT_SECONDS = 35
+# How the token sources want their key, and where the jobs take it from.
+TOKEN_KEY_HEADER = "X-Internal-Key"
+TOKEN_KEY_VARIABLE = "SALESFLOW_TOKEN_KEY"
+
+TIMEOUT_SECONDS = 60
 LONGEST_PAUSE_SECONDS = 300
 
-_RESPONSES_PER_BATCH = 200
+_RESPONSE_SCHEMA = """
+    fetched_at TIMESTAMP_NTZ, http_status INT, content_type STRING, body STRING,
+    file_bytes BINARY, is_last_attempt BOOLEAN"""
+_RESPONSES_PER_BATCH = 50
 
 
 class Reply(NamedTuple):
     """What came back for one attempt."""
 
     status: int | None
-    body: str | None = None
+    content: bytes | None = None
     retry_after: int = 0
+    content_type: str | None = None
+
+    @property
+    def text(self) -> str | None:
+        """The content as text."""
+        return None if self.content is None else self.content.decode(errors="replace")
 
 
-def http_get(url: str, headers: Mapping[str, str]) -> Reply:
-    """One GET over the network. The headers hold secrets, so they don't follow a redirect."""
-    request = urllib.request.Request(url, headers={"Accept": "application/json"})
-    for name, value in headers.items():
-        request.add_unredirected_header(name, value)
+def http_send(url: str, headers: Mapping[str, str], payload: str | None = None) -> Reply:
+    """One GET, or a POST of JSON. The headers hold secrets, so they don't follow a redirect."""
     try:
+        request = urllib.request.Request(url, headers={"Accept": "application/json, */*"})
+        if payload is not None:
+            request.data = payload.encode()
+            request.add_header("Content-Type", "application/json")
+        for name, value in headers.items():
+            request.add_unredirected_header(name, value)
         try:
             response = urllib.request.urlopen(request, timeout=TIMEOUT_SECONDS)
         except urllib.error.HTTPError as refusal:
             response = refusal
         with response:
             pause = response.headers.get("Retry-After", "").strip()
-            body = response.read().decode(errors="replace")
-            return Reply(response.status, body, int(pause) if pause.isdecimal() else 0)
-    except (OSError, http.client.HTTPException):
+            seconds = int(pause) if pause.isdecimal() else 0
+            kind = response.headers.get("Content-Type")
+            return Reply(response.status, response.read(), seconds, kind)
+    except (OSError, ValueError, http.client.HTTPException):
         return Reply(None)
 
 
@@ -71,78 +89,111 @@ class Marketplace:
     connections: int = 8
     retries: int = 5
     backoff_seconds: float = 0.8
-    get: Callable[[str, Mapping[str, str]], Reply] = http_get
+    send: Callable[[str, Mapping[str, str], str | None], Reply] = http_send
     sleep: Callable[[float], None] = time.sleep
-
-    def fetch(self, requests: DataFrame) -> DataFrame:
-        """Call each row's ``path`` as its ``seller_id``, with its ``token`` or else a new one.
-
-        Every attempt gives a row with the request's other columns, ``fetched_at``, ``http_status``
-        and ``body``. Each computation of the result calls again, so write it down at once.
+    clock: Callable[[], float] = time.time
+
+    @classmethod
+    def at(cls, api_url: str, token_urls: str, connections: int) -> Marketplace:
+        """From a job's options: token sources between commas, with the environment's key."""
+        sources = [url for url in token_urls.split(",") if url]
+        for url in (api_url, *sources):
+            if not _is_absolute(url):
+                raise ValueError(f"not an http or https address: {url!r}")
+        if sources and not os.environ.get(TOKEN_KEY_VARIABLE):
+            raise ValueError(f"set {TOKEN_KEY_VARIABLE} to the key of the token sources")
+        headers = {TOKEN_KEY_HEADER: os.environ[TOKEN_KEY_VARIABLE]} if sources else {}
+        return cls(api_url.rstrip("/"), sources, headers, connections)
+
+    def fetch(self, requests: DataFrame, files: bool = False) -> DataFrame:
+        """Call each row's ``path`` as its ``seller_id``, with any ``token`` and JSON ``payload``.
+
+        Every attempt gives a row with the request's other columns and those of the response. With
+        ``files``, its bytes are kept too. Each computation of the result calls again, and so does
+        a task that is retried, so write the result down at once.
+        """
+        carried = requests.drop("path", "token", "payload").schema
+        schema = StructType([*carried, *StructType.fromDDL(_RESPONSE_SCHEMA)])
+        spread = requests.repartition(self.connections, "seller_id", "path")
+        fetch = partial(self._fetch_batches, to_arrow_schema(schema), files)
+        return spread.sortWithinPartitions("seller_id").mapInArrow(fetch, schema)
+
+    def attempts(
+        self, path: str, seller_id: int, tokens: dict[int, str | None], payload: str | None = None
+    ) -> Iterator[Reply]:
+        """The replies to one call, up to the one that stands. A renewed token goes to ``tokens``.
+
+        A path that is a whole address leads away from the marketplace, and is sent no token.
         """
-        schema = requests.drop("path", "token").selectExpr(
-            "*",
-            "CAST(NULL AS TIMESTAMP_NTZ) AS fetched_at",
-            "CAST(NULL AS INT) AS http_status",
-            "CAST(NULL AS STRING) AS body",
-        ).schema
-        spread = requests.repartition(self.connections, "path").sortWithinPartitions("seller_id")
-        return spread.mapInArrow(partial(self._fetch_batches, to_arrow_schema(schema)), schema)
-
-    def attempts(self, path: str, seller_id: int, tokens: dict[int, str | None]) -> Iterator[Reply]:
-        """The replies to one call, up to the one that stands. A renewed token goes to ``tokens``."""
-        failures, renewed = 0, not tokens.get(seller_id)
-        if renewed:
-            tokens[seller_id] = self._new_token(seller_id)
+        if _is_absolute(path):
+            yield from self._until_answered(path, {})
+            return
+        may_renew = bool(tokens.get(seller_id))
+        tokens[seller_id] = tokens.get(seller_id) or self._new_token(seller_id)
         if not tokens[seller_id]:
             yield Reply(None)
         while tokens[seller_id]:
-            reply = self.get(self.api_url + path, {"Authorization": f"Bearer {tokens[seller_id]}"})
-            yield reply
-            if reply.status in TOKEN_STATUSES and not renewed:
-                tokens[seller_id], renewed = self._new_token(seller_id), True
-            elif self._pause(reply, failures):
-                failures += 1
-            else:
+            headers = {"Authorization": f"Bearer {tokens[seller_id]}"}
+            for reply in self._until_answered(self.api_url + path, headers, payload):
+                yield reply
+            if reply.status not in TOKEN_STATUSES or not may_renew:
                 return
+            tokens[seller_id], may_renew = self._new_token(seller_id), False
 
-    def _pause(self, reply: Reply, failures: int) -> bool:
-        """Wait if the reply is worth another try, and say whether it is."""
-        if reply.status not in PASSING_STATUSES or failures >= self.retries:
-            return False
-        wanted = max(reply.retry_after, self.backoff_seconds * 2**failures)
-        self.sleep(min(wanted, LONGEST_PAUSE_SECONDS))
-        return True
+    def _until_answered(
+        self, url: str, headers: Mapping[str, str], payload: str | None = None
+    ) -> Iterator[Reply]:
+        for failures in range(self.retries + 1):
+            reply = self.send(url, headers, payload)
+            yield reply
+            if reply.status not in PASSING_STATUSES or failures == self.retries:
+                return
+            wanted = max(reply.retry_after, self.backoff_seconds * 2**failures)
+            self.sleep(min(wanted, LONGEST_PAUSE_SECONDS))
 
     def _new_token(self, seller_id: int) -> str | None:
         for url in self.token_urls:
-            for failures in range(self.retries + 1):
-                reply = self.get(f"{url}?seller_id={seller_id}", self.token_headers)
-                if not self._pause(reply, failures):
-                    break
+            *_, reply = self._until_answered(f"{url}?seller_id={seller_id}", self.token_headers)
             if token := _access_token(reply):
                 return token
         return None
 
     def _fetch_batches(
-        self, schema: pa.Schema, batches: Iterator[pa.RecordBatch]
+        self, schema: pa.Schema, files: bool, batches: Iterator[pa.RecordBatch]
     ) -> Iterator[pa.RecordBatch]:
-        responses = self._responses(request for batch in batches for request in batch.to_pylist())
-        while rows := list(islice(responses, _RESPONSES_PER_BATCH)):
+        requests = (request for batch in batches for request in batch.to_pylist())
+        for rows in batched(self._responses(requests, files), _RESPONSES_PER_BATCH):
             yield pa.RecordBatch.from_pylist(rows, schema)
 
-    def _responses(self, requests: Iterator[dict]) -> Iterator[dict]:
+    def _responses(self, requests: Iterator[dict], files: bool) -> Iterator[dict]:
         tokens = {}
         for request in requests:
             seller_id = request["seller_id"]
-            tokens = {seller_id: tokens.get(seller_id) or request["token"]}
-            for reply in self.attempts(request["path"], seller_id, tokens):
-                now = datetime.now(timezone.utc).replace(tzinfo=None)
-                yield request | {"fetched_at": now, "http_status": reply.status, "body": reply.body}
+            tokens = {seller_id: tokens.get(seller_id) or request.get("token")}
+            replies = self.attempts(request["path"], seller_id, tokens, request.get("payload"))
+            rows = [request | self._logged(reply, files) for reply in replies]
+            rows[-1]["is_last_attempt"] = True
+            yield from rows
+
+    def _logged(self, reply: Reply, files: bool) -> dict:
+        is_file = files and reply.status is not None and reply.status < 400
+        is_message = not is_file or "json" in (reply.content_type or "").lower()
+        return {
+            "fetched_at": datetime.fromtimestamp(self.clock(), UTC).replace(tzinfo=None),
+            "http_status": reply.status,
+            "content_type": reply.content_type,
+            "body": reply.text if is_message else None,
+            "file_bytes": reply.content if is_file else None,
+            "is_last_attempt": False,
+        }
+
+
+def _is_absolute(url: str) -> bool:
+    return url.startswith(("http://", "https://"))
 
 
 def _access_token(reply: Reply) -> str | None:
     try:
-        return json.loads(reply.body)["access_token"] if reply.status == 200 else None
+        return json.loads(reply.text)["access_token"] if reply.status == 200 else None
     except (ValueError, TypeError, KeyError):
         return None

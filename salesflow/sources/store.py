@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from salesflow.sources.folders import output_folder
-from salesflow.sources.tables import read_table
 
 
 @dataclass(frozen=True)
@@ -66,21 +65,16 @@ class Store:
         paths = [(self.root / part).path for part in self.parts(table)[skip_parts:]]
         return self.spark.read.schema(schema).parquet(*paths)
 
-    def current(self, table: str, data_dir: str) -> DataFrame:
-        """The table to carry on from: the published one, else the input's ``stored_<table>``."""
-        if table in self.tables:
-            return self.read(table)
-        return read_table(self.spark, data_dir, f"stored_{table}")
-
     def publish(self, changes: Changes, **notes: Any) -> Store:
         """Write the changes and commit them together with the notes."""
         return self.commit(self.stage(changes), **notes) if changes or notes else self
 
     def stage(self, changes: Changes) -> dict[str, dict]:
         """Write the changes side by side, unseen by readers until they are committed."""
+        in_this_job_group = inheritable_thread_target(self.spark)
         with ThreadPoolExecutor() as pool:
             writes = {
-                table: pool.submit(inheritable_thread_target(self.spark)(self._write), table, change)
+                table: pool.submit(in_this_job_group(self._write), table, change)
                 for table, change in changes.items()
             }
         return {table: write.result() for table, write in writes.items()}

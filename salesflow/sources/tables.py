@@ -3,13 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from salesflow.schemas import LOG_IDS, SCHEMAS
+from salesflow.schemas import LINE_KEY, LOG_IDS, SCHEMAS
 from salesflow.session import prepare
 from salesflow.sources.folders import Folder
+from salesflow.sources.ledger import ITEMS, ORDERS, SELLERS, STATES, TOKENS, Ledger
+from salesflow.sources.store import Store
 
-# Spark cuts no scan into pieces smaller than this.
-_SMALLEST_SPLIT_BYTES = 4 << 20
+# The tables that loads maintain, by the name of the input that they start from.
+_MAINTAINED = {f"stored_{kept.table}": kept for kept in (ORDERS, ITEMS, SELLERS, TOKENS, STATES)}
+# Below this size per core, a file has too few row groups to share them out evenly.
+_EVEN_SHARE_BYTES = 8 << 20
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -18,8 +23,20 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table as it is, with its declared schema."""
-    return prepare(spark).read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """An input table, with its declared schema.
+
+    If loads have published to ``data_dir``, a ``stored_`` table is read as they left it. That lets
+    every report run on the output of the loads.
+    """
+    published = _read_published(prepare(spark), data_dir, name)
+    return _read_files(spark, data_dir, name) if published is None else published
+
+
+def read_current(store: Store, data_dir: str, table: Ledger) -> DataFrame:
+    """The table that a load carries on from: the store's own, else the input's."""
+    if table.table in store.tables:
+        return table.read(store)
+    return read_table(store.spark, data_dir, f"stored_{table.table}")
 
 
 def read_log(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -30,12 +47,30 @@ def read_log(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table of payloads, copies included, in enough partitions to keep all cores busy.
 
-    JSON compresses so well that a small file holds seconds of parsing. A table too small for one
-    split per core is dealt out over the cores; any other is read without a shuffle.
+    JSON compresses so well that a small file holds seconds of parsing. Such a table is dealt out
+    over the cores; any other is read without a shuffle.
     """
-    table = read_table(spark, data_dir, name)
-    cores = spark.sparkContext.defaultParallelism
-    if len(table.inputFiles()) >= cores:
-        return table
-    is_small = Folder(spark, table_path(data_dir, name)).size() < cores * _SMALLEST_SPLIT_BYTES
-    return table.repartition(cores) if is_small else table
+    published = _read_published(prepare(spark), data_dir, name)
+    if published is not None:
+        return published
+    table, cores = _read_files(spark, data_dir, name), spark.sparkContext.defaultParallelism
+    is_small = (
+        len(table.inputFiles()) < cores
+        and Folder(spark, table_path(data_dir, name)).size() < cores * _EVEN_SHARE_BYTES
+    )
+    return table.repartition(cores, "_metadata.row_index") if is_small else table
+
+
+def _read_files(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+
+
+def _read_published(spark: SparkSession, data_dir: str, name: str) -> DataFrame | None:
+    if name not in _MAINTAINED:
+        return None
+    table, store = _MAINTAINED[name], Store(spark, data_dir)
+    if table.table not in store.tables:
+        return None
+    rows = table.read(store)
+    # A loaded line is known by its key, from which it gets an id like that of an input line.
+    return rows.select(F.xxhash64(*LINE_KEY).alias("line_id"), "*") if table is ITEMS else rows

@@ -14,15 +14,16 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from salesflow.operators.upsert import STAMPS
 from salesflow.plans.auth.states import digest_events, settle_events, state_history, state_summaries
-from salesflow.plans.billing.polls import decide_reports, read_polls
+from salesflow.plans.billing.polls import decide_reports, parse_polls
 from salesflow.sources.folders import Keep
-from salesflow.sources.ledger import Ledger
+from salesflow.sources.ledger import STATES, Ledger
 from salesflow.sources.store import Changes, Store
+from salesflow.sources.tables import read_current
 from salesflow.streaming.logs import stream_logs
 from salesflow.streaming.sinks import commit_each_batch, no_rows
 
 SIGN_IN_HISTORY = Ledger("sign_in_history", ("state_hash", "event_id"))
-STATES = Ledger("state_ledger", ("state_hash",))
+STATE_OUTCOMES = Ledger("state_outcomes", ("state_hash",))
 POLLS = Ledger("report_polls", ("report_id", "response_id"))
 REPORT_STATUS = Ledger("report_status", ("report_id",))
 
@@ -45,7 +46,7 @@ def _follow_decisions(
 
 
 def follow_states(store: Store, states: DataFrame, digested_events: DataFrame) -> DataStreamWriter:
-    """Keep ``STATES`` up to date from a stream that went through ``digest_events``."""
+    """Keep ``STATE_OUTCOMES`` up to date from a stream that went through ``digest_events``."""
     untouched = states.selectExpr(
         "state_hash",
         "expires_at",
@@ -55,18 +56,18 @@ def follow_states(store: Store, states: DataFrame, digested_events: DataFrame) -
         "0L AS too_late",
     )
     history = state_history(states, no_rows(digested_events))
-    store.publish({**SIGN_IN_HISTORY.seed(store, history), **STATES.seed(store, untouched)})
+    store.publish({**SIGN_IN_HISTORY.seed(store, history), **STATE_OUTCOMES.seed(store, untouched)})
     return _follow_decisions(
         store,
         digested_events.where("state_hash IS NOT NULL"),
         SIGN_IN_HISTORY,
-        STATES,
+        STATE_OUTCOMES,
         lambda known: state_summaries(settle_events(known.drop("requester"))),
     )
 
 
 def follow_report_status(store: Store, polls: DataFrame) -> DataStreamWriter:
-    """Keep ``REPORT_STATUS`` up to date from a stream that went through ``read_polls``."""
+    """Keep ``REPORT_STATUS`` up to date from a stream that went through ``parse_polls``."""
     none = no_rows(polls)
     store.publish({**POLLS.seed(store, none), **REPORT_STATUS.seed(store, decide_reports(none))})
     return _follow_decisions(store, polls, POLLS, REPORT_STATUS, decide_reports)
@@ -77,9 +78,10 @@ def stream_state_redemption(
 ) -> DataFrame:
     """Track single-use sign-in states as starts and callbacks stream in, with one winner each."""
     store = Store(spark, out_dir)
-    follow = partial(follow_states, store, store.current("states", data_dir))
-    stream_logs(store.root / "inboxes/states", data_dir, ["auth_events"], follow, in_place, digest_events)
-    return STATES.read(store)
+    follow = partial(follow_states, store, read_current(store, data_dir, STATES))
+    inboxes = store.root / "inboxes/states"
+    stream_logs(inboxes, data_dir, ["auth_events"], follow, in_place, digest_events)
+    return STATE_OUTCOMES.read(store)
 
 
 def stream_report_status(
@@ -88,5 +90,6 @@ def stream_report_status(
     """Track the status of ordered reports as their polls stream in."""
     store = Store(spark, out_dir)
     follow = partial(follow_report_status, store)
-    stream_logs(store.root / "inboxes/reports", data_dir, ["report_responses"], follow, in_place, read_polls)
+    inboxes = store.root / "inboxes/reports"
+    stream_logs(inboxes, data_dir, ["report_responses"], follow, in_place, parse_polls)
     return REPORT_STATUS.read(store)

@@ -7,10 +7,10 @@ import threading
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from salesflow.functions.expressions import computed
 from salesflow.schemas import LOG_IDS, SCHEMAS
 from salesflow.session import configured, prepare
 from salesflow.sources.folders import Folder
@@ -55,7 +55,7 @@ class Inbox:
         self._folder = folder
         self._schema = log.schema
         self._waiting = folder.fresh("waiting")
-        parts = log.withColumns(computed(delivery=f"pmod(hash({row_id}), {DELIVERIES})"))
+        parts = log.withColumn("delivery", F.pmod(F.hash(row_id), DELIVERIES))
         parts.write.partitionBy("delivery").parquet(self._waiting.path)
 
     def deliver(self, numbers: range) -> DataFrame:

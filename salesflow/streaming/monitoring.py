@@ -6,34 +6,32 @@ known limit, ``max_lateness`` (such as ``"3 days"``) lets Spark forget everythin
 
 from __future__ import annotations
 
+from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from salesflow.functions.expressions import classify, computed, named
 from salesflow.functions.responses import is_blocked
-from salesflow.functions.times import epoch_seconds, from_instant, to_instant
-from salesflow.plans.orders.lines import LACKS_ITEMS, sound_line_count
+from salesflow.functions.times import from_instant, interval, time_slice, to_instant
+from salesflow.plans.orders.details import CALL_KEY
+from salesflow.plans.orders.lines import sound_line_count
 from salesflow.plans.orders.records import parse_records, valid
 from salesflow.sources.ledger import Ledger
 from salesflow.sources.store import Store
 from salesflow.streaming.logs import stream_logs
 from salesflow.streaming.sinks import checkpointed, commit_each_batch, no_rows
 
-MATCH_SECONDS = 600
+MATCH_WINDOW = timedelta(seconds=600)
 MATCHES_SCHEMA = """
     page_id BIGINT, pos INT, detail_id BIGINT, order_id BIGINT,
     waited_seconds BIGINT, line_count BIGINT"""
-HOURLY_RESPONSES = Ledger("hourly_responses", ("endpoint", "hour_start"))
 
+RESPONSE_KINDS = ("succeeded", "throttled", "blocked", "denied", "not_found", "failed")
+HOURLY_RESPONSES = Ledger("hourly_responses", ("endpoint", "hour_start"))
 
-def _once(stream: DataFrame, key: list[str], instant: str, max_lateness: str | None) -> DataFrame:
-    """Drop copies, also across batches, and add the fetch time as the event time ``instant``."""
-    timed = stream.withColumns(computed(**{instant: to_instant("fetched_at")}))
-    if max_lateness:
-        timed = timed.withWatermark(instant, max_lateness)
-    return timed.dropDuplicates([*key, instant])
+_LOGS = ["order_pages", "order_details"]
 
 
 def follow_detail_matches(
@@ -44,33 +42,29 @@ def follow_detail_matches(
     The join key includes a time slot, so an order that is asked for very often is spread out, and
     a record meets only the answers of its own slot and the next.
     """
-    slot = f"floor({epoch_seconds('fetched_at')} / {MATCH_SECONDS})"
+    slot = time_slice("fetched_at", MATCH_WINDOW)
     needy = (
         valid(parse_records(pages))
-        .where(LACKS_ITEMS)
-        .selectExpr("page_id", "pos", "run_id", "order_id", "fetched_at")
+        .where("lacks_items")
+        .select("page_id", "pos", *CALL_KEY, "fetched_at")
         .transform(_once, ["page_id", "pos"], "asked_at", max_lateness)
-        .selectExpr("*", f"explode(array({slot}, {slot} + 1)) AS slot")
+        .withColumn("slot", F.explode(F.array(slot, slot + 1)))
         .drop("fetched_at")
     )
     answers = (
         details.where("http_status = 200")
-        .withColumns(computed(slot=slot, line_count=sound_line_count("body")))
+        .withColumns({"slot": slot, "line_count": sound_line_count("body")})
         .drop("http_status", "body")
         .transform(_once, ["detail_id"], "answered_at", max_lateness)
         .drop("fetched_at")
     )
+    asked_at, answered_at = F.col("asked_at"), F.col("answered_at")
+    waited = (F.unix_micros(answered_at) - F.unix_micros(asked_at)) / 1_000_000
     matches = (
-        needy.join(answers, ["run_id", "order_id", "slot"])
-        .where(f"answered_at >= asked_at AND answered_at <= asked_at + INTERVAL {MATCH_SECONDS} SECONDS")
-        .selectExpr(
-            "page_id",
-            "pos",
-            "detail_id",
-            "order_id",
-            "(unix_micros(answered_at) - unix_micros(asked_at)) DIV 1000000 AS waited_seconds",
-            "line_count",
-        )
+        needy.join(answers, [*CALL_KEY, "slot"])
+        .where(answered_at.between(asked_at, asked_at + interval(MATCH_WINDOW)))
+        .withColumn("waited_seconds", F.floor(waited))
+        .select("page_id", "pos", "detail_id", "order_id", "waited_seconds", "line_count")
     )
     writer = checkpointed(matches, store, "detail_matches")
     return writer.format("parquet").option("path", (store.root / "detail_matches").path)
@@ -80,22 +74,18 @@ def follow_response_counts(
     store: Store, pages: DataFrame, details: DataFrame, max_lateness: str | None = None
 ) -> DataStreamWriter:
     """Keep ``HOURLY_RESPONSES`` up to date; each batch writes only the hours that it changed."""
-    kinds = (
-        ("succeeded", "http_status = 200"),
-        ("throttled", "http_status = 429"),
-        ("blocked", is_blocked("http_status", "body")),
-        ("denied", "http_status IN (401, 403)"),
-        ("not_found", "http_status = 404"),
-        ("failed", "true"),
-    )
-    common = ("fetched_at", f"{classify(*kinds)} AS kind")
+    common = ("fetched_at", _response_kind().alias("kind"))
     counts = (
-        pages.selectExpr("'search' AS endpoint", "page_id AS response_id", *common)
-        .union(details.selectExpr("'detail'", "detail_id", *common))
-        .transform(_once, ["endpoint", "response_id"], "seen_at", max_lateness)
-        .groupBy("endpoint", *named(hour="window(seen_at, '1 hour')"))
-        .agg(*named(responses="count(*)", **{kind: f"count_if(kind = '{kind}')" for kind, _ in kinds}))
-        .selectExpr("endpoint", f"{from_instant('hour.start')} hour_start", "* EXCEPT (endpoint, hour)")
+        pages.select(F.lit("search").alias("endpoint"), F.col("page_id").alias("id"), *common)
+        .union(details.select(F.lit("detail"), "detail_id", *common))
+        .transform(_once, ["endpoint", "id"], "seen_at", max_lateness)
+        .groupBy("endpoint", F.window("seen_at", "1 hour"))
+        .agg(
+            F.count("*").alias("responses"),
+            *(F.count_if(F.col("kind") == kind).alias(kind) for kind in RESPONSE_KINDS),
+        )
+        .withColumn("hour_start", from_instant("window.start"))
+        .select("endpoint", "hour_start", "responses", *RESPONSE_KINDS)
     )
     store.publish(HOURLY_RESPONSES.seed(store, no_rows(counts)))
     return commit_each_batch(
@@ -103,6 +93,26 @@ def follow_response_counts(
     ).outputMode("update")
 
 
+def _response_kind() -> Column:
+    status = F.col("http_status")
+    return (
+        F.when(status == 200, "succeeded")
+        .when(status == 429, "throttled")
+        .when(is_blocked(status, "body"), "blocked")
+        .when(status.isin(401, 403), "denied")
+        .when(status == 404, "not_found")
+        .otherwise("failed")
+    )
+
+
+def _once(stream: DataFrame, key: list[str], instant: str, max_lateness: str | None) -> DataFrame:
+    """Drop copies, also across batches, and add the fetch time as the event time ``instant``."""
+    timed = stream.withColumn(instant, to_instant("fetched_at"))
+    if max_lateness:
+        timed = timed.withWatermark(instant, max_lateness)
+    return timed.dropDuplicates([*key, instant])
+
+
 def stream_detail_match(
     spark: SparkSession,
     data_dir: str,
@@ -113,8 +123,7 @@ def stream_detail_match(
     """Pair records that lack items with their detail answers while both are still arriving."""
     store = Store(spark, out_dir)
     follow = partial(follow_detail_matches, store, max_lateness=max_lateness if in_place else None)
-    logs = ["order_pages", "order_details"]
-    stream_logs(store.root / "inboxes/detail_matches", data_dir, logs, follow, in_place)
+    stream_logs(store.root / "inboxes/detail_matches", data_dir, _LOGS, follow, in_place)
     return spark.read.schema(MATCHES_SCHEMA).parquet((store.root / "detail_matches").path)
 
 
@@ -128,6 +137,5 @@ def stream_response_windows(
     """Count successes, throttling, denials and failures of the order calls hour by hour."""
     store = Store(spark, out_dir)
     follow = partial(follow_response_counts, store, max_lateness=max_lateness if in_place else None)
-    logs = ["order_pages", "order_details"]
-    stream_logs(store.root / "inboxes/response_counts", data_dir, logs, follow, in_place)
+    stream_logs(store.root / "inboxes/response_counts", data_dir, _LOGS, follow, in_place)
     return HOURLY_RESPONSES.read(store)

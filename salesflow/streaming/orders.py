@@ -5,33 +5,22 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from salesflow.functions.expressions import computed, money_total, named
+from salesflow.functions.money import money_total
 from salesflow.functions.times import day_of
 from salesflow.operators.groups import rows_matching, union_all
 from salesflow.operators.upsert import STAMPS, fold
-from salesflow.plans.orders.batches import ITEMS, ORDERS
-from salesflow.plans.orders.lines import LINE_COLUMNS, rejected_lines
-from salesflow.plans.orders.load import (
-    ORDER_COLUMNS,
-    item_versions,
-    order_versions,
-    stored_item_versions,
-)
-from salesflow.plans.orders.records import (
-    PARTY_COLUMNS,
-    RECORD_ORDER,
-    STATE_COLUMNS,
-    parse_records,
-    rejected,
-)
-from salesflow.plans.orders.staging import ParsedPages
+from salesflow.plans.orders.lines import LINE_COLUMNS, LINE_PLACE, rejected_lines
+from salesflow.plans.orders.load import item_versions, order_versions, stored_item_versions
+from salesflow.plans.orders.records import ORDER_COLUMNS, parse_records, rejected
+from salesflow.plans.orders.staging import stage_lines, stage_records
 from salesflow.plans.sales.basics import IS_SALE
 from salesflow.sources.folders import Keep
-from salesflow.sources.ledger import Ledger
+from salesflow.sources.ledger import ITEMS, ORDERS, Ledger
 from salesflow.sources.store import Changes, Store
-from salesflow.sources.tables import read_table
+from salesflow.sources.tables import read_current, read_table
 from salesflow.streaming.logs import stream_logs
 from salesflow.streaming.sinks import commit_each_batch
 
@@ -40,27 +29,27 @@ class SalesTotals(Ledger):
     """A ledger whose parts are signed corrections, which add up instead of replacing each other."""
 
     def fold(self, versions: DataFrame) -> DataFrame:
+        """One row per key whose corrections don't cancel out."""
         return (
             versions.groupBy(*self.key)
-            .agg(*named(sale_count="sum(sale_count)", revenue=money_total("revenue")))
+            .agg(F.sum("sale_count").alias("sale_count"), money_total("revenue").alias("revenue"))
             .where("sale_count != 0 OR revenue != 0")
         )
 
 
-REJECTED_RECORDS = Ledger("rejected_record_ledger", ("page_id", "pos"))
-REJECTED_LINES = Ledger("rejected_line_ledger", ("page_id", "pos", "line_pos"))
+REJECTED_RECORDS = Ledger("rejected_records", ("page_id", "pos"))
+REJECTED_LINES = Ledger("rejected_lines", LINE_PLACE)
 TOTALS = SalesTotals("sales_totals", ("seller_id", "currency_id", "day"))
 # What each order contributes to the totals, kept so that a newer version can withdraw it.
 COUNTED = Ledger("counted_orders", ("order_id",), ("seller_id",))
-_COUNTED_COLUMNS = ("order_id", "seller_id", "status", "currency_id", "total_amount", "date_created")
+_COUNTED = ("order_id", "seller_id", "status", "currency_id", "total_amount", "date_created")
 
 
 def follow_orders(store: Store, orders: DataFrame, pages: DataFrame) -> DataStreamWriter:
-    """Upsert a stream of pages into ``ORDERS``, which starts from ``orders``; quarantine rejects."""
+    """Upsert a stream of pages into ``ORDERS``, which starts from ``orders``; keep the rejects."""
 
     def changes_of(batch: DataFrame, keep: Keep) -> Changes:
-        columns = ("run_id", *RECORD_ORDER, *ORDER_COLUMNS, "raw_json", "reason", "record_json")
-        records = keep(parse_records(batch, raw=True).selectExpr(*columns))
+        records = stage_records(batch, keep, items=False)
         return {
             **ORDERS.add(store, order_versions(records)),
             **REJECTED_RECORDS.set(store, rejected(records)),
@@ -76,8 +65,8 @@ def follow_items(
     """Upsert the lines in a stream of pages into ``ITEMS``, back-filling from details at rest."""
 
     def changes_of(batch: DataFrame, keep: Keep) -> Changes:
-        parsed = ParsedPages.of(batch, keep, orders=False)
-        lines = parsed.lines(rows_matching(details, parsed.rows, "run_id"), keep)
+        records = stage_records(batch, keep, orders=False)
+        lines = stage_lines(records, rows_matching(details, records, "run_id"), keep)
         return {
             **ITEMS.add(store, item_versions(lines)),
             **REJECTED_LINES.set(store, rejected_lines(lines, "detail_id")),
@@ -87,56 +76,55 @@ def follow_items(
     return commit_each_batch(pages, store, "items", changes_of)
 
 
-def _corrections(signed_orders: DataFrame) -> DataFrame:
-    return signed_orders.where(IS_SALE).select(
-        "seller_id",
-        "currency_id",
-        *named(
-            day=day_of("date_created"),
-            sale_count="bigint(sign)",
-            revenue="IF(sign > 0, total_amount, -total_amount)",
-        ),
-    )
-
-
 def follow_sales_totals(store: Store, orders: DataFrame, pages: DataFrame) -> DataStreamWriter:
-    """Keep ``TOTALS`` right: for each order in a batch, take out its old state and put in its new."""
+    """Keep ``TOTALS`` right: for each order in a batch, take out its old state and add its new."""
 
     def changes_of(batch: DataFrame, keep: Keep) -> Changes:
-        arrived = keep(order_versions(parse_records(batch)).selectExpr(*_COUNTED_COLUMNS, *STAMPS))
+        arrived = keep(order_versions(parse_records(batch)).select(*_COUNTED, *STAMPS))
+        earlier = COUNTED.lookup(store, arrived, "order_id")
         # Earlier versions alone give the state to withdraw; with the new ones, the state to add.
         versions = union_all(
-            COUNTED.lookup(store, arrived, "order_id").selectExpr("*", "explode(array(-1, 1)) sign"),
-            arrived.withColumns(computed(sign="1")),
+            earlier.withColumn("sign", F.explode(F.lit([-1, 1]))),
+            arrived.withColumn("sign", F.lit(1)),
         )
         states = fold(versions, [*COUNTED.key, "sign"], COUNTED.insert_only)
         return {**COUNTED.add(store, arrived), **TOTALS.add(store, _corrections(states))}
 
     if TOTALS.table not in store.tables:
-        totals = TOTALS.fold(_corrections(orders.withColumns(computed(sign="1"))))
-        store.publish({TOTALS.table: totals, **COUNTED.seed(store, orders.select(*_COUNTED_COLUMNS))})
+        totals = TOTALS.fold(_corrections(orders.withColumn("sign", F.lit(1))))
+        store.publish({TOTALS.table: totals, COUNTED.table: orders.select(*_COUNTED)})
     return commit_each_batch(pages, store, "sales_totals", changes_of)
 
 
+def _corrections(signed_orders: DataFrame) -> DataFrame:
+    return signed_orders.where(IS_SALE).select(
+        "seller_id",
+        "currency_id",
+        day_of("date_created").alias("day"),
+        F.col("sign").alias("sale_count"),
+        (F.col("sign") * F.col("total_amount")).alias("revenue"),
+    )
+
+
 def stream_orders_upsert(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, in_place: bool = False
 ) -> DataFrame:
     """Keep the orders table up to date as search pages land."""
     store = Store(spark, out_dir)
-    follow = partial(follow_orders, store, store.current("orders", data_dir))
+    follow = partial(follow_orders, store, read_current(store, data_dir, ORDERS))
     stream_logs(store.root / "inboxes/orders", data_dir, ["order_pages"], follow, in_place)
-    return ORDERS.read(store, *PARTY_COLUMNS, *STATE_COLUMNS, "synced_at")
+    return ORDERS.read(store, *ORDER_COLUMNS, "synced_at")
 
 
 def stream_items_upsert(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, in_place: bool = False
 ) -> DataFrame:
-    """Keep the items table up to date as search pages land, back-filling from the details at hand."""
+    """Keep the items table up to date as search pages land, back-filling from details at hand."""
     store = Store(spark, out_dir)
     details = read_table(spark, data_dir, "order_details")
-    follow = partial(follow_items, store, store.current("items", data_dir), details)
+    follow = partial(follow_items, store, read_current(store, data_dir, ITEMS), details)
     stream_logs(store.root / "inboxes/items", data_dir, ["order_pages"], follow, in_place)
-    return ITEMS.read(store, *LINE_COLUMNS[len(ITEMS.key) :], "synced_at")
+    return ITEMS.read(store, *LINE_COLUMNS, "synced_at")
 
 
 def stream_sales_totals(
@@ -144,6 +132,6 @@ def stream_sales_totals(
 ) -> DataFrame:
     """Keep daily sales totals that correct themselves when an order is changed or cancelled."""
     store = Store(spark, out_dir)
-    follow = partial(follow_sales_totals, store, store.current("orders", data_dir))
+    follow = partial(follow_sales_totals, store, read_current(store, data_dir, ORDERS))
     stream_logs(store.root / "inboxes/sales_totals", data_dir, ["order_pages"], follow, in_place)
     return TOTALS.read(store)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from salesflow.sources.folders import Keep, scratch
@@ -13,8 +14,8 @@ from salesflow.sources.store import Changes, Store
 
 def no_rows(stream: DataFrame) -> DataFrame:
     """An empty table at rest with a stream's columns, for a ledger to start from."""
-    columns = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in stream.dtypes)
-    return stream.sparkSession.range(0).selectExpr(*columns).where("false")
+    columns = (F.lit(None).cast(kind).alias(name) for name, kind in stream.dtypes)
+    return stream.sparkSession.range(0).select(*columns).where("false")
 
 
 def checkpointed(stream: DataFrame, store: Store, name: str) -> DataStreamWriter:

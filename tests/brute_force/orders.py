@@ -172,6 +172,11 @@ def orders_database_upsert(tables):
     return orders_sync(tables)
 
 
+@expects
+def order_items_database_upsert(tables):
+    return order_items_sync(tables)
+
+
 @expects
 def stream_orders_upsert(tables):
     return orders_sync(tables)

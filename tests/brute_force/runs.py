@@ -51,6 +51,11 @@ def sellers_sync(tables):
     return upsert_sellers(tables, usable, NARROW)
 
 
+@expects
+def sellers_database_upsert(tables):
+    return sellers_sync(tables)
+
+
 @expects
 def sellers_wide_upsert(tables):
     return upsert_sellers(tables, [run for run in runs(tables) if run["seller_id"]], WIDE)

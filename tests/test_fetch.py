@@ -13,7 +13,7 @@ from pyspark import cloudpickle
 from salesflow.plans.orders.load import order_items_sync
 from salesflow.plans.runs import fetch
 from salesflow.sources.folders import Folder
-from salesflow.sources.marketplace import Marketplace, Reply, http_get
+from salesflow.sources.marketplace import Marketplace, Reply, http_send
 from salesflow.sources.tables import read_table
 from tests.support import at, values, write_table
 
@@ -22,43 +22,43 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 ORDER_COUNTS = {1: 420, 2: 60, 3: 0}
 
 
-def made_up_marketplace(url, headers):
+def made_up_marketplace(url, headers, payload):
     """Seller 2 overstates its total, seller 4 is blocked, and the first orders come without items."""
     place = urlparse(url)
     asked = dict(parse_qsl(place.query))
     if place.path == "/token":
-        return Reply(200, '{"access_token":"new"}')
+        return Reply(200, b'{"access_token":"new"}')
     if headers["Authorization"] != "Bearer new":
-        return Reply(401, "{}")
+        return Reply(401, b"{}")
     if place.path != "/orders/search":
-        return Reply(200, '{"order_items":[{"item_id":"late"}]}') if url[-1] == "0" else Reply(404)
+        return Reply(200, b'{"order_items":[{"item_id":"late"}]}') if url[-1] == "0" else Reply(404)
     assert asked["order.date_created.from"] == "2025-11-24T00:00:00.000-00:00"
     seller, offset = int(asked["seller"]), int(asked["offset"])
     if seller == 4:
-        return Reply(403, '{"blocked_by":"PolicyAgent","code":"PA_HELD"}')
+        return Reply(403, b'{"blocked_by":"PolicyAgent","code":"PA_HELD"}')
     results = [
         {"id": seller * 1000 + n, "order_items": [{"item_id": "A"}] if n > 1 else None}
         for n in range(ORDER_COUNTS[seller])[offset : offset + int(asked["limit"])]
     ]
     total = 10**15 if seller == 2 else ORDER_COUNTS[seller]
-    return Reply(200, json.dumps({"results": results, "paging": {"total": total}}))
+    return Reply(200, json.dumps({"results": results, "paging": {"total": total}}).encode())
 
 
 def scripted(*replies, **settings):
     script, calls, pauses = iter(replies), [], []
 
-    def get(url, headers):
+    def send(url, headers, payload):
         calls.append((url, headers.get("Authorization")))
         return next(script)
 
-    return Marketplace("", get=get, sleep=pauses.append, **settings), calls, pauses
+    return Marketplace("", send=send, sleep=pauses.append, **settings), calls, pauses
 
 
 def test_fetched_pages_and_details_feed_the_load(spark, given, out_dir, monkeypatch):
     monkeypatch.setattr(fetch, "WAVE_GROWTH", 4)
     run = {"started_at": at(0), "bundle_json": '{"access_token":"old"}'}
     data_dir = given(sync_runs=[run | {"run_id": n, "seller_ref": str(n)} for n in range(5)])
-    marketplace = Marketplace("", ["/token"], get=made_up_marketplace)
+    marketplace = Marketplace("", ["/token"], send=made_up_marketplace)
     runs = read_table(spark, data_dir, "sync_runs")
 
     summary = fetch.fetch_and_land(runs, marketplace, Folder(spark, out_dir))
@@ -78,13 +78,13 @@ def test_fetched_pages_and_details_feed_the_load(spark, given, out_dir, monkeypa
 
 
 def test_passing_failures_are_retried_with_growing_pauses():
-    marketplace, _, pauses = scripted(Reply(None), Reply(429, "", 7), Reply(503), Reply(500), retries=3)
+    marketplace, _, pauses = scripted(Reply(None), Reply(429, b"", 7), Reply(503), Reply(500), retries=3)
     assert [reply.status for reply in marketplace.attempts("/a", 1, {1: "t"})] == [None, 429, 503, 500]
     assert pauses == [0.8, 7, 3.2]
 
 
 def test_a_refused_token_is_renewed_once_from_the_first_source_that_has_one():
-    replies = [Reply(401), Reply(409, "{}"), Reply(200, '{"access_token":"new"}'), Reply(403)]
+    replies = [Reply(401), Reply(409, b"{}"), Reply(200, b'{"access_token":"new"}'), Reply(403)]
     marketplace, calls, _ = scripted(*replies, token_urls=["/service", "/broker"])
     assert [reply.status for reply in marketplace.attempts("/a", 1, {1: "old"})] == [401, 403]
     assert calls == [
@@ -108,5 +108,5 @@ def test_errors_of_the_network_become_replies(monkeypatch):
         raise urllib.error.HTTPError("", 429, "", {"Retry-After": "3"}, io.BytesIO("é".encode()))
 
     monkeypatch.setattr(urllib.request, "urlopen", urlopen)
-    assert http_get("https://api.example/busy", {"Authorization": "t"}) == Reply(429, "é", 3)
-    assert http_get("https://api.example/down", {"Authorization": "t"}) == Reply(None)
+    assert http_send("https://api.example/busy", {"Authorization": "t"}) == Reply(429, "é".encode(), 3)
+    assert http_send("https://api.example/down", {"Authorization": "t"}) == Reply(None)

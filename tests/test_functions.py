@@ -7,27 +7,28 @@ from decimal import Decimal
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from salesflow.functions import csv_text, payload, secrets, text, times
 from salesflow.functions.compact import compact
-from salesflow.functions.expressions import literal
 from salesflow.functions.responses import is_blocked
 from tests.brute_force import values as rules
 
 
 def apply(spark, function, inputs):
     rows = spark.createDataFrame([(value,) for value in inputs], "x STRING")
-    return [row[0] for row in rows.selectExpr(function("x")).collect()]
+    return [row[0] for row in rows.select(function("x")).collect()]
 
 
 def of_json(function):
-    return lambda column: function(payload.parse(column))
+    return lambda column: function(payload.parse_value(column))
 
 
 def of_time(function):
     return lambda column: function(times.to_time(column))
 
 
+UNPARSABLE = ["", '{"a":1} x', '{"a":1}}', "1,2", "[1]]", "{'a':1}", "NaN", "[1,]"]
 CASES = {
     "integer": (
         of_json(payload.as_integer),
@@ -39,12 +40,17 @@ CASES = {
         dict.fromkeys([None, "null", "false", "0", "-0.0", "0e0", '""', "[ ]", "{ }"], True)
         | dict.fromkeys(['"0"', '"false"', '"[]"', '" "', "[0]", '{"a":null}', "0.1"], False),
     ),
-    "unparsable": (
-        lambda column: f"{payload.parse(column)} IS NULL",
-        dict.fromkeys(["", '{"a":1} x', '{"a":1}}', "1,2", "[1]]", "{'a':1}", "NaN", "[1,]"], True),
+    "unparsable value": (of_json(F.isnull), dict.fromkeys(UNPARSABLE, True)),
+    "unparsable object": (
+        lambda column: payload.parse(column, "struct<a: string>"),
+        dict.fromkeys([*UNPARSABLE, '{"a":1', '{"a":NaN}', '{"a":1,"b":x,"c":2}', '[{"a":1}]']),
+    ),
+    "part that doesn't fit": (
+        lambda column: F.to_json(payload.parse(column, "struct<a: array<struct<b: string>>>")),
+        {'{"a":[{"b":1},7,{"b":"x"}]}': '{"a":[{"b":"1"},null,{"b":"x"}]}', '{"a":"no"}': "{}"},
     ),
     "repeated member": (
-        of_json(lambda value: payload.member(value, "a.b", payload.TEXT)),
+        of_json(lambda value: payload.member(value, "a.b", "string")),
         {'{"a":1,"a":{"b":"x","b":"y"}}': "y", '{"a":{"b":1},"a":null}': None},
     ),
     "amount": (
@@ -79,7 +85,7 @@ CASES = {
         {"1970-01-01T00:00:01.9": 1, "1969-12-31T23:59:59.5": -1},
     ),
     "untrusted seconds": (
-        lambda column: times.plus_seconds(times.EPOCH, text.to_integer(column)),
+        lambda column: times.plus_seconds(times.time_literal(times.EPOCH), text.to_integer(column)),
         {"61": datetime(1970, 1, 1, 0, 1, 1), str(-(2**63)): datetime.min, None: None}
         | {str(2**63 - 1): datetime(9999, 12, 31, 23, 59, 59)},
     ),
@@ -92,6 +98,7 @@ CASES = {
         {None: "CSV", "": "CSV", " \t": "", "\xa0x l\n": "X L"},
     ),
     "file name": (text.safe_file_name, {"../mês 2:ç@1\U0001f381": ".._mês_2_ç@1_"}),
+    "url path": (lambda column: text.url_path("/a/%s", column), {"é /?+": "/a/%C3%A9%20%2F%3F%2B"}),
     "url": (text.is_http_url, {"https://x": True, "http://": True, "HTTP://x": False, None: None}),
     "challenge of RFC 7636": (
         secrets.code_challenge,
@@ -104,7 +111,7 @@ CASES = {
     ),
     "state": (secrets.is_good_state, {"aF" * 16 + "0": True, "a" * 31: False, "g" * 32: False}),
     "blocked": (
-        lambda column: is_blocked("403", column),
+        lambda column: is_blocked(F.lit(403), column),
         {'{"blocked_by":"PolicyAgent","code":"PA_X"}': True}
         | dict.fromkeys(['{"blocked_by":"PolicyAgent","code":"pa_x"}', "<p>PolicyAgent", None], False),
     ),
@@ -154,6 +161,6 @@ def test_very_long_texts_are_read_whole(spark):
 
 def test_literals_mean_what_they_were_given(spark):
     zoned = datetime(2025, 1, 1, tzinfo=timezone(timedelta(hours=-3)))
-    given_values = ["it's \\ '' \n", zoned, zoned.date(), None]
-    found = spark.range(1).selectExpr(*map(literal, given_values)).first()
-    assert list(found) == ["it's \\ '' \n", datetime(2025, 1, 1, 3), zoned.date(), None]
+    skipped_hour = datetime(2026, 3, 8, 2, 30, 0, 1)
+    found = spark.range(1).select(*map(times.time_literal, [zoned, skipped_hour])).first()
+    assert list(found) == [datetime(2025, 1, 1, 3), skipped_hour]

@@ -6,14 +6,16 @@ from contextlib import closing
 import pytest
 
 from salesflow.plans.orders.archive import order_page_scan
-from salesflow.plans.orders.batches import ITEMS, ORDERS, BatchLoad
+from salesflow.plans.orders.batches import BatchLoad
 from salesflow.plans.orders.database import orders_database_upsert
-from salesflow.plans.orders.lines import detail_backfill
+from salesflow.plans.orders.details import detail_backfill
+from salesflow.plans.orders.lines import item_rejects
 from salesflow.plans.orders.load import BadVariationError, orders_sync
 from salesflow.plans.orders.strict import orders_strict_load
 from salesflow.plans.quality.changes import orders_snapshot_diff
 from salesflow.plans.quality.tables import stored_items_dedupe
 from salesflow.sources.database import MYSQL, Database, KeyedTable
+from salesflow.sources.ledger import ITEMS, ORDERS
 from salesflow.sources.store import Store
 from tests.brute_force import EXPECTED, Tables
 from tests.support import assert_same_rows, at, page, values, write_table
@@ -70,6 +72,12 @@ def test_whatever_is_skipped_is_quarantined_with_its_payload(spark, given, out_d
     ]
 
 
+def test_a_line_in_place_of_the_list_is_no_line(spark, given):
+    data_dir = given(order_pages=[page(1, {"id": 1, "order_items": {"item_id": "A"}})])
+    rejects = item_rejects(spark, data_dir)
+    assert values(rejects, "line_pos", "item_id", "reason") == [(-1, None, "not_list")]
+
+
 def test_a_bad_variation_fails_the_load_on_request(spark, given, out_dir):
     data_dir = given(order_pages=[page(1, order(1, "A"), BAD_VARIATION)])
     with pytest.raises(BadVariationError, match="listing V of order 9"):

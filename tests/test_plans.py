@@ -6,7 +6,8 @@ import pytest
 
 from salesflow.jobs import all_jobs
 from salesflow.operators.upsert import split_near
-from salesflow.plans.orders.staging import ParsedPages
+from salesflow.plans.orders.lines import explode_lines
+from salesflow.plans.orders.staging import stage_records
 from salesflow.session import configured
 from salesflow.sources.tables import read_table
 from tests.support import values
@@ -14,6 +15,8 @@ from tests.support import values
 JOBS = all_jobs()
 # The JVM interprets methods above this many bytes instead of compiling them.
 LARGEST_COMPILED_METHOD = 8000
+# How a plan shows the parse that cuts a page into its records.
+PAGE_SPLIT = "StructField(results,ArrayType(StringType"
 
 
 @pytest.fixture(autouse=True)
@@ -40,13 +43,14 @@ def explain(capsys):
 def test_pages_are_parsed_once_by_compiled_code(spark, sample_dir, explain, name):
     result = JOBS[name](spark, sample_dir)
     plan = explain(result)
-    assert plan.count("parseJson") == 1 and "Python" not in plan and "Arrow" not in plan
+    assert plan.count(PAGE_SPLIT) == 1 and "Python" not in plan and "Arrow" not in plan
     sizes = re.findall(r"maxMethodCodeSize:(\d+)", explain(result, "codegen"))
     assert max(map(int, sizes)) <= LARGEST_COMPILED_METHOD
 
 
 def test_the_load_parses_without_a_shuffle(spark, sample_dir, explain):
-    rows = ParsedPages.of(read_table(spark, sample_dir, "order_pages"), keep=lambda rows: rows).rows
+    pages = read_table(spark, sample_dir, "order_pages")
+    rows = explode_lines(stage_records(pages, keep=lambda rows: rows))
     assert "Exchange" not in explain(rows)
     sizes = re.findall(r"maxMethodCodeSize:(\d+)", explain(rows, "codegen"))
     assert max(map(int, sizes)) <= LARGEST_COMPILED_METHOD
@@ -57,7 +61,6 @@ def test_the_load_parses_without_a_shuffle(spark, sample_dir, explain):
     [
         "auth_funnel",
         "billing_latest_period",
-        "insert_only_conflicts",
         "listing_price_history",
         "order_total_reconciliation",
         "orders_trailing_week",
@@ -73,6 +76,13 @@ def test_reports_skip_bulky_columns_and_stay_distributed(spark, sample_dir, expl
     assert not re.search("raw_json|file_bytes|Cartesian|NestedLoop|SinglePartition|Broadcast", plan)
 
 
+def test_a_report_on_records_never_scans_or_shuffles_their_text(spark, sample_dir, explain):
+    plan = explain(JOBS["insert_only_conflicts"](spark, sample_dir))
+    moved = re.findall(r"ReadSchema: .*|Exchange\nInput .*", plan)
+    assert len(moved) >= 3 and "raw_json" not in str(moved)
+    assert not re.search("file_bytes|Cartesian|NestedLoop|SinglePartition|Broadcast", plan)
+
+
 @pytest.mark.parametrize(
     ("name", "expected"),
     [

@@ -14,6 +14,7 @@ OPEN_RESULTS = {
     "approx_distinct_buyers",
     "approx_frequent_listings",
     "approx_order_value_quantiles",
+    "billing_live_fetch",
     "buyer_segments",
     "cancellation_risk",
     "catalog_health",
