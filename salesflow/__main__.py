@@ -11,6 +11,7 @@ from datetime import date, datetime
 
 from salesflow.jobs import Job, all_jobs
 from salesflow.session import session_builder
+from salesflow.streaming.upkeep import compact_store
 
 _CONVERTERS = {datetime: datetime.fromisoformat, date: date.fromisoformat}
 
@@ -19,13 +20,15 @@ def build_parser() -> argparse.ArgumentParser:
     """A command for each job, with the job's own parameters as options."""
     parser = argparse.ArgumentParser(prog="salesflow", description="Marketplace sales jobs.")
     commands = parser.add_subparsers(required=True, metavar="job")
-    for name, job in all_jobs().items():
+    for name, job in (all_jobs() | {"compact_store": compact_store}).items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.split("\n\n")[0], description=description)
+        summary = description.split("\n\n")[0]
+        command = commands.add_parser(name, help=summary, description=description)
         command.set_defaults(job=job)
         _add_parameters(command, job)
-        command.add_argument("--result-dir", help="a new folder for the whole result, as Parquet")
-        command.add_argument("--show", type=int, default=20, help="rows of the result to print")
+        if job is not compact_store:
+            command.add_argument("--result-dir", help="a new folder for the result, as Parquet")
+            command.add_argument("--show", type=int, default=20, help="rows of the result to print")
     return parser
 
 
@@ -39,14 +42,14 @@ def _add_parameters(command: argparse.ArgumentParser, job: Job) -> None:
         reading = {"type": _CONVERTERS.get(kind, kind)}
         if kind is bool:
             reading = {"action": argparse.BooleanOptionalAction}
-        flag = "--" + name.replace("_", "-")
-        command.add_argument(flag, default=parameter.default, help="default: %(default)s", **reading)
+        flag, default = "--" + name.replace("_", "-"), parameter.default
+        command.add_argument(flag, default=default, help="default: %(default)s", **reading)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name."""
     options = vars(build_parser().parse_args(arguments))
-    job, result_dir, shown = (options.pop(name) for name in ("job", "result_dir", "show"))
+    job, result_dir, shown = (options.pop(name, None) for name in ("job", "result_dir", "show"))
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("salesflow").setLevel(logging.INFO)
     spark = session_builder(f"salesflow {job.__name__}").getOrCreate()

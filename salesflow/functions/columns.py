@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
 
+# For functions that build columns from plain values. Every step of a column is a call into the JVM,
+# which a stream would otherwise repeat for each batch. Columns are immutable and can be shared.
+built_once = lru_cache(maxsize=256)
+
 
 def as_column(value: ColumnOrName) -> Column:
     """The column itself, or the column of that name."""

@@ -7,7 +7,7 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from salesflow.functions.columns import ColumnOrName, as_column
+from salesflow.functions.columns import ColumnOrName, as_column, built_once
 
 EPOCH = datetime(1970, 1, 1)
 EARLIEST = datetime.min
@@ -25,6 +25,7 @@ _ISO_TIME = (
 _USUAL_TIME = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d{1,6})?(?:Z|[+-]\d\d:\d\d)\z"
 
 
+@built_once
 def time_literal(value: datetime) -> Column:
     """A constant time. One without a zone is UTC, whereas ``F.lit`` takes the machine's zone."""
     utc = value.astimezone(UTC).replace(tzinfo=None) if value.tzinfo else value
@@ -75,7 +76,7 @@ def whole_seconds(time: ColumnOrName) -> Column:
     return F.timestamp_add("SECOND", epoch_seconds(time), time_literal(EPOCH))
 
 
-def time_slice(time: ColumnOrName, length: timedelta = timedelta(minutes=10)) -> Column:
+def time_slice(time: ColumnOrName, length: timedelta = timedelta(minutes=1)) -> Column:
     """The number of the slice of that length in which a time falls, counted from 1970."""
     return F.call_function("div", as_column(time) - time_literal(EPOCH), interval(length))
 

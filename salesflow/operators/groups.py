@@ -24,7 +24,8 @@ def rows_matching(table: DataFrame, batch: DataFrame, column: str) -> DataFrame:
     Ids grow with time and batches hold recent ones, so their range lets the scan skip old data.
     """
     low, high = batch.select(F.min(column), F.max(column)).first()
-    return table.where(F.col(column).between(low, high)).join(batch, column, "semi")
+    in_range = table.where(F.col(column).between(low, high))
+    return in_range.join(batch.select(column).distinct(), column, "semi")
 
 
 def last_per_key(
@@ -44,6 +45,7 @@ def with_group_values(
 
     Groups are pre-aggregated, and their rows salted by ``spread_by``. A group's summary goes only
     to the salts that its rows have, so a hot group spreads widely and a small one costs little.
+    The rows are computed twice, so write costly ones down first.
     """
     salted = rows.withColumns({"_group": F.struct(*key), "_salt": F.pmod(F.hash(spread_by), SALTS)})
     values = (aggregate.alias(name) for name, aggregate in aggregates.items())

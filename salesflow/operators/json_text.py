@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesflow.functions import payload
-from salesflow.functions.columns import holds, quoted
+from salesflow.functions.columns import built_once, holds, quoted
 from salesflow.functions.compact import LONG_NUMBER_TAIL, finish_draft, protect_numbers
 from salesflow.functions.times import to_time
 from salesflow.operators.nested import explode_list, with_computed_once
@@ -48,11 +48,7 @@ class JsonObject:
         """
         kinds = {"string": self.texts, "variant": self.numbers, "array<string>": self.lists}
         leaves = {path: kind for kind, paths in kinds.items() for path in paths}
-        source, schema = F.col(self.source), _struct_of(leaves)
-        if checked:
-            members = F.when(source.startswith("{"), F.from_json(source, schema))
-        else:
-            members = payload.parse(source, schema)
+        members = _parsed(self.source, _struct_of(leaves), checked)
         return with_computed_once(rows, **{self.name: members})
 
     def is_null(self, path: str) -> Column:
@@ -120,9 +116,21 @@ def explode_json_list(
     ``is_plain`` says that ``from_json`` makes exact drafts of the lists inside the element. Where a
     column of such ``drafts`` is given and not null, the source need not be parsed again.
     """
-    text = F.col(source)
+    kept = [name for name in rows.columns if name not in (source, drafts, "is_plain")]
+    for columns in _splitting_steps(source, member, keep_empty, drafts):
+        rows = rows.withColumns(columns)
+    entries = explode_list(rows, F.arrays_zip("_drafts", "_others"), pos, "_entry", keep_empty)
+    return entries.select(*kept, pos, _element_json().alias("raw_json"), "is_plain")
+
+
+@built_once
+def _splitting_steps(
+    source: str, member: str, keep_empty: bool, drafts: str | None
+) -> list[dict[str, Column]]:
+    """The columns from which elements are taken; each step uses those of the one before."""
+    text, is_plain = F.col(source), F.col("is_plain")
     at_hand = F.col(drafts) if drafts else F.lit(None)
-    protected = F.when(F.col("is_plain"), text).otherwise(protect_numbers(text))
+    protected = F.when(is_plain, text).otherwise(protect_numbers(text))
     drafted = payload.parse_exactly(protected, f"struct<{member}: array<string>>")[member]
 
     # Drafts drop the quotes of strings, so all but objects are printed from their VARIANT.
@@ -131,21 +139,28 @@ def explode_json_list(
         exact.try_cast("array<variant>"),
         lambda value: F.when(~payload.is_object(value), F.to_json(value)),
     )
-    has_objects_only = F.forall("_drafts", lambda draft: holds(draft.startswith("{")))
+    has_objects_only = is_plain & F.forall("_drafts", lambda draft: holds(draft.startswith("{")))
     is_kept_empty = F.lit(keep_empty) & ~holds(F.array_size("_drafts") > 0)
-    split = (
-        rows.withColumn("is_plain", F.isnotnull(at_hand) | ~text.rlike(_NEEDS_CARE))
-        .withColumn("_drafts", F.coalesce(at_hand, drafted))
-        .select(
-            "*",
-            F.when(F.col("is_plain") & has_objects_only, F.array()).otherwise(others).alias("_others"),
-            F.when(is_kept_empty, F.to_json(exact)).alias("_instead"),
-        )
-    )
-    entries = explode_list(split, F.arrays_zip("_drafts", "_others"), pos, "_entry", keep_empty)
-    raw_json = F.coalesce("_instead", "_entry._others", finish_draft(F.col("_entry._drafts")))
-    kept = [name for name in rows.columns if name not in (source, drafts, "is_plain")]
-    return entries.select(*kept, pos, raw_json.alias("raw_json"), "is_plain")
+    return [
+        {"is_plain": F.isnotnull(at_hand) | ~text.rlike(_NEEDS_CARE)},
+        {"_drafts": F.coalesce(at_hand, drafted)},
+        {
+            "_others": F.when(has_objects_only, F.array()).otherwise(others),
+            "_instead": F.when(is_kept_empty, F.to_json(exact)),
+        },
+    ]
+
+
+@built_once
+def _element_json() -> Column:
+    return F.coalesce("_instead", "_entry._others", finish_draft(F.col("_entry._drafts")))
+
+
+@built_once
+def _parsed(source: str, schema: str, checked: bool) -> Column:
+    if checked:
+        return F.when(F.col(source).startswith("{"), F.from_json(source, schema))
+    return payload.parse(source, schema)
 
 
 def _struct_of(leaves: Mapping[str, str]) -> str:

@@ -102,7 +102,8 @@ class Timeline:
             "_closes": F.lead(F.lit(False), default=True).over(self._in_slice),
         }
         lane = F.when(~(F.col("_opens") | F.col("_closes")), F.struct("_slice"))
-        return rows.withColumn("_slice", self._slice_by).withColumns(edges).withColumn("_lane", lane)
+        sliced = rows.withColumn("_slice", self._slice_by)
+        return sliced.withColumns(edges).withColumn("_lane", lane)
 
     def _neighbours(self, sliced: DataFrame, value: ColumnOrName) -> DataFrame:
         in_slice = {

@@ -35,7 +35,8 @@ def stamped(
     stored: bool = False,
 ) -> DataFrame:
     """Order rows by the given columns. ``stored`` rows come before all other stamped ones."""
-    parts = (F.lit(None) if part is None else as_column(part) for part in (at, serial, pos, line_pos))
+    order = (at, serial, pos, line_pos)
+    parts = (F.lit(None) if part is None else as_column(part) for part in order)
     stamp = F.struct(F.lit(not stored), *parts).cast(_STAMP_TYPE)
     return rows.withColumns(dict.fromkeys(STAMPS, stamp))
 

@@ -30,10 +30,10 @@ _PROFILE = JsonObject(source="profile_body", name="profile", numbers=("id",))
 
 def parse_exchanges(events: DataFrame) -> DataFrame:
     """Per callback, the ``exchange`` outcome that it has if accepted, with seller and grant."""
-    has_profile = F.isnotnull("access_token") & succeeds("profile_status") & F.isnotnull("seller_id")
+    has_profile = succeeds("profile_status") & F.isnotnull("seller_id")
     exchange = (
         F.when(~succeeds("token_status"), "exchange_failed")
-        .when(~has_profile, "profile_failed")
+        .when(F.isnull("access_token") | ~has_profile, "profile_failed")
         .when(F.isnull("refresh_token"), "token_invalid")
         .otherwise("connected")
     )

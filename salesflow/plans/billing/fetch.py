@@ -54,7 +54,8 @@ class ReportFetch:
         return union_all(*self._waves)
 
     def _order(self, runs: DataFrame) -> DataFrame:
-        offers = self._ask("periods", runs, url_path(PERIODS_PATH, "billing_group", "document_type"))
+        periods_path = url_path(PERIODS_PATH, "billing_group", "document_type")
+        offers = self._ask("periods", runs, periods_path)
         settings = F.struct(F.col("billing_group").alias("group"), "document_type", "report_format")
         wanted = (
             with_latest_period(offers, "body")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesflow.functions.columns import built_once
 from salesflow.functions.payload import as_string, as_text, first_filled, member, parse_value
 from salesflow.functions.responses import fails
 from salesflow.functions.text import is_blank
@@ -23,11 +24,14 @@ _LIST_SCHEMA = f"array<struct<{_MEMBERS}>>"
 
 
 def with_period_list(answers: DataFrame, body: str) -> DataFrame:
-    """Add ``offered``, the periods in the JSON of column ``body``, each with its key and its ends.
+    """Add ``offered``, the periods in the JSON of column ``body``, each with its key and ends."""
+    parsed = answers.withColumn("offer", parse_value(body))
+    return with_computed_once(parsed, offered=_offered(body)).drop("offer")
 
-    Their list is the body itself, or a list under one of the usual names, or, if the body has
-    nothing but lists, the one written first.
-    """
+
+@built_once
+def _offered(body: str) -> Column:
+    """The list is the body itself or has a usual name; else, if all are lists, it comes first."""
     offer = F.col("offer")
     lists = offer.try_cast(f"map<string, {_LIST_SCHEMA}>")
     written_first = F.try_element_at(lists, F.get(F.json_object_keys(body), 0))
@@ -36,11 +40,7 @@ def with_period_list(answers: DataFrame, body: str) -> DataFrame:
         *(member(offer, name, _LIST_SCHEMA) for name in LIST_MEMBERS),
         F.when(F.forall(F.map_values(lists), F.isnotnull), written_first),
     )
-    return (
-        answers.withColumn("offer", parse_value(body))
-        .transform(with_computed_once, offered=F.transform(listed, _described))
-        .drop("offer")
-    )
+    return F.transform(listed, _described)
 
 
 def _described(period: Column) -> Column:

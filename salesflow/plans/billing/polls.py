@@ -50,11 +50,11 @@ def decide_reports(polls: DataFrame) -> DataFrame:
     """
     says, poll = F.col("says"), F.struct(*RESPONSE_ORDER, "says")
     decision = F.min(F.when(says.isin("ready", "report_failed", "timeout"), poll))
-    timed = with_group_values(
-        polls.distinct(), ["report_id"], "response_id", first_poll_at=F.min("received_at")
-    )
+    began = F.min("received_at")
     return (
-        timed.withColumn("says", F.when((says == "pending") & is_overdue(), "timeout").otherwise(says))
+        polls.distinct()
+        .transform(with_group_values, ["report_id"], "response_id", first_poll_at=began)
+        .withColumn("says", F.when((says == "pending") & is_overdue(), "timeout").otherwise(says))
         .transform(with_group_values, ["report_id"], "response_id", decision=decision)
         .where(F.isnull("decision") | (poll <= F.col("decision")))
         .groupBy("report_id")

@@ -44,7 +44,7 @@ def report_outcomes(runs: DataFrame, responses: DataFrame) -> DataFrame:
         .transform(with_first_member, "file_id", "create.body", FILE_ID_MEMBERS)
         .transform(with_download)
     )
-    waits = decide_reports(parse_polls(responses)).select("report_id", F.col("outcome").alias("wait"))
+    waits = decide_reports(parse_polls(responses)).withColumnRenamed("outcome", "wait")
     no_period = (
         F.when(~F.col("set_up"), "bad_settings")
         .when(fails("periods.http_status"), "periods_failed")

@@ -77,7 +77,8 @@ def _sales_per_weight(dated: DataFrame, horizon_days: int) -> list[float]:
 def _daily_totals(dated: DataFrame, days_back: int, *key: str) -> DataFrame:
     """Sales and weight by day. All older days share one row, which bounds the rows of a key."""
     day = F.greatest("ahead", F.lit(-days_back - 1)).alias("ahead")
-    return dated.groupBy(*key, day).agg(F.count("*").alias("sales"), F.sum("weight").alias("weight"))
+    totals = F.count("*").alias("sales"), F.sum("weight").alias("weight")
+    return dated.groupBy(*key, day).agg(*totals)
 
 
 def seller_demand_forecast(

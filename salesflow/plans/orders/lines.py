@@ -6,12 +6,11 @@ unless its variation id is unreadable.
 
 from __future__ import annotations
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesflow.functions import payload
+from salesflow.functions.columns import built_once
 from salesflow.operators.json_text import JsonObject, explode_json_list
 from salesflow.operators.nested import with_computed_once
 from salesflow.plans.orders.records import read_records, valid
@@ -56,8 +55,7 @@ def explode_lines(orders: DataFrame) -> DataFrame:
     )
 
 
-# Columns are built by many calls into the JVM, which a stream would repeat for each batch.
-@cache
+@built_once
 def _key_columns() -> dict[str, Column]:
     return {
         "item_id": F.when(F.isnotnull("line_pos"), LINE.filled(*LISTING_MEMBERS)),
@@ -65,7 +63,7 @@ def _key_columns() -> dict[str, Column]:
     }
 
 
-@cache
+@built_once
 def _other_columns() -> dict[str, Column]:
     no_element = F.when(payload.is_empty_json("raw_json"), "no_items").otherwise("not_list")
     reason = (

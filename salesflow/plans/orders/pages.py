@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from salesflow.functions import payload
 from salesflow.functions.responses import is_blocked
 from salesflow.operators.nested import with_computed_once
+from salesflow.sources.folders import materialize
 from salesflow.sources.tables import read_for_parsing
 
 PAGE_SIZE = 50
@@ -47,5 +48,5 @@ def page_facts(pages: DataFrame) -> DataFrame:
 
 
 def read_page_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ``page_facts`` of the page log."""
-    return page_facts(read_for_parsing(spark, data_dir, "order_pages"))
+    """The ``page_facts`` of the page log, written down so that no second use parses it again."""
+    return materialize(page_facts(read_for_parsing(spark, data_dir, "order_pages")))

@@ -10,11 +10,10 @@ which shuffles a few typed columns instead of every page's text.
 
 from __future__ import annotations
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesflow.functions.columns import built_once
 from salesflow.functions.payload import is_empty, is_lost
 from salesflow.operators.json_text import JsonObject, explode_json_list
 from salesflow.operators.nested import with_computed_once
@@ -62,13 +61,12 @@ def with_order_fields(records: DataFrame) -> DataFrame:
     return with_computed_once(records, **_id_columns()).withColumns(_other_columns())
 
 
-# Columns are built by many calls into the JVM, which a stream would repeat for each batch.
-@cache
+@built_once
 def _id_columns() -> dict[str, Column]:
     return {name: ORDER.integer(*paths) for name, paths in ID_MEMBERS.items()}
 
 
-@cache
+@built_once
 def _other_columns() -> dict[str, Column]:
     reason = (
         F.when(F.isnull(ORDER.name), "not_object")
@@ -78,11 +76,12 @@ def _other_columns() -> dict[str, Column]:
     for name in ("pack_id", "buyer_id", "shipping_id"):
         reason = reason.when(is_lost(ORDER.value(*ID_MEMBERS[name]), name), f"bad_{name}")
     has_elements = F.array_size("record.order_items") > 0
+    lacks_items = F.when(has_elements, False).otherwise(is_empty(ORDER.look_up("order_items")))
     return {
         **{name: ORDER.text(name) for name in TEXT_FIELDS},
         **{name: ORDER.amount(name) for name in AMOUNT_FIELDS},
         **{name: ORDER.time(name) for name in TIME_FIELDS},
-        "lacks_items": F.when(has_elements, False).otherwise(is_empty(ORDER.look_up("order_items"))),
+        "lacks_items": lacks_items,
         "reason": reason,
     }
 
@@ -91,6 +90,7 @@ def parse_records(pages: DataFrame, keep_empty: bool = False) -> DataFrame:
     """One typed row per record, valid or not.
 
     A record without a readable ``date_created`` gets the time at which its page was fetched.
+    ``item_drafts`` spares ``explode_lines`` a second parse of most records.
     """
     records = ORDER.parse(explode_records(pages, keep_empty), checked=True)
     return with_order_fields(records).withColumns(

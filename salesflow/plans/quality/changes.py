@@ -98,7 +98,7 @@ def order_status_history(
 def diff_orders(old: DataFrame, new: DataFrame) -> DataFrame:
     """The orders that are new or whose state differs. A new sync time or payload is no change."""
     state = F.struct(*STATE_COLUMNS)
-    differing = (F.when(~F.equal_null(f"old.{name}", f"new.{name}"), name) for name in STATE_COLUMNS)
+    changed = (F.when(~F.equal_null(f"old.{name}", f"new.{name}"), name) for name in STATE_COLUMNS)
     return (
         new.select("order_id", state.alias("new"))
         .join(old.select("order_id", state.alias("old")), "order_id", "left")
@@ -106,7 +106,7 @@ def diff_orders(old: DataFrame, new: DataFrame) -> DataFrame:
         .select(
             "order_id",
             F.when(F.isnull("old"), "insert").otherwise("update").alias("change"),
-            F.when(F.isnotnull("old"), F.concat_ws(",", *differing)).alias("changed_columns"),
+            F.when(F.isnotnull("old"), F.concat_ws(",", *changed)).alias("changed_columns"),
             F.col("old.status").alias("old_status"),
             F.col("new.status").alias("new_status"),
             F.col("old.paid_amount").alias("old_paid_amount"),
@@ -171,12 +171,14 @@ def dropped_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     columns = (*LINE_KEY, "quantity", "unit_price", "synced_at")
     stored = stored_item_versions(read_table(spark, data_dir, "stored_items"))
+    pages = read_for_parsing(spark, data_dir, "order_pages")
     with scratch(spark) as keep:
-        records = stage_records(read_for_parsing(spark, data_dir, "order_pages"), keep, orders=False)
+        records = stage_records(pages, keep, orders=False)
         lines = explode_lines(with_backfill(records, read_table(spark, data_dir, "order_details")))
         versions = union_all(stored, item_versions(lines)).select(*columns, "last_stamp")
         set_by = F.col("last_stamp").dropFields("line_pos").alias("set_by")
-        items = materialize(last_per_key(versions, LINE_KEY, ["last_stamp"]).select(*columns, set_by))
+        current = last_per_key(versions, LINE_KEY, ["last_stamp"])
+        items = materialize(current.select(*columns, set_by))
     return (
         with_group_values(items, ["order_id"], F.struct(*LINE_KEY), newest=F.max("set_by"))
         .where("newest.is_change AND set_by < newest")

@@ -46,10 +46,12 @@ def profile_columns(table: DataFrame) -> DataFrame:
 
 def stored_table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every column of the orders, items and sellers tables, to check a load at a glance."""
-    profiles = {name: profile_columns(read_table(spark, data_dir, name)) for name in PROFILED_TABLES}
-    return union_all(
-        *(rows.select(F.lit(name).alias("table_name"), "*") for name, rows in profiles.items())
-    )
+
+    def profile(name: str) -> DataFrame:
+        columns = profile_columns(read_table(spark, data_dir, name))
+        return columns.select(F.lit(name).alias("table_name"), "*")
+
+    return union_all(*map(profile, PROFILED_TABLES))
 
 
 def stored_items_dedupe(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from salesflow.functions.columns import holds
 from salesflow.functions.responses import is_blocked
 from salesflow.functions.text import prefix
-from salesflow.functions.times import day_of, seconds_between, time_literal, time_slice
+from salesflow.functions.times import day_of, seconds_between, time_literal
 from salesflow.operators.groups import union_all, with_group_values
 from salesflow.plans.orders.pages import PAGE_ORDER, read_page_facts
 from salesflow.plans.runs.paging import walk_pages
@@ -103,12 +103,8 @@ def sync_coverage_gaps(
 def seller_sync_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show for every seller what is stored, how fresh it is and how many pages failed lately."""
     place, present = F.struct(*PAGE_ORDER), F.lit(True)
-    pages = with_group_values(
-        read_page_facts(spark, data_dir),
-        ["seller_id"],
-        time_slice("fetched_at"),
-        last_good=F.max(F.when(F.col("is_good"), place)),
-    )
+    facts, last_good = read_page_facts(spark, data_dir), F.max(F.when(F.col("is_good"), place))
+    pages = with_group_values(facts, ["seller_id"], "page_id", last_good=last_good)
     # One grouping of the stacked tables replaces a chain of outer joins.
     signs = union_all(
         read_table(spark, data_dir, "stored_sellers").select("seller_id", present.alias("profile")),

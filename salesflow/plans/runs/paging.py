@@ -15,9 +15,6 @@ from salesflow.plans.orders.records import parse_records
 from salesflow.sources.folders import materialize
 from salesflow.sources.tables import read_for_parsing
 
-# A run's offsets are spread over tasks in stretches of this length.
-_OFFSETS_PER_SALT = 100 * PAGE_SIZE
-
 
 def walk_pages(facts: DataFrame) -> DataFrame:
     """Per run, the offset at which the paging rule stops, why, and what was read until then.
@@ -29,7 +26,7 @@ def walk_pages(facts: DataFrame) -> DataFrame:
     was_read = (offset <= F.col("stop.page_offset")) & (ending.isNull() | (ending == "complete"))
     return (
         _offset_endings(facts)
-        .transform(with_group_values, ["run_id"], F.floor(offset / _OFFSETS_PER_SALT), stop=stop)
+        .transform(with_group_values, ["run_id"], offset, stop=stop)
         .groupBy("run_id", "stop.ending", F.col("stop.page_offset").alias("stop_offset"))
         .agg(
             F.count_if(was_read).alias("pages_read"),

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from salesflow.schemas import SCHEMAS
 from salesflow.session import shared_folder
 from salesflow.sources.folders import Folder
-from salesflow.sources.tables import table_path
+from salesflow.sources.tables import table_files
 
 # The schemas that may be browsed, and those of them that a healthy installation can see.
 ALLOWED_SCHEMAS = ("staging", "core", "wordpress", "active_campaign", "marketplace")
@@ -27,7 +27,7 @@ def checked_schema(schema: str) -> str:
 def checked_name(schema: str, table: str) -> str:
     """The quoted name of a table or view in an allowed schema."""
     if not re.fullmatch("[A-Za-z0-9_]+", table):
-        raise ValueError(f"table name {table!r} may only have ASCII letters, digits and underscores")
+        raise ValueError(f"table name {table!r} may only have ASCII letters, digits and _")
     return f"{checked_schema(schema)}.`{table}`"
 
 
@@ -49,12 +49,12 @@ def publish_table(spark: SparkSession, data_dir: str, schema: str, table: str) -
     An earlier registration is replaced. A table whose files the catalog owns is never touched.
     """
     name = checked_name(schema, table)
+    location = Folder(spark, table_files(spark, data_dir, table)).absolute()
     ensure_schema(spark, schema)
     if spark.catalog.tableExists(name):
         if spark.catalog.getTable(name).tableType != "EXTERNAL":
             raise ValueError(f"{name} exists and is not an external table")
         spark.sql(f"DROP TABLE {name}")
-    location = Folder(spark, table_path(data_dir, table)).absolute()
     spark.catalog.createTable(name, location, "parquet", StructType.fromDDL(SCHEMAS[table]))
 
 

@@ -196,13 +196,15 @@ def _fetch(
             cursor = connection.cursor()
             cursor.execute(queries[number])
             while rows := cursor.fetchmany(_FETCH_ROWS):
-                columns = [pa.array(values).cast(kind) for values, kind in zip(zip(*rows), schema.types)]
-                yield pa.record_batch(columns, schema=schema)
+                columns = [pa.array(values) for values in zip(*rows)]
+                yield pa.record_batch(columns, names=schema.names).cast(schema)
 
 
 def _connect_sqlite(path: str, durable: bool) -> sqlite3.Connection:
     connection = sqlite3.connect(path, timeout=_LOCK_WAIT_SECONDS)
     connection.execute(f"PRAGMA synchronous = {'FULL' if durable else 'OFF'}")
+    # Making the journal anew would cost more than a small commit itself.
+    connection.execute("PRAGMA journal_mode = PERSIST")
     return connection
 
 

@@ -32,6 +32,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return _read_files(spark, data_dir, name) if published is None else published
 
 
+def table_files(spark: SparkSession, data_dir: str, name: str) -> str:
+    """The one place that holds what ``read_table`` gives, for registering it in a catalog."""
+    store = Store(spark, data_dir)
+    parts = store.parts(_MAINTAINED[name].table) if name in _MAINTAINED else []
+    if len(parts) > 1:
+        raise ValueError(f"batches were appended to {name}; run compact_store first")
+    return (store.root / parts[0]).path if parts else table_path(data_dir, name)
+
+
 def read_current(store: Store, data_dir: str, table: Ledger) -> DataFrame:
     """The table that a load carries on from: the store's own, else the input's."""
     if table.table in store.tables:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 import threading
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,19 +14,31 @@ from pyspark.sql.types import StructType
 from salesflow.schemas import LOG_IDS, SCHEMAS
 from salesflow.session import configured, prepare
 from salesflow.sources.folders import Folder
-from salesflow.sources.tables import read_for_parsing, table_path
+from salesflow.sources.tables import read_for_parsing, read_table, table_path
 
 DELIVERIES = 3
 FILES_PER_BATCH = 1000
 # Every partition of a stream's state costs several files per batch, however little it holds.
 LOG_BYTES_PER_PARTITION = 1 << 20
+# The state of a longer log, or of one that keeps growing, is kept on disk and not in the heap.
+LOG_BYTES_FOR_STATE_IN_MEMORY = 1 << 30
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
+# A stream copies the session's settings as it starts, so streams start one at a time.
 _starting = threading.Lock()
 
 
 def file_stream(
-    spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession,
+    folder: str,
+    schema: StructType | str,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """The Parquet files below a folder, as they appear.
 
@@ -36,12 +48,17 @@ def file_stream(
     return prepare(spark).readStream.schema(schema).options(**options).parquet(folder)
 
 
-def catch_up(spark: SparkSession, writer: DataStreamWriter, max_partitions: float = math.inf) -> None:
-    """Start from the saved progress, work through all that has arrived, and stop."""
-    with _starting:
-        partitions = min(int(spark.conf.get(_PARTITIONS)), max_partitions)
-        with configured(spark, {_PARTITIONS: str(partitions)}):
-            query = writer.trigger(availableNow=True).start()
+def catch_up(spark: SparkSession, writer: DataStreamWriter, log_bytes: float = math.inf) -> None:
+    """Start from the saved progress, work through all that has arrived, and stop.
+
+    ``log_bytes`` is the size that the logs will reach, where that is known.
+    """
+    partitions = min(int(spark.conf.get(_PARTITIONS)), 2 + log_bytes / LOG_BYTES_PER_PARTITION)
+    settings = {_PARTITIONS: str(int(partitions))}
+    if log_bytes > LOG_BYTES_FOR_STATE_IN_MEMORY:
+        settings |= STATE_ON_DISK
+    with _starting, configured(spark, settings):
+        query = writer.trigger(availableNow=True).start()
     try:
         query.awaitTermination()
     finally:
@@ -49,7 +66,7 @@ def catch_up(spark: SparkSession, writer: DataStreamWriter, max_partitions: floa
 
 
 class Inbox:
-    """A log at rest, delivered to a folder in parts that ignore time, so that many rows are late."""
+    """A log at rest, delivered to a folder in parts. They ignore time, which spares a sort."""
 
     def __init__(self, folder: Folder, log: DataFrame, row_id: str):
         self._folder = folder
@@ -74,27 +91,30 @@ class Inbox:
 def stream_logs(
     folder: Folder,
     data_dir: str,
-    logs: list[str],
+    logs: Sequence[str],
     follow: Callable[..., DataStreamWriter],
     in_place: bool,
-    reduce: Callable[[DataFrame], DataFrame] = lambda log: log,
+    narrow: Callable[[DataFrame], DataFrame] | None = None,
 ) -> None:
-    """Feed the named logs, each passed through ``reduce``, to a writer until they are used up.
+    """Feed the named logs to a writer until they are used up.
 
     ``in_place`` is for logs that are folders in which files keep landing: each call takes up the
     new ones. Otherwise the logs are replayed through inboxes below ``folder``, with a stop after
-    the first batch and a second start from the saved progress.
+    the first batch and a second start from the saved progress. ``narrow`` cuts a log down before
+    anything of it is written.
     """
     spark = folder.spark
     if in_place:
-        streams = (file_stream(spark, table_path(data_dir, name), SCHEMAS[name]) for name in logs)
-        catch_up(spark, follow(*map(reduce, streams)))
+        streams = [file_stream(spark, table_path(data_dir, name), SCHEMAS[name]) for name in logs]
+        catch_up(spark, follow(*(map(narrow, streams) if narrow else streams)))
         return
-    inboxes = [
-        Inbox(folder / name, reduce(read_for_parsing(spark, data_dir, name)), LOG_IDS[name])
-        for name in logs
-    ]
+
+    def at_rest(name: str) -> DataFrame:
+        if narrow:
+            return narrow(read_table(spark, data_dir, name))
+        return read_for_parsing(spark, data_dir, name)
+
+    inboxes = [Inbox(folder / name, at_rest(name), LOG_IDS[name]) for name in logs]
     size = sum(Folder(spark, table_path(data_dir, name)).size() for name in logs)
     for numbers in (range(1), range(1, DELIVERIES)):
-        writer = follow(*(inbox.deliver(numbers) for inbox in inboxes))
-        catch_up(spark, writer, max_partitions=2 + size // LOG_BYTES_PER_PARTITION)
+        catch_up(spark, follow(*(inbox.deliver(numbers) for inbox in inboxes)), size)

@@ -20,7 +20,8 @@ def no_rows(stream: DataFrame) -> DataFrame:
 
 def checkpointed(stream: DataFrame, store: Store, name: str) -> DataStreamWriter:
     """A writer that saves its progress in the store's folder."""
-    return stream.writeStream.option("checkpointLocation", (store.root / f"checkpoints/{name}").path)
+    progress = store.root / f"checkpoints/{name}"
+    return stream.writeStream.option("checkpointLocation", progress.path)
 
 
 def commit_each_batch(

@@ -1,0 +1,32 @@
+"""Keeping the tables that streams and batch loads append to quick to read."""
+
+from __future__ import annotations
+
+from pyspark.sql import SparkSession
+
+from salesflow.sources.ledger import ITEMS, ORDERS
+from salesflow.sources.store import Store
+from salesflow.streaming.decisions import POLLS, REPORT_STATUS, SIGN_IN_HISTORY, STATE_OUTCOMES
+from salesflow.streaming.monitoring import HOURLY_RESPONSES
+from salesflow.streaming.orders import COUNTED, REJECTED_LINES, REJECTED_RECORDS, TOTALS
+
+LEDGERS = (
+    ORDERS,
+    ITEMS,
+    REJECTED_RECORDS,
+    REJECTED_LINES,
+    COUNTED,
+    TOTALS,
+    SIGN_IN_HISTORY,
+    STATE_OUTCOMES,
+    POLLS,
+    REPORT_STATUS,
+    HOURLY_RESPONSES,
+)
+
+
+def compact_store(spark: SparkSession, store_dir: str) -> None:
+    """Rewrite each of a store's appended tables with one row per key. Stop its streams first."""
+    store = Store(spark, store_dir)
+    for ledger in LEDGERS:
+        ledger.compact(store)

@@ -1,9 +1,8 @@
 import os
 
 import pytest
-from pyspark.sql import SparkSession
 
-from salesflow.session import prepare
+from salesflow.session import prepare, session_builder
 from tests.odd_tables import OddTables
 from tests.support import write_tables
 
@@ -13,9 +12,9 @@ def spark(tmp_path_factory):
     """A session in a zone with daylight saving time, on which no result may depend."""
     folder = tmp_path_factory.mktemp("spark")
     session = (
-        SparkSession.builder.master("local[*]")
+        session_builder("tests")
+        .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.checkpoint.dir", str(folder / "shared"))
         .config("spark.sql.warehouse.dir", str(folder / "warehouse"))

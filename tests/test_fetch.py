@@ -2,22 +2,22 @@
 
 import io
 import json
-import sys
 import urllib.error
 import urllib.request
 from collections import Counter
 from urllib.parse import parse_qsl, urlparse
 
-from pyspark import cloudpickle
+import pytest
 
 from salesflow.plans.orders.load import order_items_sync
 from salesflow.plans.runs import fetch
+from salesflow.session import ship_with_tasks
 from salesflow.sources.folders import Folder
-from salesflow.sources.marketplace import Marketplace, Reply, http_send
+from salesflow.sources.marketplace import TOKEN_KEY_VARIABLE, Marketplace, Reply, http_send
 from salesflow.sources.tables import read_table
 from tests.support import at, values, write_table
 
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)
 
 ORDER_COUNTS = {1: 420, 2: 60, 3: 0}
 
@@ -110,3 +110,21 @@ def test_errors_of_the_network_become_replies(monkeypatch):
     monkeypatch.setattr(urllib.request, "urlopen", urlopen)
     assert http_send("https://api.example/busy", {"Authorization": "t"}) == Reply(429, "é".encode(), 3)
     assert http_send("https://api.example/down", {"Authorization": "t"}) == Reply(None)
+
+
+def test_a_payload_is_posted_as_json(monkeypatch):
+    def urlopen(request, timeout):
+        assert (request.get_method(), request.get_header("Content-type")) == ("POST", "application/json")
+        raise urllib.error.HTTPError("", 422, "", {"Content-Type": "text/csv"}, io.BytesIO(request.data))
+
+    monkeypatch.setattr(urllib.request, "urlopen", urlopen)
+    assert http_send("https://api.example/new", {}, "{}") == Reply(422, b"{}", 0, "text/csv")
+
+
+def test_addresses_and_the_key_are_checked_before_any_call(monkeypatch):
+    monkeypatch.delenv(TOKEN_KEY_VARIABLE, raising=False)
+    for api_url, token_urls in [("file:///etc", ""), ("https://api.example", "https://tokens.example")]:
+        with pytest.raises(ValueError):
+            Marketplace.at(api_url, token_urls, connections=1)
+    monkeypatch.setenv(TOKEN_KEY_VARIABLE, "made-up-key")
+    assert "made-up-key" not in repr(Marketplace.at("https://api.example", "https://tokens.example", 1))

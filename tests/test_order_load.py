@@ -7,7 +7,7 @@ import pytest
 
 from salesflow.plans.orders.archive import order_page_scan
 from salesflow.plans.orders.batches import BatchLoad
-from salesflow.plans.orders.database import orders_database_upsert
+from salesflow.plans.orders.database import order_items_database_upsert, orders_database_upsert
 from salesflow.plans.orders.details import detail_backfill
 from salesflow.plans.orders.lines import item_rejects
 from salesflow.plans.orders.load import BadVariationError, orders_sync
@@ -51,6 +51,13 @@ def test_a_later_load_carries_on_from_the_store(spark, given, out_dir):
     assert values(Store(spark, out_dir).read("items"), "item_id") == ["A", "B", "C"]
 
 
+def test_a_load_can_be_kept_to_one_seller(spark, given):
+    data_dir = given(order_pages=[page(1, order(1, "A")), page(2, order(2, "A"), seller_id=8)])
+    assert values(orders_sync(spark, data_dir, seller_id=8), "order_id") == [2]
+    with pytest.raises(ValueError):
+        orders_sync(spark, data_dir, seller_id=0)
+
+
 def test_whatever_is_skipped_is_quarantined_with_its_payload(spark, given, out_dir):
     junk = page(1, '{"id":1}', {"id": "x"}, BAD_VARIATION, order(3), {"id": 4, "order_items": "soon"})
     data_dir = given(
@@ -169,6 +176,13 @@ def test_a_database_load_can_be_repeated(spark, odd_dir, tmp_path):
     assert archived == sum(row["raw_json"] is not None for row in expected)
 
 
+def test_database_lines_are_not_repeated_by_null_variations_or_merged_by_case(spark, given, tmp_path):
+    data_dir = given(order_pages=[page(1, order(1, "A", "a", "A"))])
+    for _ in range(2):
+        items = order_items_database_upsert(spark, data_dir, f"sqlite://{tmp_path}/a.db")
+        assert values(items, "item_id", "variation_id") == [("A", None), ("a", None)]
+
+
 def test_a_failed_database_batch_is_rolled_back_and_earlier_ones_stay(spark, tmp_path):
     database = Database.sqlite(str(tmp_path / "a.db"), connections=1)
     database.execute("CREATE TABLE t (id INTEGER PRIMARY KEY CHECK (id != 250))")
