@@ -1,4 +1,4 @@
-"""Reading columns of JSON text: an object's members as columns, and a list's elements as rows."""
+"""Reading the members of a JSON object that a column holds as text."""
 
 from __future__ import annotations
 
@@ -12,16 +12,11 @@ from pyspark.sql import functions as F
 
 from salesflow.functions import payload
 from salesflow.functions.columns import built_once, holds, quoted
-from salesflow.functions.compact import LONG_NUMBER_TAIL, finish_draft, protect_numbers
 from salesflow.functions.times import to_time
-from salesflow.operators.nested import explode_list, with_computed_once
+from salesflow.operators.nested import with_computed_once
 
 # Texts that are empty unless they were written as JSON strings.
 _EMPTY_UNLESS_QUOTED = [text for text in payload.EMPTY_JSON if text not in ("null", '""')]
-# Only a date without hyphens can also be written as a JSON number.
-_BARE_DATE_LENGTH = len("20251201")
-# What a draft may get wrong: a string that begins like an object, or a long number.
-_NEEDS_CARE = r'[.eE{\\](?:(?<="\{)|u007[bB]|' + LONG_NUMBER_TAIL + ")"
 
 
 @dataclass(frozen=True)
@@ -41,15 +36,29 @@ class JsonObject:
     numbers: Sequence[str] = ()
     lists: Sequence[str] = ()
 
+    @property
+    def schema(self) -> str:
+        """The type of the struct of members."""
+        kinds = {"string": self.texts, "variant": self.numbers, "array<string>": self.lists}
+        return _struct_of({path: kind for kind, paths in kinds.items() for path in paths})
+
     def parse(self, rows: DataFrame, checked: bool = False) -> DataFrame:
-        """Add the struct of members, which is null unless the source is a JSON object.
+        """Add the struct of ``members``."""
+        return with_computed_once(rows, **{self.name: self.members(checked)})
+
+    def members(self, checked: bool = False) -> Column:
+        """The struct of members, which is null unless the source is a JSON object.
 
         ``checked`` is for sources that are known to be valid, compact JSON.
         """
-        kinds = {"string": self.texts, "variant": self.numbers, "array<string>": self.lists}
-        leaves = {path: kind for kind, paths in kinds.items() for path in paths}
-        members = _parsed(self.source, _struct_of(leaves), checked)
-        return with_computed_once(rows, **{self.name: members})
+        return _parsed(self.source, self.schema, checked)
+
+    def needs_source(self, members: Column) -> Column:
+        """Whether a struct of members has a text whose meaning depends on its quotes."""
+        return F.exists(
+            F.array(*(_at(members, path) for path in self.texts)),
+            lambda text: holds(text.isin(_EMPTY_UNLESS_QUOTED) | _is_bare_date(text)),
+        )
 
     def is_null(self, path: str) -> Column:
         """Whether the member is absent or JSON null."""
@@ -67,7 +76,7 @@ class JsonObject:
     def time(self, path: str) -> Column:
         """A string member as a time in UTC; null if it is anything else."""
         text = self._member(path)
-        is_number = F.when(F.octet_length(text) == _BARE_DATE_LENGTH, ~self._is_string(path))
+        is_number = F.when(_is_bare_date(text), ~self._is_string(path))
         return F.when(~holds(is_number), to_time(text))
 
     def value(self, *paths: str) -> Column:
@@ -84,8 +93,7 @@ class JsonObject:
 
     def look_up(self, path: str) -> Column:
         """Any member as a VARIANT. This parses the source again, so keep it to rare branches."""
-        parsed = F.from_json(self.source, _struct_of({path: "variant"}))
-        return reduce(lambda parent, name: parent[name], path.split("."), parsed)
+        return _at(F.from_json(self.source, _struct_of({path: "variant"})), path)
 
     def _member(self, path: str) -> Column:
         return F.col(f"{self.name}.{path}")
@@ -99,63 +107,6 @@ class JsonObject:
         return F.when(text.isin(_EMPTY_UNLESS_QUOTED), if_quoted).when(text != "", text)
 
 
-def explode_json_list(
-    rows: DataFrame,
-    source: str,
-    member: str,
-    pos: str,
-    keep_empty: bool = False,
-    drafts: str | None = None,
-) -> DataFrame:
-    """One row per element of a list in the JSON object in column ``source``, which is dropped.
-
-    ``pos`` is the element's place from 0, and ``raw_json`` the element as compact JSON. Elements of
-    any type may be mixed. With ``keep_empty``, a row without elements stays, with a null place and
-    whatever the member held instead as its ``raw_json``.
-
-    ``is_plain`` says that ``from_json`` makes exact drafts of the lists inside the element. Where a
-    column of such ``drafts`` is given and not null, the source need not be parsed again.
-    """
-    kept = [name for name in rows.columns if name not in (source, drafts, "is_plain")]
-    for columns in _splitting_steps(source, member, keep_empty, drafts):
-        rows = rows.withColumns(columns)
-    entries = explode_list(rows, F.arrays_zip("_drafts", "_others"), pos, "_entry", keep_empty)
-    return entries.select(*kept, pos, _element_json().alias("raw_json"), "is_plain")
-
-
-@built_once
-def _splitting_steps(
-    source: str, member: str, keep_empty: bool, drafts: str | None
-) -> list[dict[str, Column]]:
-    """The columns from which elements are taken; each step uses those of the one before."""
-    text, is_plain = F.col(source), F.col("is_plain")
-    at_hand = F.col(drafts) if drafts else F.lit(None)
-    protected = F.when(is_plain, text).otherwise(protect_numbers(text))
-    drafted = payload.parse_exactly(protected, f"struct<{member}: array<string>>")[member]
-
-    # Drafts drop the quotes of strings, so all but objects are printed from their VARIANT.
-    exact = payload.member(payload.parse_value(text), member)
-    others = F.transform(
-        exact.try_cast("array<variant>"),
-        lambda value: F.when(~payload.is_object(value), F.to_json(value)),
-    )
-    has_objects_only = is_plain & F.forall("_drafts", lambda draft: holds(draft.startswith("{")))
-    is_kept_empty = F.lit(keep_empty) & ~holds(F.array_size("_drafts") > 0)
-    return [
-        {"is_plain": F.isnotnull(at_hand) | ~text.rlike(_NEEDS_CARE)},
-        {"_drafts": F.coalesce(at_hand, drafted)},
-        {
-            "_others": F.when(has_objects_only, F.array()).otherwise(others),
-            "_instead": F.when(is_kept_empty, F.to_json(exact)),
-        },
-    ]
-
-
-@built_once
-def _element_json() -> Column:
-    return F.coalesce("_instead", "_entry._others", finish_draft(F.col("_entry._drafts")))
-
-
 @built_once
 def _parsed(source: str, schema: str, checked: bool) -> Column:
     if checked:
@@ -163,6 +114,15 @@ def _parsed(source: str, schema: str, checked: bool) -> Column:
     return payload.parse(source, schema)
 
 
+def _is_bare_date(text: Column) -> Column:
+    """Only a date like ``20251201`` can also be written as a JSON number."""
+    return (F.octet_length(text) == 8) & text.rlike(r"\A\d+\z")
+
+
+def _at(struct: Column, path: str) -> Column:
+    return reduce(lambda parent, name: parent[name], path.split("."), struct)
+
+
 def _struct_of(leaves: Mapping[str, str]) -> str:
     """The schema that has the given type at each dotted path."""
     members, nested = {}, defaultdict(dict)

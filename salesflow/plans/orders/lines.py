@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from salesflow.functions import payload
 from salesflow.functions.columns import built_once
-from salesflow.operators.json_text import JsonObject, explode_json_list
+from salesflow.operators.json_lists import explode_json_list
+from salesflow.operators.json_text import JsonObject
 from salesflow.operators.nested import with_computed_once
 from salesflow.plans.orders.records import read_records, valid
 from salesflow.schemas import LINE_KEY

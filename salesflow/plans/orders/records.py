@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from salesflow.functions.columns import built_once
 from salesflow.functions.payload import is_empty, is_lost
-from salesflow.operators.json_text import JsonObject, explode_json_list
+from salesflow.operators.json_lists import explode_json_list, explode_json_objects
+from salesflow.operators.json_text import JsonObject
 from salesflow.operators.nested import with_computed_once
 from salesflow.plans.orders.pages import PAGE_ORDER, answered_body
 from salesflow.schemas import ORDER_KEY, PARTY_COLUMNS
@@ -47,13 +48,10 @@ ORDER = JsonObject(
 )
 
 
-def explode_records(pages: DataFrame, keep_empty: bool = False) -> DataFrame:
-    """One row per record, with its page's columns, its place ``pos`` and its ``raw_json``.
-
-    ``keep_empty`` gives a page without records one row whose ``pos`` is null.
-    """
+def explode_records(pages: DataFrame) -> DataFrame:
+    """One row per record, with its page's columns, its place ``pos`` and its ``raw_json``."""
     answered = pages.withColumn("body", answered_body())
-    return explode_json_list(answered, "body", "results", "pos", keep_empty)
+    return explode_json_list(answered, "body", "results", "pos")
 
 
 def with_order_fields(records: DataFrame) -> DataFrame:
@@ -86,19 +84,29 @@ def _other_columns() -> dict[str, Column]:
     }
 
 
-def parse_records(pages: DataFrame, keep_empty: bool = False) -> DataFrame:
-    """One typed row per record, valid or not.
+def parse_records(pages: DataFrame) -> DataFrame:
+    """One typed row per record, valid or not, with its ``raw_json``.
 
-    A record without a readable ``date_created`` gets the time at which its page was fetched.
     ``item_drafts`` spares ``explode_lines`` a second parse of most records.
     """
-    records = ORDER.parse(explode_records(pages, keep_empty), checked=True)
-    return with_order_fields(records).withColumns(
-        {
-            "date_created": F.coalesce("date_created", "fetched_at"),
-            "item_drafts": F.when(F.col("is_plain"), F.col("record.order_items")),
-        }
-    )
+    records = _as_loaded(ORDER.parse(explode_records(pages), checked=True))
+    return records.withColumn("item_drafts", F.when(F.col("is_plain"), F.col("record.order_items")))
+
+
+def parse_fields(pages: DataFrame, keep_empty: bool = False) -> DataFrame:
+    """The same rows without the records' text and items, which is much faster.
+
+    ``keep_empty`` gives a page without records one row whose ``pos`` is null.
+    """
+    answered = pages.withColumn("body", answered_body())
+    records = explode_json_objects(answered, "body", "results", "pos", ORDER, keep_empty)
+    return _as_loaded(records).drop(ORDER.source)
+
+
+def _as_loaded(records: DataFrame) -> DataFrame:
+    """A record without a readable ``date_created`` gets the time at which its page was fetched."""
+    created = F.coalesce("date_created", "fetched_at")
+    return with_order_fields(records).withColumn("date_created", created)
 
 
 def valid(records: DataFrame) -> DataFrame:
@@ -116,14 +124,19 @@ def rejected(records: DataFrame) -> DataFrame:
     )
 
 
-def read_records(spark: SparkSession, data_dir: str, keep_empty: bool = False) -> DataFrame:
+def read_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed records of the page log, those of repeated pages included."""
-    return parse_records(read_for_parsing(spark, data_dir, "order_pages"), keep_empty)
+    return parse_records(read_for_parsing(spark, data_dir, "order_pages"))
+
+
+def read_valid_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fields of the page log's valid records, those of repeated pages included."""
+    return valid(parse_fields(read_for_parsing(spark, data_dir, "order_pages")))
 
 
 def orders_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn every valid order record into a typed row, with tolerant amounts and times in UTC."""
-    records = valid(read_records(spark, data_dir))
+    records = read_valid_fields(spark, data_dir)
     return records.select("page_id", "pos", "run_id", *ORDER_COLUMNS).distinct()
 
 

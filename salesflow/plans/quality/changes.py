@@ -19,9 +19,9 @@ from salesflow.plans.orders.load import item_versions, stored_item_versions, ups
 from salesflow.plans.orders.records import (
     RECORD_ORDER,
     STATE_COLUMNS,
+    parse_fields,
     parse_records,
-    read_records,
-    valid,
+    read_valid_fields,
 )
 from salesflow.plans.orders.staging import stage_records
 from salesflow.schemas import LINE_KEY, PARTY_COLUMNS
@@ -58,7 +58,7 @@ def record_effects(orders: DataFrame, records: DataFrame) -> DataFrame:
 
 def run_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every record of every run: rejected, inserted, changed, unchanged or stale."""
-    records = read_records(spark, data_dir, keep_empty=True)
+    records = parse_fields(read_for_parsing(spark, data_dir, "order_pages"), keep_empty=True)
     effects = ("rejected", "inserted", "changed", "unchanged")
     return (
         record_effects(read_table(spark, data_dir, "stored_orders"), records)
@@ -77,7 +77,7 @@ def order_status_history(
 ) -> DataFrame:
     """Keep the history of each order's status, with one row for each stretch in which it held."""
     stored = read_table(spark, data_dir, "stored_orders").select("order_id", "status", "synced_at")
-    records = valid(read_records(spark, data_dir)).select("order_id", "status", *RECORD_ORDER)
+    records = read_valid_fields(spark, data_dir).select("order_id", "status", *RECORD_ORDER)
     seen_at = F.coalesce("fetched_at", "synced_at")
     sightings = union_all(records.distinct(), stored).withColumn("seen_at", seen_at)
     history = (
@@ -138,7 +138,7 @@ def insert_only_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find orders whose seller, cart, buyer or shipment the newest payload no longer confirms."""
     parties = F.struct(*PARTY_COLUMNS).alias("parties")
     versions = union_all(
-        valid(read_records(spark, data_dir)).select("order_id", parties, *RECORD_ORDER),
+        read_valid_fields(spark, data_dir).select("order_id", parties, *RECORD_ORDER),
         read_table(spark, data_dir, "stored_orders").select("order_id", parties),
     )
     version = F.struct(*RECORD_ORDER, "parties")

@@ -9,7 +9,7 @@ from salesflow.functions.text import url_path
 from salesflow.operators.groups import union_all
 from salesflow.plans.orders.details import CALL_KEY
 from salesflow.plans.orders.pages import PAGE_SIZE, page_facts
-from salesflow.plans.orders.records import parse_records, valid
+from salesflow.plans.orders.records import parse_fields, valid
 from salesflow.plans.runs.paging import plan_offsets, walk_pages
 from salesflow.plans.runs.starts import check_runs, prepare_searches
 from salesflow.sources.folders import Folder, Keep, materialize, output_folder, scratch
@@ -75,7 +75,7 @@ def fetch_pages(
 
 def fetch_details(pages: DataFrame, searches: DataFrame, marketplace: Marketplace) -> DataFrame:
     """The responses to one call per run for each order that came without its items."""
-    needy = valid(parse_records(pages)).where("lacks_items").select(*CALL_KEY).distinct()
+    needy = valid(parse_fields(pages)).where("lacks_items").select(*CALL_KEY).distinct()
     calls = needy.join(searches, "run_id").withColumn("path", detail_path())
     return marketplace.fetch(calls.select(*CALL_KEY, "seller_id", "token", "path"))
 

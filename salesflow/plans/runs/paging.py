@@ -11,7 +11,7 @@ from salesflow.operators.nested import explode_range
 from salesflow.operators.timelines import Timeline
 from salesflow.plans.orders.database import ORDERS_PER_COMMIT
 from salesflow.plans.orders.pages import PAGE_ORDER, PAGE_SIZE, read_page_facts, with_answer
-from salesflow.plans.orders.records import parse_records
+from salesflow.plans.orders.records import parse_fields
 from salesflow.sources.folders import materialize
 from salesflow.sources.tables import read_for_parsing
 
@@ -132,7 +132,7 @@ def _numbered_orders(pages: DataFrame) -> DataFrame:
     judged = with_answer(pages).withColumn("is_good", F.isnotnull("answer"))
     valid_order = F.when(F.isnotnull("pos") & F.isnull("reason"), F.struct("pos", "order_id"))
     per_page = (
-        parse_records(judged, keep_empty=True)
+        parse_fields(judged, keep_empty=True)
         .groupBy("run_id", *PAGE_ORDER, "is_good")
         .agg(F.sort_array(F.collect_set(valid_order))["order_id"].alias("orders"))
     )

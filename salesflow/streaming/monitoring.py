@@ -17,7 +17,7 @@ from salesflow.functions.responses import is_blocked
 from salesflow.functions.times import from_instant, interval, time_slice, to_instant
 from salesflow.plans.orders.details import CALL_KEY
 from salesflow.plans.orders.lines import sound_line_count
-from salesflow.plans.orders.records import parse_records, valid
+from salesflow.plans.orders.records import parse_fields, valid
 from salesflow.sources.ledger import Ledger
 from salesflow.sources.store import Store
 from salesflow.streaming.logs import stream_logs
@@ -44,7 +44,7 @@ def follow_detail_matches(
     """
     slot = time_slice("fetched_at", MATCH_WINDOW)
     needy = (
-        valid(parse_records(pages))
+        valid(parse_fields(pages))
         .where("lacks_items")
         .select("page_id", "pos", *CALL_KEY, "fetched_at")
         .transform(_once, ["page_id", "pos"], "asked_at", max_lateness)

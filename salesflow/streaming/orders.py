@@ -11,10 +11,16 @@ from pyspark.sql.streaming import DataStreamWriter
 from salesflow.functions.money import money_total
 from salesflow.functions.times import day_of
 from salesflow.operators.groups import rows_matching, union_all
-from salesflow.operators.upsert import STAMPS, fold
+from salesflow.operators.upsert import STAMPS, fold, stamped
 from salesflow.plans.orders.lines import LINE_COLUMNS, LINE_PLACE, rejected_lines
 from salesflow.plans.orders.load import item_versions, order_versions, stored_item_versions
-from salesflow.plans.orders.records import ORDER_COLUMNS, parse_records, rejected
+from salesflow.plans.orders.records import (
+    ORDER_COLUMNS,
+    RECORD_ORDER,
+    parse_fields,
+    rejected,
+    valid,
+)
 from salesflow.plans.orders.staging import stage_lines, stage_records
 from salesflow.plans.sales.basics import IS_SALE
 from salesflow.sources.folders import Keep
@@ -80,7 +86,8 @@ def follow_sales_totals(store: Store, orders: DataFrame, pages: DataFrame) -> Da
     """Keep ``TOTALS`` right: for each order in a batch, take out its old state and add its new."""
 
     def changes_of(batch: DataFrame, keep: Keep) -> Changes:
-        arrived = keep(order_versions(parse_records(batch)).select(*_COUNTED, *STAMPS))
+        records = stamped(valid(parse_fields(batch)), *RECORD_ORDER)
+        arrived = keep(records.select(*_COUNTED, *STAMPS))
         earlier = COUNTED.lookup(store, arrived, "order_id")
         # Earlier versions alone give the state to withdraw; with the new ones, the state to add.
         versions = union_all(

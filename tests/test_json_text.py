@@ -3,13 +3,16 @@
 import json
 from datetime import datetime
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from salesflow.operators.json_text import JsonObject, explode_json_list
+from salesflow.operators.json_lists import explode_json_list
+from salesflow.operators.json_text import JsonObject
 from salesflow.plans.orders.lines import explode_lines
-from salesflow.plans.orders.records import parse_records
+from salesflow.plans.orders.records import ORDER_COLUMNS, parse_fields, parse_records
 from salesflow.schemas import SCHEMAS
+from salesflow.sources.tables import read_for_parsing
 from tests.brute_force import values as rules
 from tests.support import page, values
 
@@ -58,3 +61,10 @@ def test_long_numbers_reach_lines_with_all_their_digits(spark):
     body = f'{{"results": [{{"id": 1, "order_items": [{line}]}}]}}'
     pages = spark.createDataFrame([page(1, body=body)], SCHEMAS["order_pages"])
     assert values(explode_lines(parse_records(pages)), "unit_price", "raw_json") == [(1, line)]
+
+
+@pytest.mark.parametrize("folder", ["large_sample_dir", "odd_dir"])
+def test_records_read_in_one_pass_equal_those_read_from_their_text(spark, request, folder):
+    pages = read_for_parsing(spark, request.getfixturevalue(folder), "order_pages")
+    columns = ("page_id", "pos", *ORDER_COLUMNS, "reason", "lacks_items AND reason IS NULL")
+    assert values(parse_fields(pages), *columns) == values(parse_records(pages), *columns)
