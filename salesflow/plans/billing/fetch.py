@@ -110,8 +110,8 @@ def billing_live_fetch(
     spark: SparkSession,
     data_dir: str,
     api_url: str,
-    token_urls: str,
     out_dir: str | None = None,
+    token_urls: str = "",
     connections: int = 8,
 ) -> DataFrame:
     """Order every run's report for its latest period, await it, download it and save it.
@@ -119,6 +119,8 @@ def billing_live_fetch(
     ``token_urls`` are the token sources between commas, the preferred one first. Their key is taken
     from the environment variable ``SALESFLOW_TOKEN_KEY``.
     """
+    if not token_urls:
+        raise ValueError("report runs bring no token, so at least one token source is needed")
     marketplace = Marketplace.at(api_url, token_urls, connections)
     runs = read_table(spark, data_dir, "report_runs")
     return fetch_and_save(runs, marketplace, Store(spark, out_dir))

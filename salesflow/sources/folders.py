@@ -55,6 +55,10 @@ class Folder:
         """The bytes in all files below."""
         return self._files.getContentSummary(self._entry()).getLength()
 
+    def file_count(self) -> int:
+        """The number of files below."""
+        return self._files.getContentSummary(self._entry()).getFileCount()
+
     def create(self) -> Folder:
         """Make the folder and its parents where they are missing."""
         self._files.mkdirs(self._entry())

@@ -15,6 +15,8 @@ from salesflow.sources.store import Store
 _MAINTAINED = {f"stored_{kept.table}": kept for kept in (ORDERS, ITEMS, SELLERS, TOKENS, STATES)}
 # Below this size per core, a file has too few row groups to share them out evenly.
 _EVEN_SHARE_BYTES = 8 << 20
+# Less than this is parsed faster than a task starts.
+_SMALLEST_SHARE_BYTES = 128 << 10
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -63,11 +65,11 @@ def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame
     if published is not None:
         return published
     table, cores = _read_files(spark, data_dir, name), spark.sparkContext.defaultParallelism
-    is_small = (
-        len(table.inputFiles()) < cores
-        and Folder(spark, table_path(data_dir, name)).size() < cores * _EVEN_SHARE_BYTES
-    )
-    return table.repartition(cores, "_metadata.row_index") if is_small else table
+    size = Folder(spark, table_path(data_dir, name)).size()
+    if size >= cores * _EVEN_SHARE_BYTES:
+        return table
+    tasks = min(cores, 2 + size // _SMALLEST_SHARE_BYTES)
+    return table.repartition(tasks, "_metadata.file_name", "_metadata.row_index")
 
 
 def _read_files(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

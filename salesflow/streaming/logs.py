@@ -81,9 +81,9 @@ class Inbox:
         files = 0
         for number in numbers:
             part = f"{self._waiting.name}/delivery={number}"
-            if names := (self._folder / part).names():
+            if self._folder.has(part):
+                files += (self._folder / part).file_count()
                 self._folder.rename(part, f"arrived/{arrived.fresh('delivery').name}")
-                files += len(names)
         per_batch = max(math.ceil(files / len(numbers)), 1)
         return file_stream(arrived.spark, arrived.path, self._schema, per_batch)
 
