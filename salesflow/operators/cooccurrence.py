@@ -54,8 +54,8 @@ def repeated_pairs(holdings: DataFrame, tile_items: int = TILE_ITEMS) -> DataFra
 
 def _count_pairs(entries: DataFrame, tile_items: int) -> DataFrame:
     """What is left of a large basket is cut into tiles, so that no task pairs all of it."""
-    tiles = F.ceil(F.count("*") / tile_items)
-    tiled = with_group_values(entries, ["basket"], "entry.item", tiles=tiles)
+    sized = with_group_values(entries, ["basket"], "entry.item", size=F.count("*"))
+    tiled = sized.withColumn("tiles", F.ceil(F.col("size") / tile_items))
     every_tile = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
     own_tile = F.pmod(F.xxhash64("entry.item"), "tiles")
     left = tiled.select("basket", F.col("entry").alias("a"), every_tile.alias("tile"))

@@ -70,7 +70,7 @@ def explode_json_objects(
     entries = explode_list(rows, either, pos, "_entry", keep_empty).select(
         *kept, pos, "_entry.parsed", _json_of("_entry.split").alias(element.source)
     )
-    members = F.coalesce("parsed", element.members(checked=True))
+    members = F.coalesce("parsed", element.members())
     return with_computed_once(entries, **{element.name: members}).drop("parsed")
 
 
@@ -82,14 +82,14 @@ def _splitting_steps(
     text, is_plain = F.col(source), F.col("is_plain")
     at_hand = F.col(drafts) if drafts else F.lit(None)
     protected = F.when(is_plain, text).otherwise(protect_numbers(text))
-    drafted = payload.parse_exactly(protected, f"struct<{member}: array<string>>")[member]
+    exact = payload.member(payload.parse_value(text), member)
+    values, schema = exact.try_cast("array<variant>"), f"struct<{member}: array<string>>"
+    # Valid text with a list can only fail to fit if it had something else under that name before.
+    after_misfit = F.when(F.isnotnull(values), F.from_json(protected, schema))
+    drafted = F.coalesce(payload.parse_exactly(protected, schema), after_misfit)[member]
 
     # Drafts drop the quotes of strings, so all but objects are printed from their VARIANT.
-    exact = payload.member(payload.parse_value(text), member)
-    others = F.transform(
-        exact.try_cast("array<variant>"),
-        lambda value: F.when(~payload.is_object(value), F.to_json(value)),
-    )
+    others = F.transform(values, lambda value: F.when(~payload.is_object(value), F.to_json(value)))
     has_objects_only = is_plain & F.forall("_drafts", lambda draft: holds(draft.startswith("{")))
     is_kept_empty = F.lit(keep_empty) & ~holds(F.array_size("_drafts") > 0)
     return [

@@ -9,6 +9,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from salesflow.functions import payload
 from salesflow.functions.columns import built_once, holds, quoted
@@ -42,16 +43,13 @@ class JsonObject:
         kinds = {"string": self.texts, "variant": self.numbers, "array<string>": self.lists}
         return _struct_of({path: kind for kind, paths in kinds.items() for path in paths})
 
-    def parse(self, rows: DataFrame, checked: bool = False) -> DataFrame:
+    def parse(self, rows: DataFrame) -> DataFrame:
         """Add the struct of ``members``."""
-        return with_computed_once(rows, **{self.name: self.members(checked)})
+        return with_computed_once(rows, **{self.name: self.members()})
 
-    def members(self, checked: bool = False) -> Column:
-        """The struct of members, which is null unless the source is a JSON object.
-
-        ``checked`` is for sources that are known to be valid, compact JSON.
-        """
-        return _parsed(self.source, self.schema, checked)
+    def members(self) -> Column:
+        """The struct of members, which is null unless the source is a JSON object."""
+        return _parsed(self.source, self.schema)
 
     def needs_source(self, members: Column) -> Column:
         """Whether a struct of members has a text whose meaning depends on its quotes."""
@@ -108,10 +106,24 @@ class JsonObject:
 
 
 @built_once
-def _parsed(source: str, schema: str, checked: bool) -> Column:
-    if checked:
-        return F.when(F.col(source).startswith("{"), F.from_json(source, schema))
-    return payload.parse(source, schema)
+def _parsed(source: str, schema: str) -> Column:
+    """Only a nested object or list can fail to fit; it is then null, and the rest is kept."""
+    fitting = payload.parse_exactly(source, schema)
+    fields = StructType.fromDDL(schema)
+    nested = [field.name for field in fields if isinstance(field.dataType, StructType | ArrayType)]
+    if not nested:
+        return fitting
+
+    def without_misfits(members: Column, typed: Column) -> Column:
+        # Where a name is repeated, from_json would keep an earlier value that did fit.
+        result = members
+        for name in nested:
+            result = result.withField(name, F.when(F.isnotnull(typed[name]), members[name]))
+        return F.when(F.isnotnull(typed), result)
+
+    lenient, typed = F.from_json(source, schema), payload.parse_value(source).try_cast(schema)
+    mended = F.zip_with(F.array(lenient), F.array(typed), without_misfits)
+    return F.coalesce(fitting, F.get(mended, 0))
 
 
 def _is_bare_date(text: Column) -> Column:

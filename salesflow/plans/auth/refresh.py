@@ -60,8 +60,10 @@ def answer_requests(requests: DataFrame, tokens: DataFrame) -> DataFrame:
     )
     renewal = F.when(F.col("outcome") == "refreshed", F.col("offer"))
     handed_out = F.when(F.col("outcome") == "served", F.col("token")).otherwise(renewal)
+    # There are about as many seconds as requests, so they must never be broadcast.
+    seconds = _tokens_by_second(offers, tokens).hint("merge")
     return (
-        offers.join(_tokens_by_second(offers, tokens), ["seller_id", "tick"], "left")
+        offers.join(seconds, ["seller_id", "tick"], "left")
         .withColumn("token", F.when(was_renewed, F.col("lease")).otherwise(F.col("held")))
         .withColumn("outcome", outcome)
         .select(*requests.columns, "outcome", handed_out.alias("handed_out"))

@@ -20,7 +20,7 @@ _RECORD_ID = JsonObject(source="raw_json", name="record", numbers=("id",))
 def raw_records(pages: DataFrame) -> DataFrame:
     """One row per record, valid or not, with its JSON and its place in the whole search result."""
     totalled = with_answer(pages).withColumn("total", F.coalesce(page_total(), F.lit(0)))
-    return _RECORD_ID.parse(explode_records(totalled), checked=True).select(
+    return _RECORD_ID.parse(explode_records(totalled)).select(
         "page_id",
         "pos",
         "run_id",

@@ -49,11 +49,7 @@ def explode_lines(orders: DataFrame) -> DataFrame:
     elements = explode_json_list(
         orders, "raw_json", "order_items", "line_pos", keep_empty=True, drafts=drafts
     )
-    return (
-        LINE.parse(elements, checked=True)
-        .transform(with_computed_once, **_key_columns())
-        .withColumns(_other_columns())
-    )
+    return with_computed_once(LINE.parse(elements), **_key_columns()).withColumns(_other_columns())
 
 
 @built_once

@@ -56,7 +56,11 @@ def explode_records(pages: DataFrame) -> DataFrame:
 
 def with_order_fields(records: DataFrame) -> DataFrame:
     """Add the typed fields of a parsed ``ORDER``, ``lacks_items`` and any ``reason`` to skip it."""
-    return with_computed_once(records, **_id_columns()).withColumns(_other_columns())
+    return (
+        with_computed_once(records, **_id_columns())
+        .transform(with_computed_once, reason=_reason())
+        .withColumns(_other_columns())
+    )
 
 
 @built_once
@@ -65,7 +69,7 @@ def _id_columns() -> dict[str, Column]:
 
 
 @built_once
-def _other_columns() -> dict[str, Column]:
+def _reason() -> Column:
     reason = (
         F.when(F.isnull(ORDER.name), "not_object")
         .when(ORDER.is_null("id"), "missing_id")
@@ -73,6 +77,11 @@ def _other_columns() -> dict[str, Column]:
     )
     for name in ("pack_id", "buyer_id", "shipping_id"):
         reason = reason.when(is_lost(ORDER.value(*ID_MEMBERS[name]), name), f"bad_{name}")
+    return reason
+
+
+@built_once
+def _other_columns() -> dict[str, Column]:
     has_elements = F.array_size("record.order_items") > 0
     lacks_items = F.when(has_elements, False).otherwise(is_empty(ORDER.look_up("order_items")))
     return {
@@ -80,7 +89,6 @@ def _other_columns() -> dict[str, Column]:
         **{name: ORDER.amount(name) for name in AMOUNT_FIELDS},
         **{name: ORDER.time(name) for name in TIME_FIELDS},
         "lacks_items": lacks_items,
-        "reason": reason,
     }
 
 
@@ -89,7 +97,7 @@ def parse_records(pages: DataFrame) -> DataFrame:
 
     ``item_drafts`` spares ``explode_lines`` a second parse of most records.
     """
-    records = _as_loaded(ORDER.parse(explode_records(pages), checked=True))
+    records = _as_loaded(ORDER.parse(explode_records(pages)))
     return records.withColumn("item_drafts", F.when(F.col("is_plain"), F.col("record.order_items")))
 
 

@@ -18,12 +18,14 @@ REQUIRED_SETTINGS = {
     # A hot join key is split over tasks even where that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
-# These change no result, and can only be chosen before a session starts.
+# These change no result, so they are only given to sessions that the library starts itself.
 START_UP_SETTINGS = {
     # Noting the Python line behind every column triples the time that building a plan takes.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A load has more generated classes than the default holds, and each batch needs them again.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # A row of a log holds a whole page or file, so the default of 4096 rows takes too much memory.
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
     # The jobs handle tokens, so they serve no web page. The event log has the same figures.
     "spark.ui.enabled": "false",
 }

@@ -21,7 +21,7 @@ from salesflow.sources.store import Append, Changes, Store
 
 @dataclass(frozen=True)
 class Ledger:
-    """A table in a store that may hold several versions of each key."""
+    """A table in a store whose parts each hold at most one version of a key."""
 
     table: str
     key: Sequence[str]
@@ -29,7 +29,7 @@ class Ledger:
     max_parts: int = 32
 
     def seed(self, store: Store, rows: DataFrame) -> Changes:
-        """The change that starts the table from given rows; none if the store has it already."""
+        """The change that starts the table from one row per key, unless the store has it."""
         return {} if self.table in store.tables else {self.table: rows}
 
     def add(self, store: Store, versions: DataFrame) -> Changes:
@@ -51,7 +51,7 @@ class Ledger:
         """The table as it stands, one row per key. Naming columns spares reading the others."""
         versions = store.read(self.table)
         columns = columns or [name for name in versions.columns if name not in STAMPS]
-        if len(store.parts(self.table)) == 1 and STAMPS[0] not in versions.columns:
+        if len(store.parts(self.table)) == 1:
             return versions.select(*columns)
         needed = [name for name in versions.columns if name in (*self.key, *columns, *STAMPS)]
         return self.fold(versions.select(*needed)).select(*columns)

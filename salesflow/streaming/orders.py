@@ -13,7 +13,7 @@ from salesflow.functions.times import day_of
 from salesflow.operators.groups import rows_matching, union_all
 from salesflow.operators.upsert import STAMPS, fold, stamped
 from salesflow.plans.orders.lines import LINE_COLUMNS, LINE_PLACE, rejected_lines
-from salesflow.plans.orders.load import item_versions, order_versions, stored_item_versions
+from salesflow.plans.orders.load import current_items, item_versions, order_versions
 from salesflow.plans.orders.records import (
     ORDER_COLUMNS,
     RECORD_ORDER,
@@ -78,7 +78,7 @@ def follow_items(
             **REJECTED_LINES.set(store, rejected_lines(lines, "detail_id")),
         }
 
-    store.publish(ITEMS.seed(store, stored_item_versions(items)))
+    store.publish(ITEMS.seed(store, current_items(items)))
     return commit_each_batch(pages, store, "items", changes_of)
 
 

@@ -14,6 +14,9 @@ def spark(tmp_path_factory):
     session = (
         session_builder("tests")
         .master("local[*]")
+        .config("spark.driver.memory", "2g")
+        # One session runs every job, which takes more compiled code than the JVM holds by default.
+        .config("spark.driver.extraJavaOptions", "-XX:ReservedCodeCacheSize=512m")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.checkpoint.dir", str(folder / "shared"))

@@ -39,6 +39,17 @@ def test_any_view_can_be_browsed(spark, empty_dir):
     assert values(table_page_export(spark, empty_dir, **request, sort_by="-a.b"), "`a.b`") == [4, 5, 6]
 
 
+def test_a_table_of_another_database_can_be_browsed(spark, empty_dir, tmp_path):
+    # Derby comes with Spark and runs inside its process.
+    spark.sql(f"SELECT reflect('java.lang.System', 'setProperty', 'derby.system.home', '{tmp_path}')").first()
+    place = {"url": "jdbc:derby:memory:shop;create=true", "dbtable": "posts"}
+    spark.range(10).write.format("jdbc").options(**place).save()
+    catalog.ensure_schema(spark, "staging")
+    spark.catalog.createTable("staging.posts", source="jdbc", **place)
+    page = table_page_export(spark, empty_dir, schema="staging", table="posts", page=2, page_size=4)
+    assert values(page, "id") == [4, 5, 6, 7]
+
+
 @pytest.mark.parametrize(
     "asked",
     [{"schema": "default"}, {"schema": "CORE"}, {"page": 0}, {"page_size": 0}, {"page_size": 5001}]

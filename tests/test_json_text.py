@@ -63,6 +63,20 @@ def test_long_numbers_reach_lines_with_all_their_digits(spark):
     assert values(explode_lines(parse_records(pages)), "unit_price", "raw_json") == [(1, line)]
 
 
+def test_the_last_of_a_repeated_member_counts_whatever_its_type(spark):
+    line = '{"item":{"id":"A"},"item":3,"item_id":"B"}'
+    orders = [
+        f'{{"id":9,"id":1,"buyer":{{"id":5}},"buyer":"x","order_items":7,"order_items":[{line}]}}',
+        f'{{"id":2,"buyer":0,"buyer":{{"id":6}},"order_items":[{line}],"order_items":""}}',
+    ]
+    body = f'{{"results":"soon","results":[{",".join(orders)}]}}'
+    pages = spark.createDataFrame([page(1, body=body)], SCHEMAS["order_pages"])
+    for records in (parse_records(pages), parse_fields(pages)):
+        assert values(records, "order_id", "buyer_id", "lacks_items") == [(1, None, False), (2, 6, True)]
+    lines = explode_lines(parse_records(pages))
+    assert values(lines, "order_id", "item_id", "reason") == [(1, "B", None), (2, None, "no_items")]
+
+
 @pytest.mark.parametrize("folder", ["large_sample_dir", "odd_dir"])
 def test_records_read_in_one_pass_equal_those_read_from_their_text(spark, request, folder):
     pages = read_for_parsing(spark, request.getfixturevalue(folder), "order_pages")

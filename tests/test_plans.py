@@ -15,8 +15,9 @@ from tests.support import values
 JOBS = all_jobs()
 # The JVM interprets methods above this many bytes instead of compiling them.
 LARGEST_COMPILED_METHOD = 8000
-# How a plan shows the parse that cuts a page into its records.
-PAGE_SPLIT = "StructField(results,ArrayType(StringType"
+# How a plan shows the parse that cuts a page into its records, and the one for pages that it fails on.
+PAGE_SPLIT = "StructType(StructField(results,ArrayType(StringType"
+SECOND_TRY = "THEN from_json(StructField(results,ArrayType(StringType"
 
 
 @pytest.fixture(autouse=True)
@@ -43,7 +44,8 @@ def explain(capsys):
 def test_pages_are_parsed_once_by_compiled_code(spark, sample_dir, explain, name):
     result = JOBS[name](spark, sample_dir)
     plan = explain(result)
-    assert plan.count(PAGE_SPLIT) == 1 and "Python" not in plan and "Arrow" not in plan
+    assert (plan.count(PAGE_SPLIT), plan.count(SECOND_TRY)) == (1, 1)
+    assert "Python" not in plan and "Arrow" not in plan
     sizes = re.findall(r"maxMethodCodeSize:(\d+)", explain(result, "codegen"))
     assert max(map(int, sizes)) <= LARGEST_COMPILED_METHOD
 
