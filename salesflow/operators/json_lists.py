@@ -54,13 +54,8 @@ def explode_json_objects(
     Only the others are split into texts, so only their rows have the element's source.
     """
     kept = [name for name in rows.columns if name != source]
-    at_once = payload.parse_exactly(source, f"struct<{member}: array<{element.schema}>>")[member]
-    is_clear = ~F.exists("_objects", lambda members: element.needs_source(members))
-    rows = (
-        rows.withColumn("_objects", at_once)
-        .withColumn("_objects", F.when(is_clear, F.col("_objects")))
-        .withColumn(source, F.when(F.isnull("_objects"), F.col(source)))
-    )
+    rows = rows.withColumn("_objects", _parsed_at_once(source, member, element))
+    rows = rows.withColumn(source, F.when(F.isnull("_objects"), F.col(source)))
     for columns in _splitting_steps(source, member, False, None):
         rows = rows.withColumns(columns)
     either = F.arrays_zip(
@@ -74,6 +69,17 @@ def explode_json_objects(
     return with_computed_once(entries, **{element.name: members}).drop("parsed")
 
 
+@built_once
+def _parsed_at_once(source: str, member: str, element: JsonObject) -> Column:
+    """The list's parsed elements; null if one doesn't fit or cannot be read without its text."""
+
+    def if_clear(objects: Column) -> Column:
+        return F.when(~F.exists(objects, element.needs_source), objects)
+
+    parsed = payload.parse_exactly(source, f"struct<{member}: array<{element.schema}>>")[member]
+    return F.get(F.transform(F.array(parsed), if_clear), 0)
+
+
 @built_once
 def _splitting_steps(
     source: str, member: str, keep_empty: bool, drafts: str | None

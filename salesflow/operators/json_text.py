@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import reduce
 
@@ -33,9 +33,9 @@ class JsonObject:
 
     source: str
     name: str
-    texts: Sequence[str] = ()
-    numbers: Sequence[str] = ()
-    lists: Sequence[str] = ()
+    texts: tuple[str, ...] = ()
+    numbers: tuple[str, ...] = ()
+    lists: tuple[str, ...] = ()
 
     @property
     def schema(self) -> str:

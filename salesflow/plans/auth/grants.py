@@ -29,7 +29,7 @@ def token_columns(grant: JsonObject) -> dict[str, Column]:
 
 def with_grant(rows: DataFrame, body: str, granted_at: str) -> DataFrame:
     """Replace column ``body`` by its grant's token columns, ``expires_at`` and ``is_spent``."""
-    grant = JsonObject(body, "granted", (*TOKEN_FIELDS, "error", "message"), ["expires_in"])
+    grant = JsonObject(body, "granted", (*TOKEN_FIELDS, "error", "message"), ("expires_in",))
     stated = grant.integer("expires_in")
     lifetime = F.when(stated > 0, stated).otherwise(DEFAULT_LIFETIME_SECONDS)
     is_spent = F.lit(SPENT_GRANT_ERROR).isin(grant.text("error"), grant.text("message"))

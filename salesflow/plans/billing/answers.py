@@ -28,7 +28,7 @@ def step_answers(responses: DataFrame, *steps: str) -> DataFrame:
 
 def with_first_member(rows: DataFrame, name: str, body: str, members: Sequence[str]) -> DataFrame:
     """Add a column with the text of the first of a body's members that is not empty."""
-    answer = JsonObject(source=body, name=name, texts=members)
+    answer = JsonObject(source=body, name=name, texts=tuple(members))
     return answer.parse(rows).withColumn(name, answer.text(*members))
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesflow.functions import payload
+from salesflow.functions.columns import built_once
 from salesflow.functions.responses import is_blocked
 from salesflow.operators.nested import with_computed_once
 from salesflow.sources.folders import materialize
@@ -21,6 +22,7 @@ PAGE_ORDER = ("fetched_at", "page_id")
 _ANSWER_SCHEMA = "struct<results: array<struct<>>, paging: struct<total: variant>>"
 
 
+@built_once
 def answered_body() -> Column:
     """A page's body if its status is 200."""
     return F.when(F.col("http_status") == 200, F.col("body"))
