@@ -102,7 +102,7 @@ def parse_records(pages: DataFrame) -> DataFrame:
 
 
 def parse_fields(pages: DataFrame, keep_empty: bool = False) -> DataFrame:
-    """The same rows without the records' text and items, which is much faster.
+    """The same rows without the records' text and items, which spares most pages a split.
 
     ``keep_empty`` gives a page without records one row whose ``pos`` is null.
     """
