@@ -1,26 +1,18 @@
 """Connected components, over chains of any length.
 
 The graph is shrunk by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020): in each pass
-every node joins the neighbour with the least hash. Only joins and aggregations are needed, edges
-never multiply, and the number of passes grows with the logarithm of the graph. Once the edges left
-are few enough for one task, union-find saves the remaining passes.
+every node joins the neighbour with the least hash, until no edge is left. Only joins and
+aggregations are needed, edges never multiply, and the number of passes grows with the logarithm of
+the graph.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesflow.operators.groups import with_group_values
-from salesflow.session import ship_with_tasks
-from salesflow.sources.folders import materialize, scratch
-
-ship_with_tasks(__name__)
-
-EDGES_PER_TASK = 100_000
+from salesflow.sources.folders import Keep, materialize, scratch
 
 
 def group_by_links(rows: DataFrame, node: str, *link: str) -> DataFrame:
@@ -32,7 +24,7 @@ def group_by_links(rows: DataFrame, node: str, *link: str) -> DataFrame:
     return connected_components(ties.select("least", node).toDF("a", "b"))
 
 
-def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+def connected_components(edges: DataFrame, keep_result: Keep = materialize) -> DataFrame:
     """For edges ``(a, b)`` between different nodes, each ``node`` with its ``component``.
 
     A component is named after one of its nodes.
@@ -40,7 +32,7 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     with scratch(edges.sparkSession) as keep:
         edges = keep(_simplified(edges))
         passes = []
-        while edges.count() > edges_per_task:
+        while not edges.isEmpty():
             leaders = keep(_leaders(edges, seed=len(passes)))
             passes.append(leaders)
             for end in ("a", "b"):
@@ -48,12 +40,12 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
                 edges = renamed.drop(end).withColumnRenamed("leader", end)
             edges = keep(_simplified(edges))
 
-        labels = edges.coalesce(1).mapInArrow(_union_find, edges.toDF("node", "component").schema)
+        labels = (passes.pop() if passes else edges).toDF("node", "component")
         for leaders in reversed(passes):
             labels = leaders.join(labels.toDF("leader", "component"), "leader", "left").select(
                 "node", F.coalesce("component", "leader").alias("component")
             )
-        return materialize(labels)
+        return keep_result(labels)
 
 
 def _simplified(edges: DataFrame) -> DataFrame:
@@ -74,22 +66,3 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
         .groupBy("node")
         .agg(F.min("best")["node"].alias("leader"))
     )
-
-
-def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parents = {}
-
-    def root(node):
-        while (parent := parents.setdefault(node, node)) != node:
-            parents[node] = node = parents[parent]
-        return node
-
-    for batch in batches:
-        node_type = batch["a"].type
-        for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
-            low, high = sorted((root(a), root(b)))
-            parents[high] = low
-    if parents:
-        nodes, roots = list(parents), [root(node) for node in parents]
-        columns = [pa.array(nodes, node_type), pa.array(roots, node_type)]
-        yield pa.record_batch(columns, names=["node", "component"])

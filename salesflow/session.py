@@ -17,6 +17,8 @@ REQUIRED_SETTINGS = {
     "spark.sql.json.enablePartialResults": "true",
     # A hot join key is split over tasks even where that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A row may hold a whole file or text, so the batches that go to Python are bounded by size.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
 # These change no result, so they are only given to sessions that the library starts itself.
 START_UP_SETTINGS = {

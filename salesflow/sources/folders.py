@@ -9,10 +9,12 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesflow.session import shared_folder
+from salesflow.session import configured, shared_folder
 
 Keep = Callable[[DataFrame], DataFrame]
 
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 class Folder:
     """A folder, reached through Hadoop with the session's own settings and credentials."""
@@ -113,10 +115,12 @@ def materialize(rows: DataFrame, folder: Folder | None = None) -> DataFrame:
     """Write rows to the shared folder and read them from there.
 
     This cuts the lineage in a way that outlives executors, and tells Spark the rows' true size.
+    The shuffle files behind the rows are freed at once, as nothing can need them again.
     """
     spark = rows.sparkSession
     path = (folder or Folder(spark, shared_folder(spark))).fresh("step").path
-    rows.write.parquet(path)
+    with configured(spark, _FREE_SHUFFLE_FILES):
+        rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
