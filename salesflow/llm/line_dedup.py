@@ -2,8 +2,9 @@
 
 A line is the set of its words, ordered from rare to common. The join follows the prefix, length and
 positional filters of Xiao, Wang, Lin and Yu (WWW 2008), with one change. Even rare words are shared by
-more and more lines as a corpus grows, so prefixes are matched on pairs of neighbouring words instead.
-A word that only one of two sets has spoils at most two such pairs, so similar sets share an early one.
+more and more lines as a corpus grows, so prefixes are matched on *signatures*: pairs of words that are
+neighbours in that order. A word that only one of two sets has spoils at most two signatures, so
+similar sets share two early ones.
 """
 
 from __future__ import annotations
@@ -13,24 +14,26 @@ from pyspark.sql import functions as F
 
 from salesflow.llm.columns import (
     BARE_WORD,
+    BETWEEN_BARE_WORDS,
     bind,
     document_key,
     lines_of,
     look_up,
     only_lines,
     places_where,
-    words_of,
 )
 from salesflow.operators.groups import union_all
 from salesflow.session import prepare
 from salesflow.sources.folders import Keep, materialize, scratch
 
-# How many lines stand in for all that share a signature, in each pass of the search; None is all.
+# The lines of a signature are paired directly up to this number. More of them are a crowd.
+_FEW_LINES = 8
+# How many lines stand in for a crowd, in each pass over it; None is all of them.
 _STAND_INS = (1, 16, None)
-_LEVELS = 128
+_TOP_LEVEL = 127
 
 
-def dedupe_lines(docs: DataFrame, min_percent: int = 90, table_bits: int = 20) -> DataFrame:
+def dedupe_lines(docs: DataFrame, min_percent: int = 90, table_bits: int = 16) -> DataFrame:
     """Take from each ``text`` the lines that match an earlier one, and add those ``removed_lines``.
 
     Lines match if the Jaccard similarity of their sets of words is at least ``min_percent``, which must
@@ -39,17 +42,15 @@ def dedupe_lines(docs: DataFrame, min_percent: int = 90, table_bits: int = 20) -
     number; the earlier line counts even if it is removed itself. Different texts of one id are ordered
     by a hash, and a row that is repeated is one document. A null text stays null.
 
-    Words are counted in a table of ``2 ** table_bits`` bytes, whose size affects only the speed.
+    Words are compared by 64-bit hashes, and counted in ``2 ** table_bits`` slots, which affects only speed.
     """
     if not 70 <= min_percent <= 100:
         raise ValueError("min_percent must be from 70 to 100")
     texts = docs.select(document_key("text").alias("key"), "text")
     with scratch(prepare(docs.sparkSession)) as keep:
-        firsts = keep(_first_of_each_set(texts, _rarity_table(texts, table_bits), min_percent))
-        postings = keep(_shared_signatures(firsts))
-        matched = _matched(postings, keep(_lines_at(texts, postings)), min_percent, keep)
+        firsts = keep(_first_of_each_set(texts, _frequency_levels(texts, table_bits), min_percent))
         staying = materialize(
-            firsts.join(matched, "line_id", "anti")
+            firsts.join(_matched(texts, firsts, min_percent, keep), "line_id", "anti")
             .groupBy("place.key")
             .agg(F.collect_list("place.number").alias("numbers"))
         )
@@ -72,46 +73,42 @@ def has_word(text: Column) -> Column:
     return text.rlike(f"[A-Z]|{BARE_WORD}")
 
 
-def _words(text: Column | str) -> Column:
-    return words_of(F.lower(text), BARE_WORD)
+def _pieces(text: str) -> Column:
+    """The words, and an empty piece where the text begins or ends between words."""
+    return F.split(F.lower(text), BETWEEN_BARE_WORDS)
 
 
-def _rarity_table(texts: DataFrame, bits: int) -> bytes:
+def _word_set(text: str) -> Column:
+    hashes = F.transform(_pieces(text), lambda word: F.xxhash64(word))
+    return F.array_except(hashes, F.array(F.xxhash64(F.lit(""))))
+
+
+def _frequency_levels(texts: DataFrame, bits: int) -> list[int]:
     """The logarithm of how often the words of each hash slot occur in all texts."""
-    level = F.least(F.floor(3 * F.log2("count")), F.lit(_LEVELS - 1))
-    parts = (
-        texts.select(F.explode(_words("text")).alias("word"))
-        .groupBy(F.pmod(F.xxhash64("word"), F.lit(1 << bits)).alias("slot"))
-        .count()
-        .groupBy(F.shiftright("slot", 10))
-        .agg(F.collect_list(F.col("slot") * _LEVELS + level).alias("entries"))
-    )
-    table = bytearray(1 << bits)
-    for part in parts.collect():
-        for entry in part.entries:
-            table[entry // _LEVELS] = entry % _LEVELS
-    return bytes(table)
+    slots = texts.select(F.explode(_pieces("text")).alias("word"))
+    counts = slots.groupBy(F.xxhash64("word").bitwiseAND((1 << bits) - 1).alias("slot")).count()
+    levels = dict(counts.select("slot", F.least(F.floor(3 * F.log2("count")), F.lit(_TOP_LEVEL))).collect())
+    return [levels.get(slot, 0) for slot in range(1 << bits)]
 
 
-def _first_of_each_set(texts: DataFrame, rarity: bytes, percent: int) -> DataFrame:
+def _first_of_each_set(texts: DataFrame, levels: list[int], percent: int) -> DataFrame:
     """The earliest line of each set of words: its ``place``, ``size`` and prefix of ``signatures``."""
+    table = F.split(F.lit(",".join(map(str, levels))), ",").cast("array<long>")
 
     def ranked(word_hash: Column) -> Column:
-        slot = word_hash.bitwiseAND(len(rarity) - 1).cast("int")
-        level = F.ascii(F.substring(F.lit(rarity), slot + 1, 1).cast("string")).cast("long")
+        level = F.get(table, word_hash.bitwiseAND(len(levels) - 1).cast("int"))
         return F.shiftleft(level, 56).bitwiseOR(F.shiftrightunsigned(word_hash, 8))
 
-    hashes = F.array_distinct(F.transform(_words("line"), lambda word: F.xxhash64(word)))
-    tokens, size = F.col("tokens"), F.size("tokens")
+    tokens, size, place = F.col("tokens"), F.size("words"), F.struct("key", "number")
     spoiled = F.floor(size.cast("long") * 2 * (100 - percent) / 100)
-    prefix = F.slice(tokens, 1, spoiled.cast("int") + 1)
+    prefix = F.slice(tokens, 1, spoiled.cast("int") + 2)
     signatures = F.transform(prefix, lambda token, at: F.xxhash64(token, F.get(tokens, at + 1)))
-    place = F.struct("key", "number")
     line = F.struct(place.alias("place"), size.alias("size"), signatures.alias("signatures"))
     return (
         texts.select("key", F.posexplode(lines_of("text")).alias("number", "line"))
         .where(has_word(F.col("line")))
-        .withColumn("tokens", F.sort_array(F.transform(hashes, ranked)))
+        .withColumn("words", _word_set("line"))
+        .withColumn("tokens", F.sort_array(F.transform("words", ranked)))
         .select(F.xxhash64(tokens).alias("high"), F.xxhash64(size, tokens).alias("low"), line.alias("line"))
         .groupBy("high", "low")
         .agg(F.min("line").alias("first"))
@@ -119,71 +116,88 @@ def _first_of_each_set(texts: DataFrame, rarity: bytes, percent: int) -> DataFra
     )
 
 
-def _shared_signatures(firsts: DataFrame) -> DataFrame:
-    """Each ``signature`` of several sets, with each such ``line`` and where it stands in its prefix."""
-    postings = firsts.select("line_id", F.posexplode("signatures").alias("at", "signature"))
-    shared = postings.groupBy("signature").count().where("count > 1")
+def _matched(texts: DataFrame, firsts: DataFrame, percent: int, keep: Keep) -> DataFrame:
+    """The ``line_id`` of each set that is similar to an earlier one."""
+    postings = firsts.select("line_id", "size", F.posexplode("signatures").alias("at", "signature"))
+    counts = postings.groupBy("signature").count().where("count > 1")
+    shared = keep(postings.join(counts.hint("shuffle_hash"), "signature"))
+    pairs = keep(_likely_pairs(shared.where(F.col("count") <= _FEW_LINES), percent))
+    crowds = shared.where(F.col("count") > _FEW_LINES)
+
+    wanted = crowds.select("line_id").union(pairs.select(F.explode(F.array("line_id", "other_id"))))
+    sets = keep(_word_sets(texts, firsts.join(wanted.distinct(), "line_id", "semi")))
+    crowd_sets = keep(sets.join(crowds.select("line_id").distinct(), "line_id", "semi"))
+    return union_all(keep(_later_of_similar(pairs, sets, percent)), *_settle(crowds, crowd_sets, percent, keep))
+
+
+def _likely_pairs(postings: DataFrame, percent: int) -> DataFrame:
+    """The pairs of sets that share two signatures in places that allow a match."""
+    lines = postings.select("signature", F.struct("line_id", "size", "at").alias("line"))
+    line, other = F.col("line"), F.col("other")
     return (
-        postings.join(shared, "signature", "semi")
-        .join(firsts.drop("signatures"), "line_id")
-        .select("signature", F.struct("place", "line_id", "size", "at").alias("line"))
+        lines.join(lines.toDF("signature", "other"), "signature")
+        .where((other["line_id"] < line["line_id"]) & _may_match(line, other, percent))
+        .groupBy("line.line_id", other["line_id"].alias("other_id"))
+        .count()
+        .where("count >= 2")
     )
 
 
-def _lines_at(texts: DataFrame, postings: DataFrame) -> DataFrame:
-    """The ``line_id`` and ``text`` of the lines that have postings."""
-    wanted = postings.groupBy("line.place.key").agg(
-        F.collect_set(F.struct("line.line_id", "line.place.number")).alias("wanted")
-    )
+def _word_sets(texts: DataFrame, lines: DataFrame) -> DataFrame:
+    """The ``line_id``, ``place`` and ``words`` of some lines, read from their texts again."""
+    wanted = lines.groupBy("place.key").agg(F.collect_list(F.struct("line_id", "place")).alias("wanted"))
 
-    def pick(lines: Column) -> Column:
-        return F.transform("wanted", lambda line: F.struct(line["line_id"], lines[line["number"]]))
+    def pick(all_lines: Column) -> Column:
+        return F.transform("wanted", lambda line: line.withField("line", all_lines[line["place"]["number"]]))
 
-    found = texts.join(wanted, "key").dropDuplicates(["key"])
-    return found.select(F.inline(bind(lines_of("text"), pick))).toDF("line_id", "text")
+    found = texts.join(wanted, "key").select(F.inline(bind(lines_of("text"), pick)))
+    return found.dropDuplicates(["line_id"]).select("line_id", "place", _word_set("line").alias("words"))
 
 
-def _matched(postings: DataFrame, lines: DataFrame, percent: int, keep: Keep) -> DataFrame:
-    """The ``line_id`` of each set that is similar to an earlier one.
+def _settle(crowds: DataFrame, sets: DataFrame, percent: int, keep: Keep) -> list[DataFrame]:
+    """The sets that are similar to an earlier one in a crowd of theirs.
 
-    One match settles a line. So lines first meet only the earliest few of each signature, which
-    settles a large group of near copies without pairing them up, and only the rest meet all.
+    One match settles a line. So lines first meet only the earliest few of each crowd, which settles
+    a large group of near copies without pairing them up, and only the rest are held against all.
     """
-    line, earlier = F.col("line"), F.col("earlier")
+    entry = F.struct("place", "line_id", "size", "at")
+    postings = keep(crowds.join(sets, "line_id").select("signature", entry.alias("line")))
+    line, other = F.col("line"), F.col("other")
+    hopeful = _may_match(line, other, percent)
+
     undecided, matched = postings, []
     for stand_ins in _STAND_INS:
-        partners = postings.select("signature", line.alias("earlier"))
+        partners = postings.toDF("signature", "other")
         if stand_ins:
-            lot = F.pmod(F.hash(earlier["place"]), F.lit(stand_ins))
-            partners = partners.groupBy("signature", lot).agg(F.min(earlier).alias("earlier"))
-        pairs = (
-            undecided.join(partners, "signature")
-            .where((earlier["place"] < line["place"]) & _may_match(line, earlier, percent))
-            .select("line.line_id", earlier["line_id"].alias("earlier_id"))
-            .distinct()
-        )
-        matched.append(keep(_verified(pairs, lines, percent)))
+            lot = F.pmod(F.hash(other["place"]), F.lit(stand_ins))
+            partners = partners.groupBy("signature", lot).agg(F.min(other).alias("other"))
+        pairs = undecided.join(partners, "signature").where((other["place"] < line["place"]) & hopeful)
+        pairs = pairs.select("line.line_id", other["line_id"].alias("other_id")).distinct()
+        matched.append(keep(_later_of_similar(pairs, sets, percent)))
         undecided = undecided.join(matched[-1], line["line_id"] == F.col("line_id"), "anti")
-    return union_all(*matched)
+    return matched
 
 
 def _may_match(one: Column, other: Column, percent: int) -> Column:
-    """The length and positional filters, for sets whose first shared signature this is."""
+    """The length and positional filters, for sets whose first or second shared signature this is."""
     sizes, places = (one["size"], other["size"]), (one["at"], other["at"])
-    # Each earlier word of both sets is followed by one that only one set has, or a pair would be shared.
-    before = F.least(*places, F.floor(sum(places) / 3))
+    # All earlier words of both sets, bar one, are followed by a word that only one set has.
+    before = F.least(*places, F.floor((sum(places) + 1) / 3))
     after = F.least(*(size - place for size, place in zip(sizes, places)))
     return _similar(F.least(*sizes), *sizes, percent) & _similar(before + after, *sizes, percent)
 
 
-def _verified(pairs: DataFrame, lines: DataFrame, percent: int) -> DataFrame:
-    def similar(sets: Column) -> Column:
-        overlap = F.size(F.array_intersect(sets[0], sets[1]))
-        return _similar(overlap, F.size(sets[0]), F.size(sets[1]), percent)
-
-    sets = F.array(F.array_distinct(_words("text")), F.array_distinct(_words("earlier_text")))
-    texts = pairs.join(lines.toDF("earlier_id", "earlier_text"), "earlier_id").join(lines, "line_id")
-    return texts.where(bind(sets, similar)).select("line_id").distinct()
+def _later_of_similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Verify pairs, and give the ``line_id`` of the later set of each that is similar."""
+    overlap = F.size(F.array_intersect("words", "other_words"))
+    later = F.when(F.col("place") > F.col("other_place"), F.col("line_id")).otherwise(F.col("other_id"))
+    return (
+        pairs.join(sets.toDF("other_id", "other_place", "other_words"), "other_id")
+        .join(sets, "line_id")
+        .where(_similar(overlap, F.size("words"), F.size("other_words"), percent))
+        .select(later.alias("line_id"))
+        .distinct()
+    )
 
 
 def _similar(overlap: Column, size: Column, other_size: Column, percent: int) -> Column:
