@@ -30,6 +30,7 @@ from salesflow.sources.folders import Keep, materialize, scratch
 _FEW_LINES = 8
 # How many lines stand in for a crowd, in each pass over it; None is all of them.
 _STAND_INS = (1, 16, None)
+_SKETCH_LONGS = 8
 _TOP_LEVEL = 127
 
 
@@ -160,10 +161,13 @@ def _settle(crowds: DataFrame, sets: DataFrame, percent: int, keep: Keep) -> lis
     One match settles a line. So lines first meet only the earliest few of each crowd, which settles
     a large group of near copies without pairing them up, and only the rest are held against all.
     """
-    entry = F.struct("place", "line_id", "size", "at")
-    postings = keep(crowds.join(sets, "line_id").select("signature", entry.alias("line")))
+    entry = F.struct("place", "line_id", "size", "at", "sketch")
+    sketched = sets.select("line_id", "place", _sketch("words").alias("sketch"))
+    postings = keep(crowds.join(sketched, "line_id").select("signature", entry.alias("line")))
     line, other = F.col("line"), F.col("other")
-    hopeful = _may_match(line, other, percent)
+    differing = sum(F.bit_count(line["sketch"][n].bitwiseXOR(other["sketch"][n])) for n in range(_SKETCH_LONGS))
+    most_shared = F.shiftright(line["size"] + other["size"] - differing, 1)
+    hopeful = _may_match(line, other, percent) & _similar(most_shared, line["size"], other["size"], percent)
 
     undecided, matched = postings, []
     for stand_ins in _STAND_INS:
@@ -178,6 +182,19 @@ def _settle(crowds: DataFrame, sets: DataFrame, percent: int, keep: Keep) -> lis
     return matched
 
 
+def _sketch(words: str) -> Column:
+    """Bits of which each word flips one. Two sets differ in at least as many words as their sketches in bits."""
+
+    def flip(number: Column, bits: Column, word: Column) -> Column:
+        is_here = (F.shiftrightunsigned(word, 6) % _SKETCH_LONGS == number).cast("long")
+        return bits.bitwiseXOR(F.call_function("shiftleft", is_here, word.bitwiseAND(63).cast("int")))
+
+    return F.transform(
+        F.sequence(F.lit(0), F.lit(_SKETCH_LONGS - 1)),
+        lambda number: F.aggregate(words, F.lit(0).cast("long"), lambda bits, word: flip(number, bits, word)),
+    )
+
+
 def _may_match(one: Column, other: Column, percent: int) -> Column:
     """The length and positional filters, for sets whose first or second shared signature this is."""
     sizes, places = (one["size"], other["size"]), (one["at"], other["at"])
