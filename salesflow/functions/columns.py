@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import lru_cache
 
 from pyspark.sql import Column
@@ -27,3 +28,13 @@ def quoted(name: str) -> str:
 def holds(condition: Column) -> Column:
     """The condition with null read as false, so that it can be negated."""
     return F.coalesce(condition, F.lit(False))
+
+
+def bind(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with the value computed once, however often the body uses it."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
+def places_where(items: Column, condition: Callable[[Column], Column]) -> Column:
+    """The positions, from 0, of the elements that meet a condition."""
+    return F.array_compact(F.transform(items, lambda item, place: F.when(condition(item), place)))

@@ -10,15 +10,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from salesflow.functions.columns import ColumnOrName, as_column
+from salesflow.functions.columns import ColumnOrName, as_column, bind
+from salesflow.functions.oversized import NUMBER_TAG, TAG, unshielded
 
 # Follows a number's point or "e" if the number has an exponent or more digits than a double keeps.
 LONG_NUMBER_TAIL = r"(?=[\d+-])(?<=\d[.eE])(?:(?<!\.)|(?<=\d{8}.)|\d{8})[\d.eE+-]*+[\s,\]}]"
 
 _NEXT_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++)*+)([\d.eE+-]++)'
-_NUMBER_TAG = "~number-6f1c0b52e9d84a37:"
-# An escaped backslash, or a backslash that isn't part of a surrogate pair's escapes.
-_OTHER_ESCAPE = r"\\\\|\\(?!uD[89AB]..\\uD[C-F]|(?<=\\uD[89AB]..\\)uD[C-F])"
+_SURROGATE_PAIR = r"\\uD[89AB]..\\uD[C-F].."
 
 
 def compact(text: ColumnOrName) -> Column:
@@ -32,21 +31,21 @@ def compact_member(text: ColumnOrName, name: str) -> Column:
     has_long_number = text.rlike(f"[.eE]{LONG_NUMBER_TAIL}")
     protected = F.when(has_long_number, protect_numbers(text)).otherwise(text)
     draft = F.from_json(protected, f"{name} STRING")[name]
-    return F.get(F.transform(F.array(draft), finish_draft), 0)
+    return bind(draft, finish_draft)
 
 
 def protect_numbers(text: ColumnOrName) -> Column:
     """JSON text with its numbers wrapped in tagged strings, which a draft leaves as they are."""
-    return F.regexp_replace(text, _NEXT_NUMBER, f'$1"{_NUMBER_TAG}$2"')
+    return F.regexp_replace(text, _NEXT_NUMBER, f'$1"{NUMBER_TAG}$2"')
 
 
 def finish_draft(draft: Column) -> Column:
-    """Unwrap protected numbers, and decode surrogate pairs by reading the text as a JSON string."""
-    unwrapped = F.regexp_replace(draft, f'"{_NUMBER_TAG}([^"]*)"', "$1")
-    escaped = F.regexp_replace(F.regexp_replace(unwrapped, _OTHER_ESCAPE, "$0$0"), '"', r'\\"')
-    decoded = F.parse_json(F.concat(F.lit('"'), escaped, F.lit('"'))).cast("string")
-    return (
-        F.when(draft.contains(r"\uD"), decoded)
-        .when(draft.contains(_NUMBER_TAG), unwrapped)
-        .otherwise(draft)
-    )
+    """Decode escaped surrogate pairs, and unwrap protected numbers and whatever else was shielded."""
+
+    def decode(token: Column) -> Column:
+        character = F.decode(F.unhex(F.replace(token, F.lit(r"\u"), F.lit(""))), "UTF-16BE")
+        return F.when(token.startswith(r"\uD"), character).otherwise(token)
+
+    tokens = F.regexp_extract_all(draft, F.lit(rf"{_SURROGATE_PAIR}|\\.|[^\\]++"), 0)
+    decoded = F.concat_ws("", F.transform(tokens, decode))
+    return F.when(draft.contains(r"\uD") | draft.contains(TAG), unshielded(decoded)).otherwise(draft)

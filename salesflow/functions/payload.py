@@ -9,14 +9,15 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from salesflow.functions.columns import ColumnOrName, as_column
+from salesflow.functions.columns import ColumnOrName, as_column, bind
+from salesflow.functions.oversized import shielded
 from salesflow.functions.text import to_decimal, to_integer
 
 # The empty values, as Spark prints them.
 EMPTY_JSON = ("null", "false", "0", "0.0", "-0.0", '""', "[]", "{}")
 
 # Spark's parsers stop after the first value. Inside this envelope they notice trailing junk.
-_ENVELOPE = ('{"w":[[{"v":', "}]]}")
+_ENVELOPE = ('{"w":[[[', "]]]}")
 _STRICT_SYNTAX = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -26,23 +27,22 @@ _STRICT_SYNTAX = {
 
 def parse_value(text: ColumnOrName) -> Column:
     """JSON text as a value; null if it is unparsable."""
-    return F.try_variant_get(F.try_parse_json(_enveloped(text)), "$.w[0][0].v", "variant")
+    lists = F.try_variant_get(F.try_parse_json(_enveloped(text)), "$.w", "array<array<array<variant>>>")
+    return bind(lists, _sole)
 
 
 def parse_exactly(text: ColumnOrName, schema: str) -> Column:
     """JSON text in the given schema; null if it is unparsable or any part of it doesn't fit."""
-    outer = f"w ARRAY<ARRAY<STRUCT<v: {schema}>>>, corrupt STRING"
-    attempt = F.from_json(_enveloped(text), outer, _STRICT_SYNTAX)
-    intact = F.filter(F.array(attempt), lambda parsed: F.isnull(parsed["corrupt"]))
-    return F.get(F.get(F.get(intact, 0)["w"], 0), 0)["v"]
+    attempt = F.from_json(_enveloped(text), f"w ARRAY<ARRAY<ARRAY<{schema}>>>, corrupt STRING", _STRICT_SYNTAX)
+    return bind(attempt, lambda parsed: F.when(F.isnull(parsed["corrupt"]), _sole(parsed["w"])))
 
 
-def parse(text: ColumnOrName, schema: str) -> Column:
+def parse(source: str, schema: str) -> Column:
     """The same, but a part that doesn't fit is null and leaves its neighbours alone.
 
-    Only such text takes the way through VARIANT, which is several times slower.
+    Only such text, or one with an oversized value, takes the way through VARIANT, which is much slower.
     """
-    return F.coalesce(parse_exactly(text, schema), cast_value(parse_value(text), schema))
+    return F.coalesce(parse_exactly(source, schema), cast_value(parse_value(shielded(source)), schema))
 
 
 def cast_value(value: ColumnOrName, schema: str) -> Column:
@@ -118,3 +118,11 @@ def is_lost(value: ColumnOrName, converted: ColumnOrName) -> Column:
 
 def _enveloped(text: ColumnOrName) -> Column:
     return F.concat(F.lit(_ENVELOPE[0]), text, F.lit(_ENVELOPE[1]))
+
+
+def _sole(lists: Column) -> Column:
+    """The value in an envelope, or null if the text held more than one."""
+    middle = F.get(lists, 0)
+    inner = F.get(middle, 0)
+    is_sole = (F.size(lists) == 1) & (F.size(middle) == 1) & (F.size(inner) == 1)
+    return F.when(is_sole, F.get(inner, 0))

@@ -36,6 +36,17 @@ def is_blank(text: ColumnOrName) -> Column:
     return F.coalesce(text, F.lit("")).rlike(rf"\A{_WHITE_SPACE}*+\z")
 
 
+def first_not_blank(*texts: ColumnOrName, default: str | None = None, required: str | None = None) -> Column:
+    """The first of the texts that isn't blank, stripped, or else the default.
+
+    Without a default the result is null, or an error that names what was ``required``.
+    """
+    stripped = [F.nullif(strip(text), F.lit("")) for text in texts]
+    if default is None and required:
+        return F.coalesce(*stripped, F.raise_error(f"{required} is blank everywhere and has no default"))
+    return F.coalesce(*stripped, F.lit(default))
+
+
 def setting_code(text: ColumnOrName, default: str) -> Column:
     """A setting, stripped and in upper case. Only null or zero length brings in the default."""
     return F.upper(strip(or_default(text, default)))

@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesflow.functions import payload
-from salesflow.functions.columns import built_once, holds
+from salesflow.functions.columns import bind, built_once, holds
 from salesflow.functions.compact import LONG_NUMBER_TAIL, finish_draft, protect_numbers
+from salesflow.functions.oversized import shielded
 from salesflow.operators.json_text import JsonObject
 from salesflow.operators.nested import explode_list, with_computed_once
 
@@ -27,17 +28,17 @@ def explode_json_list(
 
     ``pos`` is the element's place from 0, and ``raw_json`` the element as compact JSON. With
     ``keep_empty``, a row without elements stays, with a null place and whatever the member held
-    instead as its ``raw_json``.
+    instead as its ``raw_json``; ``is_unparsable`` says that its source was no JSON at all.
 
     ``is_plain`` says that ``from_json`` makes exact drafts of the lists inside the element. Where a
     column of such ``drafts`` is given and not null, the source need not be parsed again.
     """
-    kept = [name for name in rows.columns if name not in (source, drafts, "is_plain")]
+    kept = [name for name in rows.columns if name not in (source, drafts, "is_plain", "is_unparsable")]
     for columns in _splitting_steps(source, member, keep_empty, drafts):
         rows = rows.withColumns(columns)
-    raw_json = F.coalesce("_instead", _json_of("_entry"))
+    raw_json = _json_of("_entry", "_instead")
     entries = explode_list(rows, F.arrays_zip("_drafts", "_others"), pos, "_entry", keep_empty)
-    return entries.select(*kept, pos, raw_json.alias("raw_json"), "is_plain")
+    return entries.select(*kept, pos, raw_json.alias("raw_json"), "is_plain", "is_unparsable")
 
 
 def explode_json_objects(
@@ -85,29 +86,34 @@ def _splitting_steps(
     source: str, member: str, keep_empty: bool, drafts: str | None
 ) -> list[dict[str, Column]]:
     """The columns from which elements are taken; each step uses those of the one before."""
-    text, is_plain = F.col(source), F.col("is_plain")
-    at_hand = F.col(drafts) if drafts else F.lit(None)
-    protected = F.when(is_plain, text).otherwise(protect_numbers(text))
-    exact = payload.member(payload.parse_value(text), member)
-    values, schema = exact.try_cast("array<variant>"), f"struct<{member}: array<string>>"
-    # Valid text with a list can only fail to fit if it had something else under that name before.
-    after_misfit = F.when(F.isnotnull(values), F.from_json(protected, schema))
-    drafted = F.coalesce(payload.parse_exactly(protected, schema), after_misfit)[member]
-
-    # Drafts drop the quotes of strings, so all but objects are printed from their VARIANT.
+    is_plain, at_hand = F.col("is_plain"), F.col(drafts) if drafts else F.lit(None)
+    schema = f"struct<{member}: array<string>>"
+
+    def protected(name: str) -> Column:
+        return F.when(is_plain, F.col(name)).otherwise(protect_numbers(name))
+
+    # Drafts drop the quotes of strings, so a list of anything but objects is read as VARIANT too.
+    # So is text that failed to fit, whether for an oversized value or an earlier member of that name.
+    has_objects_only = is_plain & F.forall("_first_try", lambda draft: holds(draft.startswith("{")))
+    exact = payload.member("_value", member)
+    values = exact.try_cast("array<variant>")
+    second_try = F.when(F.isnotnull(values), F.from_json(protected("_shielded"), schema))[member]
     others = F.transform(values, lambda value: F.when(~payload.is_object(value), F.to_json(value)))
-    has_objects_only = is_plain & F.forall("_drafts", lambda draft: holds(draft.startswith("{")))
     is_kept_empty = F.lit(keep_empty) & ~holds(F.array_size("_drafts") > 0)
     return [
-        {"is_plain": F.isnotnull(at_hand) | ~text.rlike(_NEEDS_CARE)},
-        {"_drafts": F.coalesce(at_hand, drafted)},
+        {"is_plain": F.isnotnull(at_hand) | ~F.col(source).rlike(_NEEDS_CARE)},
+        {"_first_try": F.coalesce(at_hand, payload.parse_exactly(protected(source), schema)[member])},
+        {"_shielded": F.when(F.isnotnull(source) & ~holds(has_objects_only), shielded(source))},
+        {"_value": payload.parse_value("_shielded")},
+        {"_drafts": F.coalesce("_first_try", second_try)},
         {
-            "_others": F.when(has_objects_only, F.array()).otherwise(others),
-            "_instead": F.when(is_kept_empty, F.to_json(exact)),
+            "_others": F.when(F.isnull("_shielded"), F.array()).otherwise(others),
+            "_instead": F.when(is_kept_empty, F.coalesce(F.to_json(exact), F.to_json("_first_try"))),
+            "is_unparsable": F.isnotnull("_shielded") & F.isnull("_value"),
         },
     ]
 
 
 @built_once
-def _json_of(entry: str) -> Column:
-    return F.coalesce(f"{entry}._others", finish_draft(F.col(f"{entry}._drafts")))
+def _json_of(entry: str, *overrides: str) -> Column:
+    return bind(F.coalesce(*overrides, f"{entry}._others", f"{entry}._drafts"), finish_draft)

@@ -4,15 +4,19 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import DataType, StructType
 
 from salesflow.functions import payload
-from salesflow.functions.columns import built_once, holds, quoted
+from salesflow.functions.columns import bind, built_once, holds, quoted
+from salesflow.functions.compact import finish_draft
+from salesflow.functions.oversized import NUMBER_TAG, is_in_pieces, shielded, whole_string
+from salesflow.functions.text import to_decimal
 from salesflow.functions.times import to_time
 from salesflow.operators.nested import with_computed_once
 
@@ -49,14 +53,15 @@ class JsonObject:
 
     def members(self) -> Column:
         """The struct of members, which is null unless the source is a JSON object."""
-        return _parsed(self.source, self.schema)
+        return _parsed(self)
 
     def needs_source(self, members: Column) -> Column:
-        """Whether a struct of members has a text whose meaning depends on its quotes."""
-        return F.exists(
-            F.array(*(_at(members, path) for path in self.texts)),
+        """Whether a struct of members is inexact, or has a text whose meaning depends on its quotes."""
+        depends_on_quotes = F.exists(
+            _all_at(members, self.texts),
             lambda text: holds(text.isin(_EMPTY_UNLESS_QUOTED) | _is_bare_date(text)),
         )
+        return depends_on_quotes | _is_inexact(self, members)
 
     def is_null(self, path: str) -> Column:
         """Whether the member is absent or JSON null."""
@@ -106,24 +111,61 @@ class JsonObject:
 
 
 @built_once
-def _parsed(source: str, schema: str) -> Column:
-    """Only a nested object or list can fail to fit; it is then null, and the rest is kept."""
-    fitting = payload.parse_exactly(source, schema)
-    fields = StructType.fromDDL(schema)
-    nested = [field.name for field in fields if isinstance(field.dataType, StructType | ArrayType)]
-    if not nested:
-        return fitting
-
-    def without_misfits(members: Column, typed: Column) -> Column:
-        # Where a name is repeated, from_json would keep an earlier value that did fit.
-        result = members
-        for name in nested:
-            result = result.withField(name, F.when(F.isnotnull(typed[name]), members[name]))
-        return F.when(F.isnotnull(typed), result)
-
-    lenient, typed = F.from_json(source, schema), payload.parse_value(source).try_cast(schema)
-    mended = F.zip_with(F.array(lenient), F.array(typed), without_misfits)
-    return F.coalesce(fitting, F.get(mended, 0))
+def _parsed(wanted: JsonObject) -> Column:
+    """Nearly all objects are read by one quick parse. The others are read again, with care."""
+    fitting = payload.parse_exactly(wanted.source, wanted.schema)
+    quick = bind(fitting, lambda members: F.when(~_is_inexact(wanted, members), members))
+    as_values = replace(wanted, texts=(), numbers=(*wanted.texts, *wanted.numbers)).schema
+
+    def with_care(text: Column) -> Column:
+        both = F.array(F.from_json(text, wanted.schema)), F.array(payload.parse_value(text).try_cast(as_values))
+        return F.zip_with(*both, lambda members, values: _mended(wanted, members, values))[0]
+
+    return F.coalesce(quick, bind(shielded(wanted.source, exact_numbers=True), with_care))
+
+
+def _is_inexact(wanted: JsonObject, members: Column) -> Column:
+    """Whether a number has passed through a double, or a text may have emoji escaped."""
+    flaws = [F.lit(False)]
+    if wanted.numbers:
+        flaws += [F.exists(_all_at(members, wanted.numbers), lambda value: F.schema_of_variant(value) == "DOUBLE")]
+    if wanted.texts:
+        flaws += [F.exists(_all_at(members, wanted.texts), lambda text: text.contains(r"\uD"))]
+    return holds(reduce(or_, flaws))
+
+
+def _mended(wanted: JsonObject, members: Column, values: Column) -> Column:
+    """Put together what a lenient parse and a parse to VARIANT made of a shielded object.
+
+    A nested object or list that doesn't fit is null, even where an earlier one of its name did fit.
+    """
+
+    def exact_text(draft: Column, value: Column) -> Column:
+        is_string = payload.is_string(value) | is_in_pieces(draft)
+        return F.when(is_string, whole_string(draft)).otherwise(finish_draft(draft))
+
+    def exact_number(value: Column) -> Column:
+        written = F.regexp_extract(payload.as_text(value), rf"\A{NUMBER_TAG}(.*)", 1)
+        return F.coalesce(to_decimal(written, "decimal(38,19)").cast("variant"), value)
+
+    def assembled(exact: Column, fields: StructType, parent: str = "") -> Column:
+        def member(path: str, kind: DataType) -> Column:
+            for name, paths in (("texts", wanted.texts), ("numbers", wanted.numbers)):
+                if path in paths:
+                    return exact[name][paths.index(path)]
+            nested = assembled(exact, kind, f"{path}.") if isinstance(kind, StructType) else _at(members, path)
+            return F.when(_at(values, path).isNotNull(), nested)
+
+        return F.struct(*(member(parent + field.name, field.dataType).alias(field.name) for field in fields))
+
+    exact = []
+    if wanted.texts:
+        drafts, typed = _all_at(members, wanted.texts), _all_at(values, wanted.texts)
+        exact += [F.zip_with(drafts, typed, exact_text).alias("texts")]
+    if wanted.numbers:
+        exact += [F.transform(_all_at(values, wanted.numbers), exact_number).alias("numbers")]
+    fields = StructType.fromDDL(wanted.schema)
+    return F.when(values.isNotNull(), bind(F.struct(*exact), lambda found: assembled(found, fields)))
 
 
 def _is_bare_date(text: Column) -> Column:
@@ -135,6 +177,10 @@ def _at(struct: Column, path: str) -> Column:
     return reduce(lambda parent, name: parent[name], path.split("."), struct)
 
 
+def _all_at(struct: Column, paths: tuple[str, ...]) -> Column:
+    return F.array(*(_at(struct, path) for path in paths))
+
+
 def _struct_of(leaves: Mapping[str, str]) -> str:
     """The schema that has the given type at each dotted path."""
     members, nested = {}, defaultdict(dict)

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesflow.functions.columns import built_once
-from salesflow.functions.payload import as_string, as_text, first_filled, member, parse_value
+from salesflow.functions.columns import bind, built_once
+from salesflow.functions.compact import finish_draft
+from salesflow.functions.payload import as_string, as_text, first_filled, is_empty, member, parse_value
 from salesflow.functions.responses import fails
 from salesflow.functions.text import is_blank
 from salesflow.operators.nested import explode_list, with_computed_once
@@ -40,16 +41,27 @@ def _offered(body: str) -> Column:
         *(member(offer, name, _LIST_SCHEMA) for name in LIST_MEMBERS),
         F.when(F.forall(F.map_values(lists), F.isnotnull), written_first),
     )
-    return F.transform(listed, _described)
+    names = (F.when(F.isnotnull(member(offer, name, "array<variant>")), name) for name in LIST_MEMBERS)
+    name = F.coalesce(*names, F.get(F.json_object_keys(body), 0))
+    list_text = F.coalesce(F.try_element_at(F.from_json(body, "map<string, string>"), name), body)
+    texts = F.from_json(list_text, "array<string>")
+    return F.transform(listed, lambda period, place: _described(period, F.get(texts, place)))
 
 
-def _described(period: Column) -> Column:
+def _described(period: Column, text: Column) -> Column:
+    """VARIANT sorts members, so a key that has any is taken from the period's ``text``."""
+
     def first_string(members: tuple[str, ...]) -> Column:
         return F.coalesce(*(F.nullif(as_string(period[name]), F.lit("")) for name in members))
 
+    def key_text(key: Column) -> Column:
+        name = F.coalesce(*(F.when(~is_empty(period[name]), name) for name in KEY_MEMBERS))
+        written = bind(F.try_element_at(F.from_json(text, "map<string, string>"), name), finish_draft)
+        return F.coalesce(F.when(F.schema_of_variant(key).rlike("^(OBJECT|ARRAY)"), written), as_text(key))
+
     key = first_filled(*(period[name] for name in KEY_MEMBERS))
     return F.struct(
-        as_text(key).alias("period_key"),
+        bind(key, key_text).alias("period_key"),
         first_string(START_MEMBERS).alias("period_from"),
         first_string(END_MEMBERS).alias("period_to"),
         F.coalesce(as_string(key), F.lit("")).alias("sort_key"),

@@ -30,7 +30,8 @@ def answered_body() -> Column:
 
 def with_answer(pages: DataFrame) -> DataFrame:
     """Add ``answer``, the outline of the body. It is null unless the page is good."""
-    return with_computed_once(pages, answer=payload.parse(answered_body(), _ANSWER_SCHEMA))
+    answer = F.when(F.col("http_status") == 200, payload.parse("body", _ANSWER_SCHEMA))
+    return with_computed_once(pages, answer=answer)
 
 
 def page_total() -> Column:

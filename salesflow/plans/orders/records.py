@@ -48,10 +48,10 @@ ORDER = JsonObject(
 )
 
 
-def explode_records(pages: DataFrame) -> DataFrame:
+def explode_records(pages: DataFrame, keep_empty: bool = False) -> DataFrame:
     """One row per record, with its page's columns, its place ``pos`` and its ``raw_json``."""
     answered = pages.withColumn("body", answered_body())
-    return explode_json_list(answered, "body", "results", "pos")
+    return explode_json_list(answered, "body", "results", "pos", keep_empty)
 
 
 def with_order_fields(records: DataFrame) -> DataFrame:
@@ -92,12 +92,16 @@ def _other_columns() -> dict[str, Column]:
     }
 
 
-def parse_records(pages: DataFrame) -> DataFrame:
+def parse_records(pages: DataFrame, keep_unparsable: bool = False) -> DataFrame:
     """One typed row per record, valid or not, with its ``raw_json``.
 
-    ``item_drafts`` spares ``explode_lines`` a second parse of most records.
+    ``item_drafts`` spares ``explode_lines`` a second parse of most records. ``keep_unparsable`` gives a
+    page whose body is no JSON one row, with a null ``pos`` and the reason ``unparsable_page``.
     """
-    records = _as_loaded(ORDER.parse(explode_records(pages)))
+    records = _as_loaded(ORDER.parse(explode_records(pages, keep_empty=keep_unparsable)))
+    if keep_unparsable:
+        reason = F.when(F.isnull("pos"), "unparsable_page").otherwise(F.col("reason"))
+        records = records.where("pos IS NOT NULL OR is_unparsable").withColumn("reason", reason)
     return records.withColumn("item_drafts", F.when(F.col("is_plain"), F.col("record.order_items")))
 
 

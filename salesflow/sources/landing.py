@@ -6,6 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from salesflow.functions.columns import bind
+from salesflow.functions.oversized import shielded, whole_string
+from salesflow.functions.payload import parse_exactly
+from salesflow.functions.text import is_blank
 from salesflow.schemas import LOG_IDS, SCHEMAS
 from salesflow.session import prepare
 from salesflow.sources.folders import Folder
@@ -21,8 +25,13 @@ def land_json(log: DataFrame, folder: str) -> None:
 
 
 def read_landed_json(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read landed rows of the named log. A damaged line stops the job instead of vanishing."""
-    return prepare(spark).read.schema(SCHEMAS[name]).option("mode", "FAILFAST").json(folder)
+    """Read landed rows of the named log, however long. A damaged line stops the job instead of vanishing."""
+    schema = StructType.fromDDL(SCHEMAS[name]).simpleString()
+    oversized = bind(
+        parse_exactly(shielded("value"), schema), lambda row: row.withField("body", whole_string(row["body"]))
+    )
+    row = F.coalesce(parse_exactly("value", schema), oversized, F.raise_error(f"a line of {name} is damaged"))
+    return prepare(spark).read.text(folder).where(~is_blank("value")).select(F.inline(F.array(row)))
 
 
 def append_to_log(responses: DataFrame, folder: Folder, name: str) -> DataFrame:

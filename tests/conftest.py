@@ -14,7 +14,7 @@ def spark(tmp_path_factory):
     session = (
         session_builder("tests")
         .master("local[*]")
-        .config("spark.driver.memory", "2g")
+        .config("spark.driver.memory", "4g")
         # One session runs every job, which takes more compiled code than the JVM holds by default.
         .config("spark.driver.extraJavaOptions", "-XX:ReservedCodeCacheSize=512m")
         .config("spark.sql.shuffle.partitions", "8")
@@ -28,14 +28,21 @@ def spark(tmp_path_factory):
     return prepare(session)
 
 
+def samples(name):
+    folder = os.environ.get("TEST_DATA_DIR")
+    if not folder:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample tables sf0.01 and sf0.1", pytrace=False)
+    return os.path.join(folder, name)
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return samples("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_sample_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return samples("sf0.1")
 
 
 @pytest.fixture(scope="session")
