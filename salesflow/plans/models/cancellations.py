@@ -7,16 +7,18 @@ were cancelled before. It sees only what is known when an order is placed.
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesflow.functions.columns import holds
 from salesflow.functions.times import time_literal
+from salesflow.operators.running import running_totals
 from salesflow.plans.sales.basics import IS_CANCELLED
 from salesflow.sources.folders import scratch
 from salesflow.sources.store import Store
@@ -31,8 +33,6 @@ PRIOR_ORDERS = 40
 # A training order learns from the other folds only; its own label would give the answer away.
 FOLDS = 5
 
-_RISK_STEPS = 10_000
-
 
 def describe_orders(orders: DataFrame, fold: Column) -> DataFrame:
     """Orders reduced to their label and to what the model may know of them."""
@@ -51,8 +51,8 @@ def describe_orders(orders: DataFrame, fold: Column) -> DataFrame:
     )
 
 
-def cancellation_lifts(training: DataFrame, base_rate: float) -> DataFrame:
-    """Per factor, level and left-out fold: the log of its cancellation rate over the base rate.
+def cancellation_lifts(training: DataFrame, factor: str, base_rate: float) -> DataFrame:
+    """Per level of a factor and left-out fold: the log of its cancellation rate over the base rate.
 
     Fold ``FOLDS`` leaves nothing out and serves new orders.
     """
@@ -62,25 +62,23 @@ def cancellation_lifts(training: DataFrame, base_rate: float) -> DataFrame:
         as_average_orders = F.count_if(counts & F.col("cancelled")) / base_rate
         return F.ln((as_average_orders + PRIOR_ORDERS) / (F.count_if(counts) + PRIOR_ORDERS))
 
-    return (
-        training.unpivot(["cancelled", "fold"], FACTORS, "factor", "level")
-        .groupBy("factor", "level")
-        .agg(F.array(*map(lift, range(FOLDS + 1))).alias("lifts"))
-    )
+    return training.groupBy(factor).agg(F.array(*map(lift, range(FOLDS + 1))).alias("lifts"))
+
 
+def with_features(orders: DataFrame, lookup: Callable[[str], DataFrame]) -> DataFrame:
+    """Add the ``features`` vector to described orders. Whatever is unknown counts as average.
 
-def with_features(orders: DataFrame, lifts: DataFrame, amounts: DataFrame) -> DataFrame:
-    """Add the ``features`` vector to described orders. Whatever is unknown counts as average."""
+    Each factor has a written table of its own, so Spark knows its size and broadcasts the small ones.
+    """
     for factor in FACTORS:
-        known = lifts.where(F.col("factor") == factor).select(F.col("level").alias(factor), "lifts")
         orders = (
-            orders.join(known, factor, "left")
+            orders.join(lookup(f"cancellation_lifts_{factor}"), factor, "left")
             .withColumn(factor, F.zeroifnull(F.get("lifts", "fold")))
             .drop("lifts")
         )
     size = F.zeroifnull(F.col("log_amount") - F.col("usual_log_amount"))
     assembler = VectorAssembler(inputCols=[*FACTORS, "size", "in_cart"], outputCol="features")
-    return assembler.transform(orders.join(amounts, "market", "left").withColumn("size", size))
+    return assembler.transform(orders.join(lookup("usual_amounts"), "market", "left").withColumn("size", size))
 
 
 def train(store: Store, orders: DataFrame) -> None:
@@ -90,20 +88,19 @@ def train(store: Store, orders: DataFrame) -> None:
     base_rate = (cancelled + 1) / (total + 2)
     usual_amount = F.avg("log_amount").alias("usual_log_amount")
     with scratch(store.spark) as keep:
-        lifts = keep(cancellation_lifts(training, base_rate))
-        amounts = keep(training.groupBy("market").agg(usual_amount))
+        tables = {
+            f"cancellation_lifts_{factor}": keep(cancellation_lifts(training, factor, base_rate))
+            for factor in FACTORS
+        }
+        tables["usual_amounts"] = keep(training.groupBy("market").agg(usual_amount))
         model_name = None
         if 0 < cancelled < total:
             label = F.col("cancelled").cast("double").alias("label")
-            examples = keep(with_features(training, lifts, amounts).select("features", label))
+            examples = keep(with_features(training, tables.get).select("features", label))
             folder = store.root.fresh("cancellation_model")
             LogisticRegression(regParam=1e-3, tol=1e-4).fit(examples).save(folder.path)
             model_name = folder.name
-        store.publish(
-            {"cancellation_lifts": lifts, "usual_amounts": amounts},
-            cancellation_model=model_name,
-            cancellation_base_rate=base_rate,
-        )
+        store.publish(tables, cancellation_model=model_name, cancellation_base_rate=base_rate)
 
 
 def score(store: Store, orders: DataFrame) -> DataFrame:
@@ -112,23 +109,18 @@ def score(store: Store, orders: DataFrame) -> DataFrame:
     risk = F.lit(store.notes["cancellation_base_rate"])
     if model_name := store.notes["cancellation_model"]:
         model = LogisticRegressionModel.load((store.root / model_name).path)
-        lifts, amounts = store.read("cancellation_lifts"), store.read("usual_amounts")
-        rows = model.transform(with_features(rows, lifts, amounts))
+        rows = model.transform(with_features(rows, store.read))
         risk = F.round(vector_to_array("probability")[1], 9)
     return rows.select("order_id", "cancelled", risk.alias("risk"))
 
 
 def area_under_curve(scores: DataFrame) -> float | None:
-    """The chance that a cancelled order has a greater risk than another, from a fine histogram."""
-    kept_below = F.sum("kept").over(Window.orderBy("step")) - F.col("kept") / 2
-    pairs = F.sum("lost").cast("double") * F.sum("kept")
-    return (
-        scores.groupBy(F.floor(F.col("risk") * _RISK_STEPS).alias("step"))
-        .agg(F.count_if("cancelled").alias("lost"), F.count_if(~F.col("cancelled")).alias("kept"))
-        .withColumn("ranked_right", F.col("lost") * kept_below)
-        .select(F.try_divide(F.sum("ranked_right"), pairs))
-        .first()[0]
-    )
+    """The chance that a cancelled order has a greater risk than another, ties counting half."""
+    lost, kept = F.count_if("cancelled").alias("lost"), F.count_if(~F.col("cancelled")).alias("kept")
+    with scratch(scores.sparkSession) as keep:
+        risks = running_totals(scores.groupBy("risk").agg(lost, kept), [], ["risk"], keep, up_to=F.col("kept"))
+        ranked_right = F.sum(F.col("lost") * (F.col("up_to") - F.col("kept") / 2))
+        return risks.select(F.try_divide(ranked_right, F.sum("lost").cast("double") * F.sum("kept"))).first()[0]
 
 
 def cancellation_risk(

@@ -18,7 +18,8 @@ from salesflow.sources.store import Store
 
 logger = logging.getLogger(__name__)
 
-TREND_WEEKS = 12
+# Every day counts, and the older it is the less.
+TREND_HALF_LIFE_DAYS = 42
 SHARE_HALF_LIFE_DAYS = 60
 
 
@@ -29,9 +30,11 @@ def market_forecast(history: np.ndarray, horizon_days: int) -> np.ndarray:
     if not len(weeks):
         return np.zeros(horizon_days)
     middles = (np.arange(len(weeks)) - len(weeks)) * WEEK_DAYS + WEEK_DAYS // 2
-    trend = np.polyfit(middles, weeks.mean(axis=1), deg=1 if len(weeks) > 2 else 0)
+    weights = 2.0 ** (middles / TREND_HALF_LIFE_DAYS)
+    trend = np.polyfit(middles, weeks.mean(axis=1), deg=1 if len(weeks) > 2 else 0, w=np.sqrt(weights))
     days = np.arange(horizon_days)
-    weekday_factors = weeks.mean(axis=0) / weeks.mean()
+    usual_week = weights @ weeks
+    weekday_factors = usual_week / (usual_week.mean() or 1)
     return np.polyval(trend, days).clip(min=0) * weekday_factors[days % WEEK_DAYS]
 
 
@@ -47,9 +50,11 @@ def forecast_sales(sales: DataFrame, cutoff: date, horizon_days: int) -> DataFra
         "weight", F.when(ahead < 0, F.pow(2, ahead / SHARE_HALF_LIFE_DAYS))
     )
     rates = F.lit(_sales_per_weight(dated, horizon_days))
+    # Of the days before its last week a seller needs only the weight, so they share one row.
+    recent = dated.where(ahead < horizon_days).withColumn("ahead", F.greatest(ahead, F.lit(-WEEK_DAYS - 1)))
     by_day = F.map_from_entries(F.collect_list(F.struct("ahead", "sales")))
     return (
-        _daily_totals(dated.where(ahead < horizon_days), WEEK_DAYS, "seller_id")
+        _daily_totals(recent, "seller_id")
         .groupBy("seller_id")
         .agg(F.sum("weight").alias("weight"), by_day.alias("counts"))
         .where("weight IS NOT NULL")
@@ -66,19 +71,17 @@ def forecast_sales(sales: DataFrame, cutoff: date, horizon_days: int) -> DataFra
 
 def _sales_per_weight(dated: DataFrame, horizon_days: int) -> list[float]:
     """For each day ahead, the market's forecast divided by the weight of all earlier sales."""
-    history_days = TREND_WEEKS * WEEK_DAYS
-    market = _daily_totals(dated.where("ahead < 0"), history_days).collect()
-    history = np.zeros(history_days + 1)
+    market = _daily_totals(dated.where("ahead < 0")).collect()
+    weeks = -(min((day.ahead for day in market), default=0) // WEEK_DAYS)
+    history = np.zeros(weeks * WEEK_DAYS)
     history[[day.ahead for day in market]] = [day.sales for day in market]
     total_weight = sum(day.weight for day in market) or 1
-    return (market_forecast(history[1:], horizon_days) / total_weight).tolist()
+    return (market_forecast(history, horizon_days) / total_weight).tolist()
 
 
-def _daily_totals(dated: DataFrame, days_back: int, *key: str) -> DataFrame:
-    """Sales and weight by day. All older days share one row, which bounds the rows of a key."""
-    day = F.greatest("ahead", F.lit(-days_back - 1)).alias("ahead")
-    totals = F.count("*").alias("sales"), F.sum("weight").alias("weight")
-    return dated.groupBy(*key, day).agg(*totals)
+def _daily_totals(dated: DataFrame, *key: str) -> DataFrame:
+    """Sales and weight by day."""
+    return dated.groupBy(*key, "ahead").agg(F.count("*").alias("sales"), F.sum("weight").alias("weight"))
 
 
 def seller_demand_forecast(

@@ -11,13 +11,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesflow.plans.sales.basics import read_sales
-from salesflow.sources.folders import materialize, scratch
+from salesflow.sources.folders import materialize
 
 logger = logging.getLogger(__name__)
 
 MEASURES = ("recency_days", "sale_count", "spend")
-# K-means sees the buyers as weighted cells of a grid with this many steps along each measure.
-GRID_STEPS = 40
 # K-means can get stuck, so it starts anew while its segments leave more of the spread than this.
 GOOD_ENOUGH_SPREAD = 0.35
 MAX_STARTS = 6
@@ -43,13 +41,11 @@ def buyer_measures(sales: DataFrame, today: date) -> DataFrame:
 
 def with_segments(buyers: DataFrame, segments: int) -> DataFrame:
     """Add the ``segment`` that k-means finds in the standardised logarithms of the measures."""
-    axes, steps = _axes(buyers)
+    axes = _axes(buyers)
     if not axes:
         return buyers.withColumn("segment", F.lit(0))
-    cells = buyers.groupBy(F.struct(*steps).alias("cell")).agg(
-        F.count("*").alias("weight"), array_to_vector(F.array(*map(F.avg, axes))).alias("features")
-    )
-    centres = _centres(cells, segments, total_spread=len(axes) * buyers.count())
+    points = buyers.select(array_to_vector(F.array(*axes)).alias("features"))
+    centres = _centres(points, segments, total_spread=len(axes) * buyers.count())
     distances = (sum((axis - at) ** 2 for axis, at in zip(axes, centre)) for centre in centres)
     nearest = F.array_position("distances", F.array_min("distances")) - 1
     return (
@@ -59,31 +55,21 @@ def with_segments(buyers: DataFrame, segments: int) -> DataFrame:
     )
 
 
-def _axes(buyers: DataFrame) -> tuple[list[Column], list[Column]]:
-    """For each measure that varies, a buyer's standardised value and its step on the grid."""
+def _axes(buyers: DataFrame) -> list[Column]:
+    """A buyer's standardised value for each measure that varies."""
     logs = [F.log1p(name) for name in MEASURES]
-    scales = buyers.select(
-        *(F.struct(F.avg(log), F.stddev_pop(log), F.max(log) - F.min(log)) for log in logs)
-    ).first()
-    axes, steps = [], []
-    for log, (mean, deviation, width) in zip(logs, scales):
-        if width:
-            axes.append((log - mean) / deviation)
-            steps.append(F.floor(log * GRID_STEPS / width))
-    return axes, steps
-
-
-def _centres(cells: DataFrame, segments: int, total_spread: float) -> list[list[float]]:
+    scales = buyers.select(*(F.struct(F.avg(log), F.stddev_pop(log), F.max(log) > F.min(log)) for log in logs))
+    return [(log - mean) / deviation for log, (mean, deviation, varies) in zip(logs, scales.first()) if varies]
+
+
+def _centres(points: DataFrame, segments: int, total_spread: float) -> list[list[float]]:
     attempts = []
-    with scratch(cells.sparkSession) as keep:
-        # The grid bounds the cells. In one sorted partition, a seed means the same on any cluster.
-        cells = keep(cells.repartition(1).sortWithinPartitions("cell"))
-        for seed in range(MAX_STARTS):
-            model = KMeans(k=segments, weightCol="weight", seed=seed, tol=0.01).fit(cells)
-            centres = sorted(centre.tolist() for centre in model.clusterCenters())
-            attempts.append((model.summary.trainingCost / total_spread, centres))
-            if attempts[-1][0] <= GOOD_ENOUGH_SPREAD:
-                break
+    for seed in range(MAX_STARTS):
+        model = KMeans(k=segments, seed=seed, tol=0.01).fit(points)
+        centres = sorted(centre.tolist() for centre in model.clusterCenters())
+        attempts.append((model.summary.trainingCost / total_spread, centres))
+        if attempts[-1][0] <= GOOD_ENOUGH_SPREAD:
+            break
     spread, centres = min(attempts)
     logger.info("the segments leave %.1f%% of the spread between buyers", 100 * spread)
     return centres

@@ -78,7 +78,7 @@ def test_risks_rank_held_out_cancellations(spark, request, out_dir, folder, leas
     lost = scores.cancelled.sum()
     area = (scores.risk.rank()[scores.cancelled].mean() - (lost + 1) / 2) / (len(scores) - lost)
     assert scores.risk.between(0, 1).all() and area >= least
-    assert Store(spark, out_dir).notes["cancellation_auc"] == pytest.approx(area, abs=0.001)
+    assert Store(spark, out_dir).notes["cancellation_auc"] == pytest.approx(area, abs=1e-12)
 
 
 def test_risks_ignore_all_that_is_learnt_after_ordering(spark, odd_dir, given):
@@ -126,6 +126,13 @@ def test_the_market_keeps_its_trend_and_its_weekdays():
     assert market_forecast(np.repeat([7.0, 14, 21], 7), 4)[3] == pytest.approx(28)
 
 
+def test_old_weeks_count_less_but_still_count():
+    steady, bump = np.full(30 * 7, 10.0), np.zeros(30 * 7)
+    bump[0] = 70
+    old, recent = (market_forecast(steady + np.roll(bump, days), 2) for days in (0, 28 * 7))
+    assert 1 < old[0] / old[1] < recent[0] / recent[1]
+
+
 def test_segments_explain_most_of_the_spread(spark, data_dir):
     orders = list(sales(data_dir, "buyer_id"))
     paying = [order for order in orders if (order["total_amount"] or 0) > 0]
