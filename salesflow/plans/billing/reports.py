@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesflow.functions.responses import fails
-from salesflow.functions.secrets import digest
 from salesflow.functions.text import is_filled, or_default, safe_file_name, setting_code
 from salesflow.functions.times import file_stamp
 from salesflow.operators.groups import with_group_values
@@ -87,20 +86,25 @@ def with_file_name(downloads: DataFrame) -> DataFrame:
     )
 
 
-def land_reports(outcomes: DataFrame, responses: DataFrame, folder: Folder) -> DataFrame:
-    """Save each report as ``<shard>/<report_id>/<file_name>`` and give the manifest.
+def report_path() -> Column:
+    """Where a row of the manifest has its file: ``<shard>/<report_id>/<file_name>``.
 
-    Runs may agree in everything that makes up a name, hence the subfolder. A name that file systems
-    would refuse as too long is stored under its digest; the manifest's ``path`` leads to it.
+    Runs may agree in everything that makes up a name, hence the subfolder. File systems take 255 bytes
+    of a name, so the file has the whole characters in the last 255, which end in its time and extension.
     """
+    name = F.col("file_name").cast("binary")
+    end = F.substring(name, -F.least(F.length(name), F.lit(_LONGEST_NAME_BYTES)), _LONGEST_NAME_BYTES)
+    whole_characters = F.ltrim(F.make_valid_utf8(end.cast("string")), F.lit("\N{REPLACEMENT CHARACTER}"))
+    return F.concat_ws("/", shard_of("report_id"), "report_id", whole_characters)
+
+
+def land_reports(outcomes: DataFrame, responses: DataFrame, folder: Folder) -> DataFrame:
+    """Save each report at its ``report_path`` and give the manifest."""
     downloads = (
         responses.where(F.col("step").isin("download", "link") & ~fails("http_status"))
         .select("response_id", "received_at", "content_type", "file_bytes")
         .dropDuplicates(["response_id"])
     )
-    fits = F.octet_length("file_name") <= _LONGEST_NAME_BYTES
-    short_name = F.concat_ws(".", digest("file_name"), "extension")
-    stored_name = F.when(fits, F.col("file_name")).otherwise(short_name)
     files = (
         outcomes.where("outcome = 'saved'")
         .join(downloads, "response_id")
@@ -112,7 +116,7 @@ def land_reports(outcomes: DataFrame, responses: DataFrame, folder: Folder) -> D
             "file_name",
             "extension",
             "content_type",
-            F.concat_ws("/", shard_of("report_id"), "report_id", stored_name).alias("path"),
+            report_path().alias("path"),
             F.coalesce("file_bytes", F.lit(b"")).alias("content"),
         )
     )

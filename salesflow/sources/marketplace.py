@@ -32,7 +32,6 @@ TOKEN_KEY_HEADER = "X-Internal-Key"
 TOKEN_KEY_VARIABLE = "SALESFLOW_TOKEN_KEY"
 
 TIMEOUT_SECONDS = 60
-LONGEST_PAUSE_SECONDS = 300
 
 _RESPONSE_SCHEMA = """
     fetched_at TIMESTAMP_NTZ, http_status INT, content_type STRING, body STRING,
@@ -148,8 +147,7 @@ class Marketplace:
             yield reply
             if reply.status not in PASSING_STATUSES or failures == self.retries:
                 return
-            wanted = max(reply.retry_after, self.backoff_seconds * 2**failures)
-            self.sleep(min(wanted, LONGEST_PAUSE_SECONDS))
+            self.sleep(max(reply.retry_after, self.backoff_seconds * 2**failures))
 
     def _new_token(self, seller_id: int) -> str | None:
         for url in self.token_urls:

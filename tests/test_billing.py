@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from salesflow.plans.billing.charges import billing_charges_load
-from salesflow.plans.billing.reports import billing_report_landing, report_folder_scan
+from salesflow.plans.billing.reports import billing_report_landing, report_folder_scan, report_path
 from salesflow.sources.files import write_files
 from salesflow.sources.folders import Folder
 from salesflow.sources.store import Store
@@ -47,8 +47,8 @@ def test_equal_and_overlong_names_lose_no_file(spark, given, out_dir):
         report_runs=[{"report_id": n, "seller_id": 7, "started_at": at(0)} for n in keys],
         report_responses=[row for n in keys for row in finished_run(n, keys[n], bytes([n]))],
     )
-    billing_report_landing(spark, data_dir, out_dir)
-    paths = values(Store(spark, out_dir).read("report_manifest"), "report_id", "path")
+    manifest = billing_report_landing(spark, data_dir, out_dir)
+    paths = values(manifest.withColumn("path", report_path()), "report_id", "path")
     contents = [Path(out_dir, "report_files", path).read_bytes() for _, path in paths]
     assert contents == [b"\1", b"\2", b"\3"]
 

@@ -128,3 +128,9 @@ def test_addresses_and_the_key_are_checked_before_any_call(monkeypatch):
             Marketplace.at(api_url, token_urls, connections=1)
     monkeypatch.setenv(TOKEN_KEY_VARIABLE, "made-up-key")
     assert "made-up-key" not in repr(Marketplace.at("https://api.example", "https://tokens.example", 1))
+
+
+def test_a_long_retry_after_is_waited_out():
+    marketplace, _, pauses = scripted(Reply(429, retry_after=900), Reply(200))
+    assert [reply.status for reply in marketplace.attempts("/a", 1, {1: "old"})] == [429, 200]
+    assert pauses == [900]
