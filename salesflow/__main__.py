@@ -10,9 +10,12 @@ from collections.abc import Sequence
 from datetime import date, datetime
 
 from salesflow.jobs import Job, all_jobs
+from salesflow.plans.browser.overview import list_schema
+from salesflow.plans.browser.pages import browse_page
 from salesflow.session import session_builder
-from salesflow.streaming.upkeep import compact_store
 
+# These need no input folder, and change nothing.
+_CATALOG_READERS = {"list_schema": list_schema, "browse_page": browse_page}
 _CONVERTERS = {datetime: datetime.fromisoformat, date: date.fromisoformat}
 
 
@@ -20,15 +23,14 @@ def build_parser() -> argparse.ArgumentParser:
     """A command for each job, with the job's own parameters as options."""
     parser = argparse.ArgumentParser(prog="salesflow", description="Marketplace sales jobs.")
     commands = parser.add_subparsers(required=True, metavar="job")
-    for name, job in (all_jobs() | {"compact_store": compact_store}).items():
+    for name, job in (all_jobs() | _CATALOG_READERS).items():
         description = inspect.getdoc(job)
         summary = description.split("\n\n")[0]
         command = commands.add_parser(name, help=summary, description=description)
         command.set_defaults(job=job)
         _add_parameters(command, job)
-        if job is not compact_store:
-            command.add_argument("--result-dir", help="a new folder for the result, as Parquet")
-            command.add_argument("--show", type=int, default=20, help="rows of the result to print")
+        command.add_argument("--result-dir", help="a new folder for the result, as Parquet")
+        command.add_argument("--show", type=int, default=20, help="rows of the result to print")
     return parser
 
 

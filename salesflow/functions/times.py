@@ -56,11 +56,6 @@ def from_instant(instant: ColumnOrName) -> Column:
     return F.timestamp_add("MICROSECOND", F.unix_micros(instant), time_literal(EPOCH))
 
 
-def to_instant(time: ColumnOrName) -> Column:
-    """A UTC time as TIMESTAMP, the type that watermarks need."""
-    return F.timestamp_seconds(seconds_between(time_literal(EPOCH), time))
-
-
 def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     """The exact seconds from one time to another, as a decimal."""
     return (as_column(end) - as_column(start)).cast("decimal(18,6)")
@@ -89,6 +84,11 @@ def plus_seconds(time: ColumnOrName, seconds: ColumnOrName) -> Column:
     return F.when(is_known, _clamped(moved, time_literal(EARLIEST), time_literal(LATEST)))
 
 
+def hour_of(time: ColumnOrName) -> Column:
+    """The start of the time's clock hour."""
+    return F.timestamp_add("HOUR", F.floor(epoch_seconds(time) / 3600), time_literal(EPOCH))
+
+
 def day_of(time: ColumnOrName) -> Column:
     """The time's UTC day."""
     return as_column(time).cast("date")

@@ -1,45 +1,107 @@
 """Following what each key holds, when an offer is taken only after the last one has run out.
 
-Which offer is taken depends on the one taken before it, and no window can express that. So this is
-a scan over sorted partitions. It remembers one row at a time, and callers reduce their input to
-one row per key and tick first, so a key's share is bounded by time and not by its traffic.
+Which offer is taken depends on the one taken before it, and no window can express that. So a key's time
+is cut into slices. Each slice works out on its own what it would end with, for every offer that could be
+the first one taken. Only those summaries are chained, at one lookup a slice, and each slice is then
+scanned from what it really began with.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from bisect import bisect_left
+from collections.abc import Iterable, Iterator
+from itertools import batched, groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
 from salesflow.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+SLICE_TICKS = 86_400
 
-def with_held_lease(ticks: DataFrame) -> DataFrame:
-    """Add ``held``: the ``lease`` that the row's ``key`` had when its ``tick`` began.
+_PLACE = dict.fromkeys(["key", "slice"], pa.int64())
+_SUMMARIES = pa.schema(_PLACE | dict.fromkeys(["entries", "exits", "renewals"], pa.list_(pa.int64())))
+_OPENINGS = pa.schema(_PLACE | {"since": pa.int64()})
+_ROWS_PER_BATCH = 256
+
+
+def with_held_lease(ticks: DataFrame, slice_ticks: int = SLICE_TICKS) -> DataFrame:
+    """For written rows of one ``key`` and ``tick`` each, add ``held``: the ``lease`` as the tick began.
 
     A key's row with a null tick is what it holds at first; a key without one never holds anything.
     A lease can be replaced from its ``renew_from`` tick on, or never if that is null. It then gives
-    way to the first later row that has a ``renew_from`` of its own.
+    way to the first later row that has a ``renew_from`` of its own. The rows without a tick are left out.
     """
-    schema = StructType([*ticks.schema, StructField("held", ticks.schema["lease"].dataType)])
-    return ticks.repartition("key").sortWithinPartitions("key", "tick").mapInArrow(_scan, schema)
+    sliced = ticks.withColumn("slice", F.floor(F.col("tick") / slice_ticks))
+    summaries = _in_order(sliced.select("key", "slice", "tick", "renew_from"), ["key", "slice"], "tick")
+    summaries = summaries.mapInArrow(_summarise, from_arrow_schema(_SUMMARIES))
+    openings = _in_order(summaries, ["key"], "slice")
+    openings = openings.mapInArrow(_chain, from_arrow_schema(_OPENINGS))
+
+    held = F.struct(F.col("key").cast("long").alias("key"), F.col("tick").cast("long").alias("since"))
+    begun = openings.select(F.struct("key", "since").alias("_held"), "slice")
+    begun = begun.join(ticks.withColumn("_held", held), "_held").drop("_held").withColumn("tick", F.lit(None))
+    rows = _in_order(sliced.where("tick IS NOT NULL").unionByName(begun), ["key", "slice"], "tick")
+    schema = StructType([*rows.schema, StructField("held", rows.schema["lease"].dataType)])
+    return rows.mapInArrow(_scan, schema).where("tick IS NOT NULL").drop("slice")
+
+
+def _in_order(rows: DataFrame, key: list[str], order: str) -> DataFrame:
+    return rows.repartition(*key).sortWithinPartitions(*key, order)
+
+
+def _summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+    summaries = (_summary(*place, some) for place, some in groupby(rows, itemgetter(0, 1)))
+    for some in batched(summaries, _ROWS_PER_BATCH):
+        yield pa.RecordBatch.from_pylist(list(some), _SUMMARIES)
+
+
+def _summary(key: int, number: int | None, rows: Iterable[tuple]) -> dict:
+    """For each offer's tick as ``entries``, the tick and ``renew_from`` of the last one that it leads to."""
+    offers = [(tick, renew_from) for *_, tick, renew_from in rows if renew_from is not None or tick is None]
+    entries, ends = [tick for tick, _ in offers], list(offers)
+    for place in reversed(range(len(offers) - 1)):
+        following = bisect_left(entries, offers[place][1], place + 1)
+        if following < len(offers):
+            ends[place] = ends[following]
+    exits, renewals = zip(*ends) if ends else ((), ())
+    return {"key": key, "slice": number, "entries": entries, "exits": exits, "renewals": renewals}
+
+
+def _chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each slice of a key that holds anything, ``since`` which tick it has held what it begins with."""
+    holder = since = renew_from = None
+    for batch in batches:
+        openings = []
+        for row, (key, number) in enumerate(zip(batch["key"].to_pylist(), batch["slice"].to_pylist())):
+            if number is None:
+                holder, since, renew_from = key, None, batch["renewals"][row][0].as_py()
+            elif key == holder:
+                openings.append({"key": key, "slice": number, "since": since})
+                entries = batch["entries"][row].values.to_numpy()
+                if renew_from is not None and (taken := entries.searchsorted(renew_from)) < len(entries):
+                    since, renew_from = (batch[name][row][taken].as_py() for name in ("exits", "renewals"))
+        yield pa.RecordBatch.from_pylist(openings, _OPENINGS)
 
 
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    current_key = renew_from = carried = None
+    current = renew_from = carried = None
     for batch in batches:
         leases = batch["lease"]
         # Place 0 of the pool is the lease carried over from the batch before.
         pool = pa.concat_arrays([pa.nulls(1, leases.type) if carried is None else carried, leases])
-        rows = zip(*(batch[name].to_pylist() for name in ("key", "tick", "renew_from")))
+        rows = zip(*(batch[name].to_pylist() for name in ("key", "slice", "tick", "renew_from")))
         held, places = 0, []
-        for place, (key, tick, offer) in enumerate(rows, start=1):
-            if key != current_key:
-                current_key, held, renew_from = key, None, None
+        for place, (*owner, tick, offer) in enumerate(rows, start=1):
+            if owner != current:
+                current, held, renew_from = owner, None, None
             places.append(held)
             if tick is None or (None not in (offer, renew_from) and tick >= renew_from):
                 held, renew_from = place, offer

@@ -2,24 +2,28 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from functools import reduce
+from operator import or_
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, DecimalType, IntegralType, StringType, TimestampNTZType
 
 from salesflow.functions.columns import quoted
 from salesflow.functions.times import time_literal
-from salesflow.sources.folders import materialize
+from salesflow.sources.folders import Keep, materialize, scratch
 
 MAX_PAGE_SIZE = 5000
-# Up to this depth a page is a top-k query; beyond it the rows before it are too many for one task.
-TOP_K_DEPTH = 5000
-# Each task of a top-k query sends its best rows to the last one, so their number has a limit too.
-TOP_K_TASKS = 2000
+# The best rows of all tasks are merged by at most so many, whose own best then meet in one.
+MERGING_TASKS = 64
 
+# Values of these types come back from Python as they were, and filters on them reach the scan.
+_BOUNDED_TYPES = (IntegralType, DecimalType, StringType, DateType, TimestampNTZType)
 # ``monotonically_increasing_id`` keeps a row's partition in the bits above these.
 _ROW_BITS = 33
 
@@ -67,20 +71,27 @@ def page_offset(page: int, page_size: int) -> int:
     return (page - 1) * page_size
 
 
-def numbered_page(
-    rows: DataFrame,
-    keys: Sequence[SortKey],
-    page: int,
-    page_size: int,
-    top_k_depth: int = TOP_K_DEPTH,
-) -> DataFrame:
-    """One page, with each row's place in the whole table as ``row_no``."""
-    offset = page_offset(page, page_size)
-    if offset + page_size > top_k_depth:
-        numbered = with_row_numbers(rows, keys)
-    else:
-        numbered = _first_rows(rows, keys, offset + page_size)
-    return numbered.where(F.col("row_no").between(offset + 1, offset + page_size))
+def numbered_pages(rows: DataFrame, keys: Sequence[SortKey], pages: Sequence[int], page_size: int) -> DataFrame:
+    """Some pages, written down, with each row's place in the whole table as ``row_no``.
+
+    Only the sort keys are sorted and counted, at any depth. The pages' rows are then fetched by their
+    keys, from the stretches of the table that have them.
+    """
+    offsets = [page_offset(page, page_size) for page in pages]
+    on_page = reduce(or_, (F.col("row_no").between(offset + 1, offset + page_size) for offset in offsets))
+    names = [quoted(key.column) for key in keys]
+    with scratch(rows.sparkSession) as keep:
+        wanted = with_row_numbers(rows.select(*names), keys, keep).where(on_page)
+        # These are at most the rows of the pages asked for.
+        found = wanted.toArrow()
+    if isinstance(rows.schema[keys[0].column].dataType, _BOUNDED_TYPES):
+        by_page = defaultdict(list)
+        for row_no, value in zip(found["row_no"].to_pylist(), found[keys[0].column].to_pylist()):
+            by_page[(row_no - 1) // page_size].append(value)
+        rows = rows.where(reduce(or_, (_spanning(names[0], page) for page in by_page.values()), F.lit(False)))
+    places = rows.sparkSession.createDataFrame(found, wanted.schema).select("row_no", F.struct(*names).alias("_key"))
+    fetched = F.broadcast(places).join(rows.withColumn("_key", F.struct(*names)), "_key")
+    return materialize(fetched.drop("_key").dropDuplicates(["row_no"]))
 
 
 def seek_page(
@@ -96,14 +107,14 @@ def seek_page(
     return _first_rows(rows, keys, limit)
 
 
-def with_row_numbers(rows: DataFrame, keys: Sequence[SortKey]) -> DataFrame:
+def with_row_numbers(rows: DataFrame, keys: Sequence[SortKey], keep: Keep = materialize) -> DataFrame:
     """Put ``row_no`` in front: each row's place in the sorted table, from 1.
 
     Rows are sorted in ranges and counted within each; only one row per range is then brought
     together. The ranges are written down in between, as Spark draws their limits from a sample.
     """
     order = [key.order for key in keys]
-    ranged = materialize(
+    ranged = keep(
         rows.repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .withColumn("_serial", F.monotonically_increasing_id())
@@ -121,8 +132,23 @@ def with_row_numbers(rows: DataFrame, keys: Sequence[SortKey]) -> DataFrame:
 def _first_rows(rows: DataFrame, keys: Sequence[SortKey], count: int) -> DataFrame:
     order = [key.order for key in keys]
     row_no = F.row_number().over(Window.orderBy(*order)).cast("bigint")
-    best = rows.coalesce(TOP_K_TASKS).orderBy(*order).limit(count)
-    return best.select(row_no.alias("row_no"), "*")
+    merging = min(MERGING_TASKS, rows.sparkSession.sparkContext.defaultParallelism)
+    best = (
+        rows.sortWithinPartitions(*order)
+        .withColumn("_serial", F.monotonically_increasing_id())
+        .where(F.col("_serial") % (1 << _ROW_BITS) < count)
+        .repartition(merging, "_serial")
+        .orderBy(*order)
+        .limit(count)
+    )
+    return best.select(row_no.alias("row_no"), *map(quoted, rows.columns))
+
+
+def _spanning(name: str, values: list[Any]) -> Column:
+    """Whether a column lies between the least and the greatest of the values, or is null like one."""
+    known, column = [value for value in values if value is not None], F.col(name)
+    within = column.between(_constant(min(known)), _constant(max(known))) if known else F.lit(False)
+    return within | column.isNull() if len(known) < len(values) else within
 
 
 def _check_size(size: int) -> None:

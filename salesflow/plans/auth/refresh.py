@@ -3,7 +3,7 @@
 Each answer depends on the refreshes before it, yet requests are not replayed one by one. Whether a
 token is due changes only from one second to the next, and a grant that is due at once changes
 nothing for later requests. So each second of a seller is reduced to its first *lasting* grant, the
-seconds are scanned, and every request is then settled against what its second began with.
+seconds are scanned day by day, and every request is then settled against what its second began with.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from salesflow.operators.leases import with_held_lease
 from salesflow.operators.upsert import update_existing
 from salesflow.plans.auth.grants import masked, token_versions, with_grant
 from salesflow.plans.runs.starts import EXPIRY_MARGIN_SECONDS
-from salesflow.sources.folders import scratch
+from salesflow.sources.folders import Keep, scratch
 from salesflow.sources.ledger import TOKENS
 from salesflow.sources.store import Store
 from salesflow.sources.tables import read_current, read_log
@@ -47,7 +47,7 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     return granted.withColumns(columns).drop("seller_ref", "refresh_status", "is_spent")
 
 
-def answer_requests(requests: DataFrame, tokens: DataFrame) -> DataFrame:
+def answer_requests(requests: DataFrame, tokens: DataFrame, keep: Keep) -> DataFrame:
     """Add each parsed request's ``outcome`` and the token ``handed_out``, if any."""
     offers = requests.withColumn("offer", _lease(F.col("expires_at"), can_refresh=F.lit(True)))
     was_due = F.col("held.can_refresh") & (F.col("tick") >= F.col("held.due"))
@@ -61,7 +61,7 @@ def answer_requests(requests: DataFrame, tokens: DataFrame) -> DataFrame:
     renewal = F.when(F.col("outcome") == "refreshed", F.col("offer"))
     handed_out = F.when(F.col("outcome") == "served", F.col("token")).otherwise(renewal)
     # There are about as many seconds as requests, so they must never be broadcast.
-    seconds = _tokens_by_second(offers, tokens).hint("merge")
+    seconds = _tokens_by_second(offers, tokens, keep).hint("merge")
     return (
         offers.join(seconds, ["seller_id", "tick"], "left")
         .withColumn("token", F.when(was_renewed, F.col("lease")).otherwise(F.col("held")))
@@ -80,7 +80,7 @@ def _lease(usable_until: Column, can_refresh: Column) -> Column:
     )
 
 
-def _tokens_by_second(offers: DataFrame, tokens: DataFrame) -> DataFrame:
+def _tokens_by_second(offers: DataFrame, tokens: DataFrame, keep: Keep) -> DataFrame:
     """Per seller and second with a request: the token ``held`` as it began, and its first offer."""
     is_lasting = (F.col("refresh") == "refreshed") & (F.col("offer.due") > F.col("tick"))
     offer = F.struct(F.struct(*REQUEST_ORDER).alias("offered_by"), F.col("offer").alias("lease"))
@@ -96,6 +96,7 @@ def _tokens_by_second(offers: DataFrame, tokens: DataFrame) -> DataFrame:
         union_all(seconds, tokens.select("seller_id", lease.alias("lease")))
         .withColumn("renew_from", F.when(F.col("lease.can_refresh"), F.col("lease.due")))
         .withColumnRenamed("seller_id", "key")
+        .transform(keep)
         .transform(with_held_lease)
         .withColumnRenamed("key", "seller_id")
     )
@@ -107,7 +108,7 @@ def _serve(spark: SparkSession, data_dir: str, out_dir: str | None) -> Store:
     shown = ("outcome", "handed_out.access_digest", "handed_out.expires_at")
     with scratch(spark) as keep:
         requests = keep(parse_requests(read_log(spark, data_dir, "token_requests")))
-        answers = keep(answer_requests(requests, tokens))
+        answers = keep(answer_requests(requests, tokens, keep))
         refreshes = token_versions(answers.where("outcome = 'refreshed'"), *REQUEST_ORDER)
         return store.publish(
             {

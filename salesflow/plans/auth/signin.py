@@ -21,8 +21,8 @@ from salesflow.plans.auth.states import (
 )
 from salesflow.plans.orders.sellers import upsert_sellers
 from salesflow.sources.folders import scratch
-from salesflow.sources.ledger import SELLERS, TOKENS
-from salesflow.sources.store import Store
+from salesflow.sources.ledger import TOKENS
+from salesflow.sources.store import Changes, Store
 from salesflow.sources.tables import read_current, read_table
 
 _PROFILE = JsonObject(source="profile_body", name="profile", numbers=("id",))
@@ -79,10 +79,10 @@ def connect_tokens(tokens: DataFrame, callbacks: DataFrame) -> DataFrame:
     return upsert_tokens(tokens, token_versions(connected, *EVENT_ORDER))
 
 
-def connect_sellers(sellers: DataFrame, callbacks: DataFrame) -> DataFrame:
-    """The sellers table after the finished callbacks that got as far as a profile."""
+def connect_sellers(store: Store, data_dir: str, callbacks: DataFrame) -> Changes:
+    """Upsert the sellers of the finished callbacks that got as far as a profile."""
     identified = stamped(callbacks.where("seller_id IS NOT NULL"), *EVENT_ORDER)
-    return upsert_sellers(sellers, identified.withColumn("raw_json", compact("profile_body")))
+    return upsert_sellers(store, data_dir, identified.withColumn("raw_json", compact("profile_body")))
 
 
 def auth_callback_connect(
@@ -94,12 +94,12 @@ def auth_callback_connect(
     """
     store = Store(spark, out_dir)
     with scratch(spark) as keep:
-        settled = keep(settle_events(read_history(store, data_dir)))
+        settled = keep(settle_events(keep(read_history(store, data_dir))))
         callbacks = keep(finish_callbacks(settled, read_table(spark, data_dir, "auth_events")))
         store.publish(
             {
                 "states": known_states(settled),
-                "sellers": connect_sellers(read_current(store, data_dir, SELLERS), callbacks),
+                **connect_sellers(store, data_dir, callbacks),
                 "tokens": connect_tokens(read_current(store, data_dir, TOKENS), callbacks),
                 "sign_ins": callbacks.select("event_id", "outcome", "seller_id", "expires_at"),
             }

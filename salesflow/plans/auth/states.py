@@ -146,7 +146,7 @@ def state_redemption(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """Redeem states: at most one callback wins each, and the others are told why not."""
     store = Store(spark, out_dir)
     with scratch(spark) as keep:
-        settled = settle_events(read_history(store, data_dir))
+        settled = settle_events(keep(read_history(store, data_dir)))
         settled = keep(settled.select(*STATE_COLUMNS, *EVENT_ORDER, "kind", "outcome"))
         callbacks = settled.where("kind = 'callback'")
         store.publish(

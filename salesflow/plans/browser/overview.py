@@ -16,14 +16,16 @@ logger = logging.getLogger(__name__)
 
 
 def describe_schema(spark: SparkSession, schema: str) -> DataFrame:
-    """The tables and then the views of an allowed schema by name, each with its number of rows."""
+    """The tables and then the views of an allowed schema by name, with their rows and ``columns``."""
 
     def describe(rows: DataFrame, sort_no: int, kind: str, name: str) -> DataFrame:
+        names, types = (F.lit(list(values)) for values in zip(*rows.dtypes))
         return rows.select(
             F.lit(name).alias("table_name"),
             F.lit(kind).alias("table_type"),
             F.lit(sort_no).alias("sort_no"),
             F.count("*").alias("row_count"),
+            F.arrays_zip(names.alias("column_name"), types.alias("data_type")).alias("columns"),
         )
 
     objects = [
@@ -33,6 +35,13 @@ def describe_schema(spark: SparkSession, schema: str) -> DataFrame:
     return union_all(*objects) if objects else describe(spark.range(0), 0, "", "").where("false")
 
 
+def list_schema(spark: SparkSession, schema: str) -> DataFrame:
+    """List the columns of all tables and views in an allowed schema, without changing anything."""
+    columns = describe_schema(spark, schema).select("*", F.posexplode("columns"))
+    column_no = (F.col("pos") + 1).alias("column_no")
+    return columns.select("table_name", "table_type", "sort_no", column_no, "col.*", "row_count")
+
+
 def schema_visibility(spark: SparkSession) -> DataFrame:
     """For each allowed schema whether it is visible and has to be, with facts of the session."""
     names = F.explode(F.lit(list(catalog.ALLOWED_SCHEMAS))).alias("schema_name")
@@ -62,7 +71,18 @@ def catalog_objects(spark: SparkSession, data_dir: str, schema: str = "core") ->
         f"CREATE OR REPLACE VIEW {catalog.checked_name(schema, 'paid_orders')} AS "
         f"SELECT * FROM {catalog.checked_name(schema, 'stored_orders')} WHERE {IS_SALE}"
     )
-    return describe_schema(spark, schema)
+    return describe_schema(spark, schema).drop("columns")
+
+
+def catalog_schema_describe(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the order load's logs and a view of the failed pages in staging, then run ``list_schema``."""
+    for table in ("sync_runs", "order_pages", "order_details"):
+        catalog.publish_table(spark, data_dir, "staging", table)
+    spark.sql(
+        "CREATE OR REPLACE VIEW staging.failed_pages AS SELECT page_id, run_id, http_status "
+        "FROM staging.order_pages WHERE http_status IS DISTINCT FROM 200"
+    )
+    return list_schema(spark, "staging")
 
 
 def catalog_health(spark: SparkSession, data_dir: str) -> DataFrame:

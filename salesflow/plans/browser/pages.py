@@ -3,48 +3,55 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesflow.operators.paging import (
-    SortKey,
-    numbered_page,
-    page_offset,
-    seek_page,
-    with_row_numbers,
-)
+from salesflow.operators.paging import SortKey, numbered_pages, page_offset, seek_page, with_row_numbers
+from salesflow.plans.sales.basics import read_lines
+from salesflow.schemas import LINE_KEY
 from salesflow.sources import catalog
-from salesflow.sources.csv_files import read_csv, write_csv, write_page_csv
-from salesflow.sources.folders import Folder, materialize, output_folder
-from salesflow.sources.tables import read_for_parsing, read_table
+from salesflow.sources.csv_files import export_csv, read_csv, write_page_csv
+from salesflow.sources.folders import output_folder
+from salesflow.sources.tables import read_table
 
 logger = logging.getLogger(__name__)
 
 DEFAULT_PAGE_SIZE = 50
-# Any other table is sorted by all its columns, which also keeps its pages from overlapping.
-DEFAULT_SORTS = {"stored_orders": "-date_created,order_id"}
+DEFAULT_SORTS = {
+    "stored_orders": SortKey.parse("-date_created,order_id"),
+    "loaded_orders": SortKey.parse("-synced_at,order_id"),
+    "loaded_items": [*SortKey.parse("-synced_at"), *(SortKey(name, nulls_first=True) for name in LINE_KEY)],
+}
 
 
-def export_page(
+def read_pages(
+    spark: SparkSession, schema: str, table: str, pages: Sequence[int], page_size: int, sort_by: str | None = None
+) -> DataFrame:
+    """Pages of a table or view by name, sorted as asked, else by its usual order or its first column.
+
+    Where that order may have ties, a hash of the whole row breaks them, so pages never overlap.
+    """
+    rows = catalog.read_named(spark, schema, table)
+    if not sort_by and table in DEFAULT_SORTS:
+        return numbered_pages(rows, DEFAULT_SORTS[table], pages, page_size)
+    keys = SortKey.parse(sort_by) if sort_by else [SortKey(rows.columns[0])]
+    rows = rows.withColumn("_tie", F.xxhash64(F.to_json(F.struct("*"))))
+    return numbered_pages(rows, [*keys, SortKey("_tie")], pages, page_size).drop("_tie")
+
+
+def browse_page(
     spark: SparkSession,
-    folder: Folder,
     schema: str,
     table: str,
-    page: int,
+    page: int = 1,
     page_size: int = DEFAULT_PAGE_SIZE,
     sort_by: str | None = None,
 ) -> DataFrame:
-    """Write one page of a table or view to ``<schema>.<table>.page<n>.csv``, and return it."""
-    rows = catalog.read_named(spark, schema, table)
-    sort_by = sort_by or DEFAULT_SORTS.get(table)
-    keys = SortKey.parse(sort_by) if sort_by else [SortKey(name) for name in rows.columns]
-    shown = materialize(numbered_page(rows, keys, page, page_size))
-    name = f"{schema}.{table}.page{page}.csv"
-    write_page_csv(shown, folder, name)
-    logger.info("wrote %d rows to %s/%s", shown.count(), folder.path, name)
-    return shown
+    """Read one stable page of a table or view in the catalog."""
+    return read_pages(spark, schema, table, [page], page_size, sort_by)
 
 
 def table_page_export(
@@ -65,8 +72,11 @@ def table_page_export(
     catalog.checked_name(schema, table)
     page_offset(page, page_size)
     catalog.publish_table(spark, data_dir, "marketplace", "stored_orders")
-    folder = output_folder(spark, out_dir, "export")
-    return export_page(spark, folder, schema, table, page, page_size, sort_by)
+    shown = browse_page(spark, schema, table, page, page_size, sort_by)
+    folder, name = output_folder(spark, out_dir, "export"), f"{schema}.{table}.page{page}.csv"
+    write_page_csv(shown, folder, name)
+    logger.info("wrote %d rows to %s/%s", shown.coalesce(1).count(), folder.path, name)
+    return shown
 
 
 def table_seek_page(
@@ -88,9 +98,9 @@ def table_page_index(spark: SparkSession, data_dir: str, page_size: int = 250) -
     """Index all pages of the items table by their first row, so that a browser can jump to any."""
     page_offset(1, page_size)
     columns = ("item_id", "variation_id", "line_id")
-    items = read_table(spark, data_dir, "stored_items").select(*columns)
+    items = read_lines(spark, data_dir).select(*columns, "order_id")
     return (
-        with_row_numbers(items, [SortKey(name, nulls_first=True) for name in columns])
+        with_row_numbers(items, [SortKey(name, nulls_first=True) for name in items.columns])
         .groupBy(F.ceil(F.col("row_no") / page_size).alias("page_no"))
         .agg(
             (F.min("row_no") - 1).alias("row_offset"),
@@ -105,7 +115,6 @@ def table_csv_export(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, table: str = "stored_items"
 ) -> DataFrame:
     """Export a whole table as CSV files, and return what reading them back gives."""
-    rows = read_for_parsing(spark, data_dir, table)
-    folder = output_folder(spark, out_dir, "export") / table
-    write_csv(rows, folder)
-    return read_csv(spark, folder.path, rows.schema)
+    rows, folder = read_table(spark, data_dir, table), output_folder(spark, out_dir, "export")
+    export_csv(rows, folder, table)
+    return read_csv(spark, (folder / table).path, rows.schema)

@@ -9,13 +9,13 @@ from salesflow.functions.columns import holds
 from salesflow.functions.payload import is_empty
 from salesflow.operators.groups import union_all
 from salesflow.plans.orders.lines import LINE, LINE_COLUMNS, explode_lines
-from salesflow.plans.orders.load import upsert_items, upsert_staged_orders
-from salesflow.plans.orders.records import RECORD_ORDER, valid
+from salesflow.plans.orders.load import REJECTED_RECORDS, item_versions, order_versions, read_start_items
+from salesflow.plans.orders.records import RECORD_ORDER, rejected, valid
 from salesflow.plans.orders.staging import stage_records
 from salesflow.sources.folders import scratch
 from salesflow.sources.ledger import ITEMS, ORDERS
 from salesflow.sources.store import Store
-from salesflow.sources.tables import read_current, read_log
+from salesflow.sources.tables import read_log, read_start
 
 _ORIGIN = ("run_id", *RECORD_ORDER)
 
@@ -40,7 +40,7 @@ def _line_fault() -> Column:
 
 def run_transactions(records: DataFrame, lines: DataFrame) -> DataFrame:
     """Per run: its first ``fault`` in record order, or how many orders and lines it applies."""
-    of_records = records.select(
+    of_records = records.where("pos IS NOT NULL").select(
         *_ORIGIN,
         F.when(F.isnotnull("reason"), "bad_order").alias("fault"),
         F.lit(True).alias("is_order"),
@@ -68,11 +68,13 @@ def orders_strict_load(spark: SparkSession, data_dir: str, out_dir: str | None =
         lines = keep(strict_lines(records))
         outcomes = keep(run_transactions(records, lines))
         committed = outcomes.where("outcome = 'committed'")
+        rejects = rejected(records)
         records, lines = (rows.join(committed, "run_id", "semi") for rows in (records, lines))
         store.publish(
             {
-                "orders": upsert_staged_orders(read_current(store, data_dir, ORDERS), records),
-                "items": upsert_items(read_current(store, data_dir, ITEMS), lines),
+                **ORDERS.add(store, order_versions(records), read_start(store, data_dir, ORDERS)),
+                **ITEMS.add(store, item_versions(lines), read_start_items(store, data_dir)),
+                **REJECTED_RECORDS.set(store, rejects),
                 "run_transactions": outcomes,
             }
         )

@@ -5,6 +5,7 @@ Stacked below records, a stored order has no fetch time. That null sorts it firs
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,20 +16,22 @@ from salesflow.operators.groups import last_per_key, union_all, with_group_value
 from salesflow.operators.timelines import Timeline
 from salesflow.plans.orders.details import with_backfill
 from salesflow.plans.orders.lines import explode_lines
-from salesflow.plans.orders.load import item_versions, stored_item_versions, upsert_orders
+from salesflow.plans.orders.load import item_versions, order_versions, stored_item_versions
 from salesflow.plans.orders.records import (
     RECORD_ORDER,
     STATE_COLUMNS,
     parse_fields,
-    parse_records,
     read_valid_fields,
 )
 from salesflow.plans.orders.staging import stage_records
 from salesflow.schemas import LINE_KEY, PARTY_COLUMNS
 from salesflow.sources.folders import materialize, scratch
+from salesflow.sources.ledger import ORDERS
 from salesflow.sources.store import Store
 from salesflow.sources.tables import read_for_parsing, read_table
 
+SNAPSHOTS = replace(ORDERS, table="order_snapshots")
+
 
 def record_effects(orders: DataFrame, records: DataFrame) -> DataFrame:
     """Each record once, with the ``effect`` that it has on its order and whether it is stale."""
@@ -123,15 +126,14 @@ def orders_snapshot_diff(
 ) -> DataFrame:
     """Publish the orders table as of a cutoff and then as of now, and give the changes between."""
     store = Store(spark, out_dir)
-    pages = read_for_parsing(spark, data_dir, "order_pages")
     is_early = F.col("fetched_at") < time_literal(cutoff)
-
-    def publish(orders: DataFrame, new_pages: DataFrame) -> DataFrame:
-        store.publish({"order_snapshots": upsert_orders(orders, parse_records(new_pages))})
-        return store.read("order_snapshots")
-
-    old = publish(read_table(spark, data_dir, "stored_orders"), pages.where(is_early))
-    return diff_orders(old, publish(old, pages.where(~is_early)))
+    with scratch(spark) as keep:
+        records = stage_records(read_for_parsing(spark, data_dir, "order_pages"), keep, items=False)
+        stored = read_table(spark, data_dir, "stored_orders")
+        store.publish(SNAPSHOTS.rebuild(store, stored, order_versions(records.where(is_early))))
+        old = Store(spark, store.root.path, store.version)
+        store.publish(SNAPSHOTS.add(store, order_versions(records.where(~is_early))))
+    return diff_orders(SNAPSHOTS.read_differing(old, store), SNAPSHOTS.read_differing(store, old))
 
 
 def insert_only_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

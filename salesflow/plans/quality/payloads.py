@@ -20,7 +20,7 @@ from salesflow.plans.orders.records import (
     valid,
     with_order_fields,
 )
-from salesflow.sources.tables import read_for_parsing, read_log
+from salesflow.sources.tables import read_log, read_table
 
 CAST_OUTCOMES = ("missing", "converted", "failed")
 
@@ -89,7 +89,7 @@ def stored_orders_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     differing = F.array(*(F.when(~F.equal_null(name, f"stored.{name}"), name) for name in columns))
     faults = F.when(F.isnull("reason"), differing).otherwise(F.lit(["raw_json"]))
     return (
-        read_for_parsing(spark, data_dir, "stored_orders")
+        read_table(spark, data_dir, "stored_orders")
         .select("seller_id", "raw_json", F.struct(*columns).alias("stored"))
         .transform(ORDER.parse)
         .transform(with_order_fields)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from salesflow.functions.columns import quoted
 from salesflow.functions.money import for_all_units, money_difference, strict_money_total
 from salesflow.operators.groups import last_per_key, union_all
-from salesflow.plans.sales.basics import LINE_ORDER, read_current_lines
+from salesflow.plans.sales.basics import LINE_ORDER, read_current_lines, read_lines
 from salesflow.schemas import LINE_KEY
 from salesflow.sources.store import Store
 from salesflow.sources.tables import read_table
@@ -61,12 +61,13 @@ def stored_items_dedupe(
 
     A database's unique key lets rows with a null variation in again with every load.
     """
-    items = read_table(spark, data_dir, "stored_items")
+    items = read_lines(spark, data_dir)
+    numbered = items.where("line_id IS NOT NULL")
     removed = (F.count("*") - 1).alias("removed")
     store = Store(spark, out_dir).publish(
         {
             "repaired_items": last_per_key(items, LINE_KEY, LINE_ORDER, removed),
-            "removed_items": items.join(read_current_lines(spark, data_dir), "line_id", "anti"),
+            "removed_items": numbered.join(read_current_lines(spark, data_dir), "line_id", "anti"),
         }
     )
     return store.read("repaired_items").drop("raw_json")

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from salesflow.functions.times import day_of, month_of
 from salesflow.operators.groups import last_per_key
@@ -28,7 +29,19 @@ def read_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_orders(spark, data_dir).where(IS_SALE)
 
 
+def read_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored lines. Those that a load wrote repeat no key, and their ``line_id`` is null."""
+    items = read_table(spark, data_dir, "stored_items")
+    return items if "line_id" in items.columns else items.select(F.lit(None).cast("long").alias("line_id"), "*")
+
+
 def read_current_lines(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """The stored line synced last for each key. Only the named further columns are read."""
-    items = read_table(spark, data_dir, "stored_items").select(*LINE_KEY, *LINE_ORDER, *columns)
+    items = read_lines(spark, data_dir).select(*LINE_KEY, *LINE_ORDER, *columns)
     return last_per_key(items, LINE_KEY, LINE_ORDER)
+
+
+def earnings_per_unit() -> dict[str, Column]:
+    """What one unit of a line brings in, what was taken off its full price, and what it costs in fees."""
+    price_cut = F.greatest(F.col("full_unit_price") - F.col("unit_price"), F.lit(0))
+    return {"gross": F.col("unit_price"), "discount": price_cut, "fees": F.col("sale_fee")}

@@ -9,7 +9,8 @@ from salesflow.functions.money import for_all_units, money_difference, money_tot
 from salesflow.functions.times import time_slice
 from salesflow.operators.cooccurrence import repeated_pairs
 from salesflow.operators.timelines import Timeline
-from salesflow.plans.sales.basics import LINE_ORDER, read_current_lines, read_sales
+from salesflow.plans.sales.basics import LINE_ORDER, earnings_per_unit, read_current_lines, read_sales
+from salesflow.schemas import LINE_KEY
 from salesflow.sources.folders import materialize
 from salesflow.sources.tables import read_table
 
@@ -23,7 +24,7 @@ def top_listings(spark: SparkSession, data_dir: str, places: int = 10) -> DataFr
         .join(sales, "order_id")
         .groupBy("seller_id", "item_id")
         .agg(
-            F.max_by("title", F.when(F.isnotnull("title"), F.struct(*LINE_ORDER))).alias("title"),
+            F.max_by("title", F.when(F.isnotnull("title"), F.struct(*LINE_ORDER, *LINE_KEY))).alias("title"),
             F.try_sum("quantity").alias("units"),
             F.count_distinct("order_id").alias("sale_count"),
         )
@@ -36,7 +37,6 @@ def top_listings(spark: SparkSession, data_dir: str, places: int = 10) -> DataFr
 def listing_fees_discounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Work out what each listing earns from its sales after discounts and marketplace fees."""
     columns = ("currency_id", "quantity", "unit_price", "full_unit_price", "sale_fee")
-    price_cut = F.greatest(F.col("full_unit_price") - F.col("unit_price"), F.lit(0))
     fee_share = F.try_divide(F.col("fees").cast("double"), F.col("gross").cast("double"))
     return (
         read_current_lines(spark, data_dir, *columns)
@@ -45,9 +45,7 @@ def listing_fees_discounts(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("item_id", "currency_id")
         .agg(
             F.try_sum("quantity").alias("units"),
-            money_total(for_all_units("unit_price")).alias("gross"),
-            money_total(for_all_units(price_cut)).alias("discount"),
-            money_total(for_all_units("sale_fee")).alias("fees"),
+            *(money_total(for_all_units(amount)).alias(name) for name, amount in earnings_per_unit().items()),
         )
         .withColumns({"net": money_difference("gross", "fees"), "fee_share": fee_share})
     )
@@ -63,7 +61,7 @@ def listing_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     listing = ["item_id", "currency_id"]
     return (
-        Timeline(listing, ["date_created", "line_id"], time_slice("date_created"))
+        Timeline(listing, ["date_created", "line_id", "order_id", "variation_id"], time_slice("date_created"))
         .spells(prices, "unit_price", "date_created")
         .select(
             *listing,

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import sys
 import tempfile
+import threading
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -45,20 +46,31 @@ def prepare(spark: SparkSession) -> SparkSession:
     return spark
 
 
+_overriding = threading.Lock()
+# For each session and setting that is overridden: its own value, then those of the open blocks.
+_overrides: dict[tuple[SparkSession, str], list[str | None]] = {}
+
+
 @contextmanager
 def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings for the length of a block."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    try:
+    """Change session settings for the length of a block. Blocks may overlap, as those of threads do."""
+    with _overriding:
         for name, value in settings.items():
+            _overrides.setdefault((spark, name), [spark.conf.get(name, None)]).append(value)
             spark.conf.set(name, value)
+    try:
         yield
     finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+        with _overriding:
+            for name, value in settings.items():
+                own, *others = _overrides.pop((spark, name))
+                others.remove(value)
+                if others:
+                    _overrides[spark, name] = [own, *others]
+                if (restored := [own, *others][-1]) is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, restored)
 
 
 def ship_with_tasks(module_name: str) -> None:

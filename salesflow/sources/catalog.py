@@ -7,15 +7,19 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from salesflow.functions.columns import quoted
 from salesflow.schemas import SCHEMAS
 from salesflow.session import shared_folder
 from salesflow.sources.folders import Folder
-from salesflow.sources.tables import table_files
+from salesflow.sources.store import COMMITS, Store
+from salesflow.sources.tables import loaded_table, table_path
 
 # The schemas that may be browsed, and those of them that a healthy installation can see.
 ALLOWED_SCHEMAS = ("staging", "core", "wordpress", "active_campaign", "marketplace")
 REQUIRED_SCHEMAS = ("wordpress", "active_campaign")
 
+_STORE_PROPERTY, _TABLE_PROPERTY = "salesflow.store", "salesflow.table"
+
 
 def checked_schema(schema: str) -> str:
     """The quoted name of an allowed schema."""
@@ -32,8 +36,12 @@ def checked_name(schema: str, table: str) -> str:
 
 
 def read_named(spark: SparkSession, schema: str, table: str) -> DataFrame:
-    """A table or view."""
-    return spark.table(checked_name(schema, table))
+    """A table or view. One from ``publish_loaded`` is read through its store, which skips old files."""
+    name = checked_name(schema, table)
+    properties = dict(spark.sql(f"SHOW TBLPROPERTIES {name}").collect())
+    if _STORE_PROPERTY in properties:
+        return Store(spark, properties[_STORE_PROPERTY]).read(properties[_TABLE_PROPERTY])
+    return spark.table(name)
 
 
 def ensure_schema(spark: SparkSession, schema: str) -> None:
@@ -48,14 +56,45 @@ def publish_table(spark: SparkSession, data_dir: str, schema: str, table: str) -
 
     An earlier registration is replaced. A table whose files the catalog owns is never touched.
     """
+    if loaded := loaded_table(spark, data_dir, table):
+        publish_loaded(Store(spark, data_dir), loaded, schema, table)
+        return
+    name, location = _freed(spark, schema, table), Folder(spark, table_path(data_dir, table)).absolute()
+    spark.catalog.createTable(name, location, "parquet", StructType.fromDDL(SCHEMAS[table]))
+
+
+def publish_loaded(store: Store, table: str, schema: str, name: str) -> None:
+    """Register a store's table as a view, which shows the newest commit whenever it is read."""
+    root = store.root.absolute()
+    properties = f"'{_STORE_PROPERTY}' = {_string_literal(root)}, '{_TABLE_PROPERTY}' = '{table}'"
+    parts = f"variant_get(state, '$.tables.{table}.parts', 'array<struct<path: string>>')"
+    store.spark.sql(
+        f"""
+        CREATE VIEW {_freed(store.spark, schema, name)} TBLPROPERTIES ({properties}) AS
+        WITH newest AS (
+            SELECT parse_json(max_by(value, _metadata.file_name)) AS state
+            FROM text.{quoted(f"{root}/{COMMITS}/*.json")}
+        ), parts AS (
+            SELECT substring_index(part.path, '/', -1) AS name FROM newest LATERAL VIEW explode({parts}) AS part
+        )
+        SELECT {", ".join(map(quoted, store.read(table).columns))} FROM parquet.{quoted(f"{root}/{table}/*")}
+        WHERE _metadata.file_name IN (TABLE parts) OR split_part(_metadata.file_path, '/', -2) IN (TABLE parts)
+        """
+    )
+
+
+def _freed(spark: SparkSession, schema: str, table: str) -> str:
+    """The quoted name, with any earlier registration of files or of a store's table taken off it."""
     name = checked_name(schema, table)
-    location = Folder(spark, table_files(spark, data_dir, table)).absolute()
     ensure_schema(spark, schema)
     if spark.catalog.tableExists(name):
-        if spark.catalog.getTable(name).tableType != "EXTERNAL":
+        if spark.catalog.getTable(name).tableType == "EXTERNAL":
+            spark.sql(f"DROP TABLE {name}")
+        elif _STORE_PROPERTY in dict(spark.sql(f"SHOW TBLPROPERTIES {name}").collect()):
+            spark.sql(f"DROP VIEW {name}")
+        else:
             raise ValueError(f"{name} exists and is not an external table")
-        spark.sql(f"DROP TABLE {name}")
-    spark.catalog.createTable(name, location, "parquet", StructType.fromDDL(SCHEMAS[table]))
+    return name
 
 
 def list_objects(spark: SparkSession, schema: str) -> list[tuple[str, str]]:

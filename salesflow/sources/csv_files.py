@@ -32,6 +32,13 @@ def write_csv(rows: DataFrame, folder: Folder) -> None:
     rows.write.options(**_FORMAT, maxRecordsPerFile=ROWS_PER_FILE).csv(folder.path)
 
 
+def export_csv(rows: DataFrame, folder: Folder, name: str) -> None:
+    """Write a table to the subfolder of that name, superseding an earlier export once it is complete."""
+    with folder.temporary("_export") as draft:
+        write_csv(rows, draft)
+        folder.supersede(name, draft.name)
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read what was written here. A damaged row stops the job instead of turning into nulls."""
     reader = spark.read.schema(schema).options(
@@ -47,8 +54,8 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFr
 
 
 def write_page_csv(page: DataFrame, folder: Folder, name: str) -> None:
-    """Write a page, in the order of its ``row_no`` and without that column, to one new file."""
+    """Write a page, in the order of its ``row_no`` and without that column, to one file."""
     with folder.temporary("_export") as draft:
         write_csv(page.coalesce(1).sortWithinPartitions("row_no").drop("row_no"), draft)
         (part,) = (entry for entry in draft.names() if entry.startswith("part-"))
-        folder.rename(f"{draft.name}/{part}", name)
+        folder.supersede(name, f"{draft.name}/{part}")

@@ -1,7 +1,8 @@
 """Upserts into a relational database, and parallel reads from it.
 
 Spark's JDBC writer can only insert, and commits once per partition. Here each task opens its own
-DB-API connection and commits batches of upserts, which a retried task can safely repeat.
+DB-API connection and commits batches of upserts, which a retried task can safely repeat. Rows keep their
+stamps in the database, so the newest version wins in whatever order the connections commit.
 """
 
 from __future__ import annotations
@@ -12,20 +13,27 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import closing
 from dataclasses import dataclass
 from functools import partial
+from itertools import batched, groupby, pairwise
+from operator import itemgetter
 from typing import Any
 from urllib.parse import unquote, urlparse
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
+from salesflow.operators.groups import union_all
+from salesflow.operators.upsert import STAMPS
 from salesflow.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
 _FETCH_ROWS = 10_000
+# Filling changes no existing row, so it can commit less often.
+_FILLED_ROWS_PER_COMMIT = 5000
+_FILLED_TABLES = "filled_tables"
 _LOCK_WAIT_SECONDS = 3600
 
 
@@ -35,21 +43,21 @@ class Dialect:
 
     parameter: str
     on_conflict: str
-    assignment: str
+    new_value: str
     types: dict[str, str]
 
 
 MYSQL = Dialect(
     parameter="%s",
     on_conflict="ON DUPLICATE KEY UPDATE",
-    assignment="{column} = VALUES({column})",
+    new_value="VALUES({})",
     types={"string": "LONGTEXT CHARACTER SET utf8mb4", "timestamp_ntz": "DATETIME(6)"},
 )
 # SQLite would turn a DECIMAL into a double, so amounts and times are kept as text.
 SQLITE = Dialect(
     parameter="?",
     on_conflict="ON CONFLICT ({key}) DO UPDATE SET",
-    assignment="{column} = excluded.{column}",
+    new_value="excluded.{}",
     types={"long": "INTEGER", "string": "TEXT", "decimal": "TEXT", "timestamp_ntz": "TEXT"},
 )
 
@@ -89,78 +97,94 @@ class Database:
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A database table whose primary key is a BIGINT, or one together with a short text."""
+    """A database table whose primary key is a BIGINT, or one together with a short text.
+
+    A row has the ``updated`` columns of its last version and the ``insert_only`` ones of its first.
+    Any others stay as they were inserted.
+    """
 
     database: Database
     name: str
     schema: StructType
     key: str
     sub_key: str | None = None
+    updated: Sequence[str] = ()
+    insert_only: Sequence[str] = ()
 
     def __post_init__(self) -> None:
-        for name in (self.name, *self._primary_key, *self.schema.names):
+        for name in (self.name, *self.primary_key, *self.schema.names, *self.updated, *self.insert_only):
             if not re.fullmatch("[A-Za-z_][A-Za-z0-9_]*", name):
                 raise ValueError(f"unsafe identifier: {name!r}")
 
-    def create(self) -> None:
-        """Create the table unless it exists."""
+    @property
+    def primary_key(self) -> list[str]:
+        """The columns of the key."""
+        return [self.key, self.sub_key] if self.sub_key else [self.key]
+
+    def filled_once(self, rows: DataFrame) -> KeyedTable:
+        """Create the table and fill it with the rows, unless the database has it on record as filled."""
+        execute = self.database.execute
         parts = [f"{field.name} {self._column_type(field)}" for field in self.schema]
-        parts.append(f"PRIMARY KEY ({', '.join(self._primary_key)})")
-        self.database.execute(f"CREATE TABLE IF NOT EXISTS {self.name} ({', '.join(parts)})")
-
-    def upsert_statement(self, updated: Sequence[str]) -> str:
-        """The statement that inserts a row or, if its key exists, sets the ``updated`` columns."""
-        dialect, columns = self.database.dialect, self.schema.names
-        assignments = (dialect.assignment.format(column=name) for name in updated or [self.key])
-        on_conflict = dialect.on_conflict.format(key=", ".join(self._primary_key))
+        parts += [*(f"{name} VARCHAR(64)" for name in STAMPS), f"PRIMARY KEY ({', '.join(self.primary_key)})"]
+        execute(f"CREATE TABLE IF NOT EXISTS {self.name} ({', '.join(parts)})")
+        execute(f"CREATE TABLE IF NOT EXISTS {_FILLED_TABLES} (name VARCHAR(64) PRIMARY KEY)")
+        if not execute(f"SELECT 1 FROM {_FILLED_TABLES} WHERE name = '{self.name}'"):
+            self.upsert(rows, _FILLED_ROWS_PER_COMMIT)
+            execute(f"INSERT INTO {_FILLED_TABLES} VALUES ('{self.name}')")
+        return self
+
+    def upsert_statement(self) -> str:
+        """The statement that inserts a row or merges it, by its stamps, with that of its key."""
+        dialect, columns = self.database.dialect, [*self.schema.names, *STAMPS]
+        new, (first, last) = dialect.new_value.format, STAMPS
+        # MySQL assigns from left to right, so each stamp follows the columns that it decides on.
+        rules = {name: f"{new(first)} < {first}" for name in (*self.insert_only, first)}
+        rules |= {name: f"{new(last)} >= {last}" for name in (*self.updated, last)}
+        assignments = (f"{name} = CASE WHEN {rule} THEN {new(name)} ELSE {name} END" for name, rule in rules.items())
         return (
             f"INSERT INTO {self.name} ({', '.join(columns)}) "
             f"VALUES ({', '.join([dialect.parameter] * len(columns))}) "
-            f"{on_conflict} {', '.join(assignments)}"
+            f"{dialect.on_conflict.format(key=', '.join(self.primary_key))} {', '.join(assignments)}"
         )
 
-    def upsert(self, rows: DataFrame, updated: Sequence[str], commit_every: int) -> int:
-        """Upsert rows with distinct keys and return their number. Missing columns count as null.
+    def parameters(self, rows: DataFrame) -> list[Column]:
+        """A row's values for that statement. Missing columns are null, and missing stamps the oldest."""
+        # As text, amounts and times reach any database without passing through a float or a zone.
+        kinds = {field.name: "long" if field.dataType.typeName() == "long" else "string" for field in self.schema}
+        values = {name: (F.col(name) if name in rows.columns else F.lit(None)).cast(kinds[name]) for name in kinds}
+        values |= {name: _stamp_text(F.col(name)) if name in rows.columns else F.lit("0") for name in STAMPS}
+        return [value.alias(name) for name, value in values.items()]
+
+    def upsert(self, rows: DataFrame, commit_every: int) -> int:
+        """Upsert rows and return their number.
 
         Each connection gets its own range of keys, so that they don't wait for each other's locks.
         A batch that fails is rolled back and fails the job; the batches before it stay.
         """
         if commit_every < 1:
             raise ValueError("a commit needs at least one row")
-        # As text, amounts and times reach any database without passing through a float or a zone.
-        values = [
-            F.col(name) if kind == "bigint" else F.col(name).cast("string")
-            for name, kind in rows.to(self.schema).dtypes
-        ]
-        write = partial(_write, self.database.connect, self.upsert_statement(updated), commit_every)
+        write = partial(_write, self.database.connect, self.upsert_statement(), commit_every)
         written = (
-            rows.to(self.schema)
-            .select(*values)
-            .repartitionByRange(self.database.connections, *self._primary_key)
-            .sortWithinPartitions(*self._primary_key)
+            rows.select(*self.parameters(rows))
+            .repartitionByRange(self.database.connections, *self.primary_key)
+            .sortWithinPartitions(*self.primary_key)
             .mapInArrow(write, "written BIGINT")
         )
         return written.select(F.sum("written")).first()[0] or 0
 
-    def read(self, spark: SparkSession, left_out: Sequence[str] = ()) -> DataFrame:
-        """The table, read in parallel over key ranges that hold equally many keys.
+    def read(self, keys: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+        """The whole table or some of its columns, read in parallel over ranges of its key.
 
-        Columns to be ``left_out`` are not fetched.
+        The ranges divide the given ``keys`` evenly, so the database has nothing to sort or count.
         """
-        schema = StructType([field for field in self.schema if field.name not in left_out])
+        schema = StructType([self.schema[name] for name in columns or self.schema.names])
         parts = self.database.connections
-        ranges = self.database.execute(
-            f"SELECT MIN(id), MAX(id) FROM (SELECT id, NTILE({parts}) OVER (ORDER BY id) AS part "
-            f"FROM (SELECT DISTINCT {self.key} AS id FROM {self.name}) AS ids) AS cut GROUP BY part"
-        )
+        quantiles = F.percentile_approx(self.key, [number / parts for number in range(parts)])
+        cuts = sorted(set((keys.select(quantiles).first()[0] or [])[1:]))
         select = f"SELECT {', '.join(schema.names)} FROM {self.name} WHERE {self.key}"
-        queries = [f"{select} BETWEEN {low:d} AND {high:d}" for low, high in ranges]
+        queries = [f"{select} BETWEEN {low:d} AND {end - 1:d}" for low, end in pairwise([-(2**63), *cuts, 2**63])]
         fetch = partial(_fetch, self.database.connect, queries, to_arrow_schema(schema))
-        return spark.range(len(queries), numPartitions=parts).mapInArrow(fetch, schema)
-
-    @property
-    def _primary_key(self) -> list[str]:
-        return [self.key, self.sub_key] if self.sub_key else [self.key]
+        return keys.sparkSession.range(len(queries), numPartitions=parts).mapInArrow(fetch, schema)
 
     def _column_type(self, field: StructField) -> str:
         if field.name == self.sub_key:
@@ -169,6 +193,56 @@ class KeyedTable:
         return self.database.dialect.types.get(kind.typeName(), kind.simpleString())
 
 
+def commit_together(writes: Sequence[tuple[KeyedTable, DataFrame]], run: str, batch: str) -> DataFrame:
+    """Upsert into tables of one database, a transaction for each ``run`` and ``batch``, once computed.
+
+    A run's batches go in their order. One with a row that the database turns down is rolled back, and
+    ends its run. The result has the ``refusal`` of each batch so lost: ``refused`` or ``after_lost_batch``.
+    """
+    database, names = writes[0][0].database, [f"table_{number}" for number in range(len(writes))]
+    rows = union_all(
+        *(
+            rows.select(run, batch, F.lit(number).alias("table"), F.struct(*table.parameters(rows)).alias(name))
+            for number, (name, (table, rows)) in enumerate(zip(names, writes))
+        )
+    )
+    transact = partial(_transact, database.connect, [table.upsert_statement() for table, _ in writes])
+    keys = (f"{name}.{column}" for name, (table, _) in zip(names, writes) for column in table.primary_key)
+    # Taking locks in the order of tables and keys keeps connections from blocking each other for good.
+    in_order = rows.repartition(database.connections, run).sortWithinPartitions(run, batch, "table", *keys)
+    return in_order.mapInArrow(transact, "run LONG, batch LONG, refusal STRING").toDF(run, batch, "refusal")
+
+
+def _stamp_text(stamp: Column) -> Column:
+    """Digits that sort as the stamp does, and after "0"."""
+    return F.concat(
+        F.rpad(F.regexp_replace(stamp["at"].cast("string"), r"\D", ""), 20, "0"),
+        F.lpad((stamp["serial"].cast("decimal(20)") - F.lit(-(2**63))).cast("string"), 20, "0"),
+        *(F.lpad(F.zeroifnull(stamp[name]).cast("string"), 10, "0") for name in ("pos", "line_pos")),
+    )
+
+
+def _transact(
+    connect: Callable[[], Any], statements: Sequence[str], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+    ended_run = None
+    with closing(connect()) as connection:
+        for (run, batch), of_batch in groupby(rows, itemgetter(0, 1)):
+            if run == ended_run:
+                yield pa.record_batch({"run": [run], "batch": [batch], "refusal": ["after_lost_batch"]})
+                continue
+            try:
+                for table, of_table in groupby(of_batch, itemgetter(2)):
+                    for some in batched((tuple(row[3 + table].values()) for row in of_table), _FETCH_ROWS):
+                        connection.cursor().executemany(statements[table], some)
+                connection.commit()
+            except (connection.IntegrityError, connection.DataError):
+                connection.rollback()
+                ended_run = run
+                yield pa.record_batch({"run": [run], "batch": [batch], "refusal": ["refused"]})
+
+
 def _write(
     connect: Callable[[], Any], statement: str, commit_every: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:

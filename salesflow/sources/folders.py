@@ -57,10 +57,6 @@ class Folder:
         """The bytes in all files below."""
         return self._files.getContentSummary(self._entry()).getLength()
 
-    def file_count(self) -> int:
-        """The number of files below."""
-        return self._files.getContentSummary(self._entry()).getFileCount()
-
     def create(self) -> Folder:
         """Make the folder and its parents where they are missing."""
         self._files.mkdirs(self._entry())
@@ -89,6 +85,12 @@ class Folder:
         if self.has(new_name) or not self._files.rename(self._entry(name), self._entry(new_name)):
             raise FileExistsError(f"{self.path}/{new_name} exists already")
 
+    def supersede(self, name: str, draft: str) -> None:
+        """Give a finished draft its name. An entry that had it is kept in the subfolder ``_earlier``."""
+        if self.has(name):
+            self.rename(name, f"_earlier/{(self / '_earlier').create().fresh(name).name}")
+        self.rename(draft, name)
+
     @contextmanager
     def temporary(self, purpose: str) -> Iterator[Folder]:
         """A new subfolder that is removed again on leaving the block."""

@@ -1,70 +1,150 @@
-"""Keyed tables that take many small batches.
+"""Keyed tables whose loads cost as much as their changes.
 
-Rewriting a large table for every batch would cost as much as the table. A ledger appends each
-batch's changes as stamped versions instead, and folds them when it is read. Any table of a store
-can be carried on this way, since its rows have no stamps and so count as the oldest versions.
+A ledger is written in files that each hold a range of its first key column. A load rewrites only the
+files whose range has one of its keys, and the commit goes on naming all others. Ids grow with time and
+changes concern recent ones, so a long history stays where it is, and reading never needs a shuffle.
+
+Rows keep their stamps, so the newest version wins in whatever order loads and streams bring them.
 """
 
 from __future__ import annotations
 
+import json
+from bisect import bisect_left
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesflow.operators.groups import rows_matching, union_all
+from salesflow.functions.columns import bind
+from salesflow.operators.groups import union_all
 from salesflow.operators.upsert import STAMPS, fold, stamped
 from salesflow.schemas import LINE_KEY, ORDER_KEY, PARTY_COLUMNS
-from salesflow.sources.store import Append, Changes, Store
+from salesflow.sources.store import Changes, Part, Rewrite, Store
 
 
 @dataclass(frozen=True)
 class Ledger:
-    """A table in a store whose parts each hold at most one version of a key."""
+    """A table in a store with one row per key, and the rules by which ``fold`` merges its versions."""
 
     table: str
     key: Sequence[str]
     insert_only: Sequence[str] = ()
-    max_parts: int = 32
+    newest_by: str | None = None
 
-    def seed(self, store: Store, rows: DataFrame) -> Changes:
+    def seed(self, store: Store, rows: DataFrame | None) -> Changes:
         """The change that starts the table from one row per key, unless the store has it."""
-        return {} if self.table in store.tables else {self.table: rows}
+        if self.table in store.tables:
+            return {}
+        return {self.table: lambda: self._rewrite(self._in_ranges(rows), [])}
+
+    def rebuild(self, store: Store, start: DataFrame | None, versions: DataFrame) -> Changes:
+        """The change that makes the table anew, from one row per key and versions on top of them."""
+        return {self.table: lambda: self._rewrite(self._merged(start, versions), store.parts(self.table))}
+
+    def add(
+        self, store: Store, versions: DataFrame, start: DataFrame | None = None, near: DataFrame | None = None
+    ) -> Changes:
+        """The change that adds stamped versions, to ``start`` if the store lacks the table.
+
+        Columns that the versions lack keep their values. Where versions are costly to compute, give
+        rows that have at least their values of the first key column as ``near``.
+        """
+        if self.table not in store.tables:
+            return self.rebuild(store, start, versions)
+
+        def rewrite() -> Rewrite | None:
+            touched = self._touched(store, versions if near is None else near)
+            if touched is None:
+                return None
+            return self._rewrite(self._merged(store.read_parts(self.table, touched), versions), touched)
+
+        return {self.table: rewrite}
+
+    def set(self, store: Store, rows: DataFrame, near: DataFrame | None = None) -> Changes:
+        """The change that makes plain rows the newest versions of their keys."""
+        return self.add(store, stamped(rows, serial=F.lit(store.version)), near=near)
 
-    def add(self, store: Store, versions: DataFrame) -> Changes:
-        """The change that adds versions. When parts pile up, all but the first become one."""
-        if len(store.parts(self.table)) < self.max_parts:
-            return {self.table: Append(self.fold(versions))}
-        recent = union_all(store.read(self.table, skip_parts=1), versions)
-        return {self.table: Append(self.fold(recent), keep_parts=1)}
+    def replace(self, store: Store, ids: DataFrame, rows: DataFrame) -> Changes:
+        """The change that puts rows in the place of all that have one of the ids as first key column."""
 
-    def set(self, store: Store, rows: DataFrame) -> Changes:
-        """The change that makes plain rows the newest versions of their keys."""
-        return self.add(store, stamped(rows, serial=F.lit(store.version)))
+        def rewrite() -> Rewrite:
+            touched = self._touched(store, ids) or []
+            others = store.read_parts(self.table, touched).join(ids, self.key[0], "anti")
+            return self._rewrite(self._in_ranges(others.unionByName(rows)), touched)
 
-    def lookup(self, store: Store, batch: DataFrame, column: str) -> DataFrame:
-        """All versions that agree in a column with some row of a batch."""
-        return rows_matching(store.read(self.table), batch, column)
+        return {self.table: rewrite}
+
+    def lookup(self, store: Store, batch: DataFrame, columns: int = 1) -> DataFrame:
+        """The stamped rows that agree with some row of a batch in the first so many key columns."""
+        on = list(self.key[:columns])
+        near = store.read_parts(self.table, self._touched(store, batch) or [])
+        return near.join(batch.select(*on).distinct(), on, "semi")
 
     def read(self, store: Store, *columns: str) -> DataFrame:
-        """The table as it stands, one row per key. Naming columns spares reading the others."""
-        versions = store.read(self.table)
-        columns = columns or [name for name in versions.columns if name not in STAMPS]
-        if len(store.parts(self.table)) == 1:
-            return versions.select(*columns)
-        needed = [name for name in versions.columns if name in (*self.key, *columns, *STAMPS)]
-        return self.fold(versions.select(*needed)).select(*columns)
-
-    def compact(self, store: Store) -> None:
-        """Rewrite the table as one part with one row per key."""
-        if len(store.parts(self.table)) > 1:
-            store.publish({self.table: self.fold(store.read(self.table))})
-
-    def fold(self, versions: DataFrame) -> DataFrame:
-        """One stamped row per key."""
+        """The table as it stands, or some of its columns."""
+        return store.read(self.table).select(*columns or "*")
+
+    def read_differing(self, store: Store, other: Store) -> DataFrame:
+        """The rows of the files that another version of the store doesn't have."""
+        parts = set(store.parts(self.table)) - set(other.parts(self.table))
+        return store.read_parts(self.table, sorted(parts)).drop(*STAMPS)
+
+    def fold(self, versions: DataFrame, kept: Sequence[str] = ()) -> DataFrame:
+        """One stamped row per key, with the ``kept`` columns from its first version too."""
         present = [name for name in self.insert_only if name in versions.columns]
-        return fold(versions, self.key, present)
+        return fold(versions, self.key, [*present, *kept], self.newest_by)
+
+    def _merged(self, rows: DataFrame | None, versions: DataFrame) -> DataFrame:
+        """Versions are folded first, so that a hot key brings only one of them to its range."""
+        versions = self.fold(versions)
+        if rows is None:
+            return self._in_ranges(versions)
+        kept = [name for name in rows.columns if name not in versions.columns]
+        rows = rows.drop("first_stamp") if kept else rows
+        return self.fold(self._in_ranges(union_all(rows, versions)), kept)
+
+    def _in_ranges(self, rows: DataFrame) -> DataFrame:
+        return rows.repartitionByRange(*self.key).sortWithinPartitions(*self.key)
+
+    def _rewrite(self, rows: DataFrame, replaced: list[Part]) -> Rewrite:
+        return Rewrite(rows, replaced, self._lead(rows))
+
+    def _lead(self, rows: DataFrame) -> Column:
+        """The first key column as a number or text that a commit can hold. Null is the least."""
+        lead = F.col(self.key[0])
+        if dict(rows.dtypes)[self.key[0]] in ("int", "bigint"):
+            return F.coalesce(lead, F.lit(-(2**63)))
+        return F.coalesce(lead.cast("string"), F.lit(""))
+
+    def _touched(self, store: Store, rows: DataFrame) -> list[Part] | None:
+        """The parts that may hold a key of the rows, or None if there are no rows.
+
+        Of the keys between one part's start and the next, only the least is collected.
+        """
+        parts, lead = store.parts(self.table), self._lead(rows)
+        starts = sorted({part.low for part in parts} - {None})
+        by_gap = rows.groupBy(*([_count_up_to(starts, lead)] if starts else []))
+        keys = sorted({row.least for row in by_gap.agg(F.min(lead).alias("least")).collect()} - {None})
+
+        def has_key(part: Part) -> bool:
+            place = bisect_left(keys, part.low)
+            return place < len(keys) and keys[place] <= part.high
+
+        return [part for part in parts if part.low is None or has_key(part)] if keys else None
+
+
+def _count_up_to(ordered: list[int] | list[str], value: Column) -> Column:
+    """How many of the sorted constants are at most the value, by binary search."""
+    kind = "string" if isinstance(ordered[0], str) else "bigint"
+    constants = F.from_json(F.lit(json.dumps(ordered)), f"array<{kind}>")
+    steps = F.lit([1 << bit for bit in reversed(range(len(ordered).bit_length()))])
+
+    def advance(wanted: Column, count: Column, step: Column) -> Column:
+        return F.when(F.get(constants, count + step - 1) <= wanted, count + step).otherwise(count)
+
+    return bind(value, lambda wanted: F.aggregate(steps, F.lit(0), lambda n, step: advance(wanted, n, step)))
 
 
 ORDERS = Ledger("orders", ORDER_KEY, PARTY_COLUMNS)

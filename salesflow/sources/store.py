@@ -1,7 +1,7 @@
 """Publishing several Parquet tables together, or not at all.
 
 Spark writes each table to a new folder below ``<root>/<table>/``. A small file in
-``<root>/_commits/`` then names the folders that make up every table, and that one step publishes
+``<root>/_commits/`` then names the parts that make up every table, and that one step publishes
 them. Nothing is ever overwritten, so a job that stops half way leaves no trace for readers and
 earlier versions stay readable. A store has one writer at a time.
 """
@@ -9,28 +9,40 @@ earlier versions stay readable. A store has one writer at a time.
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from salesflow.operators.upsert import STAMPS
 from salesflow.sources.folders import output_folder
 
+COMMITS = "_commits"
 
-@dataclass(frozen=True)
-class Append:
-    """Rows to put behind a table's parts, or behind only the first ``keep_parts`` of them."""
+
+class Part(NamedTuple):
+    """A file with the least and greatest key in it, or a folder whose keys aren't known."""
+
+    path: str
+    low: int | str | None = None
+    high: int | str | None = None
+
+
+class Rewrite(NamedTuple):
+    """Rows that take the place of some parts of a table, and the key by which files are described."""
 
     rows: DataFrame
-    keep_parts: int | None = None
+    replaced: Sequence[Part]
+    key: Column
 
 
-# By table name; a plain DataFrame replaces the table.
-Changes = Mapping[str, DataFrame | Append]
+# By table name. A DataFrame replaces the table; a function says what to rewrite, if anything.
+Change = DataFrame | Callable[[], Rewrite | None]
+Changes = Mapping[str, Change]
 
 
 class Store:
@@ -39,7 +51,7 @@ class Store:
     def __init__(self, spark: SparkSession, root: str | None = None, version: int | None = None):
         self.spark = spark
         self.root = output_folder(spark, root, "store")
-        self._commits = self.root / "_commits"
+        self._commits = self.root / COMMITS
         self.version = self._newest_version() if version is None else version
         self._state = {"tables": {}, "notes": {}}
         if self.version:
@@ -55,15 +67,20 @@ class Store:
         """The names of the published tables."""
         return sorted(self._state["tables"])
 
-    def parts(self, table: str) -> list[str]:
-        """The folders of a table below the root, oldest first."""
-        return self._state["tables"][table]["parts"] if table in self.tables else []
+    def parts(self, table: str) -> list[Part]:
+        """The parts of a table, with their paths below the root."""
+        return [Part(**part) for part in self._state["tables"].get(table, {}).get("parts", [])]
 
-    def read(self, table: str, skip_parts: int = 0) -> DataFrame:
-        """A published table."""
+    def read(self, table: str) -> DataFrame:
+        """A published table, without the stamps that order its versions."""
+        return self.read_parts(table, self.parts(table)).drop(*STAMPS)
+
+    def read_parts(self, table: str, parts: Sequence[Part]) -> DataFrame:
+        """Some parts of a published table, as they are written."""
         schema = StructType.fromJson(self._state["tables"][table]["schema"])
-        paths = [(self.root / part).path for part in self.parts(table)[skip_parts:]]
-        return self.spark.read.schema(schema).parquet(*paths)
+        if not parts:
+            return self.spark.createDataFrame([], schema).limit(0)
+        return self.spark.read.schema(schema).parquet(*((self.root / part.path).path for part in parts))
 
     def publish(self, changes: Changes, **notes: Any) -> Store:
         """Write the changes and commit them together with the notes."""
@@ -86,15 +103,19 @@ class Store:
         self.version, self._state = self.version + 1, state
         return self
 
-    def _write(self, table: str, change: DataFrame | Append) -> dict:
-        if not isinstance(change, Append):
-            change = Append(change, keep_parts=0)
+    def _write(self, table: str, change: Change) -> dict:
         folder = (self.root / table).fresh(f"v{self.version + 1}")
-        change.rows.write.parquet(folder.path)
-        return {
-            "parts": [*self.parts(table)[: change.keep_parts], f"{table}/{folder.name}"],
-            "schema": change.rows.schema.jsonValue(),
-        }
+        if isinstance(change, DataFrame):
+            change.write.parquet(folder.path)
+            return _entry(change, [Part(f"{table}/{folder.name}")])
+        if (rewrite := change()) is None:
+            return self._state["tables"][table]
+        rows, replaced, key = rewrite
+        rows.write.parquet(folder.path)
+        files = self.spark.read.schema(rows.schema).parquet(folder.path).groupBy("_metadata.file_name")
+        ranges = files.agg(F.min(key), F.max(key)).collect()
+        written = {Part(f"{table}/{folder.name}/{name}", low, high) for name, low, high in ranges}
+        return _entry(rows, sorted(set(self.parts(table)) - set(replaced) | written))
 
     def _newest_version(self) -> int:
         """Versions have no gaps, so a few probes find the last without listing them all."""
@@ -107,5 +128,9 @@ class Store:
         return version
 
 
+def _entry(rows: DataFrame, parts: list[Part]) -> dict:
+    return {"parts": [part._asdict() for part in parts], "schema": rows.schema.jsonValue()}
+
+
 def _commit_name(version: int) -> str:
     return f"{version:010d}.json"

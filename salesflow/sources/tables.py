@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from salesflow.schemas import LINE_KEY, LOG_IDS, SCHEMAS
+from salesflow.schemas import LOG_IDS, SCHEMAS
 from salesflow.session import prepare
 from salesflow.sources.folders import Folder
 from salesflow.sources.ledger import ITEMS, ORDERS, SELLERS, STATES, TOKENS, Ledger
@@ -13,10 +12,8 @@ from salesflow.sources.store import Store
 
 # The tables that loads maintain, by the name of the input that they start from.
 _MAINTAINED = {f"stored_{kept.table}": kept for kept in (ORDERS, ITEMS, SELLERS, TOKENS, STATES)}
-# Below this size per core, a file has too few row groups to share them out evenly.
-_EVEN_SHARE_BYTES = 8 << 20
-# Less than this is parsed faster than a task starts.
-_SMALLEST_SHARE_BYTES = 128 << 10
+# Compressed JSON of this size is some minutes of parsing.
+TASK_BYTES = 64 << 20
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -28,19 +25,24 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table, with its declared schema.
 
     If loads have published to ``data_dir``, a ``stored_`` table is read as they left it. That lets
-    every report run on the output of the loads.
+    every report run on the output of the loads. Loaded lines are known by their key, and have no id.
     """
-    published = _read_published(prepare(spark), data_dir, name)
-    return _read_files(spark, data_dir, name) if published is None else published
+    loaded = loaded_table(prepare(spark), data_dir, name)
+    if loaded:
+        return Store(spark, data_dir).read(loaded)
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+
 
+def loaded_table(spark: SparkSession, data_dir: str, name: str) -> str | None:
+    """The table that loads have published to the folder in the place of an input table, if any."""
+    if name in _MAINTAINED and _MAINTAINED[name].table in Store(spark, data_dir).tables:
+        return _MAINTAINED[name].table
+    return None
 
-def table_files(spark: SparkSession, data_dir: str, name: str) -> str:
-    """The one place that holds what ``read_table`` gives, for registering it in a catalog."""
-    store = Store(spark, data_dir)
-    parts = store.parts(_MAINTAINED[name].table) if name in _MAINTAINED else []
-    if len(parts) > 1:
-        raise ValueError(f"batches were appended to {name}; run compact_store first")
-    return (store.root / parts[0]).path if parts else table_path(data_dir, name)
+
+def read_start(store: Store, data_dir: str, table: Ledger) -> DataFrame | None:
+    """The input table that a store's first load starts from, or None once it has its own."""
+    return None if table.table in store.tables else read_current(store, data_dir, table)
 
 
 def read_current(store: Store, data_dir: str, table: Ledger) -> DataFrame:
@@ -56,32 +58,11 @@ def read_log(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table of payloads, copies included, in enough partitions to keep all cores busy.
+    """A log of payloads, copies included, dealt out evenly over at least as many tasks as there are cores.
 
-    JSON compresses so well that a small file holds seconds of parsing. Such a table is dealt out
-    over the cores; any other is read without a shuffle.
+    JSON compresses so well and so unevenly that a file's size says little about the parsing in it,
+    which costs far more than this shuffle.
     """
-    published = _read_published(prepare(spark), data_dir, name)
-    if published is not None:
-        return published
-    table, cores = _read_files(spark, data_dir, name), spark.sparkContext.defaultParallelism
     size = Folder(spark, table_path(data_dir, name)).size()
-    if size >= cores * _EVEN_SHARE_BYTES:
-        return table
-    tasks = min(cores, 2 + size // _SMALLEST_SHARE_BYTES)
-    return table.repartition(tasks, "_metadata.file_name", "_metadata.row_index")
-
-
-def _read_files(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
-
-
-def _read_published(spark: SparkSession, data_dir: str, name: str) -> DataFrame | None:
-    if name not in _MAINTAINED:
-        return None
-    table, store = _MAINTAINED[name], Store(spark, data_dir)
-    if table.table not in store.tables:
-        return None
-    rows = table.read(store)
-    # A loaded line is known by its key, from which it gets an id like that of an input line.
-    return rows.select(F.xxhash64(*LINE_KEY).alias("line_id"), "*") if table is ITEMS else rows
+    tasks = spark.sparkContext.defaultParallelism + size // TASK_BYTES
+    return read_table(spark, data_dir, name).repartition(tasks, "_metadata.file_name", "_metadata.row_index")

@@ -6,21 +6,18 @@ rules of the batch job, for just the keys that it touches.
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from salesflow.operators.upsert import STAMPS
 from salesflow.plans.auth.states import digest_events, settle_events, state_history, state_summaries
 from salesflow.plans.billing.polls import decide_reports, parse_polls
-from salesflow.sources.folders import Keep
 from salesflow.sources.ledger import STATES, Ledger
-from salesflow.sources.store import Changes, Store
+from salesflow.sources.store import Store
 from salesflow.sources.tables import read_current
 from salesflow.streaming.logs import stream_logs
-from salesflow.streaming.sinks import commit_each_batch, no_rows
+from salesflow.streaming.sinks import follow_decisions, no_rows
 
 SIGN_IN_HISTORY = Ledger("sign_in_history", ("state_hash", "event_id"))
 STATE_OUTCOMES = Ledger("state_outcomes", ("state_hash",))
@@ -28,23 +25,6 @@ POLLS = Ledger("report_polls", ("report_id", "response_id"))
 REPORT_STATUS = Ledger("report_status", ("report_id",))
 
 
-def _follow_decisions(
-    store: Store,
-    stream: DataFrame,
-    facts: Ledger,
-    decisions: Ledger,
-    decide: Callable[[DataFrame], DataFrame],
-) -> DataStreamWriter:
-    (key,) = decisions.key
-
-    def changes_of(batch: DataFrame, keep: Keep) -> Changes:
-        arrived = keep(batch)
-        known = facts.lookup(store, arrived, key).drop(*STAMPS).unionByName(arrived)
-        return {**facts.set(store, arrived), **decisions.set(store, decide(known))}
-
-    return commit_each_batch(stream, store, decisions.table, changes_of)
-
-
 def follow_states(store: Store, states: DataFrame, digested_events: DataFrame) -> DataStreamWriter:
     """Keep ``STATE_OUTCOMES`` up to date from a stream that went through ``digest_events``."""
     untouched = states.selectExpr(
@@ -57,7 +37,7 @@ def follow_states(store: Store, states: DataFrame, digested_events: DataFrame) -
     )
     history = state_history(states, no_rows(digested_events))
     store.publish({**SIGN_IN_HISTORY.seed(store, history), **STATE_OUTCOMES.seed(store, untouched)})
-    return _follow_decisions(
+    return follow_decisions(
         store,
         digested_events.where("state_hash IS NOT NULL"),
         SIGN_IN_HISTORY,
@@ -68,9 +48,7 @@ def follow_states(store: Store, states: DataFrame, digested_events: DataFrame) -
 
 def follow_report_status(store: Store, polls: DataFrame) -> DataStreamWriter:
     """Keep ``REPORT_STATUS`` up to date from a stream that went through ``parse_polls``."""
-    none = no_rows(polls)
-    store.publish({**POLLS.seed(store, none), **REPORT_STATUS.seed(store, decide_reports(none))})
-    return _follow_decisions(store, polls, POLLS, REPORT_STATUS, decide_reports)
+    return follow_decisions(store, polls, POLLS, REPORT_STATUS, decide_reports)
 
 
 def stream_state_redemption(

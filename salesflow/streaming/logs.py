@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import math
-import threading
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,53 +10,34 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from salesflow.schemas import LOG_IDS, SCHEMAS
-from salesflow.session import configured, prepare
+from salesflow.session import prepare
 from salesflow.sources.folders import Folder
-from salesflow.sources.tables import read_for_parsing, read_table, table_path
+from salesflow.sources.tables import TASK_BYTES, read_for_parsing, read_table, table_path
 
 DELIVERIES = 3
-FILES_PER_BATCH = 1000
-# Every partition of a stream's state costs several files per batch, however little it holds.
-LOG_BYTES_PER_PARTITION = 1 << 20
-# The state of a longer log, or of one that keeps growing, is kept on disk and not in the heap.
-LOG_BYTES_FOR_STATE_IN_MEMORY = 1 << 30
-STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
-_PARTITIONS = "spark.sql.shuffle.partitions"
-# A stream copies the session's settings as it starts, so streams start one at a time.
-_starting = threading.Lock()
+
+Narrow = Callable[[DataFrame], DataFrame]
 
 
 def file_stream(
-    spark: SparkSession,
-    folder: str,
-    schema: StructType | str,
-    files_per_batch: int = FILES_PER_BATCH,
+    spark: SparkSession, folder: str, schema: StructType | str, batch_bytes: int | None = None
 ) -> DataFrame:
-    """The Parquet files below a folder, as they appear.
+    """The Parquet files below a folder as they appear, however old their rows or their dates are.
 
-    Their rows may be of any age, but Spark passes over a file dated a week before the newest one.
+    A batch takes files up to ``batch_bytes``, by default as much as gives every core one task.
     """
-    options = {"maxFilesPerTrigger": files_per_batch, "recursiveFileLookup": True}
+    options = {
+        "maxBytesPerTrigger": batch_bytes or TASK_BYTES * spark.sparkContext.defaultParallelism,
+        # Spark would pass over a file dated a week before the newest one, as a restore leaves it.
+        "maxFileAge": "10000000d",
+        "recursiveFileLookup": True,
+    }
     return prepare(spark).readStream.schema(schema).options(**options).parquet(folder)
 
 
-def catch_up(spark: SparkSession, writer: DataStreamWriter, log_bytes: float = math.inf) -> None:
-    """Start from the saved progress, work through all that has arrived, and stop.
-
-    ``log_bytes`` is the size that the logs will reach, where that is known.
-    """
-    partitions = min(int(spark.conf.get(_PARTITIONS)), 2 + log_bytes / LOG_BYTES_PER_PARTITION)
-    settings = {_PARTITIONS: str(int(partitions))}
-    if log_bytes > LOG_BYTES_FOR_STATE_IN_MEMORY:
-        settings |= STATE_ON_DISK
-    with _starting, configured(spark, settings):
-        query = writer.trigger(availableNow=True).start()
+def catch_up(writer: DataStreamWriter) -> None:
+    """Start from the saved progress, work through all that has arrived, and stop."""
+    query = writer.trigger(availableNow=True).start()
     try:
         query.awaitTermination()
     finally:
@@ -75,38 +54,28 @@ class Inbox:
         parts = log.withColumn("delivery", F.pmod(F.hash(row_id), DELIVERIES))
         parts.write.partitionBy("delivery").parquet(self._waiting.path)
 
-    def deliver(self, numbers: range) -> DataFrame:
-        """Let these deliveries arrive, and give a stream that takes them in as many batches."""
+    def deliver(self, number: int) -> DataFrame:
+        """Let a delivery arrive, and give the stream of all that has."""
         arrived = (self._folder / "arrived").create()
-        files = 0
-        for number in numbers:
-            part = f"{self._waiting.name}/delivery={number}"
-            if self._folder.has(part):
-                files += (self._folder / part).file_count()
-                self._folder.rename(part, f"arrived/{arrived.fresh('delivery').name}")
-        per_batch = max(math.ceil(files / len(numbers)), 1)
-        return file_stream(arrived.spark, arrived.path, self._schema, per_batch)
+        part = f"{self._waiting.name}/delivery={number}"
+        if self._folder.has(part):
+            self._folder.rename(part, f"arrived/{arrived.fresh('delivery').name}")
+        return file_stream(arrived.spark, arrived.path, self._schema)
 
 
-def stream_logs(
-    folder: Folder,
-    data_dir: str,
-    logs: Sequence[str],
-    follow: Callable[..., DataStreamWriter],
-    in_place: bool,
-    narrow: Callable[[DataFrame], DataFrame] | None = None,
-) -> None:
-    """Feed the named logs to a writer until they are used up.
+def arrivals(
+    folder: Folder, data_dir: str, logs: Sequence[str], in_place: bool, narrow: Narrow | None = None
+) -> Iterator[list[DataFrame]]:
+    """The named logs as streams, once for each time that a job is to catch up with them.
 
-    ``in_place`` is for logs that are folders in which files keep landing: each call takes up the
-    new ones. Otherwise the logs are replayed through inboxes below ``folder``, with a stop after
-    the first batch and a second start from the saved progress. ``narrow`` cuts a log down before
-    anything of it is written.
+    ``in_place`` is for logs that are folders in which files keep landing: the job catches up once.
+    Otherwise the logs are replayed through inboxes below ``folder``, and it stops and starts again
+    between deliveries. ``narrow`` cuts a log down before anything of it is written.
     """
     spark = folder.spark
     if in_place:
         streams = [file_stream(spark, table_path(data_dir, name), SCHEMAS[name]) for name in logs]
-        catch_up(spark, follow(*(map(narrow, streams) if narrow else streams)))
+        yield list(map(narrow, streams)) if narrow else streams
         return
 
     def at_rest(name: str) -> DataFrame:
@@ -115,6 +84,18 @@ def stream_logs(
         return read_for_parsing(spark, data_dir, name)
 
     inboxes = [Inbox(folder / name, at_rest(name), LOG_IDS[name]) for name in logs]
-    size = sum(Folder(spark, table_path(data_dir, name)).size() for name in logs)
-    for numbers in (range(1), range(1, DELIVERIES)):
-        catch_up(spark, follow(*(inbox.deliver(numbers) for inbox in inboxes)), size)
+    for number in range(DELIVERIES):
+        yield [inbox.deliver(number) for inbox in inboxes]
+
+
+def stream_logs(
+    folder: Folder,
+    data_dir: str,
+    logs: Sequence[str],
+    follow: Callable[..., DataStreamWriter],
+    in_place: bool,
+    narrow: Narrow | None = None,
+) -> None:
+    """Feed the ``arrivals`` of the named logs to a writer until they are used up."""
+    for streams in arrivals(folder, data_dir, logs, in_place, narrow):
+        catch_up(follow(*streams))

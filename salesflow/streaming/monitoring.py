@@ -1,7 +1,7 @@
-"""Watching the order calls as they happen, with Spark's own streaming state.
+"""Watching the order calls as they happen.
 
-By default that state is kept for good, so a row counts however late it is. Where lateness has a
-known limit, ``max_lateness`` (such as ``"3 days"``) lets Spark forget everything older.
+A row counts however late it is, so nothing can ever be forgotten. What has been seen is therefore kept
+in tables, in ranges of runs or hours of which a batch reads only its own, and not in streaming state.
 """
 
 from __future__ import annotations
@@ -14,83 +14,65 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from salesflow.functions.responses import is_blocked
-from salesflow.functions.times import from_instant, interval, time_slice, to_instant
+from salesflow.functions.times import hour_of, seconds_between, time_slice
+from salesflow.operators.groups import union_all
 from salesflow.plans.orders.details import CALL_KEY
 from salesflow.plans.orders.lines import sound_line_count
 from salesflow.plans.orders.records import parse_fields, valid
 from salesflow.sources.ledger import Ledger
 from salesflow.sources.store import Store
 from salesflow.streaming.logs import stream_logs
-from salesflow.streaming.sinks import checkpointed, commit_each_batch, no_rows
+from salesflow.streaming.sinks import follow_decisions
 
 MATCH_WINDOW = timedelta(seconds=600)
-MATCHES_SCHEMA = """
-    page_id BIGINT, pos INT, detail_id BIGINT, order_id BIGINT,
-    waited_seconds BIGINT, line_count BIGINT"""
+DETAIL_CALLS = Ledger("detail_calls", (*CALL_KEY, "page_id", "pos", "detail_id"))
+DETAIL_MATCHES = Ledger("detail_matches", DETAIL_CALLS.key)
 
 RESPONSE_KINDS = ("succeeded", "throttled", "blocked", "denied", "not_found", "failed")
-HOURLY_RESPONSES = Ledger("hourly_responses", ("endpoint", "hour_start"))
+SEEN_RESPONSES = Ledger("seen_responses", ("hour_start", "endpoint", "id"))
+HOURLY_RESPONSES = Ledger("hourly_responses", ("hour_start", "endpoint"))
 
 _LOGS = ["order_pages", "order_details"]
 
 
-def follow_detail_matches(
-    store: Store, pages: DataFrame, details: DataFrame, max_lateness: str | None = None
-) -> DataStreamWriter:
-    """Append each pair of a record without items and a timely answer to ``detail_matches``.
+def follow_detail_matches(store: Store, pages: DataFrame, details: DataFrame) -> DataStreamWriter:
+    """Add each pair of a record without items and a timely answer to ``DETAIL_MATCHES``, once."""
+    needy = valid(parse_fields(pages)).where("lacks_items").select("page_id", "pos", *CALL_KEY, "fetched_at")
+    answers = details.where("http_status = 200").withColumn("line_count", sound_line_count("body"))
+    calls = union_all(needy, answers.drop("http_status", "body"))
+    return follow_decisions(store, calls, DETAIL_CALLS, DETAIL_MATCHES, _timely_pairs, len(CALL_KEY))
 
-    The join key includes a time slot, so an order that is asked for very often is spread out, and
-    a record meets only the answers of its own slot and the next.
-    """
+
+def _timely_pairs(calls: DataFrame) -> DataFrame:
+    """A time slot in the join key spreads out an order that is asked for very often."""
     slot = time_slice("fetched_at", MATCH_WINDOW)
-    needy = (
-        valid(parse_fields(pages))
-        .where("lacks_items")
-        .select("page_id", "pos", *CALL_KEY, "fetched_at")
-        .transform(_once, ["page_id", "pos"], "asked_at", max_lateness)
-        .withColumn("slot", F.explode(F.array(slot, slot + 1)))
-        .drop("fetched_at")
-    )
-    answers = (
-        details.where("http_status = 200")
-        .withColumns({"slot": slot, "line_count": sound_line_count("body")})
-        .drop("http_status", "body")
-        .transform(_once, ["detail_id"], "answered_at", max_lateness)
-        .drop("fetched_at")
+    needy = calls.where("detail_id IS NULL").select(
+        *CALL_KEY,
+        "page_id",
+        "pos",
+        F.col("fetched_at").alias("asked_at"),
+        F.explode(F.array(slot, slot + 1)).alias("slot"),
     )
-    asked_at, answered_at = F.col("asked_at"), F.col("answered_at")
-    waited = (F.unix_micros(answered_at) - F.unix_micros(asked_at)) / 1_000_000
-    matches = (
+    answers = calls.where("detail_id IS NOT NULL").drop("page_id", "pos").withColumn("slot", slot)
+    waited = seconds_between("asked_at", "fetched_at")
+    return (
         needy.join(answers, [*CALL_KEY, "slot"])
-        .where(answered_at.between(asked_at, asked_at + interval(MATCH_WINDOW)))
-        .withColumn("waited_seconds", F.floor(waited))
-        .select("page_id", "pos", "detail_id", "order_id", "waited_seconds", "line_count")
+        .where(waited.between(0, int(MATCH_WINDOW.total_seconds())))
+        .select(*DETAIL_MATCHES.key, F.floor(waited).cast("bigint").alias("waited_seconds"), "line_count")
     )
-    writer = checkpointed(matches, store, "detail_matches")
-    return writer.format("parquet").option("path", (store.root / "detail_matches").path)
-
-
-def follow_response_counts(
-    store: Store, pages: DataFrame, details: DataFrame, max_lateness: str | None = None
-) -> DataStreamWriter:
-    """Keep ``HOURLY_RESPONSES`` up to date; each batch writes only the hours that it changed."""
-    common = ("fetched_at", _response_kind().alias("kind"))
-    counts = (
-        pages.select(F.lit("search").alias("endpoint"), F.col("page_id").alias("id"), *common)
-        .union(details.select(F.lit("detail"), "detail_id", *common))
-        .transform(_once, ["endpoint", "id"], "seen_at", max_lateness)
-        .groupBy("endpoint", F.window("seen_at", "1 hour"))
-        .agg(
-            F.count("*").alias("responses"),
-            *(F.count_if(F.col("kind") == kind).alias(kind) for kind in RESPONSE_KINDS),
-        )
-        .withColumn("hour_start", from_instant("window.start"))
-        .select("endpoint", "hour_start", "responses", *RESPONSE_KINDS)
-    )
-    store.publish(HOURLY_RESPONSES.seed(store, no_rows(counts)))
-    return commit_each_batch(
-        counts, store, "response_counts", lambda batch, _: HOURLY_RESPONSES.set(store, batch)
-    ).outputMode("update")
+
+
+def follow_response_counts(store: Store, pages: DataFrame, details: DataFrame) -> DataStreamWriter:
+    """Keep ``HOURLY_RESPONSES`` up to date; each batch counts only the hours that it has rows of."""
+    common = (hour_of("fetched_at").alias("hour_start"), _response_kind().alias("kind"))
+    searches = pages.select(F.lit("search").alias("endpoint"), F.col("page_id").alias("id"), *common)
+    responses = searches.union(details.select(F.lit("detail"), "detail_id", *common))
+    return follow_decisions(store, responses, SEEN_RESPONSES, HOURLY_RESPONSES, _hourly_counts)
+
+
+def _hourly_counts(responses: DataFrame) -> DataFrame:
+    kinds = (F.count_if(F.col("kind") == kind).alias(kind) for kind in RESPONSE_KINDS)
+    return responses.distinct().groupBy("endpoint", "hour_start").agg(F.count("*").alias("responses"), *kinds)
 
 
 def _response_kind() -> Column:
@@ -105,37 +87,22 @@ def _response_kind() -> Column:
     )
 
 
-def _once(stream: DataFrame, key: list[str], instant: str, max_lateness: str | None) -> DataFrame:
-    """Drop copies, also across batches, and add the fetch time as the event time ``instant``."""
-    timed = stream.withColumn(instant, to_instant("fetched_at"))
-    if max_lateness:
-        timed = timed.withWatermark(instant, max_lateness)
-    return timed.dropDuplicates([*key, instant])
-
-
 def stream_detail_match(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    in_place: bool = False,
-    max_lateness: str | None = None,
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, in_place: bool = False
 ) -> DataFrame:
     """Pair records that lack items with their detail answers while both are still arriving."""
     store = Store(spark, out_dir)
-    follow = partial(follow_detail_matches, store, max_lateness=max_lateness if in_place else None)
+    follow = partial(follow_detail_matches, store)
     stream_logs(store.root / "inboxes/detail_matches", data_dir, _LOGS, follow, in_place)
-    return spark.read.schema(MATCHES_SCHEMA).parquet((store.root / "detail_matches").path)
+    columns = ("page_id", "pos", "detail_id", "order_id", "waited_seconds", "line_count")
+    return DETAIL_MATCHES.read(store, *columns)
 
 
 def stream_response_windows(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    in_place: bool = False,
-    max_lateness: str | None = None,
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, in_place: bool = False
 ) -> DataFrame:
     """Count successes, throttling, denials and failures of the order calls hour by hour."""
     store = Store(spark, out_dir)
-    follow = partial(follow_response_counts, store, max_lateness=max_lateness if in_place else None)
+    follow = partial(follow_response_counts, store)
     stream_logs(store.root / "inboxes/response_counts", data_dir, _LOGS, follow, in_place)
     return HOURLY_RESPONSES.read(store)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,29 +13,23 @@ from salesflow.functions.money import money_total
 from salesflow.functions.times import day_of
 from salesflow.operators.groups import rows_matching, union_all
 from salesflow.operators.upsert import STAMPS, fold, stamped
-from salesflow.plans.orders.lines import LINE_COLUMNS, LINE_PLACE, rejected_lines
-from salesflow.plans.orders.load import current_items, item_versions, order_versions
-from salesflow.plans.orders.records import (
-    ORDER_COLUMNS,
-    RECORD_ORDER,
-    parse_fields,
-    rejected,
-    valid,
-)
+from salesflow.plans.orders.lines import LINE_COLUMNS
+from salesflow.plans.orders.load import REJECTED_RECORDS, item_changes, order_changes, read_start_items
+from salesflow.plans.orders.records import ORDER_COLUMNS, RECORD_ORDER, parse_fields, rejected, valid
 from salesflow.plans.orders.staging import stage_lines, stage_records
 from salesflow.plans.sales.basics import IS_SALE
 from salesflow.sources.folders import Keep
 from salesflow.sources.ledger import ITEMS, ORDERS, Ledger
 from salesflow.sources.store import Changes, Store
-from salesflow.sources.tables import read_current, read_table
+from salesflow.sources.tables import read_current, read_start, read_table
 from salesflow.streaming.logs import stream_logs
 from salesflow.streaming.sinks import commit_each_batch
 
 
 class SalesTotals(Ledger):
-    """A ledger whose parts are signed corrections, which add up instead of replacing each other."""
+    """A ledger whose versions are signed corrections, which add up instead of replacing each other."""
 
-    def fold(self, versions: DataFrame) -> DataFrame:
+    def fold(self, versions: DataFrame, kept: Sequence[str] = ()) -> DataFrame:
         """One row per key whose corrections don't cancel out."""
         return (
             versions.groupBy(*self.key)
@@ -43,52 +38,50 @@ class SalesTotals(Ledger):
         )
 
 
-REJECTED_RECORDS = Ledger("rejected_records", ("page_id", "pos"))
-REJECTED_LINES = Ledger("rejected_lines", LINE_PLACE)
-TOTALS = SalesTotals("sales_totals", ("seller_id", "currency_id", "day"))
+TOTALS = SalesTotals("sales_totals", ("day", "seller_id", "currency_id"))
 # What each order contributes to the totals, kept so that a newer version can withdraw it.
 COUNTED = Ledger("counted_orders", ("order_id",), ("seller_id",))
 _COUNTED = ("order_id", "seller_id", "status", "currency_id", "total_amount", "date_created")
 
 
-def follow_orders(store: Store, orders: DataFrame, pages: DataFrame) -> DataStreamWriter:
-    """Upsert a stream of pages into ``ORDERS``, which starts from ``orders``; keep the rejects."""
+def follow_orders(store: Store, start: DataFrame | None, pages: DataFrame) -> DataStreamWriter:
+    """Upsert a stream of pages into ``ORDERS``, which begins as ``start``, and keep the rejects."""
 
     def changes_of(batch: DataFrame, keep: Keep) -> Changes:
-        records = stage_records(batch, keep, items=False)
-        return {
-            **ORDERS.add(store, order_versions(records)),
-            **REJECTED_RECORDS.set(store, rejected(records)),
-        }
+        return order_changes(store, start, stage_records(batch, keep, items=False))
 
-    store.publish(ORDERS.seed(store, orders))
     return commit_each_batch(pages, store, "orders", changes_of)
 
 
-def follow_items(
-    store: Store, items: DataFrame, details: DataFrame, pages: DataFrame
-) -> DataStreamWriter:
+def follow_items(store: Store, start: DataFrame | None, details: DataFrame, pages: DataFrame) -> DataStreamWriter:
     """Upsert the lines in a stream of pages into ``ITEMS``, back-filling from details at rest."""
 
     def changes_of(batch: DataFrame, keep: Keep) -> Changes:
         records = stage_records(batch, keep, orders=False)
         lines = stage_lines(records, rows_matching(details, records, "run_id"), keep)
-        return {
-            **ITEMS.add(store, item_versions(lines)),
-            **REJECTED_LINES.set(store, rejected_lines(lines, "detail_id")),
-        }
+        return {**item_changes(store, start, lines), **REJECTED_RECORDS.set(store, rejected(records))}
 
-    store.publish(ITEMS.seed(store, current_items(items)))
     return commit_each_batch(pages, store, "items", changes_of)
 
 
+def follow_orders_and_items(store: Store, details: DataFrame, pages: DataFrame) -> DataStreamWriter:
+    """Do both for a store that has the tables, committing each batch's orders and lines together."""
+
+    def changes_of(batch: DataFrame, keep: Keep) -> Changes:
+        records = stage_records(batch, keep)
+        lines = stage_lines(records, rows_matching(details, records, "run_id"), keep)
+        return {**order_changes(store, None, records), **item_changes(store, None, lines)}
+
+    return commit_each_batch(pages, store, "orders_and_items", changes_of)
+
+
 def follow_sales_totals(store: Store, orders: DataFrame, pages: DataFrame) -> DataStreamWriter:
     """Keep ``TOTALS`` right: for each order in a batch, take out its old state and add its new."""
 
     def changes_of(batch: DataFrame, keep: Keep) -> Changes:
         records = stamped(valid(parse_fields(batch)), *RECORD_ORDER)
         arrived = keep(records.select(*_COUNTED, *STAMPS))
-        earlier = COUNTED.lookup(store, arrived, "order_id")
+        earlier = COUNTED.lookup(store, arrived)
         # Earlier versions alone give the state to withdraw; with the new ones, the state to add.
         versions = union_all(
             earlier.withColumn("sign", F.explode(F.lit([-1, 1]))),
@@ -97,9 +90,8 @@ def follow_sales_totals(store: Store, orders: DataFrame, pages: DataFrame) -> Da
         states = fold(versions, [*COUNTED.key, "sign"], COUNTED.insert_only)
         return {**COUNTED.add(store, arrived), **TOTALS.add(store, _corrections(states))}
 
-    if TOTALS.table not in store.tables:
-        totals = TOTALS.fold(_corrections(orders.withColumn("sign", F.lit(1))))
-        store.publish({TOTALS.table: totals, COUNTED.table: orders.select(*_COUNTED)})
+    totals = TOTALS.fold(_corrections(orders.withColumn("sign", F.lit(1))))
+    store.publish({**TOTALS.seed(store, totals), **COUNTED.seed(store, orders.select(*_COUNTED))})
     return commit_each_batch(pages, store, "sales_totals", changes_of)
 
 
@@ -118,8 +110,10 @@ def stream_orders_upsert(
 ) -> DataFrame:
     """Keep the orders table up to date as search pages land."""
     store = Store(spark, out_dir)
-    follow = partial(follow_orders, store, read_current(store, data_dir, ORDERS))
+    start = read_start(store, data_dir, ORDERS)
+    follow = partial(follow_orders, store, start)
     stream_logs(store.root / "inboxes/orders", data_dir, ["order_pages"], follow, in_place)
+    store.publish(ORDERS.seed(store, start))
     return ORDERS.read(store, *ORDER_COLUMNS, "synced_at")
 
 
@@ -128,9 +122,10 @@ def stream_items_upsert(
 ) -> DataFrame:
     """Keep the items table up to date as search pages land, back-filling from details at hand."""
     store = Store(spark, out_dir)
-    details = read_table(spark, data_dir, "order_details")
-    follow = partial(follow_items, store, read_current(store, data_dir, ITEMS), details)
+    start = read_start_items(store, data_dir)
+    follow = partial(follow_items, store, start, read_table(spark, data_dir, "order_details"))
     stream_logs(store.root / "inboxes/items", data_dir, ["order_pages"], follow, in_place)
+    store.publish(ITEMS.seed(store, start))
     return ITEMS.read(store, *LINE_COLUMNS, "synced_at")
 
 
@@ -141,4 +136,4 @@ def stream_sales_totals(
     store = Store(spark, out_dir)
     follow = partial(follow_sales_totals, store, read_current(store, data_dir, ORDERS))
     stream_logs(store.root / "inboxes/sales_totals", data_dir, ["order_pages"], follow, in_place)
-    return TOTALS.read(store)
+    return TOTALS.read(store, "seller_id", "currency_id", "day", "sale_count", "revenue")

@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from salesflow.operators.upsert import STAMPS
 from salesflow.sources.folders import Keep, scratch
+from salesflow.sources.ledger import Ledger
 from salesflow.sources.store import Changes, Store
 
 
@@ -18,12 +20,6 @@ def no_rows(stream: DataFrame) -> DataFrame:
     return stream.sparkSession.range(0).select(*columns).where("false")
 
 
-def checkpointed(stream: DataFrame, store: Store, name: str) -> DataStreamWriter:
-    """A writer that saves its progress in the store's folder."""
-    progress = store.root / f"checkpoints/{name}"
-    return stream.writeStream.option("checkpointLocation", progress.path)
-
-
 def commit_each_batch(
     stream: DataFrame, store: Store, name: str, changes_of: Callable[[DataFrame, Keep], Changes]
 ) -> DataStreamWriter:
@@ -37,10 +33,33 @@ def commit_each_batch(
         query_id = store.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         note = f"stream {name} {query_id}"
         if number <= store.notes.get(note, -1):
-            # Stateful steps save their state only when the batch is computed.
-            batch.write.format("noop").mode("append").save()
             return
         with scratch(store.spark) as keep:
             store.publish(changes_of(batch, keep), **{note: number})
 
-    return checkpointed(stream, store, name).foreachBatch(commit)
+    progress = store.root / f"checkpoints/{name}"
+    return stream.writeStream.option("checkpointLocation", progress.path).foreachBatch(commit)
+
+
+def follow_decisions(
+    store: Store,
+    stream: DataFrame,
+    facts: Ledger,
+    decisions: Ledger,
+    decide: Callable[[DataFrame], DataFrame],
+    key_columns: int = 1,
+) -> DataStreamWriter:
+    """A writer that keeps a stream's rows as ``facts``, and decides anew wherever a batch adds some.
+
+    Facts belong together if they agree in the first so many key columns, with which the key of the
+    decisions begins too. ``decide`` may be given a fact twice.
+    """
+
+    def changes_of(batch: DataFrame, keep: Keep) -> Changes:
+        arrived = keep(batch)
+        known = facts.lookup(store, arrived, key_columns).drop(*STAMPS).unionByName(arrived)
+        return {**facts.set(store, arrived), **decisions.set(store, decide(known), near=arrived)}
+
+    none = no_rows(stream)
+    store.publish({**facts.seed(store, none), **decisions.seed(store, decide(none))})
+    return commit_each_batch(stream, store, decisions.table, changes_of)

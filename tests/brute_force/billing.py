@@ -207,6 +207,28 @@ def billing_charges_load(tables):
         yield rows[-1] | {"seller_id": sellers.get(rows[-1]["report_id"]), "sightings": len(rows)}
 
 
+@expects
+def seller_billing_statement(tables):
+    columns = {"sale_fee": "sale_fees", "shipping": "shipping", "advertising": "advertising"}
+    columns |= {"fee_refund": "fee_refunds"}
+    statements = defaultdict(Counter)
+
+    def add(row, time, **amounts):
+        month = row[time] and row[time].date().replace(day=1)
+        statements[row["seller_id"], month, row["currency_id"]].update(amounts)
+
+    for order in tables.stored_orders:
+        if (order["status"] or "").lower() == "paid":
+            add(order, "date_created", sale_count=1, revenue=order["total_amount"] or 0)
+    for charge in billing_charges_load(tables):
+        if charge["seller_id"] is not None:
+            column = columns.get(charge["charge_type"], "other_charges")
+            add(charge, "charged_at", charge_count=1, billed=charge["amount"], **{column: charge["amount"]})
+    for (seller_id, month, currency_id), sums in statements.items():
+        net = sums["revenue"] - sums["billed"] if sums["charge_count"] else None
+        yield defaultdict(int, sums, seller_id=seller_id, month=month, currency_id=currency_id, net=net)
+
+
 @expects
 def billing_fallback_orders(tables):
     blocked = {run["seller_id"] for run in policy_blocked_runs(tables) if run["needs_fallback"]}

@@ -3,6 +3,7 @@
 from collections import Counter, defaultdict
 from datetime import datetime
 from decimal import Decimal
+from itertools import batched
 
 from tests.brute_force.tables import expects, first_true, grouped, keyed, only, pick
 from tests.brute_force.values import BAD, SECOND, amount, dump, get, integer, load, text, time
@@ -101,6 +102,7 @@ def with_loaded_lines(tables):
             "calls": calls,
             "detail_id": answered[-1]["detail_id"] if detail else None,
             "lines": taken(lines(record, source)),
+            "meets_unsound_line": any(line["reason"] == "bad_variation" for line in lines(record, source)),
         }
 
 
@@ -206,6 +208,36 @@ def orders_sync_restart(tables):
     return [order | line_totals(items[order["order_id"]]) for order in orders_sync(tables)]
 
 
+@expects
+def orders_database_sync(tables, size=100):
+    last_pages, committed = keyed(tables.order_pages, "run_id"), []
+    for run_id, run in grouped(with_loaded_lines(tables), "run_id").items():
+        for batch in batched(run, size):
+            if any(record["meets_unsound_line"] for record in batch):
+                break
+            if len(batch) == size or answer(last_pages[run_id]) is not None:
+                committed += batch
+    committed.sort(key=lambda record: pick(record, "fetched_at", "page_id", "pos"))
+    loaded = [line for record in committed for line in record["lines"]]
+    items = grouped(keyed(tables.stored_items + loaded, *LINE_KEY).values(), "order_id")
+    for order_id, rows in grouped(tables.stored_orders + committed, "order_id").items():
+        synced = {"lines_synced_at": max((item["synced_at"] for item in items[order_id]), default=None)}
+        yield rows[-1] | only(rows[0], *PARTIES) | line_totals(items[order_id]) | synced
+
+
+@expects
+def loaded_tables_browse(tables):
+    orders = [order | dict.fromkeys(["item_id", "variation_id", "quantity"]) for order in orders_sync(tables)]
+    items = [item | dict.fromkeys(["status", "total_amount"]) for item in order_items_sync(tables)]
+    for name, rows in (("loaded_orders", orders), ("loaded_items", items)):
+        rows.sort(key=lambda row: (*pick(row, *LINE_KEY[:2]), row["variation_id"] is not None, row["variation_id"]))
+        rows.sort(key=lambda row: row["synced_at"], reverse=True)
+        last = (len(rows) + 49) // 50
+        for place, row in enumerate(rows):
+            if place // 50 + 1 in (1, (last + 1) // 2, last):
+                yield row | {"table_name": name, "row_no": place + 1, "page_no": place // 50 + 1}
+
+
 def faults(record):
     items = get(record["order"], "order_items")
     yield first_true(bad_order=record["reason"], bad_items=items and not isinstance(items, list))

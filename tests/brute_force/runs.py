@@ -3,7 +3,7 @@
 from collections import Counter
 from datetime import datetime, timedelta
 
-from tests.brute_force.orders import answer, elements, records, taken
+from tests.brute_force.orders import answer, elements, order_items_sync, orders_sync, records, taken
 from tests.brute_force.tables import expects, first_true, grouped, keyed
 from tests.brute_force.values import (
     SECOND,
@@ -61,6 +61,33 @@ def sellers_wide_upsert(tables):
     return upsert_sellers(tables, [run for run in runs(tables) if run["seller_id"]], WIDE)
 
 
+@expects
+def seller_directory(tables):
+    sources = [seller | {"profile": seller} for seller in tables.stored_sellers] + list(runs(tables))
+    for seller_id, rows in grouped(sources, "seller_id").items():
+        seen = {name: [(text(get(row["profile"], name)) or "").strip() for row in rows] for name in NARROW}
+        seller = {name: next(filter(None, reversed(seen[name])), None) for name in NARROW}
+        if seller_id is not None:
+            yield seller | {"seller_id": seller_id, "display_name": seller["nickname"] or seller["email"] or "unknown"}
+
+
+@expects
+def sales_facts_refresh(tables):
+    orders, sellers = keyed(orders_sync(tables), "order_id"), keyed(sellers_sync(tables), "seller_id")
+    for line in order_items_sync(tables):
+        order, price = orders.get(line["order_id"], {}), line["unit_price"] or 0
+        if (order.get("status") or "").lower() == "paid":
+            full_price, fee = line["full_unit_price"], line["sale_fee"] or 0
+            cut = 0 if full_price is None else max(full_price - price, 0)
+            amounts = {"gross": price, "discount": cut, "fees": fee, "net": price - fee}
+            yield line | {
+                **{name: None if line["unit_price"] is None else amounts[name] * line["quantity"] for name in amounts},
+                **{name: order[name] for name in ("seller_id", "buyer_id")},
+                "site_id": sellers.get(order["seller_id"], {}).get("site_id"),
+                "day": order["date_created"].date(),
+            }
+
+
 @expects
 def search_requests(tables):
     for run in runs(tables):

@@ -15,6 +15,9 @@ from pyspark.sql.types import StructType
 from salesflow.schemas import SCHEMAS
 
 START = datetime(2025, 12, 1)
+RESULT_COLUMNS = dict(
+    line.split(": ") for line in Path(__file__).with_name("result_columns.txt").read_text().splitlines()
+)
 
 
 def at(seconds):
@@ -65,6 +68,11 @@ def values(result, *columns):
     return [row[0] if len(columns) == 1 else tuple(row) for row in rows]
 
 
+def assert_declared_columns(result, job_name):
+    """Compare names, order and types with the job's line in ``result_columns.txt``."""
+    assert ", ".join(f"{name} {kind}" for name, kind in result.dtypes) == RESULT_COLUMNS[job_name]
+
+
 def assert_same_rows(result, expected):
     """Compare a DataFrame with dicts in any order. JSON columns may spell numbers differently."""
 

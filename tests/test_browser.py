@@ -7,13 +7,51 @@ import pytest
 
 from salesflow.__main__ import build_parser, main
 from salesflow.plans.browser.overview import catalog_health, describe_schema
-from salesflow.plans.browser.pages import table_page_export
+from salesflow.plans.browser.pages import table_csv_export, table_page_export
+from salesflow.session import shared_folder
 from salesflow.sources import catalog
 from salesflow.sources.csv_files import read_csv, write_csv
 from salesflow.sources.folders import Folder
 from tests.support import values
 
 
+@pytest.fixture(autouse=True, scope="module")
+def leave_staging_as_it_was(spark):
+    yield
+    spark.sql("DROP VIEW IF EXISTS staging.numbers")
+    spark.sql("DROP TABLE IF EXISTS staging.posts")
+
+
+def test_exports_can_be_repeated(spark, odd_dir, empty_dir, out_dir):
+    for job in (table_page_export, table_csv_export):
+        assert not job(spark, odd_dir, out_dir).isEmpty()
+        assert job(spark, empty_dir, out_dir).isEmpty()
+    assert Path(out_dir, "marketplace.stored_orders.page3.csv").read_text().count("\n") == 1
+
+
+def test_a_deep_page_leaves_no_copy_of_the_table(spark, large_sample_dir, out_dir):
+    shared = Folder(spark, shared_folder(spark))
+    before = shared.size()
+    assert values(table_page_export(spark, large_sample_dir, out_dir, page=101), "row_no") == [*range(5001, 5051)]
+    assert shared.size() - before < 100_000
+
+
+def test_pages_never_overlap_where_the_order_has_ties(spark, empty_dir):
+    catalog.ensure_schema(spark, "staging")
+    spark.sql("CREATE OR REPLACE VIEW staging.numbers AS SELECT 1.5D AS tie, id DIV 2 AS n FROM range(6)")
+    request = {"schema": "staging", "table": "numbers", "page_size": 3}
+    pages = [values(table_page_export(spark, empty_dir, **request, page=page), "n") for page in (1, 2)]
+    assert sorted(pages[0] + pages[1]) == [0, 0, 1, 1, 2, 2]
+
+
+def test_a_schema_is_listed_from_the_command_line(spark, capsys):
+    catalog.ensure_schema(spark, "staging")
+    spark.sql("CREATE OR REPLACE VIEW staging.numbers AS SELECT 1 AS lonely")
+    before = catalog.list_objects(spark, "staging")
+    main(["list_schema", "staging", "--show", "100"])
+    assert "lonely" in capsys.readouterr().out and catalog.list_objects(spark, "staging") == before
+
+
 def test_a_page_is_exported_in_order_as_one_file(spark, odd_dir, out_dir):
     page = table_page_export(spark, odd_dir, out_dir, page=2, page_size=40)
     (file,) = Path(out_dir).glob("[!.]*")
@@ -80,7 +118,7 @@ def test_listing_skips_temporary_views_and_publishing_spares_managed_tables(spar
     spark.range(2).write.saveAsTable("wordpress.stored_sellers")
     with pytest.raises(ValueError):
         catalog.publish_table(spark, empty_dir, "wordpress", "stored_sellers")
-    listed = describe_schema(spark, "wordpress")
+    listed = describe_schema(spark, "wordpress").drop("columns")
     assert values(listed, *listed.columns) == [("stored_sellers", "BASE TABLE", 1, 2)]
 
 

@@ -1,19 +1,23 @@
 """What the order loads write, and how they behave when they are repeated or go wrong."""
 
+import json
 import sqlite3
 from contextlib import closing
 
 import pytest
 
 from salesflow.plans.orders.archive import order_page_scan
-from salesflow.plans.orders.batches import BatchLoad
+from salesflow.plans.orders.batches import BatchLoad, orders_sync_restart
 from salesflow.plans.orders.database import order_items_database_upsert, orders_database_upsert
 from salesflow.plans.orders.details import detail_backfill
 from salesflow.plans.orders.lines import item_rejects
-from salesflow.plans.orders.load import BadVariationError, orders_sync
+from salesflow.plans.orders.load import BadVariationError, orders_sync, orders_upsert_newest
+from salesflow.plans.orders.sellers import seller_directory, sellers_sync, sellers_wide_upsert
 from salesflow.plans.orders.strict import orders_strict_load
+from salesflow.plans.orders.transactions import orders_database_sync
 from salesflow.plans.quality.changes import orders_snapshot_diff
 from salesflow.plans.quality.tables import stored_items_dedupe
+from salesflow.session import configured
 from salesflow.sources.database import MYSQL, Database, KeyedTable
 from salesflow.sources.ledger import ITEMS, ORDERS
 from salesflow.sources.store import Store
@@ -51,6 +55,66 @@ def test_a_later_load_carries_on_from_the_store(spark, given, out_dir):
     assert values(Store(spark, out_dir).read("items"), "item_id") == ["A", "B", "C"]
 
 
+def test_a_small_load_leaves_the_other_files_alone(spark, given, out_dir):
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        orders_sync(spark, given(order_pages=[page(1, *(order(n, "A") for n in range(400)))]), out_dir)
+    before = Store(spark, out_dir)
+    orders = orders_sync(spark, given(order_pages=[page(2, order(399, "B"), order(400, "A"))]), out_dir)
+    assert orders.count() == 401
+    for table in ("orders", "items"):
+        kept = set(before.parts(table)) & set(Store(spark, out_dir).parts(table))
+        assert (len(before.parts(table)), len(kept)) == (8, 7)
+
+
+def run(run_id, **profile):
+    # The token is made up for the tests.
+    bundle = json.dumps({"access_token": "made up", "seller_id": 7, "me": profile})
+    return {"run_id": run_id, "started_at": at(run_id), "bundle_json": bundle}
+
+
+def test_loading_an_old_log_again_undoes_nothing_and_quarantines_add_up(spark, given, out_dir):
+    old, new = (
+        given(
+            order_pages=[page(n, {"id": 1, "status": name, "order_items": [{"item_id": "A", "sku": name}, n]}, n)],
+            sync_runs=[run(n, nickname=name)],
+        )
+        for n, name in ((1, "old"), (2, "new"))
+    )
+    for data_dir in (old, new, old):
+        orders_sync(spark, data_dir, out_dir)
+    store = Store(spark, out_dir)
+    for table, column in (("orders", "status"), ("items", "sku"), ("sellers", "nickname")):
+        assert values(store.read(table), column) == ["new"]
+    for table in ("rejected_records", "rejected_lines"):
+        assert values(store.read(table), "page_id") == [1, 2]
+
+
+def test_whole_profiles_outlast_narrow_loads(spark, given, out_dir):
+    stored = [{"seller_id": 7, "first_name": "z"}]
+    data_dir = given(sync_runs=[run(2, nickname="n", first_name="a")], stored_sellers=stored)
+    sellers_sync(spark, data_dir, out_dir)
+    sellers_wide_upsert(spark, data_dir, out_dir)
+    sellers = sellers_sync(spark, given(sync_runs=[run(1, nickname="older")]), out_dir)
+    assert values(sellers, "nickname", "first_name") == [("n", "a")]
+
+
+def test_the_directory_skips_blanks_and_needs_some_name(spark, given):
+    runs = [run(1, nickname=0, email=" a@b.example\u2003"), run(2, nickname="\u00a0", email=None), run(3)]
+    data_dir = given(sync_runs=runs, stored_sellers=[{"seller_id": 8, "nickname": " "}])
+    directory = values(seller_directory(spark, data_dir), "seller_id", "email", "display_name")
+    assert directory == [(7, "a@b.example", "0"), (8, None, "unknown")]
+    with pytest.raises(Exception, match="display_name is blank"):
+        seller_directory(spark, data_dir, default_name=None).collect()
+
+
+@pytest.mark.parametrize("job", [orders_sync_restart, orders_upsert_newest, orders_database_upsert])
+def test_every_load_quarantines_records_and_unparsable_pages(spark, given, out_dir, job):
+    # The cut body is made up for the test.
+    job(spark, given(order_pages=[page(1, {}), page(2, body='{"results":['), page(3)]), out_dir=out_dir)
+    rejects = values(Store(spark, out_dir).read("rejected_records"), "page_id", "pos", "reason")
+    assert rejects == [(1, 0, "missing_id"), (2, None, "unparsable_page")]
+
+
 def test_a_load_can_be_kept_to_one_seller(spark, given):
     data_dir = given(order_pages=[page(1, order(1, "A")), page(2, order(2, "A"), seller_id=8)])
     assert values(orders_sync(spark, data_dir, seller_id=8), "order_id") == [2]
@@ -131,6 +195,20 @@ def test_a_batch_load_takes_up_pages_that_landed_after_it_finished(spark, given,
     assert values(ORDERS.read(Store(spark, out_dir)), "order_id") == [1, 2]
 
 
+def test_a_batch_load_plans_only_what_is_new_or_has_changed(spark, given, out_dir):
+    pages = [page(n, order(n, "A")) for n in (1, 2)]
+    data_dir = given(order_pages=pages)
+    stopped = BatchLoad(Store(spark, out_dir), data_dir, batch_count=1, batch_bytes=100)
+    assert list(stopped.pending) == [0, 1]
+    stopped.apply(0)
+    write_table(f"{data_dir}/order_pages.parquet", "order_pages", [page(1, order(3, "A")), pages[1]])
+    resumed = BatchLoad(Store(spark, out_dir), data_dir)
+    assert list(resumed.pending) == [1, 2]
+    resumed.run()
+    assert values(ORDERS.read(resumed.store), "order_id") == [1, 2, 3]
+    assert not BatchLoad(Store(spark, out_dir), data_dir).pending
+
+
 def test_back_filling_writes_the_lines_and_the_calls_to_repeat(spark, given, out_dir):
     found = detail(1, 1, '{"currency_id":"MXN","order_items":[{"item_id":"A"},3]}')
     unwanted = detail(4, 5, '{"order_items":[{"item_id":"Z"}]}')
@@ -183,22 +261,46 @@ def test_database_lines_are_not_repeated_by_null_variations_or_merged_by_case(sp
         assert values(items, "item_id", "variation_id") == [("A", None), ("a", None)]
 
 
+def test_a_line_that_the_database_refuses_undoes_its_batch_alone(spark, given, tmp_path, out_dir):
+    url = f"sqlite://{tmp_path}/a.db"
+    database, stored = Database.from_url(url), [{"order_id": 99}]
+    orders_database_sync(spark, given(stored_orders=stored), url)
+    database.execute("DELETE FROM orders")
+    database.execute(
+        "CREATE TRIGGER picky BEFORE INSERT ON order_items WHEN NEW.item_id = 'X'"
+        " BEGIN SELECT RAISE(ABORT, 'unwanted'); END"
+    )
+    pages = [
+        page(1, order(1, "A", status="paid"), order(2, "A"), order(1, status="lost"), order(4, "X"), order(5, "A")),
+        page(2, order(6, "A"), order(7, "A"), BAD_VARIATION, run_id=2),
+    ]
+    orders = orders_database_sync(spark, given(order_pages=pages, stored_orders=stored), url, out_dir, batch_size=2)
+    expected = [(1, "paid", 1), (2, None, 1), (6, None, 1), (7, None, 1)]
+    assert values(orders, "order_id", "status", "line_count") == expected
+    lost = Store(spark, out_dir).read("database_batches").where("reason IS NOT NULL")
+    reasons = [(1, 1, "refused"), (1, 2, "after_lost_batch"), (2, 1, "unsound_line")]
+    assert values(lost, "run_id", "batch_no", "reason") == reasons
+
+
 def test_a_failed_database_batch_is_rolled_back_and_earlier_ones_stay(spark, tmp_path):
     database = Database.sqlite(str(tmp_path / "a.db"), connections=1)
-    database.execute("CREATE TABLE t (id INTEGER PRIMARY KEY CHECK (id != 250))")
+    database.execute("CREATE TABLE t (id INTEGER PRIMARY KEY CHECK (id != 250), first_stamp, last_stamp)")
     rows = spark.range(400)
     table = KeyedTable(database, "t", rows.schema, "id")
     with pytest.raises(Exception, match="CHECK constraint"):
-        table.upsert(rows, [], commit_every=100)
-    assert values(table.read(spark), "id") == list(range(200))
+        table.upsert(rows, commit_every=100)
+    assert values(table.read(rows), "id") == list(range(200))
 
 
 def test_statements_for_mysql_and_unsafe_names(spark):
     schema = spark.range(1).selectExpr("id", "1 AS a", "2 AS b").schema
     database = Database.from_url("mysql://someone@db.example/sales")
     assert database.dialect is MYSQL
-    assert KeyedTable(database, "t", schema, "id").upsert_statement(["b"]) == (
-        "INSERT INTO t (id, a, b) VALUES (%s, %s, %s) ON DUPLICATE KEY UPDATE b = VALUES(b)"
+    assert KeyedTable(database, "t", schema, "id", updated=["b"]).upsert_statement() == (
+        "INSERT INTO t (id, a, b, first_stamp, last_stamp) VALUES (%s, %s, %s, %s, %s) ON DUPLICATE KEY UPDATE"
+        " first_stamp = CASE WHEN VALUES(first_stamp) < first_stamp THEN VALUES(first_stamp) ELSE first_stamp END,"
+        " b = CASE WHEN VALUES(last_stamp) >= last_stamp THEN VALUES(b) ELSE b END,"
+        " last_stamp = CASE WHEN VALUES(last_stamp) >= last_stamp THEN VALUES(last_stamp) ELSE last_stamp END"
     )
     with pytest.raises(ValueError):
         KeyedTable(database, "t; DROP TABLE u", schema, "id")

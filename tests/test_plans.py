@@ -5,12 +5,13 @@ import re
 import pytest
 
 from salesflow.jobs import all_jobs
-from salesflow.operators.upsert import split_near
+from salesflow.plans.models.cancellations import score, train
 from salesflow.plans.orders.lines import explode_lines
 from salesflow.plans.orders.staging import stage_records
 from salesflow.session import configured
+from salesflow.sources.store import Store
 from salesflow.sources.tables import read_table
-from tests.support import values
+from tests.support import at, page
 
 JOBS = all_jobs()
 # The JVM interprets methods above this many bytes instead of compiling them.
@@ -99,8 +100,17 @@ def test_work_is_cut_down_before_the_shuffle(spark, sample_dir, explain, name, e
     assert re.search(expected, explain(JOBS[name](spark, sample_dir)))
 
 
-def test_old_rows_bypass_the_upsert(spark, explain):
-    table = spark.range(0, 10**6, 10**5)
-    near, untouched = split_near(table, spark.range(900_001, 900_003), "id")
-    assert (values(near, "id"), untouched.count()) == ([900_000], 9)
-    assert "BroadcastHashJoin" in explain(untouched)
+def test_a_streamed_table_is_read_without_a_shuffle(spark, given, explain):
+    orders = JOBS["stream_orders_upsert"](spark, given(order_pages=[page(n, {"id": n % 2}) for n in range(6)]))
+    assert "Exchange" not in explain(orders)
+
+
+def test_only_large_factors_of_the_risk_model_shuffle_the_orders(spark, given, explain):
+    rows = [
+        {"order_id": n, "buyer_id": n, "status": "cancelled" if n % 7 else "paid", "date_created": at(n)}
+        for n in range(5000)
+    ]
+    store, orders = Store(spark), read_table(spark, given(stored_orders=rows), "stored_orders")
+    train(store, orders)
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}):
+        assert set(re.findall(r"hashpartitioning\((\w+)", explain(score(store, orders)))) == {"buyer"}

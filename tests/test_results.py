@@ -6,7 +6,7 @@ import pytest
 
 from salesflow.jobs import all_jobs, plain_sql
 from tests.brute_force import EXPECTED, Tables
-from tests.support import assert_same_rows, run_sql
+from tests.support import RESULT_COLUMNS, assert_declared_columns, assert_same_rows, run_sql
 
 JOBS = all_jobs()
 # These have no single right result; other test modules hold them to what they promise.
@@ -23,7 +23,7 @@ OPEN_RESULTS = {
 }
 FIXED_RESULTS = sorted(JOBS.keys() - OPEN_RESULTS)
 # Jobs that change the session's catalog cannot run beside each other.
-USES_CATALOG = {"catalog_objects", "table_page_export"}
+USES_CATALOG = {"catalog_objects", "catalog_schema_describe", "loaded_tables_browse", "table_page_export"}
 
 
 @pytest.fixture(scope="module", params=["sample_dir", "odd_dir", "empty_dir"])
@@ -34,7 +34,7 @@ def data_dir(request):
 @pytest.fixture(scope="module")
 def running(request, spark, data_dir):
     """The selected jobs, started side by side: on tables this small each one mostly waits."""
-    tests = (item for item in request.session.items if item.module is request.module)
+    tests = (item for item in request.session.items if "running" in item.fixturenames)
     names = sorted({test.callspec.params["name"] for test in tests} - USES_CATALOG)
     pool = ThreadPoolExecutor(max_workers=4)
     yield {name: pool.submit(JOBS[name], spark, data_dir) for name in names}
@@ -46,4 +46,10 @@ def test_job_gives_the_expected_rows(spark, data_dir, running, name):
     result = running[name].result() if name in running else JOBS[name](spark, data_dir)
     statement = plain_sql(JOBS[name])
     expected = run_sql(statement, data_dir) if statement else EXPECTED[name](Tables(data_dir))
+    assert_declared_columns(result, name)
     assert_same_rows(result, expected)
+
+
+@pytest.mark.parametrize("name", sorted(OPEN_RESULTS & RESULT_COLUMNS.keys()))
+def test_open_results_have_their_columns(spark, empty_dir, name):
+    assert_declared_columns(JOBS[name](spark, empty_dir), name)

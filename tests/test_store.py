@@ -1,12 +1,12 @@
-"""Publishing is all or nothing, and ledgers read the same however their parts lie."""
+"""Publishing is all or nothing, and ledgers rewrite only the files that a change touches."""
 
 import pytest
 
 from salesflow.operators.upsert import stamped
-from salesflow.session import shared_folder
+from salesflow.session import configured, shared_folder
 from salesflow.sources.folders import Folder, scratch
 from salesflow.sources.ledger import Ledger
-from salesflow.sources.store import Append, Store
+from salesflow.sources.store import Store
 from tests.support import values
 
 
@@ -21,7 +21,7 @@ def test_a_failed_table_keeps_the_others_unpublished(spark, out_dir):
 
 def test_every_version_stays_readable(spark, out_dir):
     for number in range(6):
-        Store(spark, out_dir).publish({"a": Append(spark.range(number, number + 1))})
+        Store(spark, out_dir).publish({"a": spark.range(number + 1)})
     assert Store(spark, out_dir).version == 6
     assert values(Store(spark, out_dir, version=2).read("a"), "id") == [0, 1]
 
@@ -34,18 +34,24 @@ def test_a_writer_that_fell_behind_cannot_commit(spark, out_dir):
     assert Store(spark, out_dir).read("a").count() == 1
 
 
-def test_a_ledger_merges_recent_parts_and_leaves_its_base(spark, out_dir):
-    ledger, store = Ledger("t", ["id"], ["born"], max_parts=3), Store(spark, out_dir)
-    store.publish(ledger.seed(store, spark.range(1).selectExpr("id", "-1 born", "-1 seen")))
-    base = store.parts("t")[0]
+@pytest.mark.parametrize("key", ["nullif(id, 0)", "nullif(format_string('é%04d', id), 'é0000')"])
+def test_a_ledger_keeps_the_order_of_versions_and_leaves_other_files(spark, out_dir, key):
+    ledger, store = Ledger("t", ["key"], ["born"]), Store(spark, out_dir)
+
+    def rows(ids, moment):
+        return ids.selectExpr(f"{key} key", "id", f"{moment} born", f"{moment} seen")
+
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        store.publish(ledger.seed(store, rows(spark.range(0, 800, 2), -1)))
+    seeded = set(store.parts("t"))
     for moment in (3, 1, 4, 2):
-        rows = spark.range(2).selectExpr("id", f"{moment} born", f"{moment} seen")
-        store.publish(ledger.add(store, stamped(rows, serial="seen")))
-        assert len(store.parts("t")) <= 3 and store.parts("t")[0] == base
-    expected = [(0, -1, 4), (1, 1, 4)]
-    assert values(ledger.read(store), "id", "born", "seen") == expected
-    ledger.compact(store)
-    assert values(store.read("t"), "id", "born", "seen") == expected
+        changes = rows(spark.range(1000).where("id IN (0, 1, 450, 999)"), moment)
+        store.publish(ledger.add(store, stamped(changes, serial="seen")))
+    assert len(seeded) == 8 and len(seeded - set(store.parts("t"))) == 2
+    table = ledger.read(store)
+    assert values(table.where("seen > 0"), "id", "born", "seen") == [(0, -1, 4), (1, 1, 4), (450, -1, 4), (999, 1, 4)]
+    assert values(table, "id") == sorted([*range(0, 800, 2), 1, 999])
+    assert len(ledger.lookup(store, rows(spark.range(2, 3), 0)).inputFiles()) == 1
 
 
 def test_working_tables_lie_in_the_shared_folder_and_go_away(spark):

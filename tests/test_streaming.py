@@ -1,21 +1,20 @@
 """Streams on logs that grow: late rows, copies across batches, and batches that come again."""
 
+import os
+import time
 from pathlib import Path
 
 import pytest
 
 from salesflow.jobs import all_jobs
+from salesflow.plans.orders.load import REJECTED_LINES, REJECTED_RECORDS
+from salesflow.schemas import SCHEMAS
 from salesflow.sources.store import Store
-from salesflow.streaming.monitoring import stream_detail_match, stream_response_windows
-from salesflow.streaming.orders import (
-    REJECTED_LINES,
-    REJECTED_RECORDS,
-    stream_items_upsert,
-    stream_orders_upsert,
-    stream_sales_totals,
-)
+from salesflow.streaming.logs import catch_up, file_stream
+from salesflow.streaming.monitoring import stream_response_windows
+from salesflow.streaming.orders import stream_items_upsert, stream_orders_upsert, stream_sales_totals
 from tests.brute_force import EXPECTED, Tables
-from tests.support import assert_same_rows, at, page, values, write_table
+from tests.support import assert_same_rows, page, values, write_table
 
 LOGS = {
     "stream_orders_upsert": ["order_pages"],
@@ -29,9 +28,11 @@ LOGS = {
 AT_REST = {"stored_orders", "stored_items", "stored_states", "order_details"}
 
 
-def land(data_dir, file_name, **tables):
+def land(data_dir, file_name, days_old=0, **tables):
     for name, rows in tables.items():
-        write_table(f"{data_dir}/{name}.parquet/{file_name}.parquet", name, rows)
+        path = f"{data_dir}/{name}.parquet/{file_name}.parquet"
+        write_table(path, name, rows)
+        os.utime(path, (time.time() - days_old * 86_400,) * 2)
     return str(data_dir)
 
 
@@ -40,15 +41,16 @@ def sale(amount, day="2025-12-01", status="paid"):
 
 
 @pytest.mark.parametrize("name", LOGS)
-def test_the_newest_rows_may_come_first_and_some_twice(spark, odd_dir, tmp_path, out_dir, name):
+def test_old_rows_may_come_last_and_twice_in_a_year_old_file(spark, odd_dir, tmp_path, out_dir, name):
     tables, data_dir = Tables(odd_dir), tmp_path / "in"
     land(data_dir, "all", **{table: getattr(tables, table) for table in AT_REST - {*LOGS[name]}})
     logs = {log: getattr(tables, log) for log in LOGS[name]}
     newer = {log: rows[len(rows) // 3 :] for log, rows in logs.items()}
     older = {log: rows[: len(rows) // 2] for log, rows in logs.items()}
     for number, arrivals in enumerate([newer, older]):
-        result = all_jobs()[name](spark, land(data_dir, number, **arrivals), out_dir, in_place=True)
+        result = all_jobs()[name](spark, land(data_dir, number, 365 * number, **arrivals), out_dir, in_place=True)
         assert_same_rows(result, EXPECTED[name](Tables(data_dir)))
+    assert not list(Path(out_dir).glob("checkpoints/*/state"))
 
 
 @pytest.mark.parametrize("job", [stream_sales_totals, stream_response_windows])
@@ -87,17 +89,11 @@ def test_streams_quarantine_what_they_skip(spark, tmp_path, out_dir):
     assert values(REJECTED_LINES.read(store), "reason") == ["bad_variation"]
 
 
-@pytest.mark.parametrize("job", [stream_detail_match, stream_response_windows])
-def test_a_lateness_limit_loses_nothing_that_keeps_to_it(spark, tmp_path, out_dir, job):
-    def answer(detail_id, seconds):
-        call = {"run_id": 1, "order_id": 1, "http_status": 200, "body": "{}"}
-        return call | {"detail_id": detail_id, "fetched_at": at(seconds)}
-
-    arrivals = [
-        {"order_pages": [page(1, {"id": 1}), page(2, {"id": 1}, seconds=90_000)]},
-        {"order_pages": [page(3, {"id": 1}, seconds=89_500)]},
-    ]
-    for number, seconds in enumerate([90_100, 90_600]):
-        data_dir = land(tmp_path / "in", number, **arrivals[number], order_details=[answer(number, seconds)])
-        result = job(spark, data_dir, out_dir, in_place=True, max_lateness="1 hour")
-    assert_same_rows(result, EXPECTED[job.__name__](Tables(data_dir)))
+def test_batches_are_bounded_by_bytes(spark, tmp_path):
+    for number in range(5):
+        land(tmp_path, number, order_pages=[page(number)])
+    folder, sizes = tmp_path / "order_pages.parquet", []
+    pages = file_stream(spark, str(folder), SCHEMAS["order_pages"], int(2.5 * (folder / "1.parquet").stat().st_size))
+    writer = pages.writeStream.option("checkpointLocation", str(tmp_path / "progress"))
+    catch_up(writer.foreachBatch(lambda batch, _: sizes.append(batch.count())))
+    assert sizes == [2, 2, 1]
