@@ -23,10 +23,12 @@ from salesflow.llm.arrays import over_texts, slices, struct_of, tally
 from salesflow.llm.columns import with_fields
 from salesflow.llm.maxent import (
     FEATURES,
+    MAX_WEIGHT,
     OUTCOMES,
     Classes,
     add_gradient,
     build_classes,
+    gradient_parts,
     leaves_of,
     log_probabilities,
     tokenise,
@@ -73,13 +75,13 @@ def fit_language_model(
     masses = np.append(head_counts + SMOOTHING, others)
     classes = build_classes(head["token"].to_numpy(), masses)
 
-    weights = np.zeros((OUTCOMES, 1 << table_bits), np.float32)
+    weights = np.zeros((1 << table_bits, OUTCOMES), np.float32)
     # A task sends as many numbers as there are weights, so it should read at least as many tokens.
     tasks = max(1, math.ceil(n_tokens / steps / weights.size))
     for step in range(epochs * steps):
         batch = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(steps)) == step % steps)
         sums = _gradient(batch.select("text").coalesce(tasks), classes, weights)
-        weights = weights + _ascent(sums[:-1], sums[-1]) / math.sqrt(1 + step)
+        weights = np.clip(weights + _ascent(*gradient_parts(sums)) / math.sqrt(1 + step), -MAX_WEIGHT, MAX_WEIGHT)
     return LanguageModel(vocabulary, n_tokens, masses, classes, weights)
 
 
@@ -130,8 +132,8 @@ def _gradient(texts: DataFrame, classes: Classes, weights: np.ndarray) -> np.nda
     blocks = texts.mapInArrow(partial(_task_gradient, shared), "block LONG, sums BINARY")
     added = blocks.repartition("block").mapInArrow(_add_blocks, blocks.schema).toArrow()
     shared.destroy()
-    sums = np.zeros((OUTCOMES + 1, weights.shape[1]), np.float32)
-    parts = np.array_split(sums.reshape(-1), _GRADIENT_BLOCKS)
+    sums = np.zeros((OUTCOMES + 1) * len(weights), np.float32)
+    parts = np.array_split(sums, _GRADIENT_BLOCKS)
     for row in added.to_pylist():
         parts[row["block"]] += np.frombuffer(row["sums"], np.float32)
     return sums
@@ -139,7 +141,7 @@ def _gradient(texts: DataFrame, classes: Classes, weights: np.ndarray) -> np.nda
 
 def _ascent(gradient: np.ndarray, uses: np.ndarray) -> np.ndarray:
     """The gradient scaled to about the log ratio of observed and expected counts, shared by the features."""
-    return 2 * gradient / (uses / OUTCOMES + np.abs(gradient) / 2 + _DAMPING) / len(FEATURES)
+    return 2 * gradient / (uses[:, None] / OUTCOMES + np.abs(gradient) / 2 + _DAMPING) / len(FEATURES)
 
 
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -150,11 +152,11 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 def _task_gradient(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     classes, weights = Classes(*shared.value[0]), shared.value[1]
-    sums = np.zeros((OUTCOMES + 1, weights.shape[1]), np.float32)
+    sums = np.zeros((OUTCOMES + 1) * len(weights), np.float32)
     for batch in slices(batches, "text"):
         tokens, bounds = tokenise(batch["text"])
         add_gradient(sums, classes, weights, leaves_of(classes, tokens), bounds)
-    parts = np.array_split(sums.reshape(-1), _GRADIENT_BLOCKS)
+    parts = np.array_split(sums, _GRADIENT_BLOCKS)
     yield _packed({block: part for block, part in enumerate(parts) if part.any()})
 
 

@@ -22,13 +22,18 @@ from salesflow.llm.columns import SPACED_WORD
 OUTCOMES = 16
 # How far back the tokens of each feature stand: a bigram, a trigram and two skip bigrams.
 FEATURES = ((1,), (1, 2), (2,), (3,))
+# Within this bound, no softmax overflows a float or rounds an outcome to 0.
+MAX_WEIGHT = 6.0
+
+# The softmaxes of so many tokens fit in a core's cache.
+_TOKENS_AT_ONCE = 4096
 
 
 class Classes(NamedTuple):
     """A tree whose leaves are the ``tokens`` and then one for all others; the classes follow them.
 
     Each node has a ``parent``, counted among the classes, and is an ``outcome`` of it. ``log_shares``
-    has a column for each class.
+    has a row for each class.
     """
 
     tokens: pd.Index
@@ -38,12 +43,15 @@ class Classes(NamedTuple):
 
 
 class Decisions(NamedTuple):
-    """One softmax for each of the tokens at some ``places``, with the ``slots`` of its features."""
+    """One softmax for each of the tokens at some ``places``, with the ``slots`` of its features.
+
+    ``taken`` is where each token's own outcome stands among all the ``probabilities``.
+    """
 
     places: np.ndarray
     slots: np.ndarray
     probabilities: np.ndarray
-    outcomes: np.ndarray
+    taken: np.ndarray
 
 
 def tokenise(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -59,12 +67,12 @@ def build_classes(tokens: np.ndarray, masses: np.ndarray) -> Classes:
     n_classes = max(1, -(-(len(masses) - 1) // (OUTCOMES - 1)))
     parent = np.full(len(masses) + n_classes, -1, np.int32)
     outcome = np.zeros(len(parent), np.int8)
-    log_shares = np.full((OUTCOMES, n_classes), -np.inf, np.float32)
+    log_shares = np.full((n_classes, OUTCOMES), -np.inf, np.float32)
     for number in range(n_classes):
         size = len(heap) - (n_classes - 1 - number) * (OUTCOMES - 1)
         weights, members = map(np.array, zip(*(heapq.heappop(heap) for _ in range(size))))
         parent[members], outcome[members] = number, np.arange(size)
-        log_shares[:size, number] = np.log(weights / weights.sum())
+        log_shares[number, :size] = np.log(weights / weights.sum())
         heapq.heappush(heap, (float(weights.sum()), len(masses) + number))
     return Classes(pd.Index(tokens), parent, outcome, log_shares)
 
@@ -75,25 +83,23 @@ def leaves_of(classes: Classes, tokens: np.ndarray) -> np.ndarray:
 
 
 def decide(classes: Classes, weights: np.ndarray, leaves: np.ndarray, bounds: np.ndarray) -> Iterator[Decisions]:
-    """The softmaxes on the way from each token's leaf up to the root, one level at a time."""
-    contexts = _contexts(leaves, bounds)
-    shift = 65 - weights.shape[1].bit_length()
+    """The softmaxes on the way from each token's leaf up to the root, some of one level at a time."""
+    contexts, shift = _contexts(leaves, bounds), 65 - len(weights).bit_length()
     places, nodes = np.arange(len(leaves)), leaves
     while len(places):
-        parents = classes.parent[nodes]
-        keys = contexts.take(places, axis=1) + scramble(parents.astype(np.uint64))
-        slots = (keys >> shift).view(np.int64)
-        logits = classes.log_shares.take(parents, axis=1)
-        for row, table in zip(logits, weights):
-            for feature in slots:
-                row += table.take(feature)
-        logits -= logits.max(axis=0)
-        probabilities = np.exp(logits, out=logits)
-        probabilities /= probabilities.sum(axis=0)
-        yield Decisions(places, slots, probabilities, classes.outcome[nodes])
-        nodes = parents + (len(classes.tokens) + 1)
-        below_root = classes.parent[nodes] >= 0
-        places, nodes = places[below_root], nodes[below_root]
+        parents, outcomes = classes.parent[nodes], classes.outcome[nodes]
+        slots = ((contexts.take(places, axis=1) + scramble(parents.astype(np.uint64))) >> shift).view(np.int64)
+        for start in range(0, len(places), _TOKENS_AT_ONCE):
+            some = slice(start, start + _TOKENS_AT_ONCE)
+            logits = classes.log_shares.take(parents[some], axis=0)
+            for feature in slots[:, some]:
+                logits += weights.take(feature, axis=0)
+            probabilities = np.exp(logits, out=logits)
+            probabilities /= np.einsum("ij->i", probabilities)[:, None]
+            taken = np.arange(0, logits.size, OUTCOMES) + outcomes[some]
+            yield Decisions(places[some], slots[:, some], probabilities.reshape(-1), taken)
+        below_root = parents < len(classes.log_shares) - 1
+        places, nodes = places[below_root], parents[below_root] + (len(classes.tokens) + 1)
 
 
 def log_probabilities(
@@ -101,21 +107,38 @@ def log_probabilities(
 ) -> np.ndarray:
     """The log10 probability of each token's leaf, given the tokens before it in its text."""
     logs = np.zeros(len(leaves))
-    for level in decide(classes, weights, leaves, bounds):
-        logs[level.places] += np.log10(level.probabilities[level.outcomes, np.arange(len(level.places))])
+    for some in decide(classes, weights, leaves, bounds):
+        logs[some.places] += np.log10(some.probabilities[some.taken])
     return logs
 
 
+def gradient_parts(sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What ``add_gradient`` summed up, as a gradient with a row for each slot and as each slot's uses."""
+    pairs, uses = _planes(sums)
+    return pairs.T.copy().view(np.float32), uses
+
+
 def add_gradient(
     sums: np.ndarray, classes: Classes, weights: np.ndarray, leaves: np.ndarray, bounds: np.ndarray
 ) -> None:
-    """Add the log likelihood's gradient to ``sums``, whose one further row counts each slot's uses."""
-    for level in decide(classes, weights, leaves, bounds):
-        errors = np.negative(level.probabilities, out=level.probabilities)
-        errors[level.outcomes, np.arange(len(level.places))] += 1
-        for table, row in zip(sums, [*errors, np.ones(len(level.places), sums.dtype)]):
-            for feature in level.slots:
-                np.add.at(table, feature, row)
+    """Add the log likelihood's gradient and the uses of the slots to ``sums``, of 17 floats a slot."""
+    pairs, uses = _planes(sums)
+    decisions = []
+    for some in decide(classes, weights, leaves, bounds):
+        errors = np.negative(some.probabilities, out=some.probabilities)
+        errors[some.taken] += 1
+        decisions.append((some.slots, errors.view(np.complex64).reshape(-1, len(pairs)).T.copy()))
+        np.add.at(uses, some.slots.ravel(), np.ones(some.slots.size, np.float32))
+    for number, plane in enumerate(pairs):
+        for slots, errors in decisions:
+            for feature in slots:
+                np.add.at(plane, feature, errors[number])
+
+
+def _planes(sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Scattered additions cost per element and per cache miss, so two outcomes share a complex plane."""
+    n_slots = len(sums) // (OUTCOMES + 1)
+    return sums[:-n_slots].view(np.complex64).reshape(-1, n_slots), sums[-n_slots:]
 
 
 def _contexts(leaves: np.ndarray, bounds: np.ndarray) -> np.ndarray:

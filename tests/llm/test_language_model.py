@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from salesflow.llm.language_model import fit_language_model, score_texts
-from salesflow.llm.maxent import OUTCOMES, add_gradient, build_classes, log_probabilities
+from salesflow.llm.maxent import OUTCOMES, add_gradient, build_classes, gradient_parts, log_probabilities
 from salesflow.llm.reports import model_scores
 from tests.llm.corpus import ODD_DOCUMENTS, bag, lower, spaced_words, with_clashes
 
@@ -65,7 +65,7 @@ def test_no_rows(no_documents, documents):
 @pytest.fixture
 def random_model():
     rng = np.random.default_rng(1)
-    return build_classes(np.arange(99), rng.pareto(1, 100) + 0.1), rng.normal(size=(OUTCOMES, 8)).astype(np.float32)
+    return build_classes(np.arange(99), rng.pareto(1, 100) + 0.1), rng.normal(size=(8, OUTCOMES)).astype(np.float32)
 
 
 def test_probabilities_add_up_to_one_in_any_context(random_model):
@@ -76,10 +76,10 @@ def test_probabilities_add_up_to_one_in_any_context(random_model):
 
 def test_the_gradient_is_that_of_the_log_likelihood(random_model):
     (classes, weights), text = random_model, (np.array([5, 1, 99, 5, 42, 0]), np.array([0, 4, 6]))
-    sums = np.zeros((OUTCOMES + 1, 8), np.float32)
+    sums = np.zeros((OUTCOMES + 1) * 8, np.float32)
     add_gradient(sums, classes, weights, *text)
     for place in np.ndindex(weights.shape):
         step = np.zeros_like(weights)
         step[place] = 0.01
         up, down = (log_probabilities(classes, weights + move, *text).sum() for move in (step, -step))
-        assert sums[place] == pytest.approx((up - down) * math.log(10) / 0.02, abs=0.01)
+        assert gradient_parts(sums)[0][place] == pytest.approx((up - down) * math.log(10) / 0.02, abs=0.01)
