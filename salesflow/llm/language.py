@@ -26,6 +26,7 @@ MAX_LANGUAGES = 256
 _LETTER_BITS = 18
 _GRAM_BITS = 3 * _LETTER_BITS
 _SPACE = ord(" ")
+_CHARS_AT_ONCE = 600_000
 
 
 class Profiles(NamedTuple):
@@ -89,15 +90,27 @@ def _count(letters: np.ndarray, texts: pa.Array, groups: np.ndarray) -> tuple[np
     """The groups, sequences and counts of texts that each belong to a group, sorted by the first two."""
     padded = [f" {text or ''} " for text in texts.to_pylist()]
     points = np.frombuffer("".join([*padded, "  "]).encode("utf-32-le"), np.uint32)
+    owners = np.repeat(groups.astype(np.uint16), [len(text) for text in padded])
+    stretches = (
+        tally(_grams(letters, points[at : at + _CHARS_AT_ONCE + 2], owners[at : at + _CHARS_AT_ONCE]))
+        for at in range(0, len(owners), _CHARS_AT_ONCE)
+    )
+    keys, counts = next(stretches)
+    for more_keys, more_counts in stretches:
+        keys, places = np.unique(np.append(keys, more_keys), return_inverse=True)
+        counts = np.bincount(places, np.append(counts, more_counts)).astype(np.int64)
+    return (keys >> _GRAM_BITS).astype(np.int64), keys & ((1 << _GRAM_BITS) - 1), counts
+
+
+def _grams(letters: np.ndarray, points: np.ndarray, owners: np.ndarray) -> np.ndarray:
+    """The sequences that start at each of the code points but the last two, each below its owner's number."""
     folded = letters.take(points, mode="clip").astype(np.uint64)
     is_letter = folded != _SPACE
-    owners = np.repeat(groups.astype(np.uint64) << _GRAM_BITS, [len(text) for text in padded])
-    ones = owners | folded[:-2] << 2 * _LETTER_BITS
+    ones = owners.astype(np.uint64) << _GRAM_BITS | folded[:-2] << 2 * _LETTER_BITS
     twos = ones | folded[1:-1] << _LETTER_BITS
     threes = twos | folded[2:]
     first, second = is_letter[:-2], is_letter[1:-1]
-    keys, counts = tally(np.concatenate([ones[first], twos[first | second], threes[second]]))
-    return (keys >> _GRAM_BITS).astype(np.int64), keys & ((1 << _GRAM_BITS) - 1), counts
+    return np.concatenate([ones[first], twos[first | second], threes[second]])
 
 
 def _count_by_language(letters: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import heapq
 from collections.abc import Iterator
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
@@ -27,6 +28,8 @@ MAX_WEIGHT = 6.0
 
 # The softmaxes of so many tokens fit in a core's cache.
 _TOKENS_AT_ONCE = 4096
+# So many such groups go to a plane of the gradient while that is in the cache.
+_GROUPS_AT_ONCE = 64
 
 
 class Classes(NamedTuple):
@@ -123,16 +126,20 @@ def add_gradient(
 ) -> None:
     """Add the log likelihood's gradient and the uses of the slots to ``sums``, of 17 floats a slot."""
     pairs, uses = _planes(sums)
-    decisions = []
-    for some in decide(classes, weights, leaves, bounds):
-        errors = np.negative(some.probabilities, out=some.probabilities)
-        errors[some.taken] += 1
-        decisions.append((some.slots, errors.view(np.complex64).reshape(-1, len(pairs)).T.copy()))
-        np.add.at(uses, some.slots.ravel(), np.ones(some.slots.size, np.float32))
-    for number, plane in enumerate(pairs):
-        for slots, errors in decisions:
-            for feature in slots:
-                np.add.at(plane, feature, errors[number])
+    for decisions in batched(map(_errors, decide(classes, weights, leaves, bounds)), _GROUPS_AT_ONCE):
+        for slots, _ in decisions:
+            np.add.at(uses, slots.ravel(), np.ones(slots.size, np.float32))
+        for number, plane in enumerate(pairs):
+            for slots, errors in decisions:
+                for feature in slots:
+                    np.add.at(plane, feature, errors[number])
+
+
+def _errors(decisions: Decisions) -> tuple[np.ndarray, np.ndarray]:
+    """The slots, and what was observed less what was expected, with a row for each plane."""
+    errors = np.negative(decisions.probabilities, out=decisions.probabilities)
+    errors[decisions.taken] += 1
+    return decisions.slots, errors.view(np.complex64).reshape(len(decisions.places), -1).T.copy()
 
 
 def _planes(sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -32,6 +32,7 @@ def nearest(text, profiles, size, text_size):
 def test_distances_are_those_of_the_definition(documents, sample_rows):
     rows = [tuple(row[:3]) for row in sample_rows[:60]] + [row for row in ODD_DOCUMENTS if row[0] != 10]
     rows += [(-1, "123 ... ²", "en"), (-2, "İSTANBUL ǅ", "tr"), (-3, "twin", "b"), (-4, "twin", "a")]
+    rows += [(-5, "longer than one stretch " * 26_000 + "zzz " * 27_000, "long")]
     counts = defaultdict(Counter)
     for _, text, language, *_ in rows:
         counts[language] += grams(text)
