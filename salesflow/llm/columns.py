@@ -13,8 +13,8 @@ from salesflow.functions.columns import ColumnOrName, as_column
 # Anything between ASCII white space.
 SPACED_WORD = r"[^\x20\x09-\x0D]+"
 # All of ASCII but digits and small letters. Java tests listed characters much faster than ranges.
-_NOT_BARE = "".join(rf"\x{code:02X}" for code in range(128) if not (chr(code).isdigit() or chr(code).islower()))
-BARE_WORD, BETWEEN_BARE_WORDS = f"[^{_NOT_BARE}]+", f"[{_NOT_BARE}]+"
+SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not (chr(code).isdigit() or chr(code).islower()))
+BARE_WORD = f"[^{SEPARATORS}]+"
 
 _LAST_ID = 2**63 - 1
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from salesflow.llm.columns import (
     BARE_WORD,
-    BETWEEN_BARE_WORDS,
+    SEPARATORS,
     bind,
     document_key,
     lines_of,
@@ -32,6 +32,7 @@ _FEW_LINES = 8
 _STAND_INS = (1, 16, None)
 _SKETCH_LONGS = 8
 _TOP_LEVEL = 127
+_OTHER_SEPARATORS = SEPARATORS.replace(r"\x0A", "").replace(r"\x20", "")
 
 
 def dedupe_lines(docs: DataFrame, min_percent: int = 90, table_bits: int = 16) -> DataFrame:
@@ -49,12 +50,9 @@ def dedupe_lines(docs: DataFrame, min_percent: int = 90, table_bits: int = 16) -
         raise ValueError("min_percent must be from 70 to 100")
     texts = docs.select(document_key("text").alias("key"), "text")
     with scratch(prepare(docs.sparkSession)) as keep:
-        firsts = keep(_first_of_each_set(texts, _frequency_levels(texts, table_bits), min_percent))
-        staying = materialize(
-            firsts.join(_matched(texts, firsts, min_percent, keep), "line_id", "anti")
-            .groupBy("place.key")
-            .agg(F.collect_list("place.number").alias("numbers"))
-        )
+        lines = keep(_first_of_each_wording(texts))
+        prefixes = keep(_prefixes(lines, _frequency_levels(lines, table_bits), min_percent))
+        staying = materialize(_numbers_by_document(lines, _matched(lines, prefixes, min_percent, keep)))
 
     def cleaned(found: Column) -> Column:
         def without(removed: Column) -> Column:
@@ -74,61 +72,79 @@ def has_word(text: Column) -> Column:
     return text.rlike(f"[A-Z]|{BARE_WORD}")
 
 
-def _pieces(text: str) -> Column:
-    """The words, and an empty piece where the text begins or ends between words."""
-    return F.split(F.lower(text), BETWEEN_BARE_WORDS)
+def _first_of_each_wording(texts: DataFrame) -> DataFrame:
+    """The ``place`` of the earliest of equal lines, and that ``line`` with spaces between its words."""
+    spaced = F.regexp_replace(F.lower("text"), f"[{_OTHER_SEPARATORS}]+ ?", " ")
+    line = F.struct(F.struct("key", "number").alias("place"), "line")
+    return (
+        texts.select("key", F.posexplode(lines_of(spaced)).alias("number", "line"))
+        .where(F.trim("line") != "")
+        .groupBy(F.xxhash64("line"), F.xxhash64(F.lit(1), "line"))
+        .agg(F.min(line).alias("first"))
+        .select(F.monotonically_increasing_id().alias("line_id"), "first.*")
+    )
 
 
-def _word_set(text: str) -> Column:
-    hashes = F.transform(_pieces(text), lambda word: F.xxhash64(word))
+def _word_set() -> Column:
+    hashes = F.transform(F.split("line", " "), lambda word: F.xxhash64(word))
     return F.array_except(hashes, F.array(F.xxhash64(F.lit(""))))
 
 
-def _frequency_levels(texts: DataFrame, bits: int) -> list[int]:
-    """The logarithm of how often the words of each hash slot occur in all texts."""
-    slots = texts.select(F.explode(_pieces("text")).alias("word"))
+def _frequency_levels(lines: DataFrame, bits: int) -> list[int]:
+    """The logarithm of how often the words of each hash slot occur in all lines."""
+    slots = lines.select(F.explode(F.split("line", " ")).alias("word"))
     counts = slots.groupBy(F.xxhash64("word").bitwiseAND((1 << bits) - 1).alias("slot")).count()
     levels = dict(counts.select("slot", F.least(F.floor(3 * F.log2("count")), F.lit(_TOP_LEVEL))).collect())
     return [levels.get(slot, 0) for slot in range(1 << bits)]
 
 
-def _first_of_each_set(texts: DataFrame, levels: list[int], percent: int) -> DataFrame:
-    """The earliest line of each set of words: its ``place``, ``size`` and prefix of ``signatures``."""
+def _prefixes(lines: DataFrame, levels: list[int], percent: int) -> DataFrame:
+    """The ``size`` of each line's set of words, and its prefix of ``signatures``."""
     table = F.split(F.lit(",".join(map(str, levels))), ",").cast("array<long>")
 
     def ranked(word_hash: Column) -> Column:
         level = F.get(table, word_hash.bitwiseAND(len(levels) - 1).cast("int"))
         return F.shiftleft(level, 56).bitwiseOR(F.shiftrightunsigned(word_hash, 8))
 
-    tokens, size, place = F.col("tokens"), F.size("words"), F.struct("key", "number")
+    tokens, size = F.col("tokens"), F.size("words")
     spoiled = F.floor(size.cast("long") * 2 * (100 - percent) / 100)
     prefix = F.slice(tokens, 1, spoiled.cast("int") + 2)
     signatures = F.transform(prefix, lambda token, at: F.xxhash64(token, F.get(tokens, at + 1)))
-    line = F.struct(place.alias("place"), size.alias("size"), signatures.alias("signatures"))
     return (
-        texts.select("key", F.posexplode(lines_of("text")).alias("number", "line"))
-        .where(has_word(F.col("line")))
-        .withColumn("words", _word_set("line"))
+        lines.withColumn("words", _word_set())
         .withColumn("tokens", F.sort_array(F.transform("words", ranked)))
-        .select(F.xxhash64(tokens).alias("high"), F.xxhash64(size, tokens).alias("low"), line.alias("line"))
-        .groupBy("high", "low")
-        .agg(F.min("line").alias("first"))
-        .select(F.monotonically_increasing_id().alias("line_id"), "first.*")
+        .select("line_id", size.alias("size"), signatures.alias("signatures"))
     )
 
 
-def _matched(texts: DataFrame, firsts: DataFrame, percent: int, keep: Keep) -> DataFrame:
-    """The ``line_id`` of each set that is similar to an earlier one."""
-    postings = firsts.select("line_id", "size", F.posexplode("signatures").alias("at", "signature"))
-    counts = postings.groupBy("signature").count().where("count > 1")
+def _matched(lines: DataFrame, prefixes: DataFrame, percent: int, keep: Keep) -> DataFrame:
+    """The ``line_id`` and ``place`` of each line that is similar to an earlier one."""
+    postings = prefixes.select("line_id", "size", F.posexplode("signatures").alias("at", "signature"))
+    counts = keep(postings.groupBy("signature").count().where("count > 1"))
     shared = keep(postings.join(counts.hint("shuffle_hash"), "signature"))
     pairs = keep(_likely_pairs(shared.where(F.col("count") <= _FEW_LINES), percent))
     crowds = shared.where(F.col("count") > _FEW_LINES)
 
-    wanted = crowds.select("line_id").union(pairs.select(F.explode(F.array("line_id", "other_id"))))
-    sets = keep(_word_sets(texts, firsts.join(wanted.distinct(), "line_id", "semi")))
-    crowd_sets = keep(sets.join(crowds.select("line_id").distinct(), "line_id", "semi"))
-    return union_all(keep(_later_of_similar(pairs, sets, percent)), *_settle(crowds, crowd_sets, percent, keep))
+    paired = pairs.select(F.explode(F.array("line_id", "other_id")), F.lit(False))
+    wanted = crowds.select("line_id", F.lit(True).alias("crowded")).union(paired)
+    wanted = wanted.groupBy("line_id").agg(F.bool_or("crowded").alias("crowded"))
+    sets = keep(lines.join(wanted.hint("shuffle_hash"), "line_id").withColumn("words", _word_set()).drop("line"))
+    in_crowds = _settle(crowds, keep(sets.where("crowded")), percent, keep)
+    return union_all(_later_of_similar(pairs, sets, percent), *in_crowds).distinct()
+
+
+def _numbers_by_document(lines: DataFrame, matched: DataFrame) -> DataFrame:
+    """For each ``key`` the ``numbers`` of its unmatched lines. They travel as bits, which a match flips back."""
+    number = F.col("place.number")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), number % 64)
+    chunk = F.sequence(F.col("start"), F.col("last"))
+    return (
+        union_all(lines.select("place"), matched.select("place"))
+        .groupBy("place.key.id", "place.key.digest", (number - number % 64).alias("start"))
+        .agg(F.bit_xor(bit).alias("bits"), F.max(number).alias("last"))
+        .groupBy(F.struct("id", "digest").alias("key"))
+        .agg(F.flatten(F.collect_list(F.filter(chunk, lambda n: F.bit_get("bits", n % 64) == 1))).alias("numbers"))
+    )
 
 
 def _likely_pairs(postings: DataFrame, percent: int) -> DataFrame:
@@ -138,23 +154,13 @@ def _likely_pairs(postings: DataFrame, percent: int) -> DataFrame:
     return (
         lines.join(lines.toDF("signature", "other"), "signature")
         .where((other["line_id"] < line["line_id"]) & _may_match(line, other, percent))
-        .groupBy("line.line_id", other["line_id"].alias("other_id"))
+        .groupBy("line.line_id", "line.size", other["line_id"].alias("other_id"))
         .count()
-        .where("count >= 2")
+        .where("count >= least(size, 2)")
+        .select("line_id", "other_id")
     )
 
 
-def _word_sets(texts: DataFrame, lines: DataFrame) -> DataFrame:
-    """The ``line_id``, ``place`` and ``words`` of some lines, read from their texts again."""
-    wanted = lines.groupBy("place.key").agg(F.collect_list(F.struct("line_id", "place")).alias("wanted"))
-
-    def pick(all_lines: Column) -> Column:
-        return F.transform("wanted", lambda line: line.withField("line", all_lines[line["place"]["number"]]))
-
-    found = texts.join(wanted, "key").select(F.inline(bind(lines_of("text"), pick)))
-    return found.dropDuplicates(["line_id"]).select("line_id", "place", _word_set("line").alias("words"))
-
-
 def _settle(crowds: DataFrame, sets: DataFrame, percent: int, keep: Keep) -> list[DataFrame]:
     """The sets that are similar to an earlier one in a crowd of theirs.
 
@@ -162,7 +168,7 @@ def _settle(crowds: DataFrame, sets: DataFrame, percent: int, keep: Keep) -> lis
     a large group of near copies without pairing them up, and only the rest are held against all.
     """
     entry = F.struct("place", "line_id", "size", "at", "sketch")
-    sketched = sets.select("line_id", "place", _sketch("words").alias("sketch"))
+    sketched = _sketches(sets).join(sets.select("line_id", "place"), "line_id")
     postings = keep(crowds.join(sketched, "line_id").select("signature", entry.alias("line")))
     line, other = F.col("line"), F.col("other")
     differing = sum(F.bit_count(line["sketch"][n].bitwiseXOR(other["sketch"][n])) for n in range(_SKETCH_LONGS))
@@ -182,17 +188,14 @@ def _settle(crowds: DataFrame, sets: DataFrame, percent: int, keep: Keep) -> lis
     return matched
 
 
-def _sketch(words: str) -> Column:
+def _sketches(sets: DataFrame) -> DataFrame:
     """Bits of which each word flips one. Two sets differ in at least as many words as their sketches in bits."""
-
-    def flip(number: Column, bits: Column, word: Column) -> Column:
-        is_here = (F.shiftrightunsigned(word, 6) % _SKETCH_LONGS == number).cast("long")
-        return bits.bitwiseXOR(F.call_function("shiftleft", is_here, word.bitwiseAND(63).cast("int")))
-
-    return F.transform(
-        F.sequence(F.lit(0), F.lit(_SKETCH_LONGS - 1)),
-        lambda number: F.aggregate(words, F.lit(0).cast("long"), lambda bits, word: flip(number, bits, word)),
-    )
+    word = F.col("word")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), word.bitwiseAND(63).cast("int"))
+    chosen = F.shiftrightunsigned(word, 6) % _SKETCH_LONGS
+    longs = (F.bit_xor(F.when(chosen == number, bit).otherwise(0)) for number in range(_SKETCH_LONGS))
+    words = sets.select("line_id", F.explode("words").alias("word"))
+    return words.groupBy("line_id").agg(F.array(*longs).alias("sketch"))
 
 
 def _may_match(one: Column, other: Column, percent: int) -> Column:
@@ -205,14 +208,15 @@ def _may_match(one: Column, other: Column, percent: int) -> Column:
 
 
 def _later_of_similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Verify pairs, and give the ``line_id`` of the later set of each that is similar."""
+    """Verify pairs, and give the ``place`` and ``line_id`` of the later set of each that is similar."""
+    sets = sets.select("line_id", F.struct("place", "line_id").alias("name"), "words")
     overlap = F.size(F.array_intersect("words", "other_words"))
-    later = F.when(F.col("place") > F.col("other_place"), F.col("line_id")).otherwise(F.col("other_id"))
     return (
-        pairs.join(sets.toDF("other_id", "other_place", "other_words"), "other_id")
+        pairs.join(sets.toDF("other_id", "other_name", "other_words"), "other_id")
         .join(sets, "line_id")
         .where(_similar(overlap, F.size("words"), F.size("other_words"), percent))
-        .select(later.alias("line_id"))
+        .select(F.greatest("name", "other_name").alias("later"))
+        .select("later.*")
         .distinct()
     )
 
