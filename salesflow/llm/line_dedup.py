@@ -12,30 +12,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesflow.llm.columns import (
-    BARE_WORD,
-    SEPARATORS,
-    bind,
-    document_key,
-    lines_of,
-    look_up,
-    only_lines,
-    places_where,
-)
+from salesflow.llm import line_sets, line_sets_numpy
+from salesflow.llm.columns import BARE_WORD, bind, document_key, lines_of, look_up, only_lines, places_where
 from salesflow.operators.groups import union_all
 from salesflow.session import prepare
 from salesflow.sources.folders import Keep, materialize, scratch
 
-# The lines of a signature are paired directly up to this number. More of them are a crowd.
-_FEW_LINES = 8
 # How many lines stand in for a crowd, in each pass over it; None is all of them.
 _STAND_INS = (1, 16, None)
 _SKETCH_LONGS = 8
 _TOP_LEVEL = 127
-_OTHER_SEPARATORS = SEPARATORS.replace(r"\x0A", "").replace(r"\x20", "")
 
 
-def dedupe_lines(docs: DataFrame, min_percent: int = 90, table_bits: int = 16) -> DataFrame:
+def dedupe_lines(docs: DataFrame, min_percent: int = 90, table_bits: int = 16, use_numpy: bool = False) -> DataFrame:
     """Take from each ``text`` the lines that match an earlier one, and add those ``removed_lines``.
 
     Lines match if the Jaccard similarity of their sets of words is at least ``min_percent``, which must
@@ -45,14 +34,19 @@ def dedupe_lines(docs: DataFrame, min_percent: int = 90, table_bits: int = 16) -
     by a hash, and a row that is repeated is one document. A null text stays null.
 
     Words are compared by 64-bit hashes, and counted in ``2 ** table_bits`` slots, which affects only speed.
+    All is done by built-in functions, unless ``use_numpy`` hands the work on single words to NumPy. That
+    takes less CPU time for the same result.
     """
     if not 70 <= min_percent <= 100:
         raise ValueError("min_percent must be from 70 to 100")
+    steps = line_sets_numpy if use_numpy else line_sets
     texts = docs.select(document_key("text").alias("key"), "text")
     with scratch(prepare(docs.sparkSession)) as keep:
-        lines = keep(_first_of_each_wording(texts))
-        prefixes = keep(_prefixes(lines, _frequency_levels(lines, table_bits), min_percent))
-        staying = materialize(_numbers_by_document(lines, _matched(lines, prefixes, min_percent, keep)))
+        lines = keep(_firsts(steps.worded_lines(texts)))
+        levels = _levels(steps.slot_counts(lines, 1 << table_bits), 1 << table_bits)
+        shared = keep(steps.shared_signatures(lines, levels, min_percent, keep))
+        matched = _matched(lines, steps.word_set(), shared, min_percent, keep)
+        staying = materialize(_numbers_by_document(lines, matched))
 
     def cleaned(found: Column) -> Column:
         def without(removed: Column) -> Column:
@@ -72,63 +66,28 @@ def has_word(text: Column) -> Column:
     return text.rlike(f"[A-Z]|{BARE_WORD}")
 
 
-def _first_of_each_wording(texts: DataFrame) -> DataFrame:
-    """The ``place`` of the earliest of equal lines, and that ``line`` with spaces between its words."""
-    spaced = F.regexp_replace(F.lower("text"), f"[{_OTHER_SEPARATORS}]+ ?", " ")
-    line = F.struct(F.struct("key", "number").alias("place"), "line")
+def _firsts(lines: DataFrame) -> DataFrame:
+    """The earliest of equal lines, with its ``place`` and a ``line_id``."""
     return (
-        texts.select("key", F.posexplode(lines_of(spaced)).alias("number", "line"))
-        .where(F.trim("line") != "")
-        .groupBy(F.xxhash64("line"), F.xxhash64(F.lit(1), "line"))
-        .agg(F.min(line).alias("first"))
+        lines.groupBy(F.xxhash64("line"), F.xxhash64(F.lit(1), "line"))
+        .agg(F.min(F.struct(F.struct("key", "number").alias("place"), "line")).alias("first"))
         .select(F.monotonically_increasing_id().alias("line_id"), "first.*")
     )
 
 
-def _word_set() -> Column:
-    hashes = F.transform(F.split("line", " "), lambda word: F.xxhash64(word))
-    return F.array_except(hashes, F.array(F.xxhash64(F.lit(""))))
-
-
-def _frequency_levels(lines: DataFrame, bits: int) -> list[int]:
-    """The logarithm of how often the words of each hash slot occur in all lines."""
-    slots = lines.select(F.explode(F.split("line", " ")).alias("word"))
-    counts = slots.groupBy(F.xxhash64("word").bitwiseAND((1 << bits) - 1).alias("slot")).count()
+def _levels(counts: DataFrame, slots: int) -> list[int]:
+    """The logarithm of each slot's count."""
     levels = dict(counts.select("slot", F.least(F.floor(3 * F.log2("count")), F.lit(_TOP_LEVEL))).collect())
-    return [levels.get(slot, 0) for slot in range(1 << bits)]
-
-
-def _prefixes(lines: DataFrame, levels: list[int], percent: int) -> DataFrame:
-    """The ``size`` of each line's set of words, and its prefix of ``signatures``."""
-    table = F.split(F.lit(",".join(map(str, levels))), ",").cast("array<long>")
-
-    def ranked(word_hash: Column) -> Column:
-        level = F.get(table, word_hash.bitwiseAND(len(levels) - 1).cast("int"))
-        return F.shiftleft(level, 56).bitwiseOR(F.shiftrightunsigned(word_hash, 8))
-
-    tokens, size = F.col("tokens"), F.size("words")
-    spoiled = F.floor(size.cast("long") * 2 * (100 - percent) / 100)
-    prefix = F.slice(tokens, 1, spoiled.cast("int") + 2)
-    signatures = F.transform(prefix, lambda token, at: F.xxhash64(token, F.get(tokens, at + 1)))
-    return (
-        lines.withColumn("words", _word_set())
-        .withColumn("tokens", F.sort_array(F.transform("words", ranked)))
-        .select("line_id", size.alias("size"), signatures.alias("signatures"))
-    )
-
+    return [levels.get(slot, 0) for slot in range(slots)]
 
-def _matched(lines: DataFrame, prefixes: DataFrame, percent: int, keep: Keep) -> DataFrame:
-    """The ``line_id`` and ``place`` of each line that is similar to an earlier one."""
-    postings = prefixes.select("line_id", "size", F.posexplode("signatures").alias("at", "signature"))
-    counts = keep(postings.groupBy("signature").count().where("count > 1"))
-    shared = keep(postings.join(counts.hint("shuffle_hash"), "signature"))
-    pairs = keep(_likely_pairs(shared.where(F.col("count") <= _FEW_LINES), percent))
-    crowds = shared.where(F.col("count") > _FEW_LINES)
 
+def _matched(lines: DataFrame, words: Column, shared: DataFrame, percent: int, keep: Keep) -> DataFrame:
+    """The ``place`` and ``line_id`` of each line that is similar to an earlier one."""
+    pairs, crowds = keep(_likely_pairs(shared.where("NOT crowded"), percent)), shared.where("crowded")
     paired = pairs.select(F.explode(F.array("line_id", "other_id")), F.lit(False))
-    wanted = crowds.select("line_id", F.lit(True).alias("crowded")).union(paired)
+    wanted = crowds.select("line_id", "crowded").union(paired)
     wanted = wanted.groupBy("line_id").agg(F.bool_or("crowded").alias("crowded"))
-    sets = keep(lines.join(wanted.hint("shuffle_hash"), "line_id").withColumn("words", _word_set()).drop("line"))
+    sets = keep(lines.join(wanted.hint("shuffle_hash"), "line_id").withColumn("words", words).drop("line"))
     in_crowds = _settle(crowds, keep(sets.where("crowded")), percent, keep)
     return union_all(_later_of_similar(pairs, sets, percent), *in_crowds).distinct()
 
