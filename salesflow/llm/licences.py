@@ -15,7 +15,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesflow.llm.columns import BARE_WORD, ascii_lower, bind, places_where, with_fields, words_of
+from salesflow.functions.columns import bind, places_where
+from salesflow.llm.columns import BARE_WORD, ascii_lower, with_fields, words_of
 from salesflow.llm.licence_templates import TEMPLATES, Template
 
 _VOTES = 2

@@ -12,8 +12,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from salesflow.functions.columns import bind, places_where
 from salesflow.llm import line_sets, line_sets_numpy
-from salesflow.llm.columns import BARE_WORD, bind, document_key, lines_of, look_up, only_lines, places_where
+from salesflow.llm.columns import BARE_WORD, document_key, lines_of, look_up, only_lines
 from salesflow.operators.groups import union_all
 from salesflow.session import prepare
 from salesflow.sources.folders import Keep, materialize, scratch
