@@ -34,5 +34,5 @@ def all_jobs() -> dict[str, Job]:
 
 def plain_sql(job: Job) -> str | None:
     """The job's result in plain SQL for DuckDB, if a ``.sql`` file beside its code states it."""
-    statement = resources.files(job.__module__.rpartition(".")[0]) / f"{job.__name__}.sql"
+    statement = resources.files(job.__module__) / f"{job.__name__}.sql"
     return statement.read_text(encoding="utf-8") if statement.is_file() else None
