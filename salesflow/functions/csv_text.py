@@ -8,12 +8,17 @@ from pyspark.sql import functions as F
 from salesflow.functions.columns import ColumnOrName
 
 _FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
-_ROW = rf"\G(?!\z)({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
+_ROW = rf"(?!\z)({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
+
+
+def csv_blocks(text: ColumnOrName, rows: int) -> Column:
+    """A whole file in blocks of so many rows, each of which ``csv_rows`` can split on its own."""
+    return F.regexp_extract_all(text, F.lit(rf"\G(?:{_ROW}){{1,{rows}}}+"), 0)
 
 
 def csv_rows(text: ColumnOrName) -> Column:
     """The rows of a whole file, without their LF or CRLF."""
-    return F.regexp_extract_all(text, F.lit(_ROW), 1)
+    return F.regexp_extract_all(text, F.lit(rf"\G{_ROW}"), 1)
 
 
 def csv_fields(row: ColumnOrName) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesflow.functions.csv_text import csv_fields, csv_rows
+from salesflow.functions.csv_text import csv_blocks, csv_fields, csv_rows
 from salesflow.functions.money import (
     for_all_units,
     money_difference,
@@ -36,13 +36,14 @@ CHARGE_FIELDS = (
 )
 _HEADER = r"\A\x{FEFF}?" + ",".join(CHARGE_FIELDS) + r"(?:\r?\n|\z)"
 _ROW_ORDER = (*RESPONSE_ORDER, "row_no")
+_ROWS_PER_BLOCK = 1000
 
 
 def charge_rows(responses: DataFrame) -> DataFrame:
     """The typed rows of all files in valid UTF-8 that begin with the header of a charge file.
 
     A row that is no charge has a ``reason`` and keeps its text as ``bad_row``. Repeated files are
-    dropped row by row, which also spreads the rows of a very large file over all tasks.
+    dropped block by block, which also spreads the rows of a very large file over all tasks.
     """
     text = F.try_validate_utf8(F.col("file_bytes").cast("string"))
     files = responses.where(F.isnotnull("file_bytes") & ~fails("http_status"))
@@ -58,11 +59,13 @@ def charge_rows(responses: DataFrame) -> DataFrame:
         .when(F.isnull("charge_id"), "bad_charge_id")
         .when(F.isnull("amount"), "bad_amount")
     )
+    blocks = explode_list(files, csv_blocks(F.when(text.rlike(_HEADER), text), _ROWS_PER_BLOCK), "block_no", "block")
+    blocks = blocks.select("report_id", *RESPONSE_ORDER, "block_no", "block").distinct()
+    row_no = F.col("block_no") * _ROWS_PER_BLOCK + F.col("place")
     return (
-        explode_list(files, csv_rows(F.when(text.rlike(_HEADER), text)), "row_no", "row")
+        explode_list(blocks, csv_rows("block"), "place", "row")
+        .select("report_id", *RESPONSE_ORDER, row_no.alias("row_no"), "row")
         .where("row_no > 0")
-        .select("report_id", *_ROW_ORDER, "row")
-        .distinct()
         .transform(with_computed_once, fields=csv_fields("row"))
         .withColumns(fields)
         .withColumn("reason", reason)

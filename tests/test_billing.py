@@ -83,3 +83,11 @@ def test_bad_charge_rows_are_quarantined_with_their_file(spark, given, out_dir):
         (13, 3, "bad_amount", rows[2]),
         (13, 4, "field_count", rows[3]),
     ]
+
+
+def test_rows_keep_their_numbers_across_the_blocks_of_a_large_file(spark, given, out_dir):
+    rows = [f'{number % 2000},,,,,"a\n""b",{number},' for number in range(2500)]
+    download = finished_run(1, "k", "\n".join([HEADER, *rows, "", "Total"]).encode())[-1]
+    charges = billing_charges_load(spark, given(report_responses=[download]), out_dir)
+    assert values(charges, "amount") == list(range(500, 2500))
+    assert values(Store(spark, out_dir).read("rejected_charge_rows"), "row_no") == [2501, 2502]
