@@ -108,7 +108,9 @@ def state_retention_purge(
     The retention is at least one day. The commit's note ``states_deleted`` has the number of rows.
     """
     store = Store(spark, out_dir)
-    states = store.publish(STATES.seed(store, read_current(store, data_dir, STATES))).read("states")
+    if STATES.table not in store.tables:
+        store.publish({"states": read_current(store, data_dir, STATES)})
+    states = store.read("states")
     cutoff = time_literal(now - timedelta(days=max(retention_days, 1)))
     is_old = holds(F.coalesce("used_at", "expires_at") < cutoff)
     deleted = states.where(is_old).count()

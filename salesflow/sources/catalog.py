@@ -18,7 +18,8 @@ from salesflow.sources.tables import loaded_table, table_path
 ALLOWED_SCHEMAS = ("staging", "core", "wordpress", "active_campaign", "marketplace")
 REQUIRED_SCHEMAS = ("wordpress", "active_campaign")
 
-_STORE_PROPERTY, _TABLE_PROPERTY = "salesflow.store", "salesflow.table"
+# Holds a loaded table's folder as hex, since Spark blanks out values with words such as "url" in them.
+_STORE_PROPERTY = "salesflow.folder"
 
 
 def checked_schema(schema: str) -> str:
@@ -40,7 +41,8 @@ def read_named(spark: SparkSession, schema: str, table: str) -> DataFrame:
     name = checked_name(schema, table)
     properties = dict(spark.sql(f"SHOW TBLPROPERTIES {name}").collect())
     if _STORE_PROPERTY in properties:
-        return Store(spark, properties[_STORE_PROPERTY]).read(properties[_TABLE_PROPERTY])
+        root, _, table = bytes.fromhex(properties[_STORE_PROPERTY]).decode().rpartition("/")
+        return Store(spark, root).read(table)
     return spark.table(name)
 
 
@@ -66,7 +68,7 @@ def publish_table(spark: SparkSession, data_dir: str, schema: str, table: str) -
 def publish_loaded(store: Store, table: str, schema: str, name: str) -> None:
     """Register a store's table as a view, which shows the newest commit whenever it is read."""
     root = store.root.absolute()
-    properties = f"'{_STORE_PROPERTY}' = {_string_literal(root)}, '{_TABLE_PROPERTY}' = '{table}'"
+    properties = f"'{_STORE_PROPERTY}' = '{f'{root}/{table}'.encode().hex()}'"
     parts = f"variant_get(state, '$.tables.{table}.parts', 'array<struct<path: string>>')"
     store.spark.sql(
         f"""
