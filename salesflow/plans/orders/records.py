@@ -153,7 +153,10 @@ def orders_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_rejects(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Keep the records that the load skips, each with its reason, so that none is lost silently."""
+    """Keep the records that the load skips, each with its reason, so that none is lost silently.
+
+    They go to a table of their own, which leaves the quarantine of earlier loads as it is.
+    """
     store = Store(spark, out_dir)
-    store.publish({"rejected_records": rejected(read_records(spark, data_dir))})
-    return store.read("rejected_records").drop("record_json")
+    store.publish({"skipped_records": rejected(read_records(spark, data_dir))})
+    return store.read("skipped_records").drop("record_json")

@@ -120,6 +120,12 @@ def order_rejects(tables):
     return [record for record in records(tables) if record["reason"]]
 
 
+def unparsable_pages(tables):
+    for page in tables.order_pages:
+        if page["http_status"] == 200 and page["body"] not in (None, "null") and load(page["body"]) is None:
+            yield page | {"pos": None, "order_id": None, "reason": "unparsable_page"}
+
+
 @expects
 def order_page_scan(tables):
     for record in records(tables):

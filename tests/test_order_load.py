@@ -12,6 +12,7 @@ from salesflow.plans.orders.database import order_items_database_upsert, orders_
 from salesflow.plans.orders.details import detail_backfill
 from salesflow.plans.orders.lines import item_rejects
 from salesflow.plans.orders.load import BadVariationError, orders_sync, orders_upsert_newest
+from salesflow.plans.orders.records import order_rejects
 from salesflow.plans.orders.sellers import seller_directory, sellers_sync, sellers_wide_upsert
 from salesflow.plans.orders.strict import orders_strict_load
 from salesflow.plans.orders.transactions import orders_database_sync
@@ -22,7 +23,8 @@ from salesflow.sources.database import MYSQL, Database, KeyedTable
 from salesflow.sources.ledger import ITEMS, ORDERS
 from salesflow.sources.store import Store
 from tests.brute_force import EXPECTED, Tables
-from tests.support import assert_same_rows, at, page, values, write_table
+from tests.brute_force.orders import unparsable_pages
+from tests.support import assert_declared_columns, assert_same_rows, at, page, values, write_table
 
 
 def order(order_id, *listings, **members):
@@ -43,8 +45,11 @@ def test_the_load_publishes_all_tables_at_once_and_can_be_repeated(spark, odd_di
         orders_sync(spark, odd_dir, out_dir)
         store = Store(spark, out_dir)
         assert store.version == version
-        for table, job in (jobs | {"rejected_records": "order_rejects"}).items():
-            assert_same_rows(store.read(table).drop("record_json"), EXPECTED[job](Tables(odd_dir)))
+        for table, job in jobs.items():
+            assert_declared_columns(store.read(table), job)
+            assert_same_rows(store.read(table), EXPECTED[job](Tables(odd_dir)))
+        rejects = [*EXPECTED["order_rejects"](Tables(odd_dir)), *unparsable_pages(Tables(odd_dir))]
+        assert_same_rows(store.read("rejected_records").drop("record_json"), rejects)
 
 
 def test_a_later_load_carries_on_from_the_store(spark, given, out_dir):
@@ -82,6 +87,7 @@ def test_loading_an_old_log_again_undoes_nothing_and_quarantines_add_up(spark, g
     )
     for data_dir in (old, new, old):
         orders_sync(spark, data_dir, out_dir)
+    assert values(order_rejects(spark, old, out_dir), "page_id") == [1]
     store = Store(spark, out_dir)
     for table, column in (("orders", "status"), ("items", "sku"), ("sellers", "nickname")):
         assert values(store.read(table), column) == ["new"]
