@@ -31,6 +31,11 @@ def parse_value(text: ColumnOrName) -> Column:
     return bind(lists, _sole)
 
 
+def parse_any_size(source: str) -> Column:
+    """The same for a column whose JSON may hold oversized values, which stay shielded."""
+    return F.coalesce(parse_value(source), parse_value(shielded(source)))
+
+
 def parse_exactly(text: ColumnOrName, schema: str) -> Column:
     """JSON text in the given schema; null if it is unparsable or any part of it doesn't fit."""
     attempt = F.from_json(_enveloped(text), f"w ARRAY<ARRAY<ARRAY<{schema}>>>, corrupt STRING", _STRICT_SYNTAX)
@@ -42,7 +47,7 @@ def parse(source: str, schema: str) -> Column:
 
     Only such text, or one with an oversized value, takes the way through VARIANT, which is much slower.
     """
-    return F.coalesce(parse_exactly(source, schema), cast_value(parse_value(shielded(source)), schema))
+    return F.coalesce(parse_exactly(source, schema), cast_value(parse_any_size(source), schema))
 
 
 def cast_value(value: ColumnOrName, schema: str) -> Column:

@@ -89,27 +89,30 @@ def _splitting_steps(
     is_plain, at_hand = F.col("is_plain"), F.col(drafts) if drafts else F.lit(None)
     schema = f"struct<{member}: array<string>>"
 
-    def protected(name: str) -> Column:
-        return F.when(is_plain, F.col(name)).otherwise(protect_numbers(name))
+    def protected(text: Column) -> Column:
+        return F.when(is_plain, text).otherwise(protect_numbers(text))
 
     # Drafts drop the quotes of strings, so a list of anything but objects is read as VARIANT too.
     # So is text that failed to fit, whether for an oversized value or an earlier member of that name.
     has_objects_only = is_plain & F.forall("_first_try", lambda draft: holds(draft.startswith("{")))
     exact = payload.member("_value", member)
     values = exact.try_cast("array<variant>")
-    second_try = F.when(F.isnotnull(values), F.from_json(protected("_shielded"), schema))[member]
+    parsable = protected(F.coalesce("_shielded", "_unsure"))
+    second_try = F.when(F.isnotnull(values), F.from_json(parsable, schema))[member]
     others = F.transform(values, lambda value: F.when(~payload.is_object(value), F.to_json(value)))
     is_kept_empty = F.lit(keep_empty) & ~holds(F.array_size("_drafts") > 0)
     return [
         {"is_plain": F.isnotnull(at_hand) | ~F.col(source).rlike(_NEEDS_CARE)},
-        {"_first_try": F.coalesce(at_hand, payload.parse_exactly(protected(source), schema)[member])},
-        {"_shielded": F.when(F.isnotnull(source) & ~holds(has_objects_only), shielded(source))},
-        {"_value": payload.parse_value("_shielded")},
+        {"_first_try": F.coalesce(at_hand, payload.parse_exactly(protected(F.col(source)), schema)[member])},
+        {"_unsure": F.when(~holds(has_objects_only), F.col(source))},
+        {"_as_it_is": payload.parse_value("_unsure")},
+        {"_shielded": F.when(F.isnotnull("_unsure") & F.isnull("_as_it_is"), shielded("_unsure"))},
+        {"_value": F.coalesce("_as_it_is", payload.parse_value("_shielded"))},
         {"_drafts": F.coalesce("_first_try", second_try)},
         {
-            "_others": F.when(F.isnull("_shielded"), F.array()).otherwise(others),
+            "_others": F.when(F.isnull("_unsure"), F.array()).otherwise(others),
             "_instead": F.when(is_kept_empty, F.coalesce(F.to_json(exact), F.to_json("_first_try"))),
-            "is_unparsable": F.isnotnull("_shielded") & F.isnull("_value"),
+            "is_unparsable": F.isnotnull("_unsure") & F.isnull("_value"),
         },
     ]
 

@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesflow.functions.oversized import shielded
-from salesflow.functions.payload import parse_value
+from salesflow.functions.payload import parse_any_size
 from salesflow.operators.groups import last_per_key
 from salesflow.operators.json_text import JsonObject
 from salesflow.plans.orders.pages import page_total, with_answer
@@ -39,7 +38,7 @@ def rejected_pages(pages: DataFrame) -> DataFrame:
     reason = (
         F.when(F.isnull("http_status"), "no_answer")
         .when(F.col("http_status") != 200, "error_status")
-        .when(F.isnull(parse_value(shielded("body"))), "unparsable")
+        .when(F.isnull(parse_any_size("body")), "unparsable")
         .otherwise("no_results_list")
     )
     useless = with_answer(pages).where("answer.results IS NULL").select(*pages.columns)

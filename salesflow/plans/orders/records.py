@@ -4,8 +4,8 @@ A *record* is any element of the ``results`` list of a page that was answered wi
 is *valid* if it has an id and none of its four ids is unreadable. Nothing else rejects a record:
 an unreadable amount or time is null.
 
-Pages that landed twice are parsed twice, where they lie. Their records are dropped afterwards,
-which shuffles a few typed columns instead of every page's text.
+Pages that landed twice are parsed twice. Their records are dropped afterwards, which compares a few
+typed columns instead of sorting every page's text.
 """
 
 from __future__ import annotations
