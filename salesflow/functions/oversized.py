@@ -32,8 +32,7 @@ def shielded(source: str, exact_numbers: bool = False) -> Column:
     kept = _EXACT_NUMBER if exact_numbers else _SHORT_NUMBER
     next_number = rf'\G((?:{_STRING}|[^"\d-]++|{kept})*+)({_NUMBER})'
     tagged = F.regexp_replace(source, next_number, f'$1"{NUMBER_TAG}$2"')
-    shallow = bind(_matches(tagged, rf'[\[\]{{}}]|(?:{_STRING}|[^"\[\]{{}}]++)++|(?s:".*)'), _flattened)
-    return F.concat_ws("", F.transform(_matches(shallow, rf'{_STRING}(?:\s*+:)?|[^"]++|(?s:".*)'), _in_pieces))
+    return bind(bind(tagged, _without_deep_values), _without_long_strings)
 
 
 def unshielded(compact: Column) -> Column:
@@ -65,6 +64,17 @@ def _matches(text: Column, pattern: str) -> Column:
     return F.regexp_extract_all(text, F.lit(pattern), 0)
 
 
+def _without_deep_values(text: Column) -> Column:
+    openings = F.octet_length(text) - F.octet_length(F.replace(F.replace(text, F.lit("[")), F.lit("{")))
+    tokens = _matches(text, rf'[\[\]{{}}]|(?:{_STRING}|[^"\[\]{{}}]++)++|(?s:".*)')
+    return F.when(openings > _MAX_DEPTH, bind(tokens, _flattened)).otherwise(text)
+
+
+def _without_long_strings(text: Column) -> Column:
+    tokens = _matches(text, rf'{_STRING}(?:\s*+:)?|[^"]++|(?s:".*)')
+    return F.when(F.octet_length(text) > _MAX_NAME, F.concat_ws("", F.transform(tokens, _in_pieces))).otherwise(text)
+
+
 def _flattened(tokens: Column) -> Column:
     """Join brackets and the stretches between them, with all that lies too deep as hex in a string."""
 

@@ -145,7 +145,8 @@ def _mended(wanted: JsonObject, members: Column, values: Column) -> Column:
         return F.when(is_string, whole_string(draft)).otherwise(finish_draft(draft))
 
     def exact_number(value: Column) -> Column:
-        written = F.regexp_extract(payload.as_text(value), rf"\A{NUMBER_TAG}(.*)", 1)
+        text = payload.as_text(value)
+        written = F.when(text.startswith(NUMBER_TAG), F.substr(text, F.lit(len(NUMBER_TAG) + 1)))
         return F.coalesce(to_decimal(written, "decimal(38,19)").cast("variant"), value)
 
     def assembled(exact: Column, fields: StructType, parent: str = "") -> Column:
