@@ -16,7 +16,7 @@ from salesflow.functions.columns import bind, places_where
 from salesflow.llm import line_sets, line_sets_numpy
 from salesflow.llm.columns import BARE_WORD, document_key, lines_of, look_up, only_lines
 from salesflow.operators.groups import union_all
-from salesflow.session import prepare
+from salesflow.session import configured, prepare
 from salesflow.sources.folders import Keep, materialize, scratch
 
 # How many lines stand in for a crowd, in each pass over it; None is all of them.
@@ -43,7 +43,9 @@ def dedupe_lines(docs: DataFrame, min_percent: int = 90, table_bits: int = 16, u
     steps = line_sets_numpy if use_numpy else line_sets
     texts = docs.select(document_key("text").alias("key"), "text")
     with scratch(prepare(docs.sparkSession)) as keep:
-        lines = keep(_firsts(steps.worded_lines(texts)))
+        # This table is as large as the corpus, and lies on disk beside its own shuffle.
+        with configured(docs.sparkSession, {"spark.sql.parquet.compression.codec": "zstd"}):
+            lines = keep(_firsts(steps.worded_lines(texts)))
         levels = _levels(steps.slot_counts(lines, 1 << table_bits), 1 << table_bits)
         shared = keep(steps.shared_signatures(lines, levels, min_percent, keep))
         matched = _matched(lines, steps.word_set(), shared, min_percent, keep)
