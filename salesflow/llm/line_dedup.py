@@ -12,9 +12,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesflow.functions.columns import bind, places_where
+from salesflow.functions.columns import bind
 from salesflow.llm import line_sets, line_sets_numpy
-from salesflow.llm.columns import BARE_WORD, document_key, lines_of, look_up, only_lines
+from salesflow.llm.columns import BARE_WORD, document_key, look_up
 from salesflow.operators.groups import union_all
 from salesflow.session import configured, prepare
 from salesflow.sources.folders import Keep, materialize, scratch
@@ -23,6 +23,8 @@ from salesflow.sources.folders import Keep, materialize, scratch
 _STAND_INS = (1, 16, None)
 _SKETCH_LONGS = 8
 _TOP_LEVEL = 127
+# Joins go without sorting wherever Spark has measured all partitions of one side to be this small.
+_HASH_JOINS = {"spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m"}
 
 
 def dedupe_lines(docs: DataFrame, min_percent: int = 90, table_bits: int = 16, use_numpy: bool = False) -> DataFrame:
@@ -35,33 +37,29 @@ def dedupe_lines(docs: DataFrame, min_percent: int = 90, table_bits: int = 16, u
     by a hash, and a row that is repeated is one document. A null text stays null.
 
     Words are compared by 64-bit hashes, and counted in ``2 ** table_bits`` slots, which affects only speed.
-    All is done by built-in functions, unless ``use_numpy`` hands the work on single words to NumPy. That
-    takes less CPU time for the same result.
+    All is done by built-in functions, unless ``use_numpy`` hands the work on single words to NumPy, for
+    the same result.
     """
     if not 70 <= min_percent <= 100:
         raise ValueError("min_percent must be from 70 to 100")
+    if not 1 <= table_bits <= 20:
+        raise ValueError("table_bits must be from 1 to 20")
     steps = line_sets_numpy if use_numpy else line_sets
     texts = docs.select(document_key("text").alias("key"), "text")
-    with scratch(prepare(docs.sparkSession)) as keep:
-        # This table is as large as the corpus, and lies on disk beside its own shuffle.
-        with configured(docs.sparkSession, {"spark.sql.parquet.compression.codec": "zstd"}):
-            lines = keep(_firsts(steps.worded_lines(texts)))
+    spark = prepare(docs.sparkSession)
+    with scratch(spark) as keep, configured(spark, _HASH_JOINS):
+        # This table lies on disk beside its own shuffle, and packed hashes take more room than text.
+        with configured(spark, {"spark.sql.parquet.compression.codec": "zstd"} if use_numpy else {}):
+            lines = keep(steps.distinct_lines(texts))
         levels = _levels(steps.slot_counts(lines, 1 << table_bits), 1 << table_bits)
         shared = keep(steps.shared_signatures(lines, levels, min_percent, keep))
         matched = _matched(lines, steps.word_set(), shared, min_percent, keep)
         staying = materialize(_numbers_by_document(lines, matched))
 
     def cleaned(found: Column) -> Column:
-        def without(removed: Column) -> Column:
-            numbers = F.sequence(F.lit(0), F.size(lines_of("text")) - 1)
-            shorter = only_lines("text", F.array_except(numbers, removed))
-            text = F.when(F.size(removed) > 0, shorter).otherwise(F.col("text"))
-            return F.struct(text.alias("text"), removed.alias("removed_lines"))
+        return bind(F.split("text", "\n"), lambda own: _shortened(own, F.coalesce(found["numbers"], F.array())))
 
-        worded = places_where(lines_of("text"), has_word)
-        return bind(F.array_except(worded, F.coalesce(found["numbers"], F.array())), without)
-
-    return look_up(docs, document_key("text"), staying, cleaned)
+    return look_up(docs, document_key("text"), staying.hint("shuffle_hash"), cleaned)
 
 
 def has_word(text: Column) -> Column:
@@ -69,13 +67,15 @@ def has_word(text: Column) -> Column:
     return text.rlike(f"[A-Z]|{BARE_WORD}")
 
 
-def _firsts(lines: DataFrame) -> DataFrame:
-    """The earliest of equal lines, with its ``place`` and a ``line_id``."""
-    return (
-        lines.groupBy(F.xxhash64("line"), F.xxhash64(F.lit(1), "line"))
-        .agg(F.min(F.struct(F.struct("key", "number").alias("place"), "line")).alias("first"))
-        .select(F.monotonically_increasing_id().alias("line_id"), "first.*")
-    )
+def _shortened(lines: Column, unmatched: Column) -> Column:
+    """The ``text`` of the lines that are unmatched or have no word, and the others' numbers as ``removed_lines``."""
+    numbers = F.transform(lines, lambda _, number: number)
+
+    def without(removed: Column) -> Column:
+        text = F.array_join(F.transform(F.array_except(numbers, removed), lambda number: lines[number]), "\n")
+        return F.struct(text.alias("text"), F.coalesce(removed, F.array()).alias("removed_lines"))
+
+    return bind(F.filter(F.array_except(numbers, unmatched), lambda number: has_word(lines[number])), without)
 
 
 def _levels(counts: DataFrame, slots: int) -> list[int]:
@@ -111,12 +111,11 @@ def _numbers_by_document(lines: DataFrame, matched: DataFrame) -> DataFrame:
 
 def _likely_pairs(postings: DataFrame, percent: int) -> DataFrame:
     """The pairs of sets that share two signatures in places that allow a match."""
-    lines = postings.select("signature", F.struct("line_id", "size", "at").alias("line"))
-    line, other = F.col("line"), F.col("other")
     return (
-        lines.join(lines.toDF("signature", "other"), "signature")
-        .where((other["line_id"] < line["line_id"]) & _may_match(line, other, percent))
-        .groupBy("line.line_id", "line.size", other["line_id"].alias("other_id"))
+        postings.alias("line")
+        .join(postings.alias("other"), "signature")
+        .where((F.col("other.line_id") < F.col("line.line_id")) & _may_match(percent))
+        .groupBy("line.line_id", "line.size", F.col("other.line_id").alias("other_id"))
         .count()
         .where("count >= least(size, 2)")
         .select("line_id", "other_id")
@@ -129,27 +128,33 @@ def _settle(crowds: DataFrame, sets: DataFrame, percent: int, keep: Keep) -> lis
     One match settles a line. So lines first meet only the earliest few of each crowd, which settles
     a large group of near copies without pairing them up, and only the rest are held against all.
     """
-    entry = F.struct("place", "line_id", "size", "at", "sketch")
     sketched = _sketches(sets).join(sets.select("line_id", "place"), "line_id")
-    postings = keep(crowds.join(sketched, "line_id").select("signature", entry.alias("line")))
-    line, other = F.col("line"), F.col("other")
-    differing = sum(F.bit_count(line["sketch"][n].bitwiseXOR(other["sketch"][n])) for n in range(_SKETCH_LONGS))
-    most_shared = F.shiftright(line["size"] + other["size"] - differing, 1)
-    hopeful = _may_match(line, other, percent) & _similar(most_shared, line["size"], other["size"], percent)
+    postings = keep(crowds.drop("crowded").join(sketched, "line_id"))
+    sizes, sketches = _of_both("size"), (_of_both(f"sketch_{number}") for number in range(_SKETCH_LONGS))
+    differing = sum(F.bit_count(one.bitwiseXOR(other)) for one, other in sketches)
+    hopeful = _similar(F.shiftright(sum(sizes) - differing, 1), *sizes, percent) & _may_match(percent)
 
     undecided, matched = postings, []
     for stand_ins in _STAND_INS:
-        partners = postings.toDF("signature", "other")
-        if stand_ins:
-            lot = F.pmod(F.hash(other["place"]), F.lit(stand_ins))
-            partners = partners.groupBy("signature", lot).agg(F.min(other).alias("other"))
-        pairs = undecided.join(partners, "signature").where((other["place"] < line["place"]) & hopeful)
-        pairs = pairs.select("line.line_id", other["line_id"].alias("other_id")).distinct()
-        matched.append(keep(_later_of_similar(pairs, sets, percent)))
-        undecided = undecided.join(matched[-1], line["line_id"] == F.col("line_id"), "anti")
+        partners = _earliest(postings, stand_ins) if stand_ins else postings
+        pairs = (
+            undecided.alias("line")
+            .join(partners.alias("other"), "signature")
+            .where(hopeful & (F.col("other.place") < F.col("line.place")))
+            .select("line.line_id", F.col("other.line_id").alias("other_id"))
+        )
+        matched.append(keep(_later_of_similar(pairs.distinct(), sets, percent)))
+        undecided = postings.join(union_all(*matched).select("line_id"), "line_id", "anti")
     return matched
 
 
+def _earliest(postings: DataFrame, lots: int) -> DataFrame:
+    """Deal each signature's postings into lots, and give the one with the least ``place`` of each lot."""
+    others = (name for name in postings.columns if name not in ("signature", "place"))
+    by_lot = postings.groupBy("signature", F.pmod(F.hash("place"), F.lit(lots)))
+    return by_lot.agg(F.min(F.struct("place", *others)).alias("first")).select("signature", "first.*")
+
+
 def _sketches(sets: DataFrame) -> DataFrame:
     """Bits of which each word flips one. Two sets differ in at least as many words as their sketches in bits."""
     word = F.col("word")
@@ -157,12 +162,17 @@ def _sketches(sets: DataFrame) -> DataFrame:
     chosen = F.shiftrightunsigned(word, 6) % _SKETCH_LONGS
     longs = (F.bit_xor(F.when(chosen == number, bit).otherwise(0)) for number in range(_SKETCH_LONGS))
     words = sets.select("line_id", F.explode("words").alias("word"))
-    return words.groupBy("line_id").agg(F.array(*longs).alias("sketch"))
+    return words.groupBy("line_id").agg(*(bits.alias(f"sketch_{number}") for number, bits in enumerate(longs)))
+
+
+def _of_both(name: str) -> tuple[Column, Column]:
+    """A column of each side of a join of ``line`` and ``other``."""
+    return F.col(f"line.{name}"), F.col(f"other.{name}")
 
 
-def _may_match(one: Column, other: Column, percent: int) -> Column:
+def _may_match(percent: int) -> Column:
     """The length and positional filters, for sets whose first or second shared signature this is."""
-    sizes, places = (one["size"], other["size"]), (one["at"], other["at"])
+    sizes, places = _of_both("size"), _of_both("at")
     # All earlier words of both sets, bar one, are followed by a word that only one set has.
     before = F.least(*places, F.floor((sum(places) + 1) / 3))
     after = F.least(*(size - place for size, place in zip(sizes, places)))

@@ -14,45 +14,76 @@ FEW_LINES = 8
 _OTHER_SEPARATORS = SEPARATORS.replace(r"\x0A", "").replace(r"\x20", "")
 
 
-def worded_lines(texts: DataFrame) -> DataFrame:
-    """Each line that has a word: its text's ``key``, its ``number``, and as ``line`` its words between spaces."""
-    spaced = F.regexp_replace(F.lower("text"), f"[{_OTHER_SEPARATORS}]+ ?", " ")
-    return texts.select("key", F.posexplode(lines_of(spaced)).alias("number", "line")).where(F.trim("line") != "")
+def distinct_lines(texts: DataFrame) -> DataFrame:
+    """The ``firsts`` of the texts' lines, each with its words between spaces as ``line``."""
+    lines = firsts(texts.select("key", F.posexplode(lines_of("text")).alias("number", "line")))
+    return lines.withColumn("line", F.regexp_replace(F.lower("line"), f"[{_OTHER_SEPARATORS}] ?", " "))
+
+
+def firsts(lines: DataFrame) -> DataFrame:
+    """The earliest of equal lines, by ``key`` and ``number``, with those as its ``place`` and a ``line_id``."""
+    return (
+        lines.groupBy(F.xxhash64("line"), F.xxhash64(F.lit(1), "line"))
+        .agg(F.min(F.struct(F.struct("key", "number").alias("place"), "line")).alias("first"))
+        .select(F.monotonically_increasing_id().alias("line_id"), "first.*")
+    )
 
 
 def word_set() -> Column:
     """The distinct hashes of the words in such a ``line``."""
-    hashes = F.transform(F.split("line", " "), lambda word: F.xxhash64(word))
-    return F.array_except(hashes, F.array(F.xxhash64(F.lit(""))))
+    return F.array_except(_hashes(), F.array(F.xxhash64(F.lit(""))))
 
 
 def slot_counts(lines: DataFrame, slots: int) -> DataFrame:
     """The ``count`` of the words whose hashes fall in each ``slot``, of a power of two of them."""
     words = lines.select(F.explode(F.split("line", " ")).alias("word"))
-    return words.groupBy(F.xxhash64("word").bitwiseAND(slots - 1).alias("slot")).count()
+    return words.groupBy(_slot(F.xxhash64("word"), slots).alias("slot")).count()
 
 
 def shared_signatures(lines: DataFrame, levels: list[int], percent: int, keep: Keep) -> DataFrame:
     """Each ``signature`` in several prefixes, whether it is ``crowded``, and each ``line_id``, ``size`` and ``at``.
 
-    Words are ordered by the level of their slot, from 0 to 127, and then by their hash.
+    Words are ordered by the level of their slot, and then by their hash.
     """
-    table = F.split(F.lit(",".join(map(str, levels))), ",").cast("array<long>")
-
-    def ranked(word_hash: Column) -> Column:
-        level = F.get(table, word_hash.bitwiseAND(len(levels) - 1).cast("int"))
-        return F.shiftleft(level, 56).bitwiseOR(F.shiftrightunsigned(word_hash, 8))
-
-    tokens, size = F.col("tokens"), F.size("words")
-    spoiled = F.floor(size.cast("long") * 2 * (100 - percent) / 100)
-    prefix = F.slice(tokens, 1, spoiled.cast("int") + 2)
-    signatures = F.transform(prefix, lambda token, at: F.xxhash64(token, F.get(tokens, at + 1)))
+    size = F.size("tokens")
+    # A word of its own spoils two signatures of a set. What slack those leave may allow one of the other set.
+    slack = size.cast("long") * (100 - percent)
+    spoiled = 2 * F.floor(slack / 100) + F.floor(slack % 100 / percent)
+    length = F.least(spoiled.cast("int") + 2, size)
     prefixes = keep(
-        lines.withColumn("words", word_set())
-        .withColumn("tokens", F.sort_array(F.transform("words", ranked)))
-        .select("line_id", size.alias("size"), signatures.alias("signatures"))
+        lines.withColumn("tokens", _by_rarity(levels)).select(
+            "line_id", size.alias("size"), length.alias("length"), F.slice("tokens", 1, length + 1).alias("prefix")
+        )
+    )
+    signature = F.xxhash64("token", F.get("prefix", F.col("at") + 1))
+    postings = (
+        prefixes.select("*", F.posexplode("prefix").alias("at", "token"))
+        .where(F.col("at") < F.col("length"))
+        .select("line_id", "size", "at", signature.alias("signature"))
     )
-    postings = prefixes.select("line_id", "size", F.posexplode("signatures").alias("at", "signature"))
     counts = postings.groupBy("signature").count().where("count > 1")
     shared = keep(counts.select("signature", (F.col("count") > FEW_LINES).alias("crowded")))
     return postings.join(shared.hint("shuffle_hash"), "signature")
+
+
+def _hashes() -> Column:
+    return F.transform(F.split("line", " "), lambda word: F.xxhash64(word))
+
+
+def _slot(word_hash: Column, slots: int) -> Column:
+    return F.shiftrightunsigned(word_hash, 65 - slots.bit_length()).cast("int")
+
+
+def _by_rarity(levels: list[int]) -> Column:
+    """The ``word_set`` in order. The top bits of a hash, which name its slot, give way to that slot's rank."""
+    slots, step = len(levels), 2**64 // len(levels)
+    ranks = {slot: rank for rank, slot in enumerate(sorted(range(slots), key=levels.__getitem__), -slots // 2)}
+    masks = ",".join(str(((ranks[slot] ^ slot) * step + 2**63) % 2**64 - 2**63) for slot in range(slots))
+    table = F.split(F.lit(masks), ",").cast("array<long>")
+
+    def ranked(word_hash: Column) -> Column:
+        # Spark sorts an array much faster when it knows that there is no null in it.
+        return F.coalesce(F.get(table, _slot(word_hash, slots)).bitwiseXOR(word_hash), F.lit(0))
+
+    # Whatever stands inside a transform is interpreted, so repeats are removed outside, in generated code.
+    return F.sort_array(F.array_except(F.transform(_hashes(), ranked), F.array(ranked(F.xxhash64(F.lit(""))))))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from salesflow.llm.arrays import Words, bounds_of, extend_hash, ranges, run_starts, scramble, slices, tally
 from salesflow.llm.columns import BARE_WORD
-from salesflow.llm.line_sets import FEW_LINES
+from salesflow.llm.line_sets import FEW_LINES, firsts
 from salesflow.sources.folders import Keep
 
 _LINES_PER_BUCKET = 20_000
@@ -21,10 +21,10 @@ _POSTING = ("signature", "line_id", "size", "at")
 _TOKEN_BITS, _LEVEL_BITS = 47, 7
 
 
-def worded_lines(texts: DataFrame) -> DataFrame:
-    """Each line that has a word: its text's ``key``, its ``number``, and its words as ``line``."""
+def distinct_lines(texts: DataFrame) -> DataFrame:
+    """The ``firsts`` of the texts' lines that have a word, each with its words as ``line``."""
     schema = f"key {texts.schema['key'].dataType.simpleString()}, number INT, line BINARY"
-    return texts.select("key", F.lower("text").alias("text")).mapInArrow(_split, schema)
+    return firsts(texts.select("key", F.lower("text").alias("text")).mapInArrow(_split, schema))
 
 
 def word_set() -> Column:
