@@ -30,7 +30,6 @@ def apply_quality_rules(
     min_words: int = 10,
     max_repeat_percent: int = 20,
     max_documents: int = 5,
-    max_share: float = 0.001,
     min_left_percent: int = 25,
     host: str = "source",
 ) -> DataFrame:
@@ -41,7 +40,7 @@ def apply_quality_rules(
     words or repeats too many. It is ``depleted`` if it lost lines and is left with too few words, in
     number or in percent. A null text stays null and fails like an empty one.
     """
-    frequent = frequent_lines(docs, max_documents, max_share, host)
+    frequent = frequent_lines(docs, max_documents, host)
     n_words = F.col("n_words")
     base_failed = (n_words < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * n_words)
 
@@ -63,11 +62,11 @@ def apply_quality_rules(
     return judged.withColumn("text", only_lines("text", F.array_except(numbers, "removed_lines")))
 
 
-def frequent_lines(docs: DataFrame, max_documents: int, max_share: float, host: str) -> DataFrame:
+def frequent_lines(docs: DataFrame, max_documents: int, host: str) -> DataFrame:
     """For the ``key`` of each document with frequent lines, their ``numbers`` and ``n_words``.
 
-    A line is frequent if it stands in more than ``max_documents`` of its host's documents and in more
-    than ``max_share`` of them. Case, spacing and the value of numbers don't matter, and blank lines
+    A line is frequent if it stands in more than ``max_documents`` of its host's documents, however
+    many others the host has. Case, spacing and the value of numbers don't matter, and blank lines
     are never frequent. Equal texts are one document, so that being copied costs a text no line.
     """
     with scratch(prepare(docs.sparkSession)) as keep:
@@ -83,14 +82,9 @@ def frequent_lines(docs: DataFrame, max_documents: int, max_share: float, host:
             .withColumn("words", normalised)
             .select("key", "host", "number", F.xxhash64("words").alias("hash"), F.size("words").alias("size"))
         )
-        documents = F.count_distinct("key.digest")
-        limit = F.greatest(F.lit(max_documents), max_share * documents)
-        limits = keep(lines.groupBy("host").agg(limit.alias("limit")))
         return materialize(
-            with_group_values(lines, ["hash", "host"], "key", documents=documents)
+            with_group_values(lines, ["hash", "host"], "key", documents=F.count_distinct("key.digest"))
             .where(F.col("documents") > max_documents)
-            .join(limits, "host")
-            .where(F.col("documents") > F.col("limit"))
             .groupBy("key")
             .agg(F.array_sort(F.collect_set(F.struct("number", "size"))).alias("lines"))
             .select(

@@ -1,4 +1,5 @@
 from collections import Counter
+from itertools import product
 
 from salesflow.llm.quality import apply_quality_rules
 from salesflow.llm.reports import quality_verdicts
@@ -47,7 +48,18 @@ def test_lines_are_frequent_within_their_host(documents):
     assert (judged[0].text, judged[0].removed_lines, judged[0].kept) == (f"{body(0)}\n", [2], True)
     assert (judged[10].text, judged[10].base_failed, judged[10].kept) == ("hello there", False, False)
     assert all(judged[n].kept and not judged[n].removed_lines for n in (11, *range(20, 29)))
-    assert apply_quality_rules(documents(rows), max_share=0.9).where("n_removed_words > 0").count() == 0
+    assert apply_quality_rules(documents(rows), max_documents=6).where("n_removed_words > 0").count() == 7
+    assert apply_quality_rules(documents(rows), max_documents=7).where("n_removed_words > 0").count() == 0
+
+
+def test_unrelated_documents_of_a_host_change_no_verdict(documents):
+    names = ["".join(letters) for letters in product("abcdefghij", repeat=4)]
+    notice = "This page has moved and all that it held is now found in our new shop"
+    pages = [f"{notice}\n{name}" for name in names[:6]]
+    expected = Counter((number, (0,), False, True, False) for number in range(6))
+    for unrelated in ([], names[6:]):
+        judged = apply_quality_rules(documents(pages + unrelated)).where("doc_id < 6")
+        assert bag(judged, "doc_id", "removed_lines", "base_failed", "depleted", "kept") == expected
 
 
 def test_no_rows(no_documents):
