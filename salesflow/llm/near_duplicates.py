@@ -7,15 +7,16 @@
    blocks that have one of the symbols of its prefix, and descends their trees.
 4. Sets first visit only their own block and the fullest one of each symbol. That already unites a large
    group of near copies, whose members then need not meet again. All other visits follow.
+5. Where links are counted, no visit can be spared. Each tile sums the links of its sets, and lists no pair.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from salesflow.llm.columns import SPACED_WORD, or_empty, spare_name, with_fields
-from salesflow.llm.prefix_tree import tie_similar_sets
+from salesflow.llm.prefix_tree import count_similar_sets, tie_similar_sets
 from salesflow.llm.shingles import shingle_prefix, shingle_set, sieve
 from salesflow.operators.components import connected_components
 from salesflow.operators.groups import union_all, with_group_values
@@ -36,16 +37,20 @@ def near_duplicate_groups(
     shingle_words: int = SHINGLE_WORDS,
     min_percent: int = MIN_PERCENT,
     block_symbols: int = BLOCK_SYMBOLS,
+    count_links: bool = False,
 ) -> DataFrame:
-    """For each row its ``doc_id``, ``n_shingles``, ``component_id`` and ``group_size``, and nothing else.
+    """For each row its ``doc_id``, ``n_shingles``, ``component_id`` and ``group_size``, without its other columns.
 
     Texts are linked if the Jaccard similarity of their sets of shingles is at least ``min_percent``, from
     10 to 100. Words lie between white space, and the case of A to Z doesn't matter. A text that is too
     short is one shingle, and one without words is linked with no other. ``component_id`` is the least
     id that links reach, null only if all of them are. Shingles are compared by 64-bit hashes.
+
+    ``count_links`` adds ``n_links``, the exact number of other rows that a row is linked with, equal
+    texts included. The work for that grows with the square of a group's different near copies.
     """
-    rows = _grouped(docs, shingle_words, min_percent, block_symbols)
-    return rows.select("doc_id", "n_shingles", F.col("first.doc_id").alias("component_id"), "group_size")
+    rows = _grouped(docs, shingle_words, min_percent, block_symbols, count_links)
+    return rows.withColumn("first", F.col("first.doc_id")).withColumnRenamed("first", "component_id")
 
 
 def drop_near_duplicates(
@@ -75,7 +80,7 @@ def _rank(doc_id: Column, text_id: Column) -> Column:
     return F.struct(order.alias("order"), doc_id.alias("doc_id"), text_id.alias("text_id"))
 
 
-def _grouped(docs: DataFrame, length: int, percent: int, block_symbols: int) -> DataFrame:
+def _grouped(docs: DataFrame, length: int, percent: int, block_symbols: int, count_links: bool = False) -> DataFrame:
     """Each row's ``doc_id`` and ``n_shingles``, with the ``first`` rank and ``group_size`` of its group."""
     if not 10 <= percent <= 100:
         raise ValueError("min_percent must be from 10 to 100")
@@ -94,13 +99,23 @@ def _grouped(docs: DataFrame, length: int, percent: int, block_symbols: int) ->
             .withColumn("set_id", F.monotonically_increasing_id())
         )
         blocked = keep(_in_blocks(keep(_ordered_sets(sets, percent)), block_symbols, keep))
-        linked = _components(blocked, percent, block_symbols, keep).join(sets.drop("shingles"), "set_id")
+        if count_links:
+            copies = keep(rows.where("size > 0").groupBy("text_id").agg(F.count("*").alias("copies")))
+            owners = keep(sets.select("set_id", "rank.text_id").join(copies, "text_id"))
+            weighted = keep(blocked.join(owners.drop("text_id"), "set_id"))
+            ties = keep(_counted_ties(weighted, percent, block_symbols, keep))
+            labels = connected_components(ties.select("a", "b"), keep).toDF("set_id", "component")
+            rows = keep(rows.join(keep(_links_by_text(ties, owners, copies)), "text_id", "left"))
+        else:
+            labels = _components(blocked, percent, block_symbols, keep)
+        linked = labels.join(sets.drop("shingles"), "set_id")
         linked = with_group_values(keep(linked), ["component"], "set_id", first=F.min("rank"))
 
         leaders = keep(linked.select("rank.text_id", F.col("first.text_id").alias("leader")))
         rows = keep(rows.join(leaders, "text_id", "left").withColumn("leader", F.coalesce("leader", "text_id")))
         rows = with_group_values(rows, ["leader"], "rank", first=F.min("rank"), group_size=F.count("*"))
-        return materialize(rows.select("doc_id", F.col("size").alias("n_shingles"), "first", "group_size"))
+        counts = [F.zeroifnull("n_links").alias("n_links")] if count_links else []
+        return materialize(rows.select("doc_id", F.col("size").alias("n_shingles"), "first", "group_size", *counts))
 
 
 def _ordered_sets(sets: DataFrame, percent: int) -> DataFrame:
@@ -142,9 +157,7 @@ def _in_blocks(sets: DataFrame, block_symbols: int, keep: Keep) -> DataFrame:
 
 def _components(sets: DataFrame, percent: int, block_symbols: int, keep: Keep) -> DataFrame:
     """The ``set_id`` and ``component`` of every set that is similar to another."""
-    prefix = F.filter("symbols", lambda symbol: 100 * symbol["left"] >= percent * F.col("size"))
-    prefixes = sets.select("set_id", "size", "block", F.inline(prefix))
-
+    prefixes = _prefixes(sets, percent)
     likely = keep(_likely_visits(prefixes, percent))
     labels = connected_components(_ties(sets, likely, percent, block_symbols, keep), keep)
     labels = labels.toDF("set_id", "component")
@@ -155,6 +168,26 @@ def _components(sets: DataFrame, percent: int, block_symbols: int, keep: Keep) -
     return connected_components(edges, keep).toDF("set_id", "component")
 
 
+def _counted_ties(sets: DataFrame, percent: int, block_symbols: int, keep: Keep) -> DataFrame:
+    """Edges ``(a, b)`` that connect all similar sets, each with the ``n_links`` that ``b`` has in one tile."""
+    visits = keep(_all_visits(_prefixes(sets, percent), percent, keep))
+    tiles = _tiles(sets, visits, block_symbols, keep)
+    return tiles.applyInArrow(lambda rows: count_similar_sets(percent, rows), "a LONG, b LONG, n_links LONG")
+
+
+def _links_by_text(ties: DataFrame, owners: DataFrame, copies: DataFrame) -> DataFrame:
+    """The ``n_links`` of a row of each linked ``text_id``: to similar texts, and to its own other copies."""
+    near = ties.groupBy(F.col("b").alias("set_id")).agg(F.sum("n_links").alias("n_links")).join(owners, "set_id")
+    equal = copies.where("copies > 1").withColumn("n_links", F.col("copies") - 1)
+    return union_all(near, equal).groupBy("text_id").agg(F.sum("n_links").alias("n_links"))
+
+
+def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
+    """A row for each symbol that may be the first that a set shares with a similar one."""
+    prefix = F.filter("symbols", lambda symbol: 100 * symbol["left"] >= percent * F.col("size"))
+    return sets.select("set_id", "size", "block", F.inline(prefix))
+
+
 def _offered(prefixes: DataFrame, percent: int) -> DataFrame:
     """The shorter prefixes that are enough for being found by a set of at least the same size."""
     return prefixes.where((100 + percent) * F.col("left") >= 2 * percent * F.col("size"))
@@ -176,7 +209,7 @@ def _needed_visits(prefixes: DataFrame, labels: DataFrame, percent: int) -> Data
         .groupBy("shingle", "block")
         .agg(sole.alias("sole"), F.max("left").alias("most_left"), F.min("size").alias("least_size"))
     )
-    hopeful = (100 + percent) * F.least("left", "most_left") >= percent * (F.col("size") + F.col("least_size"))
+    hopeful = _enough_left(percent)
     # A component asks once for all its sets, so that they aren't each paired with each of its blocks.
     answered = (
         prefixes.groupBy("shingle", "component")
@@ -189,7 +222,30 @@ def _needed_visits(prefixes: DataFrame, labels: DataFrame, percent: int) -> Data
     return visits.where(hopeful & (F.col("least_size") <= F.col("size"))).select("set_id", "block").distinct()
 
 
+def _all_visits(prefixes: DataFrame, percent: int, keep: Keep) -> DataFrame:
+    """All visits to blocks where a set may be similar to one of at most its size."""
+    offers = keep(
+        _offered(prefixes, percent)
+        .groupBy("shingle", "block")
+        .agg(F.max("left").alias("most_left"), F.min("size").alias("least_size"))
+    )
+    visits = prefixes.drop("block").join(offers.hint("merge"), "shingle")
+    hopeful = _enough_left(percent) & (F.col("least_size") <= F.col("size"))
+    return visits.where(hopeful).select("set_id", "block").distinct()
+
+
+def _enough_left(percent: int) -> Column:
+    """Whether a set and those of a block can still overlap enough from a shared symbol on."""
+    return (100 + percent) * F.least("left", "most_left") >= percent * (F.col("size") + F.col("least_size"))
+
+
 def _ties(sets: DataFrame, visits: DataFrame, percent: int, block_symbols: int, keep: Keep) -> DataFrame:
+    """Edges ``(a, b)`` that connect the similar sets that the visits bring together."""
+    tiles = _tiles(sets, visits, block_symbols, keep)
+    return tiles.applyInArrow(lambda rows: tie_similar_sets(percent, rows), "a LONG, b LONG")
+
+
+def _tiles(sets: DataFrame, visits: DataFrame, block_symbols: int, keep: Keep) -> GroupedData:
     """Make the visits. A block with many visitors is copied to as many tiles as they fill."""
     visits = visits.join(sets.select("set_id", "cost"), "set_id")
     visits = with_group_values(visits, ["block"], "set_id", load=F.sum("cost"))
@@ -197,5 +253,4 @@ def _ties(sets: DataFrame, visits: DataFrame, percent: int, block_symbols: int,
     visits = keep(visits.select("set_id", "block", tile.alias("tile")))
     visitors = visits.join(sets.drop("block"), "set_id").withColumn("resident", F.lit(False))
     residents = visits.select("block", "tile").distinct().join(sets, "block").withColumn("resident", F.lit(True))
-    tiles = union_all(visitors, residents).groupBy("block", "tile")
-    return tiles.applyInArrow(lambda rows: tie_similar_sets(percent, rows), "a LONG, b LONG")
+    return union_all(visitors, residents).groupBy("block", "tile")

@@ -43,21 +43,32 @@ def tie_similar_sets(percent: int, rows: pa.Table) -> pa.Table:
     There are fewer edges than sets, however many pairs are similar.
     """
     ids, numbers = np.unique(rows["set_id"].to_numpy(), return_inverse=True)
-    sets, weights = _ordered_sets(rows, numbers)
-    is_resident = rows["resident"].to_pylist()
-    roots = build_tree([found for found, resident in zip(sets, is_resident) if resident])
-    visitors = [found for found, resident in zip(sets, is_resident) if not resident]
-
     labels = np.arange(len(ids))
-    for some in batched(visitors, max(1, _CELLS_PER_PASS // len(weights))):
-        for resident, similar in probe(roots, some, weights, percent):
-            merging = np.append(labels[similar], labels[resident])
-            if merging.min() < merging.max():
-                labels[np.isin(labels, merging)] = merging.min()
+    for resident, similar in _matches(percent, rows, numbers):
+        _unite(labels, resident, similar)
     tied = labels != np.arange(len(ids))
     return pa.table({"a": ids[labels[tied]], "b": ids[tied]})
 
 
+def count_similar_sets(percent: int, rows: pa.Table) -> pa.Table:
+    """For each set ``b`` of a similar pair, a set ``a`` that it is tied to and its ``n_links``.
+
+    A set has a link for each of the ``copies`` of a similar one. A pair counts only where the resident
+    comes first by size and id, so it counts once even if each set visits the other.
+    """
+    ids, firsts, numbers = np.unique(rows["set_id"].to_numpy(), return_index=True, return_inverse=True)
+    sizes, copies = (rows[name].to_numpy()[firsts] for name in ("size", "copies"))
+    places = np.argsort(np.lexsort((ids, sizes)))
+    labels, links = np.arange(len(ids)), np.zeros(len(ids), np.int64)
+    for resident, similar in _matches(percent, rows, numbers):
+        later = similar[places[similar] > places[resident]]
+        links[resident] += copies[later].sum()
+        links[later] += copies[resident]
+        _unite(labels, resident, later)
+    linked = links > 0
+    return pa.table({"a": ids[labels[linked]], "b": ids[linked], "n_links": links[linked]})
+
+
 def build_tree(sets: list[OrderedSet]) -> list[Node]:
     """The top nodes of a tree in which sets share the nodes of their common beginning."""
     roots = []
@@ -108,6 +119,22 @@ def probe(
                 pending.append((node.children, going, overlaps))
 
 
+def _matches(percent: int, rows: pa.Table, numbers: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Probe the tree of the rows' residents with all their visitors, in passes of bounded size."""
+    sets, weights = _ordered_sets(rows, numbers)
+    is_resident = rows["resident"].to_pylist()
+    roots = build_tree([found for found, resident in zip(sets, is_resident) if resident])
+    visitors = [found for found, resident in zip(sets, is_resident) if not resident]
+    for some in batched(visitors, max(1, _CELLS_PER_PASS // len(weights))):
+        yield from probe(roots, some, weights, percent)
+
+
+def _unite(labels: np.ndarray, resident: int, similar: np.ndarray) -> None:
+    merging = np.append(labels[similar], labels[resident])
+    if merging.min() < merging.max():
+        labels[np.isin(labels, merging)] = merging.min()
+
+
 def _ordered_sets(rows: pa.Table, numbers: np.ndarray) -> tuple[list[OrderedSet], np.ndarray]:
     """The rows' sets with their symbols numbered in the global order, and each symbol's weight."""
     lists = rows["symbols"].combine_chunks()

@@ -86,8 +86,8 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's group of exact and near copies."""
-    return near_duplicate_groups(read_corpus_table(spark, data_dir))
+    """Each document's group of exact and near copies, and its number of links."""
+    return near_duplicate_groups(read_corpus_table(spark, data_dir), count_links=True)
 
 
 def licence_findings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,8 +36,31 @@ def brute_force(rows):
     return Counter(zip((row[0] for row in rows), map(len, sets), least))
 
 
+def brute_force_links(rows):
+    """Each row's id with the number of other rows that are similar to it."""
+    sets = [shingles(row[1]) for row in rows]
+    links = Counter()
+    for a, b in combinations(range(len(rows)), 2):
+        if (both := len(sets[a] & sets[b])) and 100 * both >= 75 * (len(sets[a]) + len(sets[b]) - both):
+            links.update((a, b))
+    return Counter((row[0], links[number]) for number, row in enumerate(rows))
+
+
 def test_the_sample(spark, sample_dir, sample_rows):
-    assert bag(duplicate_groups(spark, sample_dir), *COLUMNS) == brute_force(sample_rows)
+    groups = duplicate_groups(spark, sample_dir)
+    assert bag(groups, *COLUMNS) == brute_force(sample_rows)
+    assert bag(groups, "doc_id", "n_links") == brute_force_links(sample_rows)
+
+
+def test_links_count_once_across_tiles_and_for_every_copy(documents):
+    long = prose(0, 300).split()
+    texts = [edited(prose(1, 90), seed, 1 + seed % 4) for seed in range(120)]
+    texts += [" ".join(long[at : at + 74]) for at in range(0, 200, 10)]
+    texts += texts[::7] * 2 + [text.upper() for text in texts[::11]]
+    rows = ODD_DOCUMENTS + list(enumerate(texts, 100))
+    groups = near_duplicate_groups(documents(rows), block_symbols=400, count_links=True)
+    assert bag(groups, *COLUMNS) == brute_force(rows)
+    assert bag(groups, "doc_id", "n_links") == brute_force_links(rows)
 
 
 @pytest.mark.parametrize("block_symbols", [400, 1 << 16])

@@ -14,7 +14,7 @@ COLUMNS = {
     reports.model_scores: (
         "held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"
     ),
-    reports.duplicate_groups: "n_shingles bigint, component_id bigint, group_size bigint",
+    reports.duplicate_groups: "n_shingles bigint, component_id bigint, group_size bigint, n_links bigint",
     reports.licence_findings: (
         "n_words bigint, n_base bigint, first_word bigint, last_word bigint, base_labels string, labels string,"
         " score double"
