@@ -1,10 +1,15 @@
 """How the loads divide their work, on which their time and memory at scale depend."""
 
+import pytest
+
+from salesflow.operators.upsert import stamped
 from salesflow.plans.orders.transactions import orders_database_sync
 from salesflow.session import configured
 from salesflow.sources.database import Database, KeyedTable, commit_together
-from salesflow.sources.folders import materialize
-from salesflow.sources.tables import read_once_for_parsing
+from salesflow.sources.folders import Folder, materialize
+from salesflow.sources.ledger import ORDERS
+from salesflow.sources.store import Store
+from salesflow.sources.tables import read_for_parsing, read_once_for_parsing
 from tests.support import page, values
 
 
@@ -35,3 +40,18 @@ def test_a_repeated_page_is_parsed_once_and_long_ids_stay_exact(spark, given):
     data_dir = given(order_pages=pages * 3)
     assert values(read_once_for_parsing(spark, data_dir, "order_pages"), "page_id") == [1, 2]
     assert values(orders_database_sync(spark, data_dir), "shipping_id") == [None, 2**62 + 1]
+
+
+def test_every_core_parses_equally_many_parts_of_a_log(spark, given, monkeypatch):
+    cores = spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(Folder, "size", lambda _: (cores + 1) * (64 << 20))
+    tasks = read_for_parsing(spark, given(order_pages=[page(1)]), "order_pages").rdd.getNumPartitions()
+    assert tasks > cores and tasks % cores == 0
+
+
+@pytest.mark.parametrize("keys, shuffles", [(1000, 1), (1, 2)])
+def test_payloads_are_shuffled_once_unless_a_key_is_hot(spark, capsys, keys, shuffles):
+    versions = spark.range(2000).selectExpr(f"id % {keys} AS order_id", "id AS buyer_id", "id AS seen")
+    merged = ORDERS.add(Store(spark), stamped(versions, serial="seen"))["orders"]().rows
+    assert plan_of(merged, capsys).count("Exchange") == shuffles
+    assert values(merged, "buyer_id", "seen") == [(key, 2000 - keys + key) for key in range(keys)]
