@@ -48,7 +48,7 @@ def follow_orders(store: Store, start: DataFrame | None, pages: DataFrame) -> Da
     """Upsert a stream of pages into ``ORDERS``, which begins as ``start``, and keep the rejects."""
 
     def changes_of(batch: DataFrame, keep: Keep) -> Changes:
-        return order_changes(store, start, stage_records(batch, keep, items=False))
+        return order_changes(store, start, stage_records(_dealt_out(batch), keep, items=False))
 
     return commit_each_batch(pages, store, "orders", changes_of)
 
@@ -57,7 +57,7 @@ def follow_items(store: Store, start: DataFrame | None, details: DataFrame, page
     """Upsert the lines in a stream of pages into ``ITEMS``, back-filling from details at rest."""
 
     def changes_of(batch: DataFrame, keep: Keep) -> Changes:
-        records = stage_records(batch, keep, orders=False)
+        records = stage_records(_dealt_out(batch), keep, orders=False)
         lines = stage_lines(records, rows_matching(details, records, "run_id"), keep)
         return {**item_changes(store, start, lines), **REJECTED_RECORDS.set(store, rejected(records))}
 
@@ -68,7 +68,7 @@ def follow_orders_and_items(store: Store, details: DataFrame, pages: DataFrame)
     """Do both for a store that has the tables, committing each batch's orders and lines together."""
 
     def changes_of(batch: DataFrame, keep: Keep) -> Changes:
-        records = stage_records(batch, keep)
+        records = stage_records(_dealt_out(batch), keep)
         lines = stage_lines(records, rows_matching(details, records, "run_id"), keep)
         return {**order_changes(store, None, records), **item_changes(store, None, lines)}
 
@@ -79,7 +79,7 @@ def follow_sales_totals(store: Store, orders: DataFrame, pages: DataFrame) -> Da
     """Keep ``TOTALS`` right: for each order in a batch, take out its old state and add its new."""
 
     def changes_of(batch: DataFrame, keep: Keep) -> Changes:
-        records = stamped(valid(parse_fields(batch)), *RECORD_ORDER)
+        records = stamped(valid(parse_fields(_dealt_out(batch))), *RECORD_ORDER)
         arrived = keep(records.select(*_COUNTED, *STAMPS))
         earlier = COUNTED.lookup(store, arrived)
         # Earlier versions alone give the state to withdraw; with the new ones, the state to add.
@@ -95,6 +95,11 @@ def follow_sales_totals(store: Store, orders: DataFrame, pages: DataFrame) -> Da
     return commit_each_batch(pages, store, "sales_totals", changes_of)
 
 
+def _dealt_out(pages: DataFrame) -> DataFrame:
+    """A batch in equal parts for all cores, however many files it came in. Parsing costs far more than this."""
+    return pages.repartition(pages.sparkSession.sparkContext.defaultParallelism, "page_id")
+
+
 def _corrections(signed_orders: DataFrame) -> DataFrame:
     return signed_orders.where(IS_SALE).select(
         "seller_id",

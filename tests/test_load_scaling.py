@@ -3,6 +3,8 @@
 import pytest
 
 from salesflow.operators.upsert import stamped
+from salesflow.plans.browser.loaded import loaded_tables_browse
+from salesflow.plans.orders.staging import stage_records
 from salesflow.plans.orders.transactions import orders_database_sync
 from salesflow.session import configured
 from salesflow.sources.database import Database, KeyedTable, commit_together
@@ -10,6 +12,7 @@ from salesflow.sources.folders import Folder, materialize
 from salesflow.sources.ledger import ORDERS
 from salesflow.sources.store import Store
 from salesflow.sources.tables import read_for_parsing, read_once_for_parsing
+from salesflow.streaming import orders as streams
 from tests.support import page, values
 
 
@@ -55,3 +58,15 @@ def test_payloads_are_shuffled_once_unless_a_key_is_hot(spark, capsys, keys, shu
     merged = ORDERS.add(Store(spark), stamped(versions, serial="seen"))["orders"]().rows
     assert plan_of(merged, capsys).count("Exchange") == shuffles
     assert values(merged, "buyer_id", "seen") == [(key, 2000 - keys + key) for key in range(keys)]
+
+
+def test_a_streamed_file_is_parsed_by_all_cores(spark, given, monkeypatch):
+    tasks = []
+
+    def staged(pages, keep):
+        tasks.append(pages.rdd.getNumPartitions())
+        return stage_records(pages, keep)
+
+    monkeypatch.setattr(streams, "stage_records", staged)
+    shown = loaded_tables_browse(spark, given(order_pages=[page(1, {"id": 1})]))
+    assert values(shown, "order_id") == [1] and tasks == [spark.sparkContext.defaultParallelism]
