@@ -1,9 +1,12 @@
 """How the loads divide their work, on which their time and memory at scale depend."""
 
+import threading
+
 import pytest
 
 from salesflow.operators.upsert import stamped
 from salesflow.plans.browser.loaded import loaded_tables_browse
+from salesflow.plans.orders import database as loads
 from salesflow.plans.orders.staging import stage_records
 from salesflow.plans.orders.transactions import orders_database_sync
 from salesflow.session import configured
@@ -70,3 +73,29 @@ def test_a_streamed_file_is_parsed_by_all_cores(spark, given, monkeypatch):
     monkeypatch.setattr(streams, "stage_records", staged)
     shown = loaded_tables_browse(spark, given(order_pages=[page(1, {"id": 1})]))
     assert values(shown, "order_id") == [1] and tasks == [spark.sparkContext.defaultParallelism]
+
+
+@pytest.mark.parametrize("job", [loads.order_items_database_upsert])
+def test_pages_are_parsed_while_the_database_is_filled(spark, given, monkeypatch, job):
+    parsing, send = threading.Event(), KeyedTable._send
+
+    def staged(*args, **options):
+        parsing.set()
+        return stage_records(*args, **options)
+
+    def sent(*args):
+        assert parsing.wait(120)
+        return send(*args)
+
+    monkeypatch.setattr(loads, "stage_records", staged)
+    monkeypatch.setattr(KeyedTable, "_send", sent)
+    data_dir = given(order_pages=[page(1, {"id": 1, "order_items": [{"item_id": "A"}]})])
+    assert values(job(spark, data_dir), "order_id") == [1]
+
+
+def test_a_failed_fill_is_raised_and_not_put_on_record(spark, tmp_path):
+    database, rows = Database.sqlite(str(tmp_path / "a.db")), spark.range(3)
+    database.execute("CREATE TABLE t (id INTEGER PRIMARY KEY CHECK (id != 2), first_stamp, last_stamp)")
+    with pytest.raises(Exception, match="CHECK constraint"):
+        KeyedTable(database, "t", rows.schema, "id").filled_once(rows)
+    assert database.execute("SELECT * FROM filled_tables") == []
