@@ -7,16 +7,17 @@ import pytest
 from salesflow.operators.upsert import stamped
 from salesflow.plans.browser.loaded import loaded_tables_browse
 from salesflow.plans.orders import database as loads
+from salesflow.plans.orders.load import read_start_items
 from salesflow.plans.orders.staging import stage_records
 from salesflow.plans.orders.transactions import orders_database_sync
 from salesflow.session import configured
 from salesflow.sources.database import Database, KeyedTable, commit_together
 from salesflow.sources.folders import Folder, materialize
-from salesflow.sources.ledger import ORDERS
+from salesflow.sources.ledger import ITEMS, ORDERS
 from salesflow.sources.store import Store
 from salesflow.sources.tables import read_for_parsing, read_once_for_parsing
 from salesflow.streaming import orders as streams
-from tests.support import page, values
+from tests.support import at, page, values
 
 
 def plan_of(rows, capsys):
@@ -99,3 +100,11 @@ def test_a_failed_fill_is_raised_and_not_put_on_record(spark, tmp_path):
     with pytest.raises(Exception, match="CHECK constraint"):
         KeyedTable(database, "t", rows.schema, "id").filled_once(rows)
     assert database.execute("SELECT * FROM filled_tables") == []
+
+
+def test_stored_lines_are_folded_in_the_one_shuffle_of_the_first_load(spark, given, capsys):
+    stored = [{"line_id": n, "order_id": 1, "item_id": "A", "quantity": n, "synced_at": at(n % 2)} for n in range(5)]
+    store = Store(spark)
+    seeded = ITEMS.seed(store, read_start_items(store, given(stored_items=stored)))["items"]().rows
+    assert plan_of(seeded, capsys).count("Exchange") == 1
+    assert values(seeded, "quantity") == [3]
