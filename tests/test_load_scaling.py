@@ -76,7 +76,7 @@ def test_a_streamed_file_is_parsed_by_all_cores(spark, given, monkeypatch):
     assert values(shown, "order_id") == [1] and tasks == [spark.sparkContext.defaultParallelism]
 
 
-@pytest.mark.parametrize("job", [loads.order_items_database_upsert])
+@pytest.mark.parametrize("job", [loads.order_items_database_upsert, loads.orders_database_upsert])
 def test_pages_are_parsed_while_the_database_is_filled(spark, given, monkeypatch, job):
     parsing, send = threading.Event(), KeyedTable._send
 
