@@ -6,11 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesflow.llm.columns import SEPARATORS, lines_of
+from salesflow.session import configured
 from salesflow.sources.folders import Keep
 
 # The lines of a signature are paired directly up to this number. More of them are a crowd.
 FEW_LINES = 8
 
+# Hashes of rare words hardly repeat, so Parquet would build its dictionaries only to give them up.
+_PLAIN_VALUES = {"parquet.enable.dictionary": "false"}
 _OTHER_SEPARATORS = SEPARATORS.replace(r"\x0A", "").replace(r"\x20", "")
 
 
@@ -50,11 +53,11 @@ def shared_signatures(lines: DataFrame, levels: list[int], percent: int, keep: K
     slack = size.cast("long") * (100 - percent)
     spoiled = 2 * F.floor(slack / 100) + F.floor(slack % 100 / percent)
     length = F.least(spoiled.cast("int") + 2, size)
-    prefixes = keep(
-        lines.withColumn("tokens", _by_rarity(levels)).select(
-            "line_id", size.alias("size"), length.alias("length"), F.slice("tokens", 1, length + 1).alias("prefix")
-        )
+    prefixes = lines.withColumn("tokens", _by_rarity(levels)).select(
+        "line_id", size.alias("size"), length.alias("length"), F.slice("tokens", 1, length + 1).alias("prefix")
     )
+    with configured(lines.sparkSession, _PLAIN_VALUES):
+        prefixes = keep(prefixes)
     signature = F.xxhash64("token", F.get("prefix", F.col("at") + 1))
     postings = (
         prefixes.select("*", F.posexplode("prefix").alias("at", "token"))
