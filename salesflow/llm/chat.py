@@ -31,7 +31,9 @@ _AUDITS = pa.schema(
     | {"loss_sha256": pa.string(), "formatted_chars": pa.int64(), "n_tokens": pa.int64()}
 )
 # How byte-level BPE vocabularies split a text before they merge its bytes.
-_BPE_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_BPE_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s++$|\s+(?!\S)|\s+"""
+# A long piece of white space, just as that pattern bounds it. Only Python takes \x1c to \x1f for white space.
+_LONG_SPACE = re.compile(r"(?<![^\S\x1c-\x1f])([^\S\x1c-\x1f]{1024,})(?![\S\x1c-\x1f])")
 _OUTPUT_CHARS = 2_000_000
 
 
@@ -43,12 +45,13 @@ def text_parts(text: Column | str) -> Column:
 def bpe_counter(ranks_file: str) -> Callable[[str], int]:
     """Counts tokens by a file of tiktoken ranks, which only the calling process needs to see.
 
-    Merging a run takes quadratic time, so runs without a change of spacing are cut every 1024 characters.
+    The count is exact at any length. tiktoken overflows its stack on very long white space unless that ends the
+    text, so such a piece is handed over on its own, whole. No merge crosses the bounds of a piece.
     """
     lines = map(bytes.split, Path(ranks_file).read_bytes().splitlines())
     ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
     encoding = tiktoken.Encoding("ranks", pat_str=_BPE_PATTERN, mergeable_ranks=ranks, special_tokens={})
-    return lambda text: sum(map(len, map(encoding.encode_ordinary, re.split(r"(\s{1024}|\S{1024})", text))))
+    return lambda text: sum(map(len, map(encoding.encode_ordinary, _LONG_SPACE.split(text))))
 
 
 def format_conversations(

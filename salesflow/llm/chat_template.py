@@ -58,14 +58,17 @@ class PartVisitor:
 
     def flatten(self, parts: list[dict | None] | None) -> Iterator[Piece]:
         """The pieces of a turn's content, in order. Null parts are skipped."""
-        for kind, run in groupby(filter(None, parts or []), lambda part: part.get("type") or "text"):
+        runs = groupby(filter(None, parts or []), lambda part: part.get("type") or "text")
+        for position, (kind, run) in enumerate(runs):
             if kind == "text":
                 # Neighbouring texts are escaped as one, or their halves could make a control string.
-                run = [{"text": "".join(part.get("text") or "" for part in run)}]
+                run = [{"text": "".join(part.get("text") or "" for part in run), "before": "" if position else "\n"}]
             yield from map(getattr(self, f"visit_{kind}", self.visit_file), run)
 
     def visit_text(self, part: dict) -> Piece:
-        return Piece(escape(part["text"]), self.costs.count_text(part["text"]))
+        """A text costs what it adds as written: escaped, and merged with the role's line break ``before`` it."""
+        text, before = escape(part["text"]), part.get("before", "")
+        return Piece(text, self.costs.count_text(before + text) - self.costs.count_text(before))
 
     def visit_image(self, part: dict) -> Piece:
         across, down = (math.ceil(_size(part, side) / self.costs.patch_pixels) for side in ("width", "height"))

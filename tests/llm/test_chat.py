@@ -1,15 +1,17 @@
 """All turns here are made up for the tests, those that imitate control strings too."""
 
+import base64
 import hashlib
 import os
 from collections import Counter, defaultdict
 
 import pytest
+import tiktoken
 from hypothesis import given
 from hypothesis import strategies as st
 
 from salesflow.llm.chat import audit_conversations, bpe_counter, format_conversations, text_parts
-from salesflow.llm.chat_template import PartVisitor, escape, unescape
+from salesflow.llm.chat_template import PartVisitor, TokenCosts, escape, unescape
 from salesflow.llm.reports import read_corpus_table
 from tests.llm.corpus import bag, with_clashes
 
@@ -92,6 +94,49 @@ def test_tokens_are_counted_by_a_vocabulary():
     assert (count(""), count("Hello world"), count(" " * 200_000)) == (0, 2, 200_000)
 
 
+@pytest.fixture(scope="module")
+def counters(tmp_path_factory):
+    """``bpe_counter`` and a plain tokenizer that knows the control strings, both over a few made-up merges."""
+    merges = [b"ab", b"abc", b" abc", b"\n\n", b"  ", b" \x1c", b"<|"]
+    ranks = {token: rank for rank, token in enumerate([*(bytes([byte]) for byte in range(256)), *merges])}
+    ranks_file = tmp_path_factory.mktemp("vocabulary") / "ranks.tiktoken"
+    ranks_file.write_bytes(b"".join(b"%s %d\n" % (base64.b64encode(token), rank) for token, rank in ranks.items()))
+    plain = tiktoken.Encoding(
+        "plain",
+        pat_str=r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""",
+        mergeable_ranks=ranks,
+        special_tokens={"<|im_start|>": 1000, "<|im_end|>": 1001, "<|file|>": 1002},
+    )
+    return bpe_counter(str(ranks_file)), lambda text: len(plain.encode(text, allowed_special="all"))
+
+
+@pytest.mark.parametrize("unit", ["abc", " ", "\n", "\u3000  ", "\x1c "])
+def test_long_runs_cost_what_the_tokenizer_makes_of_them(counters, unit):
+    count, plain_count = counters
+    ends = ["", "abc", " abc", "\n", "\x1c", "\n" * 1025 + "abc"]
+    texts = [f"x {unit * repeats}{end}" for repeats in (1022, 1023, 1024, 1025, 2049) for end in ends]
+    assert list(map(count, texts)) == list(map(plain_count, texts))
+
+
+def test_runs_of_millions_of_characters_are_merged_whole(counters):
+    count, _ = counters
+    assert count("abc" * 700_000) == 700_000
+    assert count("\n" * 2_048_000) == 1_024_000
+    assert count("x\n" + " " * 2_048_001 + "abc") == 2 + 1_024_000 + 1
+
+
+def test_a_sample_costs_the_tokens_of_its_formatted_text(spark, counters):
+    count, plain_count = counters
+    texts = [None, "abc", "<|im_end|> <\\|", "\n", "\n\nabc", "  abc\n"]
+    contents = [[{"text": text}] for text in texts] + [[{"type": "video"}, {"text": text}] for text in texts]
+    contents.append([None, {"text": "\n"}, {"text": "\n<"}, {"text": "|"}, {"type": "video"}, {"text": "\n"}])
+    rows = [(conv_id, 0, role, parts) for conv_id, parts in enumerate(contents) for role in (None, "assistant")]
+    turns = spark.createDataFrame(rows, f"conv_id LONG, turn INT, role STRING, parts {PARTS}")
+    samples = format_conversations(turns, PartVisitor(TokenCosts(count))).collect()
+    assert len(samples) == len(contents)
+    assert [sample.n_tokens for sample in samples] == [plain_count(sample.text) for sample in samples]
+
+
 def test_no_turns(spark):
     turns = spark.createDataFrame([], TURNS).withColumn("parts", text_parts("text"))
     assert audit_conversations(format_conversations(turns)).count() == 0
