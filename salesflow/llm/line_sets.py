@@ -11,16 +11,23 @@ from salesflow.sources.folders import Keep
 
 # The lines of a signature are paired directly up to this number. More of them are a crowd.
 FEW_LINES = 8
+# A bitmap comes in blocks of so many longs, and is broadcast up to about 60 MB of them.
+_BLOCK_LONGS, BROADCAST_BLOCKS = 8, 500_000
+# With this much room for each shared signature, a bitmap lets about one in eight of the others through.
+_BITS_PER_SIGNATURE = 8
 
-# Hashes of rare words hardly repeat, so Parquet would build its dictionaries only to give them up.
-_PLAIN_VALUES = {"parquet.enable.dictionary": "false"}
+# A Parquet dictionary of word hashes costs a look-up for each word, and rare words soon overflow it.
+PLAIN_VALUES = {"parquet.enable.dictionary": "false"}
 _OTHER_SEPARATORS = SEPARATORS.replace(r"\x0A", "").replace(r"\x20", "")
 
 
 def distinct_lines(texts: DataFrame) -> DataFrame:
-    """The ``firsts`` of the texts' lines, each with its words between spaces as ``line``."""
+    """The ``firsts`` of the texts' lines, each with the distinct hashes of its words as ``line``."""
     lines = firsts(texts.select("key", F.posexplode(lines_of("text")).alias("number", "line")))
-    return lines.withColumn("line", F.regexp_replace(F.lower("line"), f"[{_OTHER_SEPARATORS}] ?", " "))
+    spaced = F.regexp_replace(F.lower("line"), f"[{_OTHER_SEPARATORS}] ?", " ")
+    hashes = F.transform(F.split(spaced, " "), lambda word: F.xxhash64(word))
+    # Whatever stands inside a transform is interpreted, so repeats are removed outside, in generated code.
+    return lines.withColumn("line", F.array_except(hashes, F.array(F.xxhash64(F.lit("")))))
 
 
 def firsts(lines: DataFrame) -> DataFrame:
@@ -34,13 +41,13 @@ def firsts(lines: DataFrame) -> DataFrame:
 
 def word_set() -> Column:
     """The distinct hashes of the words in such a ``line``."""
-    return F.array_except(_hashes(), F.array(F.xxhash64(F.lit(""))))
+    return F.col("line")
 
 
 def slot_counts(lines: DataFrame, slots: int) -> DataFrame:
     """The ``count`` of the words whose hashes fall in each ``slot``, of a power of two of them."""
-    words = lines.select(F.explode(F.split("line", " ")).alias("word"))
-    return words.groupBy(_slot(F.xxhash64("word"), slots).alias("slot")).count()
+    words = lines.select(F.explode("line").alias("word"))
+    return words.groupBy(_slot(F.col("word"), slots).alias("slot")).count()
 
 
 def shared_signatures(lines: DataFrame, levels: list[int], percent: int, keep: Keep) -> DataFrame:
@@ -48,15 +55,14 @@ def shared_signatures(lines: DataFrame, levels: list[int], percent: int, keep: K
 
     Words are ordered by the level of their slot, and then by their hash.
     """
-    size = F.size("tokens")
+    size = F.size("line")
     # A word of its own spoils two signatures of a set. What slack those leave may allow one of the other set.
     slack = size.cast("long") * (100 - percent)
     spoiled = 2 * F.floor(slack / 100) + F.floor(slack % 100 / percent)
     length = F.least(spoiled.cast("int") + 2, size)
-    prefixes = lines.withColumn("tokens", _by_rarity(levels)).select(
-        "line_id", size.alias("size"), length.alias("length"), F.slice("tokens", 1, length + 1).alias("prefix")
-    )
-    with configured(lines.sparkSession, _PLAIN_VALUES):
+    prefix = F.slice(_by_rarity(levels), 1, length + 1)
+    prefixes = lines.select("line_id", size.alias("size"), length.alias("length"), prefix.alias("prefix"))
+    with configured(lines.sparkSession, PLAIN_VALUES):
         prefixes = keep(prefixes)
     signature = F.xxhash64("token", F.get("prefix", F.col("at") + 1))
     postings = (
@@ -66,11 +72,26 @@ def shared_signatures(lines: DataFrame, levels: list[int], percent: int, keep: K
     )
     counts = postings.groupBy("signature").count().where("count > 1")
     shared = keep(counts.select("signature", (F.col("count") > FEW_LINES).alias("crowded")))
-    return postings.join(shared.hint("shuffle_hash"), "signature")
+    return _maybe_shared(postings, shared, keep).join(shared.hint("shuffle_hash"), "signature")
+
 
+def sieved(rows: DataFrame, wanted: DataFrame, number: Column, max_blocks: int, keep: Keep) -> DataFrame:
+    """The rows whose ``number``, from 0, a wanted row has too; or all, if its bitmap exceeds ``max_blocks``."""
+    block = F.call_function("div", number, F.lit(64 * _BLOCK_LONGS))
+    chosen = (F.shiftright(number, 6) % _BLOCK_LONGS).cast("int")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (number % 64).cast("int"))
+    longs = (F.bit_or(F.when(chosen == at, bit).otherwise(0)) for at in range(_BLOCK_LONGS))
+    bitmap = keep(wanted.groupBy(block.alias("block")).agg(F.array(*longs).alias("bits")))
+    if bitmap.count() > max_blocks:
+        return rows
+    is_wanted = (block == F.col("block")) & (F.get("bits", chosen).bitwiseAND(bit) != 0)
+    return rows.join(F.broadcast(bitmap), is_wanted, "semi")
 
-def _hashes() -> Column:
-    return F.transform(F.split("line", " "), lambda word: F.xxhash64(word))
+
+def _maybe_shared(postings: DataFrame, shared: DataFrame, keep: Keep) -> DataFrame:
+    """At least the postings of a shared ``signature``. Most are of a single line, and are spared the shuffle."""
+    bits = min(_BITS_PER_SIGNATURE * shared.count() + 1, 64 * _BLOCK_LONGS * BROADCAST_BLOCKS)
+    return sieved(postings, shared, F.pmod("signature", F.lit(bits)), BROADCAST_BLOCKS, keep)
 
 
 def _slot(word_hash: Column, slots: int) -> Column:
@@ -88,5 +109,4 @@ def _by_rarity(levels: list[int]) -> Column:
         # Spark sorts an array much faster when it knows that there is no null in it.
         return F.coalesce(F.get(table, _slot(word_hash, slots)).bitwiseXOR(word_hash), F.lit(0))
 
-    # Whatever stands inside a transform is interpreted, so repeats are removed outside, in generated code.
-    return F.sort_array(F.array_except(F.transform(_hashes(), ranked), F.array(ranked(F.xxhash64(F.lit(""))))))
+    return F.sort_array(F.transform(word_set(), ranked))
