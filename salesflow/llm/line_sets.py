@@ -15,6 +15,7 @@ FEW_LINES = 8
 _BLOCK_LONGS, BROADCAST_BLOCKS = 8, 500_000
 # With this much room for each shared signature, a bitmap lets about one in eight of the others through.
 _BITS_PER_SIGNATURE = 8
+_LEVEL_BITS = 8
 
 # A Parquet dictionary of word hashes costs a look-up for each word, and rare words soon overflow it.
 PLAIN_VALUES = {"parquet.enable.dictionary": "false"}
@@ -99,14 +100,16 @@ def _slot(word_hash: Column, slots: int) -> Column:
 
 
 def _by_rarity(levels: list[int]) -> Column:
-    """The ``word_set`` in order. The top bits of a hash, which name its slot, give way to that slot's rank."""
-    slots, step = len(levels), 2**64 // len(levels)
-    ranks = {slot: rank for rank, slot in enumerate(sorted(range(slots), key=levels.__getitem__), -slots // 2)}
-    masks = ",".join(str(((ranks[slot] ^ slot) * step + 2**63) % 2**64 - 2**63) for slot in range(slots))
-    table = F.split(F.lit(masks), ",").cast("array<long>")
+    """The ``word_set`` in order, as tokens: the level of a word's slot, followed by the top bits of its hash.
 
-    def ranked(word_hash: Column) -> Column:
+    Words that share a token can only add candidates, and those are verified by their whole hashes.
+    """
+    # Spark spells the table out in each description of the plan, and keeps those. So its numbers must be short.
+    table = F.split(F.lit(",".join(map(str, levels))), ",").cast("array<long>")
+
+    def token(word_hash: Column) -> Column:
+        level = F.shiftleft(F.get(table, _slot(word_hash, len(levels))), 64 - _LEVEL_BITS)
         # Spark sorts an array much faster when it knows that there is no null in it.
-        return F.coalesce(F.get(table, _slot(word_hash, slots)).bitwiseXOR(word_hash), F.lit(0))
+        return F.coalesce(level.bitwiseOR(F.shiftrightunsigned(word_hash, _LEVEL_BITS)), F.lit(0))
 
-    return F.sort_array(F.transform(word_set(), ranked))
+    return F.sort_array(F.transform(word_set(), token))
